@@ -1,0 +1,14 @@
+"""Using one costly value several times within an expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` once.
+
+    Spark shares repeated subexpressions, but not those under a condition or inside a lambda.
+    """
+    return F.transform(F.array(value), body)[0]

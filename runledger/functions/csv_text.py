@@ -1,0 +1,45 @@
+"""Records and cells of CSV text.
+
+Every log has its own header and every record has a number, blank ones included. Spark's CSV source
+wants one schema for all files and drops blank lines, so the text is cut up with patterns instead.
+
+A cell that starts with a double quote may hold commas, doubled quotes and line ends until its
+closing quote or the end of the text; what follows that quote joins the cell. Other quotes are text.
+All quantifiers are possessive, which keeps matching linear and free of recursion on long cells.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.text import replace
+
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
+_RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)\n?"
+
+
+def split_records(text: Column) -> Column:
+    """The records of a text whose lines end in LF, each without its own line end."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
+def is_open(record: Column) -> Column:
+    """Whether a record stopped at a line end inside quotes, to go on in the text that follows."""
+    return record.endswith("\n")
+
+
+def split_cells(record: Column) -> Column:
+    """The unquoted cells of one record; an empty record has none."""
+    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return (
+        F.when(record.contains('"'), F.transform(raw_cells, _unquote))
+        .when(record != "", F.split(record, ","))
+        .when(record == "", F.array())
+    )
+
+
+def _unquote(cell: Column) -> Column:
+    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+    inside = replace(F.regexp_extract(cell, parts, 1), '""', '"')
+    trailing = F.regexp_extract(cell, parts, 2)
+    return F.when(cell.startswith('"'), F.concat(inside, trailing)).otherwise(cell)

@@ -1,0 +1,150 @@
+"""What one line of a flat log says about its run.
+
+``text`` is the trimmed line and ``lower`` the same in lower case. A pattern without a literal
+prefix is slow to rule out, so it only runs on lines that contain one of its cue words.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.text import capture, contains_any, matches, remove, trim
+
+# Phrases with which tools announce the start and the end of a run.
+START_MARKERS = ("task name", "starting ingestion job")
+SUCCESS_MARKERS = ("session run completed successfully", "session completed")
+FAILURE_MARKERS = ("session run completed with failure", "session failed", "aborted", "terminated")
+
+# Wordings that make a line suspect, and harmless wordings that clear it again.
+SUSPECT_PATTERNS = (
+    r"\b(error|fatal|fail(ed|ure)?|exception|traceback|rollback|abort|terminated"
+    r"|nullpointerexception|unhandled|segmentation fault)\b",
+    r"\bexit code\s*[:=]?\s*\d+\b",
+    r"\btask .* failed\b",
+    r"\bconnection.*(refused|timed out)\b",
+)
+BENIGN_PATTERNS = (
+    r"\bdone\..*?(pass|warn|error|skip|no-op|total)\s*=",
+    r"\b(pass|success|ok)\s*\d*\b",
+    r"\berror\s*=\s*0\b",
+    r"\bcompleted successfully\b",
+)
+# Every match of a suspect pattern holds one of these.
+SUSPECT_CUES = (
+    "error",
+    "fatal",
+    "fail",
+    "exception",
+    "back",
+    "abort",
+    "terminated",
+    "unhandled",
+    "segmentation fault",
+    "exit code",
+    "connection",
+)
+
+# What is cut from the front of an error line: a date, then "level [thread] logger -".
+LEADING_DATE = r"^\[?\d{4}-\d{2}-\d{2}\]?\s*"
+LOGGER_PREFIX = r"^\s*\w+\s+\[[^\]]+\]\s+\S+(\s+-)?"
+
+# Terminal colour codes, and the ways to announce a warning, most specific first.
+COLOUR_CODE = r"\x1B\[[0-?]*[ -/]*[@-~]"
+WARNING_PATTERNS = (r"<warning>\s*:\s*(.*)", r"\[warning\]:\s*(.*)", r"warning\s*[:\-]?\s*(.*)")
+
+# Labels of a run's number, task and user.
+RUN_ID_PATTERN = r"run id\s*:\s*(\d+)"
+TASK_PATTERNS = (r"task name\s*[:,]\s*(.*)", r"starting ingestion job\s*[:,]\s*(.*)")
+USER_LABELS = ("user:", "started by:")
+
+# Labels of the tables that a run reads and writes, and the mark of a generated name suffix.
+SIDES = ("source", "target")
+TABLE_NAME_PATTERNS = (r"importing {side} definition:\s*([^\s.]+)", r"{side}:\s*(.*)")
+GENERATED_SUFFIX = "_OPT_"
+
+# The parts of a load summary: section heading, table heading, and a line of bracketed counts.
+SUMMARY_HEADING = "{side} load summary"
+SUMMARY_TABLE_PATTERN = r"table:\s*\[(.*?)\]"
+STATISTICS_LABEL = "output rows"
+STATISTICS_NUMBER = r"\[([0-9]+)\]"
+STATISTICS = ("output", "affected", "applied", "rejected")
+
+
+def is_suspect(lower: Column) -> Column:
+    """Whether the line uses the wording of an error."""
+    return contains_any(lower, SUSPECT_CUES) & matches(lower, "|".join(SUSPECT_PATTERNS))
+
+
+def is_benign(lower: Column) -> Column:
+    """Whether the line has a harmless phrase, which overrides any error wording."""
+    return matches(lower, "|".join(BENIGN_PATTERNS))
+
+
+def is_error(lower: Column) -> Column:
+    """Whether the line is an error line."""
+    return is_suspect(lower) & ~is_benign(lower)
+
+
+def error_message(text: Column, lower: Column) -> Column:
+    """An error line without its leading date and logger prefix; null for other lines."""
+    return F.when(is_error(lower), trim(remove(remove(text, LEADING_DATE), LOGGER_PREFIX)))
+
+
+def warning_message(text: Column, lower: Column) -> Column:
+    """What follows the word "warning", free of colour codes; null for other lines."""
+    plain = remove(text, COLOUR_CODE)
+    candidates = [capture(plain, "(?i)" + pattern) for pattern in WARNING_PATTERNS]
+    return F.when(lower.contains("warning"), F.coalesce(*candidates))
+
+
+def run_id(lower: Column) -> Column:
+    """The run number that the line names, with its leading zeros."""
+    return capture(lower, RUN_ID_PATTERN)
+
+
+def task_name(lower: Column) -> Column:
+    """The task that the line names; null if it names none or an empty one."""
+    return F.coalesce(*(_filled_capture(lower, pattern) for pattern in TASK_PATTERNS))
+
+
+def user_name(lower: Column) -> Column:
+    """The user that the line names; null if it names none or an empty one."""
+    pattern = rf"(?:{'|'.join(USER_LABELS)})\s*(.*)"
+    return F.when(contains_any(lower, USER_LABELS), _filled_capture(lower, pattern))
+
+
+def table_names(lower: Column, side: str) -> Column:
+    """One slot per table label, holding the base name found under it; null if none is found."""
+    patterns = [pattern.format(side=side) for pattern in TABLE_NAME_PATTERNS]
+    names = [base_table_name(capture(lower, pattern)) for pattern in patterns]
+    return F.when(lower.contains(side) & matches(lower, "|".join(patterns)), F.array(*names))
+
+
+def base_table_name(name: Column) -> Column:
+    """A table name in lower case, without outer dots or spaces and without a generated suffix."""
+    return F.lower(F.substring_index(F.upper(F.btrim(name, F.lit(" ."))), GENERATED_SUFFIX, 1))
+
+
+def summary_side(lower: Column) -> Column:
+    """The side whose load summary the line opens; "source" wins if it opens both."""
+    return F.coalesce(
+        *(F.when(lower.contains(SUMMARY_HEADING.format(side=side)), side) for side in SIDES)
+    )
+
+
+def summary_table(text: Column, lower: Column) -> Column:
+    """The table that the line introduces in a load summary, case kept and possibly empty."""
+    return F.when(lower.contains("table:"), capture(text, "(?i)" + SUMMARY_TABLE_PATTERN))
+
+
+def summary_statistics(lower: Column) -> Column:
+    """The counts of a statistics line, in the order of ``STATISTICS``; null for other lines.
+
+    They are the first bracketed numbers whatever their labels say. One beyond bigint is null.
+    """
+    numbers = F.regexp_extract_all(lower, F.lit(STATISTICS_NUMBER), 1)
+    complete = lower.contains(STATISTICS_LABEL) & (F.size(numbers) >= len(STATISTICS))
+    return F.when(complete, F.slice(numbers, 1, len(STATISTICS)).try_cast("array<bigint>"))
+
+
+def _filled_capture(text: Column, pattern: str) -> Column:
+    return F.nullif(capture(text, pattern), F.lit(""))

@@ -1,0 +1,79 @@
+"""What one JSON record of a structured log says about its run."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.json_text import parse_whole, variant_string
+from runledger.functions.text import contains_any
+from runledger.functions.times import CLOCK_PATTERN, DATE_PATTERN, parse_time
+
+# Systems whose stored lines the audit reads as JSON records, and the fields it takes from them.
+RECORD_SYSTEMS = ("CDGC", "EXCEL", "CSV")
+RECORD_FIELDS = ("level", "message", "serviceName", "timestamp", "userId")
+
+# Parts of a level that mark an error or a warning, and the message of a record that has none.
+ERROR_LEVELS = ("ERROR", "EXCEPTION", "FAIL")
+WARNING_LEVELS = ("WARN",)
+DEFAULT_ERROR = "Unknown error"
+DEFAULT_WARNING = "warning"
+
+_RECORD_TIME = rf"\A{DATE_PATTERN}T{CLOCK_PATTERN}\.(?:[0-9]{{3}}|[0-9]{{1,2}}\z)"
+
+
+def writes_records(system_type: Column) -> Column:
+    """Whether a system's lines are JSON records; false for an unknown system."""
+    return F.coalesce(F.upper(system_type).isin(*RECORD_SYSTEMS), F.lit(False))
+
+
+def parse_record(text: Column) -> Column:
+    """A trimmed line as a struct of ``RECORD_FIELDS``; null unless it is one whole JSON object.
+
+    A value that is not a string comes as its JSON text.
+    """
+    return _parse_object(text, ", ".join(f"{name}: string" for name in RECORD_FIELDS))
+
+
+def string_level(text: Column) -> Column:
+    """The level of a trimmed line that is one whole JSON object, if that level is a string."""
+    return variant_string(_parse_object(text, "level: variant")["level"])
+
+
+def is_error_level(level: Column) -> Column:
+    """Whether a level reports an error. FATAL does not."""
+    return _level_has(level, ERROR_LEVELS)
+
+
+def is_warning_level(level: Column) -> Column:
+    """Whether a level reports a warning."""
+    return _level_has(level, WARNING_LEVELS)
+
+
+def error_message(record: Column) -> Column:
+    """The message of an error record; null for other records."""
+    message = F.coalesce(record["message"], F.lit(DEFAULT_ERROR))
+    return F.when(is_error_level(record["level"]), message)
+
+
+def warning_message(record: Column) -> Column:
+    """The message of a warning record; null for other records."""
+    message = F.coalesce(record["message"], F.lit(DEFAULT_WARNING))
+    return F.when(is_warning_level(record["level"]), message)
+
+
+def user_id(record: Column) -> Column:
+    """The record's user; exports write a missing one as '' or as the word null."""
+    return F.when(~F.lower(record["userId"]).isin("", "null"), record["userId"])
+
+
+def record_time(record: Column) -> Column:
+    """The record's time to the millisecond. It must have a fraction; a zone is ignored."""
+    return parse_time(F.regexp_extract(record["timestamp"], _RECORD_TIME, 0))
+
+
+def _parse_object(text: Column, fields: str) -> Column:
+    in_braces = text.startswith("{") & text.endswith("}")
+    return F.when(in_braces, parse_whole(text, f"struct<{fields}>"))
+
+
+def _level_has(level: Column, parts: tuple[str, ...]) -> Column:
+    return F.coalesce(contains_any(F.upper(level), parts), F.lit(False))

@@ -1,0 +1,67 @@
+"""The times that log lines and CSV records show."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.binding import bind
+from runledger.functions.text import matches, trim
+from runledger.functions.times import DATE_PATTERN, MILLI_CLOCK_PATTERN, parse_time
+
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+_CELL_CLOCK = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+_CELL_ZONE = " ?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_CELL_TIME = rf"\A{DATE_PATTERN}(?:\z|[T ]{_CELL_CLOCK}(?=(?:{_CELL_ZONE})?\z))"
+
+
+def iso_time(line: Column) -> Column:
+    """The line's first ``YYYY-MM-DD HH:MM:SS.mmm``; null if there is none or it is impossible."""
+    return parse_time(F.regexp_extract(line, f"{DATE_PATTERN} {MILLI_CLOCK_PATTERN}", 0))
+
+
+def zulu_time(line: Column) -> Column:
+    """The line's first ``YYYY-MM-DDTHH:MM:SS.mmm``, provided that a Z follows it."""
+    shape = f"{DATE_PATTERN}T{MILLI_CLOCK_PATTERN}"
+    return parse_time(F.regexp_extract(line, f"(?={shape})(?:({shape})Z)?", 1))
+
+
+def day_month_time(line: Column, month_letters: str = "A-Za-z") -> Column:
+    """The line's first ``DD-Mon-YYYY HH:MM:SS.mmm`` with an English month."""
+    shape = f"([0-9]{{2}})-[{month_letters}]{{3}}-([0-9]{{4}}) ({MILLI_CLOCK_PATTERN})"
+
+    def as_iso(found: Column) -> Column:
+        month = F.array_position(F.lit(list(MONTHS)), F.lower(F.substring(found, 4, 3)))
+        return F.regexp_replace(found, F.lit(shape), F.format_string("$2-%d-$1 $3", month))
+
+    found = F.regexp_extract(line, shape, 0)
+    return bind(found, lambda text: F.when(text != "", parse_time(as_iso(text))))
+
+
+# The ways tools write a line's time, in the order in which they are tried.
+TIME_SHAPES: tuple[tuple[str, Callable[[Column], Column]], ...] = (
+    ("iso", iso_time),
+    ("day_month", day_month_time),
+    ("iso_z", zulu_time),
+    ("day_month", lambda line: day_month_time(line, "a-z")),
+)
+
+
+def any_time(line: Column, fallback: Column) -> Column:
+    """A struct of the line's time ``ts`` and the ``source`` shape that gave it, or the fallback."""
+
+    def attempt(source: str, time: Column) -> Column:
+        def found(ts: Column) -> Column:
+            return F.when(ts.isNotNull(), F.struct(ts.alias("ts"), F.lit(source).alias("source")))
+
+        return bind(time, found)
+
+    attempts = [attempt(source, shape(line)) for source, shape in TIME_SHAPES]
+    return F.coalesce(*attempts, attempt("fallback", fallback))
+
+
+def cells_time(cells: Column) -> Column:
+    """The first cell that starts with a date, read as an ISO date or date-time less its zone."""
+    dated = F.get(F.filter(cells, lambda cell: matches(cell, rf"\A\s*{DATE_PATTERN}")), 0)
+    return parse_time(F.regexp_extract(trim(dated), _CELL_TIME, 0))

@@ -1,0 +1,61 @@
+"""Facts about a run, that is, about one row of the audit table."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.json_text import array_strings
+from runledger.functions.text import mask_digits
+from runledger.functions.times import MILLI_CLOCK_PATTERN, seconds_between
+from runledger.schemas import FAILED_CODE
+
+RUN_ORDER = ("session_start_ts", "logscan_id")
+
+
+def failed() -> Column:
+    """Whether the run failed."""
+    return F.col("run_status_code") == FAILED_CODE
+
+
+def system() -> Column:
+    """The run's ``system_type`` in upper case, since scans store it in any case."""
+    return F.upper("system_type").alias("system_type")
+
+
+def run_time() -> Column:
+    """When the run started or, failing that, when it was audited."""
+    return F.coalesce("session_start_ts", "lastupdated")
+
+
+def run_day() -> Column:
+    """The date of :func:`run_time`, as ``run_day``."""
+    return F.to_date(run_time()).alias("run_day")
+
+
+def is_timed() -> Column:
+    """Whether the run has a start, and an end that is not before it."""
+    return F.col("session_end_ts") >= F.col("session_start_ts")
+
+
+def takes_time() -> Column:
+    """Whether the run has a start, and an end strictly after it."""
+    return F.col("session_end_ts") > F.col("session_start_ts")
+
+
+def run_seconds() -> Column:
+    """The whole seconds that a timed run took; null for other runs."""
+    return F.when(is_timed(), seconds_between(F.col("session_start_ts"), F.col("session_end_ts")))
+
+
+def tables(side: str) -> Column:
+    """The distinct, non-empty names of the run's "source" or "target" tables."""
+    return F.array_distinct(F.array_remove(array_strings(F.col(f"{side}_name")), ""))
+
+
+def error_signatures() -> Column:
+    """The run's distinct kinds of error: its messages less a leading time, with digits masked."""
+
+    def signature(message: Column) -> Column:
+        return mask_digits(F.regexp_replace(F.lower(message), rf"^{MILLI_CLOCK_PATTERN}\]? *", ""))
+
+    signatures = F.transform(array_strings(F.col("error_message")), signature)
+    return F.array_distinct(F.array_remove(signatures, ""))

@@ -1,0 +1,78 @@
+"""Zone-less timestamps: parsing, arithmetic and formatting.
+
+Nothing here passes through Spark's zoned ``TIMESTAMP`` type, so results do not depend on the
+session time zone and a time inside a daylight-saving gap stays as it was logged.
+"""
+
+from datetime import datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MOMENT_FORMAT = "%Y-%m-%d %H:%M:%S"
+EPOCH = datetime(1970, 1, 1)
+
+MINUTE = 60
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+
+DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+MILLI_CLOCK_PATTERN = CLOCK_PATTERN + r"\.[0-9]{3}"
+
+
+def utc_now() -> datetime:
+    """The present moment in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def parse_moment(moment: str | datetime) -> datetime:
+    """Read ``YYYY-MM-DD HH:MM:SS``; any other text raises ``ValueError``."""
+    return moment if isinstance(moment, datetime) else datetime.strptime(moment, MOMENT_FORMAT)
+
+
+def format_moment(moment: datetime) -> str:
+    """Write ``YYYY-MM-DD HH:MM:SS``, cutting the fraction off."""
+    return moment.isoformat(sep=" ", timespec="seconds")
+
+
+def time_literal(moment: str | datetime) -> Column:
+    """A constant zone-less timestamp."""
+    return F.expr(f"TIMESTAMP_NTZ '{parse_moment(moment).isoformat()}'")
+
+
+def parse_time(iso_text: Column) -> Column:
+    """An ISO date or date-time as a timestamp; null if empty or impossible, like the year 0."""
+    return F.when(iso_text >= "0001", iso_text.try_cast("timestamp_ntz"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` in whole seconds, cut toward zero."""
+    return (end - start).cast("long")
+
+
+def period_number(time: Column, seconds: int) -> Column:
+    """Which of the consecutive periods of this length holds the time; they align with midnight."""
+    return F.call_function("div", seconds_between(time_literal(datetime.min), time), F.lit(seconds))
+
+
+def period_start(number: Column, seconds: int) -> Column:
+    """The first instant of a period numbered by :func:`period_number`."""
+    return time_literal(datetime.min) + number * F.expr(f"INTERVAL {seconds} SECONDS")
+
+
+def duration_text(seconds: Column) -> Column:
+    """Seconds as ``0:01:05``, ``1 day, 2:03:04`` or ``2 days, 7:33:20``."""
+    days = F.floor(seconds / DAY)
+    day_part = (
+        F.when(days == 0, "")
+        .when(days == 1, "1 day, ")
+        .otherwise(F.concat(days.cast("string"), F.lit(" days, ")))
+    )
+    clock = F.format_string(
+        "%d:%02d:%02d",
+        F.floor(seconds % DAY / HOUR),
+        F.floor(seconds % HOUR / MINUTE),
+        seconds % MINUTE,
+    )
+    return F.concat(day_part, clock)

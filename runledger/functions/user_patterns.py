@@ -1,0 +1,59 @@
+"""Regular expressions that users supply, as keywords or field rules.
+
+They are written Perl-style and run in the JVM, whose dialect reads a few things differently.
+"""
+
+import re
+import warnings
+
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
+
+_METACHARACTERS = frozenset(r".^$*+?{}[]\|()")
+
+_DIALECT_TOKEN = re.compile(
+    r"""
+      (?P<end_of_text>\\Z)
+    | (?P<unchanged>\\.|\{\d+(?:,\d*)?\})
+    | (?P<at_most>\{,\d+\})
+    | (?P<brace>\{)
+    | (?P<named_group>\(\?P<\w+>)
+    | \[(?P<class_body>\^?\]?(?:\\.|[^\]\\])*)\]
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+
+
+def is_plain(pattern: str) -> bool:
+    """Whether the pattern only matches its own text, so that a substring test is enough."""
+    return _METACHARACTERS.isdisjoint(pattern)
+
+
+def java_pattern(pattern: str) -> str | None:
+    """The pattern as Spark must be given it, or ``None`` if it is not a valid one."""
+    translated = _DIALECT_TOKEN.sub(_java_token, pattern)
+    try:
+        with warnings.catch_warnings(action="ignore", category=FutureWarning):
+            re.compile(pattern)
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(translated)
+    except (re.error, OverflowError, IllegalArgumentException):
+        return None
+    return translated
+
+
+def _java_token(token: re.Match) -> str:
+    match token.lastgroup:
+        case "end_of_text":
+            return r"\z"
+        case "at_most":
+            return "{0" + token[0][1:]
+        case "brace":
+            return r"\{"
+        case "named_group":
+            return "("
+        case "class_body":
+            # Java reads "[" and "&&" inside a class as set operations.
+            body = re.sub(r"(\\.)|[\[&]", lambda hit: hit[1] or "\\" + hit[0], token["class_body"])
+            return f"[{body}]"
+        case _:
+            return token[0]

@@ -1,0 +1,19 @@
+"""The fixed wording of a log line, as opposed to the values that a tool fills in."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.flat_lines import COLOUR_CODE
+from runledger.functions.text import remove, trim
+
+SLOT = "<*>"
+
+# A value is a word with a digit or underscore in it, or words joined as in a host, path or address.
+_VALUE = r"(?U)(?<!\w)\p{L}*+(?:[\d_]|(?=(?:[.@/\\]|:[/\\]++)\w))\w*+(?:[-+.:@/\\]++\w++)*+"
+_VALUE_LIST = r"<\*>(?:[ ,]++<\*>)++"
+
+
+def wording(line: Column) -> Column:
+    """The lower-cased line with a ``SLOT`` for each time, number, name or list of them."""
+    plain = F.lower(trim(remove(line, COLOUR_CODE)))
+    return F.regexp_replace(F.regexp_replace(plain, _VALUE, SLOT), _VALUE_LIST, SLOT)

@@ -1,0 +1,154 @@
+"""Numbered CSV records, each with its own file's header, from whole texts and from blocks.
+
+Both functions keep the other columns of their input and add ``line_number`` (the record's place
+after the header, from 1), ``cells`` and ``header``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from runledger.functions.csv_text import is_open, split_cells, split_records
+from runledger.functions.text import unify_line_ends
+from runledger.operators.joins import spread_join
+from runledger.operators.lines import BLOCKS_PER_SLICE
+from runledger.operators.ordered import SLICE, slice_by_number
+from runledger.operators.rows import compute_once
+from runledger.sources.scratch import materialize
+
+# Whether a block starts between records or inside a quoted cell. They double as array indexes.
+OUTSIDE, INSIDE = STATES = (0, 1)
+
+
+def split_text(texts: DataFrame, text: str) -> DataFrame:
+    """Replace the ``text`` column by its ``header`` cells and the array of later ``records``.
+
+    Null and empty texts have no header and give no row.
+    """
+    filled = texts.where(F.col(text) != "")
+    return compute_once(
+        filled,
+        records=split_records(unify_line_ends(F.col(text))),
+        header=split_cells(F.col("records")[0]),
+    ).withColumn("records", F.expr("slice(records, 2, size(records))")).drop(text)
+
+
+def text_records(texts: DataFrame, text: str) -> DataFrame:
+    """The records of texts that each fit in one value. Nothing is shuffled."""
+    records = split_text(texts, text).select(
+        "*", F.posexplode("records").alias("line_number", "record")
+    )
+    numbered = records.drop("records").withColumn("line_number", F.expr("bigint(line_number) + 1"))
+    return _with_cells(numbered)
+
+
+def block_records(
+    blocks: DataFrame, file_key: Sequence[str], blocks_per_slice: int = BLOCKS_PER_SLICE
+) -> DataFrame:
+    """The records of files cut at line ends into ``block_no`` and ``block_text``.
+
+    A cut may fall inside a quoted cell. Once each block knows how it starts, it is split on its
+    own, and only the pieces of records that cross a cut are brought together.
+    """
+    file_columns = [name for name in blocks.columns if name not in ("block_no", "block_text")]
+    blocks = blocks.where("block_text != ''").withColumn(
+        "block_text", unify_line_ends(F.col("block_text"))
+    )
+    starts = materialize(_block_starts(blocks, file_key, blocks_per_slice), "block-starts")
+    placed = blocks.join(starts, [*file_key, "block_no"])
+
+    at_edges = _pieces(placed.where("state = 1 OR end_state = 1 OR records_before = 0"))
+    in_order = F.sort_array(F.collect_list(F.struct("block_no", "record")))["record"]
+    assembled = materialize(
+        at_edges.where("is_part OR line_number = 0")
+        .groupBy(*file_columns, "line_number")
+        .agg(F.array_join(in_order, "").alias("record")),
+        "assembled-records",
+    )
+    headers = assembled.where("line_number = 0").select(
+        *file_key, split_cells(F.col("record")).alias("header")
+    )
+    whole = _pieces(placed).where("NOT is_part").select(*assembled.columns)
+    records = whole.unionByName(assembled).where("line_number > 0")
+    return _with_cells(spread_join(records, headers, file_key, "left"))
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    return compute_once(records, cells=split_cells(F.col("record"))).drop("record")
+
+
+def _records_from(state: Column) -> Column:
+    """A block's records. Starting inside a cell is the same as following an opening quote."""
+    return split_records(F.concat(F.repeat(F.lit('"'), state), "block_text"))
+
+
+def _pieces(placed: DataFrame) -> DataFrame:
+    """One numbered row per record in a block; ``is_part`` if it reaches into another block."""
+    pieces = placed.select(
+        "*", F.posexplode(_records_from(F.col("state"))).alias("place", "record")
+    ).drop("block_text")
+    continued = (F.col("state") == INSIDE) & (F.col("place") == 0)
+    return pieces.withColumns(
+        {
+            "line_number": F.expr("records_before + place"),
+            "is_part": continued | is_open(F.col("record")),
+            "record": F.when(continued, F.expr("substr(record, 2)")).otherwise(F.col("record")),
+        }
+    )
+
+
+def _block_starts(blocks: DataFrame, file_key: Sequence[str], blocks_per_slice: int) -> DataFrame:
+    """Each block's ``state`` at its start, its ``end_state`` and the ``records_before`` it.
+
+    Stray quotes are text, so counting quotes does not tell the state. Instead every block is read
+    under both states. Those effects are chained within slices of blocks, again under both states,
+    and then across the slices of a file, which starts outside.
+    """
+    readings = F.array(*(_records_from(F.lit(state)) for state in STATES))
+    effects = compute_once(blocks, readings=readings).select(
+        *file_key,
+        "block_no",
+        F.transform("readings", _end_state).alias("end_states"),
+        F.transform("readings", lambda read: F.size(read) - _end_state(read)).alias("counts"),
+    )
+    sliced = slice_by_number(materialize(effects, "block-effects"), "block_no", blocks_per_slice)
+    assumed = sliced.withColumn("assumed", F.explode(F.lit(list(STATES))))
+    in_slice = _chain(assumed, [*file_key, SLICE, "assumed"], "block_no", F.col("assumed"))
+
+    def per_state(aggregate: str) -> Column:
+        return F.array(*(F.expr(f"{aggregate} FILTER (WHERE assumed = {s})") for s in STATES))
+
+    slice_effects = in_slice.groupBy(*file_key, SLICE).agg(
+        per_state("max_by(end_state, block_no)").alias("end_states"),
+        per_state("sum(finished)").alias("counts"),
+    )
+    slice_starts = _chain(slice_effects, file_key, SLICE, F.lit(OUTSIDE)).selectExpr(
+        *file_key, SLICE, "state AS assumed", "records_before AS carried"
+    )
+    return in_slice.join(slice_starts, [*file_key, SLICE, "assumed"]).selectExpr(
+        *file_key, "block_no", "state", "end_state", "carried + records_before AS records_before"
+    )
+
+
+def _end_state(records: Column) -> Column:
+    return is_open(F.element_at(records, -1)).cast("int")
+
+
+def _chain(effects: DataFrame, keys: Sequence[str], order: str, first_state: Column) -> DataFrame:
+    """Follow the state through rows that give ``end_states`` and record ``counts`` per start state.
+
+    A row keeps the state, flips it, or settles it whatever it was. So a row starts in the state
+    last settled, flipped once for each flip since.
+    """
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = (F.col("end_states")[state] for state in STATES)
+    flips = F.count_if(from_outside > from_inside).over(before)
+    settled = F.when(from_outside == from_inside, from_outside + F.col("flips"))
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(before), first_state)
+    return (
+        effects.withColumn("flips", flips)
+        .withColumn("state", ((last_settled + F.col("flips")) % 2).cast("int"))
+        .selectExpr("*", "end_states[state] AS end_state", "counts[state] AS finished")
+        .withColumn("records_before", F.zeroifnull(F.sum("finished").over(before)))
+    )

@@ -1,0 +1,80 @@
+"""An equi-join for keys that may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.sources.scratch import materialize
+
+# A key outside the heaviest HOT_KEYS holds less than a ten-thousandth of the rows.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 1_024
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on the named columns; ``how`` is inner, left, left_semi or left_anti.
+
+    A right side within the session's broadcast threshold is left for Spark to broadcast, and the
+    left side is not shuffled at all. Beyond the threshold the heaviest keys are salted.
+    """
+    if not _within_broadcast_threshold(right):
+        right = materialize(right, "join-side")
+        if not _within_broadcast_threshold(right):
+            return salted_join(left, right, on, how)
+    return left.join(right, list(on), how)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join so that each heavy key is dealt over many tasks.
+
+    The key's rows on its heavier side get one salt each, and its rows on the other side are copied
+    to all salts. Only an inner join may copy left rows, so other joins always deal out the left.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join cannot be salted.")
+    hot_keys = F.broadcast(_hot_keys(left, right, on, how == "inner", rows_per_salt))
+
+    def salted(rows: DataFrame, dealt: Column) -> DataFrame:
+        salts = F.coalesce("_salts", F.lit(1))
+        # The partition number separates exact copies, and is the same when a task is retried.
+        own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+        choice = F.when(dealt, F.array(own_salt)).otherwise(F.sequence(F.lit(0), salts - 1))
+        marked = rows.join(hot_keys, list(on), "left").withColumn("_choice", choice)
+        return marked.select(*rows.columns, F.explode("_choice").alias("_salt"))
+
+    deal_left = F.col("_deal_left")
+    joined = salted(left, deal_left).join(salted(right, ~deal_left), [*on, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _hot_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], either_side: bool, rows_per_salt: int
+) -> DataFrame:
+    """At most ``HOT_KEYS`` keys, each with its number of salts and the side to deal out."""
+    keys = left.select(*on, F.lit(True).alias("_is_left"))
+    if either_side:
+        keys = keys.unionByName(right.select(*on, F.lit(False).alias("_is_left")))
+    left_rows, right_rows = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    sizes = keys.groupBy(*on).agg(
+        F.greatest(left_rows, right_rows).alias("_rows"),
+        (left_rows >= right_rows).alias("_deal_left"),
+    )
+    heaviest = sizes.where(F.col("_rows") > rows_per_salt).orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MAX_SALTS))
+    return materialize(heaviest.select(*on, "_deal_left", salts.alias("_salts")), "hot-keys")
+
+
+def _within_broadcast_threshold(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= threshold

@@ -1,0 +1,44 @@
+"""Numbered lines from whole texts and from texts stored as blocks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.text import split_lines
+from runledger.operators.ordered import running, slice_by_number
+from runledger.sources.scratch import materialize
+
+BLOCKS_PER_SLICE = 1_024
+
+
+def text_lines(texts: DataFrame, text: str) -> DataFrame:
+    """Replace the ``text`` column by one row per ``line``, with its ``line_number`` from 1."""
+    lines = texts.select("*", F.posexplode(split_lines(F.col(text))).alias("line_number", "line"))
+    return lines.drop(text).withColumn("line_number", F.expr("bigint(line_number) + 1"))
+
+
+def block_lines(
+    blocks: DataFrame, file_key: Sequence[str], blocks_per_slice: int = BLOCKS_PER_SLICE
+) -> DataFrame:
+    """Like :func:`text_lines` for files cut at line ends into ``block_no`` and ``block_text``.
+
+    A first pass counts each block's lines to find where it starts. A filter on the returned lines
+    runs before they are joined with those starts, so only the lines that it keeps are shuffled.
+    """
+    sizes = blocks.select(
+        *file_key, "block_no", F.size(split_lines(F.col("block_text"))).alias("lines")
+    )
+    starts = running(
+        slice_by_number(materialize(sizes, "block-sizes"), "block_no", blocks_per_slice),
+        file_key,
+        ["block_no"],
+        sums={"lines_before": F.col("lines")},
+        inclusive=False,
+    )
+    return (
+        text_lines(blocks, "block_text")
+        .join(starts, [*file_key, "block_no"], "left")
+        .withColumn("line_number", F.expr("lines_before + line_number"))
+        .drop("block_no", "lines", "lines_before")
+    )

@@ -1,0 +1,31 @@
+"""Exact percentiles of whole seconds, from histograms."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per key and named percent p, the value at position ``ceil(p * n / 100)`` of its n values.
+
+    Values are counted before the shuffle, so the window sees one row per distinct value. For whole
+    seconds that is bounded by the calendar, however many rows a key has. Nulls are ignored, and
+    n is returned as ``value_count``.
+    """
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cumulative = histogram.withColumns(
+        {"reached": F.sum("count").over(so_far), "total": F.sum("count").over(whole)}
+    )
+    return cumulative.groupBy(*keys).agg(
+        F.sum("count").alias("value_count"),
+        *(
+            F.min(F.when(F.expr(f"reached * 100 >= total * {percent}"), F.col(value))).alias(name)
+            for name, percent in percents.items()
+        ),
+    )

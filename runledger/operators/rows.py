@@ -1,0 +1,29 @@
+"""Small row-wise helpers."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_COPIES_PER_PIECE = 4096
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, in order, so that each is evaluated once per row.
+
+    Catalyst pushes a filter below a projection by pasting the projected expression into it, once
+    for every use, and may paste it into the body of a lambda too. It does neither with a generator.
+    """
+    for name, column in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(column)))
+    return rows
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Repeat each row as often as its ``count`` column says, sharing large counts among tasks."""
+    step = F.lit(_COPIES_PER_PIECE)
+    pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, step)))
+    last = F.least(F.col(count), F.col("_first") + step - 1)
+    return (
+        pieces.repartition(*pieces.columns)
+        .withColumn("_copy", F.explode(F.sequence("_first", last)))
+        .drop(count, "_first", "_copy")
+    )

@@ -1,0 +1,74 @@
+"""Finding a similar set for each of many sets, exactly and without comparing all pairs.
+
+This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006) with the position filter of Xiao
+et al. (2008): when all sets list their words rarest first, two sets that are similar enough must
+share a word near the front of both.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.operators.joins import spread_join
+from runledger.sources.scratch import materialize
+
+
+def similar_partners(probes: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """One ``partner`` with a Jaccard ``similarity`` of at least the threshold, per probe with any.
+
+    Both inputs have a unique ``item`` and its distinct ``words``. Each probe first tries a single
+    candidate per front word, which settles crowds of near-copies at once. Only the probes still
+    without a partner go on to all candidates that pass the filters, so no partner is missed.
+    """
+    items = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        candidates.withColumn("is_probe", F.lit(False))
+    )
+    fronts = materialize(_front_words(items, threshold), "front-words")
+    asking = fronts.where("is_probe").drop("is_probe")
+    offered = fronts.where("NOT is_probe").selectExpr(
+        "word", "item AS partner", "words AS partner_words", "words_left AS partner_words_left"
+    )
+    offer = F.struct("partner", "partner_words", "partner_words_left")
+    one_per_word = offered.groupBy("word").agg(F.min(offer).alias("offer")).select("word", "offer.*")
+
+    settled = materialize(_best_partners(asking, one_per_word, threshold), "partners")
+    unsettled = asking.join(settled, "item", "left_anti")
+    return settled.unionByName(_best_partners(unsettled, offered, threshold))
+
+
+def _front_words(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per item and word at its front, with the number of ``words_left`` from there on."""
+    occurrences = items.select("is_probe", "item", F.explode("words").alias("word"))
+    frequencies = occurrences.groupBy("word").count()
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    return (
+        spread_join(occurrences, frequencies, ["word"])
+        .groupBy("is_probe", "item")
+        .agg(rarest_first.alias("words"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("words_left", F.size("words") - F.col("place"))
+        .where(_reaches(F.col("words_left"), F.size("words"), threshold))
+        .drop("place")
+    )
+
+
+def _best_partners(asking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    together = F.size("words") + F.size("partner_words")
+    # At the first word that two sets share, no more can be shared than either has left.
+    at_most = F.least("words_left", "partner_words_left")
+    shared = F.size(F.array_intersect("words", "partner_words"))
+    best = F.max(F.struct((shared / (together - shared)).alias("similarity"), "partner"))
+    return (
+        spread_join(asking, offered, ["word"])
+        .where(_reaches(at_most, together - at_most, threshold))
+        .where(_reaches(shared, together - shared, threshold))
+        .groupBy("item")
+        .agg(best.alias("best"))
+        .select("item", "best.partner", "best.similarity")
+    )
+
+
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    """``part / whole >= threshold``, in integers."""
+    return part.cast("long") * threshold.denominator >= whole.cast("long") * threshold.numerator

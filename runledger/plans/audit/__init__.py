@@ -1,0 +1 @@
+"""From stored lines to one audit record per session: the lines of one scan of one file."""

@@ -1,0 +1,75 @@
+"""Which sessions wait for the audit, and whether any have been passed over."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.text import has_content
+from runledger.functions.times import time_literal
+from runledger.operators.joins import spread_join
+from runledger.operators.ordered import number_rows
+from runledger.sources.results_table import ResultsTable
+
+BATCH_SIZE = 100
+QUEUE_ORDER = ("newest_scan", "id")
+
+
+def pending(results: ResultsTable, mark: datetime) -> DataFrame:
+    """``id`` and ``newest_scan`` of the sessions with a row stored after the watermark."""
+    recent = results.read(scanned_from=mark).where(_is_after(mark))
+    return recent.groupBy("id").agg(F.max("scan_timestamp").alias("newest_scan"))
+
+
+def queued(sessions: DataFrame, batch_size: int) -> DataFrame:
+    """Add each pending session's ``queue_position`` and ``batch_no``, oldest first, from 1."""
+    numbered = number_rows(sessions, [], QUEUE_ORDER, "queue_position")
+    return numbered.withColumn("batch_no", F.expr(f"(queue_position - 1) div {batch_size} + 1"))
+
+
+def backlog_report(lines: DataFrame, mark: datetime, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The queue of pending sessions, with how many of each one's rows are new."""
+    sessions = lines.groupBy("id").agg(
+        F.max("scan_timestamp").alias("newest_scan"),
+        F.count_if(_is_after(mark)).alias("new_rows"),
+        F.count("*").alias("total_rows"),
+    )
+    return queued(sessions.where("new_rows > 0"), batch_size).withColumnRenamed("id", "logscan_id")
+
+
+def coverage(lines: DataFrame, audit: DataFrame, mark: datetime) -> DataFrame:
+    """Each stored session's verdict: blank, audited, pending, or missed by the watermark for good."""
+    rows = lines.select(
+        "id", "line_number", "scan_timestamp", has_content(F.col("matching_line")).alias("filled")
+    )
+    audited_at = audit.selectExpr("logscan_id AS id", "lastupdated")
+    sessions = (
+        spread_join(rows, audited_at, ["id"], "left")
+        .groupBy("id", "lastupdated")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("line_number").alias("line_count"),
+            F.count_if(~F.col("filled")).alias("blank_rows"),
+            F.bool_or(_is_after(mark)).alias("is_pending"),
+            F.count_if(F.col("scan_timestamp") > F.col("lastupdated")).alias("later_rows"),
+        )
+    )
+    is_audited = F.col("lastupdated").isNotNull()
+    verdict = (
+        F.when(F.col("blank_rows") == F.col("row_count"), "blank")
+        .when(is_audited, "audited")
+        .when(F.col("is_pending"), "pending")
+        .otherwise("missed")
+    )
+    return sessions.select(
+        F.col("id").alias("logscan_id"),
+        "row_count",
+        (F.col("row_count") - F.col("line_count")).alias("repeated_rows"),
+        "blank_rows",
+        verdict.alias("verdict"),
+        F.when(is_audited, F.col("later_rows")).alias("rows_after_audit"),
+    )
+
+
+def _is_after(mark: datetime) -> Column:
+    return F.col("scan_timestamp") > time_literal(mark)

@@ -1,0 +1,47 @@
+"""Session fields extracted by rules held as data, so that a new field needs no new code."""
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from runledger.functions.text import capture, trim
+from runledger.functions.user_patterns import java_pattern
+from runledger.operators.rows import compute_once
+from runledger.sources.small_tables import collect_small
+
+_CANDIDATES = "array<struct<rule_id: bigint, field_name: string, keep_all: boolean, value: string>>"
+
+
+def mapped_fields(lines: DataFrame, field_mappings: DataFrame) -> DataFrame:
+    """Each session's distinct values per field, with the first line that gave each.
+
+    A field takes every candidate of its ``keep_all`` rules, and the first of its other rules.
+    """
+    rules = field_mappings.withColumn("system_type", F.upper("system_type"))
+    slots = F.array(*map(_candidate, collect_small(rules, "field rules"))).cast(_CANDIDATES)
+    candidates = (
+        compute_once(lines, lower=F.lower(trim(F.col("matching_line"))), system=F.upper("system_type"))
+        .select("id", "line_number", "scan_timestamp", F.inline(slots))
+        .where("value != ''")
+    )
+    # Candidates of first-only rules compete in one group; the others have a group per value.
+    first = F.min(F.struct("line_number", "scan_timestamp", "rule_id", "value"))
+    chosen = candidates.groupBy("id", "field_name", F.when(F.col("keep_all"), F.col("value"))).agg(
+        first.alias("first")
+    )
+    return chosen.groupBy(
+        F.col("id").alias("logscan_id"), "field_name", F.col("first.value").alias("field_value")
+    ).agg(F.min("first.line_number").alias("first_line"))
+
+
+def _candidate(rule: Row) -> Column:
+    """One rule applied to a line. Its pattern is a constant, so it is compiled once per task."""
+    pattern = java_pattern(rule["field_regex"])
+    if pattern is None:
+        raise ValueError(f"Rule {rule['rule_id']} has an invalid pattern: {rule['field_regex']!r}")
+    value = capture(F.col("lower"), pattern)
+    if rule["system_type"] is not None:
+        value = F.when(F.col("system") == rule["system_type"], value)
+    return F.struct(
+        *(F.lit(rule[name]).alias(name) for name in ("rule_id", "field_name", "keep_all")),
+        value.alias("value"),
+    )

@@ -1,0 +1,99 @@
+"""Row counts from load summaries: the one part of the audit that depends on line order."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.flat_lines import SIDES, STATISTICS
+from runledger.functions.json_text import ascii_only, json_object, member
+from runledger.operators.joins import spread_join
+from runledger.operators.ordered import running, slice_by_number
+from runledger.operators.rows import repeat_rows
+from runledger.plans.audit.readings import position, session_kinds
+
+# The readings that this module needs.
+LOAD_COLUMNS = ("id", "system_type", "position", "copies", "load")
+
+# Each total of the audit record, with the side and the statistic that it sums.
+TOTALS = {
+    "source_success_rowcnt": ("source", "output"),
+    "source_error_rowcnt": ("source", "rejected"),
+    "target_success_rowcnt": ("target", "applied"),
+    "target_error_rowcnt": ("target", "rejected"),
+}
+DETAILS = {f"{side}_row_detail": side for side in SIDES}
+
+
+def statistics_lines(condensed: DataFrame) -> DataFrame:
+    """The statistics lines of flat sessions, repeats included, each with its side and table."""
+    flat_sessions = session_kinds(condensed).where("NOT structured").select("id")
+    lines = spread_join(_attribute(condensed), flat_sessions, ["id"], "left_semi")
+    named = lines.drop("scan_timestamp").withColumnRenamed("id", "logscan_id")
+    return repeat_rows(named, "copies")
+
+
+def with_row_counts(sessions: DataFrame, condensed: DataFrame) -> DataFrame:
+    """Add the four totals and two JSON details to rows of ``logscan_id`` and ``structured``.
+
+    Every statistics line adds to the totals. The detail lists tables in order of first appearance,
+    each with its last numbers. A total beyond bigint is null.
+    """
+
+    def total(side: str, statistic: str) -> Column:
+        amount = F.col(f"{statistic}_rows").cast("decimal(19)") * F.col("copies").cast("decimal(18)")
+        return F.sum(F.when(F.col("side") == side, amount))
+
+    last_numbers = F.max_by(F.array(*(f"{name}_rows" for name in STATISTICS)), position())
+    per_table = (
+        _attribute(condensed)
+        .groupBy("id", "side", "table_name")
+        .agg(
+            F.min(position()).alias("first_position"),
+            member(F.col("table_name"), _numbers_json(last_numbers)).alias("member"),
+            *(total(*summed).alias(name) for name, summed in TOTALS.items()),
+        )
+    )
+
+    def members(side: str) -> Column:
+        entry = F.when(F.col("side") == side, F.struct("first_position", "member"))
+        return F.sort_array(F.collect_list(entry))["member"]
+
+    per_session = per_table.groupBy(F.col("id").alias("logscan_id")).agg(
+        *(F.sum(name).alias(name) for name in TOTALS),
+        *(json_object(members(side)).alias(name) for name, side in DETAILS.items()),
+    )
+
+    def if_flat(name: str, default: int | str) -> Column:
+        return F.coalesce(F.when(~F.col("structured"), F.col(name)), F.lit(default))
+
+    return sessions.join(per_session, "logscan_id", "left").withColumns(
+        {name: if_flat(name, 0).try_cast("long") for name in TOTALS}
+        | {name: ascii_only(if_flat(name, "{}")) for name in DETAILS}
+    )
+
+
+def _attribute(condensed: DataFrame) -> DataFrame:
+    """Give each statistics line the side and table last named in its session, if there are any."""
+    events = condensed.where("load IS NOT NULL").select("id", "copies", "load.*")
+    order = ["line_number", "scan_timestamp"]
+    settings = {
+        f"last_{name}": F.when(F.col(name).isNotNull(), F.struct(*order, name))
+        for name in ("side", "table_name")
+    }
+    return (
+        running(slice_by_number(events, "line_number"), ["id"], order, maxima=settings)
+        .where("numbers IS NOT NULL AND last_side IS NOT NULL AND last_table_name.table_name != ''")
+        .selectExpr(
+            "id",
+            *order,
+            "copies",
+            "last_side.side",
+            "last_table_name.table_name",
+            *(f"numbers[{index}] AS {name}_rows" for index, name in enumerate(STATISTICS)),
+        )
+    )
+
+
+def _numbers_json(numbers: Column) -> Column:
+    # The formatter writes a missing number as "null", which is also its JSON.
+    layout = "{" + ", ".join(f'"{name}": %d' for name in STATISTICS) + "}"
+    return F.format_string(layout, *(numbers[index] for index in range(len(STATISTICS))))

@@ -1,0 +1,122 @@
+"""The audit loader: insert the records of pending sessions, then advance the watermark.
+
+A record is only inserted if its id is absent, and the watermark is stored after the records it
+covers, so a run that stopped at any point can simply be started again.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.operators.joins import spread_join
+from runledger.plans.audit.backlog import BATCH_SIZE, QUEUE_ORDER, pending, queued
+from runledger.plans.audit.records import audit_records, read_sessions
+from runledger.sources.audit_table import AuditTable
+from runledger.sources.results_table import ResultsTable
+from runledger.sources.scratch import materialize
+from runledger.sources.small_tables import small_table
+from runledger.sources.watermarks import AUDIT_ENTRY, WatermarkStore, audit_mark
+
+_OUTCOMES = schemas.columns(logscan_id=schemas.STRING, outcome=schemas.STRING)
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """The watermark after a batch, and each session's outcome: inserted, already_audited or blank."""
+
+    watermark: datetime
+    outcomes: DataFrame
+
+
+class AuditLoader:
+    """Incremental loads from one results table into one audit table."""
+
+    def __init__(self, spark: SparkSession, results_path: str, audit_path: str, state_path: str):
+        self.spark = spark
+        self.results = ResultsTable(spark, results_path)
+        self.audit = AuditTable(spark, audit_path)
+        self.watermarks = WatermarkStore(spark, state_path)
+
+    def load_batch(self, batch_size: int = BATCH_SIZE) -> LoadReport:
+        """Audit the oldest pending sessions and move the watermark to the newest with content.
+
+        The watermark is one time in whole seconds, so it cannot split sessions that share a scan
+        time. When more of those may be waiting than fit in a batch, use :meth:`catch_up`.
+        """
+        _check_batch_size(batch_size)
+        mark = audit_mark(self.watermarks.read())
+        oldest = pending(self.results, mark).orderBy(*QUEUE_ORDER).limit(batch_size)
+        outcomes, newest = self._insert(oldest)
+        return LoadReport(self._advance(mark, newest or mark), outcomes)
+
+    def catch_up(self, batch_size: int | None = None) -> datetime:
+        """Audit all pending sessions, at once or in batches, and return the new watermark."""
+        mark = newest_done = audit_mark(self.watermarks.read())
+        for batch, safe_up_to in self._batches(pending(self.results, mark), batch_size):
+            _, newest = self._insert(batch)
+            newest_done = max(newest_done, newest or mark)
+            mark = self._advance(mark, min(newest_done, safe_up_to))
+        return mark
+
+    def _batches(
+        self, sessions: DataFrame, batch_size: int | None
+    ) -> Iterator[tuple[DataFrame, datetime]]:
+        """Each batch, with the latest watermark under which all later ones stay pending."""
+        if batch_size is None:
+            yield sessions, datetime.max
+            return
+        _check_batch_size(batch_size)
+        queue = materialize(queued(sessions, batch_size), "audit-queue")
+        batch_count = queue.agg(F.max("batch_no")).first()[0] or 0
+        for batch_no in range(1, batch_count + 1):
+            following = queue.where(F.col("queue_position") == batch_no * batch_size + 1).first()
+            limit = following["newest_scan"] - timedelta.resolution if following else datetime.max
+            yield queue.where(F.col("batch_no") == batch_no), limit
+
+    def _insert(self, sessions: DataFrame) -> tuple[DataFrame, datetime | None]:
+        """Insert the sessions' absent records; return outcomes and the newest scan with content."""
+        ids = materialize(sessions.select("id"), "audit-batch")
+
+        def of_batch(rows: DataFrame) -> DataFrame:
+            return spread_join(rows, ids, ["id"], "left_semi")
+
+        # A session may have begun before the watermark. Two narrow columns tell how long before,
+        # which spares reading the text of all earlier days.
+        scan_times = of_batch(self.results.read().select("id", "scan_timestamp"))
+        first_scan = scan_times.agg(F.min("scan_timestamp")).first()[0]
+        if first_scan is None:
+            return small_table(self.spark, [], _OUTCOMES), None
+
+        readings = read_sessions(of_batch(self.results.read(scanned_from=first_scan)))
+        audited = materialize(of_batch(self.audit.read().selectExpr("logscan_id AS id")), "audited")
+        records = audit_records(readings)
+        self.audit.append(records.join(audited, records["logscan_id"] == audited["id"], "left_anti"))
+        newest = readings.where("has_content").agg(F.max("newest_scan")).first()[0]
+        return _outcomes(readings, audited), newest
+
+    def _advance(self, mark: datetime, moment: datetime) -> datetime:
+        moment = moment.replace(microsecond=0)
+        if moment > mark:
+            self.watermarks.advance({AUDIT_ENTRY: moment})
+        return max(mark, moment)
+
+
+def _outcomes(readings: DataFrame, audited: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(~F.max("has_content"), "blank")
+        .when(F.max("was_audited"), "already_audited")
+        .otherwise("inserted")
+    )
+    evidence = readings.select("id", "has_content").unionByName(
+        audited.withColumn("was_audited", F.lit(True)), allowMissingColumns=True
+    )
+    return evidence.groupBy(F.col("id").alias("logscan_id")).agg(outcome.alias("outcome"))
+
+
+def _check_batch_size(batch_size: int) -> None:
+    if batch_size < 1:
+        raise ValueError(f"The batch size must be at least 1, not {batch_size}.")

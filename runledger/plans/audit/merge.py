@@ -1,0 +1,48 @@
+"""Bringing audit records up to date without overwriting what is known with blanks."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.plans.audit.load_summaries import TOTALS
+from runledger.sources.audit_table import AuditTable
+from runledger.sources.scratch import materialize
+
+BLANK_TEXTS = ("", schemas.NOT_AVAILABLE, "[]", "{}")
+
+_VALUES = [name for name in schemas.AUDIT.names if name not in ("logscan_id", "lastupdated")]
+
+
+def merge_keep_filled(audit: AuditTable, fresh: DataFrame) -> DataFrame:
+    """Upsert fresh records in one commit; return the changed ids with their ``merge_action``."""
+    changes = materialize(merged_changes(audit.read(), fresh), "audit-changes")
+    audit.upsert(changes)
+    return changes.select("logscan_id", "merge_action")
+
+
+def merged_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The records that a merge inserts or updates. A blank fresh value keeps the stored one."""
+    is_new = F.col("stored").isNull()
+    merged = F.struct(
+        *(
+            F.when(is_new | _is_filled(name), F.col(name)).otherwise(F.col(f"stored.{name}")).alias(name)
+            for name in _VALUES
+        )
+    )
+    packed = stored.select("logscan_id", F.struct(*_VALUES).alias("stored"))
+    action = F.when(is_new, "inserted").otherwise("updated")
+    return (
+        fresh.join(packed, "logscan_id", "left")
+        .withColumn("merged", merged)
+        .where("merged IS DISTINCT FROM stored")
+        .select("logscan_id", "merged.*", "lastupdated", action.alias("merge_action"))
+    )
+
+
+def _is_filled(name: str) -> Column:
+    value = F.col(name)
+    if name in TOTALS:
+        return value != 0
+    if schemas.AUDIT[name].dataType == schemas.STRING:
+        return ~value.isin(*BLANK_TEXTS)
+    return value.isNotNull()

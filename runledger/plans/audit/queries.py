@@ -1,0 +1,156 @@
+"""The audit jobs on the tables of a dataset folder. What they store goes to scratch tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger.functions.flat_lines import SIDES
+from runledger.functions.times import format_moment
+from runledger.plans.audit import backlog, field_rules, load_summaries, triage
+from runledger.plans.audit.loader import AuditLoader
+from runledger.plans.audit.merge import merge_keep_filled
+from runledger.plans.audit.readings import condense, line_readings, session_kinds
+from runledger.plans.audit.records import audit_lines
+from runledger.plans.audit.sessions import mentions, summarize
+from runledger.sources.audit_table import AuditTable
+from runledger.sources.dataset import read_table, table_path
+from runledger.sources.scratch import materialize, scratch_folder
+from runledger.sources.watermarks import audit_mark
+
+
+def scratch_loader(spark: SparkSession, data_dir: str, results_path: str | None = None) -> AuditLoader:
+    """A loader that works on scratch copies of the dataset's audit table and state."""
+    work = scratch_folder(spark, "loader")
+    results_path = results_path or table_path(data_dir, "logscan_results")
+    loader = AuditLoader(spark, results_path, f"{work}/audit", f"{work}/state")
+    loader.audit.append(read_table(spark, data_dir, "audit_records"))
+    loader.watermarks.append(read_table(spark, data_dir, "run_watermarks"))
+    return loader
+
+
+def audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold every session with content into its audit record, and store the records as a table."""
+    audit = AuditTable(spark, scratch_folder(spark, "audit"))
+    audit.append(audit_lines(_lines(spark, data_dir)))
+    return audit.read()
+
+
+def audit_load_batch(
+    spark: SparkSession, data_dir: str, batch_size: int = backlog.BATCH_SIZE
+) -> DataFrame:
+    """Load one batch of the oldest pending sessions, and show what is now stored for each."""
+    loader = scratch_loader(spark, data_dir)
+    report = loader.load_batch(batch_size)
+    shown = ("task_name", "run_status", "error_message", "target_success_rowcnt")
+    return report.outcomes.join(loader.audit.read(), "logscan_id", "left").select(
+        "logscan_id", "outcome", *shown, F.lit(format_moment(report.watermark)).alias("new_watermark")
+    )
+
+
+def audit_catch_up(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """Work off the whole backlog, and return the audit table afterwards."""
+    loader = scratch_loader(spark, data_dir)
+    loader.catch_up(batch_size)
+    return loader.audit.read()
+
+
+def audit_merge_keep_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge fresh records of all sessions into the audit table, and return it afterwards."""
+    audit = AuditTable(spark, scratch_folder(spark, "audit"))
+    audit.append(read_table(spark, data_dir, "audit_records"))
+    actions = merge_keep_filled(audit, audit_lines(_lines(spark, data_dir)))
+    return audit.read().join(actions, "logscan_id", "left").fillna({"merge_action": "unchanged"})
+
+
+def pending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions scanned after the audit watermark, oldest first, in batches."""
+    mark = audit_mark(read_table(spark, data_dir, "run_watermarks"))
+    return backlog.backlog_report(_lines(spark, data_dir), mark)
+
+
+def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored session is audited, pending, blank or was passed over."""
+    mark = audit_mark(read_table(spark, data_dir, "run_watermarks"))
+    audit = read_table(spark, data_dir, "audit_records")
+    return backlog.coverage(_lines(spark, data_dir), audit, mark)
+
+
+def mapped_session_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's fields by the dataset's extraction rules."""
+    rules = read_table(spark, data_dir, "field_mappings")
+    return field_rules.mapped_fields(_lines(spark, data_dir), rules)
+
+
+def structured_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON lines of structured sessions as typed fields, with error and warning flags."""
+    return triage.typed_records(_lines(spark, data_dir))
+
+
+def error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error lines, and the suspect lines that a benign phrase overrides."""
+    return triage.suspect_lines(_lines(spark, data_dir))
+
+
+def first_error_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines around the first error of each failed session."""
+    return triage.error_context(_lines(spark, data_dir))
+
+
+def session_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's distinct, cleaned error messages."""
+    errors = mentions(_readings(spark, data_dir), ["error"])
+    return errors.selectExpr("logscan_id", "value AS message", "first_line")
+
+
+def session_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's distinct warning texts."""
+    warnings = mentions(_readings(spark, data_dir), ["warning"])
+    return warnings.selectExpr("logscan_id", "value AS message", "first_line")
+
+
+def session_sources_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct base names of the tables that each session reads and writes."""
+    names = mentions(_readings(spark, data_dir), SIDES)
+    return names.selectExpr("logscan_id", "kind AS side", "value AS table_name")
+
+
+def session_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first run number, task and user that each session names."""
+    summary = summarize(_readings(spark, data_dir))
+    return summary.select("logscan_id", "task_run_id", "task_name", "username")
+
+
+def session_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's start, end and duration."""
+    summary = summarize(_readings(spark, data_dir))
+    return summary.select("logscan_id", "session_start_ts", "session_end_ts", "total_duration")
+
+
+def session_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each session succeeded or failed, and on what evidence."""
+    summary = summarize(_readings(spark, data_dir))
+    return summary.select("logscan_id", "run_status_code", "run_status", "decided_by")
+
+
+def load_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row-statistics line with the load summary side and table that it belongs to."""
+    return load_summaries.statistics_lines(_load_readings(spark, data_dir))
+
+
+def session_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's source and target row totals, with the detail per table."""
+    readings = _load_readings(spark, data_dir)
+    sessions = session_kinds(readings).withColumnRenamed("id", "logscan_id")
+    return load_summaries.with_row_counts(sessions, readings).drop("structured")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "logscan_results")
+
+
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_readings(_lines(spark, data_dir))
+
+
+def _load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = _readings(spark, data_dir).select(*load_summaries.LOAD_COLUMNS)
+    return materialize(condense(readings), "readings")

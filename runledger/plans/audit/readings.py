@@ -1,0 +1,90 @@
+"""Readings: all that the audit learns from stored lines, in a form that can be merged.
+
+A session's first row decides whether its lines are flat text or JSON records, and a single line
+cannot know that. Rather than shuffle the text to find out, every line is read both ways where it
+lies, into ``flat_`` and ``record_`` columns; the choice is made after aggregating.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions import flat_lines, json_records
+from runledger.functions.text import contains_any, trim
+
+# How the readings of several lines combine. Lines are only combined if all else is equal.
+_MERGES = {
+    "position": F.min,
+    "copies": F.sum,
+    "newest_scan": F.max,
+    "has_content": F.max,
+    "first_ts": F.min,
+    "last_ts": F.max,
+    "record_first_ts": F.min,
+    "record_last_ts": F.max,
+    "success_marker": F.max,
+    "failure_marker": F.max,
+}
+
+
+def position() -> Column:
+    """A stored row's place in its session."""
+    return F.struct("line_number", "scan_timestamp")
+
+
+def line_readings(lines: DataFrame) -> DataFrame:
+    """One reading per stored line. Columns that a consumer does not select are never computed."""
+    text, lower, record = F.col("text"), F.col("lower"), F.col("record")
+    load_parts = {
+        "side": flat_lines.summary_side(lower),
+        "table_name": flat_lines.summary_table(text, lower),
+        "numbers": flat_lines.summary_statistics(lower),
+    }
+    in_load_summary = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in load_parts))
+    prepared = (
+        lines.withColumn("text", trim(F.coalesce("matching_line", F.lit(""))))
+        .withColumns({"lower": F.lower(text), "record": json_records.parse_record(text)})
+        .withColumns({**load_parts, "record_ts": json_records.record_time(record)})
+    )
+    readings = {
+        "position": position(),
+        "copies": F.lit(1).cast("long"),
+        "newest_scan": F.col("scan_timestamp"),
+        "has_content": text != "",
+        "first_ts": F.col("line_timestamp"),
+        "last_ts": F.col("line_timestamp"),
+        "success_marker": contains_any(lower, flat_lines.SUCCESS_MARKERS),
+        "failure_marker": contains_any(lower, flat_lines.FAILURE_MARKERS),
+        "flat_run_id": flat_lines.run_id(lower),
+        "flat_task": flat_lines.task_name(lower),
+        "flat_user": flat_lines.user_name(lower),
+        "flat_error": flat_lines.error_message(text, lower),
+        "flat_warning": flat_lines.warning_message(text, lower),
+        "flat_source": flat_lines.table_names(lower, "source"),
+        "flat_target": flat_lines.table_names(lower, "target"),
+        # Order matters within a load summary, so these lines keep their own position.
+        "load": F.when(in_load_summary, F.struct("line_number", "scan_timestamp", *load_parts)),
+        "record_first_ts": F.col("record_ts"),
+        "record_last_ts": F.col("record_ts"),
+        "record_task": F.when(record["serviceName"] != "", record["serviceName"]),
+        "record_user": json_records.user_id(record),
+        "record_error": json_records.error_message(record),
+        "record_warning": json_records.warning_message(record),
+    }
+    named = [column.alias(name) for name, column in readings.items()]
+    return prepared.select("id", "file_name", "system_type", *named)
+
+
+def condense(readings: DataFrame) -> DataFrame:
+    """Merge readings that say the same, keeping the columns; ordinary lines become one row.
+
+    Spark does this before the shuffle, and what is left of a huge session spreads over all tasks.
+    """
+    keys = [name for name in readings.columns if name not in _MERGES]
+    merged = [_MERGES[name](name).alias(name) for name in readings.columns if name in _MERGES]
+    return readings.groupBy(*keys).agg(*merged)
+
+
+def session_kinds(readings: DataFrame) -> DataFrame:
+    """Per session ``id``, whether it is ``structured``: JSON records rather than flat text."""
+    first_system = F.min_by("system_type", "position")
+    return readings.groupBy("id").agg(json_records.writes_records(first_system).alias("structured"))

@@ -1,0 +1,55 @@
+"""The 22-column audit record of each session."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions.json_text import ascii_only, json_array
+from runledger.functions.times import time_literal, utc_now
+from runledger.plans.audit.load_summaries import with_row_counts
+from runledger.plans.audit.readings import condense, line_readings
+from runledger.plans.audit.sessions import mentions, summarize
+from runledger.sources.scratch import materialize
+
+# Each JSON array of the record, with the kind of mention in it and its value when there is none.
+_LISTS = {
+    "source_name": ("source", "[]"),
+    "target_name": ("target", "[]"),
+    "warnings": ("warning", None),
+    "error_message": ("error", schemas.NOT_AVAILABLE),
+}
+
+
+def read_sessions(lines: DataFrame) -> DataFrame:
+    """Read the stored lines in one pass and keep their condensed readings as a scratch table."""
+    return materialize(condense(line_readings(lines)), "readings")
+
+
+def audit_lines(lines: DataFrame) -> DataFrame:
+    """The audit records of the sessions in the stored lines; blank sessions have none."""
+    return audit_records(read_sessions(lines))
+
+
+def audit_records(condensed: DataFrame) -> DataFrame:
+    """The audit records of the sessions in condensed readings; blank sessions have none."""
+
+    def listed(kind: str) -> Column:
+        values = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("value"))))
+        return F.when(F.size(values) > 0, values)
+
+    # Mentions are distinct by now, so these arrays are no larger than the record they go into.
+    lists = (
+        mentions(condensed)
+        .groupBy("logscan_id")
+        .agg(*(listed(kind).alias(name) for name, (kind, _) in _LISTS.items()))
+    )
+    as_json = {
+        name: F.coalesce(ascii_only(json_array(F.col(name))), F.lit(default))
+        for name, (_, default) in _LISTS.items()
+    }
+    return (
+        with_row_counts(summarize(condensed).where("has_content"), condensed)
+        .join(lists, "logscan_id", "left")
+        .withColumns({**as_json, "lastupdated": time_literal(utc_now())})
+        .selectExpr(*schemas.AUDIT.names)
+    )

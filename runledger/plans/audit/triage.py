@@ -1,0 +1,89 @@
+"""The lines behind an audit record, for someone who has to find out what went wrong."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions import flat_lines, json_records
+from runledger.functions.text import trim
+from runledger.operators.joins import spread_join
+from runledger.operators.rows import compute_once
+from runledger.plans.audit.readings import line_readings, position, session_kinds
+from runledger.plans.audit.sessions import summarize
+from runledger.sources.scratch import materialize
+
+_ROW = ("id", "line_number", "scan_timestamp", "matching_line")
+
+
+def with_lower(lines: DataFrame) -> DataFrame:
+    """Add ``lower``: the stored line in lower case, for filters to test as often as they like."""
+    return compute_once(lines, lower=F.lower("matching_line"))
+
+
+def suspect_lines(lines: DataFrame) -> DataFrame:
+    """The distinct rows with error wording; ``is_error`` unless a benign phrase overrides it."""
+    lower = F.col("lower")
+    return (
+        with_lower(lines)
+        .where(flat_lines.is_suspect(lower))
+        .select(*_ROW, (~flat_lines.is_benign(lower)).alias("is_error"))
+        .distinct()
+        .withColumnRenamed("id", "logscan_id")
+    )
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The distinct JSON records of structured sessions, as typed fields."""
+    kinds = session_kinds(lines.withColumn("position", position()))
+    candidates = lines.where(F.col("matching_line").contains("{")).select(*_ROW)
+    rows = spread_join(candidates, kinds.where("structured").select("id"), ["id"], "left_semi")
+    record = F.col("record")
+    return (
+        compute_once(rows, record=json_records.parse_record(trim(F.col("matching_line"))))
+        .where(record.isNotNull())
+        .select(
+            F.col("id").alias("logscan_id"),
+            "line_number",
+            "scan_timestamp",
+            record["serviceName"].alias("service_name"),
+            json_records.user_id(record).alias("user_id"),
+            record["message"].alias("message"),
+            json_records.record_time(record).alias("record_ts"),
+            json_records.is_error_level(record["level"]).alias("is_error"),
+            json_records.is_warning_level(record["level"]).alias("is_warning"),
+        )
+        .distinct()
+    )
+
+
+def error_context(lines: DataFrame, reach: int = 3) -> DataFrame:
+    """The first error line of each failed flat session, and ``reach`` stored lines on either side."""
+    failed = (
+        summarize(line_readings(lines))
+        .where(~F.col("structured") & (F.col("run_status") == schemas.FAILED))
+        .selectExpr("logscan_id AS id")
+    )
+    first_copies = materialize(
+        spread_join(lines.select(*_ROW), materialize(failed, "failed-sessions"), ["id"], "left_semi")
+        .groupBy("id", "line_number")
+        .agg(F.min_by("matching_line", "scan_timestamp").alias("matching_line")),
+        "failed-lines",
+    )
+    anchors = (
+        with_lower(first_copies)
+        .where(flat_lines.is_error(F.col("lower")))
+        .groupBy("id")
+        .agg(F.min("line_number").alias("anchor"))
+    )
+    offset = F.col("line_number") - F.col("anchor")
+    # Spark applies a limit on the rank before the shuffle, so a long session sends few rows.
+    nearest_first = Window.partitionBy("id", "direction").orderBy(F.abs(offset))
+    return (
+        spread_join(first_copies, anchors, ["id"])
+        .withColumn("direction", F.signum(offset).cast("int"))
+        .withColumn("steps", F.row_number().over(nearest_first))
+        .where(F.col("steps") <= reach)
+        .selectExpr(
+            "id AS logscan_id", "direction * steps AS distance", "line_number", "matching_line"
+        )
+    )

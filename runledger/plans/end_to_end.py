@@ -1,0 +1,21 @@
+"""Both programs in one run: from log folders through the results table to audit records."""
+
+from pyspark.sql import SparkSession
+
+from runledger.plans.audit.loader import AuditLoader
+from runledger.plans.scan.scanner import ScanReport, run_scan
+from runledger.sources.logs import LogStore
+
+
+def scan_and_audit(
+    spark: SparkSession,
+    config_path: str,
+    state_path: str,
+    results_path: str,
+    audit_path: str,
+    store: LogStore | None = None,
+) -> ScanReport:
+    """Scan the new files, then audit every pending session from the stored lines."""
+    report = run_scan(spark, config_path, state_path, results_path, store=store)
+    AuditLoader(spark, results_path, audit_path, state_path).catch_up()
+    return report

@@ -1,0 +1 @@
+"""How data, and failure, flows from table to table across all tools."""

@@ -1,0 +1,52 @@
+"""How a failed load reaches the runs that read its tables, and where each chain began."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions import runs
+from runledger.operators.graph import follow_to_roots
+from runledger.operators.joins import spread_join
+from runledger.operators.ordered import history_before
+
+
+def exposures(audit: DataFrame, readers: DataFrame | None = None) -> DataFrame:
+    """Each run and source table whose last load before the run's start had failed.
+
+    ``readers`` narrows the runs that are asked about; every run of the audit counts as a writer.
+    """
+    reads = (audit if readers is None else readers).where(runs.is_timed()).select(
+        "logscan_id",
+        "run_status",
+        F.col("session_start_ts").alias("time"),
+        F.explode(runs.tables("source")).alias("table_name"),
+    )
+    writes = audit.where(runs.is_timed()).withColumns(
+        {"time": F.col("session_end_ts"), "table_name": F.explode(runs.tables("target"))}
+    )
+    writer = F.struct("session_end_ts", "logscan_id", runs.failed().alias("failed"))
+    return (
+        history_before(reads, writes, ["table_name"], "time", maxima={"writer": writer})
+        .where("writer.failed")
+        .selectExpr(
+            "logscan_id",
+            "table_name",
+            "run_status",
+            "writer.logscan_id AS writer_id",
+            "writer.session_end_ts AS writer_end_ts",
+        )
+    )
+
+
+def root_causes(audit: DataFrame) -> DataFrame:
+    """Each failed run traced back, through its latest failed upstream load, to the first failure."""
+    failures = audit.where(runs.failed())
+    parents = (
+        exposures(audit, failures)
+        .groupBy("logscan_id")
+        .agg(F.max_by("writer_id", F.struct("writer_end_ts", "writer_id")).alias("parent"))
+    )
+    forest = failures.join(parents, "logscan_id", "left").selectExpr("logscan_id AS node", "parent")
+    traced = follow_to_roots(forest)
+    return spread_join(traced, traced.groupBy("root").count(), ["root"]).selectExpr(
+        "node AS logscan_id", "parent AS parent_id", "root AS root_id", "depth", "count AS cascade_size"
+    )

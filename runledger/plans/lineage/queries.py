@@ -1,0 +1,45 @@
+"""The lineage jobs on the audit table of a dataset folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from runledger.plans.lineage import failures, table_graph
+from runledger.sources.dataset import read_table
+
+
+def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which table feeds which, across all tools."""
+    return table_graph.edges(_audit(spark, data_dir))
+
+
+def user_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who read and wrote which table, how often and when."""
+    return table_graph.table_access(_audit(spark, data_dir))
+
+
+def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table that a change to a table would reach."""
+    return table_graph.downstream(_audit(spark, data_dir))
+
+
+def lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of tables that can be moved or reloaded independently."""
+    return table_graph.independent_groups(_audit(spark, data_dir))
+
+
+def lineage_reload_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves of a full reload, and the circular dependencies in them."""
+    return table_graph.reload_order(_audit(spark, data_dir))
+
+
+def upstream_failure_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that read a table whose most recent load had failed."""
+    return failures.exposures(_audit(spark, data_dir))
+
+
+def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure that started the chain behind each failed run."""
+    return failures.root_causes(_audit(spark, data_dir))
+
+
+def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "audit_records")

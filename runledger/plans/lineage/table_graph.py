@@ -1,0 +1,94 @@
+"""The graph of tables that the audited runs' sources and targets describe."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions import runs
+from runledger.functions.flat_lines import SIDES
+from runledger.operators import graph
+from runledger.operators.joins import spread_join
+from runledger.sources.scratch import materialize
+
+
+def edges(audit: DataFrame) -> DataFrame:
+    """Each pair of a source and a target that some run links, with the runs that do.
+
+    A task names the same tables run after run, so runs are counted before the names are parsed.
+    """
+    routes = audit.groupBy("source_name", "target_name", "task_name").agg(
+        F.count("*").alias("runs"),
+        F.count_if(runs.failed()).alias("failed_runs"),
+        F.max(F.when(~runs.failed(), F.col("session_end_ts"))).alias("last_success_ts"),
+    )
+    return (
+        _linked(routes)
+        .groupBy(F.col("source").alias("source_table"), F.col("target").alias("target_table"))
+        .agg(
+            F.sum("runs").alias("runs"),
+            F.sum("failed_runs").alias("failed_runs"),
+            F.count_distinct("task_name").alias("tasks"),
+            F.max("last_success_ts").alias("last_success_ts"),
+        )
+    )
+
+
+def table_access(audit: DataFrame) -> DataFrame:
+    """Who read and wrote each table, how often and when. Flat logs lose a user's case, so all do."""
+    totals = {"runs": F.sum, "failed_runs": F.sum, "first_start": F.min, "last_start": F.max}
+    routes = audit.groupBy(F.lower("username").alias("username"), "source_name", "target_name").agg(
+        F.count("*").alias("runs"),
+        F.count_if(runs.failed()).alias("failed_runs"),
+        F.min("session_start_ts").alias("first_start"),
+        F.max("session_start_ts").alias("last_start"),
+    )
+    sides = [F.struct(F.lit(side).alias("side"), runs.tables(side).alias("names")) for side in SIDES]
+    return (
+        routes.select("*", F.inline(F.array(*sides)))
+        .withColumn("table_name", F.explode("names"))
+        .groupBy("username", "side", "table_name")
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
+    )
+
+
+def downstream(audit: DataFrame) -> DataFrame:
+    """Every table that a table feeds, directly or through others, with the fewest hops."""
+    return graph.shortest_hops(_flows(audit)).toDF("table_name", "downstream_table", "hops")
+
+
+def independent_groups(audit: DataFrame) -> DataFrame:
+    """Each table's group, such that no data flows between groups; it is named after its first table."""
+    groups = graph.connected_components(materialize(_flows(audit), "flows"))
+    return graph.describe_components(groups).selectExpr(
+        "node AS table_name", "first_node AS group_name", "size AS group_size"
+    )
+
+
+def reload_order(audit: DataFrame) -> DataFrame:
+    """The wave in which a full reload can load each table; tables on a cycle form one unit."""
+    flows = materialize(_flows(audit), "flows")
+    units = graph.strong_components(flows)
+    waves = graph.longest_depths(graph.contract(flows, units)).toDF("label", "wave")
+    self_fed = flows.where("source = target").selectExpr("source AS node", "true AS feeds_itself")
+    return (
+        spread_join(graph.describe_components(units), waves, ["label"], "left")
+        .join(self_fed, "node", "left")
+        .selectExpr(
+            "node AS table_name",
+            "first_node AS unit_name",
+            "size > 1 OR feeds_itself IS NOT NULL AS in_cycle",
+            "coalesce(wave, 0) AS wave",
+        )
+    )
+
+
+def _flows(audit: DataFrame) -> DataFrame:
+    routes = audit.select("source_name", "target_name").distinct()
+    return _linked(routes).select("source", "target").distinct()
+
+
+def _linked(routes: DataFrame) -> DataFrame:
+    return (
+        routes.withColumn("targets", runs.tables("target"))
+        .withColumn("source", F.explode(runs.tables("source")))
+        .withColumn("target", F.explode("targets"))
+    )

@@ -1,0 +1 @@
+"""What can be learnt from logs and audit history: forecasts, labels, families and oddities."""

@@ -1,0 +1,99 @@
+"""Sessions whose lines are unusual for their system, to catch failures that no marker shows.
+
+A session is reduced to its distinct steps: which kind of line follows which, from its start to its
+end. A kind or a step is surprising when few other sessions of the system have it. Counting
+sessions rather than lines keeps one endless session from defining what is normal.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.json_records import parse_record
+from runledger.functions.text import has_content, trim
+from runledger.functions.wording import wording
+from runledger.operators.joins import spread_join
+from runledger.operators.ordered import number_rows, running, slice_by_number
+from runledger.operators.rows import compute_once
+from runledger.sources.scratch import materialize
+
+# Stand-ins for the kind of line before a session's first and after its last.
+_START, _END = 0, 1
+
+
+def rank_sessions(lines: DataFrame) -> DataFrame:
+    """Every session with content, ranked within its system from the most unusual.
+
+    ``mix_surprise`` is that of its rarest kind of line, which stands at ``rarest_line``.
+    ``order_surprise`` is the mean over its steps and ``ending_surprise`` that of its last line
+    being the last. Each is minus the log of a share of sessions, and ``score`` is their sum.
+    """
+    steps = materialize(_session_steps(lines), "session-steps")
+    surprises = _surprises(steps)
+    at_end = F.col("kind") == _END
+    sessions = (
+        spread_join(steps, surprises, ["system", "previous", "kind"])
+        .groupBy("system", "id")
+        .agg(
+            F.round(F.max("mix"), 6).alias("mix_surprise"),
+            F.round(F.avg("order"), 6).alias("order_surprise"),
+            F.round(F.max(F.when(at_end, F.col("order"))), 6).alias("ending_surprise"),
+            F.max_by("line_number", F.struct("mix", -F.col("line_number"))).alias("rarest_line"),
+        )
+        .withColumn("score", F.expr("round(mix_surprise + order_surprise + ending_surprise, 6)"))
+        .withColumn("descending", -F.col("score"))
+    )
+    return number_rows(sessions, ["system"], ["descending", "id"], "rank").selectExpr(
+        "id AS logscan_id",
+        "nullif(system, '') AS system_type",
+        "rank",
+        "score",
+        "mix_surprise",
+        "order_surprise",
+        "ending_surprise",
+        "rarest_line",
+    )
+
+
+def _line_kinds(lines: DataFrame) -> DataFrame:
+    """The ``kind`` of each distinct line: a hash of its words, or of a record's level and message."""
+    text, record = F.col("matching_line"), F.col("record")
+    parsed = compute_once(lines.where(has_content(text)), record=parse_record(trim(text)))
+    telling = F.when(record.isNull(), text).otherwise(F.concat_ws(" ", "record.level", "record.message"))
+    kind = F.xxhash64(F.regexp_extract_all(wording(telling), F.lit(r"\p{L}+"), 0))
+    return parsed.groupBy("id", "line_number").agg(
+        F.min_by(kind, "scan_timestamp").alias("kind"),
+        F.min_by(F.upper("system_type"), "scan_timestamp").alias("system"),
+    )
+
+
+def _session_steps(lines: DataFrame) -> DataFrame:
+    """Each session's ``system`` and distinct steps from ``previous`` to ``kind``, with their first line."""
+    kinds = materialize(_line_kinds(lines), "line-kinds")
+    followed = running(
+        slice_by_number(kinds.drop("system"), "line_number"),
+        ["id"],
+        ["line_number"],
+        maxima={"before": F.struct("line_number", "kind")},
+        inclusive=False,
+    )
+    inner = followed.groupBy(
+        "id", F.coalesce("before.kind", F.lit(_START)).alias("previous"), "kind"
+    ).agg(F.min("line_number").alias("line_number"))
+    endings = kinds.groupBy("id").agg(
+        F.coalesce(F.min_by("system", "line_number"), F.lit("")).alias("system"),
+        F.max_by("kind", "line_number").alias("previous"),
+        F.lit(_END).alias("kind"),
+        F.max("line_number").alias("line_number"),
+    )
+    return spread_join(inner, endings.select("id", "system"), ["id"]).unionByName(endings)
+
+
+def _surprises(steps: DataFrame) -> DataFrame:
+    """Per system and step, how rare its kind of line is (``mix``) and its way there (``order``)."""
+    per_system = steps.where(F.col("kind") == _END).groupBy("system").agg(F.count("*").alias("sessions"))
+    per_kind = steps.groupBy("system", "kind").agg(F.count_distinct("id").alias("with_kind"))
+    per_step = steps.groupBy("system", "previous", "kind").agg(F.count("*").alias("with_step"))
+    kind_counts = spread_join(per_kind, per_system, ["system"])
+    return spread_join(per_step, kind_counts, ["system", "kind"]).selectExpr(
+        "system", "previous", "kind", "ln(sessions / with_kind) AS mix", "ln(with_kind / with_step) AS order"
+    )

@@ -1,0 +1,73 @@
+"""Families of error messages that have one cause, whichever tool, table or host they name."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.text import replace
+from runledger.functions.wording import wording
+from runledger.operators.graph import connected_components
+from runledger.operators.joins import spread_join
+from runledger.operators.rows import compute_once
+from runledger.plans.reports.errors import signature_history
+from runledger.sources.scratch import materialize
+
+# Words that say that something went wrong, or merely join others, but not what the cause was.
+FILLER_WORDS = (
+    *("error", "fatal", "exception", "failed", "failure"),
+    *("a", "an", "the", "is", "was", "be", "and", "at", "by", "for", "from", "in", "of", "on", "to", "with"),
+)
+
+# Two wordings are related if leaving out up to MAX_SKIPPED neighbouring words of each makes them
+# the same set of words. At least MIN_KEPT words must stay.
+MAX_SKIPPED = 2
+MIN_KEPT = 3
+
+
+def error_families(audit: DataFrame) -> DataFrame:
+    """One row per error signature with its ``family``, named by the family's commonest wording."""
+    worded = signature_history(audit).withColumn(
+        "wording", wording(replace(F.col("signature"), "#", "0"))
+    )
+    signatures = materialize(worded, "signatures")
+    labels = connected_components(_related(signatures.select("wording").distinct()))
+    members = spread_join(signatures, labels.toDF("wording", "label"), ["wording"])
+    families = (
+        members.groupBy("label", "wording")
+        .agg(F.count("*").alias("signatures"), F.sum("runs").alias("occurrences"))
+        .groupBy("label")
+        .agg(
+            F.min_by("wording", F.struct(-F.col("occurrences"), "wording")).alias("family"),
+            F.sum("signatures").alias("family_signatures"),
+            F.sum("occurrences").alias("family_occurrences"),
+        )
+    )
+    return spread_join(members, families, ["label"]).select(
+        "signature", "family", "runs", "first_seen", "family_signatures", "family_occurrences"
+    )
+
+
+def _related(wordings: DataFrame) -> DataFrame:
+    """Edges that join all related wordings, without comparing any two.
+
+    A wording is filed under the hash of each set of words that it can be shortened to, and is
+    linked to the first wording filed there. XOR takes a word out of a hash again.
+    """
+    letters = F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)
+    hashed = compute_once(
+        wordings,
+        hashes=F.transform(F.array_except(letters, F.lit(list(FILLER_WORDS))), lambda w: F.xxhash64(w)),
+        whole=F.expr("aggregate(hashes, 0L, (total, word) -> total ^ word)"),
+    )
+    shortened = (
+        hashed.select("*", F.posexplode("hashes").alias("place", "word"))
+        .withColumn("skipped", F.explode(F.sequence(F.lit(1), F.lit(MAX_SKIPPED))))
+        .where(f"size(hashes) - skipped >= {MIN_KEPT}")
+        .selectExpr(
+            "wording",
+            "aggregate(slice(hashes, place + 1, skipped), whole, (rest, word) -> rest ^ word) AS key",
+        )
+    )
+    filed = materialize(shortened.unionByName(hashed.selectExpr("wording", "whole AS key")), "filed")
+    firsts = filed.groupBy("key").agg(F.min("wording").alias("target"))
+    edges = spread_join(filed, firsts, ["key"]).selectExpr("wording AS source", "target")
+    return materialize(edges.distinct(), "related-wordings")

@@ -1,0 +1,187 @@
+"""Forecasts made at a run's start: whether it will fail, and how long it will take.
+
+A run's features describe only runs that had ended before it started, so a model never sees
+anything in training that it would not have when it is used.
+"""
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions import runs
+from runledger.functions.times import time_literal
+from runledger.operators.ordered import history_before
+from runledger.sources.scratch import materialize
+
+# A short history is blended with the wider one around it, as if that were worth this many runs.
+FAILURE_PRIOR_RUNS = 8
+DURATION_PRIOR_RUNS = 0.2
+
+# About 300 years, in log seconds: keeps the forecast finite whatever the model does.
+_MAX_LOG_SECONDS = 23.0
+
+
+def failure_examples(audit: DataFrame) -> DataFrame:
+    """Per started run, its ``label`` (1 if it failed) and ``features`` known at its start.
+
+    They are the failure rate of its task, and whether the task's last run or the last load of one
+    of its sources had failed.
+    """
+    shared = {"task": F.array(_task_key()), "system": F.array(_system_key())}
+    outcome = runs.failed().cast("int")
+    history = _history(
+        audit.where("session_start_ts IS NOT NULL").withColumn("label", outcome.cast("double")),
+        audit.where(runs.is_timed()),
+        asks=shared | {"table": runs.tables("source")},
+        tells=shared | {"table": runs.tables("target")},
+        value=outcome,
+    )
+    system_rate = (F.col("system_total") + 1) / (F.col("system_runs") + 2)
+    task_rate = _blend("task", system_rate, FAILURE_PRIOR_RUNS)
+    return _examples(
+        history,
+        F.log(task_rate / (1 - task_rate)),
+        F.zeroifnull("task_last"),
+        F.zeroifnull("table_last"),
+        _blend("table", system_rate, FAILURE_PRIOR_RUNS),
+    )
+
+
+def duration_examples(audit: DataFrame) -> DataFrame:
+    """Per successful run, its ``label`` (log of 1 + seconds) and ``features`` known at its start.
+
+    They are the usual and the last duration of its task. A new task falls back on runs between the
+    same tables, and then on its system.
+    """
+    log_seconds = F.log1p(runs.run_seconds())
+    succeeded = audit.where(~runs.failed() & runs.takes_time())
+    scopes = {
+        "task": F.array_compact(F.array("task_name")),
+        "route": F.array(_route_key()),
+        "system": F.array(_system_key()),
+    }
+    history = _history(
+        succeeded.withColumn("label", log_seconds), succeeded, scopes, scopes, log_seconds
+    )
+    system_mean = _blend("system", F.lit(0), DURATION_PRIOR_RUNS)
+    route_mean = _blend("route", system_mean, DURATION_PRIOR_RUNS)
+    task_mean = _blend("task", route_mean, DURATION_PRIOR_RUNS)
+    return _examples(
+        history,
+        task_mean,
+        route_mean,
+        F.coalesce("task_last", task_mean),
+        F.col("system_runs") == 0,
+    )
+
+
+def train(examples: DataFrame, family: str, model_path: str) -> None:
+    """Fit a "binomial" or "gaussian" linear model to the examples, and store it at a new path."""
+    learner = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4)
+    learner.fit(examples.select("label", _vector())).save(model_path)
+
+
+def score(examples: DataFrame, model_path: str) -> DataFrame:
+    """Add the stored model's ``prediction`` to examples."""
+    model = GeneralizedLinearRegressionModel.load(model_path)
+    return model.transform(examples.withColumn("features", _vector()))
+
+
+def forecast_failures(audit: DataFrame, cutoff: str | datetime, model_path: str) -> DataFrame:
+    """Train on the runs that ended before the cutoff, and give later runs a chance of failing."""
+    scored = _train_and_score(failure_examples(audit), "binomial", 0.5, cutoff, model_path)
+    return scored.selectExpr("logscan_id", "label = 1 AS failed", "prediction AS failure_probability")
+
+
+def forecast_durations(audit: DataFrame, cutoff: str | datetime, model_path: str) -> DataFrame:
+    """Train on the runs that ended before the cutoff, and give later runs an expected duration."""
+    scored = _train_and_score(duration_examples(audit), "gaussian", 0.0, cutoff, model_path)
+    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_SECONDS))
+    return scored.select(
+        "logscan_id",
+        runs.run_seconds().alias("run_seconds"),
+        F.expm1(bounded).alias("predicted_seconds"),
+    )
+
+
+def _train_and_score(
+    examples: DataFrame, family: str, untrained: float, cutoff: str | datetime, model_path: str
+) -> DataFrame:
+    """Score the runs from the cutoff on; with nothing to learn from, answer ``untrained``."""
+    examples = materialize(examples, "examples")
+    is_later = F.col("session_start_ts") >= time_literal(cutoff)
+    training = examples.where(~is_later & (F.col("session_end_ts") < time_literal(cutoff)))
+    if training.isEmpty():
+        return examples.where(is_later).withColumn("prediction", F.lit(untrained))
+    train(training, family, model_path)
+    return score(examples.where(is_later), model_path)
+
+
+def _history(
+    subjects: DataFrame,
+    finished: DataFrame,
+    asks: Mapping[str, Column],
+    tells: Mapping[str, Column],
+    value: Column,
+) -> DataFrame:
+    """Per subject and scope, the ``_runs``, ``_total`` and ``_last`` value of earlier runs.
+
+    ``asks`` and ``tells`` give, per scope, the array of keys that a subject looks up and that a
+    finished run is filed under.
+    """
+
+    def keyed(rows: DataFrame, keys: Mapping[str, Column], time: str) -> DataFrame:
+        scopes = [F.struct(F.lit(scope).alias("scope"), key.alias("keys")) for scope, key in keys.items()]
+        scoped = rows.select("*", F.col(time).alias("time"), F.inline(F.array(*scopes)))
+        return scoped.withColumn("key", F.explode("keys"))
+
+    run = ["logscan_id", "session_start_ts", "session_end_ts", "label"]
+    answers = history_before(
+        keyed(subjects, asks, "session_start_ts").select(*run, "scope", "key", "time"),
+        keyed(finished, tells, "session_end_ts"),
+        ["scope", "key"],
+        "time",
+        sums={"runs": F.lit(1), "total": value},
+        maxima={"last": F.struct("time", "logscan_id", value.alias("value"))},
+    )
+    summaries = {"runs": "sum(runs)", "total": "sum(total)", "last": "max(last.value)"}
+    return answers.groupBy(run).agg(
+        *(
+            F.expr(f"{summary} FILTER (WHERE scope = '{scope}') AS {scope}_{name}")
+            for scope in asks
+            for name, summary in summaries.items()
+        )
+    )
+
+
+def _blend(scope: str, prior: Column, prior_runs: float) -> Column:
+    total, count = F.zeroifnull(f"{scope}_total"), F.zeroifnull(f"{scope}_runs")
+    return (total + prior * prior_runs) / (count + prior_runs)
+
+
+def _examples(history: DataFrame, *features: Column) -> DataFrame:
+    vector = F.array(*(feature.cast("double") for feature in features))
+    return history.select(
+        "logscan_id", "session_start_ts", "session_end_ts", "label", vector.alias("features")
+    )
+
+
+def _vector() -> Column:
+    return array_to_vector(F.col("features")).alias("features")
+
+
+def _system_key() -> Column:
+    return F.coalesce(F.upper("system_type"), F.lit(""))
+
+
+def _route_key() -> Column:
+    return F.concat_ws("\n", _system_key(), "source_name", "target_name")
+
+
+def _task_key() -> Column:
+    """Runs that name no task are told apart by their system and tables."""
+    return F.coalesce("task_name", _route_key())

@@ -1,0 +1,46 @@
+"""The learning jobs on the tables of a dataset folder. Their models go to scratch folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger.plans.models import anomalies, error_families, forecasts, system_classifier, templates
+from runledger.sources.dataset import read_table
+from runledger.sources.scratch import scratch_folder
+
+
+def learn_system_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the sessions that lack a system, and a quarter of the others to show the accuracy."""
+    lines = read_table(spark, data_dir, "logscan_results")
+    held_out = F.col("id").rlike("^[0-3]")
+    return system_classifier.label_sessions(lines, held_out, scratch_folder(spark, "system-model"))
+
+
+def predict_run_failure(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-10-04 00:00:00"
+) -> DataFrame:
+    """The chance, at its start, that each run from the cutoff on will fail."""
+    audit = read_table(spark, data_dir, "audit_records")
+    return forecasts.forecast_failures(audit, cutoff, scratch_folder(spark, "failure-model"))
+
+
+def predict_run_duration(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-10-04 00:00:00"
+) -> DataFrame:
+    """The duration expected, at its start, of each successful run from the cutoff on."""
+    audit = read_table(spark, data_dir, "audit_records")
+    return forecasts.forecast_durations(audit, cutoff, scratch_folder(spark, "duration-model"))
+
+
+def cluster_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's error messages, grouped into families with one cause."""
+    return error_families.error_families(read_table(spark, data_dir, "audit_records"))
+
+
+def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line templates of the raw logs, with a proposed keyword and field rule for each."""
+    return templates.mine_templates(read_table(spark, data_dir, "log_files"))
+
+
+def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sessions, ranked by how unusual their mix and order of lines is for their system."""
+    return anomalies.rank_sessions(read_table(spark, data_dir, "logscan_results"))

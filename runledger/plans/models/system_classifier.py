@@ -1,0 +1,60 @@
+"""Recognising a session's system from the words and punctuation of its lines."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.plans.audit.readings import position
+from runledger.sources.scratch import materialize
+
+# Tokens are hashed into this many terms, which bounds the row of even the longest session.
+TERMS = 1 << 15
+
+_TOKEN = r"\p{L}++|[\p{Punct}\x1B]++"
+
+
+def session_terms(lines: DataFrame) -> DataFrame:
+    """Per session ``id``, its ``actual_system`` (possibly null) and the distinct ``terms`` of its text."""
+    tokens = F.regexp_extract_all("matching_line", F.lit(_TOKEN), 0)
+    terms = (
+        lines.select("id", F.explode(tokens).alias("token"))
+        .select("id", F.pmod(F.hash("token"), F.lit(TERMS)).alias("term"))
+        .distinct()
+        .groupBy("id")
+        .agg(F.collect_list("term").alias("terms"))
+    )
+    labels = lines.groupBy("id").agg(F.upper(F.min_by("system_type", position())).alias("actual_system"))
+    return labels.join(terms, "id", "left").withColumn("terms", F.coalesce("terms", F.array()))
+
+
+def train(sessions: DataFrame, model_path: str) -> None:
+    """Fit naive Bayes to labelled sessions, and store the model at a new path."""
+    stages = [
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERMS, binary=True),
+        StringIndexer(inputCol="actual_system", outputCol="label"),
+        NaiveBayes(smoothing=0.01),
+    ]
+    Pipeline(stages=stages).fit(sessions).save(model_path)
+
+
+def classify(sessions: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``predicted_system`` that the stored model gives for the sessions' terms alone."""
+    hashing, indexer, bayes = PipelineModel.load(model_path).stages
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_system", labels=indexer.labels)
+    predicted = PipelineModel([hashing, bayes, naming]).transform(sessions)
+    return predicted.select(*sessions.columns, "predicted_system")
+
+
+def label_sessions(lines: DataFrame, held_out: Column, model_path: str) -> DataFrame:
+    """Predict the system of the sessions that lack one or are ``held_out``, learning from the rest."""
+    sessions = materialize(session_terms(lines), "session-terms")
+    is_scored = F.col("actual_system").isNull() | held_out
+    training, scored = sessions.where(~is_scored), sessions.where(is_scored)
+    if training.isEmpty():
+        scored = scored.withColumn("predicted_system", F.lit(None).cast("string"))
+    else:
+        train(training, model_path)
+        scored = classify(scored, model_path)
+    return scored.selectExpr("id AS logscan_id", "actual_system", "predicted_system")

@@ -1,0 +1,105 @@
+"""Learning the line templates of raw logs, as a start for a new system's keywords and field rules.
+
+Values that give themselves away, such as numbers and host names, are masked line by line. A plain
+word is found to be a slot from the data: many different words turn up between the same neighbours.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.text import folder_of, replace, trim
+from runledger.functions.wording import SLOT, wording
+from runledger.operators.joins import spread_join
+from runledger.operators.lines import text_lines
+from runledger.operators.rows import compute_once
+from runledger.sources.scratch import materialize
+
+# A place becomes a slot when at least this many words fill it in otherwise equal lines.
+MIN_SLOT_VALUES = 6
+
+_TOKEN = r"\p{L}++(?:-\p{L}++)*+|\P{L}++"
+
+
+def mine_templates(files: DataFrame, min_slot_values: int = MIN_SLOT_VALUES) -> DataFrame:
+    """Each folder's line templates with their counts, an example and proposed scan settings.
+
+    ``keyword`` is the template's longest fixed stretch. ``field_regex`` captures its last slot
+    that follows a label, in the form that field rules take.
+    """
+    lines = compute_once(text_lines(files, "file_text"), wording=wording(F.col("line")))
+    per_file = materialize(
+        lines.where("wording != ''")
+        .groupBy("file_path", "wording")
+        .agg(F.count("*").alias("lines"), F.min("line").alias("example")),
+        "wordings",
+    )
+    templates = _generalize(per_file.select("wording").distinct(), min_slot_values)
+    template = F.col("template")
+    return (
+        spread_join(per_file, templates, ["wording"], "left")
+        .groupBy(
+            folder_of(F.col("file_path")).alias("folder"),
+            F.coalesce(template, "wording").alias("template"),
+        )
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count_distinct("file_path").alias("files"),
+            F.min("example").alias("example"),
+        )
+        .withColumns(
+            {
+                "slots": F.regexp_count(template, F.lit(r"<\*>")),
+                "keyword": _keyword(template),
+                "field_regex": _field_regex(template),
+            }
+        )
+    )
+
+
+def _generalize(wordings: DataFrame, min_slot_values: int) -> DataFrame:
+    """The ``template`` of each ``wording`` that has a plain word in a slot."""
+    tokenized = compute_once(
+        wordings,
+        tokens=F.regexp_extract_all("wording", F.lit(_TOKEN), 0),
+        hashes=F.expr("transform(tokens, (token, place) -> xxhash64(place, token))"),
+        whole=F.expr("aggregate(hashes, 0L, (total, token) -> total ^ token)"),
+    )
+    # XOR takes a token out of the line's hash, which leaves a hash of everything around it.
+    places = materialize(
+        tokenized.select("whole", F.posexplode("tokens").alias("place", "token"))
+        .where(F.col("token").rlike(r"^\p{L}"))
+        .selectExpr("whole", "place", "whole ^ xxhash64(place, token) AS context"),
+        "word-places",
+    )
+    # Lines of a single word have no neighbours to go by.
+    with_neighbours = places.groupBy("whole").count().where("count > 1").select("whole")
+    places = places.join(with_neighbours, "whole", "left_semi")
+    varied = places.groupBy("context").count().where(F.col("count") >= min_slot_values)
+    slots = (
+        spread_join(places, varied, ["context"], "left_semi")
+        .groupBy("whole")
+        .agg(F.collect_list("place").alias("slots"))
+    )
+    filled = F.transform(
+        "tokens", lambda token, place: F.when(F.array_contains("slots", place), SLOT).otherwise(token)
+    )
+    return tokenized.join(slots, "whole").select("wording", F.array_join(filled, "").alias("template"))
+
+
+def _keyword(template: Column) -> Column:
+    """The longest fixed stretch with a word in it. Keyword lists cannot hold commas."""
+    stretches = F.filter(F.transform(F.split(template, r"<\*>|,"), trim), lambda s: s.rlike(r"\p{L}{3}"))
+    by_length = F.transform(stretches, lambda s: F.struct(F.length(s), s.alias("text")))
+    return _escaped(F.array_max(by_length)["text"])
+
+
+def _field_regex(template: Column) -> Column:
+    labels = F.regexp_extract_all(template, F.lit(r"(?s)(.*?)<\*>|.+"), 1)
+    label = F.try_element_at(F.filter(labels, lambda text: text.rlike(r"\p{L}")), F.lit(-1))
+    spaced = replace(_escaped(F.ltrim(label)), " ", r"\s")
+    return F.concat(spaced, F.lit(r"([\w.:@/\\+-]*\w)"))
+
+
+def _escaped(text: Column) -> Column:
+    """Text as a pattern that matches just that text."""
+    return F.regexp_replace(text, r"[.^$*+?{}\[\]\\|()]", r"\\$0")

@@ -1,0 +1 @@
+"""Reports on the audit table, for dashboards and for the people who run the jobs."""

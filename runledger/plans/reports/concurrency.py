@@ -1,0 +1,99 @@
+"""Runs that were active at the same time.
+
+Both reports count starts and ends along a timeline. No two runs are ever compared as a pair.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from runledger.functions import runs
+from runledger.functions.times import HOUR, MINUTE, period_number, period_start
+from runledger.operators.ordered import running, slice_by_range
+
+_START_AND_END = "stack(2, session_start_ts, 1, session_end_ts, -1) AS (time, step)"
+
+
+def hourly_peaks(audit: DataFrame) -> DataFrame:
+    """Per system and hour, the runs active in it and the most that were active at one instant."""
+    hours = _hours_with_changes(audit)
+    next_hour = F.lead("hour").over(Window.partitionBy("system_type").orderBy("hour"))
+    # Runs still active at an hour's end fill the quiet hours up to the next change.
+    last_covered = F.when(F.col("final") > 0, next_hour - 1).otherwise(F.col("hour"))
+    is_quiet = F.col("covered") > F.col("hour")
+    return (
+        hours.withColumn("last_covered", last_covered)
+        .withColumn("covered", F.explode(F.sequence("hour", "last_covered")))
+        .select(
+            "system_type",
+            period_start(F.col("covered"), HOUR).alias("hour_start"),
+            F.when(is_quiet, F.col("final")).otherwise(F.col("active")).alias("active_runs"),
+            F.when(is_quiet, F.col("final")).otherwise(F.col("peak")).alias("peak_runs"),
+        )
+        .where("active_runs > 0")
+    )
+
+
+def clashing_writes(audit: DataFrame) -> DataFrame:
+    """For each run and target table, how many runs from other files wrote it at the same time.
+
+    A run overlaps those that started before its end, less those that had ended by its start. The
+    same count among the runs of its own file, itself included, is taken off again.
+    """
+    writes = audit.where(runs.takes_time()).withColumn("table_name", F.explode(runs.tables("target")))
+    events = writes.selectExpr(
+        "*", "stack(2, 1, '', -1, file_name) AS (weight, scope)"
+    ).selectExpr("table_name", "weight", "scope", "logscan_id", "task_name", _START_AND_END)
+    keys, order = ["table_name", "weight", "scope"], ["time", "step", "logscan_id"]
+    is_start = F.col("step") == 1
+    counted = running(
+        slice_by_range(events, keys, order),
+        keys,
+        order,
+        sums={"started": is_start.cast("long"), "ended": (~is_start).cast("long")},
+    )
+    term = F.when(is_start, -F.col("ended")).otherwise(F.col("started"))
+    return (
+        counted.groupBy("logscan_id", "table_name", "task_name")
+        .agg(F.sum(F.col("weight") * term).alias("clashing_runs"))
+        .where("clashing_runs > 0")
+    )
+
+
+def _hours_with_changes(audit: DataFrame) -> DataFrame:
+    """The hours in which a run starts or ends, with their ``active``, ``peak`` and ``final`` runs.
+
+    The level is followed within each minute first, and then across one row per minute.
+    """
+    time, so_far = F.col("time"), (Window.unboundedPreceding, Window.currentRow)
+    instants = (
+        audit.where(runs.takes_time())
+        .select(runs.system(), F.expr(_START_AND_END))
+        .groupBy("system_type", "time")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("starts"))
+        .withColumns({"minute": period_number(time, MINUTE), "hour": period_number(time, HOUR)})
+    )
+    in_minute = Window.partitionBy("system_type", "minute").orderBy("time").rowsBetween(*so_far)
+    on_the_hour = time == period_start(F.col("hour"), HOUR)
+    minutes = (
+        instants.withColumn("rise", F.sum("change").over(in_minute))
+        .groupBy("system_type", "minute", "hour")
+        .agg(
+            F.sum("change").alias("change"),
+            F.sum("starts").alias("starts"),
+            F.max("rise").alias("rise"),
+            F.sum(F.when(on_the_hour, F.expr("starts - change")).otherwise(0)).alias("ends_on_hour"),
+        )
+    )
+    by_minute = Window.partitionBy("system_type").orderBy("minute").rowsBetween(*so_far)
+    # A run that ends on the hour is not active in the hour that begins there.
+    carried_in = F.min_by("before", "minute") - F.sum("ends_on_hour")
+    return (
+        minutes.withColumn("after", F.sum("change").over(by_minute))
+        .withColumn("before", F.expr("after - change"))
+        .groupBy("system_type", "hour")
+        .agg(
+            (carried_in + F.sum("starts")).alias("active"),
+            F.greatest(carried_in, F.max(F.expr("before + rise"))).alias("peak"),
+            F.max_by("after", "minute").alias("final"),
+        )
+    )

@@ -1,0 +1,132 @@
+"""Totals and extracts of the audit table that feed a dashboard."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions import runs
+from runledger.functions.json_text import array_strings
+from runledger.functions.times import seconds_between
+
+# The estimated rank is off by at most one in this many runs.
+QUANTILE_ACCURACY = 10_000
+
+EXPORT = schemas.columns(
+    logscan_id=schemas.STRING,
+    run_day=schemas.DATE,
+    task_name=schemas.STRING,
+    username=schemas.STRING,
+    run_status=schemas.STRING,
+    session_start_ts=schemas.TIME,
+    run_seconds=schemas.LONG,
+    sources=schemas.STRING,
+    targets=schemas.STRING,
+    errors=schemas.STRING,
+    rows_written=schemas.LONG,
+)
+
+# RFC 4180 quoting, and nothing trimmed or cut, so that every value reads back as it was.
+_EXPORT_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def daily_summary(audit: DataFrame) -> DataFrame:
+    """Runs, failures, warnings, rows and run time per day and system, with all subtotals."""
+    with_errors = F.col("error_message") != schemas.NOT_AVAILABLE
+    measures = {
+        "runs": F.count("*"),
+        "failed_runs": F.count_if(runs.failed()),
+        "warned_runs": F.count("warnings"),
+        "succeeded_with_errors": F.count_if(~runs.failed() & with_errors),
+        "rows_written": F.sum(F.col("target_success_rowcnt").cast("decimal(19)")),
+        "run_seconds": F.zeroifnull(F.sum(runs.run_seconds())),
+    }
+    # The cube multiplies its input by four, so it is given the daily totals rather than the runs.
+    daily = audit.groupBy(runs.run_day(), runs.system()).agg(
+        *(measure.alias(name) for name, measure in measures.items())
+    )
+    grain = F.lit(["day_system", "day", "system", "all"])[F.grouping_id()]
+    totals = daily.cube("run_day", "system_type").agg(
+        grain.alias("grain"), *(F.sum(name).try_cast("long").alias(name) for name in measures)
+    )
+    return totals.selectExpr(
+        "grain",
+        "run_day",
+        "system_type",
+        "runs",
+        "failed_runs",
+        "failed_runs / runs AS failure_rate",
+        "warned_runs",
+        "succeeded_with_errors",
+        "rows_written",
+        "run_seconds",
+    )
+
+
+def weekly_duration_quantiles(audit: DataFrame) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of run time per system and week from Monday."""
+    day = F.to_date("session_start_ts")
+    quantiles = F.percentile_approx(runs.run_seconds(), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return (
+        audit.where(runs.is_timed())
+        .groupBy(runs.system(), F.date_sub(day, F.weekday(day)).alias("week_start"))
+        .agg(
+            F.count("*").alias("runs"),
+            quantiles[0].alias("p50_seconds"),
+            quantiles[1].alias("p90_seconds"),
+            quantiles[2].alias("p99_seconds"),
+        )
+    )
+
+
+def latest_per_file(audit: DataFrame) -> DataFrame:
+    """The latest record of each file and system, and how many others it has ``superseded``."""
+    latest = F.max_by(F.struct(*schemas.AUDIT.names), F.struct("lastupdated", "logscan_id"))
+    return (
+        audit.groupBy("file_name", F.upper("system_type"))
+        .agg(latest.alias("latest"), (F.count("*") - 1).alias("superseded"))
+        .select("latest.*", "superseded")
+    )
+
+
+def export_rows(audit: DataFrame) -> DataFrame:
+    """The audit table as flat rows, with its JSON arrays spelled out and empty text as null."""
+
+    def text(value: Column) -> Column:
+        return F.nullif(value, F.lit(""))
+
+    def joined(name: str, separator: str) -> Column:
+        return text(F.array_join(array_strings(F.col(name)), separator))
+
+    return audit.select(
+        text(F.col("logscan_id")),
+        runs.run_day(),
+        text(F.col("task_name")),
+        text(F.col("username")),
+        text(F.col("run_status")),
+        "session_start_ts",
+        seconds_between(F.col("session_start_ts"), F.col("session_end_ts")),
+        joined("source_name", "; "),
+        joined("target_name", "; "),
+        joined("error_message", "\n"),
+        "target_success_rowcnt",
+    ).toDF(*EXPORT.names)
+
+
+def write_export(audit: DataFrame, path: str) -> None:
+    """Write :func:`export_rows` as UTF-8 CSV files with headers, in new folders by run day."""
+    writer = export_rows(audit).hint("rebalance", "run_day").write.partitionBy("run_day")
+    writer.options(**_EXPORT_OPTIONS).csv(path, quoteAll=True)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export back with its schema."""
+    reader = spark.read.options(**_EXPORT_OPTIONS)
+    return reader.csv(path, EXPORT, multiLine=True, mode="FAILFAST").select(*EXPORT.names)

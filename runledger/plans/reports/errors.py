@@ -1,0 +1,71 @@
+"""Kinds of error: which are widespread, which are new, and which new ones resemble old ones."""
+
+from datetime import datetime
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from runledger.functions import runs
+from runledger.functions.text import words
+from runledger.functions.times import time_literal
+from runledger.operators.similarity import similar_partners
+from runledger.schemas import NOT_AVAILABLE
+from runledger.sources.scratch import materialize
+
+MIN_SIMILARITY = Fraction(7, 10)
+
+
+def with_signatures(audit: DataFrame) -> DataFrame:
+    """One row per run and distinct error ``signature`` of it."""
+    with_errors = audit.where(F.col("error_message") != NOT_AVAILABLE)
+    return with_errors.withColumn("signature", F.explode(runs.error_signatures()))
+
+
+def top_signatures(audit: DataFrame, places: int = 20) -> DataFrame:
+    """Each system's most widespread signatures, by the number of runs that have them."""
+    # Spark applies a limit on the rank before the shuffle, so each task sends only its own best.
+    ranking = Window.partitionBy("system_type").orderBy(F.desc("runs"), "signature")
+    return (
+        with_signatures(audit)
+        .groupBy(runs.system(), "signature")
+        .agg(F.count("*").alias("runs"), F.count_distinct("task_name").alias("tasks"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("system_type", "place", "signature", "runs", "tasks")
+    )
+
+
+def signature_history(audit: DataFrame) -> DataFrame:
+    """When and in which run each signature was first seen, and how many runs have had it."""
+    return (
+        with_signatures(audit)
+        .groupBy("signature")
+        .agg(
+            F.min(runs.run_time()).alias("first_seen"),
+            F.min_by("logscan_id", F.struct(runs.run_time(), "logscan_id")).alias("first_id"),
+            F.count("*").alias("runs"),
+            F.count_if(runs.failed()).alias("failed_runs"),
+        )
+    )
+
+
+def new_signatures(audit: DataFrame, moment: str | datetime) -> DataFrame:
+    """The history of the signatures that no run before the moment has."""
+    return signature_history(audit).where(F.col("first_seen") >= time_literal(moment))
+
+
+def known_matches(
+    audit: DataFrame, moment: str | datetime, threshold: Fraction = MIN_SIMILARITY
+) -> DataFrame:
+    """For each new signature, an older one that shares most of its words, if there is one."""
+    signatures = materialize(
+        signature_history(audit).select(
+            F.col("signature").alias("item"),
+            F.array_distinct(words(F.col("signature"))).alias("words"),
+            (F.col("first_seen") >= time_literal(moment)).alias("is_new"),
+        ),
+        "signatures",
+    )
+    partners = similar_partners(signatures.where("is_new"), signatures.where("NOT is_new"), threshold)
+    return partners.toDF("signature", "known_signature", "similarity")

@@ -1,0 +1,98 @@
+"""What the runs did to the data: rows moved, rows unaccounted for, and how fresh tables are."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from runledger.functions import runs
+from runledger.functions.json_text import object_members
+from runledger.functions.times import seconds_between, time_literal
+from runledger.operators.joins import spread_join
+
+# Sums of row counts are taken in decimals; only a result beyond bigint becomes null.
+_WIDE = "decimal(19)"
+
+
+def reconciliation(audit: DataFrame) -> DataFrame:
+    """The runs whose rows read, written and rejected do not add up, or that rejected rows."""
+    read, written, rejected = (F.col(name) for name in ("rows_read", "rows_written", "rows_rejected"))
+    handled = written.cast(_WIDE) + rejected
+    finding = (
+        F.when(read > handled, "lost")
+        .when(read < handled, "gained")
+        .when((rejected > 0) | (F.col("source_error_rowcnt") > 0), "rejected")
+    )
+    counts = {
+        "source_success_rowcnt": "rows_read",
+        "target_success_rowcnt": "rows_written",
+        "target_error_rowcnt": "rows_rejected",
+    }
+    return (
+        audit.withColumnsRenamed(counts)
+        .select(
+            "logscan_id",
+            "task_name",
+            "run_status",
+            *counts.values(),
+            (read - handled).try_cast("long").alias("unaccounted"),
+            F.try_divide(rejected, handled.cast("double")).alias("reject_rate"),
+            finding.alias("finding"),
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
+def daily_volumes(audit: DataFrame) -> DataFrame:
+    """Rows read from and written to each table per day, with the change from the day before."""
+    details = audit.select(
+        runs.run_day(),
+        F.expr("stack(2, 'source', source_row_detail, 'target', target_row_detail) AS (side, detail)"),
+    )
+    loads = details.select(
+        "side", "run_day", F.inline(object_members(F.col("detail"))).alias("table_name", "numbers")
+    )
+    output, applied, rejected = (
+        F.zeroifnull(F.try_variant_get("numbers", f"$.{name}", "bigint")).cast(_WIDE)
+        for name in ("output", "applied", "rejected")
+    )
+    good = F.when(F.col("side") == "source", output).otherwise(applied)
+    daily = loads.groupBy("side", "table_name", "run_day").agg(
+        F.count("*").alias("loads"),
+        F.sum(good).try_cast("long").alias("good_rows"),
+        F.sum(rejected).try_cast("long").alias("rejected_rows"),
+    )
+    # One row per day, so even the busiest table is a short window.
+    by_day = Window.partitionBy("side", "table_name").orderBy("run_day")
+    follows_directly = F.datediff("run_day", F.lag("run_day").over(by_day)) == 1
+    change = F.try_subtract("good_rows", F.lag("good_rows").over(by_day))
+    return daily.withColumn("day_change", F.when(follows_directly, change))
+
+
+def freshness(audit: DataFrame, moment: str | datetime) -> DataFrame:
+    """Each target table's last good load as of a moment, and how many loads have failed since."""
+    as_of, end, failed = time_literal(moment), F.col("session_end_ts"), F.col("failed")
+    loads = audit.where(end <= as_of).select(
+        F.explode(runs.tables("target")).alias("table_name"),
+        "session_end_ts",
+        "logscan_id",
+        runs.failed().alias("failed"),
+    )
+    success = F.struct(end.alias("last_success_ts"), F.col("logscan_id").alias("last_success_id"))
+    tables = (
+        loads.groupBy("table_name")
+        .agg(F.max(F.when(~failed, success)).alias("success"))
+        .select("table_name", "success.*")
+    )
+    last_success = F.col("last_success_ts")
+    failures = (
+        spread_join(loads.where(failed), tables, ["table_name"])
+        .where(last_success.isNull() | (end > last_success))
+        .groupBy("table_name")
+        .count()
+    )
+    return tables.join(failures, "table_name", "left").select(
+        *tables.columns,
+        seconds_between(last_success, as_of).alias("age_seconds"),
+        F.zeroifnull("count").alias("failures_since"),
+    )

@@ -1,0 +1,99 @@
+"""The reports on the audit table of a dataset folder. What they store goes to scratch tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from runledger.plans.reports import concurrency, dashboard, errors, loads, tasks
+from runledger.sources.dataset import read_table
+from runledger.sources.scratch import materialize, scratch_folder
+
+
+def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of runs, failures, warnings, rows and run time per day and system."""
+    return dashboard.daily_summary(_audit(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated run-time percentiles per system and week."""
+    return dashboard.weekly_duration_quantiles(_audit(spark, data_dir))
+
+
+def audit_latest_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store only the latest record of each file, so that repeat scans do not inflate reports."""
+    return materialize(dashboard.latest_per_file(_audit(spark, data_dir)), "latest-audit")
+
+
+def export_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the audit table as flat CSV files, and return what reads back from them."""
+    path = scratch_folder(spark, "export")
+    dashboard.write_export(_audit(spark, data_dir), path)
+    return dashboard.read_export(spark, path)
+
+
+def task_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reliability and exact run-time percentiles of every task."""
+    return tasks.scorecard(_audit(spark, data_dir))
+
+
+def task_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's streaks of failures, and how long each took to recover."""
+    return tasks.outages(_audit(spark, data_dir))
+
+
+def slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that took more than twice as long as their task's recent runs."""
+    return tasks.slower_than_usual(_audit(spark, data_dir))
+
+
+def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in which a regularly running task did not run."""
+    return tasks.schedule_gaps(_audit(spark, data_dir))
+
+
+def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that lost, gained or rejected rows."""
+    return loads.reconciliation(_audit(spark, data_dir))
+
+
+def table_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows read from and written to each table per day."""
+    return loads.daily_volumes(_audit(spark, data_dir))
+
+
+def table_freshness(
+    spark: SparkSession, data_dir: str, moment: str = "2024-10-14 00:00:00"
+) -> DataFrame:
+    """How stale each target table was at a moment."""
+    return loads.freshness(_audit(spark, data_dir), moment)
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs of each system were active at once, hour by hour."""
+    return concurrency.hourly_peaks(_audit(spark, data_dir))
+
+
+def overlapping_target_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that wrote a table while other runs were writing it too."""
+    return concurrency.clashing_writes(_audit(spark, data_dir))
+
+
+def top_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most widespread kinds of error in each system."""
+    return errors.top_signatures(_audit(spark, data_dir))
+
+
+def new_error_signatures(
+    spark: SparkSession, data_dir: str, moment: str = "2024-10-07 00:00:00"
+) -> DataFrame:
+    """The kinds of error that were never seen before a moment."""
+    return errors.new_signatures(_audit(spark, data_dir), moment)
+
+
+def match_known_errors(
+    spark: SparkSession, data_dir: str, moment: str = "2024-10-07 00:00:00"
+) -> DataFrame:
+    """For each kind of error that is new since a moment, a similar one whose fix may apply."""
+    return errors.known_matches(_audit(spark, data_dir), moment)
+
+
+def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "audit_records")

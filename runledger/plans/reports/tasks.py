@@ -1,0 +1,100 @@
+"""How each task behaves over time: reliability, outages, slow runs and missed runs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions import runs
+from runledger.functions.runs import RUN_ORDER
+from runledger.functions.times import HOUR, seconds_between
+from runledger.operators.joins import spread_join
+from runledger.operators.ordered import preceding_values, running, slice_by_range
+from runledger.operators.quantiles import exact_percentiles
+
+_TASK = ["task_name"]
+
+
+def scorecard(audit: DataFrame) -> DataFrame:
+    """Each task's runs, failures, rejected rows and exact run-time percentiles."""
+    named = audit.where("task_name IS NOT NULL").withColumn("seconds", runs.run_seconds())
+    rejected = F.col("source_error_rowcnt").cast("decimal(19)") + F.col("target_error_rowcnt")
+    totals = named.groupBy(_TASK).agg(
+        F.count("*").alias("runs"),
+        F.count_if(runs.failed()).alias("failed_runs"),
+        F.count("seconds").alias("timed_runs"),
+        F.max("seconds").alias("max_seconds"),
+        F.sum(rejected).try_cast("long").alias("rejected_rows"),
+    )
+    percents = {"median_seconds": 50, "p95_seconds": 95}
+    return totals.join(exact_percentiles(named, _TASK, "seconds", percents), _TASK, "left").select(
+        "task_name", "runs", "failed_runs", "timed_runs", *percents, "max_seconds", "rejected_rows"
+    )
+
+
+def outages(audit: DataFrame) -> DataFrame:
+    """Each stretch of consecutive failures of a task, and when a success ended it.
+
+    The failures of an outage and the success after them have equally many successes before them.
+    """
+    failed, start = F.col("failed"), F.col("session_start_ts")
+    started = _started_runs(audit).select("task_name", *RUN_ORDER, runs.failed().alias("failed"))
+    counted = running(
+        slice_by_range(started, _TASK, RUN_ORDER),
+        _TASK,
+        RUN_ORDER,
+        sums={"successes_before": (~failed).cast("long")},
+        inclusive=False,
+    )
+    return (
+        counted.groupBy("task_name", "successes_before")
+        .agg(
+            F.min_by("logscan_id", F.struct(*RUN_ORDER)).alias("first_id"),
+            F.min(start).alias("outage_start"),
+            F.count_if(failed).alias("failed_runs"),
+            F.min(F.when(~failed, start)).alias("recovered_at"),
+        )
+        .where("failed_runs > 0")
+        .select("first_id", "task_name", "outage_start", "failed_runs", "recovered_at")
+        .withColumn("recovery_seconds", seconds_between(F.col("outage_start"), F.col("recovered_at")))
+    )
+
+
+def slower_than_usual(
+    audit: DataFrame, factor: float = 2, history: int = 10, min_history: int = 5
+) -> DataFrame:
+    """Successful runs that took over ``factor`` times the median of their task's last runs."""
+    timed = (
+        _started_runs(audit)
+        .where(~runs.failed() & runs.is_timed())
+        .select("task_name", *RUN_ORDER, runs.run_seconds().alias("run_seconds"))
+    )
+    median = "(recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]) / 2"
+    return (
+        preceding_values(timed, _TASK, RUN_ORDER, "run_seconds", history, "recent")
+        .withColumn("recent", F.sort_array("recent"))
+        .withColumn("baseline_seconds", F.when(F.size("recent") >= min_history, F.expr(median)))
+        .where(F.col("run_seconds") > factor * F.col("baseline_seconds"))
+        .select("logscan_id", "task_name", "session_start_ts", "run_seconds", "baseline_seconds")
+    )
+
+
+def schedule_gaps(audit: DataFrame, factor: float = 1.5, min_gaps: int = 5) -> DataFrame:
+    """Gaps between a task's starts of at least an hour and over ``factor`` times its median gap."""
+    starts = _started_runs(audit).selectExpr("task_name", "session_start_ts AS gap_end").distinct()
+    gaps = running(
+        slice_by_range(starts, _TASK, ["gap_end"]),
+        _TASK,
+        ["gap_end"],
+        maxima={"gap_start": F.col("gap_end")},
+        inclusive=False,
+    ).withColumn("gap_seconds", seconds_between(F.col("gap_start"), F.col("gap_end")))
+    usual = exact_percentiles(gaps, _TASK, "gap_seconds", {"usual_seconds": 50})
+    regular = usual.where(F.col("value_count") >= min_gaps)
+    return (
+        spread_join(gaps.where(F.col("gap_seconds") >= HOUR), regular, _TASK)
+        .where(F.col("gap_seconds") > factor * F.col("usual_seconds"))
+        .select("task_name", "gap_start", "gap_end", "gap_seconds", "usual_seconds")
+    )
+
+
+def _started_runs(audit: DataFrame) -> DataFrame:
+    return audit.where("task_name IS NOT NULL AND session_start_ts IS NOT NULL")

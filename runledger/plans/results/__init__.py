@@ -1,0 +1 @@
+"""Looking after the results table: what fills it, how it was filled, and compacting it."""

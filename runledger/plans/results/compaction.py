@@ -1,0 +1,41 @@
+"""Rewriting the results table without the lines that scanners sent twice."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.sources.results_table import ResultsTable
+
+LINE_KEY = ("id", "line_number")
+
+
+def first_copies(lines: DataFrame) -> DataFrame:
+    """For each session and line number, the row that was stored first."""
+    rest = F.struct(*(name for name in schemas.RESULTS.names if name not in LINE_KEY))
+    earliest = lines.groupBy(*LINE_KEY).agg(F.min_by(rest, "scan_timestamp").alias("rest"))
+    return earliest.select(*LINE_KEY, "rest.*")
+
+
+def compact(lines: DataFrame, target: ResultsTable) -> DataFrame:
+    """Write the first copies as a new table; return rows before and after, per day and system.
+
+    The old table is left as it is, so readers can switch over once the counts look right.
+    """
+    target.create(first_copies(lines).select(*schemas.RESULTS.names))
+    before = lines.groupBy(*day_and_system()).agg(F.count("*").alias("rows_before"))
+    after = (
+        target.read()
+        .groupBy(*day_and_system())
+        .agg(F.count("*").alias("rows_after"), F.count_distinct("id").alias("sessions_after"))
+    )
+    counts = ("rows_before", "rows_after", "sessions_after")
+    return (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("scan_day", "system_type")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
+
+
+def day_and_system() -> tuple[Column, Column]:
+    """A stored row's ``scan_day`` and its upper-cased ``system_type``."""
+    return F.to_date("scan_timestamp").alias("scan_day"), F.upper("system_type").alias("system_type")

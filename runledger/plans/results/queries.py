@@ -1,0 +1,41 @@
+"""The results table's upkeep on a dataset folder. What is stored goes to scratch tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from runledger.plans.results import compaction, scan_history, volume
+from runledger.sources.dataset import read_table
+from runledger.sources.results_table import ResultsTable
+from runledger.sources.scratch import materialize, scratch_folder
+
+
+def compact_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the results without repeated lines, and count the rows before and after."""
+    target = ResultsTable(spark, scratch_folder(spark, "compacted"))
+    return compaction.compact(_lines(spark, data_dir), target)
+
+
+def scan_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their last logged time sessions were completely stored."""
+    return scan_history.storage_lag(_lines(spark, data_dir))
+
+
+def rescanned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which repeat scans were needless, and which found a grown or changed file."""
+    return scan_history.rescans(_lines(spark, data_dir))
+
+
+def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions, files and lines per system and day, and over all days (null day)."""
+    sketches = materialize(volume.daily_sketches(_lines(spark, data_dir)), "daily-sketches")
+    per_day = volume.distinct_estimates(sketches, ["system_type", "scan_day"])
+    all_days = volume.distinct_estimates(sketches, ["system_type"])
+    return per_day.unionByName(all_days, allowMissingColumns=True)
+
+
+def frequent_line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of line that fill the results table, as candidates for tighter keywords."""
+    return volume.frequent_shapes(_lines(spark, data_dir))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "logscan_results")

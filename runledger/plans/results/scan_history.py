@@ -1,0 +1,73 @@
+"""How well scanning keeps up: how late lines are stored, and which scans were needless."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.times import seconds_between
+from runledger.operators.joins import spread_join
+from runledger.operators.ordered import running, slice_by_range
+from runledger.plans.audit.readings import position
+from runledger.sources.scratch import materialize
+
+
+def storage_lag(lines: DataFrame) -> DataFrame:
+    """Per system and day, how long after a session's last logged time it was completely stored."""
+    stored_at = F.max("scan_timestamp")
+    sessions = lines.groupBy("id").agg(
+        F.upper(F.min_by("system_type", position())).alias("system_type"),
+        F.to_date(stored_at).alias("scan_day"),
+        seconds_between(F.max("line_timestamp"), stored_at).alias("lag"),
+    )
+    return sessions.groupBy("system_type", "scan_day").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(F.col("lag").isNull()).alias("untimed_sessions"),
+        F.avg("lag").alias("mean_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
+
+
+def rescans(lines: DataFrame) -> DataFrame:
+    """Each scan of a file after its first, compared with the one before: identical, grown or changed.
+
+    A line takes part in at most two comparisons, as the newer and as the older side. Grouping by
+    comparison and line finds the differences without joining lines to lines.
+    """
+    comparisons = materialize(_consecutive_scans(lines), "rescans")
+    sides = comparisons.selectExpr(
+        "file_name", "logscan_id", "stack(2, logscan_id, true, previous_id, false) AS (id, is_newer)"
+    )
+    texts = lines.where("matching_line IS NOT NULL").select(
+        "file_name", "id", "line_number", "matching_line"
+    )
+    differences = (
+        spread_join(texts, sides, ["file_name", "id"])
+        .groupBy("file_name", "logscan_id", "line_number", "matching_line")
+        .agg(F.bool_and("is_newer").alias("added"), (~F.bool_or("is_newer")).alias("removed"))
+        .groupBy("file_name", "logscan_id")
+        .agg(F.count_if("added").alias("added_lines"), F.count_if("removed").alias("removed_lines"))
+    )
+    change_kind = (
+        F.when(F.col("removed_lines") > 0, "changed")
+        .when(F.col("added_lines") > 0, "grown")
+        .otherwise("identical")
+    )
+    return (
+        comparisons.join(differences, ["file_name", "logscan_id"], "left")
+        .fillna(0, ["added_lines", "removed_lines"])
+        .withColumn("change_kind", change_kind)
+    )
+
+
+def _consecutive_scans(lines: DataFrame) -> DataFrame:
+    scans = lines.groupBy("file_name", "id").agg(F.min("scan_timestamp").alias("first_scan"))
+    order = ["first_scan", "id"]
+    linked = running(
+        slice_by_range(scans, ["file_name"], order),
+        ["file_name"],
+        order,
+        maxima={"previous": F.struct(*order)},
+        inclusive=False,
+    )
+    return linked.where("previous IS NOT NULL").selectExpr(
+        "file_name", "id AS logscan_id", "previous.id AS previous_id"
+    )

@@ -1,0 +1,52 @@
+"""What fills the results table: distinct counts per day, and the commonest kinds of line."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.text import mask_digits, trim
+from runledger.operators.rows import compute_once
+from runledger.plans.results.compaction import day_and_system
+from runledger.sources.scratch import materialize
+
+# 2**14 registers give a standard error of 0.8% in at most 16 KiB per sketch.
+SKETCH_PRECISION = 14
+
+_SKETCHED = {"sessions": "id", "files": "file_name", "distinct_lines": "matching_line"}
+
+
+def daily_sketches(lines: DataFrame) -> DataFrame:
+    """Per system and day, the row count and HyperLogLog sketches of ids, files and lines."""
+    # The sketch passes over empty strings, so it is given their hashes.
+    hashes = {
+        name: F.when(F.col(source).isNotNull(), F.xxhash64(source))
+        for name, source in _SKETCHED.items()
+    }
+    hashed = lines.select(*day_and_system(), *(value.alias(name) for name, value in hashes.items()))
+    return hashed.groupBy("system_type", "scan_day").agg(
+        F.count("*").alias("row_count"),
+        *(F.hll_sketch_agg(name, SKETCH_PRECISION).alias(name) for name in _SKETCHED),
+    )
+
+
+def distinct_estimates(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Combine daily sketches over any grouping; a value seen on several days counts once."""
+    return sketches.groupBy(*by).agg(
+        F.sum("row_count").alias("row_count"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED),
+    )
+
+
+def frequent_shapes(lines: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The line shapes, digits masked, that make up at least one in ``one_in`` non-blank rows.
+
+    The counts are exact: a frequent shape collapses to one row per task before the shuffle.
+    """
+    shaped = compute_once(lines, shape=mask_digits(F.lower(trim(F.col("matching_line")))))
+    counts = materialize(
+        shaped.where("shape != ''").groupBy("shape").agg(F.count("*").alias("estimated_rows")),
+        "line-shapes",
+    )
+    total = counts.agg(F.sum("estimated_rows")).scalar()
+    return counts.where(F.col("estimated_rows") * one_in >= total)

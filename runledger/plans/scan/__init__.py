@@ -1,0 +1 @@
+"""From log files to the lines of interest, and reports on what a scan reads and misses."""

@@ -1,0 +1,74 @@
+"""What a scan drops without a word: malformed records, unusable headers and fruitless files.
+
+Each function takes one row per system and log file.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.csv_text import split_cells
+from runledger.functions.json_records import RECORD_FIELDS
+from runledger.operators.csv_records import split_text
+from runledger.plans.scan.matching import csv_records, fits_header, kept_lines
+from runledger.plans.scan.selection import is_csv
+from runledger.sources.config import System
+from runledger.sources.logs import LogTexts
+
+
+def rejected_records(logs: DataFrame) -> DataFrame:
+    """The CSV records that do not fit their file's header, with the reason."""
+    cell_count, header_count = F.size("cells"), F.size("header")
+    reason = (
+        F.when(cell_count == 0, "empty")
+        .when(cell_count < header_count, "too_few_cells")
+        .otherwise("too_many_cells")
+    )
+    return (
+        csv_records(logs)
+        .where(~fits_header(F.col("cells"), F.col("header")))
+        .select(
+            "system_type",
+            F.col("file_path").alias("file_name"),
+            "line_number",
+            reason.alias("reason"),
+            cell_count.alias("cell_count"),
+            header_count.alias("header_count"),
+        )
+    )
+
+
+def header_variants(logs: DataFrame) -> DataFrame:
+    """The CSV headers that each system writes, and the fields the audit needs that they lack."""
+    header = F.col("header")
+    missing = [F.when(~F.array_contains(header, name), name) for name in RECORD_FIELDS]
+    kept = F.filter("records", lambda record: fits_header(split_cells(record), header))
+    return (
+        split_text(logs.where(is_csv()), "file_text")
+        .groupBy(
+            "system_type",
+            F.array_join(header, "|").alias("header_text"),
+            F.concat_ws(",", *missing).alias("missing_fields"),
+        )
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum(F.size(kept)).alias("kept_records"),
+            F.min("modified_at").alias("first_modified"),
+            F.max("modified_at").alias("last_modified"),
+        )
+    )
+
+
+def unmatched_files(logs: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """The files that give a system no line, and so never show up in the audit, with the reason."""
+    reason = (
+        F.when(F.col("file_text").isNull(), "unreadable")
+        .when(F.col("file_text") == "", "empty")
+        .when(is_csv(), "no_valid_record")
+        .otherwise("no_keyword")
+    )
+    key = ["system_type", "file_name"]
+    fruitful = kept_lines(LogTexts(logs), systems).select(key).distinct()
+    considered = logs.select("system_type", F.col("file_path").alias("file_name"), reason.alias("reason"))
+    return considered.join(fruitful, key, "left_anti")

@@ -1,0 +1,110 @@
+"""Working on the keyword lists: checking them, measuring them and recognising systems by them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions.text import matches, split_lines
+from runledger.operators.rows import compute_once
+from runledger.plans.scan.matching import SEPARATOR, flat_lines, per_system
+from runledger.plans.scan.selection import all_logs
+from runledger.sources.config import Keyword, System, listed_keywords, load_systems
+from runledger.sources.small_tables import small_table
+
+_KEYWORDS = schemas.columns(system_type=schemas.STRING, keyword=schemas.STRING)
+
+
+def keyword_table(config: DataFrame) -> DataFrame:
+    """Each system's distinct keywords, with their place, repeats and validity as a pattern."""
+    keywords = {keyword for system in load_systems(config) for keyword in system.keywords}
+    invalid = sorted(keyword.text for keyword in keywords if not keyword.valid)
+    listed = F.posexplode(listed_keywords(F.col("key_words"))).alias("place", "keyword")
+    return (
+        config.select("system_type", listed)
+        .groupBy("system_type", "keyword")
+        .agg(
+            (F.min("place") + 1).alias("first_position"),
+            F.count("*").cast("int").alias("times_listed"),
+        )
+        .withColumn("valid_pattern", ~F.col("keyword").isin(invalid))
+    )
+
+
+def keyword_hits(files: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """What each keyword catches in its system's flat logs.
+
+    A keyword without ``hit_lines`` is dead, and one without ``sole_lines`` is redundant: the scan
+    would keep the same lines without it. ``pattern_only_lines`` were not hit as a substring.
+    """
+    line = F.col("line")
+
+    def keywords_hitting(system: System) -> Column:
+        none = F.array().cast("array<string>")
+        hits = [
+            F.when(keyword.hits(line), F.array(F.lit(keyword.text))).otherwise(none)
+            for keyword in system.keywords
+        ]
+        return F.concat(none, *hits)
+
+    lines = flat_lines(all_logs(files, systems))
+    per_file = (
+        compute_once(lines, hits=per_system(systems, keywords_hitting))
+        .withColumn("keyword", F.explode("hits"))
+        .groupBy("system_type", "keyword", "file_path")
+        .agg(
+            F.count("*").alias("hit_lines"),
+            F.lit(1).alias("hit_files"),
+            F.count_if(~line.contains(F.col("keyword"))).alias("pattern_only_lines"),
+            F.count_if(F.size("hits") == 1).alias("sole_lines"),
+        )
+    )
+    configured = [(system.name, keyword.text) for system in systems for keyword in system.keywords]
+    counts = ("hit_lines", "hit_files", "pattern_only_lines", "sole_lines")
+    return (
+        small_table(files.sparkSession, configured, _KEYWORDS)
+        .unionByName(per_file, allowMissingColumns=True)
+        .groupBy("system_type", "keyword")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
+
+
+def detect_systems(files: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """For each file, the system with the most distinct keywords in it. Nothing is shuffled.
+
+    Ties go to the first name, and a file without any keyword has no system.
+    """
+    systems = sorted(systems, key=lambda system: system.name)
+    searchable = compute_once(
+        files,
+        lines=F.filter(split_lines(F.lower("file_text")), lambda line: ~line.startswith(SEPARATOR)),
+        joined=F.array_join("lines", "\n"),
+    )
+
+    def score(system: System) -> Column:
+        found = [F.when(_occurs(keyword), True) for keyword in system.keywords if keyword.text]
+        return F.size(F.array_compact(F.array(*found)))
+
+    scores = F.array(*map(score, systems)).cast("array<int>")
+    scored = compute_once(searchable, scores=scores).withColumn(
+        "score", F.zeroifnull(F.array_max("scores"))
+    )
+    best = F.col("score")
+    names = F.lit([system.name for system in systems]).cast("array<string>")
+    leader = F.get(names, F.array_position("scores", best).cast("int") - 1)
+    leaders = F.size(F.filter("scores", lambda other: other == best))
+    return scored.select(
+        "file_path",
+        F.when(best > 0, leader).alias("detected_system"),
+        "score",
+        ((best > 0) & (leaders > 1)).alias("tied"),
+    )
+
+
+def _occurs(keyword: Keyword) -> Column:
+    """Whether a keyword hits one of a file's ``lines``; substrings are sought in all at once."""
+    found = F.col("joined").contains(keyword.text) & F.lit("\n" not in keyword.text)
+    if keyword.pattern is None:
+        return found
+    return found | F.exists("lines", lambda line: matches(line, keyword.pattern))

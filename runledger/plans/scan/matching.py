@@ -1,0 +1,139 @@
+"""The lines that a scan keeps: flat lines that a keyword hits, and well-formed CSV records.
+
+The input has one row per system and file. The output has ``KEPT_COLUMNS`` and whatever other
+columns the input had, such as a session id.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.json_text import ascii_only, json_object, member, quoted
+from runledger.functions.log_times import cells_time, iso_time
+from runledger.functions.text import any_of, trim
+from runledger.functions.times import parse_moment, time_literal
+from runledger.operators.csv_records import block_records, text_records
+from runledger.operators.lines import block_lines, text_lines
+from runledger.plans.scan.selection import is_csv
+from runledger.sources.config import System
+from runledger.sources.logs import LogTexts
+
+KEPT_COLUMNS = ("system_type", "file_name", "line_number", "line_timestamp", "matching_line")
+FILE_KEY = ("system_type", "file_path")
+SEPARATOR = "===="
+
+
+@dataclass(frozen=True)
+class TimeRange:
+    """A period with both ends included; either may be left open."""
+
+    start: datetime | None = None
+    end: datetime | None = None
+
+    @classmethod
+    def parse(cls, start: str | datetime | None, end: str | datetime | None) -> "TimeRange":
+        """Read bounds written ``YYYY-MM-DD HH:MM:SS``; a malformed one raises ``ValueError``."""
+        return cls(*(parse_moment(bound) if bound else None for bound in (start, end)))
+
+    def restrict(self, lines: DataFrame) -> DataFrame:
+        """The lines whose time is in the period, and those that have no time."""
+        if self.start is None and self.end is None:
+            return lines
+        first, last = time_literal(self.start or datetime.min), time_literal(self.end or datetime.max)
+        return lines.where(F.coalesce("line_timestamp", first).between(first, last))
+
+
+def kept_lines(logs: LogTexts, systems: Sequence[System]) -> DataFrame:
+    """Scan flat and CSV logs, whole and in blocks."""
+    lines = scan_flat(logs.whole, systems).unionByName(scan_csv(logs.whole))
+    if logs.blocks is None:
+        return lines
+    large = scan_flat_blocks(logs.blocks, systems).unionByName(scan_csv_blocks(logs.blocks))
+    return lines.unionByName(large)
+
+
+def scan_flat(logs: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """The lines of flat logs that one of their system's keywords hits. Nothing is shuffled."""
+    return _keyword_lines(flat_lines(logs), systems)
+
+
+def scan_flat_blocks(blocks: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """:func:`scan_flat` for logs stored as blocks."""
+    lowered = blocks.where(~is_csv()).withColumn("block_text", F.lower("block_text"))
+    return _keyword_lines(_without_separators(block_lines(lowered, FILE_KEY)), systems)
+
+
+def scan_csv(logs: DataFrame) -> DataFrame:
+    """Each well-formed record of the CSV logs as a JSON object. Keywords do not apply."""
+    return _json_lines(csv_records(logs))
+
+
+def scan_csv_blocks(blocks: DataFrame) -> DataFrame:
+    """:func:`scan_csv` for logs stored as blocks."""
+    return _json_lines(block_records(blocks.where(is_csv()), FILE_KEY))
+
+
+def flat_lines(logs: DataFrame) -> DataFrame:
+    """The numbered, lower-cased lines of the flat logs, less their separator lines."""
+    lowered = logs.where(~is_csv()).withColumn("file_text", F.lower("file_text"))
+    return _without_separators(text_lines(lowered, "file_text"))
+
+
+def csv_records(logs: DataFrame) -> DataFrame:
+    """The numbered records of the CSV logs, well-formed or not."""
+    return text_records(logs.where(is_csv()), "file_text")
+
+
+def fits_header(cells: Column, header: Column) -> Column:
+    """Whether a record is well-formed: not empty, and with one cell per header name."""
+    return (F.size(cells) > 0) & (F.size(cells) == F.size(header))
+
+
+def per_system(systems: Sequence[System], value: Callable[[System], Column]) -> Column:
+    """Choose an expression by ``system_type``, so that keywords compile once, as constants."""
+    choice = F.when(F.lit(False), value(System("", "", ())))
+    for system in systems:
+        choice = choice.when(F.col("system_type") == system.name, value(system))
+    return choice
+
+
+def _without_separators(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("line").startswith(SEPARATOR))
+
+
+def _keyword_lines(lines: DataFrame, systems: Sequence[System]) -> DataFrame:
+    line = F.col("line")
+    is_hit = per_system(systems, lambda system: any_of(key.hits(line) for key in system.keywords))
+    return (
+        lines.where(is_hit)
+        .withColumns({"line_timestamp": iso_time(line), "matching_line": trim(line)})
+        .withColumnRenamed("file_path", "file_name")
+        .drop("line")
+    )
+
+
+def _json_lines(records: DataFrame) -> DataFrame:
+    cells, header = F.col("cells"), F.col("header")
+    return (
+        records.where(fits_header(cells, header))
+        .withColumns({"line_timestamp": cells_time(cells), "matching_line": _json(cells, header)})
+        .withColumnRenamed("file_path", "file_name")
+        .drop("cells", "header")
+    )
+
+
+def _json(cells: Column, header: Column) -> Column:
+    """A record as a JSON object; a repeated name keeps its first place and its last value."""
+
+    def last_value(name: Column) -> Column:
+        return F.element_at(cells, -F.array_position(F.reverse(header), name).cast("int"))
+
+    names = F.array_distinct(header)
+    members = F.when(
+        F.size(names) == F.size(header),
+        F.zip_with(header, cells, lambda name, cell: member(name, quoted(cell))),
+    ).otherwise(F.transform(names, lambda name: member(name, quoted(last_value(name)))))
+    return ascii_only(json_object(members))

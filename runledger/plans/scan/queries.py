@@ -1,0 +1,155 @@
+"""The scan jobs on the tables of a dataset folder. What they store goes to scratch tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger.plans.scan import diagnostics, keywords, matching, raw_logs, selection
+from runledger.plans.scan.matching import KEPT_COLUMNS, TimeRange
+from runledger.plans.scan.scanner import Scanner
+from runledger.sources.config import System, load_systems
+from runledger.sources.dataset import read_table
+from runledger.sources.logs import LogTable, LogTexts
+from runledger.sources.scratch import materialize, scratch_folder
+from runledger.sources.watermarks import scan_marks
+
+
+def scratch_scanner(spark: SparkSession, data_dir: str, with_registry: bool = False) -> Scanner:
+    """A scanner with an empty results table and a scratch copy of the dataset's state."""
+    work = scratch_folder(spark, "scanner")
+    registry_path = f"{work}/registry" if with_registry else None
+    systems = _systems(spark, data_dir)
+    scanner = Scanner(spark, systems, f"{work}/state", f"{work}/results", registry_path)
+    scanner.watermarks.append(read_table(spark, data_dir, "run_watermarks"))
+    if scanner.registry:
+        scanner.registry.append(read_table(spark, data_dir, "processed_logfiles"))
+    return scanner
+
+
+def scan_flat_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines of all flat logs that a keyword hits, whatever the watermarks say."""
+    logs, systems = _logs(spark, data_dir)
+    return _store(matching.scan_flat(logs, systems))
+
+
+def scan_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the well-formed records of all CSV logs as JSON, whatever the watermarks say."""
+    logs, _ = _logs(spark, data_dir)
+    return _store(matching.scan_csv(logs))
+
+
+def scan_large_flat_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the keyword lines of flat logs that are too large for one value."""
+    blocks, systems = _logs(spark, data_dir, "log_blocks")
+    return _store(matching.scan_flat_blocks(blocks, systems))
+
+
+def scan_large_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records of CSV logs that are too large for one value."""
+    blocks, _ = _logs(spark, data_dir, "log_blocks")
+    return _store(matching.scan_csv_blocks(blocks))
+
+
+def scan_time_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = "2024-10-27 00:00:00",
+    end: str | None = "2024-10-29 00:00:00",
+) -> DataFrame:
+    """The kept lines of all logs within a period, as when looking into an incident."""
+    period = TimeRange.parse(start, end)
+    logs, systems = _logs(spark, data_dir)
+    return period.restrict(matching.kept_lines(LogTexts(logs), systems)).select(*KEPT_COLUMNS)
+
+
+def scan_skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scanner with the registry of processed names, and list what became of each file."""
+    scanner = scratch_scanner(spark, data_dir, with_registry=True)
+    report = scanner.run(LogTable(read_table(spark, data_dir, "log_files")))
+    return report.files.select("system_type", "file_path", "base_name", "outcome", "stored_lines")
+
+
+def select_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a scan: which systems would read each file and how, or why it is passed over."""
+    systems = _systems(spark, data_dir)
+    files = read_table(spark, data_dir, "log_files")
+    return selection.file_verdicts(files, systems, _since(spark, data_dir, systems))
+
+
+def advance_scan_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move each system's watermark to its newest new file, and return the stored state."""
+    scanner = scratch_scanner(spark, data_dir)
+    since = _since(spark, data_dir, scanner.systems)
+    files = read_table(spark, data_dir, "log_files")
+    newest = selection.newest_per_system(selection.new_logs(files, scanner.systems, since))
+    scanner.watermarks.advance(newest)
+    return scanner.watermarks.read().withColumn("advanced", F.col("system_type").isin(list(newest)))
+
+
+def missed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file updates that the scan after the next one would never read."""
+    systems = _systems(spark, data_dir)
+    since = _since(spark, data_dir, systems)
+    files = read_table(spark, data_dir, "log_files")
+    newest = selection.newest_per_system(selection.new_logs(files, systems, since))
+    since |= {name: moment.replace(microsecond=0) for name, moment in newest.items()}
+    updates = read_table(spark, data_dir, "log_file_updates")
+    return selection.late_files(files, updates, systems, since)
+
+
+def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the CSV records that a scan drops."""
+    logs, _ = _logs(spark, data_dir)
+    return materialize(diagnostics.rejected_records(logs), "quarantine")
+
+
+def csv_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV headers that each system writes, and which of them lack audit fields."""
+    logs, _ = _logs(spark, data_dir)
+    return diagnostics.header_variants(logs)
+
+
+def files_without_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files that give no line."""
+    return diagnostics.unmatched_files(*_logs(spark, data_dir))
+
+
+def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each keyword catches, to find dead, redundant and too broad ones."""
+    files = read_table(spark, data_dir, "log_files")
+    return keywords.keyword_hits(files, _systems(spark, data_dir))
+
+
+def detect_system_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's system, judged by the keywords in its content."""
+    files = read_table(spark, data_dir, "log_files")
+    return keywords.detect_systems(files, _systems(spark, data_dir))
+
+
+def line_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A time for every raw log line, whichever format its tool writes."""
+    return raw_logs.timed_lines(read_table(spark, data_dir, "log_files"))
+
+
+def stack_trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stack trace in the raw logs as one event."""
+    return raw_logs.stack_traces(read_table(spark, data_dir, "log_files"))
+
+
+def _systems(spark: SparkSession, data_dir: str) -> list[System]:
+    return load_systems(read_table(spark, data_dir, "scan_config"))
+
+
+def _since(spark: SparkSession, data_dir: str, systems: list[System]) -> dict:
+    state = read_table(spark, data_dir, "run_watermarks")
+    return scan_marks(state, [system.name for system in systems]).since
+
+
+def _logs(
+    spark: SparkSession, data_dir: str, table: str = "log_files"
+) -> tuple[DataFrame, list[System]]:
+    systems = _systems(spark, data_dir)
+    return selection.all_logs(read_table(spark, data_dir, table), systems), systems
+
+
+def _store(lines: DataFrame) -> DataFrame:
+    return materialize(lines.select(*KEPT_COLUMNS), "results")

@@ -1,0 +1,65 @@
+"""Views of raw text logs that need no configuration: line times and stack traces."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.log_times import any_time
+from runledger.functions.text import any_of, split_lines, trim
+from runledger.operators.lines import text_lines
+from runledger.operators.rows import compute_once
+
+TEXT_EXTENSIONS = (".log", ".txt")
+FRAME_PATTERN = r"\A[ \t]+at "
+CAUSE_LABEL = "Caused by: "
+
+
+def text_logs(files: DataFrame) -> DataFrame:
+    """The plain text logs among the files, in any folder."""
+    return files.where(any_of(F.col("file_path").endswith(end) for end in TEXT_EXTENSIONS))
+
+
+def timed_lines(files: DataFrame) -> DataFrame:
+    """Every line's number and time; a line that shows none takes its file's modification time."""
+    lines = text_lines(text_logs(files), "file_text")
+    timed = lines.withColumn("time", any_time(F.col("line"), F.col("modified_at")))
+    return timed.selectExpr(
+        "file_path", "line_number", "time.ts AS line_ts", "time.source AS ts_source"
+    )
+
+
+def stack_traces(files: DataFrame) -> DataFrame:
+    """One row per stretch of frame and cause lines, with the line before it and its last cause.
+
+    Consecutive trace lines share the difference between their number in the file and their number
+    among the trace lines. Grouping by it needs no window over a file.
+    """
+    lines = F.col("lines")
+
+    def is_cause(line: Column) -> Column:
+        return line.startswith(CAUSE_LABEL)
+
+    def trace_line(line: Column, index: Column) -> Column:
+        described = F.struct(
+            (index.cast("long") + 1).alias("number"),
+            line.alias("text"),
+            F.get(lines, index - 1).alias("previous"),
+        )
+        return F.when(line.rlike(FRAME_PATTERN) | is_cause(line), described)
+
+    number, text = F.col("line.number"), F.col("line.text")
+    last_cause = F.max_by(text, F.when(is_cause(text), number))
+    trace_lines = F.posexplode(F.array_compact(F.transform(lines, trace_line)))
+    return (
+        compute_once(text_logs(files), lines=split_lines(F.col("file_text")))
+        .select("file_path", trace_lines.alias("place", "line"))
+        .groupBy("file_path", (number - F.col("place")).alias("stretch"))
+        .agg(
+            F.min(number).alias("first_line"),
+            F.max(number).alias("last_line"),
+            F.count_if(~is_cause(text)).alias("frames"),
+            trim(F.min_by("line.previous", number)).alias("headline"),
+            trim(F.substr(last_cause, F.lit(len(CAUSE_LABEL) + 1))).alias("root_cause"),
+        )
+        .where("frames > 0")
+        .drop("stretch")
+    )

@@ -1,0 +1,43 @@
+"""The registry of processed files, for folders whose files must be read once and never again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.operators.joins import spread_join
+from runledger.plans.scan.matching import FILE_KEY
+from runledger.sources.keyed_table import KeyedTable
+
+SCANNED = "scanned"
+
+
+class Registry(KeyedTable):
+    """The base names of files already scanned. It knows neither folders nor systems."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.REGISTRY, ["file_name"])
+
+    def outcomes(self, candidates: DataFrame) -> DataFrame:
+        """Add an ``outcome`` to pairs of system and file that have a ``base_name``.
+
+        A name in the registry is 'registered'. Of the other candidates with one name the first is
+        'scanned', and for the rest the name is taken.
+        """
+        candidate = F.struct(*FILE_KEY)
+        registered = self.read().selectExpr("file_name AS base_name").distinct()
+        winners = (
+            candidates.groupBy("base_name")
+            .agg(F.min(candidate).alias("winner"))
+            .join(registered, "base_name", "left_anti")
+        )
+        outcome = (
+            F.when(F.col("winner").isNull(), "registered")
+            .when(F.col("winner") == candidate, SCANNED)
+            .otherwise("name_taken")
+        )
+        decided = spread_join(candidates, winners, ["base_name"], "left")
+        return decided.withColumn("outcome", outcome).drop("winner")
+
+    def register(self, outcomes: DataFrame) -> None:
+        """Add the names of the files that were scanned."""
+        self.append(outcomes.where(F.col("outcome") == SCANNED).selectExpr("base_name AS file_name"))

@@ -1,0 +1,109 @@
+"""Which systems read a file, in which way, and whether it is new to them.
+
+Deciding this needs only a file's path and time, so it is settled before any text is read.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions.text import any_of, folder_of
+from runledger.sources.config import System
+from runledger.sources.small_tables import collect_small, small_table
+
+# Endings of the files that are scanned, and the systems that write CSV whatever the ending.
+LOG_EXTENSIONS = (".log", ".txt", ".csv", ".json", ".xml")
+CSV_SYSTEMS = ("CDGC", "EXCEL")
+
+Since = Mapping[str, datetime]
+
+_READERS = schemas.columns(folder=schemas.STRING, system_type=schemas.STRING, since_ts=schemas.TIME)
+
+
+def has_log_extension() -> Column:
+    """Whether ``file_path`` has one of the scanned endings, in exactly that case."""
+    return any_of(F.col("file_path").endswith(extension) for extension in LOG_EXTENSIONS)
+
+
+def is_csv() -> Column:
+    """Whether ``system_type`` reads ``file_path`` as CSV records rather than as lines."""
+    return F.upper("system_type").isin(*CSV_SYSTEMS) | F.col("file_path").endswith(".csv")
+
+
+def session_id() -> Column:
+    """The id of one system's scan of one file version. A repeated scan gets the same id."""
+    version = F.concat_ws("\0", "system_type", "file_path", F.col("modified_at").cast("string"))
+    return F.substring(F.sha2(version, 256), 1, 32)
+
+
+def with_readers(
+    files: DataFrame, systems: Sequence[System], since: Since | None = None, how: str = "inner"
+) -> DataFrame:
+    """One row per file and system of its folder, with ``system_type`` and its ``since_ts``."""
+    readers = [(system.folder, system.name, (since or {}).get(system.name)) for system in systems]
+    # Loading the configuration has bounded the number of systems.
+    readers = F.broadcast(small_table(files.sparkSession, readers, _READERS))
+    located = files.withColumn("folder", folder_of(F.col("file_path")))
+    return located.join(readers, "folder", how).drop("folder")
+
+
+def all_logs(files: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """Every pair of a system and a log file directly in its folder."""
+    return with_readers(files.where(has_log_extension()), systems).drop("since_ts")
+
+
+def new_logs(files: DataFrame, systems: Sequence[System], since: Since) -> DataFrame:
+    """The pairs of :func:`all_logs` whose file changed strictly after the system's watermark."""
+    # The constant bound reaches the file scan, which the per-system comparison cannot.
+    oldest = min(since.values(), default=datetime.max)
+    recent = files.where(f"modified_at > TIMESTAMP_NTZ '{oldest}'").where(has_log_extension())
+    return with_readers(recent, systems, since).where("modified_at > since_ts").drop("since_ts")
+
+
+def newest_per_system(logs: DataFrame) -> dict[str, datetime]:
+    """The newest file time of each system that has files: its next watermark."""
+    return dict(collect_small(logs.groupBy("system_type").agg(F.max("modified_at")), "systems"))
+
+
+def file_verdicts(files: DataFrame, systems: Sequence[System], since: Since) -> DataFrame:
+    """For every file, how each system would read it or why it would be passed over."""
+    verdict = (
+        F.when(F.col("system_type").isNull(), "unconfigured")
+        .when(~has_log_extension(), "wrong_extension")
+        .when(F.col("modified_at") <= F.col("since_ts"), "not_modified")
+        .when(F.col("file_text").isNull(), "unreadable")
+        .when(is_csv(), "csv")
+        .otherwise("flat")
+    )
+    return with_readers(files, systems, since, "left").select(
+        "file_path", "system_type", "since_ts", verdict.alias("verdict")
+    )
+
+
+def late_files(
+    scanned: DataFrame, updates: DataFrame, systems: Sequence[System], since: Since
+) -> DataFrame:
+    """New or changed files that the watermarks hide, because they came with an old time."""
+
+    def fingerprints(files: DataFrame, name: str) -> DataFrame:
+        return files.withColumn(name, F.sha2("file_text", 256)).drop("file_text")
+
+    hidden = with_readers(updates.where(has_log_extension()), systems, since).where(
+        "modified_at <= since_ts"
+    )
+    before = fingerprints(scanned, "old").select("file_path", "old", F.lit(True).alias("known"))
+    return (
+        fingerprints(hidden, "new")
+        .join(before, "file_path", "left")
+        .where("known IS NULL OR old IS DISTINCT FROM new")
+        .select(
+            "system_type",
+            "file_path",
+            F.when(F.col("known"), "changed").otherwise("new").alias("change_kind"),
+            "modified_at",
+            "since_ts",
+        )
+    )

@@ -1,0 +1,24 @@
+"""The Spark session that the command line uses. Every job also runs on a session of your own."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even when the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rule sets are hundreds of expressions; recording a call site for each slows planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session; without ``master`` the one given to ``spark-submit`` is used."""
+    builder = SparkSession.builder.appName("runledger").config(map={**SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()

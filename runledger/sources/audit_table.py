@@ -1,0 +1,13 @@
+"""The audit table: one record per session."""
+
+from pyspark.sql import SparkSession
+
+from runledger import schemas
+from runledger.sources.keyed_table import KeyedTable
+
+
+class AuditTable(KeyedTable):
+    """Audit records, keyed by ``logscan_id``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.AUDIT, ["logscan_id"])

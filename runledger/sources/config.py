@@ -1,0 +1,70 @@
+"""The scan configuration: which systems there are, where they log and what to look for."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions.text import matches, trim
+from runledger.functions.user_patterns import is_plain, java_pattern
+from runledger.sources.small_tables import collect_small
+
+_FILE_SCHEMA = "SYSTEM_TYPE string, KEY_WORDS string, LOG_FILE_PATH string"
+
+
+@dataclass(frozen=True)
+class Keyword:
+    """A lower-case keyword. It hits a line as a substring or, if it is one, as a pattern."""
+
+    text: str
+    pattern: str | None = None
+    valid: bool = True
+
+    @classmethod
+    def parse(cls, text: str) -> "Keyword":
+        """Read a keyword; ``pattern`` stays empty where searching for it would add nothing."""
+        if is_plain(text):
+            return cls(text)
+        pattern = java_pattern(text)
+        return cls(text, pattern, valid=pattern is not None)
+
+    def hits(self, line: Column) -> Column:
+        """Whether the keyword hits a lower-case line. The empty keyword hits every line."""
+        found = line.contains(self.text)
+        return found if self.pattern is None else found | matches(line, self.pattern)
+
+
+@dataclass(frozen=True)
+class System:
+    """One configured system: its name, its log folder and its distinct keywords."""
+
+    name: str
+    folder: str
+    keywords: tuple[Keyword, ...]
+
+
+def read_scan_config(spark: SparkSession, path: str) -> DataFrame:
+    """Read a JSON array of objects with the keys SYSTEM_TYPE, KEY_WORDS and LOG_FILE_PATH."""
+    entries = spark.read.json(path, _FILE_SCHEMA, multiLine=True, mode="FAILFAST")
+    return entries.toDF(*schemas.SCAN_CONFIG.names)
+
+
+def listed_keywords(key_words: Column) -> Column:
+    """A comma-separated list as trimmed, lower-case keywords, repeats and empty ones included."""
+    return F.transform(F.split(key_words, ","), lambda piece: F.lower(trim(piece)))
+
+
+def load_systems(config: DataFrame, use_patterns: bool = True) -> list[System]:
+    """The configured systems by name. Without ``use_patterns`` keywords are substrings only."""
+    keywords = F.array_distinct(listed_keywords(F.col("key_words")))
+    entries = collect_small(config.select("system_type", "log_file_path", keywords), "systems")
+    read_keyword = Keyword.parse if use_patterns else Keyword
+    systems = {}
+    for name, folder, texts in entries:
+        if None in (name, folder, texts):
+            raise ValueError(f"System {name!r} needs a name, a folder and a keyword list.")
+        if name in systems:
+            raise ValueError(f"System {name!r} is configured twice.")
+        systems[name] = System(name, folder.rstrip("/"), tuple(map(read_keyword, texts)))
+    return [systems[name] for name in sorted(systems)]

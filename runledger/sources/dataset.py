@@ -1,0 +1,28 @@
+"""A dataset: one folder that holds the input tables as ``<name>.parquet``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from runledger import schemas
+
+TABLES = {
+    "scan_config": schemas.SCAN_CONFIG,
+    "run_watermarks": schemas.WATERMARKS,
+    "field_mappings": schemas.FIELD_MAPPINGS,
+    "log_files": schemas.LOG_FILES,
+    "log_file_updates": schemas.LOG_FILES,
+    "log_blocks": schemas.LOG_BLOCKS,
+    "processed_logfiles": schemas.REGISTRY,
+    "logscan_results": schemas.RESULTS,
+    "audit_records": schemas.AUDIT,
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset keeps one of its tables."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a dataset, read with its declared schema."""
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)

@@ -1,0 +1,24 @@
+"""Questions about paths, asked through the Hadoop file systems that Spark itself reads with."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the subfolders that a Spark write has completed."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, markers = _resolve(spark, f"{literal_folder}/*/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,100 @@
+"""The parts of listing and reading log folders that run inside executor tasks."""
+
+import logging
+import os
+import re
+from collections.abc import Iterable, Iterator
+from functools import cache
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+
+_LINE_END = re.compile(rb"\r\n?|\n")
+_PROBE_BYTES = 1 << 14
+_BATCH_BYTES = 1 << 24
+
+_LISTING = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "folder_uri": pa.string(),
+        "size": pa.int64(),
+    }
+)
+
+
+def locate(root: str, folder: str) -> str:
+    """A configured folder as an absolute path or URI that means the same on every machine."""
+    location = folder if "://" in folder else os.path.join(root, folder)
+    return quote(location, safe=":/@") if "://" in location else os.path.abspath(location)
+
+
+def is_folder(uri: str) -> bool:
+    """Whether there is a folder at the location."""
+    file_system, path = fs.FileSystem.from_uri(uri)
+    return file_system.get_file_info(path).type == fs.FileType.Directory
+
+
+def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``folder`` and ``folder_uri`` into one row per regular file in them."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if not is_folder(row["folder_uri"]):
+            continue
+        file_system, path = fs.FileSystem.from_uri(row["folder_uri"])
+        files = [
+            {
+                "file_path": f"{row['folder']}/{entry.base_name}",
+                "modified_at": entry.mtime_ns // 1000,
+                "folder_uri": row["folder_uri"],
+                "size": entry.size,
+            }
+            for entry in file_system.get_file_info(fs.FileSelector(path))
+            if entry.is_file
+        ]
+        yield from pa.Table.from_pylist(files, _LISTING).to_batches(max_chunksize=10_000)
+
+
+def read_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, errors: str
+) -> Iterator[pa.RecordBatch]:
+    """Add ``block_text`` to listing rows with a ``block_no``; null if it cannot be read."""
+    open_folder = cache(fs.FileSystem.from_uri)
+
+    def block_text(row: dict) -> str | None:
+        file_system, folder = open_folder(row["folder_uri"])
+        path = f"{folder}/{row['file_path'].rpartition('/')[2]}"
+        try:
+            with file_system.open_input_file(path) as file:
+                first = row["block_no"] * block_bytes
+                content = _whole_lines(file, first, first + block_bytes, row["size"])
+            return content.decode("utf-8", errors)
+        except (OSError, UnicodeDecodeError) as error:
+            logging.getLogger(__name__).info("Cannot read %s: %s", path, error)
+            return None
+
+    step = max(1, _BATCH_BYTES // block_bytes)
+    for batch in batches:
+        for offset in range(0, batch.num_rows, step):
+            part = batch.slice(offset, step)
+            texts = pa.array(map(block_text, part.to_pylist()), pa.string())
+            yield part.append_column("block_text", texts)
+
+
+def _whole_lines(file: pa.NativeFile, first: int, stop: int, size: int) -> bytes:
+    """The lines that begin in the bytes ``[first, stop)``, the last of them read to its end."""
+    stop = min(stop, size)
+    begin = _line_start(file, first, stop)
+    return file.read_at(_line_start(file, stop, size) - begin, begin) if begin < stop else b""
+
+
+def _line_start(file: pa.NativeFile, position: int, limit: int) -> int:
+    """The first start of a line at or after ``position``, or ``limit`` if none is before it."""
+    if position == 0:
+        return 0
+    for offset in range(position - 1, limit - 1, _PROBE_BYTES):
+        # One byte more than the step, to see the LF of a CRLF at the edge.
+        line_end = _LINE_END.search(file.read_at(_PROBE_BYTES + 1, offset))
+        if line_end and line_end.start() < _PROBE_BYTES:
+            return min(offset + line_end.end(), limit)
+    return limit

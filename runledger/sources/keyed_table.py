@@ -1,0 +1,120 @@
+"""A Parquet table that takes inserts and upserts without rewriting or removing a file.
+
+Each write goes to a new subfolder, ``commit=<number>-<kind>-<label>-<attempt>``, and counts once
+Spark has put its ``_SUCCESS`` marker there. A job that stops part-way therefore changes nothing,
+and a write costs as much as its own rows. Readers let the newest commit of each key win.
+"""
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from runledger.sources.filesystem import finished_subfolders
+from runledger.sources.small_tables import small_table
+
+SNAPSHOT, INSERT, UPSERT = "snapshot", "insert", "upsert"
+
+
+class _Commit(NamedTuple):
+    folder: str
+    number: int
+    kind: str
+    label: str
+
+
+class KeyedTable:
+    """A stored table with a key, for one writer per key at a time. Null is a key like any other.
+
+    After ``snapshot_every`` commits the whole table is written anew, which bounds the number of
+    folders that a reader merges.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        snapshot_every: int = 200,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = list(key)
+        self.snapshot_every = snapshot_every
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes do not show in the returned DataFrame."""
+        commits = self._live_commits()
+        settled = self._load([commit for commit in commits if commit.kind != UPSERT])
+        upserts = [commit for commit in commits if commit.kind == UPSERT]
+        if not upserts:
+            return settled
+        changes = self._load(upserts)
+        untouched = self._without_keys_of(settled, changes)
+        if len(upserts) > 1:
+            commit_folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
+            changes = (
+                changes.withColumn("_commit", commit_folder)
+                .withColumn("_age", F.rank().over(newest_first))
+                .where("_age = 1")
+                .drop("_commit", "_age")
+            )
+        return untouched.unionByName(changes)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows as they are. A ``batch_id`` that was stored before is skipped."""
+        label = "" if batch_id is None else f"batch{batch_id}"
+        if not label or all(commit.label != label for commit in self._commits()):
+            self._commit(rows, INSERT, label)
+
+    def insert_absent(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet; stored rows never change."""
+        self.append(self._without_keys_of(rows, self._load(self._live_commits())))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store the rows in place of all stored rows that have one of their keys."""
+        self._commit(rows, UPSERT)
+
+    def obsolete_folders(self) -> list[str]:
+        """Commit folders that a snapshot has replaced, for a retention policy to clear."""
+        live = set(self._live_commits())
+        return [f"{self.path}/{commit.folder}" for commit in self._commits() if commit not in live]
+
+    def _commit(self, rows: DataFrame, kind: str, label: str = "") -> None:
+        live = self._live_commits()
+        number = live[-1].number + 1 if live else 1
+        folder = f"commit={number:010d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
+        writer = rows.selectExpr(*self.schema.names).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{folder}")
+        if kind != SNAPSHOT and len(live) >= self.snapshot_every:
+            self._commit(self.read(), SNAPSHOT, label)
+
+    def _commits(self) -> list[_Commit]:
+        commits = []
+        for folder in finished_subfolders(self.spark, self.path):
+            number, kind, label, _ = folder.removeprefix("commit=").split("-")
+            commits.append(_Commit(folder, int(number), kind, label))
+        return commits
+
+    def _live_commits(self) -> list[_Commit]:
+        commits = self._commits()
+        first = max((commit.number for commit in commits if commit.kind == SNAPSHOT), default=0)
+        return [commit for commit in commits if commit.number >= first]
+
+    def _load(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            return small_table(self.spark, [], self.schema)
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in self.key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in self.key]
+        return rows.join(keys, same_key, "left_anti")

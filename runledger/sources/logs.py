@@ -1,0 +1,55 @@
+"""What the scanner needs from a store of logs, and the store for logs that are held in a table."""
+
+from collections.abc import Collection
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions.text import folder_of
+from runledger.sources.small_tables import collect_small
+
+
+class LogTexts(NamedTuple):
+    """The content of chosen files. Both parts keep the columns that the choice came with.
+
+    ``whole`` adds ``file_text``, which is null for a file that cannot be read. Files too large for
+    one value are in ``blocks`` instead, as ``block_no`` and ``block_text``.
+    """
+
+    whole: DataFrame
+    blocks: DataFrame | None = None
+
+
+class LogStore(Protocol):
+    """A place where log files lie."""
+
+    def missing(self, folders: Collection[str]) -> set[str]:
+        """Those of the folders that do not exist."""
+
+    def listing(self, folders: Collection[str]) -> DataFrame:
+        """``file_path`` and ``modified_at`` of at least the files directly in the folders."""
+
+    def read(self, files: DataFrame) -> LogTexts:
+        """The content of some rows of the listing."""
+
+
+class LogTable:
+    """Logs that have been collected into a table of path, modification time and text."""
+
+    def __init__(self, files: DataFrame):
+        self.files = files
+
+    def missing(self, folders: Collection[str]) -> set[str]:
+        """The folders in which the table has no file."""
+        present = self.files.select(folder_of(F.col("file_path")).alias("folder"))
+        wanted = present.where(F.col("folder").isin(list(folders))).distinct()
+        return set(folders) - {row["folder"] for row in collect_small(wanted, "folders")}
+
+    def listing(self, folders: Collection[str]) -> DataFrame:
+        """The table itself. The text rides along, and is only read by steps that use it."""
+        return self.files
+
+    def read(self, files: DataFrame) -> LogTexts:
+        """The chosen rows, which already hold their text."""
+        return LogTexts(files)

@@ -1,0 +1,60 @@
+"""The results table: the lines that scans have kept, in folders by scan day and system."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from runledger import schemas
+from runledger.functions.times import time_literal
+from runledger.sources.filesystem import exists
+from runledger.sources.small_tables import small_table
+
+_WITH_VERSION = StructType([*schemas.RESULTS, StructField("modified_at", schemas.TIME)])
+_FOLDERS = ("scan_day", "system")
+
+
+class ResultsTable:
+    """Plain partitioned Parquet. A table without the folder layout can be read just the same."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return exists(self.spark, self.path)
+
+    def read(self, scanned_from: datetime | None = None) -> DataFrame:
+        """The stored lines, or those stored from a moment on, skipping earlier days' folders."""
+        lines = self._load(schemas.RESULTS)
+        if scanned_from is not None:
+            lines = lines.where(F.col("scan_timestamp") >= time_literal(scanned_from))
+            if "scan_day" in lines.columns:
+                lines = lines.where(F.col("scan_day") >= time_literal(scanned_from).cast("date"))
+        return lines.selectExpr(*schemas.RESULTS.names)
+
+    def read_with_versions(self) -> DataFrame:
+        """The stored lines and the ``modified_at`` of the file version that each came from."""
+        return self._load(_WITH_VERSION).selectExpr(*_WITH_VERSION.names)
+
+    def append(self, lines: DataFrame) -> None:
+        """Add lines, without a shuffle: each task writes what it has scanned."""
+        _with_folders(lines).write.parquet(self.path, mode="append", partitionBy=_FOLDERS)
+
+    def create(self, lines: DataFrame) -> None:
+        """Write a new table in evenly sized files; a large folder is shared among many tasks."""
+        balanced = _with_folders(lines).hint("rebalance", *_FOLDERS)
+        balanced.write.parquet(self.path, mode="errorifexists", partitionBy=_FOLDERS)
+
+    def _load(self, schema: StructType) -> DataFrame:
+        if not self.exists():
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
+def _with_folders(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(
+        {"scan_day": F.to_date("scan_timestamp"), "system": F.upper("system_type")}
+    )

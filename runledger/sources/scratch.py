@@ -1,0 +1,37 @@
+"""Intermediate tables in shared storage, so that losing an executor loses no finished work."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path not used before, under this application's part of the checkpoint folder."""
+    application = spark.sparkContext.applicationId
+    return f"{_checkpoint_folder(spark)}/runledger-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, as a scratch table, and return that table.
+
+    Unlike a cache or a checkpoint, the table lets its readers prune columns and tells the planner
+    its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="runledger-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,24 @@
+"""Moving configuration-sized tables between Python and Spark, within a fixed size bound."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_ROWS = 10_000
+
+
+def collect_small(table: DataFrame, what: str) -> list[Row]:
+    """All rows of a table of settings. One that outgrows ``MAX_ROWS`` is refused, never cut."""
+    rows = table.take(MAX_ROWS + 1)
+    if len(rows) > MAX_ROWS:
+        raise ValueError(f"More than {MAX_ROWS} {what}; split them over several jobs.")
+    return rows
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow tells the planner its size."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

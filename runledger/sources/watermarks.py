@@ -1,0 +1,75 @@
+"""The state between runs: how far each system has been scanned, and how far the audit has got."""
+
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions.times import EPOCH, format_moment, parse_moment
+from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.small_tables import collect_small, small_table
+
+AUDIT_ENTRY = "__audit__"
+
+
+class MalformedWatermark(ValueError):
+    """The audit watermark is not a time, so the loader cannot tell what is pending."""
+
+
+class ScanMarks(NamedTuple):
+    """Each system's watermark, and the stored text of those that could not be read."""
+
+    since: dict[str, datetime]
+    malformed: dict[str, str]
+
+
+class WatermarkStore(KeyedTable):
+    """The stored watermarks. A write holds only the entries that change, so all others stay."""
+
+    def __init__(self, spark: SparkSession, state_path: str):
+        super().__init__(spark, f"{state_path}/watermarks", schemas.WATERMARKS, ["system_type"])
+
+    def advance(self, moments: Mapping[str, datetime]) -> None:
+        """Store new watermarks, cut to whole seconds."""
+        if moments:
+            entries = [(name, format_moment(moment)) for name, moment in moments.items()]
+            self.upsert(small_table(self.spark, entries, self.schema).coalesce(1))
+
+
+def scan_marks(state: DataFrame, system_names: Iterable[str]) -> ScanMarks:
+    """The systems' watermarks. One that is missing, empty or malformed counts as the epoch."""
+    stored = dict(collect_small(state.select("system_type", "last_run"), "watermarks"))
+    marks = ScanMarks({}, {})
+    for name in system_names:
+        try:
+            marks.since[name] = parse_moment(stored.get(name) or EPOCH)
+        except ValueError:
+            marks.since[name] = EPOCH
+            marks.malformed[name] = stored[name]
+    return marks
+
+
+def audit_mark(state: DataFrame) -> datetime:
+    """The audit watermark; the epoch if it is missing or empty."""
+    entry = state.where(F.col("system_type") == AUDIT_ENTRY).first()
+    text = (entry and entry["last_run"] or "").strip()
+    try:
+        return parse_moment(text or EPOCH)
+    except ValueError as error:
+        raise MalformedWatermark(f"The audit watermark {text!r} is not a time.") from error
+
+
+def read_scan_marks_file(spark: SparkSession, path: str) -> DataFrame:
+    """Watermark entries from a JSON object that maps system names to times."""
+    entries = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    document = spark.read.text(path, wholetext=True)
+    return document.select(F.explode(entries).alias(*schemas.WATERMARKS.names))
+
+
+def read_audit_mark_file(spark: SparkSession, path: str) -> DataFrame:
+    """The audit's watermark entry from a text file that holds one time."""
+    document = spark.read.text(path, wholetext=True)
+    return document.select(F.lit(AUDIT_ENTRY), "value").toDF(*schemas.WATERMARKS.names)

@@ -1,0 +1,126 @@
+"""Keeping audit records, and a board of tasks, current while their input is still arriving."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.functions import runs
+from runledger.functions.runs import RUN_ORDER
+from runledger.operators.joins import spread_join
+from runledger.plans.audit.records import audit_records, read_sessions
+from runledger.sources.audit_table import AuditTable
+from runledger.sources.scratch import materialize
+from runledger.streaming.job import StreamJob
+
+_RUN_KEY = schemas.columns(session_start_ts=schemas.TIME, logscan_id=schemas.STRING)
+_FAILURES = schemas.columns(task_name=schemas.STRING, run=_RUN_KEY)
+_BOARD = schemas.columns(
+    task_name=schemas.STRING,
+    runs=schemas.LONG,
+    last_run=_RUN_KEY,
+    last_status=schemas.STRING,
+    last_success=_RUN_KEY,
+    failures_since=schemas.LONG,
+    batch_id=schemas.LONG,
+)
+
+
+class SessionAuditStream(StreamJob):
+    """Upserts the audit record of every session that a batch adds lines to.
+
+    Each line is read once. Its condensed reading is kept, and records are made anew from those, so
+    a late line can still change a status, a first value or the table of a statistics line.
+    """
+
+    input_schema = schemas.RESULTS
+
+    def __init__(self, spark: SparkSession, output_path: str, checkpoint_path: str):
+        super().__init__(spark, output_path, checkpoint_path)
+        self.audit = AuditTable(spark, f"{output_path}/audit")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the batch's readings, and rewrite the records of its sessions."""
+        arrived = read_sessions(batch)
+        readings = self.state_table("readings", arrived.schema, ["id"])
+        readings.append(arrived, batch_id)
+        touched = spread_join(readings.read(), arrived.select("id").distinct(), ["id"], "left_semi")
+        self.audit.upsert(audit_records(materialize(touched, "readings")))
+
+    def result(self) -> DataFrame:
+        """The audit table."""
+        return self.audit.read()
+
+
+class TaskBoardStream(StreamJob):
+    """Each task's latest status and its failures since the last success, by start time.
+
+    A late success may fall between failures that are already counted. So the failures after a
+    task's last success are kept as rows of a table, where there is room for any number of them.
+    """
+
+    input_schema = schemas.AUDIT
+
+    def __init__(self, spark: SparkSession, output_path: str, checkpoint_path: str):
+        super().__init__(spark, output_path, checkpoint_path)
+        self.board = self.output_table("board", _BOARD, ["task_name"])
+        self.failures = self.state_table("failures", _FAILURES, ["task_name"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Keep the runs that have a task and a start."""
+        return stream.where("task_name IS NOT NULL AND session_start_ts IS NOT NULL").select(
+            "task_name", F.struct(*RUN_ORDER).alias("run"), "run_status", runs.failed().alias("failed")
+        )
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold the batch into the rows of its tasks, unless the board already shows it."""
+        board = self.board.read()
+        if not board.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        arrived = materialize(batch, "arrived-runs")
+        tasks = materialize(_combined(board, arrived), "changed-tasks")
+
+        def since_last_success(failures: DataFrame) -> DataFrame:
+            dated = spread_join(failures, tasks.select("task_name", "last_success"), ["task_name"])
+            return dated.where("last_success IS NULL OR run > last_success")
+
+        self.failures.append(since_last_success(arrived.where("failed")), batch_id)
+        counts = since_last_success(self.failures.read()).groupBy("task_name").count()
+        self.board.upsert(
+            tasks.join(counts, "task_name", "left").withColumns(
+                {"failures_since": F.zeroifnull("count"), "batch_id": F.lit(batch_id).cast("long")}
+            )
+        )
+
+    def result(self) -> DataFrame:
+        """The board."""
+        return self.board.read().selectExpr(
+            "task_name",
+            "runs",
+            "last_run.logscan_id AS last_id",
+            "last_run.session_start_ts AS last_start",
+            "last_status",
+            "last_success.session_start_ts AS last_success_start",
+            "failures_since",
+        )
+
+
+def _combined(board: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The run count, last run and last success of the tasks that have new runs."""
+    as_rows = arrived.selectExpr(
+        "task_name",
+        "1L AS runs",
+        "run AS last_run",
+        "run_status AS last_status",
+        "if(failed, NULL, run) AS last_success",
+    )
+    stored = board.join(arrived.select("task_name").distinct(), "task_name", "left_semi")
+    return (
+        as_rows.unionByName(stored.select(as_rows.columns))
+        .groupBy("task_name")
+        .agg(
+            F.sum("runs").alias("runs"),
+            F.max("last_run").alias("last_run"),
+            F.max_by("last_status", "last_run").alias("last_status"),
+            F.max("last_success").alias("last_success"),
+        )
+    )

@@ -1,0 +1,68 @@
+"""What all streaming jobs share: reading a folder of Parquet files, and resuming after a stop."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from runledger.sources.keyed_table import KeyedTable
+
+
+class StreamJob(ABC):
+    """A stream from an input folder into tables under ``output_path``.
+
+    Spark's checkpoint hands a batch that was cut short to the job again, with the same rows and
+    id. Every ``store`` is written so that doing a batch twice leaves the same tables as doing it
+    once.
+    """
+
+    input_schema: ClassVar[StructType]
+
+    def __init__(self, spark: SparkSession, output_path: str, checkpoint_path: str):
+        self.spark = spark
+        self.output_path = output_path
+        self.checkpoint_path = checkpoint_path
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job. An aggregation passes on the groups that changed."""
+        return stream
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch of what ``transform`` gives."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's result over all batches stored so far."""
+
+    def start(
+        self, input_path: str, interval: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Follow the input folder every ``interval``; without one, stop at the end of what is there."""
+        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            self.transform(reader.parquet(input_path))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.checkpoint_path}/stream")
+            .foreachBatch(self.store)
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, input_path: str, max_files: int | None = None) -> None:
+        """Process what has arrived since the last stop, and return when that is done."""
+        self.start(input_path, max_files=max_files).awaitTermination()
+
+    def output_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        """A table that the job keeps for its readers."""
+        return KeyedTable(self.spark, f"{self.output_path}/{name}", schema, key)
+
+    def state_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        """A table that the job keeps for itself. It lies with the checkpoint that it belongs to."""
+        return KeyedTable(self.spark, f"{self.checkpoint_path}/{name}", schema, key)
