@@ -1,7 +1,9 @@
-"""Using one costly value several times within an expression."""
+"""Not doing the same work twice, in evaluating an expression or in building one."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark shares repeated subexpressions, but not those under a condition or inside a lambda.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def built_once(build: Callable) -> Callable:
+    """Decorate a builder of large expressions, so that it runs once per Spark context and arguments.
+
+    Every node of an expression costs several calls into the JVM, which adds up to seconds that a
+    stream or a batched load would pay again for each batch.
+    """
+
+    @lru_cache(maxsize=16)
+    def build_in(_context: SparkContext, *arguments):
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: build_in(SparkContext.getOrCreate(), *arguments))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from runledger.functions.binding import built_once
 from runledger.functions.json_text import array_strings
 from runledger.functions.text import mask_digits
 from runledger.functions.times import MILLI_CLOCK_PATTERN, seconds_between
@@ -46,11 +47,13 @@ def run_seconds() -> Column:
     return F.when(is_timed(), seconds_between(F.col("session_start_ts"), F.col("session_end_ts")))
 
 
+@built_once
 def tables(side: str) -> Column:
     """The distinct, non-empty names of the run's "source" or "target" tables."""
     return F.array_distinct(F.array_remove(array_strings(F.col(f"{side}_name")), ""))
 
 
+@built_once
 def error_signatures() -> Column:
     """The run's distinct kinds of error: its messages less a leading time, with digits masked."""
 

@@ -11,9 +11,10 @@ SLOT = "<*>"
 # A value is a word with a digit or underscore in it, or words joined as in a host, path or address.
 _VALUE = r"(?U)(?<!\w)\p{L}*+(?:[\d_]|(?=(?:[.@/\\]|:[/\\]++)\w))\w*+(?:[-+.:@/\\]++\w++)*+"
 _VALUE_LIST = r"<\*>(?:[ ,]++<\*>)++"
+_LEADING_TIME = r"\A\s*+\[?(?:[\w-]++ |[\d-]++T)?\d\d:\d\d:\d\d[^\s\]]*+\]?"
 
 
 def wording(line: Column) -> Column:
-    """The lower-cased line with a ``SLOT`` for each time, number, name or list of them."""
-    plain = F.lower(trim(remove(line, COLOUR_CODE)))
+    """The lower-cased line less its leading time, with a ``SLOT`` for each value or list of them."""
+    plain = F.lower(trim(remove(remove(line, COLOUR_CODE), _LEADING_TIME)))
     return F.regexp_replace(F.regexp_replace(plain, _VALUE, SLOT), _VALUE_LIST, SLOT)

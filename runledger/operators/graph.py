@@ -180,11 +180,13 @@ def _propagate(edges: DataFrame, memory: int) -> DataFrame:
     )
     while not known.where("is_news").isEmpty():
         remembered = known.where("origin != node").selectExpr(
-            "lane", "origin AS source", "node AS target", "length AS weight"
+            "lane", "origin AS source", "node AS target", "length AS weight", "is_news AS is_new_route"
         )
-        news = known.where("is_news").withColumnRenamed("node", "source")
-        offers = spread_join(edges.unionByName(remembered), news, ["lane", "source"]).selectExpr(
-            "lane", "target AS node", "origin", "length + weight AS length", "is_news"
+        routes = edges.withColumn("is_new_route", F.lit(False)).unionByName(remembered)
+        offers = (
+            spread_join(routes, known.withColumnRenamed("node", "source"), ["lane", "source"])
+            .where("is_news OR is_new_route")
+            .selectExpr("lane", "target AS node", "origin", "length + weight AS length", "true AS is_news")
         )
         known = keep_best(known.withColumn("is_news", F.lit(False)).unionByName(offers))
     return known

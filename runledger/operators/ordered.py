@@ -7,7 +7,7 @@ works out what the earlier slices carry in.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runledger.sources.scratch import materialize
@@ -36,40 +36,45 @@ def running(
     order: Sequence[str],
     *,
     sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add running sums and maxima per key, over the earlier rows and by default the row itself.
+    """Add running sums and the latest non-null values per key, by default with the row's own.
 
     ``sliced`` comes from one of the slicing functions, and its keys are never null. An empty sum
-    is 0. The maximum of a struct that starts with the order columns is the latest non-null value.
+    is 0.
     """
-    sums, maxima = sums or {}, maxima or {}
-    values = {**sums, **maxima}
-    aggregate = {name: F.sum if name in sums else F.max for name in values}
-    start = Window.unboundedPreceding
+    sums, latest = sums or {}, latest or {}
+    values, start = {**sums, **latest}, Window.unboundedPreceding
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(start, -1)
-    own_slice = (
-        Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(start, 0 if inclusive else -1)
-    )
+    own_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    own_slice = own_slice.rowsBetween(start, 0 if inclusive else -1)
 
-    totals = sliced.groupBy(*keys, SLICE).agg(
-        *(aggregate[name](value).alias(name) for name, value in values.items())
-    )
-    carried = totals.select(
-        *keys,
-        SLICE,
-        *(aggregate[name](name).over(earlier_slices).alias(f"_carried_{name}") for name in values),
-    )
+    def slice_total(name: str) -> Column:
+        if name in sums:
+            return F.sum(sums[name])
+        return F.max_by(latest[name], F.when(latest[name].isNotNull(), F.struct(*order)))
 
-    def combined(name: str) -> Column:
-        carry, own = F.col(f"_carried_{name}"), aggregate[name](values[name]).over(own_slice)
-        return F.zeroifnull(carry) + F.zeroifnull(own) if name in sums else F.greatest(carry, own)
+    def over(frame: WindowSpec, name: str, value: Column) -> Column:
+        return (F.sum(value) if name in sums else F.last(value, ignorenulls=True)).over(frame)
 
+    def combined(name: str) -> Column:
+        own, carry = over(own_slice, name, values[name]), F.col(f"_carried_{name}")
+        return F.zeroifnull(own) + F.zeroifnull(carry) if name in sums else F.coalesce(own, carry)
+
+    carries = {f"_carried_{name}": over(earlier_slices, name, F.col(name)) for name in values}
+    carried = (
+        sliced.groupBy(*keys, SLICE)
+        .agg(*(slice_total(name).alias(name) for name in values))
+        .withColumns(carries)
+        .drop(*values)
+        # Most keys fit in one slice and have nothing carried in, which leaves little to join.
+        .where(" OR ".join(f"{carry} IS NOT NULL" for carry in carries))
+    )
     return (
-        sliced.join(carried, [*keys, SLICE])
+        sliced.join(carried, [*keys, SLICE], "left")
         .withColumns({name: combined(name) for name in values})
-        .drop(SLICE, *(f"_carried_{name}" for name in values))
+        .drop(SLICE, *carries)
     )
 
 
@@ -109,29 +114,29 @@ def history_before(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
+    tie: str,
     *,
     sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """As-of join: give each probe sums and maxima over its key's strictly earlier events.
+    """As-of join: give each probe sums and latest values over its key's strictly earlier events.
 
-    Both sides are merged into one timeline, so no probe is ever paired with single events.
+    Both sides are merged into one timeline, so no probe is ever paired with single events. Both
+    have the column ``tie``, which orders rows of one instant and lets a slice end among them.
     """
-    sums, maxima = sums or {}, maxima or {}
+    sums, latest = sums or {}, latest or {}
     measured = events.select(
-        *keys, time, *(value.alias(name) for name, value in {**sums, **maxima}.items())
+        *keys, time, tie, *(value.alias(name) for name, value in {**sums, **latest}.items())
     )
     timeline = probes.withColumn("_is_event", F.lit(False)).unionByName(
         measured.withColumn("_is_event", F.lit(True)), allowMissingColumns=True
     )
-    # The hash lets a range end in the middle of rows that share one instant.
-    timeline = timeline.withColumn("_tie", F.xxhash64(*timeline.columns))
-    order = [time, "_is_event", "_tie"]
+    order = [time, "_is_event", tie]
     totals = running(
         slice_by_range(timeline, keys, order),
         keys,
         order,
         sums={name: F.col(name) for name in sums},
-        maxima={name: F.col(name) for name in maxima},
+        latest={name: F.col(name) for name in latest},
     )
-    return totals.where("NOT _is_event").drop("_is_event", "_tie")
+    return totals.where("NOT _is_event").drop("_is_event")

@@ -8,10 +8,10 @@ from runledger.functions.json_text import ascii_only, json_object, member
 from runledger.operators.joins import spread_join
 from runledger.operators.ordered import running, slice_by_number
 from runledger.operators.rows import repeat_rows
-from runledger.plans.audit.readings import position, session_kinds
+from runledger.plans.audit.readings import LINE_ORDER, position, session_kinds
 
 # The readings that this module needs.
-LOAD_COLUMNS = ("id", "system_type", "position", "copies", "load")
+LOAD_COLUMNS = ("id", "system_type", *LINE_ORDER, "copies", "load")
 
 # Each total of the audit record, with the side and the statistic that it sums.
 TOTALS = {
@@ -74,22 +74,12 @@ def with_row_counts(sessions: DataFrame, condensed: DataFrame) -> DataFrame:
 def _attribute(condensed: DataFrame) -> DataFrame:
     """Give each statistics line the side and table last named in its session, if there are any."""
     events = condensed.where("load IS NOT NULL").select("id", "copies", "load.*")
-    order = ["line_number", "scan_timestamp"]
-    settings = {
-        f"last_{name}": F.when(F.col(name).isNotNull(), F.struct(*order, name))
-        for name in ("side", "table_name")
-    }
+    settings = {name: F.col(name) for name in ("side", "table_name")}
+    numbers = [f"numbers[{index}] AS {name}_rows" for index, name in enumerate(STATISTICS)]
     return (
-        running(slice_by_number(events, "line_number"), ["id"], order, maxima=settings)
-        .where("numbers IS NOT NULL AND last_side IS NOT NULL AND last_table_name.table_name != ''")
-        .selectExpr(
-            "id",
-            *order,
-            "copies",
-            "last_side.side",
-            "last_table_name.table_name",
-            *(f"numbers[{index}] AS {name}_rows" for index, name in enumerate(STATISTICS)),
-        )
+        running(slice_by_number(events, "line_number"), ["id"], LINE_ORDER, latest=settings)
+        .where("numbers IS NOT NULL AND side IS NOT NULL AND table_name != ''")
+        .selectExpr("id", *LINE_ORDER, "copies", *settings, *numbers)
     )
 
 

@@ -5,15 +5,22 @@ cannot know that. Rather than shuffle the text to find out, every line is read b
 lies, into ``flat_`` and ``record_`` columns; the choice is made after aggregating.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import flat_lines, json_records
+from runledger.functions.binding import built_once
 from runledger.functions.text import contains_any, trim
+from runledger.functions.times import time_literal
+
+LINE_ORDER = ("line_number", "scan_timestamp")
 
 # How the readings of several lines combine. Lines are only combined if all else is equal.
 _MERGES = {
-    "position": F.min,
+    "line_number": F.min,
+    "scan_timestamp": lambda name: F.min_by(name, _position_number()),
     "copies": F.sum,
     "newest_scan": F.max,
     "has_content": F.max,
@@ -27,31 +34,55 @@ _MERGES = {
 
 
 def position() -> Column:
-    """A stored row's place in its session."""
-    return F.struct("line_number", "scan_timestamp")
+    """The place of a stored row, or of a reading, in its session."""
+    return F.struct(*LINE_ORDER)
 
 
 def line_readings(lines: DataFrame) -> DataFrame:
     """One reading per stored line. Columns that a consumer does not select are never computed."""
-    text, lower, record = F.col("text"), F.col("lower"), F.col("record")
-    load_parts = {
-        "side": flat_lines.summary_side(lower),
-        "table_name": flat_lines.summary_table(text, lower),
-        "numbers": flat_lines.summary_statistics(lower),
-    }
-    in_load_summary = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in load_parts))
-    prepared = (
+    return (
         lines.withColumn("text", trim(F.coalesce("matching_line", F.lit(""))))
-        .withColumns({"lower": F.lower(text), "record": json_records.parse_record(text)})
-        .withColumns({**load_parts, "record_ts": json_records.record_time(record)})
+        .withColumn("lower", F.lower("text"))
+        .withColumns(_text_findings())
+        .withColumns(_derived_readings())
+        .drop("matching_line", "line_timestamp", "text", "lower")
+        .drop("record", "side", "table_name", "numbers")
     )
-    readings = {
-        "position": position(),
-        "copies": F.lit(1).cast("long"),
-        "newest_scan": F.col("scan_timestamp"),
+
+
+def condense(readings: DataFrame) -> DataFrame:
+    """Merge readings that say the same, keeping the columns; ordinary lines become one row.
+
+    Spark does this before the shuffle, and what is left of a huge session spreads over all tasks.
+    """
+    keys = [name for name in readings.columns if name not in _MERGES]
+    merged = [_MERGES[name](name).alias(name) for name in readings.columns if name in _MERGES]
+    return readings.groupBy(*keys).agg(*merged)
+
+
+def session_kinds(rows: DataFrame) -> DataFrame:
+    """Per session ``id`` of stored rows or readings, whether it is ``structured`` as JSON records."""
+    own_kind = json_records.writes_records(F.col("system_type"))
+    return rows.groupBy("id").agg(F.min_by(own_kind, _position_number()).alias("structured"))
+
+
+def _position_number() -> Column:
+    """:func:`position` as one number. With a struct in its state, an aggregation has to sort."""
+    seconds = (F.col("scan_timestamp") - time_literal(datetime.min)).cast("decimal(18, 6)")
+    return F.expr("CAST(line_number * 1e12BD AS DECIMAL(31))") + seconds
+
+
+@built_once
+def _text_findings() -> dict[str, Column]:
+    """Everything that is taken from the ``text`` and ``lower`` of a line.
+
+    Keep the JSON parse among these. It takes the projection out of whole-stage code generation,
+    which would put all rules into one method too large for the JVM to compile.
+    """
+    text, lower = F.col("text"), F.col("lower")
+    return {
+        "record": json_records.parse_record(text),
         "has_content": text != "",
-        "first_ts": F.col("line_timestamp"),
-        "last_ts": F.col("line_timestamp"),
         "success_marker": contains_any(lower, flat_lines.SUCCESS_MARKERS),
         "failure_marker": contains_any(lower, flat_lines.FAILURE_MARKERS),
         "flat_run_id": flat_lines.run_id(lower),
@@ -61,30 +92,28 @@ def line_readings(lines: DataFrame) -> DataFrame:
         "flat_warning": flat_lines.warning_message(text, lower),
         "flat_source": flat_lines.table_names(lower, "source"),
         "flat_target": flat_lines.table_names(lower, "target"),
-        # Order matters within a load summary, so these lines keep their own position.
-        "load": F.when(in_load_summary, F.struct("line_number", "scan_timestamp", *load_parts)),
-        "record_first_ts": F.col("record_ts"),
-        "record_last_ts": F.col("record_ts"),
+        "side": flat_lines.summary_side(lower),
+        "table_name": flat_lines.summary_table(text, lower),
+        "numbers": flat_lines.summary_statistics(lower),
+    }
+
+
+@built_once
+def _derived_readings() -> dict[str, Column]:
+    record = F.col("record")
+    record_time = json_records.record_time(record)
+    in_load_summary = F.expr("side IS NOT NULL OR table_name IS NOT NULL OR numbers IS NOT NULL")
+    return {
+        "copies": F.lit(1).cast("long"),
+        "newest_scan": F.col("scan_timestamp"),
+        "first_ts": F.col("line_timestamp"),
+        "last_ts": F.col("line_timestamp"),
+        # Order matters within a load summary, so its lines keep their own position.
+        "load": F.when(in_load_summary, F.struct(*LINE_ORDER, "side", "table_name", "numbers")),
+        "record_first_ts": record_time,
+        "record_last_ts": record_time,
         "record_task": F.when(record["serviceName"] != "", record["serviceName"]),
         "record_user": json_records.user_id(record),
         "record_error": json_records.error_message(record),
         "record_warning": json_records.warning_message(record),
     }
-    named = [column.alias(name) for name, column in readings.items()]
-    return prepared.select("id", "file_name", "system_type", *named)
-
-
-def condense(readings: DataFrame) -> DataFrame:
-    """Merge readings that say the same, keeping the columns; ordinary lines become one row.
-
-    Spark does this before the shuffle, and what is left of a huge session spreads over all tasks.
-    """
-    keys = [name for name in readings.columns if name not in _MERGES]
-    merged = [_MERGES[name](name).alias(name) for name in readings.columns if name in _MERGES]
-    return readings.groupBy(*keys).agg(*merged)
-
-
-def session_kinds(readings: DataFrame) -> DataFrame:
-    """Per session ``id``, whether it is ``structured``: JSON records rather than flat text."""
-    first_system = F.min_by("system_type", "position")
-    return readings.groupBy("id").agg(json_records.writes_records(first_system).alias("structured"))

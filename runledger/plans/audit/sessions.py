@@ -5,29 +5,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger import schemas
+from runledger.functions.binding import built_once
 from runledger.functions.flat_lines import SIDES, TABLE_NAME_PATTERNS
 from runledger.functions.json_records import writes_records
 from runledger.functions.times import duration_text, seconds_between
 from runledger.operators.joins import spread_join
-from runledger.plans.audit.readings import session_kinds
+from runledger.plans.audit.readings import position, session_kinds
+from runledger.schemas import FAILED, FAILED_CODE, NOT_AVAILABLE, SUCCESS, SUCCESS_CODE
 
 MENTION_KINDS = ("error", "warning", *SIDES)
 
-_FIRST_VALUES = ("flat_run_id", "flat_task", "flat_user", "record_task", "record_user")
-
 
 def summarize(readings: DataFrame) -> DataFrame:
     """One row per session with its file, identity, times and status, from a single aggregation."""
-    totals = readings.groupBy("id").agg(
-        F.min_by("file_name", "position").alias("file_name"),
-        F.min_by("system_type", "position").alias("system_type"),
-        *(_first_filled(name).alias(name) for name in _FIRST_VALUES),
-        *(F.min(name).alias(name) for name in ("first_ts", "record_first_ts")),
-        *(F.max(name).alias(name) for name in ("last_ts", "record_last_ts", "newest_scan")),
-        *(F.max(name).alias(name) for name in ("has_content", "success_marker", "failure_marker")),
-        *(F.count(name).alias(name) for name in ("flat_error", "record_error")),
+    totals = readings.groupBy("id").agg(*_totals())
+    return totals.withColumn("structured", writes_records(F.col("system_type"))).select(_verdicts())
+
+
+def mentions(readings: DataFrame, kinds: Sequence[str] = MENTION_KINDS) -> DataFrame:
+    """Each session's distinct errors, warnings and table names, as ``kind`` and ``value``.
+
+    ``first_line`` is the first line that mentions the value.
+    """
+    slots = [f"'{kind}', {slot}" for kind in kinds for slot in _slots(kind)]
+    unpivoted = f"stack({len(slots)}, {', '.join(slots)}) AS (kind, structured, value)"
+    distinct = (
+        readings.selectExpr("id", "line_number", unpivoted)
+        .where("value IS NOT NULL")
+        .groupBy("id", "structured", "kind", "value")
+        .agg(F.min("line_number").alias("first_line"))
     )
+    applying = spread_join(distinct, session_kinds(readings), ["id", "structured"], "left_semi")
+    return applying.selectExpr("id AS logscan_id", "kind", "value", "first_line")
+
+
+def _slots(kind: str) -> list[str]:
+    """Where a reading holds mentions of one kind, each after whether it is for structured sessions."""
+    if kind in SIDES:
+        return [f"false, flat_{kind}[{index}]" for index in range(len(TABLE_NAME_PATTERNS))]
+    return [f"false, flat_{kind}", f"true, record_{kind}"]
+
+
+@built_once
+def _totals() -> list[Column]:
+    def first(name: str) -> Column:
+        return F.min_by(name, position())
+
+    def first_filled(name: str) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), position()))
+
+    aggregates = {
+        first: ("file_name", "system_type"),
+        first_filled: ("flat_run_id", "flat_task", "flat_user", "record_task", "record_user"),
+        F.min: ("first_ts", "record_first_ts"),
+        F.max: ("last_ts", "record_last_ts", "has_content", "success_marker", "failure_marker"),
+        F.count: ("flat_error", "record_error"),
+    }
+    return [total(name).alias(name) for total, names in aggregates.items() for name in names]
+
+
+@built_once
+def _verdicts() -> list[Column]:
+    """The columns of a summary, from the totals and the session's kind."""
     structured = F.col("structured")
 
     def by_kind(name: str) -> Column:
@@ -43,50 +82,16 @@ def summarize(readings: DataFrame) -> DataFrame:
         .otherwise("default")
     )
     failed = decided_by.isin("failure_marker", "errors")
-    placeholder = F.lit(schemas.NOT_AVAILABLE)
-    return totals.withColumn("structured", writes_records(F.col("system_type"))).select(
+    return [
         F.col("id").alias("logscan_id"),
-        "file_name",
-        "system_type",
-        "structured",
-        "has_content",
-        "newest_scan",
+        *map(F.col, ("file_name", "system_type", "structured", "has_content")),
         F.when(~structured, F.col("flat_run_id")).alias("task_run_id"),
-        F.nullif(by_kind("task"), placeholder).alias("task_name"),
-        F.nullif(by_kind("user"), placeholder).alias("username"),
+        F.nullif(by_kind("task"), F.lit(NOT_AVAILABLE)).alias("task_name"),
+        F.nullif(by_kind("user"), F.lit(NOT_AVAILABLE)).alias("username"),
         start.alias("session_start_ts"),
         end.alias("session_end_ts"),
         duration_text(seconds_between(start, end)).alias("total_duration"),
-        F.when(failed, schemas.FAILED_CODE).otherwise(schemas.SUCCESS_CODE).alias("run_status_code"),
-        F.when(failed, schemas.FAILED).otherwise(schemas.SUCCESS).alias("run_status"),
+        F.when(failed, FAILED_CODE).otherwise(SUCCESS_CODE).alias("run_status_code"),
+        F.when(failed, FAILED).otherwise(SUCCESS).alias("run_status"),
         decided_by.alias("decided_by"),
-    )
-
-
-def mentions(readings: DataFrame, kinds: Sequence[str] = MENTION_KINDS) -> DataFrame:
-    """Each session's distinct errors, warnings and table names: ``kind``, ``value``, ``first_line``."""
-    slots = [
-        F.struct(F.lit(kind).alias("kind"), F.lit(structured).alias("structured"), value.alias("value"))
-        for kind in kinds
-        for structured, value in _slots(kind)
     ]
-    distinct = (
-        readings.select("id", "position.line_number", F.inline(F.array(*slots)))
-        .where("value IS NOT NULL")
-        .groupBy("id", "structured", "kind", "value")
-        .agg(F.min("line_number").alias("first_line"))
-    )
-    applying = spread_join(distinct, session_kinds(readings), ["id", "structured"], "left_semi")
-    return applying.selectExpr("id AS logscan_id", "kind", "value", "first_line")
-
-
-def _slots(kind: str) -> list[tuple[bool, Column]]:
-    """Where a reading holds mentions of one kind, and whether they are for structured sessions."""
-    flat = F.col(f"flat_{kind}")
-    if kind in SIDES:
-        return [(False, flat[index]) for index in range(len(TABLE_NAME_PATTERNS))]
-    return [(False, flat), (True, F.col(f"record_{kind}"))]
-
-
-def _first_filled(name: str) -> Column:
-    return F.expr(f"min_by({name}, position) FILTER (WHERE {name} IS NOT NULL)")

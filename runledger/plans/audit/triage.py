@@ -8,7 +8,7 @@ from runledger.functions import flat_lines, json_records
 from runledger.functions.text import trim
 from runledger.operators.joins import spread_join
 from runledger.operators.rows import compute_once
-from runledger.plans.audit.readings import line_readings, position, session_kinds
+from runledger.plans.audit.readings import line_readings, session_kinds
 from runledger.plans.audit.sessions import summarize
 from runledger.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def suspect_lines(lines: DataFrame) -> DataFrame:
 
 def typed_records(lines: DataFrame) -> DataFrame:
     """The distinct JSON records of structured sessions, as typed fields."""
-    kinds = session_kinds(lines.withColumn("position", position()))
+    kinds = session_kinds(lines)
     candidates = lines.where(F.col("matching_line").contains("{")).select(*_ROW)
     rows = spread_join(candidates, kinds.where("structured").select("id"), ["id"], "left_semi")
     record = F.col("record")

@@ -1,0 +1,22 @@
+"""Every query that runs on a dataset folder, by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from runledger.plans.audit import queries as audit
+from runledger.plans.lineage import queries as lineage
+from runledger.plans.models import queries as models
+from runledger.plans.reports import queries as reports
+from runledger.plans.results import queries as results
+from runledger.plans.scan import queries as scan
+
+QUERIES: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in (scan, audit, results, reports, lineage, models)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
+    and not name.startswith("_")
+    and inspect.signature(function).return_annotation is DataFrame
+}

@@ -25,7 +25,7 @@ def exposures(audit: DataFrame, readers: DataFrame | None = None) -> DataFrame:
     )
     writer = F.struct("session_end_ts", "logscan_id", runs.failed().alias("failed"))
     return (
-        history_before(reads, writes, ["table_name"], "time", maxima={"writer": writer})
+        history_before(reads, writes, ["table_name"], "time", "logscan_id", latest={"writer": writer})
         .where("writer.failed")
         .selectExpr(
             "logscan_id",

@@ -73,11 +73,11 @@ def _session_steps(lines: DataFrame) -> DataFrame:
         slice_by_number(kinds.drop("system"), "line_number"),
         ["id"],
         ["line_number"],
-        maxima={"before": F.struct("line_number", "kind")},
+        latest={"previous": F.col("kind")},
         inclusive=False,
     )
     inner = followed.groupBy(
-        "id", F.coalesce("before.kind", F.lit(_START)).alias("previous"), "kind"
+        "id", F.coalesce("previous", F.lit(_START)).alias("previous"), "kind"
     ).agg(F.min("line_number").alias("line_number"))
     endings = kinds.groupBy("id").agg(
         F.coalesce(F.min_by("system", "line_number"), F.lit("")).alias("system"),

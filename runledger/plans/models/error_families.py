@@ -11,11 +11,8 @@ from runledger.operators.rows import compute_once
 from runledger.plans.reports.errors import signature_history
 from runledger.sources.scratch import materialize
 
-# Words that say that something went wrong, or merely join others, but not what the cause was.
-FILLER_WORDS = (
-    *("error", "fatal", "exception", "failed", "failure"),
-    *("a", "an", "the", "is", "was", "be", "and", "at", "by", "for", "from", "in", "of", "on", "to", "with"),
-)
+# Level labels and joining words, which say nothing about a cause.
+FILLER_WORDS = "error fatal a an the is was be and at by for from in of on to with".split()
 
 # Two wordings are related if leaving out up to MAX_SKIPPED neighbouring words of each makes them
 # the same set of words. At least MIN_KEPT words must stay.
@@ -55,7 +52,7 @@ def _related(wordings: DataFrame) -> DataFrame:
     letters = F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)
     hashed = compute_once(
         wordings,
-        hashes=F.transform(F.array_except(letters, F.lit(list(FILLER_WORDS))), lambda w: F.xxhash64(w)),
+        hashes=F.transform(F.array_except(letters, F.lit(FILLER_WORDS)), lambda w: F.xxhash64(w)),
         whole=F.expr("aggregate(hashes, 0L, (total, word) -> total ^ word)"),
     )
     shortened = (

@@ -145,10 +145,11 @@ def _history(
         keyed(finished, tells, "session_end_ts"),
         ["scope", "key"],
         "time",
+        "logscan_id",
         sums={"runs": F.lit(1), "total": value},
-        maxima={"last": F.struct("time", "logscan_id", value.alias("value"))},
+        latest={"last": value},
     )
-    summaries = {"runs": "sum(runs)", "total": "sum(total)", "last": "max(last.value)"}
+    summaries = {"runs": "sum(runs)", "total": "sum(total)", "last": "max(last)"}
     return answers.groupBy(run).agg(
         *(
             F.expr(f"{summary} FILTER (WHERE scope = '{scope}') AS {scope}_{name}")

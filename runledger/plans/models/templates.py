@@ -7,8 +7,10 @@ word is found to be a slot from the data: many different words turn up between t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.text import folder_of, replace, trim
+from runledger.functions.json_text import object_members
+from runledger.functions.text import folder_of, matches, trim
 from runledger.functions.wording import SLOT, wording
+from runledger.operators.csv_records import text_records
 from runledger.operators.joins import spread_join
 from runledger.operators.lines import text_lines
 from runledger.operators.rows import compute_once
@@ -18,6 +20,8 @@ from runledger.sources.scratch import materialize
 MIN_SLOT_VALUES = 6
 
 _TOKEN = r"\p{L}++(?:-\p{L}++)*+|\P{L}++"
+_HEADER_NAME = r'"?\p{L}\w*+"?'
+_CSV_HEADER = rf"\A\x{{FEFF}}?{_HEADER_NAME}(?:,{_HEADER_NAME})++[\r\n]"
 
 
 def mine_templates(files: DataFrame, min_slot_values: int = MIN_SLOT_VALUES) -> DataFrame:
@@ -26,9 +30,9 @@ def mine_templates(files: DataFrame, min_slot_values: int = MIN_SLOT_VALUES) ->
     ``keyword`` is the template's longest fixed stretch. ``field_regex`` captures its last slot
     that follows a label, in the form that field rules take.
     """
-    lines = compute_once(text_lines(files, "file_text"), wording=wording(F.col("line")))
     per_file = materialize(
-        lines.where("wording != ''")
+        compute_once(_statements(files), wording=wording(F.col("line")))
+        .where("wording != ''")
         .groupBy("file_path", "wording")
         .agg(F.count("*").alias("lines"), F.min("line").alias("example")),
         "wordings",
@@ -56,6 +60,25 @@ def mine_templates(files: DataFrame, min_slot_values: int = MIN_SLOT_VALUES) ->
     )
 
 
+def _statements(files: DataFrame) -> DataFrame:
+    """Every ``line`` of the files. A CSV or JSON record gives one ``"name": "value"`` per field.
+
+    Fields vary independently, so whole records would have a template for each combination.
+    """
+    is_csv = matches(F.col("file_text"), _CSV_HEADER)
+    cells = text_records(files.where(is_csv), "file_text").select(
+        "file_path", F.inline(F.arrays_zip("header", "cells")).alias("name", "value")
+    )
+    members = F.when(F.col("line").startswith("{"), object_members(F.col("line")))
+    others = (
+        text_lines(files.where(~is_csv), "file_text")
+        .select("file_path", "line", F.inline_outer(members).alias("name", "value"))
+        .selectExpr("file_path", "name", "if(name IS NULL, line, string(value)) AS value")
+    )
+    field = F.concat(F.lit('"'), "name", F.lit('": "'), "value", F.lit('"'))
+    return cells.unionByName(others).select("file_path", F.coalesce(field, "value").alias("line"))
+
+
 def _generalize(wordings: DataFrame, min_slot_values: int) -> DataFrame:
     """The ``template`` of each ``wording`` that has a plain word in a slot."""
     tokenized = compute_once(
@@ -96,8 +119,7 @@ def _keyword(template: Column) -> Column:
 def _field_regex(template: Column) -> Column:
     labels = F.regexp_extract_all(template, F.lit(r"(?s)(.*?)<\*>|.+"), 1)
     label = F.try_element_at(F.filter(labels, lambda text: text.rlike(r"\p{L}")), F.lit(-1))
-    spaced = replace(_escaped(F.ltrim(label)), " ", r"\s")
-    return F.concat(spaced, F.lit(r"([\w.:@/\\+-]*\w)"))
+    return F.concat(_escaped(F.ltrim(label)), F.lit(r"([\w.:@/\\+-]*\w)"))
 
 
 def _escaped(text: Column) -> Column:

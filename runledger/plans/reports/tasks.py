@@ -84,7 +84,7 @@ def schedule_gaps(audit: DataFrame, factor: float = 1.5, min_gaps: int = 5) -> D
         slice_by_range(starts, _TASK, ["gap_end"]),
         _TASK,
         ["gap_end"],
-        maxima={"gap_start": F.col("gap_end")},
+        latest={"gap_start": F.col("gap_end")},
         inclusive=False,
     ).withColumn("gap_seconds", seconds_between(F.col("gap_start"), F.col("gap_end")))
     usual = exact_percentiles(gaps, _TASK, "gap_seconds", {"usual_seconds": 50})

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.sources.results_table import ResultsTable
-
-LINE_KEY = ("id", "line_number")
+from runledger.sources.results_table import LINE_KEY, ResultsTable
 
 
 def first_copies(lines: DataFrame) -> DataFrame:

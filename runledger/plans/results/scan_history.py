@@ -65,9 +65,9 @@ def _consecutive_scans(lines: DataFrame) -> DataFrame:
         slice_by_range(scans, ["file_name"], order),
         ["file_name"],
         order,
-        maxima={"previous": F.struct(*order)},
+        latest={"previous_id": F.col("id")},
         inclusive=False,
     )
-    return linked.where("previous IS NOT NULL").selectExpr(
-        "file_name", "id AS logscan_id", "previous.id AS previous_id"
+    return linked.where("previous_id IS NOT NULL").selectExpr(
+        "file_name", "id AS logscan_id", "previous_id"
     )

@@ -1,0 +1,82 @@
+"""The scanner's journal: what became of each new file in each run, and what was amiss."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger.functions.times import time_literal
+from runledger.schemas import LONG, STRING, TIME, columns
+from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.small_tables import small_table
+
+# The outcome of a file that the run has read, and of one that an earlier run had already stored.
+SCANNED = "scanned"
+ALREADY_STORED = "already_stored"
+
+NOTICE = columns(system_type=STRING, notice=STRING, subject=STRING)
+_ENTRY = columns(
+    scanned_at=TIME,
+    id=STRING,
+    system_type=STRING,
+    file_path=STRING,
+    base_name=STRING,
+    modified_at=TIME,
+    outcome=STRING,
+    stored_lines=LONG,
+    notice=STRING,
+    subject=STRING,
+)
+
+
+class Journal(KeyedTable):
+    """One entry per run, system and new file, and one without ``id`` per problem in the setup."""
+
+    def __init__(self, spark: SparkSession, state_path: str):
+        super().__init__(spark, f"{state_path}/journal", _ENTRY, ["scanned_at", "id"])
+
+    def mark_stored(self, files: DataFrame, oldest: datetime) -> DataFrame:
+        """Change the ``outcome`` of the file versions whose lines a finished run has stored."""
+        to_scan = F.col("outcome") == SCANNED
+        finished = (
+            self.read()
+            .where(F.col("modified_at") >= time_literal(oldest))
+            .where(to_scan & F.col("notice").isNull())
+            .selectExpr("id", "true AS finished")
+        )
+        outcome = F.when(to_scan & F.col("finished"), ALREADY_STORED).otherwise(F.col("outcome"))
+        return files.join(finished, "id", "left").withColumn("outcome", outcome).drop("finished")
+
+    def record(
+        self,
+        scanned_at: datetime,
+        files: DataFrame,
+        stored: DataFrame,
+        unreadable: DataFrame,
+        setup_notices: Sequence[tuple[str, str, str]],
+    ) -> DataFrame:
+        """Store a run's entries, from its files and the lines now stored for them; return them."""
+        now = time_literal(scanned_at)
+        evidence = (
+            stored.select("id", "scan_timestamp")
+            .unionByName(unreadable.select("id"), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.count_if(F.col("scan_timestamp") == now).alias("stored_lines"),
+                F.bool_or(F.col("scan_timestamp").isNull()).alias("unreadable"),
+            )
+        )
+        gave_nothing = (F.col("outcome") == SCANNED) & F.col("stored_lines").isNull()
+        notice = F.when(F.col("unreadable"), "unreadable_file").when(gave_nothing, "no_match")
+        entries = files.join(evidence, "id", "left").withColumns(
+            {
+                "notice": notice,
+                "subject": F.when(notice.isNotNull(), F.col("file_path")),
+                "stored_lines": F.zeroifnull("stored_lines"),
+            }
+        )
+        setup = small_table(self.spark, setup_notices, NOTICE).coalesce(1)
+        entries = entries.unionByName(setup, allowMissingColumns=True)
+        self.append(entries.withColumn("scanned_at", now))
+        return self.read().where(F.col("scanned_at") == now)

@@ -46,6 +46,9 @@ class TimeRange:
         return lines.where(F.coalesce("line_timestamp", first).between(first, last))
 
 
+ALL_TIME = TimeRange()
+
+
 def kept_lines(logs: LogTexts, systems: Sequence[System]) -> DataFrame:
     """Scan flat and CSV logs, whole and in blocks."""
     lines = scan_flat(logs.whole, systems).unionByName(scan_csv(logs.whole))

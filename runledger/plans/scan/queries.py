@@ -64,8 +64,7 @@ def scan_time_range(
 def scan_skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scanner with the registry of processed names, and list what became of each file."""
     scanner = scratch_scanner(spark, data_dir, with_registry=True)
-    report = scanner.run(LogTable(read_table(spark, data_dir, "log_files")))
-    return report.files.select("system_type", "file_path", "base_name", "outcome", "stored_lines")
+    return scanner.run(LogTable(read_table(spark, data_dir, "log_files"))).files
 
 
 def select_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def advance_scan_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     scanner = scratch_scanner(spark, data_dir)
     since = _since(spark, data_dir, scanner.systems)
     files = read_table(spark, data_dir, "log_files")
-    newest = selection.newest_per_system(selection.new_logs(files, scanner.systems, since))
+    newest = selection.file_times(selection.new_logs(files, scanner.systems, since)).newest
     scanner.watermarks.advance(newest)
     return scanner.watermarks.read().withColumn("advanced", F.col("system_type").isin(list(newest)))
 
@@ -90,7 +89,7 @@ def missed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     systems = _systems(spark, data_dir)
     since = _since(spark, data_dir, systems)
     files = read_table(spark, data_dir, "log_files")
-    newest = selection.newest_per_system(selection.new_logs(files, systems, since))
+    newest = selection.file_times(selection.new_logs(files, systems, since)).newest
     since |= {name: moment.replace(microsecond=0) for name, moment in newest.items()}
     updates = read_table(spark, data_dir, "log_file_updates")
     return selection.late_files(files, updates, systems, since)

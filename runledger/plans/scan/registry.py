@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.operators.joins import spread_join
+from runledger.plans.scan.journal import SCANNED
 from runledger.plans.scan.matching import FILE_KEY
 from runledger.sources.keyed_table import KeyedTable
 
-SCANNED = "scanned"
-
 
 class Registry(KeyedTable):
     """The base names of files already scanned. It knows neither folders nor systems."""
@@ -18,7 +17,7 @@ class Registry(KeyedTable):
         super().__init__(spark, path, schemas.REGISTRY, ["file_name"])
 
     def outcomes(self, candidates: DataFrame) -> DataFrame:
-        """Add an ``outcome`` to pairs of system and file that have a ``base_name``.
+        """Set the ``outcome`` of pairs of system and file that have a ``base_name``.
 
         A name in the registry is 'registered'. Of the other candidates with one name the first is
         'scanned', and for the rest the name is taken.

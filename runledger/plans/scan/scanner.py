@@ -1,8 +1,8 @@
 """The scanner: read every system's new log files and append the lines of interest.
 
-A run stores the lines first, then the registry, and the watermarks last. Lines are only added if
-their session id and line number are not stored yet, so a run that stopped at any point can simply
-be started again.
+A run stores the lines first, then the registry and the journal, and the watermarks last. A file
+version that the journal shows as stored is not read again. Of any other, only the lines that are
+missing are added, so a run that stopped at any point can simply be started again.
 """
 
 import logging
@@ -13,45 +13,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger import schemas
 from runledger.functions.text import base_name
-from runledger.functions.times import time_literal, utc_now
+from runledger.functions.times import utc_now
 from runledger.operators.joins import spread_join
-from runledger.plans.scan.matching import FILE_KEY, TimeRange, kept_lines
-from runledger.plans.scan.registry import SCANNED, Registry
-from runledger.plans.scan.selection import new_logs, newest_per_system, session_id
+from runledger.plans.scan.journal import NOTICE, SCANNED, Journal
+from runledger.plans.scan.matching import ALL_TIME, FILE_KEY, TimeRange, kept_lines
+from runledger.plans.scan.registry import Registry
+from runledger.plans.scan.selection import file_times, new_logs, session_id
 from runledger.sources.config import System, load_systems, read_scan_config
 from runledger.sources.folders import LogFolders
-from runledger.sources.logs import LogStore, LogTexts
+from runledger.sources.logs import LogStore
 from runledger.sources.results_table import ResultsTable
 from runledger.sources.scratch import materialize
-from runledger.sources.small_tables import small_table
 from runledger.sources.watermarks import ScanMarks, WatermarkStore, scan_marks
 
 logger = logging.getLogger(__name__)
 
-NOTICES = schemas.columns(
-    system_type=schemas.STRING, notice=schemas.STRING, subject=schemas.STRING
-)
-
 
 @dataclass(frozen=True)
 class ScanReport:
-    """What one run did.
-
-    ``files`` has a row per system and new file with its ``outcome`` and ``stored_lines``.
-    ``notices`` names invalid patterns, malformed watermarks, missing folders, unreadable files and
-    files without a match; it is also kept under ``notices`` in the state folder.
-    """
+    """What one run did: when, the newest file time per system, and its entries in the journal."""
 
     scanned_at: datetime
     watermarks: dict[str, datetime]
-    files: DataFrame
-    notices: DataFrame
+    entries: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """The ``outcome`` and ``stored_lines`` of each system and new file."""
+        files = self.entries.where("id IS NOT NULL")
+        return files.select(*FILE_KEY, "base_name", "outcome", "stored_lines")
+
+    @property
+    def notices(self) -> DataFrame:
+        """Invalid patterns, malformed watermarks, missing folders, unreadable and fruitless files."""
+        return self.entries.where("notice IS NOT NULL").select(*NOTICE.names)
 
 
 class Scanner:
-    """Incremental scans of one log store into one results table."""
+    """Incremental scans of the configured systems' logs into one results table."""
 
     def __init__(
         self,
@@ -61,42 +61,35 @@ class Scanner:
         results_path: str,
         registry_path: str | None = None,
     ):
-        self.spark = spark
         self.systems = systems
-        self.notices_path = f"{state_path}/notices"
         self.watermarks = WatermarkStore(spark, state_path)
+        self.journal = Journal(spark, state_path)
         self.results = ResultsTable(spark, results_path)
         self.registry = Registry(spark, registry_path) if registry_path else None
 
-    def run(self, store: LogStore, period: TimeRange = TimeRange()) -> ScanReport:
+    def run(self, store: LogStore, period: TimeRange = ALL_TIME) -> ScanReport:
         """Scan the files that changed after their system's watermark."""
-        scanned_at = utc_now()
         folders = sorted({system.folder for system in self.systems})
         marks = scan_marks(self.watermarks.read(), [system.name for system in self.systems])
         setup_notices = self._check_setup(marks, store.missing(folders))
 
         logs = new_logs(store.listing(folders), self.systems, marks.since)
         logs = logs.withColumn("id", session_id())
-        files = self._outcomes(logs)
-        scanned = files.where(F.col("outcome") == SCANNED)
-        if self.registry:
-            logs = logs.join(scanned, "id", "left_semi")
+        times = file_times(logs)
+        files, chosen = self._choose(logs, times.oldest)
 
-        texts = store.read(logs)
-        stored_before = stored_line_keys(self.results, scanned)
+        texts, scanned_at = store.read(chosen), utc_now()
         lines = period.restrict(kept_lines(texts, self.systems))
-        append_missing(self.results, lines, stored_before, scanned_at)
+        self.results.append_missing(lines, chosen.select("id"), times.oldest, scanned_at)
         if self.registry:
             self.registry.register(files)
+        stored = self.results.read_with_versions(times.oldest)
+        unreadable = texts.whole.where("file_text IS NULL")
+        entries = self.journal.record(scanned_at, files, stored, unreadable, setup_notices)
+        self.watermarks.advance(times.newest)
+        return ScanReport(scanned_at, times.newest, entries)
 
-        files = self._with_stored_lines(files, scanned_at)
-        notices = setup_notices.unionByName(_file_notices(files, texts, stored_before))
-        notices = self._keep(notices, scanned_at)
-        newest = newest_per_system(files)
-        self.watermarks.advance(newest)
-        return ScanReport(scanned_at, newest, files, notices)
-
-    def _check_setup(self, marks: ScanMarks, missing_folders: set[str]) -> DataFrame:
+    def _check_setup(self, marks: ScanMarks, missing_folders: set[str]) -> list[tuple]:
         notices = [(name, "malformed_watermark", text) for name, text in marks.malformed.items()]
         for system in self.systems:
             invalid = [keyword.text for keyword in system.keywords if not keyword.valid]
@@ -105,25 +98,19 @@ class Scanner:
                 notices.append((system.name, "missing_folder", system.folder))
         for notice in notices:
             logger.warning("%s: %s %r", *notice)
-        return small_table(self.spark, notices, NOTICES)
-
-    def _outcomes(self, logs: DataFrame) -> DataFrame:
-        files = logs.select(
-            "id", *FILE_KEY, "modified_at", base_name(F.col("file_path")).alias("base_name")
-        )
+        return notices
+
+    def _choose(self, logs: DataFrame, oldest: datetime) -> tuple[DataFrame, DataFrame]:
+        """The ``outcome`` of every new file, and those of the logs that are to be read."""
+        names = base_name(F.col("file_path")).alias("base_name")
+        files = logs.select("id", *FILE_KEY, "modified_at", names, F.lit(SCANNED).alias("outcome"))
+        if not self.registry and not self.journal.exists():
+            return files, logs
         if self.registry:
-            return materialize(self.registry.outcomes(files), "scan-files")
-        return materialize(files.withColumn("outcome", F.lit(SCANNED)), "scan-files")
-
-    def _with_stored_lines(self, files: DataFrame, scanned_at: datetime) -> DataFrame:
-        counts = self.results.read(scanned_from=scanned_at).groupBy("id").count()
-        counted = files.join(counts, "id", "left")
-        return counted.withColumn("stored_lines", F.zeroifnull("count")).drop("count")
-
-    def _keep(self, notices: DataFrame, scanned_at: datetime) -> DataFrame:
-        path = f"{self.notices_path}/run={scanned_at:%Y%m%dT%H%M%S%f}"
-        notices.hint("rebalance").write.parquet(path)
-        return self.spark.read.schema(NOTICES).parquet(path)
+            files = self.registry.outcomes(files)
+        files = materialize(self.journal.mark_stored(files, oldest), "scan-files")
+        skipped = files.where(F.col("outcome") != SCANNED).select("id")
+        return files, spread_join(logs, skipped, ["id"], "left_anti")
 
 
 def run_scan(
@@ -147,35 +134,3 @@ def run_scan(
     systems = load_systems(read_scan_config(spark, config_path), use_patterns)
     scanner = Scanner(spark, systems, state_path, results_path, registry_path)
     return scanner.run(store or LogFolders(spark), period)
-
-
-def stored_line_keys(results: ResultsTable, sessions: DataFrame) -> DataFrame:
-    """The ``id`` and ``line_number`` of what earlier attempts stored for these sessions.
-
-    This is usually little or nothing. Having it as a table lets Spark see that, and compare new
-    lines against it without shuffling them.
-    """
-    keys = results.read().select("id", "line_number")
-    if not results.exists():
-        return keys
-    return materialize(spread_join(keys, sessions.select("id"), ["id"], "left_semi"), "stored-keys")
-
-
-def append_missing(
-    results: ResultsTable, lines: DataFrame, stored_keys: DataFrame, scanned_at: datetime
-) -> None:
-    """Store the scanned lines that are not among ``stored_keys``."""
-    missing = lines.join(stored_keys, ["id", "line_number"], "left_anti")
-    stamped = missing.withColumn("scan_timestamp", time_literal(scanned_at))
-    results.append(stamped.select(*schemas.RESULTS.names, "modified_at"))
-
-
-def _file_notices(files: DataFrame, texts: LogTexts, stored_before: DataFrame) -> DataFrame:
-    unreadable = texts.whole.where("file_text IS NULL").select("id", F.lit(True).alias("unreadable"))
-    notice = F.when(F.col("unreadable"), "unreadable_file").otherwise("no_match")
-    return (
-        files.where((F.col("outcome") == SCANNED) & (F.col("stored_lines") == 0))
-        .join(stored_before.select("id").distinct(), "id", "left_anti")
-        .join(unreadable, "id", "left")
-        .select("system_type", notice.alias("notice"), F.col("file_path").alias("subject"))
-    )

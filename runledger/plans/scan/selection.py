@@ -5,12 +5,14 @@ Deciding this needs only a file's path and time, so it is settled before any tex
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions.text import any_of, folder_of
+from runledger.functions.times import time_literal
 from runledger.sources.config import System
 from runledger.sources.small_tables import collect_small, small_table
 
@@ -23,6 +25,13 @@ Since = Mapping[str, datetime]
 _READERS = schemas.columns(folder=schemas.STRING, system_type=schemas.STRING, since_ts=schemas.TIME)
 
 
+class FileTimes(NamedTuple):
+    """The oldest of some files' times, and the newest per system, which is its next watermark."""
+
+    oldest: datetime
+    newest: dict[str, datetime]
+
+
 def has_log_extension() -> Column:
     """Whether ``file_path`` has one of the scanned endings, in exactly that case."""
     return any_of(F.col("file_path").endswith(extension) for extension in LOG_EXTENSIONS)
@@ -58,14 +67,19 @@ def all_logs(files: DataFrame, systems: Sequence[System]) -> DataFrame:
 def new_logs(files: DataFrame, systems: Sequence[System], since: Since) -> DataFrame:
     """The pairs of :func:`all_logs` whose file changed strictly after the system's watermark."""
     # The constant bound reaches the file scan, which the per-system comparison cannot.
-    oldest = min(since.values(), default=datetime.max)
-    recent = files.where(f"modified_at > TIMESTAMP_NTZ '{oldest}'").where(has_log_extension())
+    oldest = time_literal(min(since.values(), default=datetime.max))
+    recent = files.where((F.col("modified_at") > oldest) & has_log_extension())
     return with_readers(recent, systems, since).where("modified_at > since_ts").drop("since_ts")
 
 
-def newest_per_system(logs: DataFrame) -> dict[str, datetime]:
-    """The newest file time of each system that has files: its next watermark."""
-    return dict(collect_small(logs.groupBy("system_type").agg(F.max("modified_at")), "systems"))
+def file_times(logs: DataFrame) -> FileTimes:
+    """The range of the logs' modification times."""
+    ranges = logs.groupBy("system_type").agg(F.min("modified_at"), F.max("modified_at"))
+    ranges = collect_small(ranges, "systems")
+    return FileTimes(
+        min((oldest for _, oldest, _ in ranges), default=datetime.max),
+        {name: newest for name, _, newest in ranges},
+    )
 
 
 def file_verdicts(files: DataFrame, systems: Sequence[System], since: Since) -> DataFrame:

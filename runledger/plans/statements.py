@@ -1,0 +1,11 @@
+"""The SQL files that state what queries return, in DuckDB's dialect, for tests to compare with."""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def statement_of(query: Callable) -> str | None:
+    """The text of ``sql/<query name>.sql`` beside the query's module, if there is such a file."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None

@@ -1,8 +1,13 @@
-"""A dataset: one folder that holds the input tables as ``<name>.parquet``."""
+"""A dataset: one folder that holds the input tables as ``<name>.parquet``.
+
+Each is a Parquet file or folder. The results and audit tables may be the very ones that the scanner
+and the loader write to.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import schemas
+from runledger.sources.audit_table import AuditTable
 
 TABLES = {
     "scan_config": schemas.SCAN_CONFIG,
@@ -24,5 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset, read with its declared schema."""
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    schema, path = TABLES[name], table_path(data_dir, name)
+    if schema is schemas.AUDIT and (live := AuditTable(spark, path)).exists():
+        return live.read()
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)

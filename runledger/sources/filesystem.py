@@ -11,10 +11,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the subfolders that a Spark write has completed."""
+def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Sorted names of the subfolders with a prefix that a Spark write has completed."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, markers = _resolve(spark, f"{literal_folder}/*/_SUCCESS")
+    file_system, markers = _resolve(spark, f"{literal_folder}/{prefix}*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 

@@ -47,6 +47,10 @@ class KeyedTable:
         self.key = list(key)
         self.snapshot_every = snapshot_every
 
+    def exists(self) -> bool:
+        """Whether anything has been committed yet."""
+        return bool(self._commits())
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned DataFrame."""
         commits = self._live_commits()
@@ -98,7 +102,7 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for folder in finished_subfolders(self.spark, self.path):
+        for folder in finished_subfolders(self.spark, self.path, "commit="):
             number, kind, label, _ = folder.removeprefix("commit=").split("-")
             commits.append(_Commit(folder, int(number), kind, label))
         return commits

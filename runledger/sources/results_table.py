@@ -8,9 +8,13 @@ from pyspark.sql.types import StructField, StructType
 
 from runledger import schemas
 from runledger.functions.times import time_literal
+from runledger.operators.joins import spread_join
 from runledger.sources.filesystem import exists
+from runledger.sources.scratch import materialize
 from runledger.sources.small_tables import small_table
 
+LINE_KEY = ("id", "line_number")
+
 _WITH_VERSION = StructType([*schemas.RESULTS, StructField("modified_at", schemas.TIME)])
 _FOLDERS = ("scan_day", "system")
 
@@ -35,14 +39,31 @@ class ResultsTable:
                 lines = lines.where(F.col("scan_day") >= time_literal(scanned_from).cast("date"))
         return lines.selectExpr(*schemas.RESULTS.names)
 
-    def read_with_versions(self) -> DataFrame:
-        """The stored lines and the ``modified_at`` of the file version that each came from."""
-        return self._load(_WITH_VERSION).selectExpr(*_WITH_VERSION.names)
+    def read_with_versions(self, modified_from: datetime = datetime.min) -> DataFrame:
+        """The lines of file versions from a time on, each with its version's ``modified_at``."""
+        lines = self._load(_WITH_VERSION).where(F.col("modified_at") >= time_literal(modified_from))
+        return lines.selectExpr(*_WITH_VERSION.names)
 
     def append(self, lines: DataFrame) -> None:
         """Add lines, without a shuffle: each task writes what it has scanned."""
         _with_folders(lines).write.parquet(self.path, mode="append", partitionBy=_FOLDERS)
 
+    def append_missing(
+        self, lines: DataFrame, ids: DataFrame, modified_from: datetime, scanned_at: datetime
+    ) -> None:
+        """Add those freshly scanned lines that an interrupted attempt has not stored already.
+
+        ``ids`` are their sessions and ``modified_from`` the time of their oldest file, by which
+        Parquet's statistics rule out nearly all of the table. What is left is usually nothing, and
+        as a table of known size it is compared with the new lines without shuffling them.
+        """
+        if self.exists():
+            recent = self.read_with_versions(modified_from).select(*LINE_KEY)
+            stored = materialize(spread_join(recent, ids, ["id"], "left_semi"), "stored-lines")
+            lines = lines.join(stored, list(LINE_KEY), "left_anti")
+        stamped = lines.withColumn("scan_timestamp", time_literal(scanned_at))
+        self.append(stamped.selectExpr(*_WITH_VERSION.names))
+
     def create(self, lines: DataFrame) -> None:
         """Write a new table in evenly sized files; a large folder is shared among many tasks."""
         balanced = _with_folders(lines).hint("rebalance", *_FOLDERS)

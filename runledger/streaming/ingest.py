@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions.times import utc_now
 from runledger.operators.joins import spread_join
-from runledger.plans.results.compaction import LINE_KEY, first_copies
-from runledger.plans.scan.matching import kept_lines
-from runledger.plans.scan.scanner import append_missing, stored_line_keys
-from runledger.plans.scan.selection import all_logs, has_log_extension, session_id
+from runledger.plans.results.compaction import first_copies
+from runledger.plans.scan.matching import KEPT_COLUMNS, kept_lines
+from runledger.plans.scan.selection import all_logs, file_times, has_log_extension, session_id
 from runledger.sources.config import System
 from runledger.sources.keyed_table import KeyedTable
 from runledger.sources.logs import LogTexts
-from runledger.sources.results_table import ResultsTable
+from runledger.sources.results_table import LINE_KEY, ResultsTable
 from runledger.sources.scratch import materialize
 from runledger.streaming.job import StreamJob
 
@@ -47,14 +46,12 @@ class FileScanStream(StreamJob):
         unseen = materialize(firsts.join(self.versions.read(), _VERSION.names, "left_anti"), "unseen")
         logs = all_logs(unseen, self.systems).withColumn("id", session_id())
         lines = kept_lines(LogTexts(logs), self.systems)
-        append_missing(self.results, lines, stored_line_keys(self.results, logs), utc_now())
+        self.results.append_missing(lines, logs.select("id"), file_times(logs).oldest, utc_now())
         self.versions.append(unseen)
 
     def result(self) -> DataFrame:
         """The kept lines of every version, with its ``modified_at``."""
-        return self.results.read_with_versions().select(
-            "system_type", "file_name", "line_number", "line_timestamp", "matching_line", "modified_at"
-        )
+        return self.results.read_with_versions().select(*KEPT_COLUMNS, "modified_at")
 
 
 class UniqueLineStream(StreamJob):

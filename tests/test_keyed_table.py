@@ -1,0 +1,72 @@
+"""Stored tables and scratch space."""
+
+from pathlib import Path
+from unittest import mock
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from runledger import schemas
+from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.scratch import scratch_folder
+from runledger.sources.small_tables import MAX_ROWS, collect_small, small_table
+
+PAIRS = schemas.columns(name=schemas.STRING, value=schemas.LONG)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "a table"), PAIRS, ["name"], snapshot_every=3)
+
+
+def pairs(spark, *rows):
+    return small_table(spark, rows, PAIRS)
+
+
+def content(table):
+    return sorted(map(tuple, table.read().collect()), key=repr)
+
+
+def test_newest_commit_wins_per_key_across_snapshots(spark, table):
+    table.append(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
+    table.upsert(pairs(spark, ("a", 2), (None, 2)))
+    table.upsert(pairs(spark, ("a", 3), ("a", 4)))
+    assert content(table) == [("a", 3), ("a", 4), ("b", 1), (None, 2)]
+    assert table.obsolete_folders() == []
+
+    table.insert_absent(pairs(spark, ("b", 5), ("c", 5), (None, 5)))
+    table.upsert(pairs(spark, ("a", 6)))
+    assert content(table) == [("a", 6), ("b", 1), ("c", 5), (None, 2)]
+    assert [Path(folder).is_dir() for folder in table.obsolete_folders()] == [True] * 4
+
+
+def test_failed_write_changes_nothing(spark, table):
+    table.append(pairs(spark, ("a", 1)))
+    with pytest.raises(PySparkException):
+        table.upsert(spark.range(2).select(F.lit("a").alias("name"), F.expr("1 div id AS value")))
+    assert content(table) == [("a", 1)]
+    table.upsert(pairs(spark, ("a", 2)))
+    assert content(table) == [("a", 2)]
+
+
+def test_batch_is_appended_once(spark, table):
+    for batch_id in (0, 0, 1):
+        table.append(pairs(spark, ("a", batch_id)), batch_id)
+    assert content(table) == [("a", 0), ("a", 1)]
+
+
+def test_oversized_settings_are_refused_not_cut(spark):
+    with pytest.raises(ValueError, match="rules"):
+        collect_small(spark.range(MAX_ROWS + 1), "rules")
+
+
+def test_scratch_needs_shared_storage_on_a_cluster():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "x")
+    cluster.conf.get.return_value = "hdfs:///shared/"
+    assert scratch_folder(cluster, "x").startswith("hdfs:///shared/runledger-")
