@@ -12,6 +12,8 @@ from runledger.functions.text import replace
 
 _SHORT_ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
 _UNPRINTABLE = "[^ -~]"
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_ARRAY = rf"\A\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
 
 
 def quoted(text: Column) -> Column:
@@ -70,8 +72,10 @@ def variant_string(value: Column) -> Column:
 def array_strings(text: Column) -> Column:
     """The strings of a JSON array, in order. Other elements and other text give none."""
     elements = F.when(text.contains('"'), parse_whole(text, "array<variant>"))
-    strings = F.array_compact(F.transform(elements, variant_string))
-    return F.coalesce(strings, F.array())
+    parsed = F.coalesce(F.array_compact(F.transform(elements, variant_string)), F.array())
+    # Most arrays hold plain names, which can be cut out several times faster than they are parsed.
+    cut_out = F.regexp_extract_all(text, F.lit('"([^"]*+)"'), 1)
+    return F.when(text.rlike(_PLAIN_ARRAY), cut_out).otherwise(parsed)
 
 
 def object_members(text: Column) -> Column:

@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 from runledger.sources.scratch import materialize
 
 SLICE = "_slice"
-LINES_PER_SLICE = 16_384
+SLICE_WIDTH = 16_384
 
 
-def slice_by_number(rows: DataFrame, number: str, width: int = LINES_PER_SLICE) -> DataFrame:
+def slice_by_number(rows: DataFrame, number: str, width: int = SLICE_WIDTH) -> DataFrame:
     """Slice rows that are ordered by an integer column, ``width`` values to a slice."""
     return rows.withColumn(SLICE, F.expr(f"{number} div {width}"))
 
 
-def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice rows in any order into evenly filled ranges, one per shuffle partition.
+def slice_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int = SLICE_WIDTH
+) -> DataFrame:
+    """Slice rows in any order, at most ``width`` rows to a slice, by sorting them across tasks.
 
-    Spark draws the range bounds afresh for every execution, so they are pinned in a scratch table.
+    Spark draws the ranges of a sort afresh for every execution, so they are pinned in a table.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(ranged, "ranges")
+    in_order = rows.sort(*keys, *order)
+    return materialize(slice_by_number(in_order, "monotonically_increasing_id()", width), "sorted")
 
 
 def running(

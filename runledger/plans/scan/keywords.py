@@ -41,16 +41,12 @@ def keyword_hits(files: DataFrame, systems: Sequence[System]) -> DataFrame:
     line = F.col("line")
 
     def keywords_hitting(system: System) -> Column:
-        none = F.array().cast("array<string>")
-        hits = [
-            F.when(keyword.hits(line), F.array(F.lit(keyword.text))).otherwise(none)
-            for keyword in system.keywords
-        ]
-        return F.concat(none, *hits)
-
-    lines = flat_lines(all_logs(files, systems))
+        hits = [F.when(keyword.hits(line), keyword.text) for keyword in system.keywords]
+        return F.array(*hits).cast("array<string>")
+
+    hits = F.array_except(per_system(systems, keywords_hitting), F.array(F.lit(None)))
     per_file = (
-        compute_once(lines, hits=per_system(systems, keywords_hitting))
+        compute_once(flat_lines(all_logs(files, systems)), hits=hits)
         .withColumn("keyword", F.explode("hits"))
         .groupBy("system_type", "keyword", "file_path")
         .agg(
@@ -77,17 +73,21 @@ def detect_systems(files: DataFrame, systems: Sequence[System]) -> DataFrame:
     """
     systems = sorted(systems, key=lambda system: system.name)
     searchable = compute_once(
-        files,
+        files.fillna({"file_text": ""}),
         lines=F.filter(split_lines(F.lower("file_text")), lambda line: ~line.startswith(SEPARATOR)),
         joined=F.array_join("lines", "\n"),
     )
 
+    # Systems share many keywords; each is sought once.
+    keywords = list(dict.fromkeys(key for system in systems for key in system.keywords if key.text))
+    found = F.array(*map(_occurs, keywords)).cast("array<int>")
+
     def score(system: System) -> Column:
-        found = [F.when(_occurs(keyword), True) for keyword in system.keywords if keyword.text]
-        return F.size(F.array_compact(F.array(*found)))
+        places = [f"found[{keywords.index(keyword)}]" for keyword in system.keywords if keyword.text]
+        return F.expr(f"array_size(array_remove(array({', '.join(places)}), 0))")
 
     scores = F.array(*map(score, systems)).cast("array<int>")
-    scored = compute_once(searchable, scores=scores).withColumn(
+    scored = compute_once(searchable, found=found, scores=scores).withColumn(
         "score", F.zeroifnull(F.array_max("scores"))
     )
     best = F.col("score")
