@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.sizes import fits_broadcast
 from runledger.sources.scratch import materialize
 
 # A key outside the heaviest HOT_KEYS holds less than a ten-thousandth of the rows.
@@ -21,9 +22,9 @@ def spread_join(
     A right side within the session's broadcast threshold is left for Spark to broadcast, and the
     left side is not shuffled at all. Beyond the threshold the heaviest keys are salted.
     """
-    if not _within_broadcast_threshold(right):
+    if not fits_broadcast(right):
         right = materialize(right, "join-side")
-        if not _within_broadcast_threshold(right):
+        if not fits_broadcast(right):
             return salted_join(left, right, on, how)
     return left.join(right, list(on), how)
 
@@ -72,9 +73,3 @@ def _hot_keys(
     heaviest = sizes.where(F.col("_rows") > rows_per_salt).orderBy(F.desc("_rows")).limit(HOT_KEYS)
     salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MAX_SALTS))
     return materialize(heaviest.select(*on, "_deal_left", salts.alias("_salts")), "hot-keys")
-
-
-def _within_broadcast_threshold(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold

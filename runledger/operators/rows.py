@@ -3,8 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.sizes import input_bytes
+
 _COPIES_PER_PIECE = 4096
 
+# Below the first size a shuffle costs more than it saves. From the second size per core on, a scan
+# has enough row groups to keep every core busy by itself.
+_WORTH_SPREADING_BYTES = 1 << 18
+_BUSY_CORE_BYTES = 1 << 22
+
+
+def use_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal a small input over all cores before costly work on its text; leave a large one alone.
+
+    Logs compress so well that a few megabytes, which Spark reads as one task, are seconds of work.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _WORTH_SPREADING_BYTES <= input_bytes(rows) < cores * _BUSY_CORE_BYTES:
+        return rows.repartition(cores, *columns)
+    return rows
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, in order, so that each is evaluated once per row.

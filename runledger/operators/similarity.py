@@ -14,58 +14,62 @@ from runledger.operators.joins import spread_join
 from runledger.sources.scratch import materialize
 
 
-def similar_partners(probes: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
     """One ``partner`` with a Jaccard ``similarity`` of at least the threshold, per probe with any.
 
-    Both inputs have a unique ``item`` and its distinct ``words``. Each probe first tries a single
-    candidate per front word, which settles crowds of near-copies at once. Only the probes still
-    without a partner go on to all candidates that pass the filters, so no partner is missed.
+    A row has a unique text ``item``, its distinct ``words``, and whether it ``is_probe`` or a
+    possible partner. Each probe first tries a single partner per front word, which settles crowds
+    of near-copies at once. Only the probes still without one go on to all that pass the filters,
+    so no partner is missed.
     """
-    items = probes.withColumn("is_probe", F.lit(True)).unionByName(
-        candidates.withColumn("is_probe", F.lit(False))
-    )
+    # Rows per word carry a digest, since a long item's text for each of its words is quadratic.
+    items = materialize(items.withColumn("id", F.unhex(F.sha2("item", 256))), "items")
     fronts = materialize(_front_words(items, threshold), "front-words")
     asking = fronts.where("is_probe").drop("is_probe")
-    offered = fronts.where("NOT is_probe").selectExpr(
-        "word", "item AS partner", "words AS partner_words", "words_left AS partner_words_left"
-    )
-    offer = F.struct("partner", "partner_words", "partner_words_left")
-    one_per_word = offered.groupBy("word").agg(F.min(offer).alias("offer")).select("word", "offer.*")
+    offered = fronts.where("NOT is_probe").selectExpr("word", "struct(id, size, words_left) AS offer")
+    one_per_word = offered.groupBy("word").agg(F.min("offer").alias("offer"))
 
-    settled = materialize(_best_partners(asking, one_per_word, threshold), "partners")
-    unsettled = asking.join(settled, "item", "left_anti")
-    return settled.unionByName(_best_partners(unsettled, offered, threshold))
+    settled = materialize(_best_partners(items, asking, one_per_word, threshold), "partners")
+    unsettled = asking.join(settled, "id", "left_anti")
+    return settled.unionByName(_best_partners(items, unsettled, offered, threshold)).drop("id")
 
 
 def _front_words(items: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per item and word at its front, with the number of ``words_left`` from there on."""
-    occurrences = items.select("is_probe", "item", F.explode("words").alias("word"))
+    occurrences = items.select("is_probe", "id", F.explode("words").alias("word"))
     frequencies = occurrences.groupBy("word").count()
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return (
         spread_join(occurrences, frequencies, ["word"])
-        .groupBy("is_probe", "item")
-        .agg(rarest_first.alias("words"))
-        .select("*", F.posexplode("words").alias("place", "word"))
-        .withColumn("words_left", F.size("words") - F.col("place"))
-        .where(_reaches(F.col("words_left"), F.size("words"), threshold))
-        .drop("place")
+        .groupBy("is_probe", "id")
+        .agg(rarest_first.alias("words"), F.count("*").alias("size"))
+        .select("is_probe", "id", "size", F.posexplode("words").alias("place", "word"))
+        .selectExpr("is_probe", "id", "size", "word", "size - place AS words_left")
+        .where(_reaches(F.col("words_left"), F.col("size"), threshold))
     )
 
 
-def _best_partners(asking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
-    together = F.size("words") + F.size("partner_words")
+def _best_partners(
+    items: DataFrame, asking: DataFrame, offered: DataFrame, threshold: Fraction
+) -> DataFrame:
     # At the first word that two sets share, no more can be shared than either has left.
-    at_most = F.least("words_left", "partner_words_left")
+    at_most = F.least("words_left", "offer.words_left")
+    candidates = (
+        spread_join(asking, offered, ["word"])
+        .where(_reaches(at_most, F.expr("size + offer.size") - at_most, threshold))
+        .selectExpr("id", "offer.id AS partner_id")
+        .distinct()
+    )
+    sets = items.select("id", "item", "words")
+    partner_sets = sets.toDF("partner_id", "partner", "partner_words")
     shared = F.size(F.array_intersect("words", "partner_words"))
-    best = F.max(F.struct((shared / (together - shared)).alias("similarity"), "partner"))
+    either = F.size("words") + F.size("partner_words") - shared
     return (
-        spread_join(asking, offered, ["word"])
-        .where(_reaches(at_most, together - at_most, threshold))
-        .where(_reaches(shared, together - shared, threshold))
-        .groupBy("item")
-        .agg(best.alias("best"))
-        .select("item", "best.partner", "best.similarity")
+        spread_join(spread_join(candidates, sets, ["id"]), partner_sets, ["partner_id"])
+        .where(_reaches(shared, either, threshold))
+        .groupBy("id", "item")
+        .agg(F.max(F.struct((shared / either).alias("similarity"), "partner")).alias("best"))
+        .select("id", "item", "best.partner", "best.similarity")
     )
 
 

@@ -1,0 +1,19 @@
+"""What Spark's planner knows about a DataFrame's size. Nothing here runs a job."""
+
+from pyspark.sql import DataFrame
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= threshold
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all tables that the rows are computed from."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(tables.apply(index)) for index in range(tables.size()))
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.text import capture, trim
 from runledger.functions.user_patterns import java_pattern
-from runledger.operators.rows import compute_once
+from runledger.operators.rows import compute_once, use_all_cores
 from runledger.sources.small_tables import collect_small
 
 _CANDIDATES = "array<struct<rule_id: bigint, field_name: string, keep_all: boolean, value: string>>"
@@ -18,8 +18,9 @@ def mapped_fields(lines: DataFrame, field_mappings: DataFrame) -> DataFrame:
     """
     rules = field_mappings.withColumn("system_type", F.upper("system_type"))
     slots = F.array(*map(_candidate, collect_small(rules, "field rules"))).cast(_CANDIDATES)
+    lower, system = F.lower(trim(F.col("matching_line"))), F.upper("system_type")
     candidates = (
-        compute_once(lines, lower=F.lower(trim(F.col("matching_line"))), system=F.upper("system_type"))
+        compute_once(use_all_cores(lines, "id", "line_number"), lower=lower, system=system)
         .select("id", "line_number", "scan_timestamp", F.inline(slots))
         .where("value != ''")
     )

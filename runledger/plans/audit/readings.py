@@ -14,6 +14,7 @@ from runledger.functions import flat_lines, json_records
 from runledger.functions.binding import built_once
 from runledger.functions.text import contains_any, trim
 from runledger.functions.times import time_literal
+from runledger.operators.rows import use_all_cores
 
 LINE_ORDER = ("line_number", "scan_timestamp")
 
@@ -41,7 +42,8 @@ def position() -> Column:
 def line_readings(lines: DataFrame) -> DataFrame:
     """One reading per stored line. Columns that a consumer does not select are never computed."""
     return (
-        lines.withColumn("text", trim(F.coalesce("matching_line", F.lit(""))))
+        use_all_cores(lines, "id", "line_number")
+        .withColumn("text", trim(F.coalesce("matching_line", F.lit(""))))
         .withColumn("lower", F.lower("text"))
         .withColumns(_text_findings())
         .withColumns(_derived_readings())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
+from runledger.functions.binding import built_once
 from runledger.functions.json_text import ascii_only, json_array
 from runledger.functions.times import time_literal, utc_now
 from runledger.plans.audit.load_summaries import with_row_counts
@@ -32,24 +33,23 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 
 def audit_records(condensed: DataFrame) -> DataFrame:
     """The audit records of the sessions in condensed readings; blank sessions have none."""
-
-    def listed(kind: str) -> Column:
-        values = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("value"))))
-        return F.when(F.size(values) > 0, values)
-
     # Mentions are distinct by now, so these arrays are no larger than the record they go into.
-    lists = (
-        mentions(condensed)
-        .groupBy("logscan_id")
-        .agg(*(listed(kind).alias(name) for name, (kind, _) in _LISTS.items()))
-    )
-    as_json = {
-        name: F.coalesce(ascii_only(json_array(F.col(name))), F.lit(default))
-        for name, (_, default) in _LISTS.items()
-    }
+    arrays = [
+        F.expr(f"sort_array(collect_list(value) FILTER (WHERE kind = '{kind}')) AS {name}")
+        for name, (kind, _) in _LISTS.items()
+    ]
+    lists = mentions(condensed).groupBy("logscan_id").agg(*arrays)
     return (
         with_row_counts(summarize(condensed).where("has_content"), condensed)
         .join(lists, "logscan_id", "left")
-        .withColumns({**as_json, "lastupdated": time_literal(utc_now())})
+        .withColumns({**_lists_as_json(), "lastupdated": time_literal(utc_now())})
         .selectExpr(*schemas.AUDIT.names)
     )
+
+
+@built_once
+def _lists_as_json() -> dict[str, Column]:
+    return {
+        name: F.when(F.size(name) > 0, ascii_only(json_array(F.col(name)))).otherwise(default)
+        for name, (_, default) in _LISTS.items()
+    }

@@ -13,7 +13,7 @@ from runledger.functions.text import has_content, trim
 from runledger.functions.wording import wording
 from runledger.operators.joins import spread_join
 from runledger.operators.ordered import number_rows, running, slice_by_number
-from runledger.operators.rows import compute_once
+from runledger.operators.rows import compute_once, use_all_cores
 from runledger.sources.scratch import materialize
 
 # Stand-ins for the kind of line before a session's first and after its last.
@@ -57,12 +57,13 @@ def rank_sessions(lines: DataFrame) -> DataFrame:
 def _line_kinds(lines: DataFrame) -> DataFrame:
     """The ``kind`` of each distinct line: a hash of its words, or of a record's level and message."""
     text, record = F.col("matching_line"), F.col("record")
-    parsed = compute_once(lines.where(has_content(text)), record=parse_record(trim(text)))
+    filled = use_all_cores(lines, "id", "line_number").where(has_content(text))
+    parsed = compute_once(filled, record=parse_record(trim(text)))
     telling = F.when(record.isNull(), text).otherwise(F.concat_ws(" ", "record.level", "record.message"))
     kind = F.xxhash64(F.regexp_extract_all(wording(telling), F.lit(r"\p{L}+"), 0))
-    return parsed.groupBy("id", "line_number").agg(
-        F.min_by(kind, "scan_timestamp").alias("kind"),
-        F.min_by(F.upper("system_type"), "scan_timestamp").alias("system"),
+    copies = parsed.withColumns({"kind": kind, "system": F.upper("system_type")})
+    return copies.groupBy("id", "line_number").agg(
+        *(F.min_by(name, "scan_timestamp").alias(name) for name in ("kind", "system"))
     )
 
 

@@ -22,12 +22,16 @@ MIN_KEPT = 3
 
 def error_families(audit: DataFrame) -> DataFrame:
     """One row per error signature with its ``family``, named by the family's commonest wording."""
-    worded = signature_history(audit).withColumn(
-        "wording", wording(replace(F.col("signature"), "#", "0"))
+    letters = F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)
+    worded = compute_once(
+        signature_history(audit),
+        wording=wording(replace(F.col("signature"), "#", "0")),
+        words=F.array_except(letters, F.lit(FILLER_WORDS)),
+        word_set=F.expr("aggregate(words, 0L, (hash, word) -> hash ^ xxhash64(word))"),
     )
     signatures = materialize(worded, "signatures")
-    labels = connected_components(_related(signatures.select("wording").distinct()))
-    members = spread_join(signatures, labels.toDF("wording", "label"), ["wording"])
+    labels = connected_components(_related(signatures.select("word_set", "words").distinct()))
+    members = spread_join(signatures.drop("words"), labels.toDF("word_set", "label"), ["word_set"])
     families = (
         members.groupBy("label", "wording")
         .agg(F.count("*").alias("signatures"), F.sum("runs").alias("occurrences"))
@@ -43,28 +47,23 @@ def error_families(audit: DataFrame) -> DataFrame:
     )
 
 
-def _related(wordings: DataFrame) -> DataFrame:
-    """Edges that join all related wordings, without comparing any two.
+def _related(word_sets: DataFrame) -> DataFrame:
+    """Edges that join all related sets of words, without comparing any two.
 
-    A wording is filed under the hash of each set of words that it can be shortened to, and is
-    linked to the first wording filed there. XOR takes a word out of a hash again.
+    A set is filed under the hash of each set that it can be shortened to, and is linked to the
+    first set filed there. XOR takes a word out of a hash again.
     """
-    letters = F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)
-    hashed = compute_once(
-        wordings,
-        hashes=F.transform(F.array_except(letters, F.lit(FILLER_WORDS)), lambda w: F.xxhash64(w)),
-        whole=F.expr("aggregate(hashes, 0L, (total, word) -> total ^ word)"),
+    without_skipped = (
+        "transform(words, (first, place) -> aggregate("
+        "slice(words, place + 1, skipped), word_set, (hash, word) -> hash ^ xxhash64(word)))"
     )
     shortened = (
-        hashed.select("*", F.posexplode("hashes").alias("place", "word"))
-        .withColumn("skipped", F.explode(F.sequence(F.lit(1), F.lit(MAX_SKIPPED))))
-        .where(f"size(hashes) - skipped >= {MIN_KEPT}")
-        .selectExpr(
-            "wording",
-            "aggregate(slice(hashes, place + 1, skipped), whole, (rest, word) -> rest ^ word) AS key",
-        )
+        word_sets.withColumn("skipped", F.explode(F.sequence(F.lit(1), F.lit(MAX_SKIPPED))))
+        .where(f"size(words) - skipped >= {MIN_KEPT}")
+        .selectExpr("word_set", f"explode({without_skipped}) AS key")
     )
-    filed = materialize(shortened.unionByName(hashed.selectExpr("wording", "whole AS key")), "filed")
-    firsts = filed.groupBy("key").agg(F.min("wording").alias("target"))
-    edges = spread_join(filed, firsts, ["key"]).selectExpr("wording AS source", "target")
-    return materialize(edges.distinct(), "related-wordings")
+    unshortened = word_sets.selectExpr("word_set", "word_set AS key")
+    filed = materialize(shortened.unionByName(unshortened), "filed-sets")
+    firsts = filed.groupBy("key").agg(F.min("word_set").alias("target"))
+    edges = spread_join(filed, firsts, ["key"]).selectExpr("word_set AS source", "target")
+    return materialize(edges.distinct(), "related-sets")

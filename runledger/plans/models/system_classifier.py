@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.rows import use_all_cores
 from runledger.plans.audit.readings import position
 from runledger.sources.scratch import materialize
 
@@ -19,7 +20,8 @@ def session_terms(lines: DataFrame) -> DataFrame:
     """Per session ``id``, its ``actual_system`` (possibly null) and the distinct ``terms`` of its text."""
     tokens = F.regexp_extract_all("matching_line", F.lit(_TOKEN), 0)
     terms = (
-        lines.select("id", F.explode(tokens).alias("token"))
+        use_all_cores(lines, "id", "line_number")
+        .select("id", F.explode(tokens).alias("token"))
         .select("id", F.pmod(F.hash("token"), F.lit(TERMS)).alias("term"))
         .distinct()
         .groupBy("id")

@@ -13,7 +13,7 @@ from runledger.functions.wording import SLOT, wording
 from runledger.operators.csv_records import text_records
 from runledger.operators.joins import spread_join
 from runledger.operators.lines import text_lines
-from runledger.operators.rows import compute_once
+from runledger.operators.rows import compute_once, use_all_cores
 from runledger.sources.scratch import materialize
 
 # A place becomes a slot when at least this many words fill it in otherwise equal lines.
@@ -31,7 +31,7 @@ def mine_templates(files: DataFrame, min_slot_values: int = MIN_SLOT_VALUES) ->
     that follows a label, in the form that field rules take.
     """
     per_file = materialize(
-        compute_once(_statements(files), wording=wording(F.col("line")))
+        compute_once(_statements(use_all_cores(files, "file_path")), wording=wording(F.col("line")))
         .where("wording != ''")
         .groupBy("file_path", "wording")
         .agg(F.count("*").alias("lines"), F.min("line").alias("example")),

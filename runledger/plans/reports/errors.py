@@ -11,7 +11,6 @@ from runledger.functions.text import words
 from runledger.functions.times import time_literal
 from runledger.operators.similarity import similar_partners
 from runledger.schemas import NOT_AVAILABLE
-from runledger.sources.scratch import materialize
 
 MIN_SIMILARITY = Fraction(7, 10)
 
@@ -59,13 +58,9 @@ def known_matches(
     audit: DataFrame, moment: str | datetime, threshold: Fraction = MIN_SIMILARITY
 ) -> DataFrame:
     """For each new signature, an older one that shares most of its words, if there is one."""
-    signatures = materialize(
-        signature_history(audit).select(
-            F.col("signature").alias("item"),
-            F.array_distinct(words(F.col("signature"))).alias("words"),
-            (F.col("first_seen") >= time_literal(moment)).alias("is_new"),
-        ),
-        "signatures",
+    signatures = signature_history(audit).select(
+        F.col("signature").alias("item"),
+        F.array_distinct(words(F.col("signature"))).alias("words"),
+        (F.col("first_seen") >= time_literal(moment)).alias("is_probe"),
     )
-    partners = similar_partners(signatures.where("is_new"), signatures.where("NOT is_new"), threshold)
-    return partners.toDF("signature", "known_signature", "similarity")
+    return similar_partners(signatures, threshold).toDF("signature", "known_signature", "similarity")

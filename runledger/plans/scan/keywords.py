@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions.text import matches, split_lines
-from runledger.operators.rows import compute_once
+from runledger.operators.rows import compute_once, use_all_cores
 from runledger.plans.scan.matching import SEPARATOR, flat_lines, per_system
 from runledger.plans.scan.selection import all_logs
 from runledger.sources.config import Keyword, System, listed_keywords, load_systems
@@ -45,8 +45,9 @@ def keyword_hits(files: DataFrame, systems: Sequence[System]) -> DataFrame:
         return F.array(*hits).cast("array<string>")
 
     hits = F.array_except(per_system(systems, keywords_hitting), F.array(F.lit(None)))
+    lines = flat_lines(all_logs(use_all_cores(files, "file_path"), systems))
     per_file = (
-        compute_once(flat_lines(all_logs(files, systems)), hits=hits)
+        compute_once(lines, hits=hits)
         .withColumn("keyword", F.explode("hits"))
         .groupBy("system_type", "keyword", "file_path")
         .agg(
@@ -73,7 +74,7 @@ def detect_systems(files: DataFrame, systems: Sequence[System]) -> DataFrame:
     """
     systems = sorted(systems, key=lambda system: system.name)
     searchable = compute_once(
-        files.fillna({"file_text": ""}),
+        use_all_cores(files, "file_path").fillna({"file_text": ""}),
         lines=F.filter(split_lines(F.lower("file_text")), lambda line: ~line.startswith(SEPARATOR)),
         joined=F.array_join("lines", "\n"),
     )
@@ -83,8 +84,8 @@ def detect_systems(files: DataFrame, systems: Sequence[System]) -> DataFrame:
     found = F.array(*map(_occurs, keywords)).cast("array<int>")
 
     def score(system: System) -> Column:
-        places = [f"found[{keywords.index(keyword)}]" for keyword in system.keywords if keyword.text]
-        return F.expr(f"array_size(array_remove(array({', '.join(places)}), 0))")
+        places = ", ".join(str(keywords.index(key)) for key in system.keywords if key.text)
+        return F.expr(f"aggregate(array({places}), 0, (score, place) -> score + found[place])")
 
     scores = F.array(*map(score, systems)).cast("array<int>")
     scored = compute_once(searchable, found=found, scores=scores).withColumn(

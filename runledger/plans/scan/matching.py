@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.functions.binding import built_once
 from runledger.functions.json_text import ascii_only, json_object, member, quoted
 from runledger.functions.log_times import cells_time, iso_time
 from runledger.functions.text import any_of, trim
@@ -109,25 +110,35 @@ def _without_separators(lines: DataFrame) -> DataFrame:
 
 def _keyword_lines(lines: DataFrame, systems: Sequence[System]) -> DataFrame:
     line = F.col("line")
-    is_hit = per_system(systems, lambda system: any_of(key.hits(line) for key in system.keywords))
     return (
-        lines.where(is_hit)
+        lines.where(_is_hit(tuple(systems)))
         .withColumns({"line_timestamp": iso_time(line), "matching_line": trim(line)})
         .withColumnRenamed("file_path", "file_name")
         .drop("line")
     )
 
 
+@built_once
+def _is_hit(systems: tuple[System, ...]) -> Column:
+    line = F.col("line")
+    return per_system(systems, lambda system: any_of(key.hits(line) for key in system.keywords))
+
+
 def _json_lines(records: DataFrame) -> DataFrame:
-    cells, header = F.col("cells"), F.col("header")
     return (
-        records.where(fits_header(cells, header))
-        .withColumns({"line_timestamp": cells_time(cells), "matching_line": _json(cells, header)})
+        records.where(fits_header(F.col("cells"), F.col("header")))
+        .withColumns(_record_columns())
         .withColumnRenamed("file_path", "file_name")
         .drop("cells", "header")
     )
 
 
+@built_once
+def _record_columns() -> dict[str, Column]:
+    cells, header = F.col("cells"), F.col("header")
+    return {"line_timestamp": cells_time(cells), "matching_line": _json(cells, header)}
+
+
 def _json(cells: Column, header: Column) -> Column:
     """A record as a JSON object; a repeated name keeps its first place and its last value."""
 

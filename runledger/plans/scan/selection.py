@@ -3,6 +3,8 @@
 Deciding this needs only a file's path and time, so it is settled before any text is read.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -10,11 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger import schemas
 from runledger.functions.text import any_of, folder_of
 from runledger.functions.times import time_literal
 from runledger.sources.config import System
-from runledger.sources.small_tables import collect_small, small_table
+from runledger.sources.small_tables import collect_small
 
 # Endings of the files that are scanned, and the systems that write CSV whatever the ending.
 LOG_EXTENSIONS = (".log", ".txt", ".csv", ".json", ".xml")
@@ -22,7 +23,7 @@ CSV_SYSTEMS = ("CDGC", "EXCEL")
 
 Since = Mapping[str, datetime]
 
-_READERS = schemas.columns(folder=schemas.STRING, system_type=schemas.STRING, since_ts=schemas.TIME)
+_READERS = "map<string, array<struct<system_type: string, since_ts: timestamp_ntz>>>"
 
 
 class FileTimes(NamedTuple):
@@ -49,14 +50,19 @@ def session_id() -> Column:
 
 
 def with_readers(
-    files: DataFrame, systems: Sequence[System], since: Since | None = None, how: str = "inner"
+    files: DataFrame, systems: Sequence[System], since: Since | None = None, keep_all: bool = False
 ) -> DataFrame:
-    """One row per file and system of its folder, with ``system_type`` and its ``since_ts``."""
-    readers = [(system.folder, system.name, (since or {}).get(system.name)) for system in systems]
-    # Loading the configuration has bounded the number of systems.
-    readers = F.broadcast(small_table(files.sparkSession, readers, _READERS))
-    located = files.withColumn("folder", folder_of(F.col("file_path")))
-    return located.join(readers, "folder", how).drop("folder")
+    """One row per file and system of its folder, with ``system_type`` and its ``since_ts``.
+
+    With ``keep_all``, a file of no system stays as one row with nulls.
+    """
+    by_folder = defaultdict(list)
+    for system in systems:
+        mark = since[system.name].isoformat() if since else None
+        by_folder[system.folder].append({"system_type": system.name, "since_ts": mark})
+    # The configuration becomes a constant of the plan, which spares a join.
+    readers = F.from_json(F.lit(json.dumps(by_folder)), _READERS)[folder_of(F.col("file_path"))]
+    return files.select("*", F.inline_outer(readers) if keep_all else F.inline(readers))
 
 
 def all_logs(files: DataFrame, systems: Sequence[System]) -> DataFrame:
@@ -92,7 +98,7 @@ def file_verdicts(files: DataFrame, systems: Sequence[System], since: Since) ->
         .when(is_csv(), "csv")
         .otherwise("flat")
     )
-    return with_readers(files, systems, since, "left").select(
+    return with_readers(files, systems, since, keep_all=True).select(
         "file_path", "system_type", "since_ts", verdict.alias("verdict")
     )
 

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile larger methods; beyond this Spark generates several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One audit run alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The rule sets are hundreds of expressions; recording a call site for each slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -99,15 +99,16 @@ def test_csv_records_equal_the_standard_reader_however_cut(spark):
 def test_every_probe_with_a_similar_partner_finds_one(spark):
     random = Random(5)
     sets = {number: set(random.sample("abcdefghijklmn", random.randrange(11))) for number in range(400)}
-    items = spark.createDataFrame([(n, sorted(s)) for n, s in sets.items()], "item int, words array<string>")
+    rows = [(str(number), sorted(words), number < 200) for number, words in sets.items()]
+    items = spark.createDataFrame(rows, "item string, words array<string>, is_probe boolean")
 
     def jaccard(one, other):
         return Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]) or 1)
 
     threshold = Fraction(7, 10)
-    found = similar_partners(items.where("item < 200"), items.where("item >= 200"), threshold).collect()
+    found = [(int(a), int(b), value) for a, b, value in similar_partners(items, threshold).collect()]
     possible = [a for a in range(200) if any(jaccard(a, b) >= threshold for b in range(200, 400))]
-    assert sorted(row["item"] for row in found) == possible
+    assert sorted(a for a, _, _ in found) == possible
     assert all(b >= 200 and value == float(jaccard(a, b)) >= 0.7 for a, b, value in found)
 
 
