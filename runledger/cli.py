@@ -101,7 +101,8 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Write a new results table without repeated lines."""
-    counts = compact(ResultsTable(spark, options.results).read(), ResultsTable(spark, options.output))
+    lines = ResultsTable(spark, options.results).read()
+    counts = compact(lines, ResultsTable(spark, options.output))
     before, after = counts.groupBy().sum("rows_before", "rows_after").first()
     print(f"kept {after or 0} of {before or 0} rows")
 
@@ -120,9 +121,11 @@ def _adopt(spark: SparkSession, options: Options) -> None:
         case "audit-watermark":
             WatermarkStore(spark, target).upsert(read_audit_mark_file(spark, source))
         case "audit-records":
-            AuditTable(spark, target).insert_absent(spark.read.schema(schemas.AUDIT).parquet(source))
+            records = spark.read.schema(schemas.AUDIT).parquet(source)
+            AuditTable(spark, target).insert_absent(records)
         case "registry":
-            Registry(spark, target).insert_absent(spark.read.schema(schemas.REGISTRY).parquet(source))
+            names = spark.read.schema(schemas.REGISTRY).parquet(source)
+            Registry(spark, target).insert_absent(names)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -172,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     scan = command("scan", _scan, "config", "state", "results")
-    scan.add_argument("--registry", help="skip files whose base name is in this table, add the rest")
+    scan.add_argument(
+        "--registry", help="skip files whose base name is in this table, add the rest"
+    )
     scan.add_argument("--start", help="keep lines from this time on (YYYY-MM-DD HH:MM:SS)")
     scan.add_argument("--end", help="keep lines up to this time")
     scan.add_argument("--substrings-only", action="store_true", help="keywords are no patterns")

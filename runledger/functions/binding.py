@@ -17,7 +17,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def built_once(build: Callable) -> Callable:
-    """Decorate a builder of large expressions, so that it runs once per Spark context and arguments.
+    """Make a builder of large expressions run once per Spark context and arguments.
 
     Every node of an expression costs several calls into the JVM, which adds up to seconds that a
     stream or a batched load would pay again for each batch.

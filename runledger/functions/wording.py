@@ -15,6 +15,6 @@ _LEADING_TIME = r"\A\s*+\[?(?:[\w-]++ |[\d-]++T)?\d\d:\d\d:\d\d[^\s\]]*+\]?"
 
 
 def wording(line: Column) -> Column:
-    """The lower-cased line less its leading time, with a ``SLOT`` for each value or list of them."""
+    """The lower-cased line less its leading time, with a ``SLOT`` for each value or value list."""
     plain = F.lower(trim(remove(remove(line, COLOUR_CODE), _LEADING_TIME)))
     return F.regexp_replace(F.regexp_replace(plain, _VALUE, SLOT), _VALUE_LIST, SLOT)

@@ -26,12 +26,12 @@ def split_text(texts: DataFrame, text: str) -> DataFrame:
 
     Null and empty texts have no header and give no row.
     """
-    filled = texts.where(F.col(text) != "")
-    return compute_once(
-        filled,
+    split = compute_once(
+        texts.where(F.col(text) != ""),
         records=split_records(unify_line_ends(F.col(text))),
         header=split_cells(F.col("records")[0]),
-    ).withColumn("records", F.expr("slice(records, 2, size(records))")).drop(text)
+    )
+    return split.withColumn("records", F.expr("slice(records, 2, size(records))")).drop(text)
 
 
 def text_records(texts: DataFrame, text: str) -> DataFrame:

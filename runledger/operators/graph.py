@@ -27,7 +27,7 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes joined by a path, with the ``hops`` of the shortest one.
 
-    With all distances up to d known, those up to 2d are a path of exactly d followed by a known one.
+    With all distances up to d known, those up to 2d are a path of exactly d and then a known one.
     """
     direct = _between_different(edges).distinct().withColumn("hops", F.lit(1))
     known = newest = materialize(direct, "paths")
@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def strong_components(edges: DataFrame, memory: int = MEMORY) -> DataFrame:
-    """Each ``node`` with a ``label`` that it shares with the nodes it both reaches and is reached by.
+    """Each ``node`` with a ``label`` that it shares with the nodes on a cycle with it.
 
     Every node learns the lowest-hashed nodes upstream and downstream of it. One that is in both
     sets names its component. An edge whose ends learnt different sets is on no cycle and is cut,
@@ -81,14 +81,18 @@ def strong_components(edges: DataFrame, memory: int = MEMORY) -> DataFrame:
     decided = []
     while not undecided.isEmpty():
         both_ways = undecided.selectExpr(
-            "stack(2, 0, source, target, 1, target, source) AS (lane, source, target)", "0 AS weight"
+            "stack(2, 0, source, target, 1, target, source) AS (lane, source, target)",
+            "0 AS weight",
         )
         verdicts = materialize(
             _propagate(both_ways, memory)
             .groupBy("node", "origin")
             .agg(F.count("*").alias("lanes"), F.bit_xor(F.xxhash64("lane", "origin")).alias("sets"))
             .groupBy("node")
-            .agg(F.expr("min(origin) FILTER (WHERE lanes = 2) AS label"), F.expr("bit_xor(sets) AS sets")),
+            .agg(
+                F.expr("min(origin) FILTER (WHERE lanes = 2) AS label"),
+                F.expr("bit_xor(sets) AS sets"),
+            ),
             "verdicts",
         )
         decided.append(verdicts.select("node", "label"))
@@ -104,12 +108,13 @@ def strong_components(edges: DataFrame, memory: int = MEMORY) -> DataFrame:
 
 def longest_depths(edges: DataFrame, memory: int = MEMORY) -> DataFrame:
     """For each ``node`` of a graph without cycles, the ``depth`` of the longest path into it."""
-    weighted = materialize(edges.selectExpr("0 AS lane", "source", "target", "1 AS weight"), "edges")
-    return _propagate(weighted, memory).groupBy("node").agg(F.max("length").alias("depth"))
+    weighted = edges.selectExpr("0 AS lane", "source", "target", "1 AS weight")
+    paths = _propagate(materialize(weighted, "edges"), memory)
+    return paths.groupBy("node").agg(F.max("length").alias("depth"))
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
-    """Add the ``root`` and ``depth`` to a forest's rows of ``node`` and ``parent`` (null at a root)."""
+    """Add ``root`` and ``depth`` to a forest of ``node`` and ``parent`` (null at a root)."""
     start = parents.selectExpr(
         "node",
         "parent",
@@ -137,7 +142,7 @@ def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def describe_components(labels: DataFrame) -> DataFrame:
-    """Add to each labelled node its component's ``first_node`` in code-point order and its ``size``."""
+    """Add to each labelled node its component's ``first_node`` by name, and its ``size``."""
     components = labels.groupBy("label").agg(
         F.min("node").alias("first_node"), F.count("*").alias("size")
     )
@@ -180,13 +185,15 @@ def _propagate(edges: DataFrame, memory: int) -> DataFrame:
     )
     while not known.where("is_news").isEmpty():
         remembered = known.where("origin != node").selectExpr(
-            "lane", "origin AS source", "node AS target", "length AS weight", "is_news AS is_new_route"
+            "lane", "origin AS source", "node AS target", "length AS weight", "is_news AS new_route"
         )
-        routes = edges.withColumn("is_new_route", F.lit(False)).unionByName(remembered)
+        routes = edges.withColumn("new_route", F.lit(False)).unionByName(remembered)
         offers = (
             spread_join(routes, known.withColumnRenamed("node", "source"), ["lane", "source"])
-            .where("is_news OR is_new_route")
-            .selectExpr("lane", "target AS node", "origin", "length + weight AS length", "true AS is_news")
+            .where("is_news OR new_route")
+            .selectExpr(
+                "lane", "target AS node", "origin", "length + weight AS length", "true AS is_news"
+            )
         )
         known = keep_best(known.withColumn("is_news", F.lit(False)).unionByName(offers))
     return known

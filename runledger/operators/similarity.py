@@ -26,7 +26,9 @@ def similar_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
     items = materialize(items.withColumn("id", F.unhex(F.sha2("item", 256))), "items")
     fronts = materialize(_front_words(items, threshold), "front-words")
     asking = fronts.where("is_probe").drop("is_probe")
-    offered = fronts.where("NOT is_probe").selectExpr("word", "struct(id, size, words_left) AS offer")
+    offered = fronts.where("NOT is_probe").selectExpr(
+        "word", "struct(id, size, words_left) AS offer"
+    )
     one_per_word = offered.groupBy("word").agg(F.min("offer").alias("offer"))
 
     settled = materialize(_best_partners(items, asking, one_per_word, threshold), "partners")

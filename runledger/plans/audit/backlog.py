@@ -38,7 +38,7 @@ def backlog_report(lines: DataFrame, mark: datetime, batch_size: int = BATCH_SIZ
 
 
 def coverage(lines: DataFrame, audit: DataFrame, mark: datetime) -> DataFrame:
-    """Each stored session's verdict: blank, audited, pending, or missed by the watermark for good."""
+    """Each session's verdict: blank, audited, pending, or missed by the watermark for good."""
     rows = lines.select(
         "id", "line_number", "scan_timestamp", has_content(F.col("matching_line")).alias("filled")
     )

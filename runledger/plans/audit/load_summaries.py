@@ -9,6 +9,7 @@ from runledger.operators.joins import spread_join
 from runledger.operators.ordered import running, slice_by_number
 from runledger.operators.rows import repeat_rows
 from runledger.plans.audit.readings import LINE_ORDER, position, session_kinds
+from runledger.schemas import WIDE_COUNT
 
 # The readings that this module needs.
 LOAD_COLUMNS = ("id", "system_type", *LINE_ORDER, "copies", "load")
@@ -39,7 +40,7 @@ def with_row_counts(sessions: DataFrame, condensed: DataFrame) -> DataFrame:
     """
 
     def total(side: str, statistic: str) -> Column:
-        amount = F.col(f"{statistic}_rows").cast("decimal(19)") * F.col("copies").cast("decimal(18)")
+        amount = F.col(f"{statistic}_rows").cast(WIDE_COUNT) * F.col("copies")
         return F.sum(F.when(F.col("side") == side, amount))
 
     last_numbers = F.max_by(F.array(*(f"{name}_rows" for name in STATISTICS)), position())

@@ -26,7 +26,7 @@ _OUTCOMES = schemas.columns(logscan_id=schemas.STRING, outcome=schemas.STRING)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The watermark after a batch, and each session's outcome: inserted, already_audited or blank."""
+    """The new watermark, and each session's outcome: inserted, already_audited or blank."""
 
     watermark: datetime
     outcomes: DataFrame
@@ -93,8 +93,8 @@ class AuditLoader:
 
         readings = read_sessions(of_batch(self.results.read(scanned_from=first_scan)))
         audited = materialize(of_batch(self.audit.read().selectExpr("logscan_id AS id")), "audited")
-        records = audit_records(readings)
-        self.audit.append(records.join(audited, records["logscan_id"] == audited["id"], "left_anti"))
+        absent = audit_records(readings).join(audited.toDF("logscan_id"), "logscan_id", "left_anti")
+        self.audit.append(absent)
         newest = readings.where("has_content").agg(F.max("newest_scan")).first()[0]
         return _outcomes(readings, audited), newest
 

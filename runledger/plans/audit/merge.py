@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
+from runledger.operators.rows import compute_once
 from runledger.plans.audit.load_summaries import TOTALS
 from runledger.sources.audit_table import AuditTable
 from runledger.sources.scratch import materialize
@@ -23,22 +24,36 @@ def merge_keep_filled(audit: AuditTable, fresh: DataFrame) -> DataFrame:
 def merged_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The records that a merge inserts or updates. A blank fresh value keeps the stored one."""
     is_new = F.col("stored").isNull()
-    merged = F.struct(
-        *(
-            F.when(is_new | _is_filled(name), F.col(name)).otherwise(F.col(f"stored.{name}")).alias(name)
-            for name in _VALUES
-        )
-    )
+
+    def chosen(name: str) -> Column:
+        return F.when(is_new | _is_filled(name), F.col(name)).otherwise(F.col(f"stored.{name}"))
+
+    merged = F.struct(*(chosen(name).alias(name) for name in _VALUES))
     packed = stored.select("logscan_id", F.struct(*_VALUES).alias("stored"))
     action = F.when(is_new, "inserted").otherwise("updated")
     return (
-        fresh.join(packed, "logscan_id", "left")
-        .withColumn("merged", merged)
+        compute_once(fresh.join(packed, "logscan_id", "left"), merged=merged)
         .where("merged IS DISTINCT FROM stored")
         .select("logscan_id", "merged.*", "lastupdated", action.alias("merge_action"))
     )
 
 
+def stale_fields(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """One row per audited session and ``field`` whose stored value differs from its fresh one."""
+
+    def as_texts(records: DataFrame, name: str) -> DataFrame:
+        texts = F.array(*(F.col(field).cast("string") for field in _VALUES))
+        return records.select("logscan_id", texts.alias(name))
+
+    fields = F.arrays_zip(F.lit(_VALUES).alias("field"), "stored_value", "fresh_value")
+    return (
+        as_texts(stored, "stored_value")
+        .join(as_texts(fresh, "fresh_value"), "logscan_id")
+        .select("logscan_id", F.inline(fields))
+        .where("stored_value IS DISTINCT FROM fresh_value")
+    )
+
+
 def _is_filled(name: str) -> Column:
     value = F.col(name)
     if name in TOTALS:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from runledger.functions.flat_lines import SIDES
 from runledger.functions.times import format_moment
+from runledger.operators.joins import spread_join
 from runledger.plans.audit import backlog, field_rules, load_summaries, triage
 from runledger.plans.audit.loader import AuditLoader
-from runledger.plans.audit.merge import merge_keep_filled
+from runledger.plans.audit.merge import merge_keep_filled, stale_fields
 from runledger.plans.audit.readings import condense, line_readings, session_kinds
 from runledger.plans.audit.records import audit_lines
 from runledger.plans.audit.sessions import mentions, summarize
@@ -17,7 +18,9 @@ from runledger.sources.scratch import materialize, scratch_folder
 from runledger.sources.watermarks import audit_mark
 
 
-def scratch_loader(spark: SparkSession, data_dir: str, results_path: str | None = None) -> AuditLoader:
+def scratch_loader(
+    spark: SparkSession, data_dir: str, results_path: str | None = None
+) -> AuditLoader:
     """A loader that works on scratch copies of the dataset's audit table and state."""
     work = scratch_folder(spark, "loader")
     results_path = results_path or table_path(data_dir, "logscan_results")
@@ -41,9 +44,9 @@ def audit_load_batch(
     loader = scratch_loader(spark, data_dir)
     report = loader.load_batch(batch_size)
     shown = ("task_name", "run_status", "error_message", "target_success_rowcnt")
-    return report.outcomes.join(loader.audit.read(), "logscan_id", "left").select(
-        "logscan_id", "outcome", *shown, F.lit(format_moment(report.watermark)).alias("new_watermark")
-    )
+    watermark = F.lit(format_moment(report.watermark)).alias("new_watermark")
+    stored = report.outcomes.join(loader.audit.read(), "logscan_id", "left")
+    return stored.select("logscan_id", "outcome", *shown, watermark)
 
 
 def audit_catch_up(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
@@ -61,6 +64,14 @@ def audit_merge_keep_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read().join(actions, "logscan_id", "left").fillna({"merge_action": "unchanged"})
 
 
+def stale_audit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of audit records that no longer match what their session's lines say."""
+    stored = read_table(spark, data_dir, "audit_records")
+    audited = stored.selectExpr("logscan_id AS id")
+    lines = spread_join(_lines(spark, data_dir), audited, ["id"], "left_semi")
+    return stale_fields(stored, audit_lines(lines))
+
+
 def pending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions scanned after the audit watermark, oldest first, in batches."""
     mark = audit_mark(read_table(spark, data_dir, "run_watermarks"))

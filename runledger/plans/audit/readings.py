@@ -63,7 +63,7 @@ def condense(readings: DataFrame) -> DataFrame:
 
 
 def session_kinds(rows: DataFrame) -> DataFrame:
-    """Per session ``id`` of stored rows or readings, whether it is ``structured`` as JSON records."""
+    """Per session ``id`` of stored rows or readings, whether it is ``structured``."""
     own_kind = json_records.writes_records(F.col("system_type"))
     return rows.groupBy("id").agg(F.min_by(own_kind, _position_number()).alias("structured"))
 

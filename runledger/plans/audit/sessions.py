@@ -40,7 +40,7 @@ def mentions(readings: DataFrame, kinds: Sequence[str] = MENTION_KINDS) -> DataF
 
 
 def _slots(kind: str) -> list[str]:
-    """Where a reading holds mentions of one kind, each after whether it is for structured sessions."""
+    """The places of one kind of mention in a reading, as SQL pairs of (structured, value)."""
     if kind in SIDES:
         return [f"false, flat_{kind}[{index}]" for index in range(len(TABLE_NAME_PATTERNS))]
     return [f"false, flat_{kind}", f"true, record_{kind}"]

@@ -57,14 +57,15 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 
 def error_context(lines: DataFrame, reach: int = 3) -> DataFrame:
-    """The first error line of each failed flat session, and ``reach`` stored lines on either side."""
+    """The first error line of each failed flat session, and ``reach`` lines on either side."""
     failed = (
         summarize(line_readings(lines))
         .where(~F.col("structured") & (F.col("run_status") == schemas.FAILED))
         .selectExpr("logscan_id AS id")
     )
+    failed = materialize(failed, "failed-sessions")
     first_copies = materialize(
-        spread_join(lines.select(*_ROW), materialize(failed, "failed-sessions"), ["id"], "left_semi")
+        spread_join(lines.select(*_ROW), failed, ["id"], "left_semi")
         .groupBy("id", "line_number")
         .agg(F.min_by("matching_line", "scan_timestamp").alias("matching_line")),
         "failed-lines",

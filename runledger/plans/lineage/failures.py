@@ -25,7 +25,9 @@ def exposures(audit: DataFrame, readers: DataFrame | None = None) -> DataFrame:
     )
     writer = F.struct("session_end_ts", "logscan_id", runs.failed().alias("failed"))
     return (
-        history_before(reads, writes, ["table_name"], "time", "logscan_id", latest={"writer": writer})
+        history_before(
+            reads, writes, ["table_name"], "time", "logscan_id", latest={"writer": writer}
+        )
         .where("writer.failed")
         .selectExpr(
             "logscan_id",
@@ -38,7 +40,7 @@ def exposures(audit: DataFrame, readers: DataFrame | None = None) -> DataFrame:
 
 
 def root_causes(audit: DataFrame) -> DataFrame:
-    """Each failed run traced back, through its latest failed upstream load, to the first failure."""
+    """Each failed run traced back, by its latest failed upstream load, to the first failure."""
     failures = audit.where(runs.failed())
     parents = (
         exposures(audit, failures)
@@ -48,5 +50,9 @@ def root_causes(audit: DataFrame) -> DataFrame:
     forest = failures.join(parents, "logscan_id", "left").selectExpr("logscan_id AS node", "parent")
     traced = follow_to_roots(forest)
     return spread_join(traced, traced.groupBy("root").count(), ["root"]).selectExpr(
-        "node AS logscan_id", "parent AS parent_id", "root AS root_id", "depth", "count AS cascade_size"
+        "node AS logscan_id",
+        "parent AS parent_id",
+        "root AS root_id",
+        "depth",
+        "count AS cascade_size",
     )

@@ -33,7 +33,7 @@ def edges(audit: DataFrame) -> DataFrame:
 
 
 def table_access(audit: DataFrame) -> DataFrame:
-    """Who read and wrote each table, how often and when. Flat logs lose a user's case, so all do."""
+    """Who read and wrote each table, how often and when. Users are lower-case, as in flat logs."""
     totals = {"runs": F.sum, "failed_runs": F.sum, "first_start": F.min, "last_start": F.max}
     routes = audit.groupBy(F.lower("username").alias("username"), "source_name", "target_name").agg(
         F.count("*").alias("runs"),
@@ -41,7 +41,9 @@ def table_access(audit: DataFrame) -> DataFrame:
         F.min("session_start_ts").alias("first_start"),
         F.max("session_start_ts").alias("last_start"),
     )
-    sides = [F.struct(F.lit(side).alias("side"), runs.tables(side).alias("names")) for side in SIDES]
+    sides = [
+        F.struct(F.lit(side).alias("side"), runs.tables(side).alias("names")) for side in SIDES
+    ]
     return (
         routes.select("*", F.inline(F.array(*sides)))
         .withColumn("table_name", F.explode("names"))
@@ -56,7 +58,7 @@ def downstream(audit: DataFrame) -> DataFrame:
 
 
 def independent_groups(audit: DataFrame) -> DataFrame:
-    """Each table's group, such that no data flows between groups; it is named after its first table."""
+    """Each table's group, named after its first table. No data flows between groups."""
     groups = graph.connected_components(materialize(_flows(audit), "flows"))
     return graph.describe_components(groups).selectExpr(
         "node AS table_name", "first_node AS group_name", "size AS group_size"

@@ -19,6 +19,8 @@ from runledger.sources.scratch import materialize
 # Stand-ins for the kind of line before a session's first and after its last.
 _START, _END = 0, 1
 
+_STEP = ("system", "previous", "kind")
+
 
 def rank_sessions(lines: DataFrame) -> DataFrame:
     """Every session with content, ranked within its system from the most unusual.
@@ -31,7 +33,7 @@ def rank_sessions(lines: DataFrame) -> DataFrame:
     surprises = _surprises(steps)
     at_end = F.col("kind") == _END
     sessions = (
-        spread_join(steps, surprises, ["system", "previous", "kind"])
+        spread_join(steps, surprises, _STEP)
         .groupBy("system", "id")
         .agg(
             F.round(F.max("mix"), 6).alias("mix_surprise"),
@@ -55,11 +57,12 @@ def rank_sessions(lines: DataFrame) -> DataFrame:
 
 
 def _line_kinds(lines: DataFrame) -> DataFrame:
-    """The ``kind`` of each distinct line: a hash of its words, or of a record's level and message."""
+    """Each distinct line's ``kind``: a hash of its words, or of a record's level and message."""
     text, record = F.col("matching_line"), F.col("record")
     filled = use_all_cores(lines, "id", "line_number").where(has_content(text))
     parsed = compute_once(filled, record=parse_record(trim(text)))
-    telling = F.when(record.isNull(), text).otherwise(F.concat_ws(" ", "record.level", "record.message"))
+    reported = F.concat_ws(" ", "record.level", "record.message")
+    telling = F.when(record.isNull(), text).otherwise(reported)
     kind = F.xxhash64(F.regexp_extract_all(wording(telling), F.lit(r"\p{L}+"), 0))
     copies = parsed.withColumns({"kind": kind, "system": F.upper("system_type")})
     return copies.groupBy("id", "line_number").agg(
@@ -68,7 +71,7 @@ def _line_kinds(lines: DataFrame) -> DataFrame:
 
 
 def _session_steps(lines: DataFrame) -> DataFrame:
-    """Each session's ``system`` and distinct steps from ``previous`` to ``kind``, with their first line."""
+    """Each session's distinct steps from ``previous`` to ``kind``, and where each first occurs."""
     kinds = materialize(_line_kinds(lines), "line-kinds")
     followed = running(
         slice_by_number(kinds.drop("system"), "line_number"),
@@ -91,10 +94,10 @@ def _session_steps(lines: DataFrame) -> DataFrame:
 
 def _surprises(steps: DataFrame) -> DataFrame:
     """Per system and step, how rare its kind of line is (``mix``) and its way there (``order``)."""
-    per_system = steps.where(F.col("kind") == _END).groupBy("system").agg(F.count("*").alias("sessions"))
+    per_system = steps.groupBy("system").agg(F.count_if(F.col("kind") == _END).alias("sessions"))
     per_kind = steps.groupBy("system", "kind").agg(F.count_distinct("id").alias("with_kind"))
-    per_step = steps.groupBy("system", "previous", "kind").agg(F.count("*").alias("with_step"))
+    per_step = steps.groupBy(*_STEP).agg(F.count("*").alias("with_step"))
     kind_counts = spread_join(per_kind, per_system, ["system"])
     return spread_join(per_step, kind_counts, ["system", "kind"]).selectExpr(
-        "system", "previous", "kind", "ln(sessions / with_kind) AS mix", "ln(with_kind / with_step) AS order"
+        *_STEP, "ln(sessions / with_kind) AS mix", "ln(with_kind / with_step) AS order"
     )

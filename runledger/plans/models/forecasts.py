@@ -94,7 +94,9 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
 def forecast_failures(audit: DataFrame, cutoff: str | datetime, model_path: str) -> DataFrame:
     """Train on the runs that ended before the cutoff, and give later runs a chance of failing."""
     scored = _train_and_score(failure_examples(audit), "binomial", 0.5, cutoff, model_path)
-    return scored.selectExpr("logscan_id", "label = 1 AS failed", "prediction AS failure_probability")
+    return scored.selectExpr(
+        "logscan_id", "label = 1 AS failed", "prediction AS failure_probability"
+    )
 
 
 def forecast_durations(audit: DataFrame, cutoff: str | datetime, model_path: str) -> DataFrame:
@@ -135,7 +137,9 @@ def _history(
     """
 
     def keyed(rows: DataFrame, keys: Mapping[str, Column], time: str) -> DataFrame:
-        scopes = [F.struct(F.lit(scope).alias("scope"), key.alias("keys")) for scope, key in keys.items()]
+        scopes = [
+            F.struct(F.lit(scope).alias("scope"), key.alias("keys")) for scope, key in keys.items()
+        ]
         scoped = rows.select("*", F.col(time).alias("time"), F.inline(F.array(*scopes)))
         return scoped.withColumn("key", F.explode("keys"))
 

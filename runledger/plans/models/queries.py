@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.plans.models import anomalies, error_families, forecasts, system_classifier, templates
+from runledger.plans.models import (
+    anomalies,
+    error_families,
+    forecasts,
+    system_classifier,
+    templates,
+)
 from runledger.sources.dataset import read_table
 from runledger.sources.scratch import scratch_folder
 

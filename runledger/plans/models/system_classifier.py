@@ -17,7 +17,7 @@ _TOKEN = r"\p{L}++|[\p{Punct}\x1B]++"
 
 
 def session_terms(lines: DataFrame) -> DataFrame:
-    """Per session ``id``, its ``actual_system`` (possibly null) and the distinct ``terms`` of its text."""
+    """Per session ``id``, its ``actual_system`` if known and the distinct ``terms`` of its text."""
     tokens = F.regexp_extract_all("matching_line", F.lit(_TOKEN), 0)
     terms = (
         use_all_cores(lines, "id", "line_number")
@@ -27,7 +27,9 @@ def session_terms(lines: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_list("term").alias("terms"))
     )
-    labels = lines.groupBy("id").agg(F.upper(F.min_by("system_type", position())).alias("actual_system"))
+    labels = lines.groupBy("id").agg(
+        F.upper(F.min_by("system_type", position())).alias("actual_system")
+    )
     return labels.join(terms, "id", "left").withColumn("terms", F.coalesce("terms", F.array()))
 
 
@@ -44,13 +46,15 @@ def train(sessions: DataFrame, model_path: str) -> None:
 def classify(sessions: DataFrame, model_path: str) -> DataFrame:
     """Add the ``predicted_system`` that the stored model gives for the sessions' terms alone."""
     hashing, indexer, bayes = PipelineModel.load(model_path).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_system", labels=indexer.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_system", labels=indexer.labels
+    )
     predicted = PipelineModel([hashing, bayes, naming]).transform(sessions)
     return predicted.select(*sessions.columns, "predicted_system")
 
 
 def label_sessions(lines: DataFrame, held_out: Column, model_path: str) -> DataFrame:
-    """Predict the system of the sessions that lack one or are ``held_out``, learning from the rest."""
+    """Predict the system of sessions that lack one or are ``held_out``, learning from the rest."""
     sessions = materialize(session_terms(lines), "session-terms")
     is_scored = F.col("actual_system").isNull() | held_out
     training, scored = sessions.where(~is_scored), sessions.where(is_scored)

@@ -103,16 +103,19 @@ def _generalize(wordings: DataFrame, min_slot_values: int) -> DataFrame:
         .groupBy("whole")
         .agg(F.collect_list("place").alias("slots"))
     )
-    filled = F.transform(
-        "tokens", lambda token, place: F.when(F.array_contains("slots", place), SLOT).otherwise(token)
-    )
-    return tokenized.join(slots, "whole").select("wording", F.array_join(filled, "").alias("template"))
+
+    def slot_or_token(token: Column, place: Column) -> Column:
+        return F.when(F.array_contains("slots", place), SLOT).otherwise(token)
+
+    template = F.array_join(F.transform("tokens", slot_or_token), "")
+    return tokenized.join(slots, "whole").select("wording", template.alias("template"))
 
 
 def _keyword(template: Column) -> Column:
     """The longest fixed stretch with a word in it. Keyword lists cannot hold commas."""
-    stretches = F.filter(F.transform(F.split(template, r"<\*>|,"), trim), lambda s: s.rlike(r"\p{L}{3}"))
-    by_length = F.transform(stretches, lambda s: F.struct(F.length(s), s.alias("text")))
+    stretches = F.transform(F.split(template, r"<\*>|,"), trim)
+    worded = F.filter(stretches, lambda text: text.rlike(r"\p{L}{3}"))
+    by_length = F.transform(worded, lambda text: F.struct(F.length(text), text.alias("text")))
     return _escaped(F.array_max(by_length)["text"])
 
 

@@ -39,7 +39,9 @@ def clashing_writes(audit: DataFrame) -> DataFrame:
     A run overlaps those that started before its end, less those that had ended by its start. The
     same count among the runs of its own file, itself included, is taken off again.
     """
-    writes = audit.where(runs.takes_time()).withColumn("table_name", F.explode(runs.tables("target")))
+    writes = audit.where(runs.takes_time()).withColumn(
+        "table_name", F.explode(runs.tables("target"))
+    )
     events = writes.selectExpr(
         "*", "stack(2, 1, '', -1, file_name) AS (weight, scope)"
     ).selectExpr("table_name", "weight", "scope", "logscan_id", "task_name", _START_AND_END)
@@ -74,6 +76,7 @@ def _hours_with_changes(audit: DataFrame) -> DataFrame:
     )
     in_minute = Window.partitionBy("system_type", "minute").orderBy("time").rowsBetween(*so_far)
     on_the_hour = time == period_start(F.col("hour"), HOUR)
+    ends_on_hour = F.when(on_the_hour, F.expr("starts - change")).otherwise(0)
     minutes = (
         instants.withColumn("rise", F.sum("change").over(in_minute))
         .groupBy("system_type", "minute", "hour")
@@ -81,7 +84,7 @@ def _hours_with_changes(audit: DataFrame) -> DataFrame:
             F.sum("change").alias("change"),
             F.sum("starts").alias("starts"),
             F.max("rise").alias("rise"),
-            F.sum(F.when(on_the_hour, F.expr("starts - change")).otherwise(0)).alias("ends_on_hour"),
+            F.sum(ends_on_hour).alias("ends_on_hour"),
         )
     )
     by_minute = Window.partitionBy("system_type").orderBy("minute").rowsBetween(*so_far)

@@ -46,7 +46,7 @@ def daily_summary(audit: DataFrame) -> DataFrame:
         "failed_runs": F.count_if(runs.failed()),
         "warned_runs": F.count("warnings"),
         "succeeded_with_errors": F.count_if(~runs.failed() & with_errors),
-        "rows_written": F.sum(F.col("target_success_rowcnt").cast("decimal(19)")),
+        "rows_written": F.sum(F.col("target_success_rowcnt").cast(schemas.WIDE_COUNT)),
         "run_seconds": F.zeroifnull(F.sum(runs.run_seconds())),
     }
     # The cube multiplies its input by four, so it is given the daily totals rather than the runs.

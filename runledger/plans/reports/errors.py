@@ -63,4 +63,6 @@ def known_matches(
         F.array_distinct(words(F.col("signature"))).alias("words"),
         (F.col("first_seen") >= time_literal(moment)).alias("is_probe"),
     )
-    return similar_partners(signatures, threshold).toDF("signature", "known_signature", "similarity")
+    return similar_partners(signatures, threshold).toDF(
+        "signature", "known_signature", "similarity"
+    )

@@ -9,15 +9,13 @@ from runledger.functions import runs
 from runledger.functions.json_text import object_members
 from runledger.functions.times import seconds_between, time_literal
 from runledger.operators.joins import spread_join
-
-# Sums of row counts are taken in decimals; only a result beyond bigint becomes null.
-_WIDE = "decimal(19)"
+from runledger.schemas import WIDE_COUNT
 
 
 def reconciliation(audit: DataFrame) -> DataFrame:
     """The runs whose rows read, written and rejected do not add up, or that rejected rows."""
-    read, written, rejected = (F.col(name) for name in ("rows_read", "rows_written", "rows_rejected"))
-    handled = written.cast(_WIDE) + rejected
+    read, written, rejected = map(F.col, ("rows_read", "rows_written", "rows_rejected"))
+    handled = written.cast(WIDE_COUNT) + rejected
     finding = (
         F.when(read > handled, "lost")
         .when(read < handled, "gained")
@@ -45,15 +43,13 @@ def reconciliation(audit: DataFrame) -> DataFrame:
 
 def daily_volumes(audit: DataFrame) -> DataFrame:
     """Rows read from and written to each table per day, with the change from the day before."""
-    details = audit.select(
-        runs.run_day(),
-        F.expr("stack(2, 'source', source_row_detail, 'target', target_row_detail) AS (side, detail)"),
-    )
+    both_sides = F.expr("stack(2, 'source', source_row_detail, 'target', target_row_detail)")
+    details = audit.select(runs.run_day(), both_sides.alias("side", "detail"))
     loads = details.select(
         "side", "run_day", F.inline(object_members(F.col("detail"))).alias("table_name", "numbers")
     )
     output, applied, rejected = (
-        F.zeroifnull(F.try_variant_get("numbers", f"$.{name}", "bigint")).cast(_WIDE)
+        F.zeroifnull(F.try_variant_get("numbers", f"$.{name}", "bigint")).cast(WIDE_COUNT)
         for name in ("output", "applied", "rejected")
     )
     good = F.when(F.col("side") == "source", output).otherwise(applied)

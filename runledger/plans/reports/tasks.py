@@ -9,6 +9,7 @@ from runledger.functions.times import HOUR, seconds_between
 from runledger.operators.joins import spread_join
 from runledger.operators.ordered import preceding_values, running, slice_by_range
 from runledger.operators.quantiles import exact_percentiles
+from runledger.schemas import WIDE_COUNT
 
 _TASK = ["task_name"]
 
@@ -16,7 +17,7 @@ _TASK = ["task_name"]
 def scorecard(audit: DataFrame) -> DataFrame:
     """Each task's runs, failures, rejected rows and exact run-time percentiles."""
     named = audit.where("task_name IS NOT NULL").withColumn("seconds", runs.run_seconds())
-    rejected = F.col("source_error_rowcnt").cast("decimal(19)") + F.col("target_error_rowcnt")
+    rejected = F.col("source_error_rowcnt").cast(WIDE_COUNT) + F.col("target_error_rowcnt")
     totals = named.groupBy(_TASK).agg(
         F.count("*").alias("runs"),
         F.count_if(runs.failed()).alias("failed_runs"),
@@ -54,7 +55,9 @@ def outages(audit: DataFrame) -> DataFrame:
         )
         .where("failed_runs > 0")
         .select("first_id", "task_name", "outage_start", "failed_runs", "recovered_at")
-        .withColumn("recovery_seconds", seconds_between(F.col("outage_start"), F.col("recovered_at")))
+        .withColumn(
+            "recovery_seconds", seconds_between(F.col("outage_start"), F.col("recovered_at"))
+        )
     )
 
 

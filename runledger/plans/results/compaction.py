@@ -36,4 +36,5 @@ def compact(lines: DataFrame, target: ResultsTable) -> DataFrame:
 
 def day_and_system() -> tuple[Column, Column]:
     """A stored row's ``scan_day`` and its upper-cased ``system_type``."""
-    return F.to_date("scan_timestamp").alias("scan_day"), F.upper("system_type").alias("system_type")
+    day = F.to_date("scan_timestamp").alias("scan_day")
+    return day, F.upper("system_type").alias("system_type")

@@ -27,14 +27,16 @@ def storage_lag(lines: DataFrame) -> DataFrame:
 
 
 def rescans(lines: DataFrame) -> DataFrame:
-    """Each scan of a file after its first, compared with the one before: identical, grown or changed.
+    """Each repeat scan of a file, compared with the one before: identical, grown or changed.
 
     A line takes part in at most two comparisons, as the newer and as the older side. Grouping by
     comparison and line finds the differences without joining lines to lines.
     """
     comparisons = materialize(_consecutive_scans(lines), "rescans")
     sides = comparisons.selectExpr(
-        "file_name", "logscan_id", "stack(2, logscan_id, true, previous_id, false) AS (id, is_newer)"
+        "file_name",
+        "logscan_id",
+        "stack(2, logscan_id, true, previous_id, false) AS (id, is_newer)",
     )
     texts = lines.where("matching_line IS NOT NULL").select(
         "file_name", "id", "line_number", "matching_line"

@@ -1,0 +1,56 @@
+"""What the audit cannot see because the scan's keywords dropped it.
+
+The audit reads only stored lines. A failure marker that no keyword hits turns a failed run into a
+successful one, and nothing else would tell.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runledger.functions import flat_lines as rules
+from runledger.functions.text import any_of, contains_any, trim
+from runledger.operators.rows import compute_once, use_all_cores
+from runledger.plans.scan.matching import flat_lines, is_hit
+from runledger.plans.scan.selection import all_logs
+from runledger.sources.config import System
+
+
+def blind_spots(files: DataFrame, systems: Sequence[System]) -> DataFrame:
+    """Per system and kind of ``evidence``: the flat lines that carry it, and the lost ones."""
+    lines = flat_lines(all_logs(use_all_cores(files, "file_path"), systems))
+    kinds = [F.when(carried, kind) for kind, carried in _evidence(F.col("line")).items()]
+    telling = lines.withColumn("evidence", F.explode(F.array_compact(F.array(*kinds))))
+    lost = F.col("lost")
+    return (
+        compute_once(telling, lost=~is_hit(tuple(systems)))
+        .groupBy("system_type", "evidence")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(lost).alias("lost_lines"),
+            F.count_distinct(F.when(lost, F.col("file_path"))).alias("affected_files"),
+            F.min(F.when(lost, trim(F.col("line")))).alias("lost_example"),
+        )
+    )
+
+
+def _evidence(line: Column) -> dict[str, Column]:
+    def found(*values: Column) -> Column:
+        return any_of(value.isNotNull() for value in values)
+
+    return {
+        "failure_marker": contains_any(line, rules.FAILURE_MARKERS),
+        "success_marker": contains_any(line, rules.SUCCESS_MARKERS),
+        "error": rules.is_error(line),
+        "warning": found(rules.warning_message(line, line)),
+        "run_id": found(rules.run_id(line)),
+        "task_name": found(rules.task_name(line)),
+        "username": found(rules.user_name(line)),
+        "table_name": found(*(rules.table_names(line, side) for side in rules.SIDES)),
+        "load_summary": found(
+            rules.summary_side(line),
+            rules.summary_table(line, line),
+            rules.summary_statistics(line),
+        ),
+    }

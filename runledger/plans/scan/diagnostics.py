@@ -70,5 +70,7 @@ def unmatched_files(logs: DataFrame, systems: Sequence[System]) -> DataFrame:
     )
     key = ["system_type", "file_name"]
     fruitful = kept_lines(LogTexts(logs), systems).select(key).distinct()
-    considered = logs.select("system_type", F.col("file_path").alias("file_name"), reason.alias("reason"))
+    considered = logs.select(
+        "system_type", F.col("file_path").alias("file_name"), reason.alias("reason")
+    )
     return considered.join(fruitful, key, "left_anti")

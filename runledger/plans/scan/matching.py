@@ -18,6 +18,7 @@ from runledger.functions.text import any_of, trim
 from runledger.functions.times import parse_moment, time_literal
 from runledger.operators.csv_records import block_records, text_records
 from runledger.operators.lines import block_lines, text_lines
+from runledger.operators.rows import compute_once
 from runledger.plans.scan.selection import is_csv
 from runledger.sources.config import System
 from runledger.sources.logs import LogTexts
@@ -43,8 +44,10 @@ class TimeRange:
         """The lines whose time is in the period, and those that have no time."""
         if self.start is None and self.end is None:
             return lines
-        first, last = time_literal(self.start or datetime.min), time_literal(self.end or datetime.max)
-        return lines.where(F.coalesce("line_timestamp", first).between(first, last))
+        first = time_literal(self.start or datetime.min)
+        last = time_literal(self.end or datetime.max)
+        timed = compute_once(lines, time=F.coalesce("line_timestamp", first))
+        return timed.where(F.col("time").between(first, last)).drop("time")
 
 
 ALL_TIME = TimeRange()
@@ -104,6 +107,13 @@ def per_system(systems: Sequence[System], value: Callable[[System], Column]) ->
     return choice
 
 
+@built_once
+def is_hit(systems: tuple[System, ...]) -> Column:
+    """Whether one of the keywords of ``system_type`` hits the lower-cased ``line``."""
+    line = F.col("line")
+    return per_system(systems, lambda system: any_of(key.hits(line) for key in system.keywords))
+
+
 def _without_separators(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").startswith(SEPARATOR))
 
@@ -111,19 +121,13 @@ def _without_separators(lines: DataFrame) -> DataFrame:
 def _keyword_lines(lines: DataFrame, systems: Sequence[System]) -> DataFrame:
     line = F.col("line")
     return (
-        lines.where(_is_hit(tuple(systems)))
+        lines.where(is_hit(tuple(systems)))
         .withColumns({"line_timestamp": iso_time(line), "matching_line": trim(line)})
         .withColumnRenamed("file_path", "file_name")
         .drop("line")
     )
 
 
-@built_once
-def _is_hit(systems: tuple[System, ...]) -> Column:
-    line = F.col("line")
-    return per_system(systems, lambda system: any_of(key.hits(line) for key in system.keywords))
-
-
 def _json_lines(records: DataFrame) -> DataFrame:
     return (
         records.where(fits_header(F.col("cells"), F.col("header")))

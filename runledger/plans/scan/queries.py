@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.plans.scan import diagnostics, keywords, matching, raw_logs, selection
+from runledger.plans.scan.blind_spots import blind_spots
 from runledger.plans.scan.matching import KEPT_COLUMNS, TimeRange
 from runledger.plans.scan.scanner import Scanner
 from runledger.sources.config import System, load_systems
@@ -118,6 +119,11 @@ def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_hits(files, _systems(spark, data_dir))
 
 
+def keyword_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the audit would use but a system's keywords drop."""
+    return blind_spots(read_table(spark, data_dir, "log_files"), _systems(spark, data_dir))
+
+
 def detect_system_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's system, judged by the keywords in its content."""
     files = read_table(spark, data_dir, "log_files")

@@ -39,4 +39,6 @@ class Registry(KeyedTable):
 
     def register(self, outcomes: DataFrame) -> None:
         """Add the names of the files that were scanned."""
-        self.append(outcomes.where(F.col("outcome") == SCANNED).selectExpr("base_name AS file_name"))
+        self.append(
+            outcomes.where(F.col("outcome") == SCANNED).selectExpr("base_name AS file_name")
+        )

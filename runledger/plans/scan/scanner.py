@@ -46,7 +46,7 @@ class ScanReport:
 
     @property
     def notices(self) -> DataFrame:
-        """Invalid patterns, malformed watermarks, missing folders, unreadable and fruitless files."""
+        """Bad patterns and watermarks, missing folders, and unreadable or fruitless files."""
         return self.entries.where("notice IS NOT NULL").select(*NOTICE.names)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -21,6 +22,9 @@ LONG = LongType()
 STRING = StringType()
 TIME = TimestampNTZType()
 
+# Row counts are added up in this type, so that a total beyond bigint is null instead of an error.
+WIDE_COUNT = DecimalType(19)
+
 
 def columns(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

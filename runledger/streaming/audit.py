@@ -68,7 +68,10 @@ class TaskBoardStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """Keep the runs that have a task and a start."""
         return stream.where("task_name IS NOT NULL AND session_start_ts IS NOT NULL").select(
-            "task_name", F.struct(*RUN_ORDER).alias("run"), "run_status", runs.failed().alias("failed")
+            "task_name",
+            F.struct(*RUN_ORDER).alias("run"),
+            "run_status",
+            runs.failed().alias("failed"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

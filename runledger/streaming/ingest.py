@@ -37,13 +37,19 @@ class FileScanStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Note the order of arrival, which decides between copies within one batch."""
-        arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+        arrival = F.struct(
+            "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"
+        )
         return stream.withColumn("arrival", arrival).where(has_log_extension())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the lines of unseen versions, and only then remember those versions."""
-        firsts = batch.groupBy(_VERSION.names).agg(F.min_by("file_text", "arrival").alias("file_text"))
-        unseen = materialize(firsts.join(self.versions.read(), _VERSION.names, "left_anti"), "unseen")
+        firsts = batch.groupBy(_VERSION.names).agg(
+            F.min_by("file_text", "arrival").alias("file_text")
+        )
+        unseen = materialize(
+            firsts.join(self.versions.read(), _VERSION.names, "left_anti"), "unseen"
+        )
         logs = all_logs(unseen, self.systems).withColumn("id", session_id())
         lines = kept_lines(LogTexts(logs), self.systems)
         self.results.append_missing(lines, logs.select("id"), file_times(logs).oldest, utc_now())

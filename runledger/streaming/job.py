@@ -41,7 +41,7 @@ class StreamJob(ABC):
     def start(
         self, input_path: str, interval: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
-        """Follow the input folder every ``interval``; without one, stop at the end of what is there."""
+        """Look for new files every ``interval``; without one, stop when all are processed."""
         reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

@@ -28,7 +28,9 @@ _ALERT = columns(
     logscan_id=STRING, file_name=STRING, system_type=STRING, line_number=LONG, matching_line=STRING
 )
 _RATE = columns(system_type=STRING, window_start=TIME, line_count=LONG, error_count=LONG)
-_BURST = columns(logscan_id=STRING, burst_start=TIME, burst_end=TIME, error_count=LONG, first_line=LONG)
+_BURST = columns(
+    logscan_id=STRING, burst_start=TIME, burst_end=TIME, error_count=LONG, first_line=LONG
+)
 _PROGRESS = columns(logscan_id=STRING, begun=BOOLEAN, ended=BOOLEAN, last_scan=TIME, last_line=LONG)
 
 
@@ -49,16 +51,13 @@ class FailureAlertStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Judge every row by its own system, and keep each session's first signal."""
-        line = F.col("matching_line")
-        signals = F.when(
-            json_records.writes_records(F.col("system_type")),
-            json_records.is_error_level(F.col("level")),
-        ).otherwise(contains_any(F.col("lower"), flat_lines.FAILURE_MARKERS))
+        line, is_record = F.col("matching_line"), json_records.writes_records(F.col("system_type"))
+        level = F.when(is_record, json_records.string_level(trim(line)))
+        has_marker = contains_any(F.col("lower"), flat_lines.FAILURE_MARKERS)
         first = F.min_by(F.struct(*_ALERT.names[1:]), position())
         return (
-            with_lower(stream)
-            .withColumn("level", F.explode(F.array(json_records.string_level(trim(line)))))
-            .where(signals)
+            compute_once(stream, level=level, lower=F.when(~is_record, F.lower(line)))
+            .where(has_marker | json_records.is_error_level(F.col("level")))
             .groupBy(F.col("id").alias("logscan_id"))
             .agg(first.alias("first"))
             .select("logscan_id", "first.*")
@@ -90,9 +89,8 @@ class ErrorRateStream(StreamJob):
         hour = F.window(F.coalesce("line_timestamp", "scan_timestamp"), "1 hour", "15 minutes")
         return (
             with_lower(stream)
-            .withColumns(
-                {"is_error": flat_lines.is_error(F.col("lower")), "system_type": F.upper("system_type")}
-            )
+            .withColumn("is_error", flat_lines.is_error(F.col("lower")))
+            .withColumn("system_type", F.upper("system_type"))
             .groupBy("system_type", hour)
             .agg(F.count("*").alias("line_count"), F.count_if("is_error").alias("error_count"))
             .withColumn("window_start", F.col("window.start"))
@@ -128,7 +126,10 @@ class ErrorBurstStream(StreamJob):
         return (
             with_lower(stream.where(time.isNotNull()))
             .where(flat_lines.is_error(F.col("lower")))
-            .groupBy(F.col("id").alias("logscan_id"), period_number(time, BURST_GAP_SECONDS).alias("cell"))
+            .groupBy(
+                F.col("id").alias("logscan_id"),
+                period_number(time, BURST_GAP_SECONDS).alias("cell"),
+            )
             .agg(
                 F.min(time).alias("burst_start"),
                 F.max(time).alias("burst_end"),
@@ -143,7 +144,8 @@ class ErrorBurstStream(StreamJob):
         cells = self.state_table("cells", changed.schema, ["logscan_id", "cell"])
         cells.upsert(changed)
         sessions = changed.select("logscan_id").distinct()
-        self.bursts.upsert(_chained(spread_join(cells.read(), sessions, ["logscan_id"], "left_semi")))
+        their_cells = spread_join(cells.read(), sessions, ["logscan_id"], "left_semi")
+        self.bursts.upsert(_chained(their_cells))
 
     def result(self) -> DataFrame:
         """All bursts, each session's last one included."""
@@ -180,7 +182,7 @@ class UnfinishedSessionStream(StreamJob):
         self.progress.upsert(batch)
 
     def result(self) -> DataFrame:
-        """The silent sessions. Silence is measured against the stream's newest scan, not the clock."""
+        """The silent sessions, judged by the stream's newest scan rather than by the clock."""
         progress = self.progress.read()
         deadline = progress.select(F.expr(f"max(last_scan) - INTERVAL {SILENCE}")).scalar()
         silent = progress.where("begun AND NOT ended").where(F.col("last_scan") < deadline)

@@ -71,7 +71,9 @@ class Session:
         self.newest_scan = max(row["scan_timestamp"] for row in rows)
         structured = (self.rows[0]["system_type"] or "").upper() in RECORD_SYSTEMS
         self.flat_rows = [] if structured else self.rows
-        self.records = [_typed(row) for row in self.rows if structured and json_object(row) is not None]
+        self.records = [
+            _typed(row) for row in self.rows if structured and json_object(row) is not None
+        ]
 
     @cached_property
     def errors(self):
@@ -84,7 +86,11 @@ class Session:
 
     @cached_property
     def warnings(self):
-        forms = [r"(?i)<warning>\s*:\s*(.*)", r"(?i)\[warning\]:\s*(.*)", r"(?i)warning\s*[:\-]?\s*(.*)"]
+        forms = [
+            r"(?i)<warning>\s*:\s*(.*)",
+            r"(?i)\[warning\]:\s*(.*)",
+            r"(?i)warning\s*[:\-]?\s*(.*)",
+        ]
         flat = [
             (message, row)
             for row in self.flat_rows
@@ -132,10 +138,14 @@ class Session:
         }
 
     def _captured(self, *patterns):
-        return [value for row in self.flat_rows for value in captures(patterns, text_of(row).lower())]
+        return [
+            value for row in self.flat_rows for value in captures(patterns, text_of(row).lower())
+        ]
 
     def _messages(self, flag, default):
-        return [(default if r["message"] is None else r["message"], r) for r in self.records if r[flag]]
+        return [
+            (default if r["message"] is None else r["message"], r) for r in self.records if r[flag]
+        ]
 
     def _identity(self):
         tasks = self._captured(r"task name\s*[:,]\s*(.*)", r"starting ingestion job\s*[:,]\s*(.*)")
@@ -149,9 +159,13 @@ class Session:
         return {name: None if value == "NA" else value for name, value in firsts.items()}
 
     def _times(self):
-        shown = [row["line_timestamp"] for row in self.rows] + [r["record_ts"] for r in self.records]
+        shown = [row["line_timestamp"] for row in self.rows] + [
+            r["record_ts"] for r in self.records
+        ]
         times = sorted(filter(None, shown)) or [None]
-        whole_seconds = times[0] and timedelta(seconds=(times[-1] - times[0]) // timedelta(seconds=1))
+        whole_seconds = times[0] and timedelta(
+            seconds=(times[-1] - times[0]) // timedelta(seconds=1)
+        )
         return {
             "session_start_ts": times[0],
             "session_end_ts": times[-1],

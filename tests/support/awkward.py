@@ -11,8 +11,16 @@ from random import Random
 SYSTEMS = ["ETL", "etl", "CDGC", "Excel", "csv", "WEB", "", None]
 
 CONFIG = [
-    ("ETL", "Error, run id ,Task Name,table:,output rows,load summary,exit code\\s*\\d+,ERROR", "logs/etl"),
-    ("WEB", "^caused by,skipped$,(x)\\1,step [3,*stop*,UNGÜLTIG,a.b,{job},[[\\]]", "logs/shared [1]"),
+    (
+        "ETL",
+        "Error, run id ,Task Name,table:,output rows,load summary,exit code\\s*\\d+,ERROR",
+        "logs/etl",
+    ),
+    (
+        "WEB",
+        "^caused by,skipped$,(x)\\1,step [3,*stop*,UNGÜLTIG,a.b,{job},[[\\]]",
+        "logs/shared [1]",
+    ),
     ("BUILD", "session,warning,\xa0user:,source:", "logs/shared [1]"),
     ("Excel", "page", "logs/sheets"),
     ("CSV", "error,", "logs/exports"),
@@ -63,30 +71,104 @@ PHRASES = [
     *("ERROR: disk full", "error [main] load - disk full", "errors found", "login ok, then fatal"),
     *("exit code: 0", "exit code 7", "error = 0", "error = 05", "Done. PASS=1 ERROR=1", "éerror"),
     *("task a\x85b failed", "connection to db timed out", "Segmentation fault", "rollback"),
-    *("<Warning> : Slow", "<warning> slow", "[WARNING]: x", "warning", "\x1b[33mWarning\x1b[0m: hi"),
-    *("\x1b[warning", "Run ID : 007", "run id: ٤٢", "Task Name:", "task name, Load A", "Task Name: NA"),
+    *(
+        "<Warning> : Slow",
+        "<warning> slow",
+        "[WARNING]: x",
+        "warning",
+        "\x1b[33mWarning\x1b[0m: hi",
+    ),
+    *(
+        "\x1b[warning",
+        "Run ID : 007",
+        "run id: ٤٢",
+        "Task Name:",
+        "task name, Load A",
+        "Task Name: NA",
+    ),
     *("starting ingestion job: pull", "superuser: Root", "started by:", "Source: .Src_opt_1. "),
     *("datasource:", "Importing Target Definition: Straße.x", "target: 列", "xx", "a.b", "a-b"),
-    *("step [3", "{job}", "skipped", "skipped\u2028", "Ungültig \U0001f4be", 'say "hi" \\ \x7f\x01'),
-    *("\tat a.B.c(B.java:1)", "  at x", "Caused by: java.io.IOException ", "====", "page", "", "\xa0"),
+    *(
+        "step [3",
+        "{job}",
+        "skipped",
+        "skipped\u2028",
+        "Ungültig \U0001f4be",
+        'say "hi" \\ \x7f\x01',
+    ),
+    *(
+        "\tat a.B.c(B.java:1)",
+        "  at x",
+        "Caused by: java.io.IOException ",
+        "====",
+        "page",
+        "",
+        "\xa0",
+    ),
 ]
 MARKERS = ["Session completed", "session run completed with failure", "job aborted", "terminated"]
 LOAD_PHRASES = [
-    *("SOURCE LOAD SUMMARY", "target load summary", "Table: [Orders]", "table: [ é\" ]", "table: []"),
+    *(
+        "SOURCE LOAD SUMMARY",
+        "target load summary",
+        "Table: [Orders]",
+        "table: [ é\" ]",
+        "table: []",
+    ),
     *("table: [orders]", "table: [open", "output rows [1] [2] [3]"),
     "Output Rows [10], Affected Rows [9], Applied Rows [8], Rejected Rows [1]",
     "[77] output rows [004] [3] [2] [1]",
     "output rows [9223372036854775807] [1] [99999999999999999999] [5000000000]",
 ]
 
-CSV_PIECES = [",", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r", "a", "b", " ", "é\U0001f4be", "\\", "\t\x7f"]
-HEADERS = ["timestamp,level,message", "\ufefflevel,userId", "a,b,a", '"x\ny",serviceName', "one", ""]
+CSV_PIECES = [
+    ",",
+    ",",
+    ",",
+    '"',
+    '""',
+    "\n",
+    "\n",
+    "\r\n",
+    "\r",
+    "a",
+    "b",
+    " ",
+    "é\U0001f4be",
+    "\\",
+    "\t\x7f",
+]
+HEADERS = [
+    "timestamp,level,message",
+    "\ufefflevel,userId",
+    "a,b,a",
+    '"x\ny",serviceName',
+    "one",
+    "",
+]
 
 TABLE_NAMES = ["a", "b", "c", "d", "e", "B", "é", "\uff5e", "\U0001f4be", "", "x; y"]
 MESSAGES = [
-    *("10:00:00.123] Disk 7 full", "disk 42 full", "10:00:00.123", "", " lead, \"quote\" \\ trail "),
-    *("line\r\nends\rof\nall kinds", "no route to host a from node b today", "\\", "\x00#nul", '""'),
-    *("no route to host a from node b", "no route to host c from node b today", "\u2003", "\ufeffÜ 列"),
+    *(
+        "10:00:00.123] Disk 7 full",
+        "disk 42 full",
+        "10:00:00.123",
+        "",
+        " lead, \"quote\" \\ trail ",
+    ),
+    *(
+        "line\r\nends\rof\nall kinds",
+        "no route to host a from node b today",
+        "\\",
+        "\x00#nul",
+        '""',
+    ),
+    *(
+        "no route to host a from node b",
+        "no route to host c from node b today",
+        "\u2003",
+        "\ufeffÜ 列",
+    ),
 ]
 ODD_JSON = ["NA", "", "{}", '"a"', '["a"] x', '["a"', '[1, null, ["b"], {"c": "d"}, "e"]', "null"]
 
@@ -102,7 +184,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     rule_names = ("rule_id", "system_type", "field_name", "field_regex", "keep_all")
     return {
         "scan_config": [dict(zip(config_names, entry)) for entry in CONFIG],
-        "run_watermarks": [{"system_type": name, "last_run": text} for name, text in WATERMARKS.items()],
+        "run_watermarks": [
+            {"system_type": name, "last_run": text} for name, text in WATERMARKS.items()
+        ],
         "field_mappings": [dict(zip(rule_names, (n, *rule))) for n, rule in enumerate(FIELD_RULES)],
         "log_files": list({file["file_path"]: file for file in files}.values()),
         "log_file_updates": list({file["file_path"]: file for file in updates}.values()),
@@ -181,7 +265,14 @@ def _json_line(random: Random) -> str:
     }
     fields = {name: random.choice(stock) for name, stock in stocks.items() if random.random() < 0.7}
     line = json.dumps(fields, ensure_ascii=random.random() < 0.5)
-    broken = [line[:-3], f"{line} x", f"{line} {{}}", f'{line}, "x": {{}}', f"[{line}]", f"{line},{line}"]
+    broken = [
+        line[:-3],
+        f"{line} x",
+        f"{line} {{}}",
+        f'{line}, "x": {{}}',
+        f"[{line}]",
+        f"{line},{line}",
+    ]
     return random.choice([line] * 12 + [f"\xa0{line}\t", line.replace('"', "'"), *broken])
 
 
@@ -199,10 +290,14 @@ def _stored_lines(random: Random) -> list[dict]:
                     "id": f"{number % 10}s{number}",
                     "file_name": f"logs/{number % 40}.log",
                     "line_number": line_number,
-                    "line_timestamp": random.choice([None, shown, shown + timedelta.resolution, scanned]),
+                    "line_timestamp": random.choice(
+                        [None, shown, shown + timedelta.resolution, scanned]
+                    ),
                     "matching_line": _stored_text(random, kind),
                     "system_type": system if random.random() < 0.8 else random.choice(SYSTEMS),
-                    "scan_timestamp": scanned + timedelta(seconds=delay if number % 3 else delay / 1e5),
+                    "scan_timestamp": scanned + timedelta(
+                        seconds=delay if number % 3 else delay / 1e5
+                    ),
                 }
                 rows += [row] * random.choice([1, 1, 1, 3])
     rescanned = [{**row, "id": row["id"] + "again"} for row in rows if row["id"].startswith("4")]
@@ -226,15 +321,26 @@ def _json_list(random: Random, stock: list[str]) -> str:
 
 
 def _row_detail(random: Random) -> str:
-    numbers = [{"output": 5, "applied": 4, "rejected": 1}, {"output": None, "applied": 2**40}, {}, 7]
-    detail = {name: random.choice(numbers) for name in random.sample(TABLE_NAMES, random.randrange(3))}
+    numbers = [
+        {"output": 5, "applied": 4, "rejected": 1},
+        {"output": None, "applied": 2**40},
+        {},
+        7,
+    ]
+    detail = {
+        name: random.choice(numbers) for name in random.sample(TABLE_NAMES, random.randrange(3))
+    }
     return random.choice(ODD_JSON) if random.random() < 0.1 else json.dumps(detail)
 
 
 def _audit_record(random: Random, number: int) -> dict:
     day = datetime(2024, 10, random.choice([1, 5, 6, 6, 7, 13]))
-    start = day + timedelta(minutes=30 * random.randrange(10), microseconds=random.choice([0, 0, 700_000]))
-    end = start + timedelta(seconds=random.choice([-1.5, 0, 0.5, 60, 100, 1800, 1800, 3600, 86_400]))
+    start = day + timedelta(
+        minutes=30 * random.randrange(10), microseconds=random.choice([0, 0, 700_000])
+    )
+    end = start + timedelta(
+        seconds=random.choice([-1.5, 0, 0.5, 60, 100, 1800, 1800, 3600, 86_400])
+    )
     failed = random.random() < 0.4
     record = {
         "logscan_id": f"{number % 10}s{number}" if number % 4 == 0 else f"run{number}",

@@ -94,7 +94,9 @@ def joined_blocks(blocks):
     texts = {}
     for block in sorted(blocks, key=lambda block: block["block_no"]):
         texts[block["file_path"]] = texts.get(block["file_path"], "") + block["block_text"]
-    return [{"file_path": path, "file_text": text, "modified_at": None} for path, text in texts.items()]
+    return [
+        {"file_path": path, "file_text": text, "modified_at": None} for path, text in texts.items()
+    ]
 
 
 def searchable_lines(text):
@@ -124,13 +126,19 @@ def any_time(line, fallback):
         ("iso_z", f"{DATE}T{CLOCK}.?", "%Y-%m-%dT%H:%M:%S.%fZ"),
         ("day_month", f"[0-9]{{2}}-[a-z]{{3}}-[0-9]{{4}} {CLOCK}", "%d-%b-%Y %H:%M:%S.%f"),
     ]
-    found = [(read_time(first_match(shape, line), layout), name) for name, shape, layout in attempts]
+    found = [
+        (read_time(first_match(shape, line), layout), name) for name, shape, layout in attempts
+    ]
     return next((entry for entry in found if entry[0]), (fallback, "fallback"))
 
 
 def _flat_lines(log):
     return [
-        (number, read_time(first_match(f"{DATE} {CLOCK}", line), "%Y-%m-%d %H:%M:%S.%f"), line.strip())
+        (
+            number,
+            read_time(first_match(f"{DATE} {CLOCK}", line), "%Y-%m-%d %H:%M:%S.%f"),
+            line.strip(),
+        )
         for number, line in searchable_lines(log["file_text"])
         if any(hits(keyword, line) for keyword in keywords_of(log))
     ]

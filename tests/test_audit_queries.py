@@ -7,7 +7,7 @@ import pytest
 from runledger.plans.audit import queries
 from tests.support import audit_model as model
 from tests.support.scan_model import state_of
-from tests.support.tables import assert_same_rows, grouped
+from tests.support.tables import assert_same_rows, grouped, rows_of
 
 
 def pending_of(dataset):
@@ -27,7 +27,12 @@ def test_audit_records(spark, dataset):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.session_identity, queries.session_times, queries.session_status, queries.session_row_counts],
+    [
+        queries.session_identity,
+        queries.session_times,
+        queries.session_status,
+        queries.session_row_counts,
+    ],
 )
 def test_one_row_per_session(spark, dataset, query):
     expected = [session.record for session in model.sessions(dataset.logscan_results)]
@@ -93,7 +98,9 @@ def test_mapped_fields(spark, dataset):
     rules = sorted(dataset.field_mappings, key=lambda rule: rule["rule_id"])
 
     def applies(rule, row):
-        return rule["system_type"] is None or rule["system_type"].upper() == (row["system_type"] or "").upper()
+        return rule["system_type"] is None or rule["system_type"].upper() == (
+            row["system_type"] or ""
+        ).upper()
 
     candidates = [
         {**rule, "logscan_id": session.id, "field_value": value, "first_line": row["line_number"]}
@@ -105,7 +112,9 @@ def test_mapped_fields(spark, dataset):
     ]
     chosen = [
         candidate
-        for (*_, keep_all), group in grouped(candidates, "logscan_id", "field_name", "keep_all").items()
+        for (*_, keep_all), group in grouped(
+            candidates, "logscan_id", "field_name", "keep_all"
+        ).items()
         for candidate in (group if keep_all else group[:1])
     ]
     expected = [
@@ -120,10 +129,10 @@ def test_one_batch(spark, dataset):
     newest = max(session.newest_scan for session in batch if session.has_content)
     expected = []
     for session in batch:
-        if session.has_content:
-            outcome, record = "already_audited" if session.id in stored else "inserted", session.record
-        else:
-            outcome, record = "blank", dict.fromkeys(session.record)
+        outcome = "already_audited" if session.id in stored else "inserted"
+        record = session.record
+        if not session.has_content:
+            outcome, record = "blank", dict.fromkeys(record)
         report = {"logscan_id": session.id, "outcome": outcome, "new_watermark": f"{newest:%F %T}"}
         expected.append({**stored.get(session.id, record), **report})
     assert_same_rows(queries.audit_load_batch(spark, dataset.path), expected)
@@ -149,3 +158,16 @@ def test_merge_keeps_filled_values(spark, dataset):
     assert_same_rows(merged, list(table.values()), ignore=["lastupdated"])
     unchanged = [record for record in table.values() if record["merge_action"] == "unchanged"]
     assert_same_rows(merged.where("merge_action = 'unchanged'"), unchanged)
+
+
+def test_stale_fields(spark, dataset):
+    stored = by_id(dataset.audit_records)
+    expected = [
+        {**fresh, "field": name, "stored_value": value, "fresh_value": fresh[name]}
+        for fresh in model.audit_records(dataset.logscan_results)
+        for name, value in stored.get(fresh["logscan_id"], {}).items()
+        if fresh.get(name, value) != value
+    ]
+    stale = rows_of(queries.stale_audit_fields(spark, dataset.path))
+    assert_same_rows(stale, expected, ignore=["stored_value", "fresh_value"])
+    assert_same_rows(*(grouped(rows, "field")["source_name"] for rows in (stale, expected)))

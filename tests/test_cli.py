@@ -28,12 +28,21 @@ Output Rows [8], Affected Rows [8], Applied Rows [7], Rejected Rows [1]
 
 def test_from_logs_to_reports(spark, tmp_path, capsys):
     def runledger(*words, **locations):
-        main([*map(str, words), *(f"--{name}={tmp_path / path}" for name, path in locations.items())], spark)
+        main(
+            [
+                *map(str, words),
+                *(f"--{name}={tmp_path / path}" for name, path in locations.items()),
+            ],
+            spark,
+        )
         return capsys.readouterr().out
 
     write_log(tmp_path, "logs/load.log", LOAD_LOG)
     keywords = "run id,task name,definition:,summary,table:,rows,warning,error,session"
-    write_config(tmp_path / "config.json", [{"system_type": "ETL", "key_words": keywords, "log_file_path": "logs"}])
+    write_config(
+        tmp_path / "config.json",
+        [{"system_type": "ETL", "key_words": keywords, "log_file_path": "logs"}],
+    )
     (tmp_path / "marks.json").write_text(json.dumps({"ETL": "2020-01-01 00:00:00", "OLD": None}))
     (tmp_path / "mark.txt").write_text("2020-01-01 00:00:00\n")
     tables = {"results": "data/logscan_results.parquet", "audit": "data/audit_records.parquet"}
@@ -43,7 +52,9 @@ def test_from_logs_to_reports(spark, tmp_path, capsys):
     assert WatermarkStore(spark, str(tmp_path / "state")).read().count() == 3
 
     for stored in (8, 0):
-        output = runledger("run", f"--log-root={tmp_path}", config="config.json", state="state", **tables)
+        output = runledger(
+            "run", f"--log-root={tmp_path}", config="config.json", state="state", **tables
+        )
         assert f"stored lines: {stored}" in output
     [record] = rows_of(AuditTable(spark, str(tmp_path / tables["audit"])).read())
     assert record.items() >= {
@@ -69,8 +80,26 @@ def test_from_logs_to_reports(spark, tmp_path, capsys):
 
 def test_export_survives_any_mix_of_special_characters(spark, tmp_path):
     random = Random(2)
-    specials = ['"', '"', "\\", ",", "\n", "\r", " ", "\t", "\0", "#", "'", "\ufeff", "\x85", "é", "null"]
-    names = {f"r{n}": "".join(random.choices(specials, k=random.randint(1, 6))) for n in range(3000)}
+    specials = [
+        '"',
+        '"',
+        "\\",
+        ",",
+        "\n",
+        "\r",
+        " ",
+        "\t",
+        "\0",
+        "#",
+        "'",
+        "\ufeff",
+        "\x85",
+        "é",
+        "null",
+    ]
+    names = {
+        f"r{n}": "".join(random.choices(specials, k=random.randint(1, 6))) for n in range(3000)
+    }
     rows = [run(name, task_name=task, errors=[task]) for name, task in names.items()]
     write_export(frame(spark, rows, schemas.AUDIT), str(tmp_path / "export"))
     exported = rows_of(read_export(spark, str(tmp_path / "export")))

@@ -57,7 +57,9 @@ def test_record_covers_rows_from_before_the_watermark_and_never_changes(loader):
     assert statuses(loader) == [("a", "Failed")]
 
     add_lines(loader, stored_line("a", 3, "session completed", NEXT_DAY + timedelta(hours=1)))
-    assert rows_of(loader.load_batch().outcomes) == [{"logscan_id": "a", "outcome": "already_audited"}]
+    assert rows_of(loader.load_batch().outcomes) == [
+        {"logscan_id": "a", "outcome": "already_audited"}
+    ]
     assert statuses(loader) == [("a", "Failed")]
     assert dict(loader.watermarks.read().collect()) == {
         AUDIT_ENTRY: "2024-10-02 01:00:00",
@@ -65,7 +67,10 @@ def test_record_covers_rows_from_before_the_watermark_and_never_changes(loader):
     }
 
     fresh = audit_lines(loader.results.read())
-    assert dict(merge_keep_filled(loader.audit, fresh).collect()) == {"a": "updated", "old": "inserted"}
+    assert dict(merge_keep_filled(loader.audit, fresh).collect()) == {
+        "a": "updated",
+        "old": "inserted",
+    }
     assert merge_keep_filled(loader.audit, fresh).isEmpty()
     assert statuses(loader) == [("a", "Success"), ("old", "Success")]
 

@@ -20,7 +20,9 @@ CUTOFF = datetime(2024, 10, 4)
 
 
 def with_system(rows):
-    return [{**row, "system_type": row["system_type"] and row["system_type"].upper()} for row in rows]
+    return [
+        {**row, "system_type": row["system_type"] and row["system_type"].upper()} for row in rows
+    ]
 
 
 def timed_runs(dataset):
@@ -35,7 +37,9 @@ def test_system_is_recognised(spark, large_sample):
     scored = rows_of(queries.learn_system_type(spark, large_sample.path))
     labelled = [row for row in scored if row["actual_system"]]
     commonest = max(Counter(row["actual_system"] for row in labelled).values()) / len(labelled)
-    assert fmean(row["actual_system"] == row["predicted_system"] for row in labelled) > commonest + 0.25
+    assert fmean(
+        row["actual_system"] == row["predicted_system"] for row in labelled
+    ) > commonest + 0.25
     assert all(row["predicted_system"] for row in scored)
 
 
@@ -50,14 +54,20 @@ def test_durations_are_foreseen(spark, large_sample):
     earlier = [row for row in timed_runs(large_sample) if row["session_end_ts"] < CUTOFF]
     usual = median(row["seconds"] for row in earlier if row["run_status_code"] != 3)
     scored = rows_of(queries.predict_run_duration(spark, large_sample.path))
-    error = fmean(abs(log1p(row["predicted_seconds"]) - log1p(row["run_seconds"])) for row in scored)
+    error = fmean(
+        abs(log1p(row["predicted_seconds"]) - log1p(row["run_seconds"])) for row in scored
+    )
     assert error < 0.5 * fmean(abs(log1p(usual) - log1p(row["run_seconds"])) for row in scored)
 
 
 def test_every_odd_run_gets_a_forecast(spark, awkward_data):
-    later = [row for row in awkward_data.audit_records if (row["session_start_ts"] or START) >= CUTOFF]
+    later = [
+        row for row in awkward_data.audit_records if (row["session_start_ts"] or START) >= CUTOFF
+    ]
     chances = rows_of(queries.predict_run_failure(spark, awkward_data.path))
-    assert sorted(row["logscan_id"] for row in chances) == sorted(row["logscan_id"] for row in later)
+    assert sorted(row["logscan_id"] for row in chances) == sorted(
+        row["logscan_id"] for row in later
+    )
     assert all(0 <= row["failure_probability"] <= 1 for row in chances)
     durations = rows_of(queries.predict_run_duration(spark, awkward_data.path))
     assert all(0 <= row["predicted_seconds"] < 1e11 for row in durations)
@@ -67,7 +77,9 @@ def test_every_odd_run_gets_a_forecast(spark, awkward_data):
 @pytest.mark.parametrize("history", [0, 1, 3])
 def test_forecast_from_hardly_any_history(spark, tmp_path, forecast, history):
     rows = [run(f"r{day}", START + timedelta(days=day)) for day in [*range(history), 9]]
-    [scored] = forecast(frame(spark, rows, schemas.AUDIT), CUTOFF, str(tmp_path / "model")).collect()
+    [scored] = (
+        forecast(frame(spark, rows, schemas.AUDIT), CUTOFF, str(tmp_path / "model")).collect()
+    )
     assert 0 <= scored[-1] <= 61
 
 
@@ -81,21 +93,28 @@ def test_features_ignore_what_had_not_ended(spark, examples):
             run("just ended", start - timedelta(seconds=seconds), seconds, failed, **alike),
             run("subject", start, seconds, **alike),
         ]
-        return examples(frame(spark, rows, schemas.AUDIT)).where("logscan_id = 'subject'").first()["features"]
+        return examples(frame(spark, rows, schemas.AUDIT)).where(
+            "logscan_id = 'subject'"
+        ).first()["features"]
 
     assert features(5, False) == features(900, True)
 
 
 def test_errors_with_one_cause_form_one_family(spark):
     families = [
-        ["duplicate key on a_1, column b_id", "10:00:00.000 ERROR: duplicate key on c_2, column d_id (deferred check)"],
+        [
+            "duplicate key on a_1, column b_id",
+            "10:00:00.000 ERROR: duplicate key on c_2, column d_id (deferred check)",
+        ],
         ["queue birch is full, 7 messages lost", "queue kelp is full, 12 messages lost"],
         ["connection to db1.example.invalid refused", "Connection to mq.example.invalid refused"],
         ["connection to db1.example.invalid timed out"],
         ["列"],
     ]
     rows = [run(f"r{number}", errors=messages) for number, messages in enumerate(families)]
-    found = grouped(rows_of(error_families.error_families(frame(spark, rows, schemas.AUDIT))), "family")
+    found = grouped(
+        rows_of(error_families.error_families(frame(spark, rows, schemas.AUDIT))), "family"
+    )
     assert {family: len(members) for family, members in found.items()} == {
         "duplicate key on <*>, column <*>": 2,
         "queue birch is full, <*> messages lost": 2,
@@ -108,15 +127,19 @@ def test_errors_with_one_cause_form_one_family(spark):
 def test_templates_and_their_proposals(spark):
     pools = "amber birch cobalt dune ember fjord".split()
     texts = {
-        "new/a.log": "".join(f"[2024-10-01 10:00:0{n}.000] Pool {p} (size: {n})\r\n" for n, p in enumerate(pools)),
+        "new/a.log": "".join(
+            f"[2024-10-01 10:00:0{n}.000] Pool {p} (size: {n})\r\n" for n, p in enumerate(pools)
+        ),
         "new/b.log": "\x1b[0m10:00:00  Pool amber (size: 9)\n\nHalt",
         "new/c.csv": 'level,message\nINFO,"Loaded t_1"\nINFO,Loaded t_2\n',
         "new/d.json": '{"message": "Loaded t_3"}',
         "new/unreadable.log": None,
     }
-    files = frame(spark, [{"file_path": p, "file_text": t} for p, t in texts.items()], schemas.LOG_FILES)
+    files = frame(
+        spark, [{"file_path": p, "file_text": t} for p, t in texts.items()], schemas.LOG_FILES
+    )
     mined = {row["template"]: row for row in rows_of(templates.mine_templates(files))}
-    assert {template: (row["lines"], row["files"], row["slots"]) for template, row in mined.items()} == {
+    assert {name: (row["lines"], row["files"], row["slots"]) for name, row in mined.items()} == {
         "pool <*> (size: <*>)": (7, 2, 2),
         "halt": (1, 1, 0),
         '"level": "info"': (2, 1, 0),
@@ -129,7 +152,11 @@ def test_templates_and_their_proposals(spark):
 def test_unusual_sessions_rank_first(spark):
     usual = ["start job_1", "read 5 rows", "wrote 5 rows", "done"]
     sessions = {f"usual{number}": usual for number in range(30)}
-    odd = {"cut off": usual[:2], "stray line": [*usual[:2], "disk nearly full", *usual[2:]], "reversed": usual[::-1]}
+    odd = {
+        "cut off": usual[:2],
+        "stray line": [*usual[:2], "disk nearly full", *usual[2:]],
+        "reversed": usual[::-1],
+    }
     lines = [
         stored_line(name, number, text)
         for name, texts in (sessions | odd | {"blank": [None, " "]}).items()
@@ -142,26 +169,43 @@ def test_unusual_sessions_rank_first(spark):
 
 
 def test_distinct_estimates(spark, dataset):
-    lines = [{**row, "scan_day": row["scan_timestamp"].date()} for row in with_system(dataset.logscan_results)]
-    groups = grouped(lines + [{**row, "scan_day": None} for row in lines], "system_type", "scan_day")
+    lines = [
+        {**row, "scan_day": row["scan_timestamp"].date()}
+        for row in with_system(dataset.logscan_results)
+    ]
+    groups = grouped(
+        lines + [{**row, "scan_day": None} for row in lines], "system_type", "scan_day"
+    )
     estimates = rows_of(approx_daily_distincts(spark, dataset.path))
     assert len(estimates) == len(groups)
     for estimate in estimates:
         rows = groups[estimate["system_type"], estimate["scan_day"]]
         assert estimate["row_count"] == len(rows)
-        for name, source in [("sessions", "id"), ("files", "file_name"), ("distinct_lines", "matching_line")]:
-            assert estimate[name] == pytest.approx(len({r[source] for r in rows} - {None}), rel=0.05, abs=2)
+        for name, source in [
+            ("sessions", "id"),
+            ("files", "file_name"),
+            ("distinct_lines", "matching_line"),
+        ]:
+            assert estimate[name] == pytest.approx(
+                len({r[source] for r in rows} - {None}), rel=0.05, abs=2
+            )
 
 
 def test_duration_quantiles(spark, dataset):
     def monday(row):
         return row["session_start_ts"].date() - timedelta(days=row["session_start_ts"].weekday())
 
-    groups = grouped(({**row, "week_start": monday(row)} for row in timed_runs(dataset)), "system_type", "week_start")
+    groups = grouped(
+        ({**row, "week_start": monday(row)} for row in timed_runs(dataset)),
+        "system_type",
+        "week_start",
+    )
     estimates = rows_of(approx_duration_quantiles(spark, dataset.path))
     assert len(estimates) == len(groups)
     for estimate in estimates:
-        seconds = sorted(row["seconds"] for row in groups[estimate["system_type"], estimate["week_start"]])
+        seconds = sorted(
+            row["seconds"] for row in groups[estimate["system_type"], estimate["week_start"]]
+        )
         assert estimate["runs"] == len(seconds)
         for percent in (50, 90, 99):
             low, high = ((percent + slack) / 100 * len(seconds) for slack in (-0.5, 0.5))
@@ -185,7 +229,9 @@ def test_new_errors_find_their_known_relatives(spark, dataset):
             (known if is_known else later).add(re.sub("[0-9]+", "#", untimed))
 
     def similarity(one, other):
-        return len(set(one.split()) & set(other.split())) / (len({*one.split(), *other.split()}) or 1)
+        return len(set(one.split()) & set(other.split())) / (
+            len({*one.split(), *other.split()}) or 1
+        )
 
     matches = match_known_errors(spark, dataset.path).collect()
     possible = [new for new in later - known if any(similarity(new, old) >= 0.7 for old in known)]

@@ -46,7 +46,10 @@ def test_running_equals_a_window(skewed, by_range, inclusive):
         sliced, ["key"], ["id"], sums={"total": value}, latest={"last": value}, inclusive=inclusive
     )
     window = Window.partitionBy("key").orderBy("id").rowsBetween(-1000, 0 if inclusive else -1)
-    expected = {"total": F.zeroifnull(F.sum(value).over(window)), "last": F.last(value, True).over(window)}
+    expected = {
+        "total": F.zeroifnull(F.sum(value).over(window)),
+        "last": F.last(value, True).over(window),
+    }
     assert_same_rows(result, skewed.withColumns(expected))
 
 
@@ -54,14 +57,18 @@ def test_preceding_values_cross_pages(skewed):
     result = ordered.preceding_values(skewed, ["key"], ["id"], "id", 5, "recent", page_size=7)
     window = Window.partitionBy("key").orderBy("id").rowsBetween(-5, -1)
     expected = skewed.withColumn("recent", F.collect_list("id").over(window))
-    assert dict(result.select("id", "recent").collect()) == dict(expected.select("id", "recent").collect())
+    assert dict(result.select("id", "recent").collect()) == dict(
+        expected.select("id", "recent").collect()
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_join(spark, skewed, how):
     left = skewed.withColumn("key", F.expr("nullif(key, 3)"))
     right = spark.range(90).selectExpr("id AS other", "if(id < 60, 5, nullif(id - 60, 4)) AS key")
-    assert_same_rows(salted_join(left, right, ["key"], how, rows_per_salt=10), left.join(right, "key", how))
+    assert_same_rows(
+        salted_join(left, right, ["key"], how, rows_per_salt=10), left.join(right, "key", how)
+    )
 
 
 def test_salted_join_spreads_the_hot_key(spark, skewed):
@@ -98,7 +105,9 @@ def test_csv_records_equal_the_standard_reader_however_cut(spark):
 
 def test_every_probe_with_a_similar_partner_finds_one(spark):
     random = Random(5)
-    sets = {number: set(random.sample("abcdefghijklmn", random.randrange(11))) for number in range(400)}
+    sets = {
+        number: set(random.sample("abcdefghijklmn", random.randrange(11))) for number in range(400)
+    }
     rows = [(str(number), sorted(words), number < 200) for number, words in sets.items()]
     items = spark.createDataFrame(rows, "item string, words array<string>, is_probe boolean")
 
@@ -106,7 +115,9 @@ def test_every_probe_with_a_similar_partner_finds_one(spark):
         return Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]) or 1)
 
     threshold = Fraction(7, 10)
-    found = [(int(a), int(b), value) for a, b, value in similar_partners(items, threshold).collect()]
+    found = [
+        (int(a), int(b), value) for a, b, value in similar_partners(items, threshold).collect()
+    ]
     possible = [a for a in range(200) if any(jaccard(a, b) >= threshold for b in range(200, 400))]
     assert sorted(a for a, _, _ in found) == possible
     assert all(b >= 200 and value == float(jaccard(a, b)) >= 0.7 for a, b, value in found)
@@ -121,7 +132,9 @@ def reachable(edges, start):
 
 
 def components(labelled):
-    return {frozenset(row[1]) for row in labelled.groupBy("label").agg(F.collect_list("node")).collect()}
+    return {
+        frozenset(row[1]) for row in labelled.groupBy("label").agg(F.collect_list("node")).collect()
+    }
 
 
 def test_cycles_and_depths_do_not_depend_on_memory(spark, settings):
@@ -137,7 +150,9 @@ def test_cycles_and_depths_do_not_depend_on_memory(spark, settings):
     depths = {node: 0 for edge in forward for node in edge}
     for source, target in forward:
         depths[target] = max(depths[target], depths[source] + 1)
-    assert dict(graph.longest_depths(small_table(spark, forward, EDGES), memory=1).collect()) == depths
+    assert (
+        dict(graph.longest_depths(small_table(spark, forward, EDGES), memory=1).collect()) == depths
+    )
 
 
 def test_long_chain_takes_few_passes(spark, settings):
@@ -149,8 +164,12 @@ def test_long_chain_takes_few_passes(spark, settings):
 
     with mock.patch.object(graph, "materialize", wraps=graph.materialize) as passes:
         hops = graph.shortest_hops(chain)
-        assert hops.count() == hops.where("hops = target - source").count() == length * (length + 1) // 2
+        assert hops.count() == hops.where(
+            "hops = target - source"
+        ).count() == length * (length + 1) // 2
         assert components(graph.connected_components(chain)) == {frozenset(depths)}
         assert dict(graph.longest_depths(chain).collect()) == depths
-        assert dict(graph.follow_to_roots(forest).where("root = 0").select("node", "depth").collect()) == depths
+        assert dict(
+            graph.follow_to_roots(forest).where("root = 0").select("node", "depth").collect()
+        ) == depths
     assert passes.call_count < 60

@@ -10,7 +10,8 @@ import pytest
 from runledger.plans.scan import keywords, queries
 from runledger.sources.dataset import read_table
 from tests.support import scan_model as model
-from tests.support.tables import assert_same_rows, grouped
+from tests.support.audit_model import is_error
+from tests.support.tables import Dataset, assert_same_rows, grouped
 
 
 def logs_of(dataset, files=None, csv=None):
@@ -19,7 +20,9 @@ def logs_of(dataset, files=None, csv=None):
 
 
 def new_logs_of(dataset):
-    return model.new_logs(dataset.scan_config, dataset.log_files, model.state_of(dataset.run_watermarks))
+    return model.new_logs(
+        dataset.scan_config, dataset.log_files, model.state_of(dataset.run_watermarks)
+    )
 
 
 def test_flat_scan(spark, dataset):
@@ -33,7 +36,9 @@ def test_csv_scan(spark, dataset):
 
 
 def test_flat_scan_of_blocks(spark, dataset):
-    expected = model.kept_lines(logs_of(dataset, model.joined_blocks(dataset.log_blocks), csv=False))
+    expected = model.kept_lines(
+        logs_of(dataset, model.joined_blocks(dataset.log_blocks), csv=False)
+    )
     assert_same_rows(queries.scan_large_flat_logs(spark, dataset.path), expected)
 
 
@@ -74,7 +79,9 @@ def test_keyword_table(spark, dataset):
         for system in dataset.scan_config
         for keyword, times in Counter(model.keywords_of(system)).items()
     ]
-    assert_same_rows(keywords.keyword_table(read_table(spark, dataset.path, "scan_config")), expected)
+    assert_same_rows(
+        keywords.keyword_table(read_table(spark, dataset.path, "scan_config")), expected
+    )
 
 
 def test_file_verdicts(spark, dataset):
@@ -90,8 +97,12 @@ def test_file_verdicts(spark, dataset):
         return next((reason for reason, applies in reasons.items() if applies), "flat")
 
     pairs = model.pairs(dataset.scan_config, dataset.log_files)
-    strays = {file["file_path"] for file in dataset.log_files} - {pair["file_path"] for pair in pairs}
-    expected = [{**pair, "since_ts": model.since(state, pair), "verdict": verdict(pair)} for pair in pairs]
+    strays = {file["file_path"] for file in dataset.log_files} - {
+        pair["file_path"] for pair in pairs
+    }
+    expected = [
+        {**pair, "since_ts": model.since(state, pair), "verdict": verdict(pair)} for pair in pairs
+    ]
     expected += [
         {"file_path": path, "system_type": None, "since_ts": None, "verdict": "unconfigured"}
         for path in strays
@@ -207,7 +218,10 @@ def test_keyword_hit_counts(spark, dataset):
 
 
 def test_system_detection(spark, dataset):
-    config = {system["system_type"]: set(model.keywords_of(system)) - {""} for system in dataset.scan_config}
+    config = {
+        system["system_type"]: set(model.keywords_of(system)) - {""}
+        for system in dataset.scan_config
+    }
     expected = []
     for file in dataset.log_files:
         lines = [line for _, line in model.searchable_lines(file["file_text"])]
@@ -217,7 +231,9 @@ def test_system_detection(spark, dataset):
         }
         best = max(scores.values())
         leaders = sorted(name for name, score in scores.items() if score == best > 0) or [None]
-        expected.append({**file, "detected_system": leaders[0], "score": best, "tied": len(leaders) > 1})
+        expected.append(
+            {**file, "detected_system": leaders[0], "score": best, "tied": len(leaders) > 1}
+        )
     assert_same_rows(queries.detect_system_type(spark, dataset.path), expected)
 
 
@@ -253,3 +269,28 @@ def test_stack_traces(spark, dataset):
             }
             expected += [{**file, **event}] if event["frames"] else []
     assert_same_rows(queries.stack_trace_events(spark, dataset.path), expected)
+
+
+def test_blind_spots_name_what_the_keywords_lose(spark, tmp_path):
+    texts = [
+        "Run ID: 1\nERROR x\nJob aborted \nidle",
+        "fatal y\r\n==== aborted\rWorker terminated",
+        None,
+    ]
+    dataset = Dataset.write(
+        tmp_path,
+        scan_config=[{"system_type": "A", "key_words": "error,run id", "log_file_path": "a"}],
+        log_files=[{"file_path": f"a/{n}.log", "file_text": text} for n, text in enumerate(texts)],
+    )
+    assert set(map(tuple, queries.keyword_blind_spots(spark, dataset.path).collect())) == {
+        ("A", "run_id", 1, 0, 0, None),
+        ("A", "error", 3, 2, 1, "fatal y"),
+        ("A", "failure_marker", 2, 2, 2, "job aborted"),
+    }
+
+
+def test_error_lines_are_either_kept_or_in_a_blind_spot(spark, dataset):
+    kept = filter(is_error, model.kept_lines(logs_of(dataset, csv=False)))
+    spots = queries.keyword_blind_spots(spark, dataset.path).where("evidence = 'error'")
+    not_lost = Counter(dict(spots.selectExpr("system_type", "lines - lost_lines").collect()))
+    assert not_lost == Counter(line["system_type"] for line in kept)

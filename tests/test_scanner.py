@@ -46,10 +46,16 @@ def test_run_over_awkward_folders(spark, awkward_data, tmp_path, block_bytes):
     assert_same_rows(lines, model.kept_lines(logs), ignore=["id", "scan_timestamp"])
     assert {line["scan_timestamp"] for line in lines} == {report.scanned_at}
     sessions = grouped(lines, "id", "system_type", "file_name")
-    assert len(sessions) == len(grouped(lines, "id")) == len(grouped(lines, "system_type", "file_name"))
+    assert len(sessions) == len(grouped(lines, "id")) == len(
+        grouped(lines, "system_type", "file_name")
+    )
     assert model.state_of(rows_of(watermarks.read())) == model.advanced(before, logs)
     fruitless = {
-        (log["system_type"], "unreadable_file" if log["file_text"] is None else "no_match", log["file_path"])
+        (
+            log["system_type"],
+            "unreadable_file" if log["file_text"] is None else "no_match",
+            log["file_path"],
+        )
         for log in logs
         if not model.kept_lines([log])
     }
@@ -73,7 +79,10 @@ def test_later_runs_read_only_what_changed(spark, scanner, tmp_path):
 
     report = scanner.run(folders)
 
-    assert stored(scanner) == [("a/same.log", 1), *[("b/grows.log", number) for number in (1, 1, 2)]]
+    assert stored(scanner) == [
+        ("a/same.log", 1),
+        *[("b/grows.log", number) for number in (1, 1, 2)],
+    ]
     assert len(grouped(rows_of(scanner.results.read()), "id")) == 3
     assert report.notices.isEmpty()
 
@@ -110,7 +119,10 @@ def test_registered_names_are_never_read_again(spark, tmp_path):
     assert [file["outcome"] for file in rows_of(report.files)] == ["registered"]
     assert report.watermarks == {"B": datetime(2025, 1, 1)}
     assert stored(scanner) == [("a/x.log", 1)]
-    assert sorted(row["file_name"] for row in rows_of(scanner.registry.read())) == ["quiet.log", "x.log"]
+    assert sorted(row["file_name"] for row in rows_of(scanner.registry.read())) == [
+        "quiet.log",
+        "x.log",
+    ]
 
 
 def test_bad_bytes_and_substring_mode(spark, tmp_path):
@@ -119,7 +131,9 @@ def test_bad_bytes_and_substring_mode(spark, tmp_path):
     system = {"log_file_path": str(tmp_path / "a"), "key_words": "a.b", "system_type": "A"}
     config, results = write_config(tmp_path / "config.json", [system]), str(tmp_path / "results")
     run_scan(spark, config, str(tmp_path / "state"), results, use_patterns=False)
-    assert [row["matching_line"] for row in rows_of(ResultsTable(spark, results).read())] == ["a.b �"]
+    assert (
+        [row["matching_line"] for row in rows_of(ResultsTable(spark, results).read())] == ["a.b �"]
+    )
 
 
 @pytest.mark.parametrize("names", [["A", "A"], [None]])

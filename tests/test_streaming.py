@@ -63,9 +63,13 @@ def in_order(rows):
 def test_file_versions_are_scanned_once(spark, replay, awkward_data):
     files, updates = awkward_data.log_files, awkward_data.log_file_updates
     systems = load_systems(frame(spark, awkward_data.scan_config, schemas.SCAN_CONFIG))
-    job = replay(partial(ingest.FileScanStream, systems=systems), [files[:80], files[80:] + updates])
+    job = replay(
+        partial(ingest.FileScanStream, systems=systems), [files[:80], files[80:] + updates]
+    )
     firsts = [copies[0] for copies in grouped(files + updates, "file_path", "modified_at").values()]
-    assert_same_rows(job.result(), scan_model.kept_lines(scan_model.logs(awkward_data.scan_config, firsts)))
+    assert_same_rows(
+        job.result(), scan_model.kept_lines(scan_model.logs(awkward_data.scan_config, firsts))
+    )
 
 
 @pytest.mark.parametrize("crash", [after_storing, between_writes])
@@ -86,10 +90,15 @@ def test_failure_alerts(replay, awkward_data):
         if (row["system_type"] or "").upper() not in audit_model.RECORD_SYSTEMS:
             return audit_model.has(audit_model.FAILURE, row)
         level = (audit_model.json_object(row) or {}).get("level")
-        return isinstance(level, str) and any(w in level.upper() for w in ("ERROR", "EXCEPTION", "FAIL"))
+        return isinstance(level, str) and any(
+            w in level.upper() for w in ("ERROR", "EXCEPTION", "FAIL")
+        )
 
     def first_signals(rows):
-        return {row["id"]: {**row, "logscan_id": row["id"]} for row in in_order(filter(signals, rows))[::-1]}
+        return {
+            row["id"]: {**row, "logscan_id": row["id"]}
+            for row in in_order(filter(signals, rows))[::-1]
+        }
 
     early, late = halves(awkward_data.logscan_results)
     job = replay(monitors.FailureAlertStream, [early, late])
@@ -102,11 +111,16 @@ def test_error_rates(replay, awkward_data):
     for row in awkward_data.logscan_results:
         time, quarter = row["line_timestamp"] or row["scan_timestamp"], timedelta(minutes=15)
         for back in range(4):
-            window = (row["system_type"] and row["system_type"].upper(), time - (time - START) % quarter - back * quarter)
+            window = (
+                row["system_type"] and row["system_type"].upper(),
+                time - (time - START) % quarter - back * quarter,
+            )
             lines[window] += 1
             errors[window] += audit_model.is_error(row)
     job = replay(monitors.ErrorRateStream, halves(awkward_data.logscan_results))
-    expected = Counter((*window, count, errors[window], errors[window] / count) for window, count in lines.items())
+    expected = Counter(
+        (*window, count, errors[window], errors[window] / count) for window, count in lines.items()
+    )
     assert Counter(tuple(row.values()) for row in rows_of(job.result())) == expected
 
 
@@ -146,10 +160,17 @@ def test_unfinished_sessions(replay, awkward_data):
     lines = awkward_data.logscan_results
     deadline = max(row["scan_timestamp"] for row in lines) - timedelta(hours=1)
     expected = [
-        {"logscan_id": session.id, "last_scan": session.newest_scan, "last_line": session.rows[-1]["line_number"]}
+        {
+            "logscan_id": session.id,
+            "last_scan": session.newest_scan,
+            "last_line": session.rows[-1]["line_number"],
+        }
         for session in audit_model.sessions(lines)
         if any(audit_model.has("task name|starting ingestion job", row) for row in session.rows)
-        and not any(audit_model.has(f"{audit_model.SUCCESS}|{audit_model.FAILURE}", row) for row in session.rows)
+        and not any(
+            audit_model.has(f"{audit_model.SUCCESS}|{audit_model.FAILURE}", row)
+            for row in session.rows
+        )
         and session.newest_scan < deadline
     ]
     assert_same_rows(replay(monitors.UnfinishedSessionStream, halves(lines)).result(), expected)
