@@ -11,10 +11,11 @@ from runledger.plans.models import queries as models
 from runledger.plans.reports import queries as reports
 from runledger.plans.results import queries as results
 from runledger.plans.scan import queries as scan
+from runledger.streaming import queries as streams
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (scan, audit, results, reports, lineage, models)
+    for module in (scan, audit, results, reports, lineage, models, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")

@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import schemas
+from runledger.catalog import QUERIES
 from runledger.functions.times import format_moment
 from runledger.plans.audit.backlog import BATCH_SIZE
 from runledger.plans.audit.loader import AuditLoader
 from runledger.plans.audit.merge import merge_keep_filled
 from runledger.plans.audit.records import audit_lines
-from runledger.plans.catalog import QUERIES
 from runledger.plans.end_to_end import scan_and_audit
 from runledger.plans.reports.dashboard import write_export
 from runledger.plans.results.compaction import compact

@@ -1,0 +1,2 @@
+-- uses: placed_statistics
+SELECT * EXCLUDE (place) FROM placed_statistics

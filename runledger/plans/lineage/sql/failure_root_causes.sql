@@ -1,21 +1,7 @@
-WITH RECURSIVE reads AS (
-    SELECT DISTINCT logscan_id, element ->> '$' AS table_name, run_status, session_start_ts
-    FROM audit_records, unnest(json_extract(TRY_CAST(source_name AS JSON), '$[*]')) AS t(element)
-    WHERE json_type(element) = 'VARCHAR' AND table_name <> '' AND session_end_ts >= session_start_ts
-), writes AS (
-    SELECT element ->> '$' AS table_name, session_end_ts AS writer_end_ts,
-           max(logscan_id) AS writer_id, arg_max(run_status_code, logscan_id) AS writer_status
-    FROM audit_records, unnest(json_extract(TRY_CAST(target_name AS JSON), '$[*]')) AS t(element)
-    WHERE json_type(element) = 'VARCHAR' AND session_end_ts >= session_start_ts
-    GROUP BY ALL
-), exposures AS (
-    SELECT logscan_id, reads.table_name, run_status, writer_id, writer_end_ts
-    FROM reads
-    ASOF JOIN writes ON reads.table_name = writes.table_name AND session_start_ts > writer_end_ts
-    WHERE writer_status = 3
-), parents AS (
+-- uses: upstream_failure_exposure
+WITH RECURSIVE parents AS (
     SELECT logscan_id, last(writer_id ORDER BY writer_end_ts, writer_id) AS parent_id
-    FROM audit_records LEFT JOIN exposures USING (logscan_id)
+    FROM audit_records LEFT JOIN upstream_failure_exposure USING (logscan_id)
     WHERE run_status_code = 3
     GROUP BY logscan_id
 ), traced (logscan_id, parent_id, root_id, depth) AS (

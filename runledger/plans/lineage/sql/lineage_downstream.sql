@@ -1,17 +1,11 @@
-WITH RECURSIVE edges AS (
-    SELECT DISTINCT s.element ->> '$' AS source_table, t.element ->> '$' AS target_table
-    FROM audit_records,
-         unnest(json_extract(TRY_CAST(source_name AS JSON), '$[*]')) AS s(element),
-         unnest(json_extract(TRY_CAST(target_name AS JSON), '$[*]')) AS t(element)
-    WHERE json_type(s.element) = 'VARCHAR' AND source_table <> ''
-        AND json_type(t.element) = 'VARCHAR' AND target_table <> ''
-), paths (table_name, downstream_table, hops) USING KEY (table_name, downstream_table) AS (
-    SELECT source_table, target_table, 1 FROM edges
+-- uses: lineage_edges
+WITH RECURSIVE paths (table_name, downstream_table, hops) USING KEY (table_name, downstream_table) AS (
+    SELECT source_table, target_table, 1 FROM lineage_edges
     UNION ALL
-    SELECT DISTINCT paths.table_name, edges.target_table, paths.hops + 1
+    SELECT DISTINCT paths.table_name, target_table, paths.hops + 1
     FROM paths
-    JOIN edges ON edges.source_table = paths.downstream_table
+    JOIN lineage_edges ON source_table = paths.downstream_table
     ANTI JOIN recurring.paths AS known
-        ON known.table_name = paths.table_name AND known.downstream_table = edges.target_table
+        ON known.table_name = paths.table_name AND known.downstream_table = target_table
 )
 SELECT * FROM paths WHERE table_name <> downstream_table

@@ -1,12 +1,6 @@
-WITH RECURSIVE edges AS (
-    SELECT DISTINCT s.element ->> '$' AS source_table, t.element ->> '$' AS target_table
-    FROM audit_records,
-         unnest(json_extract(TRY_CAST(source_name AS JSON), '$[*]')) AS s(element),
-         unnest(json_extract(TRY_CAST(target_name AS JSON), '$[*]')) AS t(element)
-    WHERE json_type(s.element) = 'VARCHAR' AND source_table <> ''
-        AND json_type(t.element) = 'VARCHAR' AND target_table <> ''
-), links (near, far) AS (
-    SELECT source_table, target_table FROM edges UNION SELECT target_table, source_table FROM edges
+-- uses: lineage_edges
+WITH RECURSIVE links (near, far) AS (
+    SELECT source_table, target_table FROM lineage_edges UNION SELECT target_table, source_table FROM lineage_edges
 ), joined (table_name, other) AS (
     SELECT DISTINCT near, near FROM links
     UNION

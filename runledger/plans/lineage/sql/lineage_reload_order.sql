@@ -1,16 +1,10 @@
-WITH RECURSIVE edges AS (
-    SELECT DISTINCT s.element ->> '$' AS source_table, t.element ->> '$' AS target_table
-    FROM audit_records,
-         unnest(json_extract(TRY_CAST(source_name AS JSON), '$[*]')) AS s(element),
-         unnest(json_extract(TRY_CAST(target_name AS JSON), '$[*]')) AS t(element)
-    WHERE json_type(s.element) = 'VARCHAR' AND source_table <> ''
-        AND json_type(t.element) = 'VARCHAR' AND target_table <> ''
-), nodes AS (
-    SELECT source_table AS table_name FROM edges UNION SELECT target_table FROM edges
+-- uses: lineage_edges
+WITH RECURSIVE nodes AS (
+    SELECT source_table AS table_name FROM lineage_edges UNION SELECT target_table FROM lineage_edges
 ), reach (origin, reached) AS (
     SELECT table_name, table_name FROM nodes
     UNION
-    SELECT origin, target_table FROM reach JOIN edges ON source_table = reached
+    SELECT origin, target_table FROM reach JOIN lineage_edges ON source_table = reached
 ), units AS (
     SELECT there.origin AS table_name, min(there.reached) AS unit_name, count(*) AS size
     FROM reach AS there
@@ -18,7 +12,7 @@ WITH RECURSIVE edges AS (
     GROUP BY there.origin
 ), unit_edges AS (
     SELECT DISTINCT upstream.unit_name AS earlier, downstream.unit_name AS later
-    FROM edges
+    FROM lineage_edges
     JOIN units AS upstream ON upstream.table_name = source_table
     JOIN units AS downstream ON downstream.table_name = target_table
     WHERE earlier <> later
@@ -30,7 +24,7 @@ WITH RECURSIVE edges AS (
     SELECT unit_name, max(depth) AS wave FROM depths GROUP BY unit_name
 )
 SELECT table_name, unit_name,
-       size > 1 OR table_name IN (SELECT source_table FROM edges WHERE source_table = target_table)
+       size > 1 OR table_name IN (SELECT source_table FROM lineage_edges WHERE source_table = target_table)
            AS in_cycle,
        wave
 FROM units JOIN waves USING (unit_name)

@@ -1,17 +1,9 @@
-WITH signed AS (
-    SELECT DISTINCT logscan_id, run_status_code, coalesce(session_start_ts, lastupdated) AS run_time,
-           regexp_replace(
-               regexp_replace(lower(element ->> '$'), '^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\]? *', ''),
-               '[0-9]+', '#', 'g'
-           ) AS signature
-    FROM audit_records, unnest(json_extract(TRY_CAST(error_message AS JSON), '$[*]')) AS t(element)
-    WHERE json_type(element) = 'VARCHAR' AND signature <> ''
-)
+-- uses: run_signatures
 SELECT signature,
        min(run_time) AS first_seen,
        first(logscan_id ORDER BY run_time, logscan_id) AS first_id,
        count(*) AS runs,
        count(*) FILTER (run_status_code = 3) AS failed_runs
-FROM signed
+FROM run_signatures
 GROUP BY signature
 HAVING first_seen >= TIMESTAMP '2024-10-07 00:00:00'

@@ -1,17 +1,9 @@
-WITH signed AS (
-    SELECT DISTINCT logscan_id, upper(system_type) AS system_type, task_name,
-           regexp_replace(
-               regexp_replace(lower(element ->> '$'), '^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\]? *', ''),
-               '[0-9]+', '#', 'g'
-           ) AS signature
-    FROM audit_records, unnest(json_extract(TRY_CAST(error_message AS JSON), '$[*]')) AS t(element)
-    WHERE json_type(element) = 'VARCHAR' AND signature <> ''
-)
+-- uses: run_signatures
 SELECT system_type,
        CAST(row_number() OVER (PARTITION BY system_type ORDER BY count(*) DESC, signature) AS INTEGER) AS place,
        signature,
        count(*) AS runs,
        count(DISTINCT task_name) AS tasks
-FROM signed
+FROM run_signatures
 GROUP BY system_type, signature
 QUALIFY place <= 20

@@ -1,11 +1,29 @@
-"""The SQL files that state what queries return, in DuckDB's dialect, for tests to compare with."""
+"""The SQL files that state what queries return, in DuckDB's dialect, for tests to compare with.
+
+A file may start with ``-- uses: a, b`` to read the results of its neighbours ``a.sql`` and
+``b.sql`` under those names.
+"""
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 
 def statement_of(query: Callable) -> str | None:
-    """The text of ``sql/<query name>.sql`` beside the query's module, if there is such a file."""
+    """The statement in ``sql/<query name>.sql`` beside the query's module, if there is one."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    if not path.exists():
+        return None
+    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in _with_uses(path).items())
+    return f"WITH {parts}\nSELECT * FROM {path.stem}"
+
+
+def _with_uses(path: Path) -> dict[str, str]:
+    """The text of a file by its name, after those of all files that it builds on."""
+    text = path.read_text(encoding="utf-8")
+    uses = re.match(r"-- uses: (.*)", text)
+    texts = {}
+    for name in uses[1].split(", ") if uses else ():
+        texts |= _with_uses(path.with_stem(name))
+    return texts | {path.stem: text}

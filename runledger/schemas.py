@@ -5,7 +5,6 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -16,7 +15,6 @@ from pyspark.sql.types import (
 
 BOOLEAN = BooleanType()
 DATE = DateType()
-DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
 STRING = StringType()

@@ -23,6 +23,8 @@ from runledger.sources.small_tables import small_table
 cloudpickle.register_pickle_by_value(folder_tasks)
 
 BLOCK_BYTES = 1 << 20
+_TASK_BYTES = 1 << 28
+_OPEN_COST_BYTES = 1 << 16
 
 _FOLDERS = schemas.columns(folder=schemas.STRING, folder_uri=schemas.STRING)
 _LISTING = schemas.columns(
@@ -54,7 +56,10 @@ class LogFolders:
         return {name for name in folders if not folder_tasks.is_folder(self._uri(name))}
 
     def listing(self, folders: Collection[str]) -> DataFrame:
-        """The files directly in the folders, as of now; it stays the same if they change."""
+        """The files directly in the folders, as of now; it stays the same if they change.
+
+        File systems list a folder in one piece, so each folder's names pass through one task.
+        """
         located = small_table(self.spark, [(name, self._uri(name)) for name in folders], _FOLDERS)
         return materialize(located.mapInArrow(folder_tasks.list_files, _LISTING), "listing")
 
@@ -66,8 +71,9 @@ class LogFolders:
         """
         last_block = F.expr(f"greatest(size - 1, 0) div {self.block_bytes}")
         ranges = files.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
-        # A fixed task count: these rows are tiny, and adaptive execution would merge them all.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # These rows are tiny, so Spark cannot tell from them how many tasks the reading deserves.
+        total_bytes = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
         texts = ranges.repartition(tasks, "file_path", "block_no").mapInArrow(
             partial(folder_tasks.read_blocks, block_bytes=self.block_bytes, errors=self.errors),
             StructType([*ranges.schema, StructField("block_text", schemas.STRING)]),

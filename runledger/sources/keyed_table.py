@@ -27,7 +27,7 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table with a key, for one writer per key at a time. Null is a key like any other.
+    """A stored table with a key, for one writer at a time. Null is a key like any other.
 
     After ``snapshot_every`` commits the whole table is written anew, which bounds the number of
     folders that a reader merges.

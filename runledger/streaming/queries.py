@@ -1,7 +1,7 @@
-"""Streaming queries: a table is cut into two deliveries, and the job is stopped between them.
+"""Replaying the tables of a dataset folder through the streaming jobs, into scratch tables.
 
-Every row is delivered. The cut is by a hash of the row, so sessions span both deliveries and
-their lines come out of order. The second run is a new job object that has only the checkpoint.
+A replay shows what a job would have reported on past data before it is put to live use. The input
+comes in two deliveries, out of order, and the job stops and resumes from its checkpoint in between.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,59 +18,60 @@ from runledger.streaming.job import StreamJob
 
 
 def stream_scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """log_files and then log_file_updates, through the file scan stream."""
+    """The kept lines of every file version, as the files and then their updates arrive."""
     systems = load_systems(read_table(spark, data_dir, "scan_config"))
     deliveries = [read_table(spark, data_dir, name) for name in ("log_files", "log_file_updates")]
     return _replay(spark, partial(ingest.FileScanStream, systems=systems), deliveries)
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """logscan_results through the unique line stream."""
+    """The earliest copy of each stored line, however often and late copies arrive."""
     return _replay(spark, ingest.UniqueLineStream, _halves(spark, data_dir))
 
 
 def stream_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """logscan_results through the session audit stream."""
+    """The audit records, kept current while each session's lines arrive."""
     return _replay(spark, audit.SessionAuditStream, _halves(spark, data_dir))
 
 
 def stream_task_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """audit_records through the task board stream."""
+    """Each task's latest status and its failures since the last success, as runs are audited."""
     return _replay(spark, audit.TaskBoardStream, _halves(spark, data_dir, "audit_records"))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """logscan_results through the failure alert stream."""
+    """The sessions that raise an alert, each with the first line that shows its failure."""
     return _replay(spark, monitors.FailureAlertStream, _halves(spark, data_dir))
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """logscan_results through the error rate stream."""
+    """Each system's share of error lines over a sliding hour."""
     return _replay(spark, monitors.ErrorRateStream, _halves(spark, data_dir))
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """logscan_results through the error burst stream."""
+    """Each session's bursts of error lines, so that one incident gives one notice."""
     return _replay(spark, monitors.ErrorBurstStream, _halves(spark, data_dir))
 
 
 def stream_unfinished_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """logscan_results through the unfinished session stream."""
+    """The sessions that began but fell silent without an end marker."""
     return _replay(spark, monitors.UnfinishedSessionStream, _halves(spark, data_dir))
 
 
 def _halves(spark: SparkSession, data_dir: str, table: str = "logscan_results") -> list[DataFrame]:
+    """All rows of a table, dealt into two deliveries by their hash."""
     rows = read_table(spark, data_dir, table)
     comes_first = F.xxhash64(*rows.columns) < 0
     return [rows.where(comes_first), rows.where(~comes_first)]
 
 
 def _replay(
-    spark: SparkSession, new_job: Callable[..., StreamJob], deliveries: Sequence[DataFrame]
+    spark: SparkSession, job_class: Callable[..., StreamJob], deliveries: Sequence[DataFrame]
 ) -> DataFrame:
-    work = scratch_folder(spark, "stream")
-    start_job = partial(new_job, spark, f"{work}/output", f"{work}/checkpoint")
+    work = scratch_folder(spark, "replay")
+    new_job = partial(job_class, spark, f"{work}/output", f"{work}/checkpoint")
     for number, delivery in enumerate(deliveries):
         delivery.write.parquet(f"{work}/inbox/delivery-{number}")
-        start_job().catch_up(f"{work}/inbox")
-    return start_job().result()
+        new_job().catch_up(f"{work}/inbox")
+    return new_job().result()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from runledger.plans.catalog import QUERIES
+from runledger.catalog import QUERIES
 from runledger.plans.statements import statement_of
 from tests.support.tables import assert_same_rows
 

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from runledger import schemas
 from runledger.sources.config import load_systems
 from runledger.sources.keyed_table import KeyedTable
-from runledger.streaming import audit, ingest, monitors
+from runledger.streaming import audit, ingest, monitors, queries
 from tests.support import audit_model, scan_model
 from tests.support.builders import START, run, stored_line
 from tests.support.tables import assert_same_rows, frame, grouped, rows_of
@@ -202,3 +202,15 @@ def test_task_board(replay, awkward_data, crash):
             }
         )
     assert_same_rows(replay(audit.TaskBoardStream, halves(records), crash).result(), expected)
+
+
+def test_replay_of_files(spark, sample):
+    arrivals = grouped(sample.log_files + sample.log_file_updates, "file_path", "modified_at")
+    logs = scan_model.logs(sample.scan_config, [copies[0] for copies in arrivals.values()])
+    assert_same_rows(queries.stream_scan_files(spark, sample.path), scan_model.kept_lines(logs))
+
+
+def test_replay_of_sessions(spark, sample):
+    expected = audit_model.audit_records(sample.logscan_results)
+    result = queries.stream_session_audit(spark, sample.path)
+    assert_same_rows(result, expected, ignore=["lastupdated"])
