@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from runledger.functions.binding import bind
-from runledger.functions.text import replace
+from runledger.functions.text import contains_any, replace
 
 _SHORT_ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
 _UNPRINTABLE = "[^ -~]"
@@ -37,6 +37,22 @@ def json_array(strings: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(strings, quoted), ", "), F.lit("]"))
 
 
+def strings_object(names: Column, values: Column) -> Column:
+    """A finished object from two arrays; a repeated name keeps its first place and last value."""
+
+    def last_member(name: Column) -> Column:
+        from_end = F.array_position(F.reverse(names), name).cast("int")
+        return member(name, quoted(F.element_at(values, -from_end)))
+
+    def plain_member(name: Column, value: Column) -> Column:
+        return F.concat(F.lit('"'), name, F.lit('": "'), value, F.lit('"'))
+
+    distinct, all_text = F.array_distinct(names), F.concat_ws("", names, values)
+    needs_care = (F.size(distinct) < F.size(names)) | contains_any(all_text, ['"', "\\"])
+    careful, plain = F.transform(distinct, last_member), F.zip_with(names, values, plain_member)
+    return ascii_only(json_object(F.when(needs_care, careful).otherwise(plain)))
+
+
 def ascii_only(json_text: Column) -> Column:
     """Escape all characters outside printable ASCII: short escapes, else lower-case ``\\uXXXX``."""
     return bind(

@@ -64,8 +64,13 @@ def condense(readings: DataFrame) -> DataFrame:
 
 def session_kinds(rows: DataFrame) -> DataFrame:
     """Per session ``id`` of stored rows or readings, whether it is ``structured``."""
+    return rows.groupBy("id").agg(is_structured())
+
+
+def is_structured() -> Column:
+    """The aggregate ``structured``: whether the system of the first row writes JSON records."""
     own_kind = json_records.writes_records(F.col("system_type"))
-    return rows.groupBy("id").agg(F.min_by(own_kind, _position_number()).alias("structured"))
+    return F.min_by(own_kind, _position_number()).alias("structured")
 
 
 def _position_number() -> Column:

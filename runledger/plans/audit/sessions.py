@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from runledger.functions.binding import built_once
 from runledger.functions.flat_lines import SIDES, TABLE_NAME_PATTERNS
-from runledger.functions.json_records import writes_records
 from runledger.functions.times import duration_text, seconds_between
 from runledger.operators.joins import spread_join
-from runledger.plans.audit.readings import position, session_kinds
+from runledger.plans.audit.readings import is_structured, position, session_kinds
 from runledger.schemas import FAILED, FAILED_CODE, NOT_AVAILABLE, SUCCESS, SUCCESS_CODE
 
 MENTION_KINDS = ("error", "warning", *SIDES)
@@ -18,8 +17,7 @@ MENTION_KINDS = ("error", "warning", *SIDES)
 
 def summarize(readings: DataFrame) -> DataFrame:
     """One row per session with its file, identity, times and status, from a single aggregation."""
-    totals = readings.groupBy("id").agg(*_totals())
-    return totals.withColumn("structured", writes_records(F.col("system_type"))).select(_verdicts())
+    return readings.groupBy("id").agg(is_structured(), *_totals()).select(_verdicts())
 
 
 def mentions(readings: DataFrame, kinds: Sequence[str] = MENTION_KINDS) -> DataFrame:

@@ -44,7 +44,7 @@ def keyword_hits(files: DataFrame, systems: Sequence[System]) -> DataFrame:
         hits = [F.when(keyword.hits(line), keyword.text) for keyword in system.keywords]
         return F.array(*hits).cast("array<string>")
 
-    hits = F.array_except(per_system(systems, keywords_hitting), F.array(F.lit(None)))
+    hits = F.array_except(per_system(systems, keywords_hitting, F.array()), F.array(F.lit(None)))
     lines = flat_lines(all_logs(use_all_cores(files, "file_path"), systems))
     per_file = (
         compute_once(lines, hits=hits)

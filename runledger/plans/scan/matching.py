@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.binding import built_once
-from runledger.functions.json_text import ascii_only, json_object, member, quoted
+from runledger.functions.json_text import strings_object
 from runledger.functions.log_times import cells_time, iso_time
 from runledger.functions.text import any_of, trim
 from runledger.functions.times import parse_moment, time_literal
@@ -99,19 +99,22 @@ def fits_header(cells: Column, header: Column) -> Column:
     return (F.size(cells) > 0) & (F.size(cells) == F.size(header))
 
 
-def per_system(systems: Sequence[System], value: Callable[[System], Column]) -> Column:
+def per_system(
+    systems: Sequence[System], value: Callable[[System], Column], default: Column
+) -> Column:
     """Choose an expression by ``system_type``, so that keywords compile once, as constants."""
-    choice = F.when(F.lit(False), value(System("", "", ())))
-    for system in systems:
-        choice = choice.when(F.col("system_type") == system.name, value(system))
-    return choice
+    cases = [F.when(F.col("system_type") == system.name, value(system)) for system in systems]
+    return F.coalesce(*cases, default)
 
 
 @built_once
 def is_hit(systems: tuple[System, ...]) -> Column:
     """Whether one of the keywords of ``system_type`` hits the lower-cased ``line``."""
-    line = F.col("line")
-    return per_system(systems, lambda system: any_of(key.hits(line) for key in system.keywords))
+
+    def any_keyword(system: System) -> Column:
+        return any_of(keyword.hits(F.col("line")) for keyword in system.keywords)
+
+    return per_system(systems, any_keyword, F.lit(False))
 
 
 def _without_separators(lines: DataFrame) -> DataFrame:
@@ -140,18 +143,4 @@ def _json_lines(records: DataFrame) -> DataFrame:
 @built_once
 def _record_columns() -> dict[str, Column]:
     cells, header = F.col("cells"), F.col("header")
-    return {"line_timestamp": cells_time(cells), "matching_line": _json(cells, header)}
-
-
-def _json(cells: Column, header: Column) -> Column:
-    """A record as a JSON object; a repeated name keeps its first place and its last value."""
-
-    def last_value(name: Column) -> Column:
-        return F.element_at(cells, -F.array_position(F.reverse(header), name).cast("int"))
-
-    names = F.array_distinct(header)
-    members = F.when(
-        F.size(names) == F.size(header),
-        F.zip_with(header, cells, lambda name, cell: member(name, quoted(cell))),
-    ).otherwise(F.transform(names, lambda name: member(name, quoted(last_value(name)))))
-    return ascii_only(json_object(members))
+    return {"line_timestamp": cells_time(cells), "matching_line": strings_object(header, cells)}

@@ -46,6 +46,7 @@ def as_if_large(settings):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "3",
         }
     )
 

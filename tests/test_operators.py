@@ -71,7 +71,8 @@ def test_salted_join_equals_a_join(spark, skewed, how):
     )
 
 
-def test_salted_join_spreads_the_hot_key(spark, skewed):
+def test_salted_join_spreads_the_hot_key(spark, skewed, settings):
+    settings({"spark.sql.shuffle.partitions": "8"})
     joined = salted_join(skewed, spark.range(37).toDF("key"), ["key"], rows_per_salt=10)
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < 200
