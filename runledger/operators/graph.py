@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import spread_join
+from runledger.operators.rows import use_all_cores
 from runledger.sources.scratch import materialize
 
-# How many upstream nodes a node remembers at a time. It bounds the state and sets the speed;
-# results are the same for any value from 1 up.
+# How many upstream nodes a node remembers, and how many of those it asks for theirs in each pass.
+# They bound the work per node and set the speed; results are the same for any values from 1 up.
 MEMORY = 32
+SHORTCUTS = 6
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         frontier = newest.where(F.col("hops") == reach).selectExpr("source", "target AS via")
         if frontier.isEmpty():
             break
-        onward = known.withColumnRenamed("source", "via")
+        onward = use_all_cores(known, "target").withColumnRenamed("source", "via")
         longer = (
             spread_join(onward, frontier, ["via"])
             .where("source != target")
@@ -61,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         own, other = (_ticket(name, seed=len(moves)) for name in ("node", "other"))
         move = ends.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("label"))
         moves.append(materialize(move, "moves"))
-        links = materialize(contract(links, moves[-1]), "links")
+        links = materialize(collapse(links, moves[-1]), "links")
 
     labels = nodes_of(edges).withColumn("label", F.col("node"))
     for move in moves:
@@ -132,7 +134,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     return state.drop("arrived")
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels, given a ``label`` for every ``node``."""
     labels = labels.select("node", "label")
     for end in ("source", "target"):
@@ -173,7 +175,7 @@ def _propagate(edges: DataFrame, memory: int) -> DataFrame:
             F.expr("max(length) > max(if(is_news, -1, length)) AS is_news"),
         )
         ranked = longest.withColumn("rank", F.row_number().over(best_first))
-        return materialize(ranked.where(f"rank <= {memory}").drop("rank"), "upstream")
+        return materialize(ranked.where(f"rank <= {memory}"), "upstream")
 
     known = keep_best(
         edges.selectExpr(
@@ -184,10 +186,11 @@ def _propagate(edges: DataFrame, memory: int) -> DataFrame:
         )
     )
     while not known.where("is_news").isEmpty():
-        remembered = known.where("origin != node").selectExpr(
+        remembered = known.where(f"origin != node AND rank <= {SHORTCUTS}").selectExpr(
             "lane", "origin AS source", "node AS target", "length AS weight", "is_news AS new_route"
         )
         routes = edges.withColumn("new_route", F.lit(False)).unionByName(remembered)
+        routes = use_all_cores(routes, "target")
         offers = (
             spread_join(routes, known.withColumnRenamed("node", "source"), ["lane", "source"])
             .where("is_news OR new_route")
@@ -195,5 +198,6 @@ def _propagate(edges: DataFrame, memory: int) -> DataFrame:
                 "lane", "target AS node", "origin", "length + weight AS length", "true AS is_news"
             )
         )
-        known = keep_best(known.withColumn("is_news", F.lit(False)).unionByName(offers))
+        old_news = known.drop("rank").withColumn("is_news", F.lit(False))
+        known = keep_best(old_news.unionByName(offers))
     return known

@@ -69,7 +69,7 @@ def reload_order(audit: DataFrame) -> DataFrame:
     """The wave in which a full reload can load each table; tables on a cycle form one unit."""
     flows = materialize(_flows(audit), "flows")
     units = graph.strong_components(flows)
-    waves = graph.longest_depths(graph.contract(flows, units)).toDF("label", "wave")
+    waves = graph.longest_depths(graph.collapse(flows, units)).toDF("label", "wave")
     self_fed = flows.where("source = target").selectExpr("source AS node", "true AS feeds_itself")
     return (
         spread_join(graph.describe_components(units), waves, ["label"], "left")

@@ -51,7 +51,7 @@ class FailureAlertStream(StreamJob):
         return self.output_table("evidence", _ALERT, ["logscan_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Judge every row by its own system, and keep each session's first signal."""
+        """Read every row by its own system, and keep each session's first signal."""
         line, is_record = F.col("matching_line"), json_records.writes_records(F.col("system_type"))
         level = F.when(is_record, json_records.string_level(trim(line)))
         has_marker = contains_any(F.col("lower"), flat_lines.FAILURE_MARKERS)
