@@ -1,23 +1,65 @@
-"""Every query that runs on a dataset folder, by name."""
+"""The jobs that run on a dataset folder, by name, and the SQL that states what they return."""
 
 import inspect
+import re
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from runledger.plans.audit import queries as audit
-from runledger.plans.lineage import queries as lineage
-from runledger.plans.models import queries as models
-from runledger.plans.reports import queries as reports
-from runledger.plans.results import queries as results
-from runledger.plans.scan import queries as scan
-from runledger.streaming import queries as streams
+from runledger.plans import (
+    audit,
+    audit_loader,
+    error_reports,
+    forecasts,
+    lineage,
+    log_mining,
+    results_upkeep,
+    run_reports,
+    scan,
+    scan_reports,
+)
+from runledger.streaming import ingest, monitors
+
+MODULES = (
+    scan,
+    scan_reports,
+    audit,
+    audit_loader,
+    results_upkeep,
+    run_reports,
+    error_reports,
+    lineage,
+    forecasts,
+    log_mining,
+    ingest,
+    monitors,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (scan, audit, results, reports, lineage, models, streams)
+    for module in MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and inspect.signature(function).return_annotation is DataFrame
+    if "data_dir" in inspect.signature(function).parameters
 }
+
+
+def statement_of(query: Callable) -> str | None:
+    """The DuckDB statement in ``sql/<query name>.sql`` beside the query's module, if there is one.
+
+    A file may start with ``-- uses: a, b`` to read the results of ``a.sql`` and ``b.sql``.
+    """
+
+    def with_uses(path: Path) -> dict[str, str]:
+        text = path.read_text(encoding="utf-8")
+        uses = re.match(r"-- uses: (.*)", text)
+        texts = {}
+        for name in uses[1].split(", ") if uses else ():
+            texts |= with_uses(path.with_stem(name))
+        return texts | {path.stem: text}
+
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    if not path.exists():
+        return None
+    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in with_uses(path).items())
+    return f"WITH {parts}\nSELECT * FROM {path.stem}"

@@ -1,213 +1,155 @@
-"""The command line: one subcommand per job."""
+"""The command line: the scanner, the audit loader, and any job on a dataset folder."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runledger import schemas
 from runledger.catalog import QUERIES
-from runledger.functions.times import format_moment
-from runledger.plans.audit.backlog import BATCH_SIZE
-from runledger.plans.audit.loader import AuditLoader
-from runledger.plans.audit.merge import merge_keep_filled
-from runledger.plans.audit.records import audit_lines
-from runledger.plans.end_to_end import scan_and_audit
-from runledger.plans.reports.dashboard import write_export
-from runledger.plans.results.compaction import compact
-from runledger.plans.scan.registry import Registry
-from runledger.plans.scan.scanner import ScanReport, run_scan
-from runledger.session import build_session
-from runledger.sources.audit_table import AuditTable
-from runledger.sources.config import load_systems, read_scan_config
-from runledger.sources.folders import LogFolders
-from runledger.sources.results_table import ResultsTable
-from runledger.sources.watermarks import WatermarkStore, read_audit_mark_file, read_scan_marks_file
-from runledger.streaming import audit, ingest, monitors
-
-Options = argparse.Namespace
-
-STREAMS = {
-    "scan-files": ingest.FileScanStream,
-    "unique-lines": ingest.UniqueLineStream,
-    "session-audit": audit.SessionAuditStream,
-    "task-board": audit.TaskBoardStream,
-    "failure-alerts": monitors.FailureAlertStream,
-    "error-rates": monitors.ErrorRateStream,
-    "error-bursts": monitors.ErrorBurstStream,
-    "unfinished-sessions": monitors.UnfinishedSessionStream,
-}
-
-_LOCATIONS = {
-    "config": "JSON file that lists the systems",
-    "state": "folder of the watermarks and the scan journal",
-    "results": "folder of the results table",
-    "audit": "folder of the audit table",
-    "data": "dataset folder",
-    "input": "folder in which Parquet files arrive",
-    "output": "folder to write to",
-    "checkpoint": "folder in which the stream keeps its progress",
+from runledger.plans.audit_loader import (
+    AUDIT_ENTRY,
+    BATCH_SIZE,
+    catch_up,
+    load_batch,
+    scan_and_audit,
+)
+from runledger.plans.scan import run_scan
+
+# The command line's session settings. Every job also runs on a session without them.
+SPARK_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even when the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile larger methods; beyond this Spark generates several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One audit run alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Logs compress so well that even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "128k",
+    # The rule sets are hundreds of expressions; recording a call site for each slows planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one subcommand."""
+    """Run one subcommand, on a new Spark session unless one is given."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    options.action(spark or build_session(options.master), options)
-
-
-def _scan(spark: SparkSession, options: Options) -> None:
-    """Scan new log files into the results table."""
-    report = run_scan(
-        spark,
-        options.config,
-        options.state,
-        options.results,
-        store=LogFolders(spark, options.log_root),
-        registry_path=options.registry,
-        start=options.start,
-        end=options.end,
-        use_patterns=not options.substrings_only,
-    )
-    _print_scan(report)
-
-
-def _audit(spark: SparkSession, options: Options) -> None:
-    """Audit the pending sessions of the results table."""
-    loader = AuditLoader(spark, options.results, options.audit, options.state)
-    if options.one_batch:
-        report = loader.load_batch(options.batch_size or BATCH_SIZE)
-        _print_counts(report.outcomes, "outcome")
-        watermark = report.watermark
-    else:
-        watermark = loader.catch_up(options.batch_size)
-    print(f"audited up to {format_moment(watermark)}")
-
-
-def _run(spark: SparkSession, options: Options) -> None:
-    """Scan, then audit."""
-    locations = options.config, options.state, options.results, options.audit
-    _print_scan(scan_and_audit(spark, *locations, LogFolders(spark, options.log_root)))
-
-
-def _merge(spark: SparkSession, options: Options) -> None:
-    """Audit all sessions anew and update stale records, never with blanks."""
-    fresh = audit_lines(ResultsTable(spark, options.results).read())
-    _print_counts(merge_keep_filled(AuditTable(spark, options.audit), fresh), "merge_action")
-
-
-def _compact(spark: SparkSession, options: Options) -> None:
-    """Write a new results table without repeated lines."""
-    lines = ResultsTable(spark, options.results).read()
-    counts = compact(lines, ResultsTable(spark, options.output))
-    before, after = counts.groupBy().sum("rows_before", "rows_after").first()
-    print(f"kept {after or 0} of {before or 0} rows")
-
-
-def _export(spark: SparkSession, options: Options) -> None:
-    """Export the audit table as CSV files for a dashboard tool."""
-    write_export(AuditTable(spark, options.audit).read(), options.output)
-
-
-def _adopt(spark: SparkSession, options: Options) -> None:
-    """Take over watermarks, audit records or processed names from an earlier installation."""
-    source, target = options.source, options.target
-    match options.kind:
-        case "scan-watermarks":
-            WatermarkStore(spark, target).upsert(read_scan_marks_file(spark, source))
-        case "audit-watermark":
-            WatermarkStore(spark, target).upsert(read_audit_mark_file(spark, source))
-        case "audit-records":
-            records = spark.read.schema(schemas.AUDIT).parquet(source)
-            AuditTable(spark, target).insert_absent(records)
-        case "registry":
-            names = spark.read.schema(schemas.REGISTRY).parquet(source)
-            Registry(spark, target).insert_absent(names)
-
-
-def _query(spark: SparkSession, options: Options) -> None:
-    """Run a query or report on a dataset folder."""
-    parameters = dict(setting.split("=", 1) for setting in options.set)
-    numbers = {name: int(value) for name, value in parameters.items() if value.isdecimal()}
-    result = QUERIES[options.name](spark, options.data, **(parameters | numbers))
-    if options.output:
+    if spark is None:
+        builder = SparkSession.builder.appName("runledger").config(map=SPARK_SETTINGS)
+        spark = (builder.master(options.master) if options.master else builder).getOrCreate()
+
+    match options.command:
+        case "scan" | "run":
+            scan_options = {
+                "log_root": options.log_root,
+                "registry_path": options.registry,
+                "start": options.start,
+                "end": options.end,
+                "use_patterns": not options.substrings_only,
+            }
+            paths = [options.config, options.state, options.results]
+            if options.command == "scan":
+                journal = run_scan(spark, *paths, **scan_options)
+            else:
+                journal = scan_and_audit(spark, *paths, options.audit, **scan_options)
+            _print_counts(journal, "outcome")
+            _print_counts(journal, "notice")
+            print(f"stored lines: {journal.agg(F.sum('stored_lines')).first()[0] or 0}")
+
+        case "audit":
+            paths = [options.results, options.audit, options.state]
+            if options.one_batch:
+                outcomes = load_batch(spark, *paths, options.batch_size or BATCH_SIZE)
+                _print_counts(outcomes, "outcome")
+            else:
+                print(f"audited up to {catch_up(spark, *paths, options.batch_size)}")
+
+        case "adopt":
+            document = spark.read.text(options.source, wholetext=True)
+            if options.kind == "scan-watermarks":
+                entries = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+            else:
+                entries = F.create_map(F.lit(AUDIT_ENTRY), "value")
+            watermarks = document.select(
+                F.explode(entries).alias("system_type", "last_run"),
+                F.current_timestamp().alias("stored_at"),
+            )
+            watermarks.write.parquet(f"{options.state}/watermarks", mode="append")
+
+        case "query":
+            _run_query(spark, options)
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Call a job with the given parameters. One that stores no table has its result written."""
+    query = QUERIES[options.name]
+    accepted = inspect.signature(query).parameters
+    parameters = {}
+    for name, _, value in (setting.partition("=") for setting in options.set):
+        kind = accepted[name].annotation if name in accepted else str
+        convert = int if kind in (int, int | None) else float if kind is float else str
+        parameters[name] = convert(value)
+    if options.interval:
+        parameters["trigger"] = {"processingTime": options.interval}
+    if unknown := parameters.keys() - accepted.keys():
+        raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}")
+
+    stores_itself = "output_path" in accepted
+    if stores_itself:
+        parameters.setdefault("output_path", options.output)
+    result = query(spark, options.data, **parameters)
+    if options.output and not stores_itself:
         result.write.parquet(options.output)
     else:
         result.show(truncate=60)
 
 
-def _watch(spark: SparkSession, options: Options) -> None:
-    """Run a streaming job on the files that arrive in a folder."""
-    arguments = [spark, options.output, options.checkpoint]
-    if STREAMS[options.name] is ingest.FileScanStream:
-        if not options.config:
-            raise SystemExit(f"{options.name} needs --config")
-        arguments.append(load_systems(read_scan_config(spark, options.config)))
-    job = STREAMS[options.name](*arguments)
-    job.start(options.input, options.interval, options.max_files).awaitTermination()
-
-
-def _print_scan(report: ScanReport) -> None:
-    _print_counts(report.files, "outcome")
-    _print_counts(report.notices, "notice")
-    print(f"stored lines: {report.files.groupBy().sum('stored_lines').first()[0] or 0}")
-
-
 def _print_counts(rows: DataFrame, label: str) -> None:
-    for value, count in sorted(rows.groupBy(label).count().collect()):
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count()
+    for value, count in sorted(counts.collect()):
         print(f"{value}: {count}")
 
 
 def _parser() -> argparse.ArgumentParser:
+    ledger = argparse.ArgumentParser(add_help=False)
+    ledger.add_argument("--state", required=True, help="folder of the watermarks and the journal")
+    ledger.add_argument("--results", required=True, help="folder of the results table")
+
+    scanning = argparse.ArgumentParser(add_help=False)
+    scanning.add_argument("--config", required=True, help="JSON file that lists the systems")
+    scanning.add_argument("--log-root", default=".", help="base of relative log folders")
+    scanning.add_argument("--registry", help="skip the base names in this table, add the rest")
+    scanning.add_argument("--start", help="keep lines from this time on (YYYY-MM-DD HH:MM:SS)")
+    scanning.add_argument("--end", help="keep lines up to this time")
+    scanning.add_argument("--substrings-only", action="store_true", help="keywords are no patterns")
+
+    auditing = argparse.ArgumentParser(add_help=False)
+    auditing.add_argument("--audit", required=True, help="folder of the audit table")
+
     parser = argparse.ArgumentParser(prog="runledger", description="Scan ETL logs and audit runs.")
     parser.add_argument("--master", help="Spark master, when not started through spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, action: Callable, *locations: str) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(action)
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(action=action)
-        for location in locations:
-            subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        return subparser
-
-    scan = command("scan", _scan, "config", "state", "results")
-    scan.add_argument(
-        "--registry", help="skip files whose base name is in this table, add the rest"
-    )
-    scan.add_argument("--start", help="keep lines from this time on (YYYY-MM-DD HH:MM:SS)")
-    scan.add_argument("--end", help="keep lines up to this time")
-    scan.add_argument("--substrings-only", action="store_true", help="keywords are no patterns")
-
-    load = command("audit", _audit, "results", "audit", "state")
-    load.add_argument("--batch-size", type=int, help="sessions per batch")
-    load.add_argument("--one-batch", action="store_true", help=f"only the oldest ({BATCH_SIZE})")
-
-    run = command("run", _run, "config", "state", "results", "audit")
-    for reader in (scan, run):
-        reader.add_argument("--log-root", default=".", help="base of relative log folders")
-
-    command("merge", _merge, "results", "audit")
-    command("compact", _compact, "results", "output")
-    command("export", _export, "audit", "output")
-
-    adopt = command("adopt", _adopt)
-    kinds = ("scan-watermarks", "audit-watermark", "audit-records", "registry")
-    adopt.add_argument("kind", choices=kinds)
-    adopt.add_argument("source", help="JSON object, text file or Parquet table to read")
-    adopt.add_argument("target", help="state folder, audit table or registry to add to")
-
-    query = command("query", _query, "data")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("scan", parents=[ledger, scanning], help="scan new log files")
+    commands.add_parser("run", parents=[ledger, scanning, auditing], help="scan, then audit")
+
+    audit = commands.add_parser("audit", parents=[ledger, auditing], help="audit pending sessions")
+    audit.add_argument("--batch-size", type=int, help="sessions per batch")
+    audit.add_argument("--one-batch", action="store_true", help=f"only the oldest ({BATCH_SIZE})")
+
+    adopt = commands.add_parser("adopt", help="take over a watermark file that you already have")
+    adopt.add_argument("kind", choices=["scan-watermarks", "audit-watermark"])
+    adopt.add_argument("source", help="JSON object from system to time, or text file with one time")
+    adopt.add_argument("state", help="state folder to add the watermarks to")
+
+    query = commands.add_parser("query", help="run a report, model or stream on a dataset folder")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    query.add_argument("--output", help="write the result here as Parquet, instead of showing it")
+    query.add_argument("--data", required=True, help="dataset folder")
+    query.add_argument("--output", help="folder to write to; a stream resumes from it")
+    query.add_argument("--interval", help="keep a stream running, with a batch every '1 minute'")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-
-    watch = command("watch", _watch, "input", "output", "checkpoint")
-    watch.add_argument("name", choices=STREAMS)
-    watch.add_argument("--config", help=_LOCATIONS["config"])
-    watch.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
-    watch.add_argument("--max-files", type=int, help="input files per batch")
     return parser

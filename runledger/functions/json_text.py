@@ -1,15 +1,15 @@
 """Reading and writing the JSON that the results and audit tables hold as text.
 
 Stored JSON has ``", "`` and ``": "`` as separators and is pure ASCII. ``to_json`` offers neither,
-so it is put together from strings.
+so jobs join :func:`quoted` strings themselves and finish the text with :func:`ascii_only`.
+
+Spark does not share a subexpression between the branches of a condition. Where one is costly, it is
+passed through ``transform`` as a one-element array, which evaluates it once.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runledger.functions.binding import bind
-from runledger.functions.text import contains_any, replace
-
 _SHORT_ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
 _UNPRINTABLE = "[^ -~]"
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
@@ -17,47 +17,28 @@ _PLAIN_ARRAY = rf"\A\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
 
 
 def quoted(text: Column) -> Column:
-    """A string in JSON quotes, for use inside :func:`json_object` or :func:`json_array`."""
-    escaped = replace(replace(text, "\\", "\\\\"), '"', '\\"')
+    """A string in JSON quotes, with its own quotes and backslashes escaped."""
+    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
     return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
-def member(name: Column, value_json: Column) -> Column:
-    """One ``"name": value`` member of an object."""
-    return F.concat(quoted(name), F.lit(": "), value_json)
-
-
-def json_object(members: Column) -> Column:
-    """An object from an array of :func:`member` texts. Finish it with :func:`ascii_only`."""
-    return F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))
-
-
-def json_array(strings: Column) -> Column:
-    """An array of strings as JSON text. Finish it with :func:`ascii_only`."""
-    return F.concat(F.lit("["), F.array_join(F.transform(strings, quoted), ", "), F.lit("]"))
-
-
-def strings_object(names: Column, values: Column) -> Column:
-    """A finished object from two arrays; a repeated name keeps its first place and last value."""
+def ascii_only(json_text: Column) -> Column:
+    """Escape all characters outside printable ASCII: short escapes, else lower-case ``\\uXXXX``."""
 
-    def last_member(name: Column) -> Column:
-        from_end = F.array_position(F.reverse(names), name).cast("int")
-        return member(name, quoted(F.element_at(values, -from_end)))
+    def escape_stretch(stretch: Column) -> Column:
+        code_units = F.lower(F.hex(F.encode(stretch, "UTF-16BE")))
+        escapes = F.regexp_replace(code_units, "....", r"\\u$0")
+        return F.when(stretch.rlike("^" + _UNPRINTABLE), escapes).otherwise(stretch)
 
-    def plain_member(name: Column, value: Column) -> Column:
-        return F.concat(F.lit('"'), name, F.lit('": "'), value, F.lit('"'))
+    def escape(text: Column) -> Column:
+        shortened = text
+        for character, short_escape in _SHORT_ESCAPES.items():
+            shortened = F.replace(shortened, F.lit(character), F.lit(short_escape))
+        stretches = F.regexp_extract_all(shortened, F.lit(f"[ -~]+|{_UNPRINTABLE}+"), 0)
+        escaped = F.array_join(F.transform(stretches, escape_stretch), "")
+        return F.when(text.rlike(_UNPRINTABLE), escaped).otherwise(text)
 
-    distinct, all_text = F.array_distinct(names), F.concat_ws("", names, values)
-    needs_care = (F.size(distinct) < F.size(names)) | contains_any(all_text, ['"', "\\"])
-    careful, plain = F.transform(distinct, last_member), F.zip_with(names, values, plain_member)
-    return ascii_only(json_object(F.when(needs_care, careful).otherwise(plain)))
-
-
-def ascii_only(json_text: Column) -> Column:
-    """Escape all characters outside printable ASCII: short escapes, else lower-case ``\\uXXXX``."""
-    return bind(
-        json_text, lambda text: F.when(text.rlike(_UNPRINTABLE), _escaped(text)).otherwise(text)
-    )
+    return F.transform(F.array(json_text), escape)[0]
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
@@ -77,36 +58,14 @@ def parse_whole(text: Column, data_type: str) -> Column:
         whole = read["reached_end"] & read["corrupt"].isNull() & (F.size(read["values"]) == 1)
         return F.when(whole, read["values"][0])
 
-    return bind(parsed, value_if_whole)
-
-
-def variant_string(value: Column) -> Column:
-    """The string that a parsed JSON value holds; null for values of any other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.transform(F.array(parsed), value_if_whole)[0]
 
 
 def array_strings(text: Column) -> Column:
     """The strings of a JSON array, in order. Other elements and other text give none."""
     elements = F.when(text.contains('"'), parse_whole(text, "array<variant>"))
-    parsed = F.coalesce(F.array_compact(F.transform(elements, variant_string)), F.array())
+    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
+    parsed = F.coalesce(strings.cast("array<string>"), F.array())
     # Most arrays hold plain names, which can be cut out several times faster than they are parsed.
     cut_out = F.regexp_extract_all(text, F.lit('"([^"]*+)"'), 1)
     return F.when(text.rlike(_PLAIN_ARRAY), cut_out).otherwise(parsed)
-
-
-def object_members(text: Column) -> Column:
-    """The ``key`` and parsed ``value`` of each member of a JSON object; null for other text."""
-    return F.map_entries(F.when(text.contains('"'), parse_whole(text, "map<string, variant>")))
-
-
-def _escaped(text: Column) -> Column:
-    for character, escape in _SHORT_ESCAPES.items():
-        text = replace(text, character, escape)
-
-    def escape_stretch(stretch: Column) -> Column:
-        code_units = F.lower(F.hex(F.encode(stretch, "UTF-16BE")))
-        escapes = F.regexp_replace(code_units, "....", r"\\u$0")
-        return F.when(stretch.rlike("^" + _UNPRINTABLE), escapes).otherwise(stretch)
-
-    stretches = F.regexp_extract_all(text, F.lit(f"[ -~]+|{_UNPRINTABLE}+"), 0)
-    return F.array_join(F.transform(stretches, escape_stretch), "")

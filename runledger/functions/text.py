@@ -1,28 +1,57 @@
-"""Unicode-aware trimming, matching and line splitting."""
+"""Text patterns and column expressions that scans, audits and mining jobs have in common."""
 
+import re
+import warnings
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property; Spark's own trim knows only the space.
+# The characters with the Unicode White_Space property, for btrim; Spark's trim knows only the space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Java flags: character classes follow Unicode, and only LF stops a dot or satisfies ``$``.
-_FLAGS = "(?dU)"
-
-
-def trim(text: Column) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def has_content(text: Column) -> Column:
-    """Whether the text holds anything but white space; false for null."""
-    return F.coalesce(matches(text, r"\S"), F.lit(False))
+# Pattern flags: character classes follow Unicode, and only LF stops a dot or satisfies "$".
+UNICODE = "(?dU)"
+
+# One line of a text. It ends at LF, CRLF or CR, and a final line end starts no new line.
+LINE = r"(?!\z)([^\r\n]*+)\r?\n?"
+
+# The folder of a path: everything before its last slash.
+FOLDER = r"(?s)\A(.*)/"
+
+# A terminal colour code.
+COLOUR_CODE = r"\x1B\[[0-?]*[ -/]*[@-~]"
+
+# The parts of a logged time. ISO text that sorts before FIRST_YEAR is empty or in the year 0.
+DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+MILLI_CLOCK = CLOCK + r"\.[0-9]{3}"
+FIRST_YEAR = "0001"
+
+# Stands for a value that a tool fills into the fixed wording of a line.
+SLOT = "<*>"
+
+# A value is a word with a digit or underscore in it, or words joined as in a host, path or address.
+_VALUE = r"(?U)(?<!\w)\p{L}*+(?:[\d_]|(?=(?:[.@/\\]|:[/\\]++)\w))\w*+(?:[-+.:@/\\]++\w++)*+"
+_VALUE_LIST = r"<\*>(?:[ ,]++<\*>)++"
+_LEADING_TIME = r"\A\s*+\[?(?:[\w-]++ |[\d-]++T)?\d\d:\d\d:\d\d[^\s\]]*+\]?"
+
+# The places where Perl-style patterns and the JVM's dialect differ.
+_DIALECT_TOKEN = re.compile(
+    r"""
+      (?P<end_of_text>\\Z)
+    | (?P<unchanged>\\.|\{\d+(?:,\d*)?\})
+    | (?P<at_most>\{,\d+\})
+    | (?P<brace>\{)
+    | (?P<named_group>\(\?P<\w+>)
+    | \[(?P<class_body>\^?\]?(?:\\.|[^\]\\])*)\]
+    """,
+    re.VERBOSE | re.DOTALL,
+)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -34,57 +63,48 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
-def contains_any(text: Column, phrases: Iterable[str]) -> Column:
-    """Whether one of the phrases is a substring of the text."""
-    return any_of(text.contains(phrase) for phrase in phrases)
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the pattern matches anywhere in the text."""
-    return text.rlike(_FLAGS + pattern)
-
-
 def capture(text: Column, pattern: str) -> Column:
-    """The trimmed first group of the leftmost match: null without a match, '' if it is empty."""
-    return F.when(matches(text, pattern), trim(F.regexp_extract(text, _FLAGS + pattern, 1)))
-
-
-def remove(text: Column, pattern: str) -> Column:
-    """The text less every match of the pattern."""
-    return F.regexp_replace(text, _FLAGS + pattern, "")
-
-
-def replace(text: Column, old: str, new: str) -> Column:
-    """The text with every occurrence of the literal ``old`` replaced."""
-    return F.replace(text, F.lit(old), F.lit(new))
-
-
-def mask_digits(text: Column) -> Column:
-    """Replace each stretch of ASCII digits by one ``#``."""
-    return F.regexp_replace(text, "[0-9]+", "#")
-
-
-def words(text: Column) -> Column:
-    """The non-empty pieces between white space, in order."""
-    return F.regexp_extract_all(text, F.lit(_FLAGS + r"\S+"), 0)
-
-
-def unify_line_ends(text: Column) -> Column:
-    """Write CRLF and CR as LF."""
-    unified = replace(replace(text, "\r\n", "\n"), "\r", "\n")
-    return F.when(text.contains("\r"), unified).otherwise(text)
-
-
-def split_lines(text: Column) -> Column:
-    """The lines of a text. They end at LF, CRLF or CR; a final line end starts no new line."""
-    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)\r?\n?"), 1)
-
-
-def folder_of(path: Column) -> Column:
-    """The part of a path before its last slash; null if it has none."""
-    return F.when(path.contains("/"), F.regexp_extract(path, r"(?s)\A(.*)/", 1))
-
-
-def base_name(path: Column) -> Column:
-    """The part of a path after its last slash."""
-    return F.substring_index(path, "/", -1)
+    """The trimmed first group of the leftmost match: null without a match, '' if it is empty.
+
+    ``regexp_extract`` alone gives '' in both cases, and the audit treats them differently.
+    """
+    captured = F.btrim(F.regexp_extract(text, UNICODE + pattern, 1), F.lit(WHITE_SPACE))
+    return F.when(text.rlike(UNICODE + pattern), captured)
+
+
+def wording(line: Column) -> Column:
+    """The lower-cased line less its leading time, with a ``SLOT`` for each value or value list."""
+    plain = F.regexp_replace(line, COLOUR_CODE, "")
+    untimed = F.regexp_replace(plain, UNICODE + _LEADING_TIME, "")
+    lower = F.lower(F.btrim(untimed, F.lit(WHITE_SPACE)))
+    return F.regexp_replace(F.regexp_replace(lower, _VALUE, SLOT), _VALUE_LIST, SLOT)
+
+
+def java_pattern(spark: SparkSession, pattern: str) -> str | None:
+    """A user's Perl-style pattern as Spark must be given it, or ``None`` if it is not valid."""
+
+    def translate(token: re.Match) -> str:
+        match token.lastgroup:
+            case "end_of_text":
+                return r"\z"
+            case "at_most":
+                return "{0" + token[0][1:]
+            case "brace":
+                return r"\{"
+            case "named_group":
+                return "("
+            case "class_body":
+                # Java reads "[" and "&&" inside a class as set operations.
+                body = token["class_body"]
+                return "[" + re.sub(r"(\\.)|[\[&]", lambda hit: hit[1] or "\\" + hit[0], body) + "]"
+            case _:
+                return token[0]
+
+    translated = _DIALECT_TOKEN.sub(translate, pattern)
+    try:
+        with warnings.catch_warnings(action="ignore", category=FutureWarning):
+            re.compile(pattern)
+        spark._jvm.java.util.regex.Pattern.compile(translated)
+    except (re.error, OverflowError, IllegalArgumentException):
+        return None
+    return translated

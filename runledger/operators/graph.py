@@ -1,203 +1,55 @@
-"""Graph algorithms on an edge table of ``source`` and ``target``.
+"""Connected components, which group both the tables of the lineage and the wordings of errors."""
 
-Each runs until nothing changes, whatever the graph's depth. A pass covers about twice the distance
-of the one before, so long chains take few passes. Every pass ends in a scratch table, which cuts
-the lineage, and joins go through ``spread_join`` because hubs are the rule in these graphs.
-"""
-
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.operators.joins import spread_join
-from runledger.operators.rows import use_all_cores
-from runledger.sources.scratch import materialize
-
-# How many upstream nodes a node remembers, and how many of those it asks for theirs in each pass.
-# They bound the work per node and set the speed; results are the same for any values from 1 up.
-MEMORY = 32
-SHORTCUTS = 6
-
-
-def nodes_of(edges: DataFrame) -> DataFrame:
-    """Every distinct ``node`` at either end of an edge."""
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
-def shortest_hops(edges: DataFrame) -> DataFrame:
-    """Every pair of different nodes joined by a path, with the ``hops`` of the shortest one.
-
-    With all distances up to d known, those up to 2d are a path of exactly d and then a known one.
-    """
-    direct = _between_different(edges).distinct().withColumn("hops", F.lit(1))
-    known = newest = materialize(direct, "paths")
-    for reach in (2**power for power in count()):
-        frontier = newest.where(F.col("hops") == reach).selectExpr("source", "target AS via")
-        if frontier.isEmpty():
-            break
-        onward = use_all_cores(known, "target").withColumnRenamed("source", "via")
-        longer = (
-            spread_join(onward, frontier, ["via"])
-            .where("source != target")
-            .groupBy("source", "target")
-            .agg((F.min("hops") + reach).alias("hops"))
-            .join(known, ["source", "target"], "left_anti")
-        )
-        newest = materialize(longer, "paths")
-        known = known.unionByName(newest)
-    return known
+from runledger.sources.storage import work_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with a ``label`` that it shares with all nodes joined to it in any direction.
+    """Give each ``node`` of the ``source`` and ``target`` columns its component's ``label``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its
-    neighbour of least hash, and the graph shrinks by a constant factor per pass.
+    neighbour of least hash, so the graph shrinks by a constant factor per pass whatever its depth.
+    Each pass ends in written tables. That cuts the lineage, and it lets Spark broadcast the moves
+    while they are small and split the partition of a hub once they are not.
     """
-    links = materialize(_between_different(edges).distinct(), "links")
-    moves = []
-    while not links.isEmpty():
-        ends = links.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-        own, other = (_ticket(name, seed=len(moves)) for name in ("node", "other"))
-        move = ends.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("label"))
-        moves.append(materialize(move, "moves"))
-        links = materialize(collapse(links, moves[-1]), "links")
+    spark = edges.sparkSession
+    work = work_folder(spark, "components")
+    source, target = F.col("source"), F.col("target")
 
-    labels = nodes_of(edges).withColumn("label", F.col("node"))
-    for move in moves:
-        moved = spread_join(labels, move.toDF("label", "next_label"), ["label"], "left")
-        labels = moved.selectExpr("node", "coalesce(next_label, label) AS label")
-    return materialize(labels, "components")
-
-
-def strong_components(edges: DataFrame, memory: int = MEMORY) -> DataFrame:
-    """Each ``node`` with a ``label`` that it shares with the nodes on a cycle with it.
-
-    Every node learns the lowest-hashed nodes upstream and downstream of it. One that is in both
-    sets names its component. An edge whose ends learnt different sets is on no cycle and is cut,
-    and the search repeats on what is left. All pairs of a component are never listed.
-    """
-    undecided = materialize(_between_different(edges).distinct(), "edges")
-    decided = []
-    while not undecided.isEmpty():
-        both_ways = undecided.selectExpr(
-            "stack(2, 0, source, target, 1, target, source) AS (lane, source, target)",
-            "0 AS weight",
-        )
-        verdicts = materialize(
-            _propagate(both_ways, memory)
-            .groupBy("node", "origin")
-            .agg(F.count("*").alias("lanes"), F.bit_xor(F.xxhash64("lane", "origin")).alias("sets"))
+    links, moves = edges.select(source, target).where(source != target), []
+    while not links.isEmpty():
+        step = len(moves)
+        tickets = [
+            F.struct(F.xxhash64(F.lit(step), end).alias("hash"), end.alias("node"))
+            for end in (source, target)
+        ]
+        move = (
+            links.withColumn("node", F.explode(F.array(source, target)))
             .groupBy("node")
-            .agg(
-                F.expr("min(origin) FILTER (WHERE lanes = 2) AS label"),
-                F.expr("bit_xor(sets) AS sets"),
-            ),
-            "verdicts",
-        )
-        decided.append(verdicts.select("node", "label"))
-        still_open = verdicts.where("label IS NULL").select("node", "sets")
-        from_open = spread_join(undecided, still_open.toDF("source", "sets"), ["source"])
-        alike = spread_join(from_open, still_open.toDF("target", "sets"), ["target", "sets"])
-        undecided = materialize(alike.select("source", "target"), "edges")
-
-    unlabelled = nodes_of(edges).withColumn("label", F.lit(None))
-    labels = reduce(DataFrame.unionByName, decided, unlabelled).groupBy("node")
-    return materialize(labels.agg(F.coalesce(F.min("label"), "node").alias("label")), "components")
-
-
-def longest_depths(edges: DataFrame, memory: int = MEMORY) -> DataFrame:
-    """For each ``node`` of a graph without cycles, the ``depth`` of the longest path into it."""
-    weighted = edges.selectExpr("0 AS lane", "source", "target", "1 AS weight")
-    paths = _propagate(materialize(weighted, "edges"), memory)
-    return paths.groupBy("node").agg(F.max("length").alias("depth"))
-
-
-def follow_to_roots(parents: DataFrame) -> DataFrame:
-    """Add ``root`` and ``depth`` to a forest of ``node`` and ``parent`` (null at a root)."""
-    start = parents.selectExpr(
-        "node",
-        "parent",
-        "coalesce(parent, node) AS root",
-        "int(parent IS NOT NULL) AS depth",
-        "parent IS NULL AS arrived",
-    )
-    state = materialize(start, "ancestors")
-    while not state.where("NOT arrived").isEmpty():
-        ahead = state.selectExpr("node AS root", "struct(root, depth, arrived) AS ahead")
-        jumped = spread_join(state.where("NOT arrived"), ahead, ["root"]).selectExpr(
-            "node", "parent", "ahead.root", "depth + ahead.depth AS depth", "ahead.arrived"
-        )
-        state = materialize(state.where("arrived").unionByName(jumped), "ancestors")
-    return state.drop("arrived")
-
-
-def collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct edges between different labels, given a ``label`` for every ``node``."""
-    labels = labels.select("node", "label")
-    for end in ("source", "target"):
-        edges = spread_join(edges, labels.toDF(end, f"{end}_label"), [end])
-    relabelled = edges.selectExpr("source_label AS source", "target_label AS target")
-    return _between_different(relabelled).distinct()
-
-
-def describe_components(labels: DataFrame) -> DataFrame:
-    """Add to each labelled node its component's ``first_node`` by name, and its ``size``."""
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("first_node"), F.count("*").alias("size")
-    )
-    return spread_join(labels, components, ["label"])
-
-
-def _between_different(edges: DataFrame) -> DataFrame:
-    return edges.select("source", "target").where("source != target")
-
-
-def _ticket(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-
-def _propagate(edges: DataFrame, memory: int) -> DataFrame:
-    """Per ``lane`` and ``node``, its best upstream ``origin`` nodes and the ``length`` from each.
-
-    The best are those with the longest weighted path, then the lowest hash. News travels along the
-    edges, which makes the result exact, and along the remembered paths, which makes it quick.
-    """
-    best_first = Window.partitionBy("lane", "node").orderBy(
-        F.desc("length"), F.xxhash64("origin"), "origin"
-    )
-
-    def keep_best(paths: DataFrame) -> DataFrame:
-        longest = paths.groupBy("lane", "node", "origin").agg(
-            F.expr("max(length) AS length"),
-            F.expr("max(length) > max(if(is_news, -1, length)) AS is_news"),
-        )
-        ranked = longest.withColumn("rank", F.row_number().over(best_first))
-        return materialize(ranked.where(f"rank <= {memory}"), "upstream")
-
-    known = keep_best(
-        edges.selectExpr(
-            "lane",
-            "stack(3, source, source, 0, target, target, 0, target, source, weight)"
-            " AS (node, origin, length)",
-            "true AS is_news",
-        )
-    )
-    while not known.where("is_news").isEmpty():
-        remembered = known.where(f"origin != node AND rank <= {SHORTCUTS}").selectExpr(
-            "lane", "origin AS source", "node AS target", "length AS weight", "is_news AS new_route"
-        )
-        routes = edges.withColumn("new_route", F.lit(False)).unionByName(remembered)
-        routes = use_all_cores(routes, "target")
-        offers = (
-            spread_join(routes, known.withColumnRenamed("node", "source"), ["lane", "source"])
-            .where("is_news OR new_route")
-            .selectExpr(
-                "lane", "target AS node", "origin", "length + weight AS length", "true AS is_news"
-            )
-        )
-        old_news = known.drop("rank").withColumn("is_news", F.lit(False))
-        known = keep_best(old_news.unionByName(offers))
-    return known
+            .agg(F.min(F.least(*tickets))["node"].alias("label"))
+        )
+        move.write.parquet(f"{work}/moves-{step}")
+        move = spark.read.schema(move.schema).parquet(f"{work}/moves-{step}")
+        moves.append(move)
+
+        links = (
+            links.join(move.toDF("source", "source_label"), "source")
+            .join(move.toDF("target", "target_label"), "target")
+            .select(F.col("source_label").alias("source"), F.col("target_label").alias("target"))
+            .where(source != target)
+            .distinct()
+        )
+        links.write.parquet(f"{work}/links-{step}")
+        links = spark.read.schema(links.schema).parquet(f"{work}/links-{step}")
+
+    # Follow the moves from the last pass back, so that each join is as small as its own pass.
+    nodes = edges.select(F.explode(F.array(source, target)).alias("node")).distinct()
+    labels, *earlier = reversed([nodes.withColumn("label", F.col("node")), *moves])
+    for move in earlier:
+        labels = move.join(labels.toDF("label", "final_label"), "label", "left").select(
+            "node", F.coalesce("final_label", "label").alias("label")
+        )
+    labels.write.parquet(f"{work}/labels")
+    return spark.read.schema(labels.schema).parquet(f"{work}/labels")

@@ -1,144 +1,73 @@
-"""Running totals over ordered groups of any size.
+"""Running totals and as-of lookups over ordered groups of any size.
 
-A window partitioned by key sorts each key's rows in one task. Here a group is cut into slices of
-its order instead. The window runs inside each slice; a second one, over a single row per slice,
-works out what the earlier slices carry in.
+A window partitioned by key sorts each key's rows in one task, and one task name or table may hold a
+third of all rows. Here a group is cut into slices of its order instead. The window runs inside each
+slice; a second one, over a single row per slice, works out what the earlier slices carry in.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.sources.scratch import materialize
+from runledger.sources.storage import ensure_checkpoint_dir
 
-SLICE = "_slice"
-SLICE_WIDTH = 16_384
+# A slice that is cut from sorted rows holds at most 2**16 of them.
+SLICE_BITS = 16
 
 
-def slice_by_number(rows: DataFrame, number: str, width: int = SLICE_WIDTH) -> DataFrame:
-    """Slice rows that are ordered by an integer column, ``width`` values to a slice."""
-    return rows.withColumn(SLICE, F.expr(f"{number} div {width}"))
-
-
-def slice_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int = SLICE_WIDTH
-) -> DataFrame:
-    """Slice rows in any order, at most ``width`` rows to a slice, by sorting them across tasks.
-
-    Spark draws the ranges of a sort afresh for every execution, so they are pinned in a table.
-    """
-    in_order = rows.sort(*keys, *order)
-    return materialize(slice_by_number(in_order, "monotonically_increasing_id()", width), "sorted")
-
-
-def running(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-    inclusive: bool = True,
-) -> DataFrame:
-    """Add running sums and the latest non-null values per key, by default with the row's own.
-
-    ``sliced`` comes from one of the slicing functions, and its keys are never null. An empty sum
-    is 0.
-    """
-    sums, latest = sums or {}, latest or {}
-    values, start = {**sums, **latest}, Window.unboundedPreceding
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(start, -1)
-    own_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    own_slice = own_slice.rowsBetween(start, 0 if inclusive else -1)
-
-    def slice_total(name: str) -> Column:
-        if name in sums:
-            return F.sum(sums[name])
-        return F.max_by(latest[name], F.when(latest[name].isNotNull(), F.struct(*order)))
-
-    def over(frame: WindowSpec, name: str, value: Column) -> Column:
-        return (F.sum(value) if name in sums else F.last(value, ignorenulls=True)).over(frame)
-
-    def combined(name: str) -> Column:
-        own, carry = over(own_slice, name, values[name]), F.col(f"_carried_{name}")
-        return F.zeroifnull(own) + F.zeroifnull(carry) if name in sums else F.coalesce(own, carry)
-
-    carries = {f"_carried_{name}": over(earlier_slices, name, F.col(name)) for name in values}
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(*(slice_total(name).alias(name) for name in values))
-        .withColumns(carries)
-        .drop(*values)
-        # Most keys fit in one slice and have nothing carried in, which leaves little to join.
-        .where(" OR ".join(f"{carry} IS NOT NULL" for carry in carries))
-    )
-    return (
-        sliced.join(carried, [*keys, SLICE], "left")
-        .withColumns({name: combined(name) for name in values})
-        .drop(SLICE, *carries)
-    )
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 1; without keys, the whole table."""
-    return running(slice_by_range(rows, keys, order), keys, order, sums={name: F.lit(1)})
-
-
-def preceding_values(
+def with_running_values(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
-    count: int,
-    name: str,
-    page_size: int = 1_024,
-) -> DataFrame:
-    """Add an array of the ``value`` of up to ``count`` rows just before each row of its key.
-
-    Rows are numbered and dealt into pages; the last rows of a page are lent to the next one.
-    """
-    page_size = max(page_size, count)
-    own_page = F.expr(f"_number div {page_size}")
-    last_page = F.expr(f"(_number + {count}) div {page_size}")
-    before = Window.partitionBy(*keys, "_page").orderBy("_number").rowsBetween(-count, -1)
-    return (
-        number_rows(rows, keys, order, "_number")
-        .withColumn("_page", F.explode(F.sequence(own_page, last_page)))
-        .withColumn(name, F.collect_list(value).over(before))
-        .where(F.col("_page") == own_page)
-        .drop("_number", "_page")
-    )
-
-
-def history_before(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tie: str,
     *,
     sums: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
+    inclusive: bool = True,
+    slices: Column | None = None,
 ) -> DataFrame:
-    """As-of join: give each probe sums and latest values over its key's strictly earlier events.
+    """Add running ``sums`` and the ``latest`` non-null values per key, under the given names.
 
-    Both sides are merged into one timeline, so no probe is ever paired with single events. Both
-    have the column ``tie``, which orders rows of one instant and lets a slice end among them.
+    The keys must not be null, and ``order`` must be unique within a key. A row's own value counts
+    if ``inclusive``, and an empty sum is 0. ``slices`` is an expression that rises with the order,
+    such as a range of line numbers; without one, slices are found by sorting across all tasks.
     """
     sums, latest = sums or {}, latest or {}
-    measured = events.select(
-        *keys, time, tie, *(value.alias(name) for name, value in {**sums, **latest}.items())
+    if slices is None:
+        # Spark draws the ranges of a sort afresh for every execution, so they have to be pinned.
+        ensure_checkpoint_dir(rows.sparkSession)
+        numbers = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+        sliced = rows.sort(*keys, *order).withColumn("_slice", numbers).checkpoint()
+    else:
+        sliced = rows.withColumn("_slice", slices)
+
+    earlier_slices = (
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    timeline = probes.withColumn("_is_event", F.lit(False)).unionByName(
-        measured.withColumn("_is_event", F.lit(True)), allowMissingColumns=True
+    own_slice = (
+        Window.partitionBy(*keys, "_slice")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
-    order = [time, "_is_event", tie]
-    totals = running(
-        slice_by_range(timeline, keys, order),
-        keys,
-        order,
-        sums={name: F.col(name) for name in sums},
-        latest={name: F.col(name) for name in latest},
+    slice_totals, carries, results = [], {}, {}
+    for name, value in sums.items():
+        carry = f"_carried_{name}"
+        slice_totals.append(F.sum(value).alias(carry))
+        carries[carry] = F.sum(carry).over(earlier_slices)
+        results[name] = F.zeroifnull(F.sum(value).over(own_slice)) + F.zeroifnull(carry)
+    for name, value in latest.items():
+        carry = f"_carried_{name}"
+        place = F.when(value.isNotNull(), F.struct(*order))
+        slice_totals.append(F.max_by(value, place).alias(carry))
+        carries[carry] = F.last(carry, ignorenulls=True).over(earlier_slices)
+        results[name] = F.coalesce(F.last(value, ignorenulls=True).over(own_slice), carry)
+
+    # Most keys fit in one slice and have nothing carried in, which leaves little to join.
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*slice_totals)
+        .withColumns(carries)
+        .dropna(how="all", subset=list(carries))
     )
-    return totals.where("NOT _is_event").drop("_is_event")
+    joined = sliced.join(carried, [*keys, "_slice"], "left")
+    return joined.withColumns(results).drop("_slice", *carries)

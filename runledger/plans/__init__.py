@@ -1 +1 @@
-"""The jobs. Each package's ``queries`` module runs them on the tables of a dataset folder."""
+"""The batch jobs. The files in ``sql`` state their results for the tests, in DuckDB's dialect."""

@@ -1,8 +1,7 @@
-"""Schemas of the tables that the jobs read and write. No timestamp carries a zone."""
+"""Schemas of the tables that the jobs read and write. Logged times carry no zone."""
 
 from pyspark.sql.types import (
     BooleanType,
-    DataType,
     DateType,
     DecimalType,
     IntegerType,
@@ -11,74 +10,129 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
-BOOLEAN = BooleanType()
-DATE = DateType()
-INT = IntegerType()
-LONG = LongType()
-STRING = StringType()
-TIME = TimestampNTZType()
+# Values of the audit table's status columns, and its placeholder for "nothing to report".
+SUCCESS_CODE, SUCCESS = 1, "Success"
+FAILED_CODE, FAILED = 3, "Failed"
+NOT_AVAILABLE = "NA"
 
 # Row counts are added up in this type, so that a total beyond bigint is null instead of an error.
 WIDE_COUNT = DecimalType(19)
 
+SCAN_CONFIG = StructType(
+    [
+        StructField("system_type", StringType()),
+        StructField("key_words", StringType()),
+        StructField("log_file_path", StringType()),
+    ]
+)
 
-def columns(**types: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+# The configuration as a JSON file, whose keys are in upper case.
+SCAN_CONFIG_FILE = StructType(
+    [
+        StructField("SYSTEM_TYPE", StringType()),
+        StructField("KEY_WORDS", StringType()),
+        StructField("LOG_FILE_PATH", StringType()),
+    ]
+)
 
+WATERMARKS = StructType(
+    [StructField("system_type", StringType()), StructField("last_run", StringType())]
+)
 
-SCAN_CONFIG = columns(system_type=STRING, key_words=STRING, log_file_path=STRING)
+# Jobs append to the watermarks. The entry stored last counts; one without a time is the oldest.
+WATERMARK_HISTORY = StructType([*WATERMARKS, StructField("stored_at", TimestampType())])
 
-WATERMARKS = columns(system_type=STRING, last_run=STRING)
+FIELD_MAPPINGS = StructType(
+    [
+        StructField("rule_id", LongType()),
+        StructField("system_type", StringType()),
+        StructField("field_name", StringType()),
+        StructField("field_regex", StringType()),
+        StructField("keep_all", BooleanType()),
+    ]
+)
 
-FIELD_MAPPINGS = columns(
-    rule_id=LONG, system_type=STRING, field_name=STRING, field_regex=STRING, keep_all=BOOLEAN
+LOG_FILES = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("modified_at", TimestampNTZType()),
+        StructField("file_text", StringType()),
+    ]
 )
 
-LOG_FILES = columns(file_path=STRING, modified_at=TIME, file_text=STRING)
+LOG_BLOCKS = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("block_no", LongType()),
+        StructField("block_text", StringType()),
+    ]
+)
 
-LOG_BLOCKS = columns(file_path=STRING, block_no=LONG, block_text=STRING)
+REGISTRY = StructType([StructField("file_name", StringType())])
 
-REGISTRY = columns(file_name=STRING)
+RESULTS = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("file_name", StringType()),
+        StructField("line_number", LongType()),
+        StructField("line_timestamp", TimestampNTZType()),
+        StructField("matching_line", StringType()),
+        StructField("system_type", StringType()),
+        StructField("scan_timestamp", TimestampNTZType()),
+    ]
+)
 
-RESULTS = columns(
-    id=STRING,
-    file_name=STRING,
-    line_number=LONG,
-    line_timestamp=TIME,
-    matching_line=STRING,
-    system_type=STRING,
-    scan_timestamp=TIME,
+# The results table as the scanner lays it out: with each line's file version and its two folders.
+SCANNED_RESULTS = StructType(
+    [
+        *RESULTS,
+        StructField("modified_at", TimestampNTZType()),
+        StructField("scan_day", DateType()),
+        StructField("system", StringType()),
+    ]
 )
 
-AUDIT = columns(
-    logscan_id=STRING,
-    file_name=STRING,
-    system_type=STRING,
-    source_name=STRING,
-    target_name=STRING,
-    task_run_id=STRING,
-    username=STRING,
-    task_name=STRING,
-    warnings=STRING,
-    session_start_ts=TIME,
-    session_end_ts=TIME,
-    total_duration=STRING,
-    source_row_detail=STRING,
-    target_row_detail=STRING,
-    source_success_rowcnt=LONG,
-    source_error_rowcnt=LONG,
-    target_success_rowcnt=LONG,
-    target_error_rowcnt=LONG,
-    error_message=STRING,
-    run_status_code=INT,
-    run_status=STRING,
-    lastupdated=TIME,
+SCAN_JOURNAL = StructType(
+    [
+        StructField("scanned_at", TimestampNTZType()),
+        StructField("id", StringType()),
+        StructField("system_type", StringType()),
+        StructField("file_path", StringType()),
+        StructField("base_name", StringType()),
+        StructField("modified_at", TimestampNTZType()),
+        StructField("outcome", StringType()),
+        StructField("stored_lines", LongType()),
+        StructField("notice", StringType()),
+        StructField("subject", StringType()),
+    ]
 )
 
-# Values of the audit table's status columns, and its placeholder for "nothing to report".
-SUCCESS_CODE, SUCCESS = 1, "Success"
-FAILED_CODE, FAILED = 3, "Failed"
-NOT_AVAILABLE = "NA"
+AUDIT = StructType(
+    [
+        StructField("logscan_id", StringType()),
+        StructField("file_name", StringType()),
+        StructField("system_type", StringType()),
+        StructField("source_name", StringType()),
+        StructField("target_name", StringType()),
+        StructField("task_run_id", StringType()),
+        StructField("username", StringType()),
+        StructField("task_name", StringType()),
+        StructField("warnings", StringType()),
+        StructField("session_start_ts", TimestampNTZType()),
+        StructField("session_end_ts", TimestampNTZType()),
+        StructField("total_duration", StringType()),
+        StructField("source_row_detail", StringType()),
+        StructField("target_row_detail", StringType()),
+        StructField("source_success_rowcnt", LongType()),
+        StructField("source_error_rowcnt", LongType()),
+        StructField("target_success_rowcnt", LongType()),
+        StructField("target_error_rowcnt", LongType()),
+        StructField("error_message", StringType()),
+        StructField("run_status_code", IntegerType()),
+        StructField("run_status", StringType()),
+        StructField("lastupdated", TimestampNTZType()),
+    ]
+)

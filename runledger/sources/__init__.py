@@ -1 +1 @@
-"""Where data comes from and goes to: log folders, configuration, state and stored tables."""
+"""Where data comes from and goes to: log folders, settings and shared storage."""

@@ -2,93 +2,140 @@
 
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, drop
 byte-order marks, cut modification times to milliseconds and cannot say which file was unreadable.
-All of that matters to an audit, so executors list and read the folders through Arrow instead.
+All of that matters to an audit, so executors list and read the folders through Arrow instead. The
+task functions are nested, so they travel with the job and executors need not have this package.
 """
 
-from collections.abc import Collection
-from functools import partial
+import os
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+from urllib.parse import quote
 
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from runledger import schemas
-from runledger.sources import folder_tasks
-from runledger.sources.logs import LogTexts
-from runledger.sources.scratch import materialize
-from runledger.sources.small_tables import small_table
-
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(folder_tasks)
+from runledger.sources.storage import work_folder
 
 BLOCK_BYTES = 1 << 20
+
 _TASK_BYTES = 1 << 28
 _OPEN_COST_BYTES = 1 << 16
+_BATCH_BYTES = 1 << 24
+_PROBE_BYTES = 1 << 14
+_LINE_END = re.compile(rb"\r\n?|\n")
 
-_FOLDERS = schemas.columns(folder=schemas.STRING, folder_uri=schemas.STRING)
-_LISTING = schemas.columns(
-    file_path=schemas.STRING, modified_at=schemas.TIME, folder_uri=schemas.STRING, size=schemas.LONG
-)
+_LISTING = "file_path string, modified_at timestamp_ntz, folder_uri string, size long"
 
 
-class LogFolders:
-    """Log files under ``root``, against which relative folder names are resolved.
+def list_folders(
+    spark: SparkSession, root: str, folders: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The files directly in the folders as of now, and the folders that do not exist.
 
-    Files are read as UTF-8. With ``errors="replace"`` a bad byte becomes U+FFFD; with
-    ``errors="strict"`` it makes its file unreadable.
+    Relative folders lie under ``root``. File systems list a folder in one piece, so each folder's
+    names pass through one task. The listing is stored, and stays the same if the folders change.
     """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str = ".",
-        errors: str = "replace",
-        block_bytes: int = BLOCK_BYTES,
-    ):
-        self.spark = spark
-        self.root = root
-        self.errors = errors
-        self.block_bytes = block_bytes
-
-    def missing(self, folders: Collection[str]) -> set[str]:
-        """Those of the folders that do not exist."""
-        return {name for name in folders if not folder_tasks.is_folder(self._uri(name))}
-
-    def listing(self, folders: Collection[str]) -> DataFrame:
-        """The files directly in the folders, as of now; it stays the same if they change.
-
-        File systems list a folder in one piece, so each folder's names pass through one task.
-        """
-        located = small_table(self.spark, [(name, self._uri(name)) for name in folders], _FOLDERS)
-        return materialize(located.mapInArrow(folder_tasks.list_files, _LISTING), "listing")
-
-    def read(self, files: DataFrame) -> LogTexts:
-        """Copy the files into a scratch table, a large one as many blocks read by many tasks.
-
-        Live logs grow and rotate. The copy makes every later pass, and every retried task, see
-        the same text, up to the size that was listed.
-        """
-        last_block = F.expr(f"greatest(size - 1, 0) div {self.block_bytes}")
-        ranges = files.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
-        # These rows are tiny, so Spark cannot tell from them how many tasks the reading deserves.
-        total_bytes = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
-        texts = ranges.repartition(tasks, "file_path", "block_no").mapInArrow(
-            partial(folder_tasks.read_blocks, block_bytes=self.block_bytes, errors=self.errors),
-            StructType([*ranges.schema, StructField("block_text", schemas.STRING)]),
-        )
-        copy = materialize(texts, "log-copy")
-
-        is_large = F.col("size") > self.block_bytes
-        as_whole = [*files.columns, F.col("block_text").alias("file_text")]
-        whole, blocks = copy.where(~is_large).select(as_whole), copy.where(is_large)
-        if blocks.isEmpty():
-            return LogTexts(whole)
-        broken = materialize(
-            blocks.where("block_text IS NULL").select(as_whole).distinct(), "broken-files"
-        )
-        return LogTexts(whole.unionByName(broken), blocks.join(broken, files.columns, "left_anti"))
-
-    def _uri(self, folder: str) -> str:
-        return folder_tasks.locate(self.root, folder)
+    uris = {}
+    for folder in folders:
+        location = folder if "://" in folder else os.path.join(root, folder)
+        uri = quote(location, safe=":/@") if "://" in location else os.path.abspath(location)
+        file_system, path = fs.FileSystem.from_uri(uri)
+        if file_system.get_file_info(path).type == fs.FileType.Directory:
+            uris[folder] = uri
+
+    def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            file_system, path = fs.FileSystem.from_uri(row["uri"])
+            entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            files = [entry for entry in entries if entry.is_file]
+            columns = {
+                "file_path": pa.array([f"{row['folder']}/{f.base_name}" for f in files], "string"),
+                "modified_at": pa.array([f.mtime_ns // 1000 for f in files], "timestamp[us]"),
+                "folder_uri": pa.array([row["uri"]] * len(files), "string"),
+                "size": pa.array([f.size for f in files], "int64"),
+            }
+            yield from pa.table(columns).to_batches(max_chunksize=10_000)
+
+    present = {"folder": pa.array(uris.keys(), "string"), "uri": pa.array(uris.values(), "string")}
+    listing = spark.createDataFrame(pa.table(present)).mapInArrow(list_files, _LISTING)
+    listing_path = work_folder(spark, "listing")
+    listing.write.parquet(listing_path)
+    missing = [folder for folder in folders if folder not in uris]
+    return spark.read.schema(_LISTING).parquet(listing_path), missing
+
+
+def read_files(
+    files: DataFrame, errors: str = "replace", block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame | None]:
+    """Read listed files as UTF-8, and return the small ones whole and the large ones in blocks.
+
+    The first result adds ``file_text``, which is null for a file that cannot be read. The second
+    adds ``block_no`` and ``block_text``, and is ``None`` if no file is larger than one block. With
+    ``errors="replace"`` a bad byte becomes U+FFFD; with ``"strict"`` it makes its file unreadable.
+
+    Live logs grow and rotate, so the text is copied to a work table, up to the size that was
+    listed. Every later pass and every retried task then sees the same text.
+    """
+    spark = files.sparkSession
+
+    def line_start(file: pa.NativeFile, position: int, limit: int) -> int:
+        """The first start of a line at or after ``position``; ``limit`` if none is before that."""
+        if position == 0:
+            return 0
+        for offset in range(position - 1, limit - 1, _PROBE_BYTES):
+            # One byte more than the step, to see the LF of a CRLF at the edge.
+            line_end = _LINE_END.search(file.read_at(_PROBE_BYTES + 1, offset))
+            if line_end and line_end.start() < _PROBE_BYTES:
+                return min(offset + line_end.end(), limit)
+        return limit
+
+    def block_text(row: dict, file_system: fs.FileSystem, folder: str) -> str | None:
+        """The lines that begin in the block's bytes, the last of them read to its end."""
+        first = row["block_no"] * block_bytes
+        stop = min(first + block_bytes, row["size"])
+        name = row["file_path"].rpartition("/")[2]
+        try:
+            with file_system.open_input_file(f"{folder}/{name}") as file:
+                begin = line_start(file, first, stop)
+                if begin >= stop:
+                    return ""
+                end = line_start(file, stop, row["size"])
+                return file.read_at(end - begin, begin).decode("utf-8", errors)
+        except (OSError, UnicodeDecodeError):
+            return None
+
+    def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_folder = cache(fs.FileSystem.from_uri)
+        step = max(1, _BATCH_BYTES // block_bytes)
+        for batch in batches:
+            for offset in range(0, batch.num_rows, step):
+                part = batch.slice(offset, step)
+                rows = part.to_pylist()
+                texts = [block_text(row, *open_folder(row["folder_uri"])) for row in rows]
+                yield part.append_column("block_text", pa.array(texts, "string"))
+
+    # Listing rows are tiny, so Spark cannot tell from them how many tasks the reading deserves.
+    total_bytes, largest = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.max("size")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // _TASK_BYTES)
+    last_block = F.greatest(F.ceil(F.col("size") / block_bytes) - 1, F.lit(0))
+    ranges = files.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
+    schema = StructType([*ranges.schema, StructField("block_text", StringType())])
+    texts = ranges.repartition(tasks, "file_path", "block_no").mapInArrow(read_blocks, schema)
+    copy_path = work_folder(spark, "log-copy")
+    texts.write.parquet(copy_path)
+    copy = spark.read.schema(schema).parquet(copy_path)
+
+    is_large = F.col("size") > block_bytes
+    as_whole = [*files.columns, F.col("block_text").alias("file_text")]
+    whole = copy.where(~is_large).select(as_whole)
+    if (largest or 0) <= block_bytes:
+        return whole, None
+    broken = copy.where(is_large & F.col("block_text").isNull()).select(as_whole).distinct()
+    broken_path = work_folder(spark, "broken-files")
+    broken.write.parquet(broken_path)
+    broken = spark.read.schema(broken.schema).parquet(broken_path)
+    return whole.unionByName(broken), copy.where(is_large).join(broken, files.columns, "left_anti")

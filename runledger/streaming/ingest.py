@@ -1,91 +1,178 @@
-"""Keeping a results table current: scanning files as they arrive, and dropping repeated lines."""
+"""Keeping the results and audit tables current while their input is still arriving.
 
-from collections.abc import Sequence
-from functools import cached_property
+Each job reads the Parquet files of a dataset's table as a stream, keeps its tables and checkpoint
+under ``output_path``, and returns what it has stored. Called again with the same path, it resumes
+with the files that have come since. Input may come in any order, and no row is too late.
+
+Table names stand in braces, as globs, so that a table may be a single file as well as a folder.
+"""
+
+from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from runledger import schemas
-from runledger.functions.times import utc_now
-from runledger.operators.joins import spread_join
-from runledger.plans.results.compaction import first_copies
-from runledger.plans.scan.matching import KEPT_COLUMNS, kept_lines
-from runledger.plans.scan.selection import all_logs, file_times, has_log_extension, session_id
-from runledger.sources.config import System
-from runledger.sources.keyed_table import KeyedTable
-from runledger.sources.logs import LogTexts
-from runledger.sources.results_table import LINE_KEY, ResultsTable
-from runledger.sources.scratch import materialize
-from runledger.streaming.job import StreamJob
-
-_VERSION = schemas.columns(file_path=schemas.STRING, modified_at=schemas.TIME)
-
-
-class FileScanStream(StreamJob):
-    """Scans each version of a file once, when it first arrives, however old its time is."""
-
-    input_schema = schemas.LOG_FILES
-
-    def __init__(
-        self, spark: SparkSession, output_path: str, checkpoint_path: str, systems: Sequence[System]
-    ):
-        super().__init__(spark, output_path, checkpoint_path)
-        self.systems = systems
-        self.results = ResultsTable(spark, f"{output_path}/results")
-        self.versions = self.state_table("versions", _VERSION, _VERSION.names)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Note the order of arrival, which decides between copies within one batch."""
-        arrival = F.struct(
-            "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"
-        )
-        return stream.withColumn("arrival", arrival).where(has_log_extension())
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+from runledger.plans.audit import audit_records, condense, line_readings
+from runledger.plans.scan import (
+    KEPT_COLUMNS,
+    append_missing_lines,
+    csv_records,
+    logs_by_system,
+    scan_flat,
+    scan_records,
+    session_id,
+)
+from runledger.sources.settings import load_systems
+from runledger.sources.storage import path_exists, work_folder
+from runledger.streaming.changelog import READ_OPTIONS, UNTIL_CAUGHT_UP, current_rows, upsert_batch
+
+# A stored line, with the scan time of the copy that it replaces, if any.
+UNIQUE_LINES = StructType([*schemas.RESULTS, StructField("replaces", TimestampNTZType())])
+
+
+def stream_scan_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Scan each version of a file once, when it first arrives, however old its time is."""
+    config = spark.read.schema(schemas.SCAN_CONFIG).parquet(f"{data_dir}/scan_config.parquet")
+    systems = load_systems(config)
+    output_path = output_path or work_folder(spark, "scan-stream")
+    results_path, versions_path = f"{output_path}/results", f"{output_path}/versions"
+    version = ["file_path", "modified_at"]
+
+    # The order of arrival decides between copies within one batch; updates follow their files.
+    reader = spark.readStream.schema(schemas.LOG_FILES).options(**READ_OPTIONS)
+    place = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"]
+    files = reader.parquet(f"{data_dir}/{{log_files.parquet}}").withColumn(
+        "arrival", F.struct(F.lit(False).alias("is_update"), *place)
+    )
+    updates = reader.parquet(f"{data_dir}/{{log_file_updates.parquet}}").withColumn(
+        "arrival", F.struct(F.lit(True).alias("is_update"), *place)
+    )
+
+    def scan_batch(batch: DataFrame, _batch_id: int) -> None:
         """Append the lines of unseen versions, and only then remember those versions."""
-        firsts = batch.groupBy(_VERSION.names).agg(
-            F.min_by("file_text", "arrival").alias("file_text")
+        unseen = batch.groupBy(version).agg(F.min_by("file_text", "arrival").alias("file_text"))
+        if path_exists(spark, versions_path):
+            seen = spark.read.schema(schemas.LOG_FILES).parquet(versions_path)
+            unseen = unseen.join(seen, version, "left_anti")
+        unseen_path = work_folder(spark, "unseen-files")
+        unseen.write.parquet(unseen_path)
+        unseen = spark.read.schema(schemas.LOG_FILES).parquet(unseen_path)
+
+        logs = logs_by_system(unseen, systems).withColumn("id", session_id())
+        columns = ["id", "modified_at", *KEPT_COLUMNS]
+        flat = scan_flat(logs, systems).select(columns)
+        structured = scan_records(csv_records(logs.where(F.col("is_csv")))).select(columns)
+        lines = flat.unionByName(structured).withColumn(
+            "scan_timestamp", F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
         )
-        unseen = materialize(
-            firsts.join(self.versions.read(), _VERSION.names, "left_anti"), "unseen"
-        )
-        logs = all_logs(unseen, self.systems).withColumn("id", session_id())
-        lines = kept_lines(LogTexts(logs), self.systems)
-        self.results.append_missing(lines, logs.select("id"), file_times(logs).oldest, utc_now())
-        self.versions.append(unseen)
-
-    def result(self) -> DataFrame:
-        """The kept lines of every version, with its ``modified_at``."""
-        return self.results.read_with_versions().select(*KEPT_COLUMNS, "modified_at")
-
-
-class UniqueLineStream(StreamJob):
-    """Keeps one row per session and line number: the copy with the earliest scan time.
-
-    Copies may come days apart, so the stored table serves as the state; a state store would have
-    to hold every line for ever.
+        oldest = unseen.agg(F.min("modified_at")).first()[0] or datetime.max
+        append_missing_lines(lines, logs.select("id"), oldest, results_path)
+        unseen.select(version).write.parquet(versions_path, mode="append")
+
+    (
+        files.unionByName(updates)
+        .writeStream.foreachBatch(scan_batch)
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    results = spark.read.schema(schemas.SCANNED_RESULTS).parquet(results_path)
+    return results.select(*KEPT_COLUMNS, "modified_at")
+
+
+def stream_dedup_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Keep one row per session and line number: the copy with the earliest scan time.
+
+    Copies may come days apart, so the stored table serves as the state; a state store would have to
+    hold every line for ever. An earlier copy that comes late names the stored one that it
+    ``replaces``, so a single write both adds the one and withdraws the other.
     """
-
-    input_schema = schemas.RESULTS
-
-    @cached_property
-    def lines(self) -> KeyedTable:
-        """The table without repeats."""
-        return self.output_table("lines", schemas.RESULTS, LINE_KEY)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Insert the lines that are new, and replace those of which an earlier copy has come."""
-        arrived = materialize(first_copies(batch), "arrived-lines")
-        sessions = arrived.select("id").distinct()
-        stored = spread_join(self.lines.read(), sessions, ["id"], "left_semi").selectExpr(
-            *LINE_KEY, "scan_timestamp AS stored_scan"
+    reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
+    lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
+    output_path = output_path or work_folder(spark, "unique-lines")
+    table_path = f"{output_path}/lines"
+    key = ["id", "line_number"]
+
+    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        row = F.struct(*schemas.RESULTS.names)
+        news = batch.groupBy(key).agg(F.min_by(row, "scan_timestamp").alias("first"))
+        if path_exists(spark, table_path):
+            stored = (
+                spark.read.schema(UNIQUE_LINES)
+                .parquet(table_path)
+                .join(batch.select("id").distinct(), "id", "left_semi")
+                .groupBy(key)
+                .agg(F.min("scan_timestamp").alias("replaces"))
+            )
+            news = news.join(stored, key, "left").where(
+                F.col("replaces").isNull() | (F.col("first.scan_timestamp") < F.col("replaces"))
+            )
+        else:
+            news = news.withColumn("replaces", F.lit(None).cast("timestamp_ntz"))
+        news.select("first.*", "replaces").write.parquet(table_path, mode="append")
+
+    (
+        lines.writeStream.foreachBatch(store_batch)
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    stored = spark.read.schema(UNIQUE_LINES).parquet(table_path)
+    withdrawn = stored.select(*key, F.col("replaces").alias("scan_timestamp"))
+    return stored.join(withdrawn, [*key, "scan_timestamp"], "left_anti").select(
+        *key, "file_name", "line_timestamp", "matching_line", "system_type", "scan_timestamp"
+    )
+
+
+def stream_session_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Upsert the audit record of every session that a batch adds lines to.
+
+    Each line is read once. Its condensed reading is kept, and records are made anew from those, so
+    a late line can still change a status, a first value or the table of a statistics line.
+    """
+    reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
+    lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
+    output_path = output_path or work_folder(spark, "audit-stream")
+    readings_path, audit_path = f"{output_path}/readings", f"{output_path}/audit"
+
+    def audit_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = upsert_batch(spark, condense(batch), batch_id, readings_path, ["id", "position"])
+        touched = (
+            spark.read.schema(arrived.schema)
+            .parquet(readings_path)
+            .join(arrived.select("id").distinct(), "id", "left_semi")
         )
-        compared = arrived.join(stored, list(LINE_KEY), "left")
-        self.lines.append(compared.where("stored_scan IS NULL"))
-        self.lines.upsert(compared.where("scan_timestamp < stored_scan"))
-
-    def result(self) -> DataFrame:
-        """The stored lines."""
-        rest = [name for name in schemas.RESULTS.names if name not in LINE_KEY]
-        return self.lines.read().select(*LINE_KEY, *rest)
+        touched_path = work_folder(spark, "readings")
+        touched.write.parquet(touched_path)
+        records = audit_records(spark.read.schema(arrived.schema).parquet(touched_path))
+        upsert_batch(spark, records, batch_id, audit_path, ["logscan_id"])
+
+    (
+        line_readings(lines)
+        .writeStream.foreachBatch(audit_batch)
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark, audit_path, schemas.AUDIT, ["logscan_id"])

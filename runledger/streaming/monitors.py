@@ -1,206 +1,335 @@
-"""Live monitors over stored lines: alerts, error rates, error bursts and silent sessions.
+"""Live monitors: failure alerts, error rates and bursts, silent sessions and a board of tasks.
 
-Each is a streaming aggregation with a small, fixed state per group. Spark aggregates within every
-task before the shuffle, so one very busy session does not load one task.
+Each job reads the Parquet files of a dataset's table as a stream, keeps its tables and checkpoint
+under ``output_path``, and returns what it has stored. Called again with the same path, it resumes
+with the files that have come since. There is no watermark, so no row is dropped for being late.
+
+State is small and fixed per group, and Spark aggregates within every task before the shuffle, so
+one very busy session does not load one task. Table names stand in braces, as globs, so that a table
+may be a single file as well as a folder.
 """
 
-from functools import cached_property
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from runledger import schemas
-from runledger.functions import flat_lines, json_records
-from runledger.functions.text import contains_any, trim
-from runledger.functions.times import MINUTE, period_number
-from runledger.operators.joins import spread_join
-from runledger.operators.rows import compute_once
-from runledger.plans.audit.readings import position
-from runledger.plans.audit.triage import with_lower
-from runledger.schemas import BOOLEAN, LONG, STRING, TIME, columns
-from runledger.sources.keyed_table import KeyedTable
-from runledger.sources.scratch import materialize
-from runledger.streaming.job import StreamJob
-
-BURST_GAP_SECONDS = 5 * MINUTE
-SILENCE = "1 HOUR"
-
-_ALERT = columns(
-    logscan_id=STRING, file_name=STRING, system_type=STRING, line_number=LONG, matching_line=STRING
+from runledger.functions.json_text import parse_whole
+from runledger.functions.text import WHITE_SPACE, any_of
+from runledger.plans.audit import (
+    ERROR_LEVELS,
+    FAILURE_MARKERS,
+    RECORD_SYSTEMS,
+    START_MARKERS,
+    SUCCESS_MARKERS,
+    is_error_line,
 )
-_RATE = columns(system_type=STRING, window_start=TIME, line_count=LONG, error_count=LONG)
-_BURST = columns(
-    logscan_id=STRING, burst_start=TIME, burst_end=TIME, error_count=LONG, first_line=LONG
+from runledger.sources.storage import path_exists, work_folder
+from runledger.streaming.changelog import READ_OPTIONS, UNTIL_CAUGHT_UP, current_rows, upsert_batch
+
+# The longest pause within a burst of errors, and the silence after which a session is flagged.
+BURST_GAP_SECONDS = 300
+SILENCE_SECONDS = 3_600
+
+RUN = StructType([StructField("start", TimestampNTZType()), StructField("id", StringType())])
+BOARD = StructType(
+    [
+        StructField("task_name", StringType()),
+        StructField("runs", LongType()),
+        StructField("last_run", RUN),
+        StructField("last_status", StringType()),
+        StructField("last_success", RUN),
+        StructField("failures_since", LongType()),
+    ]
 )
-_PROGRESS = columns(logscan_id=STRING, begun=BOOLEAN, ended=BOOLEAN, last_scan=TIME, last_line=LONG)
-
-
-class FailureAlertStream(StreamJob):
-    """Announces each session once, in the batch that first shows it to have failed."""
-
-    input_schema = schemas.RESULTS
-
-    @cached_property
-    def alerts(self) -> KeyedTable:
-        """One row per failed session, as announced. A row is never changed or repeated."""
-        return self.output_table("alerts", _ALERT, ["logscan_id"])
-
-    @cached_property
-    def evidence(self) -> KeyedTable:
-        """Each failed session's first signal in line order, which a late line may still replace."""
-        return self.output_table("evidence", _ALERT, ["logscan_id"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Read every row by its own system, and keep each session's first signal."""
-        line, is_record = F.col("matching_line"), json_records.writes_records(F.col("system_type"))
-        level = F.when(is_record, json_records.string_level(trim(line)))
-        has_marker = contains_any(F.col("lower"), flat_lines.FAILURE_MARKERS)
-        first = F.min_by(F.struct(*_ALERT.names[1:]), position())
-        return (
-            compute_once(stream, level=level, lower=F.when(~is_record, F.lower(line)))
-            .where(has_marker | json_records.is_error_level(F.col("level")))
-            .groupBy(F.col("id").alias("logscan_id"))
-            .agg(first.alias("first"))
-            .select("logscan_id", "first.*")
-        )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Announce the sessions that are new, and update the evidence of all."""
-        signals = materialize(batch, "signals")
-        self.alerts.insert_absent(signals)
-        self.evidence.upsert(signals)
-
-    def result(self) -> DataFrame:
-        """The failed sessions, each with its first signalling line."""
-        return self.evidence.read()
-
-
-class ErrorRateStream(StreamJob):
-    """Each system's share of error lines, over an hour that slides by quarters."""
-
-    input_schema = schemas.RESULTS
-
-    @cached_property
-    def rates(self) -> KeyedTable:
-        """The line and error counts of every window."""
-        return self.output_table("rates", _RATE, ["system_type", "window_start"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Count by the line's own time or, if it shows none, by when it was stored."""
-        hour = F.window(F.coalesce("line_timestamp", "scan_timestamp"), "1 hour", "15 minutes")
-        return (
-            with_lower(stream)
-            .withColumn("is_error", flat_lines.is_error(F.col("lower")))
-            .withColumn("system_type", F.upper("system_type"))
-            .groupBy("system_type", hour)
-            .agg(F.count("*").alias("line_count"), F.count_if("is_error").alias("error_count"))
-            .withColumn("window_start", F.col("window.start"))
-        )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the windows that changed."""
-        self.rates.upsert(batch)
+def stream_failure_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Announce each session once, in the batch that first shows it to have failed.
 
-    def result(self) -> DataFrame:
-        """The counts and ``error_rate`` of every window that holds a line."""
-        return self.rates.read().withColumn("error_rate", F.expr("error_count / line_count"))
+    Announcements go to the ``alerts`` table and are never changed or repeated. The returned
+    ``evidence`` is each session's first signal in line order, which a late line may still replace.
+    """
+    reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
+    lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
+    output_path = output_path or work_folder(spark, "failure-alerts")
+    alerts_path, evidence_path = f"{output_path}/alerts", f"{output_path}/evidence"
+
+    # Every row is judged alone, by its own system: a record by its level, a line by its markers.
+    text, level, lower = F.col("text"), F.col("level"), F.col("lower")
+    is_record = F.upper(F.coalesce("system_type", F.lit(""))).isin(*RECORD_SYSTEMS)
+    is_object = is_record & text.startswith("{") & text.endswith("}")
+    level_text = F.when(F.schema_of_variant(level) == "STRING", F.upper(level.cast("string")))
+    has_error_level = any_of(level.contains(part) for part in ERROR_LEVELS)
+    has_marker = any_of(lower.contains(marker) for marker in FAILURE_MARKERS)
+    # As a generator, the parsing is not repeated for each test of the filter.
+    judged = F.struct(level_text.alias("level"), F.when(~is_record, F.lower(text)).alias("lower"))
+    shown = F.struct("file_name", "system_type", "line_number", "matching_line")
+    first_signals = (
+        lines.withColumn("text", F.btrim("matching_line", F.lit(WHITE_SPACE)))
+        .withColumn("level", F.when(is_object, parse_whole(text, "struct<level: variant>")["level"]))
+        .select(*schemas.RESULTS.names, F.inline(F.array(judged)))
+        .where(has_marker | has_error_level)
+        .groupBy(F.col("id").alias("logscan_id"))
+        .agg(F.min_by(shown, F.struct("line_number", "scan_timestamp")).alias("first"))
+        .select("logscan_id", "first.*")
+    )
+
+    def announce_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts = upsert_batch(spark, batch, batch_id, evidence_path, ["logscan_id"])
+        if path_exists(spark, alerts_path):
+            announced = spark.read.schema(alerts.schema).parquet(alerts_path)
+            alerts = alerts.join(announced, "logscan_id", "left_anti")
+        alerts.write.parquet(alerts_path, mode="append")
+
+    (
+        first_signals.writeStream.outputMode("update")
+        .foreachBatch(announce_batch)
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark, evidence_path, first_signals.schema, ["logscan_id"])
 
 
-class ErrorBurstStream(StreamJob):
-    """Groups each session's error lines into bursts with no pause of over five minutes.
+def stream_error_rates(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Each system's share of error lines, over an hour that slides by quarters.
 
-    Spark's session windows need a watermark, which would drop late lines. Instead lines are
-    counted in fixed cells as long as the pause. A cell never spans two bursts, so bursts are
-    chains of cells, and a session has at most 288 cells a day however many lines it logs.
+    A line counts at its own time or, if it shows none, at the time when it was stored.
     """
+    reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
+    lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
+    output_path = output_path or work_folder(spark, "error-rates")
+    rates_path, key = f"{output_path}/rates", ["system_type", "window_start"]
+
+    hour = F.window(F.coalesce("line_timestamp", "scan_timestamp"), "1 hour", "15 minutes")
+    rates = (
+        lines.withColumn("lower", F.lower("matching_line"))
+        .withColumn("is_error", is_error_line(F.col("lower")))
+        .withColumn("system_type", F.upper("system_type"))
+        .groupBy("system_type", hour)
+        .agg(F.count("*").alias("line_count"), F.count_if("is_error").alias("error_count"))
+        .select(
+            "system_type",
+            F.col("window.start").alias("window_start"),
+            "line_count",
+            "error_count",
+            (F.col("error_count") / F.col("line_count")).alias("error_rate"),
+        )
+    )
 
-    input_schema = schemas.RESULTS
-
-    @cached_property
-    def bursts(self) -> KeyedTable:
-        """The bursts. Those of a session are replaced together, as a late line may join two."""
-        return self.output_table("bursts", _BURST, ["logscan_id"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Summarise the timed error lines per session and cell."""
-        time = F.col("line_timestamp")
-        return (
-            with_lower(stream.where(time.isNotNull()))
-            .where(flat_lines.is_error(F.col("lower")))
-            .groupBy(
-                F.col("id").alias("logscan_id"),
-                period_number(time, BURST_GAP_SECONDS).alias("cell"),
-            )
-            .agg(
-                F.min(time).alias("burst_start"),
-                F.max(time).alias("burst_end"),
-                F.count("*").alias("error_count"),
-                F.min("line_number").alias("first_line"),
-            )
+    (
+        rates.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: upsert_batch(spark, batch, batch_id, rates_path, key))
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark, rates_path, rates.schema, key)
+
+
+def stream_error_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Group each session's error lines into bursts, so that one incident gives one notice.
+
+    Spark's session windows need a watermark, which would drop late lines. Instead lines are counted
+    in fixed cells as long as the longest pause. A cell never spans two bursts, so bursts are chains
+    of cells, and a session has at most 288 cells a day however many lines it logs.
+    """
+    reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
+    lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
+    output_path = output_path or work_folder(spark, "error-bursts")
+    cells_path, bursts_path = f"{output_path}/cells", f"{output_path}/bursts"
+    time, cell_key = F.col("line_timestamp"), ["logscan_id", "cell"]
+
+    seconds = (time - F.to_timestamp_ntz(F.lit("0001-01-01"))).cast("long")
+    cells = (
+        lines.where(time.isNotNull())
+        # As a generator, the lower-casing is not repeated for each test of the filter.
+        .withColumn("lower", F.explode(F.array(F.lower("matching_line"))))
+        .where(is_error_line(F.col("lower")))
+        .withColumn("cell", F.floor(seconds / BURST_GAP_SECONDS))
+        .groupBy(F.col("id").alias("logscan_id"), "cell")
+        .agg(
+            F.min(time).alias("burst_start"),
+            F.max(time).alias("burst_end"),
+            F.count("*").alias("error_count"),
+            F.min("line_number").alias("first_line"),
         )
+    )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the changed cells, and chain the cells of their sessions anew."""
-        changed = materialize(batch, "burst-cells")
-        cells = self.state_table("cells", changed.schema, ["logscan_id", "cell"])
-        cells.upsert(changed)
-        sessions = changed.select("logscan_id").distinct()
-        their_cells = spread_join(cells.read(), sessions, ["logscan_id"], "left_semi")
-        self.bursts.upsert(_chained(their_cells))
-
-    def result(self) -> DataFrame:
-        """All bursts, each session's last one included."""
-        return self.bursts.read()
-
-
-class UnfinishedSessionStream(StreamJob):
-    """Flags sessions that began and then fell silent without an end marker."""
-
-    input_schema = schemas.RESULTS
-
-    @cached_property
-    def progress(self) -> KeyedTable:
-        """How far every session has got."""
-        return self.output_table("progress", _PROGRESS, ["logscan_id"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Track each session's markers, last scan time and last line."""
-        lower = F.col("lower")
-        end_markers = flat_lines.SUCCESS_MARKERS + flat_lines.FAILURE_MARKERS
-        return (
-            with_lower(stream.fillna({"matching_line": ""}))
-            .groupBy(F.col("id").alias("logscan_id"))
+    def chain_batch(batch: DataFrame, batch_id: int) -> None:
+        """Keep the changed cells, and replace all bursts of their sessions: two may have joined."""
+        sessions = upsert_batch(spark, batch, batch_id, cells_path, cell_key).select("logscan_id")
+        in_order = Window.partitionBy("logscan_id").orderBy("cell")
+        pause = F.col("burst_start") - F.lag("burst_end").over(in_order)
+        bursts = (
+            current_rows(spark, cells_path, cells.schema, cell_key, among=sessions)
+            .withColumn("after_pause", pause > F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS)))
+            .withColumn("burst", F.count_if("after_pause").over(in_order))
+            .groupBy("logscan_id", "burst")
             .agg(
-                F.bool_or(contains_any(lower, flat_lines.START_MARKERS)).alias("begun"),
-                F.bool_or(contains_any(lower, end_markers)).alias("ended"),
-                F.max("scan_timestamp").alias("last_scan"),
-                F.max("line_number").alias("last_line"),
+                F.min("burst_start").alias("burst_start"),
+                F.max("burst_end").alias("burst_end"),
+                F.sum("error_count").alias("error_count"),
+                F.min("first_line").alias("first_line"),
             )
+            .drop("burst")
         )
+        upsert_batch(spark, bursts, batch_id, bursts_path, ["logscan_id", "burst_start"])
+
+    (
+        cells.writeStream.outputMode("update")
+        .foreachBatch(chain_batch)
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark, bursts_path, cells.drop("cell").schema, ["logscan_id"])
+
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the sessions that changed."""
-        self.progress.upsert(batch)
-
-    def result(self) -> DataFrame:
-        """The silent sessions, judged by the stream's newest scan rather than by the clock."""
-        progress = self.progress.read()
-        deadline = progress.select(F.expr(f"max(last_scan) - INTERVAL {SILENCE}")).scalar()
-        silent = progress.where("begun AND NOT ended").where(F.col("last_scan") < deadline)
-        return silent.select("logscan_id", "last_scan", "last_line")
-
-
-def _chained(cells: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("logscan_id").orderBy("cell")
-    pause = F.col("burst_start") - F.lag("burst_end").over(in_order)
-    return (
-        cells.withColumn("after_pause", pause > F.expr(f"INTERVAL {BURST_GAP_SECONDS} SECONDS"))
-        .withColumn("burst", F.count_if("after_pause").over(in_order))
-        .groupBy("logscan_id", "burst")
+def stream_unfinished_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Flag sessions that began and then fell silent without an end marker.
+
+    The audit would call many of them successful. Silence is judged by the newest scan time in the
+    stream rather than by the clock, and a late end marker withdraws the flag.
+    """
+    reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
+    lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
+    output_path = output_path or work_folder(spark, "unfinished-sessions")
+    table_path, key = f"{output_path}/progress", ["logscan_id"]
+
+    lower = F.col("lower")
+    begins = any_of(lower.contains(marker) for marker in START_MARKERS)
+    ends = any_of(lower.contains(marker) for marker in SUCCESS_MARKERS + FAILURE_MARKERS)
+    progress = (
+        lines.withColumn("lower", F.lower(F.coalesce("matching_line", F.lit(""))))
+        .groupBy(F.col("id").alias("logscan_id"))
         .agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.sum("error_count").alias("error_count"),
-            F.min("first_line").alias("first_line"),
+            F.bool_or(begins).alias("begun"),
+            F.bool_or(ends).alias("ended"),
+            F.max("scan_timestamp").alias("last_scan"),
+            F.max("line_number").alias("last_line"),
         )
     )
+
+    (
+        progress.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: upsert_batch(spark, batch, batch_id, table_path, key))
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    sessions = current_rows(spark, table_path, progress.schema, key)
+    silence = F.make_dt_interval(secs=F.lit(SILENCE_SECONDS))
+    deadline = sessions.select(F.max("last_scan") - silence).scalar()
+    is_silent = F.col("begun") & ~F.col("ended") & (F.col("last_scan") < deadline)
+    return sessions.where(is_silent).select("logscan_id", "last_scan", "last_line")
+
+
+def stream_task_board(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Each task's latest status and its failures since the last success, by start time.
+
+    A late success may fall between failures that are already counted. So the failures after a
+    task's last success are kept as rows of a table, where there is room for any number of them.
+    """
+    reader = spark.readStream.schema(schemas.AUDIT).options(**READ_OPTIONS)
+    audit = reader.parquet(f"{data_dir}/{{audit_records.parquet}}")
+    output_path = output_path or work_folder(spark, "task-board")
+    board_path, failures_path = f"{output_path}/board", f"{output_path}/failures"
+
+    # Each run on its own, in the form of a row of the board.
+    run = F.struct(F.col("session_start_ts").alias("start"), F.col("logscan_id").alias("id"))
+    runs = audit.dropna(subset=["task_name", "session_start_ts"]).select(
+        "task_name",
+        F.lit(1).cast("long").alias("runs"),
+        run.alias("last_run"),
+        F.col("run_status").alias("last_status"),
+        F.when(F.col("run_status_code") != schemas.FAILED_CODE, run).alias("last_success"),
+    )
+
+    def update_board(batch: DataFrame, batch_id: int) -> None:
+        names = batch.select("task_name")
+        before = current_rows(spark, board_path, BOARD, ["task_name"], names, batch_id)
+        tasks = (
+            before.drop("failures_since")
+            .unionByName(batch)
+            .groupBy("task_name")
+            .agg(
+                F.sum("runs").alias("runs"),
+                F.max("last_run").alias("last_run"),
+                F.max_by("last_status", "last_run").alias("last_status"),
+                F.max("last_success").alias("last_success"),
+            )
+        )
+        tasks_path = work_folder(spark, "changed-tasks")
+        tasks.write.parquet(tasks_path)
+        tasks = spark.read.schema(tasks.schema).parquet(tasks_path)
+
+        successes = tasks.select("task_name", "last_success")
+        still_counts = F.col("last_success").isNull() | (F.col("run") > F.col("last_success"))
+        new_failures = (
+            batch.where(F.col("last_success").isNull())
+            .select("task_name", F.col("last_run").alias("run"))
+            .join(successes, "task_name")
+            .where(still_counts)
+            .drop("last_success")
+        )
+        upsert_batch(spark, new_failures, batch_id, failures_path, ["task_name", "run"])
+        counts = (
+            spark.read.schema(new_failures.schema)
+            .parquet(failures_path)
+            .join(successes, "task_name")
+            .where(still_counts)
+            .groupBy("task_name")
+            .agg(F.count("*").alias("failures_since"))
+        )
+        changed = tasks.join(counts, "task_name", "left").fillna({"failures_since": 0})
+        upsert_batch(spark, changed, batch_id, board_path, ["task_name"])
+
+    (
+        runs.writeStream.foreachBatch(update_board)
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark, board_path, BOARD, ["task_name"]).select(
+        "task_name",
+        "runs",
+        F.col("last_run.id").alias("last_id"),
+        F.col("last_run.start").alias("last_start"),
+        "last_status",
+        F.col("last_success.start").alias("last_success_start"),
+        "failures_since",
+    )

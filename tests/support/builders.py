@@ -1,9 +1,12 @@
-"""Shorthand for the few rows that a single test makes up."""
+"""Shorthand for the few rows, files and faults that a single test makes up."""
 
 import json
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
+
+from pyspark.sql import DataFrameWriter
 
 START = datetime(2024, 10, 1)
 
@@ -46,3 +49,16 @@ def write_config(path: Path, systems: list[dict]) -> str:
     entries = [{name.upper(): value for name, value in system.items()} for system in systems]
     path.write_text(json.dumps(entries, indent=2))
     return str(path)
+
+
+def stop_at_write(path_part: str, after_writing: bool = False):
+    """Within this context, a job is killed when it writes Parquet to a path with the given part."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer, path, *arguments, **options):
+        if after_writing or path_part not in path:
+            write(writer, path, *arguments, **options)
+        if path_part in path:
+            raise InterruptedError
+
+    return mock.patch.object(DataFrameWriter, "parquet", write_or_stop)

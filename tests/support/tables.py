@@ -8,7 +8,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from runledger.sources.dataset import TABLES, table_path
+from runledger import schemas
+
+TABLES = {
+    "scan_config": schemas.SCAN_CONFIG,
+    "run_watermarks": schemas.WATERMARKS,
+    "field_mappings": schemas.FIELD_MAPPINGS,
+    "log_files": schemas.LOG_FILES,
+    "log_file_updates": schemas.LOG_FILES,
+    "log_blocks": schemas.LOG_BLOCKS,
+    "processed_logfiles": schemas.REGISTRY,
+    "logscan_results": schemas.RESULTS,
+    "audit_records": schemas.AUDIT,
+}
 
 
 class Dataset:
@@ -20,21 +32,22 @@ class Dataset:
     @classmethod
     def write(cls, folder: Path, **tables: list[dict]) -> "Dataset":
         """Write the given tables, and the others without rows."""
+        folder.mkdir(exist_ok=True)
         for name, schema in TABLES.items():
             table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-            pq.write_table(table, table_path(folder, name))
+            pq.write_table(table, f"{folder}/{name}.parquet")
         return cls(folder)
 
     def __getattr__(self, name: str) -> list[dict]:
         if name not in TABLES:
             raise AttributeError(name)
-        return pq.read_table(table_path(self.path, name)).to_pylist()
+        return pq.read_table(f"{self.path}/{name}.parquet").to_pylist()
 
     def sql(self, statement: str) -> list[dict]:
         """Run DuckDB SQL over the tables."""
         with duckdb.connect() as connection:
             for name in TABLES:
-                connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(self.path, name)}'")
+                connection.execute(f"CREATE VIEW {name} AS FROM '{self.path}/{name}.parquet'")
             result = connection.sql(statement)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

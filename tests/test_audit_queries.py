@@ -3,8 +3,9 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from runledger.plans.audit import queries
+from runledger.plans import audit, audit_loader
 from tests.support import audit_model as model
 from tests.support.scan_model import state_of
 from tests.support.tables import assert_same_rows, grouped, rows_of
@@ -22,16 +23,16 @@ def by_id(records):
 
 def test_audit_records(spark, dataset):
     expected = model.audit_records(dataset.logscan_results)
-    assert_same_rows(queries.audit_sessions(spark, dataset.path), expected, ignore=["lastupdated"])
+    assert_same_rows(audit.audit_sessions(spark, dataset.path), expected, ignore=["lastupdated"])
 
 
 @pytest.mark.parametrize(
     "query",
     [
-        queries.session_identity,
-        queries.session_times,
-        queries.session_status,
-        queries.session_row_counts,
+        audit.session_identity,
+        audit.session_times,
+        audit.session_status,
+        audit.session_row_counts,
     ],
 )
 def test_one_row_per_session(spark, dataset, query):
@@ -40,7 +41,7 @@ def test_one_row_per_session(spark, dataset, query):
 
 
 @pytest.mark.parametrize(
-    ("query", "kind"), [(queries.session_errors, "errors"), (queries.session_warnings, "warnings")]
+    ("query", "kind"), [(audit.session_errors, "errors"), (audit.session_warnings, "warnings")]
 )
 def test_messages(spark, dataset, query, kind):
     expected = [
@@ -58,17 +59,17 @@ def test_sources_and_targets(spark, dataset):
         for side in ("source", "target")
         for name in session.tables(side)
     ]
-    assert_same_rows(queries.session_sources_targets(spark, dataset.path), expected)
+    assert_same_rows(audit.session_sources_targets(spark, dataset.path), expected)
 
 
 def test_statistics_lines(spark, dataset):
     expected = [line for s in model.sessions(dataset.logscan_results) for line in s.statistics]
-    assert_same_rows(queries.load_stat_lines(spark, dataset.path), expected)
+    assert_same_rows(audit.load_stat_lines(spark, dataset.path), expected)
 
 
 def test_structured_records(spark, dataset):
     records = [record for s in model.sessions(dataset.logscan_results) for record in s.records]
-    assert_same_rows(queries.structured_records(spark, dataset.path), model.distinct(records))
+    assert_same_rows(audit.structured_records(spark, dataset.path), model.distinct(records))
 
 
 def test_error_lines(spark, dataset):
@@ -77,7 +78,7 @@ def test_error_lines(spark, dataset):
         for row in model.distinct(dataset.logscan_results)
         if model.has(model.SUSPECT, row)
     ]
-    assert_same_rows(queries.error_lines(spark, dataset.path), expected)
+    assert_same_rows(audit.error_lines(spark, dataset.path), expected)
 
 
 def test_first_error_context(spark, dataset):
@@ -91,16 +92,15 @@ def test_first_error_context(spark, dataset):
                 for distance, row in enumerate(kept, -errors[0])
                 if abs(distance) <= 3
             ]
-    assert_same_rows(queries.first_error_context(spark, dataset.path), expected)
+    assert_same_rows(audit.first_error_context(spark, dataset.path), expected)
 
 
 def test_mapped_fields(spark, dataset):
     rules = sorted(dataset.field_mappings, key=lambda rule: rule["rule_id"])
 
     def applies(rule, row):
-        return rule["system_type"] is None or rule["system_type"].upper() == (
-            row["system_type"] or ""
-        ).upper()
+        wanted = rule["system_type"]
+        return wanted is None or wanted.upper() == (row["system_type"] or "").upper()
 
     candidates = [
         {**rule, "logscan_id": session.id, "field_value": value, "first_line": row["line_number"]}
@@ -121,7 +121,7 @@ def test_mapped_fields(spark, dataset):
         min(group, key=lambda candidate: candidate["first_line"])
         for group in grouped(chosen, "logscan_id", "field_name", "field_value").values()
     ]
-    assert_same_rows(queries.mapped_session_fields(spark, dataset.path), expected)
+    assert_same_rows(audit.mapped_session_fields(spark, dataset.path), expected)
 
 
 def test_one_batch(spark, dataset):
@@ -135,13 +135,14 @@ def test_one_batch(spark, dataset):
             outcome, record = "blank", dict.fromkeys(record)
         report = {"logscan_id": session.id, "outcome": outcome, "new_watermark": f"{newest:%F %T}"}
         expected.append({**stored.get(session.id, record), **report})
-    assert_same_rows(queries.audit_load_batch(spark, dataset.path), expected)
+    assert_same_rows(audit_loader.audit_load_batch(spark, dataset.path), expected)
 
 
 def test_catch_up(spark, dataset):
     fresh = [session.record for session in pending_of(dataset) if session.has_content]
     expected = list((by_id(fresh) | by_id(dataset.audit_records)).values())
-    assert_same_rows(queries.audit_catch_up(spark, dataset.path), expected, ignore=["lastupdated"])
+    table = audit_loader.audit_catch_up(spark, dataset.path)
+    assert_same_rows(table, expected, ignore=["lastupdated"])
 
 
 def test_merge_keeps_filled_values(spark, dataset):
@@ -154,10 +155,10 @@ def test_merge_keeps_filled_values(spark, dataset):
         for name in fresh.keys() & stored.keys():
             if fresh[name] not in (None, "", "NA", "[]", "{}", 0, stored[name]):
                 stored.update({name: fresh[name], "merge_action": "updated"})
-    merged = queries.audit_merge_keep_filled(spark, dataset.path)
+    merged = audit_loader.audit_merge_keep_filled(spark, dataset.path)
     assert_same_rows(merged, list(table.values()), ignore=["lastupdated"])
     unchanged = [record for record in table.values() if record["merge_action"] == "unchanged"]
-    assert_same_rows(merged.where("merge_action = 'unchanged'"), unchanged)
+    assert_same_rows(merged.where(F.col("merge_action") == "unchanged"), unchanged)
 
 
 def test_stale_fields(spark, dataset):
@@ -168,6 +169,6 @@ def test_stale_fields(spark, dataset):
         for name, value in stored.get(fresh["logscan_id"], {}).items()
         if fresh.get(name, value) != value
     ]
-    stale = rows_of(queries.stale_audit_fields(spark, dataset.path))
+    stale = rows_of(audit_loader.stale_audit_fields(spark, dataset.path))
     assert_same_rows(stale, expected, ignore=["stored_value", "fresh_value"])
     assert_same_rows(*(grouped(rows, "field")["source_name"] for rows in (stale, expected)))

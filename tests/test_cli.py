@@ -3,14 +3,11 @@
 import json
 from random import Random
 
-from runledger import schemas
 from runledger.cli import main
-from runledger.plans.reports.dashboard import read_export, write_export
-from runledger.sources.audit_table import AuditTable
-from runledger.sources.watermarks import WatermarkStore
-from runledger.streaming.monitors import ErrorRateStream
+from runledger.plans.run_reports import export_audit_report
+from runledger.sources.settings import current_watermarks
 from tests.support.builders import run, write_config, write_log
-from tests.support.tables import frame, rows_of
+from tests.support.tables import Dataset, rows_of
 
 # A made-up log of one load.
 LOAD_LOG = """\
@@ -28,13 +25,8 @@ Output Rows [8], Affected Rows [8], Applied Rows [7], Rejected Rows [1]
 
 def test_from_logs_to_reports(spark, tmp_path, capsys):
     def runledger(*words, **locations):
-        main(
-            [
-                *map(str, words),
-                *(f"--{name}={tmp_path / path}" for name, path in locations.items()),
-            ],
-            spark,
-        )
+        options = [f"--{name}={tmp_path / path}" for name, path in locations.items()]
+        main([*map(str, words), *options], spark)
         return capsys.readouterr().out
 
     write_log(tmp_path, "logs/load.log", LOAD_LOG)
@@ -49,14 +41,14 @@ def test_from_logs_to_reports(spark, tmp_path, capsys):
 
     runledger("adopt", "scan-watermarks", tmp_path / "marks.json", tmp_path / "state")
     runledger("adopt", "audit-watermark", tmp_path / "mark.txt", tmp_path / "state")
-    assert WatermarkStore(spark, str(tmp_path / "state")).read().count() == 3
+    assert len(current_watermarks(spark, f"{tmp_path}/state/watermarks")) == 3
 
     for stored in (8, 0):
         output = runledger(
             "run", f"--log-root={tmp_path}", config="config.json", state="state", **tables
         )
         assert f"stored lines: {stored}" in output
-    [record] = rows_of(AuditTable(spark, str(tmp_path / tables["audit"])).read())
+    [record] = rows_of(spark.read.parquet(str(tmp_path / tables["audit"])))
     assert record.items() >= {
         ("task_run_id", "042"),
         ("task_name", "m_load"),
@@ -69,39 +61,26 @@ def test_from_logs_to_reports(spark, tmp_path, capsys):
         ("run_status", "Success"),
     }
 
-    assert runledger("merge", **tables) == ""
-    assert "kept 8 of 8 rows" in runledger("compact", results=tables["results"], output="compacted")
+    assert "unchanged" in runledger("query", "audit_merge_keep_filled", data="data")
     assert "m_load" in runledger("query", "task_scorecard", data="data")
-    runledger("export", audit=tables["audit"], output="export")
-    assert read_export(spark, str(tmp_path / "export")).first()["rows_written"] == 7
-    runledger("watch", "error-rates", input=tables["results"], output="live", checkpoint="progress")
-    assert ErrorRateStream(spark, str(tmp_path / "live"), "").result().count() == 12
+    runledger("query", "compact_results", data="data", output="compacted")
+    assert spark.read.parquet(f"{tmp_path}/compacted").count() == 8
+    runledger("query", "frequent_line_shapes", "--set=one_in=4", data="data", output="shapes")
+    assert spark.read.parquet(f"{tmp_path}/shapes").isEmpty()
+    runledger("query", "export_audit_report", data="data", output="export")
+    assert spark.read.csv(f"{tmp_path}/export", header=True).first()["rows_written"] == "7"
+    runledger("query", "stream_error_rates", data="data", output="live")
+    assert spark.read.parquet(f"{tmp_path}/live/rates").count() == 12
 
 
 def test_export_survives_any_mix_of_special_characters(spark, tmp_path):
     random = Random(2)
-    specials = [
-        '"',
-        '"',
-        "\\",
-        ",",
-        "\n",
-        "\r",
-        " ",
-        "\t",
-        "\0",
-        "#",
-        "'",
-        "\ufeff",
-        "\x85",
-        "é",
-        "null",
-    ]
+    # The names are made up for the test, from what a CSV writer or reader might mishandle.
+    specials = [*"\"\"\\,\n\r \t\0#'\ufeff\x85é", "null"]
     names = {
         f"r{n}": "".join(random.choices(specials, k=random.randint(1, 6))) for n in range(3000)
     }
     rows = [run(name, task_name=task, errors=[task]) for name, task in names.items()]
-    write_export(frame(spark, rows, schemas.AUDIT), str(tmp_path / "export"))
-    exported = rows_of(read_export(spark, str(tmp_path / "export")))
+    exported = rows_of(export_audit_report(spark, Dataset.write(tmp_path, audit_records=rows).path))
     for column in ("task_name", "errors"):
         assert {row["logscan_id"]: row[column] for row in exported} == names

@@ -1,97 +1,113 @@
 """The audit loader: batches, ties, blank sessions and restarts."""
 
+import os
 from datetime import timedelta
-from unittest import mock
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.functions.times import EPOCH
-from runledger.plans.audit.loader import AuditLoader
-from runledger.plans.audit.merge import merge_keep_filled
-from runledger.plans.audit.records import audit_lines
-from runledger.sources.watermarks import AUDIT_ENTRY, MalformedWatermark, audit_mark
-from tests.support.builders import START, stored_line
-from tests.support.tables import frame, rows_of
+from runledger.plans.audit_loader import (
+    AUDIT_ENTRY,
+    MalformedWatermark,
+    audit_merge_keep_filled,
+    audit_watermark,
+    catch_up,
+    load_batch,
+)
+from runledger.sources.settings import EPOCH, current_watermarks
+from tests.support.builders import START, stop_at_write, stored_line
+from tests.support.tables import Dataset, assert_same_rows, frame, rows_of
 
 NEXT_DAY = START + timedelta(days=1)
 
 
+class Paths(NamedTuple):
+    results: str
+    audit: str
+    state: str
+
+
 @pytest.fixture
-def loader(spark, tmp_path):
-    return AuditLoader(spark, *(str(tmp_path / name) for name in ("results", "audit", "state")))
+def paths(tmp_path):
+    names = ("logscan_results.parquet", "audit_records.parquet", "state")
+    return Paths(*(str(tmp_path / name) for name in names))
 
 
-def add_lines(loader, *lines):
-    loader.results.append(frame(loader.spark, list(lines), schemas.RESULTS))
+def add_lines(spark, paths, *lines):
+    rows = frame(spark, list(lines), schemas.RESULTS)
+    writer = rows.withColumn("scan_day", F.to_date("scan_timestamp")).write
+    writer.parquet(paths.results, mode="append", partitionBy="scan_day")
 
 
-def statuses(loader):
-    return sorted((row["logscan_id"], row["run_status"]) for row in rows_of(loader.audit.read()))
+def set_watermarks(spark, paths, watermarks):
+    entries = [{"system_type": name, "last_run": str(time)} for name, time in watermarks.items()]
+    frame(spark, entries, schemas.WATERMARKS).write.parquet(f"{paths.state}/watermarks")
 
 
-def test_stop_between_batches_skips_no_tied_session(loader):
-    add_lines(loader, stored_line("a", 1, " "), *(stored_line(name, 1, "ok") for name in "bcd"))
-    advance = loader.watermarks.advance
+def statuses(spark, paths):
+    audit = spark.read.parquet(paths.audit).select("logscan_id", "run_status")
+    return sorted(map(tuple, audit.collect()))
 
-    def advance_and_stop(moments):
-        advance(moments)
-        raise InterruptedError
 
-    with mock.patch.object(loader.watermarks, "advance", advance_and_stop):
-        with pytest.raises(InterruptedError):
-            loader.catch_up(batch_size=2)
-    assert statuses(loader) == [("b", "Success")]
-    assert audit_mark(loader.watermarks.read()) < START
+def test_stop_between_batches_skips_no_tied_session(spark, paths):
+    filled = [stored_line(name, 1, "ok") for name in "bcd"]
+    add_lines(spark, paths, stored_line("a", 1, " "), *filled)
 
-    assert loader.catch_up(batch_size=3) == START
-    assert statuses(loader) == [(name, "Success") for name in "bcd"]
+    with stop_at_write("state/watermarks", after_writing=True), pytest.raises(InterruptedError):
+        catch_up(spark, *paths, batch_size=2)
+    assert statuses(spark, paths) == [("b", "Success")]
+    assert audit_watermark(spark, f"{paths.state}/watermarks") < START
 
+    assert catch_up(spark, *paths, batch_size=3) == START
+    assert statuses(spark, paths) == [(name, "Success") for name in "bcd"]
 
-def test_record_covers_rows_from_before_the_watermark_and_never_changes(loader):
-    loader.watermarks.advance({AUDIT_ENTRY: NEXT_DAY, "ETL": START})
-    just_after = NEXT_DAY + timedelta(milliseconds=1)
-    add_lines(loader, stored_line("old", 1, "x"), stored_line("a", 1, "fatal"))
-    add_lines(loader, stored_line("a", 2, "x", just_after))
-    assert loader.load_batch().watermark == NEXT_DAY
-    assert statuses(loader) == [("a", "Failed")]
 
-    add_lines(loader, stored_line("a", 3, "session completed", NEXT_DAY + timedelta(hours=1)))
-    assert rows_of(loader.load_batch().outcomes) == [
-        {"logscan_id": "a", "outcome": "already_audited"}
-    ]
-    assert statuses(loader) == [("a", "Failed")]
-    assert dict(loader.watermarks.read().collect()) == {
+def test_record_covers_rows_from_before_the_watermark_and_never_changes(spark, paths, tmp_path):
+    set_watermarks(spark, paths, {AUDIT_ENTRY: NEXT_DAY, "ETL": START})
+    add_lines(spark, paths, stored_line("old", 1, "x"), stored_line("a", 1, "fatal"))
+    add_lines(spark, paths, stored_line("a", 2, "x", NEXT_DAY + timedelta(milliseconds=1)))
+    assert load_batch(spark, *paths).collect() == [("a", "inserted", str(NEXT_DAY))]
+    assert statuses(spark, paths) == [("a", "Failed")]
+
+    add_lines(spark, paths, stored_line("a", 3, "session completed", NEXT_DAY + timedelta(hours=1)))
+    assert load_batch(spark, *paths).collect() == [("a", "already_audited", "2024-10-02 01:00:00")]
+    assert statuses(spark, paths) == [("a", "Failed")]
+    assert current_watermarks(spark, f"{paths.state}/watermarks") == {
         AUDIT_ENTRY: "2024-10-02 01:00:00",
         "ETL": "2024-10-01 00:00:00",
     }
 
-    fresh = audit_lines(loader.results.read())
-    assert dict(merge_keep_filled(loader.audit, fresh).collect()) == {
-        "a": "updated",
-        "old": "inserted",
-    }
-    assert merge_keep_filled(loader.audit, fresh).isEmpty()
-    assert statuses(loader) == [("a", "Success"), ("old", "Success")]
+    merged = audit_merge_keep_filled(spark, str(tmp_path))
+    assert sorted(merged.select("logscan_id", "merge_action", "run_status").collect()) == [
+        ("a", "updated", "Success"),
+        ("old", "inserted", "Success"),
+    ]
+    lines = rows_of(spark.read.parquet(paths.results))
+    switched = Dataset.write(tmp_path / "next", logscan_results=lines, audit_records=rows_of(merged))
+    unchanged = merged.withColumn("merge_action", F.lit("unchanged"))
+    assert_same_rows(audit_merge_keep_filled(spark, switched.path), unchanged)
 
 
-def test_blank_batch_leaves_the_watermark(loader):
-    add_lines(loader, stored_line("a", 1, None))
-    report = loader.load_batch()
-    assert (report.watermark, report.outcomes.first()["outcome"]) == (EPOCH, "blank")
-    assert not loader.watermarks.exists()
+def test_blank_batch_leaves_the_watermark(spark, paths):
+    add_lines(spark, paths, stored_line("a", 1, None))
+    assert load_batch(spark, *paths).collect() == [("a", "blank", str(EPOCH))]
+    assert not os.path.exists(paths.state)
 
 
-def test_nothing_pending_writes_nothing(loader):
-    assert loader.load_batch().outcomes.isEmpty()
-    assert loader.catch_up() == loader.catch_up(batch_size=5) == EPOCH
-    assert not loader.audit.exists() and not loader.watermarks.exists()
+def test_nothing_pending_writes_nothing(spark, paths):
+    assert load_batch(spark, *paths).isEmpty()
+    assert catch_up(spark, *paths) == EPOCH
+    add_lines(spark, paths, stored_line("a", 1, "x", EPOCH))
+    assert load_batch(spark, *paths).isEmpty()
+    assert catch_up(spark, *paths) == catch_up(spark, *paths, batch_size=5) == EPOCH
+    assert not os.path.exists(paths.audit) and not os.path.exists(paths.state)
 
 
-def test_malformed_watermark_stops_before_any_write(spark, loader):
-    add_lines(loader, stored_line("a", 1, "x"))
-    entry = {"system_type": AUDIT_ENTRY, "last_run": "yesterday"}
-    loader.watermarks.append(frame(spark, [entry], schemas.WATERMARKS))
+def test_malformed_watermark_stops_before_any_write(spark, paths):
+    add_lines(spark, paths, stored_line("a", 1, "x"))
+    set_watermarks(spark, paths, {AUDIT_ENTRY: "yesterday"})
     with pytest.raises(MalformedWatermark):
-        loader.load_batch()
-    assert not loader.audit.exists()
+        load_batch(spark, *paths)
+    assert not os.path.exists(paths.audit)

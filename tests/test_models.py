@@ -4,17 +4,20 @@ import json
 import re
 from collections import Counter
 from datetime import datetime, timedelta
+from fractions import Fraction
 from math import ceil, floor, log1p
+from random import Random
 from statistics import fmean, median
 
 import pytest
 
 from runledger import schemas
-from runledger.plans.models import anomalies, error_families, forecasts, queries, templates
-from runledger.plans.reports.queries import approx_duration_quantiles, match_known_errors
-from runledger.plans.results.queries import approx_daily_distincts, frequent_line_shapes
+from runledger.plans import forecasts, log_mining
+from runledger.plans.error_reports import cluster_error_messages, match_known_errors
+from runledger.plans.results_upkeep import approx_daily_distincts, frequent_line_shapes
+from runledger.plans.run_reports import approx_duration_quantiles
 from tests.support.builders import START, run, stored_line
-from tests.support.tables import frame, grouped, rows_of
+from tests.support.tables import Dataset, frame, grouped, rows_of
 
 CUTOFF = datetime(2024, 10, 4)
 
@@ -34,7 +37,7 @@ def timed_runs(dataset):
 
 
 def test_system_is_recognised(spark, large_sample):
-    scored = rows_of(queries.learn_system_type(spark, large_sample.path))
+    scored = rows_of(log_mining.learn_system_type(spark, large_sample.path))
     labelled = [row for row in scored if row["actual_system"]]
     commonest = max(Counter(row["actual_system"] for row in labelled).values()) / len(labelled)
     assert fmean(
@@ -44,7 +47,7 @@ def test_system_is_recognised(spark, large_sample):
 
 
 def test_failures_are_foreseen(spark, large_sample):
-    scored = queries.predict_run_failure(spark, large_sample.path).toPandas()
+    scored = forecasts.predict_run_failure(spark, large_sample.path).toPandas()
     failures, ranks = scored["failed"].sum(), scored["failure_probability"].rank()
     pairs_in_order = ranks[scored["failed"]].sum() - failures * (failures + 1) / 2
     assert pairs_in_order / failures / (len(scored) - failures) > 0.75
@@ -53,7 +56,7 @@ def test_failures_are_foreseen(spark, large_sample):
 def test_durations_are_foreseen(spark, large_sample):
     earlier = [row for row in timed_runs(large_sample) if row["session_end_ts"] < CUTOFF]
     usual = median(row["seconds"] for row in earlier if row["run_status_code"] != 3)
-    scored = rows_of(queries.predict_run_duration(spark, large_sample.path))
+    scored = rows_of(forecasts.predict_run_duration(spark, large_sample.path))
     error = fmean(
         abs(log1p(row["predicted_seconds"]) - log1p(row["run_seconds"])) for row in scored
     )
@@ -64,22 +67,22 @@ def test_every_odd_run_gets_a_forecast(spark, awkward_data):
     later = [
         row for row in awkward_data.audit_records if (row["session_start_ts"] or START) >= CUTOFF
     ]
-    chances = rows_of(queries.predict_run_failure(spark, awkward_data.path))
+    chances = rows_of(forecasts.predict_run_failure(spark, awkward_data.path))
     assert sorted(row["logscan_id"] for row in chances) == sorted(
         row["logscan_id"] for row in later
     )
     assert all(0 <= row["failure_probability"] <= 1 for row in chances)
-    durations = rows_of(queries.predict_run_duration(spark, awkward_data.path))
+    durations = rows_of(forecasts.predict_run_duration(spark, awkward_data.path))
     assert all(0 <= row["predicted_seconds"] < 1e11 for row in durations)
 
 
-@pytest.mark.parametrize("forecast", [forecasts.forecast_failures, forecasts.forecast_durations])
+@pytest.mark.parametrize(
+    "forecast", [forecasts.predict_run_failure, forecasts.predict_run_duration]
+)
 @pytest.mark.parametrize("history", [0, 1, 3])
 def test_forecast_from_hardly_any_history(spark, tmp_path, forecast, history):
     rows = [run(f"r{day}", START + timedelta(days=day)) for day in [*range(history), 9]]
-    [scored] = (
-        forecast(frame(spark, rows, schemas.AUDIT), CUTOFF, str(tmp_path / "model")).collect()
-    )
+    [scored] = forecast(spark, Dataset.write(tmp_path, audit_records=rows).path).collect()
     assert 0 <= scored[-1] <= 61
 
 
@@ -93,14 +96,13 @@ def test_features_ignore_what_had_not_ended(spark, examples):
             run("just ended", start - timedelta(seconds=seconds), seconds, failed, **alike),
             run("subject", start, seconds, **alike),
         ]
-        return examples(frame(spark, rows, schemas.AUDIT)).where(
-            "logscan_id = 'subject'"
-        ).first()["features"]
+        made = examples(frame(spark, rows, schemas.AUDIT)).select("logscan_id", "features")
+        return dict(made.collect())["subject"]
 
     assert features(5, False) == features(900, True)
 
 
-def test_errors_with_one_cause_form_one_family(spark):
+def test_errors_with_one_cause_form_one_family(spark, tmp_path):
     families = [
         [
             "duplicate key on a_1, column b_id",
@@ -112,9 +114,8 @@ def test_errors_with_one_cause_form_one_family(spark):
         ["列"],
     ]
     rows = [run(f"r{number}", errors=messages) for number, messages in enumerate(families)]
-    found = grouped(
-        rows_of(error_families.error_families(frame(spark, rows, schemas.AUDIT))), "family"
-    )
+    dataset = Dataset.write(tmp_path, audit_records=rows)
+    found = grouped(rows_of(cluster_error_messages(spark, dataset.path)), "family")
     assert {family: len(members) for family, members in found.items()} == {
         "duplicate key on <*>, column <*>": 2,
         "queue birch is full, <*> messages lost": 2,
@@ -124,7 +125,7 @@ def test_errors_with_one_cause_form_one_family(spark):
     }
 
 
-def test_templates_and_their_proposals(spark):
+def test_templates_and_their_proposals(spark, tmp_path):
     pools = "amber birch cobalt dune ember fjord".split()
     texts = {
         "new/a.log": "".join(
@@ -135,10 +136,9 @@ def test_templates_and_their_proposals(spark):
         "new/d.json": '{"message": "Loaded t_3"}',
         "new/unreadable.log": None,
     }
-    files = frame(
-        spark, [{"file_path": p, "file_text": t} for p, t in texts.items()], schemas.LOG_FILES
-    )
-    mined = {row["template"]: row for row in rows_of(templates.mine_templates(files))}
+    files = [{"file_path": path, "file_text": text} for path, text in texts.items()]
+    templates = log_mining.mine_log_templates(spark, Dataset.write(tmp_path, log_files=files).path)
+    mined = {row["template"]: row for row in rows_of(templates)}
     assert {name: (row["lines"], row["files"], row["slots"]) for name, row in mined.items()} == {
         "pool <*> (size: <*>)": (7, 2, 2),
         "halt": (1, 1, 0),
@@ -149,7 +149,7 @@ def test_templates_and_their_proposals(spark):
     assert re.search(mined["pool <*> (size: <*>)"]["field_regex"], "pool x (size: 42)")[1] == "42"
 
 
-def test_unusual_sessions_rank_first(spark):
+def test_unusual_sessions_rank_first(spark, tmp_path):
     usual = ["start job_1", "read 5 rows", "wrote 5 rows", "done"]
     sessions = {f"usual{number}": usual for number in range(30)}
     odd = {
@@ -162,7 +162,8 @@ def test_unusual_sessions_rank_first(spark):
         for name, texts in (sessions | odd | {"blank": [None, " "]}).items()
         for number, text in enumerate(texts, 1)
     ]
-    ranked = rows_of(anomalies.rank_sessions(frame(spark, lines + lines[:9], schemas.RESULTS)))
+    dataset = Dataset.write(tmp_path, logscan_results=lines + lines[:9])
+    ranked = rows_of(log_mining.unusual_sessions(spark, dataset.path))
     assert sorted(row["rank"] for row in ranked) == list(range(1, 34))
     assert {row["logscan_id"] for row in ranked if row["rank"] <= 3} == set(odd)
     assert grouped(ranked, "logscan_id")["stray line"][0]["rarest_line"] == 3
@@ -237,3 +238,21 @@ def test_new_errors_find_their_known_relatives(spark, dataset):
     possible = [new for new in later - known if any(similarity(new, old) >= 0.7 for old in known)]
     assert sorted(match["signature"] for match in matches) == sorted(possible) != []
     assert all(old in known and value == similarity(new, old) >= 0.7 for new, old, value in matches)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_new_error_with_a_similar_known_one_finds_one(spark, tmp_path):
+    random = Random(5)
+    texts = {" ".join(random.sample("abcdefghijklmn", random.randrange(11))) for _ in range(400)}
+    known, new = sorted(texts)[::2], sorted(texts)[1::2]
+    rows = [run("known", errors=known), run("new", datetime(2024, 10, 7), errors=new)]
+
+    def jaccard(one, other):
+        ones, others = set(one.split()), set(other.split())
+        return Fraction(len(ones & others), len(ones | others) or 1)
+
+    found = match_known_errors(spark, Dataset.write(tmp_path, audit_records=rows).path).collect()
+    possible = [text for text in new if any(jaccard(text, old) >= Fraction(7, 10) for old in known)]
+    assert sorted(text for text, _, _ in found) == possible
+    assert all(old in known and value == float(jaccard(text, old)) for text, old, value in found)
+    assert min(value for _, _, value in found) >= 0.7

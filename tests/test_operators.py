@@ -1,87 +1,102 @@
-"""The skew-safe operators against the plain windows, joins and loops that they stand in for."""
+"""Work that is spread over many tasks, against the plain windows and loops that it replaces."""
 
-from fractions import Fraction
+from datetime import timedelta
+from itertools import pairwise
 from random import Random
 from unittest import mock
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.operators import graph, ordered
-from runledger.operators.csv_records import block_records, text_records
-from runledger.operators.joins import salted_join
-from runledger.operators.rows import repeat_rows
-from runledger.operators.similarity import similar_partners
-from runledger.sources.small_tables import small_table
-from tests.support import awkward
+from runledger.catalog import QUERIES, statement_of
+from runledger.operators import ordered
+from runledger.plans import audit, audit_loader, lineage, results_upkeep
+from runledger.plans.run_reports import slow_runs
+from runledger.plans.scan import csv_block_records, csv_records
+from tests.support import audit_model, awkward
+from tests.support.builders import START, run, stored_line
 from tests.support.scan_model import records_of
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import Dataset, assert_same_rows, frame, grouped, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-EDGES = schemas.columns(source=schemas.LONG, target=schemas.LONG)
+SMALL_GRAPH = {"spark.sql.autoBroadcastJoinThreshold": "10MB", "spark.sql.shuffle.partitions": "2"}
 
 
-@pytest.fixture
-def skewed(spark):
-    """Half of the rows share one key, and most values are null."""
-    return spark.range(600).selectExpr(
-        "id", "if(id % 2 = 0, 0, id % 37) AS key", "if(id % 23 < 2, id, NULL) AS value"
+@pytest.mark.parametrize("inclusive", [True, False])
+@pytest.mark.parametrize("by_sorting", [True, False])
+def test_running_values_equal_a_window(spark, monkeypatch, by_sorting, inclusive):
+    monkeypatch.setattr(ordered, "SLICE_BITS", 4)
+    # Half of the rows share one key, and most values are null.
+    number, value = F.col("id"), F.col("value")
+    skewed = spark.range(600).withColumns(
+        {"key": number % 2 * (number % 37), "value": F.when(number % 23 < 2, number)}
     )
 
-
-@pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize("by_range", [True, False])
-def test_running_equals_a_window(skewed, by_range, inclusive):
-    if by_range:
-        sliced = ordered.slice_by_range(skewed, ["key"], ["id"])
-    else:
-        sliced = ordered.slice_by_number(skewed, "id", 10)
-    assert sliced.groupBy("key", ordered.SLICE).count().agg(F.max("count")).first()[0] < 100
-
-    value = F.col("value")
-    result = ordered.running(
-        sliced, ["key"], ["id"], sums={"total": value}, latest={"last": value}, inclusive=inclusive
+    result = ordered.with_running_values(
+        skewed,
+        ["key"],
+        ["id"],
+        sums={"total": value},
+        latest={"last": value},
+        inclusive=inclusive,
+        slices=None if by_sorting else F.floor(number / 10),
     )
+
     window = Window.partitionBy("key").orderBy("id").rowsBetween(-1000, 0 if inclusive else -1)
     expected = {
         "total": F.zeroifnull(F.sum(value).over(window)),
         "last": F.last(value, True).over(window),
     }
-    assert_same_rows(result, skewed.withColumns(expected))
-
-
-def test_preceding_values_cross_pages(skewed):
-    result = ordered.preceding_values(skewed, ["key"], ["id"], "id", 5, "recent", page_size=7)
-    window = Window.partitionBy("key").orderBy("id").rowsBetween(-5, -1)
-    expected = skewed.withColumn("recent", F.collect_list("id").over(window))
-    assert dict(result.select("id", "recent").collect()) == dict(
-        expected.select("id", "recent").collect()
-    )
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_join(spark, skewed, how):
-    left = skewed.withColumn("key", F.expr("nullif(key, 3)"))
-    right = spark.range(90).selectExpr("id AS other", "if(id < 60, 5, nullif(id - 60, 4)) AS key")
-    assert_same_rows(
-        salted_join(left, right, ["key"], how, rows_per_salt=10), left.join(right, "key", how)
-    )
+    rows = rows_of(result.withColumn("task", F.spark_partition_id()))
+    assert_same_rows(rows, skewed.withColumns(expected), ignore=["task"])
+    assert max(map(len, grouped(rows, "key", "task").values())) < 200
 
 
-def test_salted_join_spreads_the_hot_key(spark, skewed, settings):
-    settings({"spark.sql.shuffle.partitions": "8"})
-    joined = salted_join(skewed, spark.range(37).toDF("key"), ["key"], rows_per_salt=10)
-    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
-    assert per_task.agg(F.max("count")).first()[0] < 200
+def test_history_of_slow_runs_crosses_pages(spark, awkward_data):
+    result = slow_runs(spark, awkward_data.path, page_size=7)
+    assert_same_rows(result, awkward_data.sql(statement_of(slow_runs)))
 
 
-def test_repeat_rows(spark):
+@pytest.fixture
+def tiny_parts(monkeypatch):
+    for module in (audit, audit_loader, results_upkeep):
+        monkeypatch.setattr(module, "PART_LINES", 3)
+    monkeypatch.setattr(audit, "COPIES_PER_TASK", 2)
+
+
+@pytest.mark.usefixtures("tiny_parts")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_coverage",
+        "first_error_context",
+        "load_stat_lines",
+        "rescanned_sessions",
+        "session_errors",
+        "structured_records",
+    ],
+)
+def test_results_do_not_depend_on_how_sessions_are_cut(spark, awkward_data, name):
+    query = QUERIES[name]
+    assert_same_rows(query(spark, awkward_data.path), awkward_data.sql(statement_of(query)))
+
+
+@pytest.mark.usefixtures("tiny_parts")
+def test_loaded_records_do_not_depend_on_how_sessions_are_cut(spark, awkward_data, tmp_path):
+    lines = awkward_data.logscan_results
+    loaded = audit_loader.audit_catch_up(spark, Dataset.write(tmp_path, logscan_results=lines).path)
+    assert_same_rows(loaded, audit_model.audit_records(lines), ignore=["lastupdated"])
+
+
+def test_every_copy_of_a_statistics_line_gives_a_row(spark, tmp_path):
     counts = {"a": 1, "b": 4096, "c": 4097, "d": 10_000}
-    rows = small_table(spark, counts.items(), schemas.columns(name=schemas.STRING, n=schemas.LONG))
-    assert dict(repeat_rows(rows, "n").groupBy("name").count().collect()) == counts
+    text = "target load summary table: [t] output rows [1] [2] [3] [4]"
+    lines = [stored_line(name, 1, text) for name, copies in counts.items() for _ in range(copies)]
+    found = audit.load_stat_lines(spark, Dataset.write(tmp_path, logscan_results=lines).path)
+    assert dict(found.groupBy("logscan_id").count().collect()) == counts
 
 
 def test_csv_records_equal_the_standard_reader_however_cut(spark):
@@ -96,34 +111,16 @@ def test_csv_records_equal_the_standard_reader_however_cut(spark):
     )
     whole = [{"file_path": path, "file_text": text} for path, text in texts.items()]
     blocks = [block for item in texts.items() for block in awkward.cut_into_blocks(random, *item)]
+    blocks = frame(spark, blocks, schemas.LOG_BLOCKS).withColumn("system_type", F.lit("A"))
     for result in (
-        text_records(frame(spark, whole, schemas.LOG_FILES), "file_text"),
-        block_records(frame(spark, blocks, schemas.LOG_BLOCKS), ["file_path"], blocks_per_slice=3),
+        csv_records(frame(spark, whole, schemas.LOG_FILES)),
+        csv_block_records(blocks, blocks_per_slice=3),
     ):
-        found = result.select("file_path", "line_number", "cells", "header").collect()
+        records = result.where(F.col("line_number") > 0)
+        found = records.select("file_path", "line_number", "cells", "header").collect()
         assert sorted(map(tuple, found)) == expected
 
 
-def test_every_probe_with_a_similar_partner_finds_one(spark):
-    random = Random(5)
-    sets = {
-        number: set(random.sample("abcdefghijklmn", random.randrange(11))) for number in range(400)
-    }
-    rows = [(str(number), sorted(words), number < 200) for number, words in sets.items()]
-    items = spark.createDataFrame(rows, "item string, words array<string>, is_probe boolean")
-
-    def jaccard(one, other):
-        return Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]) or 1)
-
-    threshold = Fraction(7, 10)
-    found = [
-        (int(a), int(b), value) for a, b, value in similar_partners(items, threshold).collect()
-    ]
-    possible = [a for a in range(200) if any(jaccard(a, b) >= threshold for b in range(200, 400))]
-    assert sorted(a for a, _, _ in found) == possible
-    assert all(b >= 200 and value == float(jaccard(a, b)) >= 0.7 for a, b, value in found)
-
-
 def reachable(edges, start):
     seen, frontier = set(), {start}
     while frontier:
@@ -132,45 +129,58 @@ def reachable(edges, start):
     return seen
 
 
-def components(labelled):
-    return {
-        frozenset(row[1]) for row in labelled.groupBy("label").agg(F.collect_list("node")).collect()
-    }
+def reload_order(spark, folder, edges, memory):
+    runs = [run(f"r{n}", reads=[one], writes=[other]) for n, (one, other) in enumerate(edges)]
+    dataset = Dataset.write(folder, audit_records=runs)
+    return rows_of(lineage.lineage_reload_order(spark, dataset.path, memory))
 
 
-def test_cycles_and_depths_do_not_depend_on_memory(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "10MB", "spark.sql.shuffle.partitions": "2"})
+def test_cycles_and_waves_do_not_depend_on_memory(spark, settings, tmp_path):
+    settings(SMALL_GRAPH)
     random = Random(11)
-    edges = [(random.randrange(20), random.randrange(20)) for _ in range(28)]
+    edges = [(f"{random.randrange(20):02}", f"{random.randrange(20):02}") for _ in range(28)]
     reach = {node: reachable(edges, node) for edge in edges for node in edge}
     cycles = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
     assert max(map(len, cycles)) > 2
-    assert components(graph.strong_components(small_table(spark, edges, EDGES), memory=2)) == cycles
+    units = grouped(reload_order(spark, tmp_path / "cyclic", edges, memory=2), "unit_name")
+    assert {frozenset(row["table_name"] for row in rows) for rows in units.values()} == cycles
 
     forward = sorted({(min(edge), max(edge)) for edge in edges if edge[0] != edge[1]})
     depths = {node: 0 for edge in forward for node in edge}
     for source, target in forward:
         depths[target] = max(depths[target], depths[source] + 1)
-    assert (
-        dict(graph.longest_depths(small_table(spark, forward, EDGES), memory=1).collect()) == depths
-    )
+    waves = reload_order(spark, tmp_path / "forward", forward, memory=1)
+    assert {row["table_name"]: row["wave"] for row in waves} == depths
 
 
-def test_long_chain_takes_few_passes(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "10MB", "spark.sql.shuffle.partitions": "2"})
+def test_long_chain_takes_few_passes(spark, settings, tmp_path):
+    settings(SMALL_GRAPH)
     length = 300
-    chain = small_table(spark, [(node, node + 1) for node in range(length)], EDGES)
-    forest = spark.range(length + 1).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
-    depths = {node: node for node in range(length + 1)}
-
-    with mock.patch.object(graph, "materialize", wraps=graph.materialize) as passes:
-        hops = graph.shortest_hops(chain)
-        assert hops.count() == hops.where(
-            "hops = target - source"
-        ).count() == length * (length + 1) // 2
-        assert components(graph.connected_components(chain)) == {frozenset(depths)}
-        assert dict(graph.longest_depths(chain).collect()) == depths
-        assert dict(
-            graph.follow_to_roots(forest).where("root = 0").select("node", "depth").collect()
-        ) == depths
-    assert passes.call_count < 60
+    names = [f"{number:03}" for number in range(length + 1)]
+    runs = [
+        run(one, START + timedelta(hours=int(one)), failed=True, reads=[one], writes=[other])
+        for one, other in pairwise(names)
+    ]
+    chain = Dataset.write(tmp_path, audit_records=runs).path
+
+    def rows_and_writes(job):
+        spy = mock.patch.object(
+            DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet
+        )
+        with spy as write:
+            return job(spark, chain).collect(), write.call_count
+
+    paths, path_writes = rows_and_writes(lineage.lineage_downstream)
+    assert len(paths) == length * (length + 1) // 2
+    assert all(hops == int(target) - int(source) for source, target, hops in paths)
+    groups, group_writes = rows_and_writes(lineage.lineage_groups)
+    assert sorted(groups) == [(name, "000", length + 1) for name in names]
+    roots, root_writes = rows_and_writes(lineage.failure_root_causes)
+    assert {(row.logscan_id, row.root_id, row.depth) for row in roots} == {
+        (name, "000", int(name)) for name in names[:-1]
+    }
+    assert path_writes + group_writes + root_writes < 40
+
+    waves, wave_writes = rows_and_writes(lineage.lineage_reload_order)
+    assert sorted(waves) == [(name, name, False, int(name)) for name in names]
+    assert wave_writes < 40

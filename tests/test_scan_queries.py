@@ -7,11 +7,11 @@ from itertools import groupby
 
 import pytest
 
-from runledger.plans.scan import keywords, queries
-from runledger.sources.dataset import read_table
+from runledger.plans import scan, scan_reports
 from tests.support import scan_model as model
 from tests.support.audit_model import is_error
-from tests.support.tables import Dataset, assert_same_rows, grouped
+from tests.support.builders import write_config
+from tests.support.tables import Dataset, assert_same_rows, grouped, rows_of
 
 
 def logs_of(dataset, files=None, csv=None):
@@ -27,47 +27,47 @@ def new_logs_of(dataset):
 
 def test_flat_scan(spark, dataset):
     expected = model.kept_lines(logs_of(dataset, csv=False))
-    assert_same_rows(queries.scan_flat_logs(spark, dataset.path), expected)
+    assert_same_rows(scan.scan_flat_logs(spark, dataset.path), expected)
 
 
 def test_csv_scan(spark, dataset):
     expected = model.kept_lines(logs_of(dataset, csv=True))
-    assert_same_rows(queries.scan_csv_logs(spark, dataset.path), expected)
+    assert_same_rows(scan.scan_csv_logs(spark, dataset.path), expected)
 
 
 def test_flat_scan_of_blocks(spark, dataset):
     expected = model.kept_lines(
         logs_of(dataset, model.joined_blocks(dataset.log_blocks), csv=False)
     )
-    assert_same_rows(queries.scan_large_flat_logs(spark, dataset.path), expected)
+    assert_same_rows(scan.scan_large_flat_logs(spark, dataset.path), expected)
 
 
 def test_csv_scan_of_blocks(spark, dataset):
     expected = model.kept_lines(logs_of(dataset, model.joined_blocks(dataset.log_blocks), csv=True))
-    assert_same_rows(queries.scan_large_csv_logs(spark, dataset.path), expected)
+    assert_same_rows(scan.scan_large_csv_logs(spark, dataset.path), expected)
 
 
 def test_time_range_keeps_both_ends_and_untimed_lines(spark, dataset):
     start, end = datetime(2024, 10, 27), datetime(2024, 10, 29)
     lines = model.kept_lines(logs_of(dataset))
     expected = [line for line in lines if start <= (line["line_timestamp"] or start) <= end]
-    assert_same_rows(queries.scan_time_range(spark, dataset.path), expected)
+    assert_same_rows(scan.scan_time_range(spark, dataset.path), expected)
 
 
 def test_time_range_bounds_are_optional(spark, awkward_data):
     start = datetime(2024, 10, 29)
     lines = model.kept_lines(logs_of(awkward_data))
     later = [line for line in lines if (line["line_timestamp"] or start) >= start]
-    assert_same_rows(queries.scan_time_range(spark, awkward_data.path, None, None), lines)
-    assert_same_rows(queries.scan_time_range(spark, awkward_data.path, str(start), None), later)
+    assert_same_rows(scan.scan_time_range(spark, awkward_data.path, None, None), lines)
+    assert_same_rows(scan.scan_time_range(spark, awkward_data.path, str(start), None), later)
 
 
 def test_malformed_bound_is_rejected_before_reading(spark):
     with pytest.raises(ValueError, match="27/10/2024"):
-        queries.scan_time_range(spark, "no-such-folder", start="27/10/2024")
+        scan.scan_time_range(spark, "no-such-folder", start="27/10/2024")
 
 
-def test_keyword_table(spark, dataset):
+def test_keyword_table(spark, dataset, tmp_path):
     expected = [
         {
             "system_type": system["system_type"],
@@ -79,9 +79,8 @@ def test_keyword_table(spark, dataset):
         for system in dataset.scan_config
         for keyword, times in Counter(model.keywords_of(system)).items()
     ]
-    assert_same_rows(
-        keywords.keyword_table(read_table(spark, dataset.path, "scan_config")), expected
-    )
+    config_path = write_config(tmp_path / "config.json", dataset.scan_config)
+    assert_same_rows(scan_reports.check_keywords(spark, config_path), expected)
 
 
 def test_file_verdicts(spark, dataset):
@@ -107,7 +106,7 @@ def test_file_verdicts(spark, dataset):
         {"file_path": path, "system_type": None, "since_ts": None, "verdict": "unconfigured"}
         for path in strays
     ]
-    assert_same_rows(queries.select_new_files(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.select_new_files(spark, dataset.path), expected)
 
 
 def test_watermarks_advance_and_other_entries_stay(spark, dataset):
@@ -117,7 +116,7 @@ def test_watermarks_advance_and_other_entries_stay(spark, dataset):
         {"system_type": name, "last_run": text, "advanced": name in moved}
         for name, text in model.advanced(model.state_of(dataset.run_watermarks), new_logs).items()
     ]
-    assert_same_rows(queries.advance_scan_watermarks(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.advance_scan_watermarks(spark, dataset.path), expected)
 
 
 def test_late_files(spark, dataset):
@@ -133,7 +132,7 @@ def test_late_files(spark, dataset):
         if log["modified_at"] <= model.since(state, log)
         and (log["file_path"], log["file_text"]) not in texts.items()
     ]
-    assert_same_rows(queries.missed_late_files(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.missed_late_files(spark, dataset.path), expected)
 
 
 def test_registry_mode(spark, dataset):
@@ -145,7 +144,7 @@ def test_registry_mode(spark, dataset):
         stored = len(model.kept_lines([log])) if outcome == "scanned" else 0
         expected.append({**log, "base_name": name, "outcome": outcome, "stored_lines": stored})
         outcomes.setdefault(name, "name_taken")
-    assert_same_rows(queries.scan_skip_processed(spark, dataset.path), expected)
+    assert_same_rows(scan.scan_skip_processed(spark, dataset.path), expected)
 
 
 def test_rejected_records(spark, dataset):
@@ -158,7 +157,7 @@ def test_rejected_records(spark, dataset):
                 sizes = {"cell_count": len(cells), "header_count": len(header)}
                 place = {"file_name": log["file_path"], "line_number": number}
                 expected.append({**log, **place, **sizes, "reason": mismatch if cells else "empty"})
-    assert_same_rows(queries.csv_rejected_records(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.csv_rejected_records(spark, dataset.path), expected)
 
 
 def test_header_variants(spark, dataset):
@@ -179,7 +178,7 @@ def test_header_variants(spark, dataset):
         }
         for logs in grouped(filled, "system_type", "header_text", "missing_fields").values()
     ]
-    assert_same_rows(queries.csv_header_variants(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.csv_header_variants(spark, dataset.path), expected)
 
 
 def test_files_without_matches(spark, dataset):
@@ -192,7 +191,7 @@ def test_files_without_matches(spark, dataset):
         for log in logs_of(dataset)
         if not model.kept_lines([log])
     ]
-    assert_same_rows(queries.files_without_matches(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.files_without_matches(spark, dataset.path), expected)
 
 
 def test_keyword_hit_counts(spark, dataset):
@@ -214,7 +213,7 @@ def test_keyword_hit_counts(spark, dataset):
                 "sole_lines": sum(len(hitting) == 1 for _, _, hitting in hit),
             }
             expected.append({**system, "keyword": keyword, **counts})
-    assert_same_rows(queries.keyword_hit_counts(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.keyword_hit_counts(spark, dataset.path), expected)
 
 
 def test_system_detection(spark, dataset):
@@ -234,7 +233,7 @@ def test_system_detection(spark, dataset):
         expected.append(
             {**file, "detected_system": leaders[0], "score": best, "tied": len(leaders) > 1}
         )
-    assert_same_rows(queries.detect_system_type(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.detect_system_type(spark, dataset.path), expected)
 
 
 def text_logs_of(dataset):
@@ -248,7 +247,7 @@ def test_line_timestamps(spark, dataset):
         for number, line in enumerate(model.lines_of(file["file_text"]), 1)
         for time, source in [model.any_time(line, file["modified_at"])]
     ]
-    assert_same_rows(queries.line_timestamps(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.line_timestamps(spark, dataset.path), expected)
 
 
 def test_stack_traces(spark, dataset):
@@ -268,7 +267,7 @@ def test_stack_traces(spark, dataset):
                 "root_cause": causes[-1] if causes else None,
             }
             expected += [{**file, **event}] if event["frames"] else []
-    assert_same_rows(queries.stack_trace_events(spark, dataset.path), expected)
+    assert_same_rows(scan_reports.stack_trace_events(spark, dataset.path), expected)
 
 
 def test_blind_spots_name_what_the_keywords_lose(spark, tmp_path):
@@ -282,7 +281,7 @@ def test_blind_spots_name_what_the_keywords_lose(spark, tmp_path):
         scan_config=[{"system_type": "A", "key_words": "error,run id", "log_file_path": "a"}],
         log_files=[{"file_path": f"a/{n}.log", "file_text": text} for n, text in enumerate(texts)],
     )
-    assert set(map(tuple, queries.keyword_blind_spots(spark, dataset.path).collect())) == {
+    assert set(map(tuple, scan_reports.keyword_blind_spots(spark, dataset.path).collect())) == {
         ("A", "run_id", 1, 0, 0, None),
         ("A", "error", 3, 2, 1, "fatal y"),
         ("A", "failure_marker", 2, 2, 2, "job aborted"),
@@ -291,6 +290,6 @@ def test_blind_spots_name_what_the_keywords_lose(spark, tmp_path):
 
 def test_error_lines_are_either_kept_or_in_a_blind_spot(spark, dataset):
     kept = filter(is_error, model.kept_lines(logs_of(dataset, csv=False)))
-    spots = queries.keyword_blind_spots(spark, dataset.path).where("evidence = 'error'")
-    not_lost = Counter(dict(spots.selectExpr("system_type", "lines - lost_lines").collect()))
+    spots = grouped(rows_of(scan_reports.keyword_blind_spots(spark, dataset.path)), "evidence")
+    not_lost = Counter({s["system_type"]: s["lines"] - s["lost_lines"] for s in spots["error"]})
     assert not_lost == Counter(line["system_type"] for line in kept)

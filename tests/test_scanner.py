@@ -1,55 +1,67 @@
 """The scanner on real folders: what it stores, what it reports, and how it recovers."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from runledger.plans.scan.scanner import Scanner, run_scan
-from runledger.sources.config import Keyword, System
-from runledger.sources.folders import LogFolders
-from runledger.sources.results_table import ResultsTable
-from runledger.sources.watermarks import WatermarkStore
+from runledger import schemas
+from runledger.plans import scan
+from runledger.plans.scan import run_scan
+from runledger.sources.settings import current_watermarks
 from tests.support import scan_model as model
 from tests.support.builders import START, write_config, write_log
 from tests.support.tables import assert_same_rows, frame, grouped, rows_of
 
-SYSTEMS = [System(name, name.lower(), (Keyword("error"),)) for name in ("A", "B")]
+SYSTEMS = [
+    {"system_type": "A", "key_words": "error", "log_file_path": "a"},
+    {"system_type": "B", "key_words": "error", "log_file_path": "b"},
+]
 
 
 @pytest.fixture
 def scanner(spark, tmp_path):
-    return Scanner(spark, SYSTEMS, str(tmp_path / "state"), str(tmp_path / "results"))
+    config = write_config(tmp_path / "config.json", SYSTEMS)
+    paths = config, f"{tmp_path}/state", f"{tmp_path}/results"
+    return partial(run_scan, spark, *paths, log_root=str(tmp_path))
 
 
-def stored(scanner):
-    return sorted((row["file_name"], row["line_number"]) for row in rows_of(scanner.results.read()))
+def stored_lines(spark, tmp_path):
+    return rows_of(spark.read.parquet(f"{tmp_path}/results").drop("scan_day", "system"))
+
+
+def stored_places(spark, tmp_path):
+    return sorted((row["file_name"], row["line_number"]) for row in stored_lines(spark, tmp_path))
+
+
+def notices(journal):
+    entries = journal.select("system_type", "notice", "subject").dropna(subset=["notice"])
+    return set(map(tuple, entries.collect()))
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 41])
-def test_run_over_awkward_folders(spark, awkward_data, tmp_path, block_bytes):
+def test_run_over_awkward_folders(spark, awkward_data, scanner, tmp_path, block_bytes):
     for file in awkward_data.log_files:
-        # Bytes that are not UTF-8 stand in for a file that cannot be read.
+        # Made-up bytes that are not UTF-8 stand in for a file that cannot be read.
         content = b"error\n" * 20 + b"\xff" if file["file_text"] is None else file["file_text"]
         write_log(tmp_path, file["file_path"], content, file["modified_at"])
-    config = write_config(tmp_path / "config.json", awkward_data.scan_config)
-    state, results = str(tmp_path / "state"), str(tmp_path / "results")
-    watermarks = WatermarkStore(spark, state)
-    watermarks.append(frame(spark, awkward_data.run_watermarks, watermarks.schema))
-    folders = LogFolders(spark, str(tmp_path), "strict", block_bytes)
+    write_config(tmp_path / "config.json", awkward_data.scan_config)
+    watermarks_path = f"{tmp_path}/state/watermarks"
+    frame(spark, awkward_data.run_watermarks, schemas.WATERMARKS).write.parquet(watermarks_path)
 
-    report = run_scan(spark, config, state, results, store=folders)
+    journal = scanner(errors="strict", block_bytes=block_bytes)
 
     before = model.state_of(awkward_data.run_watermarks)
     logs = model.new_logs(awkward_data.scan_config, awkward_data.log_files, before)
-    lines = rows_of(ResultsTable(spark, results).read_with_versions())
+    lines = stored_lines(spark, tmp_path)
     assert_same_rows(lines, model.kept_lines(logs), ignore=["id", "scan_timestamp"])
-    assert {line["scan_timestamp"] for line in lines} == {report.scanned_at}
+    assert {line["scan_timestamp"] for line in lines} == {journal.first()["scanned_at"]}
     sessions = grouped(lines, "id", "system_type", "file_name")
-    assert len(sessions) == len(grouped(lines, "id")) == len(
-        grouped(lines, "system_type", "file_name")
-    )
-    assert model.state_of(rows_of(watermarks.read())) == model.advanced(before, logs)
+    files = grouped(lines, "system_type", "file_name")
+    assert len(sessions) == len(grouped(lines, "id")) == len(files)
+    assert current_watermarks(spark, watermarks_path) == model.advanced(before, logs)
     fruitless = {
         (
             log["system_type"],
@@ -59,7 +71,7 @@ def test_run_over_awkward_folders(spark, awkward_data, tmp_path, block_bytes):
         for log in logs
         if not model.kept_lines([log])
     }
-    assert set(map(tuple, report.notices.collect())) == fruitless | {
+    assert notices(journal) == fruitless | {
         ("WEB", "malformed_watermark", "27/10/2024"),
         ("WEB", "invalid_pattern", "step [3"),
         ("WEB", "invalid_pattern", "*stop*"),
@@ -68,72 +80,74 @@ def test_run_over_awkward_folders(spark, awkward_data, tmp_path, block_bytes):
 
 
 def test_later_runs_read_only_what_changed(spark, scanner, tmp_path):
-    folders = LogFolders(spark, str(tmp_path))
     # The watermark is cut to seconds, so this file stays newer than it.
     write_log(tmp_path, "a/same.log", "error\n", START + timedelta(milliseconds=500))
     write_log(tmp_path, "b/grows.log", "error\n")
-    scanner.run(folders)
+    scanner()
     write_log(tmp_path, "b/grows.log", "error\nerror\n", START + timedelta(hours=1))
     write_log(tmp_path, "a/same.log", "rewritten\nerror\n", START + timedelta(milliseconds=500))
     write_log(tmp_path, "b/late.log", "error\n", START)
 
-    report = scanner.run(folders)
+    journal = scanner()
 
-    assert stored(scanner) == [
+    assert stored_places(spark, tmp_path) == [
         ("a/same.log", 1),
         *[("b/grows.log", number) for number in (1, 1, 2)],
     ]
-    assert len(grouped(rows_of(scanner.results.read()), "id")) == 3
-    assert report.notices.isEmpty()
+    assert len(grouped(stored_lines(spark, tmp_path), "id")) == 3
+    assert notices(journal) == set()
 
 
 def test_restart_completes_a_half_stored_file(spark, scanner, tmp_path):
-    folders = LogFolders(spark, str(tmp_path))
     write_log(tmp_path, "a/x.log", "error\nfine\nerror\nerror")
-    append = scanner.results.append
+    append = scan.append_missing_lines
 
-    def store_half_and_stop(lines):
-        append(lines.where("line_number = 3"))
+    def store_half_and_stop(lines, *arguments):
+        append(lines.where(F.col("line_number") == 3), *arguments)
         raise InterruptedError
 
-    with mock.patch.object(scanner.results, "append", store_half_and_stop):
+    with mock.patch.object(scan, "append_missing_lines", store_half_and_stop):
         with pytest.raises(InterruptedError):
-            scanner.run(folders)
-    assert not scanner.watermarks.exists()
+            scanner()
+    assert current_watermarks(spark, f"{tmp_path}/state/watermarks") == {}
 
-    assert scanner.run(folders).watermarks == {"A": START}
-    assert stored(scanner) == [("a/x.log", 1), ("a/x.log", 3), ("a/x.log", 4)]
+    scanner()
+    assert current_watermarks(spark, f"{tmp_path}/state/watermarks") == {"A": str(START)}
+    assert stored_places(spark, tmp_path) == [("a/x.log", 1), ("a/x.log", 3), ("a/x.log", 4)]
 
 
-def test_registered_names_are_never_read_again(spark, tmp_path):
-    paths = [str(tmp_path / name) for name in ("state", "results", "registry")]
-    scanner, folders = Scanner(spark, SYSTEMS, *paths), LogFolders(spark, str(tmp_path))
+def test_registered_names_are_never_read_again(spark, scanner, tmp_path):
+    registry_path = f"{tmp_path}/registry"
     write_log(tmp_path, "a/x.log", "error")
     write_log(tmp_path, "b/x.log", "error")
     write_log(tmp_path, "b/quiet.log", "fine")
-    scanner.run(folders)
+    scanner(registry_path=registry_path)
     write_log(tmp_path, "b/quiet.log", "error", datetime(2025, 1, 1))
 
-    report = scanner.run(folders)
+    journal = scanner(registry_path=registry_path)
 
-    assert [file["outcome"] for file in rows_of(report.files)] == ["registered"]
-    assert report.watermarks == {"B": datetime(2025, 1, 1)}
-    assert stored(scanner) == [("a/x.log", 1)]
-    assert sorted(row["file_name"] for row in rows_of(scanner.registry.read())) == [
-        "quiet.log",
-        "x.log",
-    ]
+    assert [entry["outcome"] for entry in rows_of(journal)] == ["registered"]
+    watermarks = current_watermarks(spark, f"{tmp_path}/state/watermarks")
+    assert watermarks == {"A": str(START), "B": "2025-01-01 00:00:00"}
+    assert stored_places(spark, tmp_path) == [("a/x.log", 1)]
+    registered = [row["file_name"] for row in rows_of(spark.read.parquet(registry_path))]
+    assert sorted(registered) == ["quiet.log", "x.log"]
+
+
+def test_period_keeps_its_own_and_untimed_lines(spark, scanner, tmp_path):
+    times = ["2024-10-01 09:59:59.999", "2024-10-01 10:00:00.000", "some time"]
+    write_log(tmp_path, "a/x.log", "".join(f"{time} error\n" for time in times))
+    scanner(start="2024-10-01 10:00:00")
+    assert stored_places(spark, tmp_path) == [("a/x.log", 2), ("a/x.log", 3)]
 
 
 def test_bad_bytes_and_substring_mode(spark, tmp_path):
     # The stray byte is made up for the test.
     write_log(tmp_path, "a/x.log", b"a.b \xff\na-b\n")
     system = {"log_file_path": str(tmp_path / "a"), "key_words": "a.b", "system_type": "A"}
-    config, results = write_config(tmp_path / "config.json", [system]), str(tmp_path / "results")
-    run_scan(spark, config, str(tmp_path / "state"), results, use_patterns=False)
-    assert (
-        [row["matching_line"] for row in rows_of(ResultsTable(spark, results).read())] == ["a.b �"]
-    )
+    config = write_config(tmp_path / "config.json", [system])
+    run_scan(spark, config, f"{tmp_path}/state", f"{tmp_path}/results", use_patterns=False)
+    assert [row["matching_line"] for row in stored_lines(spark, tmp_path)] == ["a.b �"]
 
 
 @pytest.mark.parametrize("names", [["A", "A"], [None]])

@@ -2,8 +2,7 @@
 
 import pytest
 
-from runledger.catalog import QUERIES
-from runledger.plans.statements import statement_of
+from runledger.catalog import QUERIES, statement_of
 from tests.support.tables import assert_same_rows
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]

@@ -2,54 +2,65 @@
 
 from collections import Counter
 from datetime import timedelta
-from functools import partial
 from itertools import pairwise
 from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from runledger import schemas
-from runledger.sources.config import load_systems
-from runledger.sources.keyed_table import KeyedTable
-from runledger.streaming import audit, ingest, monitors, queries
+from runledger.streaming import ingest, monitors
+from runledger.streaming.changelog import current_rows, upsert_batch
 from tests.support import audit_model, scan_model
-from tests.support.builders import START, run, stored_line
-from tests.support.tables import assert_same_rows, frame, grouped, rows_of
+from tests.support.builders import START, run, stop_at_write, stored_line
+from tests.support.tables import TABLES, assert_same_rows, frame, grouped, rows_of
+
+PAIRS = StructType([StructField("name", StringType()), StructField("value", LongType())])
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add one file of rows to a table of the dataset that the streams read."""
+
+    def add(table, rows):
+        writer = frame(spark, rows, TABLES[table]).coalesce(1).write
+        writer.parquet(f"{tmp_path}/data/{table}.parquet", mode="append")
+
+    return add
 
 
 @pytest.fixture
-def replay(spark, tmp_path, settings):
+def replay(spark, tmp_path, settings, deliver):
     """Feed deliveries to a job. The last batch crashes before Spark notes it, and is redone."""
     settings({"spark.sql.shuffle.partitions": "2"})
-    inbox = str(tmp_path / "inbox")
 
-    def feed(job_class, deliveries, crash=after_storing):
-        new_job = partial(job_class, spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    def feed(job, deliveries, crash=None, table="logscan_results"):
         for number, rows in enumerate(deliveries, 1):
-            job = new_job()
-            frame(spark, rows, job.input_schema).coalesce(1).write.parquet(f"{inbox}/{number}")
+            for name, part in rows.items() if isinstance(rows, dict) else [(table, rows)]:
+                deliver(name, part)
             if number == len(deliveries):
-                with crash(job), pytest.raises(StreamingQueryException, match="InterruptedError"):
-                    job.catch_up(inbox)
-            new_job().catch_up(inbox)
-        return new_job()
+                stopped = pytest.raises(StreamingQueryException, match="InterruptedError")
+                with crash or after_storing(), stopped:
+                    job(spark, f"{tmp_path}/data", f"{tmp_path}/output")
+            result = job(spark, f"{tmp_path}/data", f"{tmp_path}/output")
+        return result
 
     return feed
 
 
-def after_storing(job):
-    store = job.store
-
-    def store_and_stop(batch, batch_id):
-        store(batch, batch_id)
-        raise InterruptedError
+def after_storing():
+    register = DataStreamWriter.foreachBatch
 
-    return mock.patch.object(job, "store", store_and_stop)
+    def register_with_stop(writer, store):
+        def store_and_stop(batch, batch_id):
+            store(batch, batch_id)
+            raise InterruptedError
 
+        return register(writer, store_and_stop)
 
-def between_writes(_job):
-    return mock.patch.object(KeyedTable, "upsert", side_effect=InterruptedError)
+    return mock.patch.object(DataStreamWriter, "foreachBatch", register_with_stop)
 
 
 def halves(rows):
@@ -60,32 +71,30 @@ def in_order(rows):
     return sorted(rows, key=lambda row: (row["line_number"], row["scan_timestamp"]))
 
 
-def test_file_versions_are_scanned_once(spark, replay, awkward_data):
+def test_file_versions_are_scanned_once(deliver, replay, awkward_data):
     files, updates = awkward_data.log_files, awkward_data.log_file_updates
-    systems = load_systems(frame(spark, awkward_data.scan_config, schemas.SCAN_CONFIG))
-    job = replay(
-        partial(ingest.FileScanStream, systems=systems), [files[:80], files[80:] + updates]
-    )
+    deliver("scan_config", awkward_data.scan_config)
+    deliveries = [{"log_files": files[:80]}, {"log_file_updates": updates, "log_files": files[80:]}]
+    result = replay(ingest.stream_scan_files, deliveries)
     firsts = [copies[0] for copies in grouped(files + updates, "file_path", "modified_at").values()]
-    assert_same_rows(
-        job.result(), scan_model.kept_lines(scan_model.logs(awkward_data.scan_config, firsts))
-    )
+    logs = scan_model.logs(awkward_data.scan_config, firsts)
+    assert_same_rows(result, scan_model.kept_lines(logs))
 
 
-@pytest.mark.parametrize("crash", [after_storing, between_writes])
+@pytest.mark.parametrize("crash", [None, stop_at_write("output/lines")])
 def test_earliest_copy_of_each_line_stays(replay, awkward_data, crash):
     lines = awkward_data.logscan_results
     expected = [copies[0] for copies in grouped(in_order(lines), "id", "line_number").values()]
-    assert_same_rows(replay(ingest.UniqueLineStream, halves(lines), crash).result(), expected)
+    assert_same_rows(replay(ingest.stream_dedup_lines, halves(lines), crash), expected)
 
 
 def test_streamed_audit_equals_the_batch_audit(replay, awkward_data):
     lines = awkward_data.logscan_results
-    job = replay(audit.SessionAuditStream, halves(lines))
-    assert_same_rows(job.result(), audit_model.audit_records(lines), ignore=["lastupdated"])
+    result = replay(ingest.stream_session_audit, halves(lines))
+    assert_same_rows(result, audit_model.audit_records(lines), ignore=["lastupdated"])
 
 
-def test_failure_alerts(replay, awkward_data):
+def test_failure_alerts(spark, tmp_path, replay, awkward_data):
     def signals(row):
         if (row["system_type"] or "").upper() not in audit_model.RECORD_SYSTEMS:
             return audit_model.has(audit_model.FAILURE, row)
@@ -101,9 +110,10 @@ def test_failure_alerts(replay, awkward_data):
         }
 
     early, late = halves(awkward_data.logscan_results)
-    job = replay(monitors.FailureAlertStream, [early, late])
-    assert_same_rows(job.result(), list(first_signals(early + late).values()))
-    assert_same_rows(job.alerts.read(), list((first_signals(late) | first_signals(early)).values()))
+    result = replay(monitors.stream_failure_alerts, [early, late])
+    assert_same_rows(result, list(first_signals(early + late).values()))
+    alerts = spark.read.parquet(f"{tmp_path}/output/alerts")
+    assert_same_rows(alerts, list((first_signals(late) | first_signals(early)).values()))
 
 
 def test_error_rates(replay, awkward_data):
@@ -117,11 +127,11 @@ def test_error_rates(replay, awkward_data):
             )
             lines[window] += 1
             errors[window] += audit_model.is_error(row)
-    job = replay(monitors.ErrorRateStream, halves(awkward_data.logscan_results))
+    result = replay(monitors.stream_error_rates, halves(awkward_data.logscan_results))
     expected = Counter(
         (*window, count, errors[window], errors[window] / count) for window, count in lines.items()
     )
-    assert Counter(tuple(row.values()) for row in rows_of(job.result())) == expected
+    assert Counter(tuple(row.values()) for row in rows_of(result)) == expected
 
 
 def test_error_bursts(replay, awkward_data):
@@ -144,7 +154,7 @@ def test_error_bursts(replay, awkward_data):
         }
         for rows in bursts
     ]
-    assert_same_rows(replay(monitors.ErrorBurstStream, halves(lines)).result(), expected)
+    assert_same_rows(replay(monitors.stream_error_bursts, halves(lines)), expected)
 
 
 def test_late_line_joins_two_bursts(replay):
@@ -152,8 +162,8 @@ def test_late_line_joins_two_bursts(replay):
         stored_line("a", number, "error", line_timestamp=START + timedelta(minutes=5 * number))
         for number in (1, 2, 3)
     )
-    job = replay(monitors.ErrorBurstStream, [[first, last], [bridge]])
-    assert [burst["error_count"] for burst in rows_of(job.result())] == [3]
+    result = replay(monitors.stream_error_bursts, [[first, last], [bridge]])
+    assert [burst["error_count"] for burst in rows_of(result)] == [3]
 
 
 def test_unfinished_sessions(replay, awkward_data):
@@ -173,10 +183,10 @@ def test_unfinished_sessions(replay, awkward_data):
         )
         and session.newest_scan < deadline
     ]
-    assert_same_rows(replay(monitors.UnfinishedSessionStream, halves(lines)).result(), expected)
+    assert_same_rows(replay(monitors.stream_unfinished_sessions, halves(lines)), expected)
 
 
-@pytest.mark.parametrize("crash", [after_storing, between_writes])
+@pytest.mark.parametrize("crash", [None, stop_at_write("output/board")])
 def test_task_board(replay, awkward_data, crash):
     # The success arrives last, and falls between the two failures.
     late_success = [
@@ -201,16 +211,51 @@ def test_task_board(replay, awkward_data, crash):
                 "failures_since": since,
             }
         )
-    assert_same_rows(replay(audit.TaskBoardStream, halves(records), crash).result(), expected)
+    board = replay(monitors.stream_task_board, halves(records), crash, table="audit_records")
+    assert_same_rows(board, expected)
 
 
 def test_replay_of_files(spark, sample):
     arrivals = grouped(sample.log_files + sample.log_file_updates, "file_path", "modified_at")
     logs = scan_model.logs(sample.scan_config, [copies[0] for copies in arrivals.values()])
-    assert_same_rows(queries.stream_scan_files(spark, sample.path), scan_model.kept_lines(logs))
+    assert_same_rows(ingest.stream_scan_files(spark, sample.path), scan_model.kept_lines(logs))
 
 
 def test_replay_of_sessions(spark, sample):
     expected = audit_model.audit_records(sample.logscan_results)
-    result = queries.stream_session_audit(spark, sample.path)
+    result = ingest.stream_session_audit(spark, sample.path)
     assert_same_rows(result, expected, ignore=["lastupdated"])
+
+
+@pytest.fixture
+def upsert(spark, tmp_path):
+    """Upsert pairs of a name and a value, and return the table's sorted content."""
+
+    def store(batch_id, *pairs):
+        rows = frame(spark, [dict(zip(PAIRS.names, pair)) for pair in pairs], PAIRS)
+        upsert_batch(spark, rows, batch_id, f"{tmp_path}/a table", ["name"])
+        current = current_rows(spark, f"{tmp_path}/a table", PAIRS, ["name"])
+        return sorted(map(tuple, current.collect()), key=repr)
+
+    return store
+
+
+def test_newest_batch_wins_per_key(upsert):
+    upsert(2, ("a", 1), ("b", 1), (None, 1))
+    upsert(9, ("a", 2), (None, 2))
+    assert upsert(10, ("a", 3), ("a", 4)) == [("a", 3), ("a", 4), ("b", 1), (None, 2)]
+
+
+def test_half_stored_batch_is_completed_without_repeats(upsert):
+    upsert(0, ("a", 1), (None, 1))
+    assert upsert(0, ("a", 1), (None, 1), ("b", 1)) == [("a", 1), ("b", 1), (None, 1)]
+
+
+def test_failed_write_changes_nothing(spark, tmp_path, upsert):
+    upsert(0, ("a", 1))
+    value = F.when(F.col("id") == 0, F.raise_error("made up for the test")).otherwise(F.col("id"))
+    failing = spark.range(2).select(F.lit("a").alias("name"), value.alias("value"))
+    with pytest.raises(PySparkException):
+        upsert_batch(spark, failing, 1, f"{tmp_path}/a table", ["name"])
+    assert upsert(1) == [("a", 1)]
+    assert upsert(1, ("a", 2)) == [("a", 2)]
