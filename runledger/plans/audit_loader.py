@@ -166,10 +166,11 @@ def _insert_records(
     readings = spark.read.schema(readings.schema).parquet(f"{work}/readings")
 
     # Settle the outcomes before the table changes.
+    ids = parts.select(F.col("id").alias("logscan_id"))
+    audited = ids.limit(0)
     if path_exists(spark, audit_path):
         audit = spark.read.schema(schemas.AUDIT).parquet(audit_path)
-    else:
-        audit = spark.createDataFrame([], schemas.AUDIT)
+        audited = audit.select("logscan_id").join(ids, "logscan_id", "left_semi")
     outcome = (
         F.when(~F.col("has_content"), "blank")
         .when(F.col("audited"), "already_audited")
@@ -178,7 +179,7 @@ def _insert_records(
     outcomes = (
         readings.groupBy(F.col("id").alias("logscan_id"))
         .agg(F.bool_or("has_content").alias("has_content"), F.max("newest_scan").alias("newest"))
-        .join(audit.select("logscan_id", F.lit(True).alias("audited")), "logscan_id", "left")
+        .join(audited.withColumn("audited", F.lit(True)), "logscan_id", "left")
         .select("logscan_id", outcome.alias("outcome"), "newest")
         .checkpoint()
     )

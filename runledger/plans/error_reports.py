@@ -175,7 +175,8 @@ def cluster_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A set's hash is the XOR of its words' hashes, so XOR also takes a word out again.
     letters = F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0)
-    hashes = F.transform(F.array_except(letters, F.lit(FILLER_WORDS)), lambda word: F.xxhash64(word))
+    words = F.array_except(letters, F.lit(FILLER_WORDS))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
     word_set = F.aggregate("hashes", F.lit(0).cast("long"), lambda rest, one: rest.bitwiseXOR(one))
     signatures = (
         signature_history(audit)

@@ -26,7 +26,10 @@ SHORTCUTS = 6
 
 
 def with_tables(runs: DataFrame) -> DataFrame:
-    """Add the arrays ``sources`` and ``targets``: each run's distinct, non-empty table names."""
+    """Add the arrays ``sources`` and ``targets``: each run's distinct, non-empty table names.
+
+    Unnest them with ``explode_outer``. For ``explode`` Spark adds a filter that parses them again.
+    """
     return runs.withColumns(
         {
             "sources": F.array_except(array_strings(F.col("source_name")), F.lit([""])),
@@ -312,7 +315,7 @@ def failed_upstream_loads(audit: DataFrame, readers: DataFrame) -> DataFrame:
     """Each of the ``readers`` and source table whose last load before the run's start had failed.
 
     This is an as-of join. Reads and writes are merged into one timeline per table, so no read is
-    ever paired with single writes. At one instant reads come first: a load must end strictly before.
+    ever paired with single writes. At one instant reads come first, as a load must end before.
     """
     start, end = F.col("session_start_ts"), F.col("session_end_ts")
     failed = F.col("run_status_code") == FAILED_CODE

@@ -272,7 +272,9 @@ def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("score", F.round(sum(F.col(name) for name in measures), 6))
         .withColumn("descending", -F.col("score"))
     )
-    ranked = with_running_values(sessions, ["system"], ["descending", "id"], sums={"rank": F.lit(1)})
+    ranked = with_running_values(
+        sessions, ["system"], ["descending", "id"], sums={"rank": F.lit(1)}
+    )
     return ranked.select(
         F.col("id").alias("logscan_id"),
         F.nullif("system", F.lit("")).alias("system_type"),

@@ -519,7 +519,7 @@ def scan_new_files(
     file, and a ``notice`` for whatever was amiss.
     """
     spark = files.sparkSession
-    journal_path = f"{state_path}/journal"
+    work, journal_path = work_folder(spark, "scan"), f"{state_path}/journal"
     scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
     is_scanned = F.col("outcome") == "scanned"
 
@@ -537,7 +537,7 @@ def scan_new_files(
     )
     if registry_path:
         plan = _registry_outcomes(plan, registry_path)
-    if path_exists(spark, journal_path):
+    if has_run_before := path_exists(spark, journal_path):
         finished = (
             spark.read.schema(schemas.SCAN_JOURNAL)
             .parquet(journal_path)
@@ -548,14 +548,18 @@ def scan_new_files(
         plan = plan.join(finished, "id", "left").withColumn(
             "outcome", outcome.otherwise(F.col("outcome"))
         )
-    plan_path = work_folder(spark, "scan-plan")
-    plan.write.parquet(plan_path)
-    plan = spark.read.schema(plan.schema).parquet(plan_path)
+    plan.write.parquet(f"{work}/plan")
+    plan = spark.read.schema(plan.schema).parquet(f"{work}/plan")
+    if registry_path or has_run_before:
+        # As a table of known size, a few skipped files are taken out without shuffling any text.
+        plan.where(~is_scanned).select("id").write.parquet(f"{work}/skipped")
+        skipped = spark.read.schema("id string").parquet(f"{work}/skipped")
+        logs = logs.join(skipped, "id", "left_anti")
 
     # Read and scan them.
-    whole, blocks = logs.join(plan.where(~is_scanned), "id", "left_anti"), None
+    whole, blocks = logs, None
     if "file_text" not in files.columns:
-        whole, blocks = read_files(whole, errors, block_bytes)
+        whole, blocks = read_files(logs, errors, block_bytes)
     columns = ["id", "modified_at", *KEPT_COLUMNS]
     flat = scan_flat(whole, systems).select(columns)
     structured = scan_records(csv_records(whole.where(F.col("is_csv")))).select(columns)

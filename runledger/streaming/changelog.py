@@ -16,8 +16,10 @@ from runledger.sources.storage import path_exists
 # Process everything that has arrived, then stop. Pass {"processingTime": "1 minute"} to keep going.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
-# A file counts however deep it lies and however old it is when it arrives.
-READ_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# A file counts however deep it lies and however old it is when it arrives. A backlog is worked off
+# in bounded batches, so that a stop loses little.
+ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+READ_OPTIONS = {**ALL_FILES, "maxFilesPerTrigger": "5000"}
 
 
 def upsert_batch(

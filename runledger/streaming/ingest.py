@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from runledger import schemas
-from runledger.plans.audit import audit_records, condense, line_readings
+from runledger.plans.audit import PART_LINES, audit_records, condense, line_readings
 from runledger.plans.scan import (
     KEPT_COLUMNS,
     append_missing_lines,
@@ -27,7 +27,13 @@ from runledger.plans.scan import (
 )
 from runledger.sources.settings import load_systems
 from runledger.sources.storage import path_exists, work_folder
-from runledger.streaming.changelog import READ_OPTIONS, UNTIL_CAUGHT_UP, current_rows, upsert_batch
+from runledger.streaming.changelog import (
+    ALL_FILES,
+    READ_OPTIONS,
+    UNTIL_CAUGHT_UP,
+    current_rows,
+    upsert_batch,
+)
 
 # A stored line, with the scan time of the copy that it replaces, if any.
 UNIQUE_LINES = StructType([*schemas.RESULTS, StructField("replaces", TimestampNTZType())])
@@ -46,8 +52,9 @@ def stream_scan_files(
     results_path, versions_path = f"{output_path}/results", f"{output_path}/versions"
     version = ["file_path", "modified_at"]
 
-    # The order of arrival decides between copies within one batch; updates follow their files.
-    reader = spark.readStream.schema(schemas.LOG_FILES).options(**READ_OPTIONS)
+    # The order of arrival decides between copies. A batch takes all that has come, so that no
+    # update can overtake the files that are still waiting.
+    reader = spark.readStream.schema(schemas.LOG_FILES).options(**ALL_FILES)
     place = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"]
     files = reader.parquet(f"{data_dir}/{{log_files.parquet}}").withColumn(
         "arrival", F.struct(F.lit(False).alias("is_update"), *place)
@@ -111,10 +118,17 @@ def stream_dedup_lines(
         row = F.struct(*schemas.RESULTS.names)
         news = batch.groupBy(key).agg(F.min_by(row, "scan_timestamp").alias("first"))
         if path_exists(spark, table_path):
+            # Only the stored lines in the parts of sessions that the batch touches are shuffled.
+            part = F.floor(F.col("line_number") / PART_LINES)
+            parts = batch.select("id", part.alias("part")).distinct()
+            parts_path = work_folder(spark, "touched-parts")
+            parts.write.parquet(parts_path)
+            parts = spark.read.schema(parts.schema).parquet(parts_path)
             stored = (
                 spark.read.schema(UNIQUE_LINES)
                 .parquet(table_path)
-                .join(batch.select("id").distinct(), "id", "left_semi")
+                .withColumn("part", part)
+                .join(parts, ["id", "part"], "left_semi")
                 .groupBy(key)
                 .agg(F.min("scan_timestamp").alias("replaces"))
             )
@@ -132,6 +146,12 @@ def stream_dedup_lines(
         .start()
         .awaitTermination()
     )
+    return unique_lines(spark, table_path)
+
+
+def unique_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The lines that :func:`stream_dedup_lines` has stored so far, free of repeats at any time."""
+    key = ["id", "line_number"]
     stored = spark.read.schema(UNIQUE_LINES).parquet(table_path)
     withdrawn = stored.select(*key, F.col("replaces").alias("scan_timestamp"))
     return stored.join(withdrawn, [*key, "scan_timestamp"], "left_anti").select(
@@ -156,16 +176,17 @@ def stream_session_audit(
     readings_path, audit_path = f"{output_path}/readings", f"{output_path}/audit"
 
     def audit_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = upsert_batch(spark, condense(batch), batch_id, readings_path, ["id", "position"])
-        touched = (
-            spark.read.schema(arrived.schema)
-            .parquet(readings_path)
-            .join(arrived.select("id").distinct(), "id", "left_semi")
-        )
-        touched_path = work_folder(spark, "readings")
-        touched.write.parquet(touched_path)
-        records = audit_records(spark.read.schema(arrived.schema).parquet(touched_path))
-        upsert_batch(spark, records, batch_id, audit_path, ["logscan_id"])
+        readings = upsert_batch(spark, condense(batch), batch_id, readings_path, ["id", "position"])
+        if batch_id > 0:
+            # Add the earlier readings of these sessions. Their ids are joined as a table of known
+            # size: broadcast while they are few, and otherwise Spark splits a huge session.
+            work = work_folder(spark, "touched-sessions")
+            readings.select("id").distinct().write.parquet(f"{work}/ids")
+            ids = spark.read.schema("id string").parquet(f"{work}/ids")
+            stored = spark.read.schema(readings.schema).parquet(readings_path)
+            stored.join(ids, "id", "left_semi").write.parquet(f"{work}/readings")
+            readings = spark.read.schema(readings.schema).parquet(f"{work}/readings")
+        upsert_batch(spark, audit_records(readings), batch_id, audit_path, ["logscan_id"])
 
     (
         line_readings(lines)

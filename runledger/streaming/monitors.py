@@ -33,6 +33,9 @@ from runledger.streaming.changelog import READ_OPTIONS, UNTIL_CAUGHT_UP, current
 BURST_GAP_SECONDS = 300
 SILENCE_SECONDS = 3_600
 
+# The failures of a task that never succeeds are dealt over this many Spark tasks.
+SALTS = 256
+
 RUN = StructType([StructField("start", TimestampNTZType()), StructField("id", StringType())])
 BOARD = StructType(
     [
@@ -63,10 +66,11 @@ def stream_failure_alerts(
     alerts_path, evidence_path = f"{output_path}/alerts", f"{output_path}/evidence"
 
     # Every row is judged alone, by its own system: a record by its level, a line by its markers.
-    text, level, lower = F.col("text"), F.col("level"), F.col("lower")
+    text, value, level, lower = F.col("text"), F.col("value"), F.col("level"), F.col("lower")
     is_record = F.upper(F.coalesce("system_type", F.lit(""))).isin(*RECORD_SYSTEMS)
     is_object = is_record & text.startswith("{") & text.endswith("}")
-    level_text = F.when(F.schema_of_variant(level) == "STRING", F.upper(level.cast("string")))
+    level_value = F.when(is_object, parse_whole(text, "struct<level: variant>")["level"])
+    level_text = F.when(F.schema_of_variant(value) == "STRING", F.upper(value.cast("string")))
     has_error_level = any_of(level.contains(part) for part in ERROR_LEVELS)
     has_marker = any_of(lower.contains(marker) for marker in FAILURE_MARKERS)
     # As a generator, the parsing is not repeated for each test of the filter.
@@ -74,7 +78,7 @@ def stream_failure_alerts(
     shown = F.struct("file_name", "system_type", "line_number", "matching_line")
     first_signals = (
         lines.withColumn("text", F.btrim("matching_line", F.lit(WHITE_SPACE)))
-        .withColumn("level", F.when(is_object, parse_whole(text, "struct<level: variant>")["level"]))
+        .withColumn("value", level_value)
         .select(*schemas.RESULTS.names, F.inline(F.array(judged)))
         .where(has_marker | has_error_level)
         .groupBy(F.col("id").alias("logscan_id"))
@@ -267,6 +271,7 @@ def stream_task_board(
     audit = reader.parquet(f"{data_dir}/{{audit_records.parquet}}")
     output_path = output_path or work_folder(spark, "task-board")
     board_path, failures_path = f"{output_path}/board", f"{output_path}/failures"
+    key = ["task_name"]
 
     # Each run on its own, in the form of a row of the board.
     run = F.struct(F.col("session_start_ts").alias("start"), F.col("logscan_id").alias("id"))
@@ -279,8 +284,8 @@ def stream_task_board(
     )
 
     def update_board(batch: DataFrame, batch_id: int) -> None:
-        names = batch.select("task_name")
-        before = current_rows(spark, board_path, BOARD, ["task_name"], names, batch_id)
+        """Fold the batch into its tasks' rows as they were before it, so that a redo is safe."""
+        before = current_rows(spark, board_path, BOARD, key, batch.select(key), batch_id)
         tasks = (
             before.drop("failures_since")
             .unionByName(batch)
@@ -306,16 +311,18 @@ def stream_task_board(
             .drop("last_success")
         )
         upsert_batch(spark, new_failures, batch_id, failures_path, ["task_name", "run"])
+
+        failures = spark.read.schema(new_failures.schema).parquet(failures_path)
+        failures = failures.withColumn("salt", F.pmod(F.hash("run"), F.lit(SALTS)))
+        salted_successes = failures.select("task_name", "salt").distinct().join(successes, key)
         counts = (
-            spark.read.schema(new_failures.schema)
-            .parquet(failures_path)
-            .join(successes, "task_name")
+            failures.join(salted_successes, ["task_name", "salt"])
             .where(still_counts)
             .groupBy("task_name")
             .agg(F.count("*").alias("failures_since"))
         )
         changed = tasks.join(counts, "task_name", "left").fillna({"failures_since": 0})
-        upsert_batch(spark, changed, batch_id, board_path, ["task_name"])
+        upsert_batch(spark, changed, batch_id, board_path, key)
 
     (
         runs.writeStream.foreachBatch(update_board)
@@ -324,7 +331,7 @@ def stream_task_board(
         .start()
         .awaitTermination()
     )
-    return current_rows(spark, board_path, BOARD, ["task_name"]).select(
+    return current_rows(spark, board_path, BOARD, key).select(
         "task_name",
         "runs",
         F.col("last_run.id").alias("last_id"),

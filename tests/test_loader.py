@@ -85,7 +85,8 @@ def test_record_covers_rows_from_before_the_watermark_and_never_changes(spark, p
         ("old", "inserted", "Success"),
     ]
     lines = rows_of(spark.read.parquet(paths.results))
-    switched = Dataset.write(tmp_path / "next", logscan_results=lines, audit_records=rows_of(merged))
+    records = rows_of(merged)
+    switched = Dataset.write(tmp_path / "next", logscan_results=lines, audit_records=records)
     unchanged = merged.withColumn("merge_action", F.lit("unchanged"))
     assert_same_rows(audit_merge_keep_filled(spark, switched.path), unchanged)
 
