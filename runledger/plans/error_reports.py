@@ -1,4 +1,4 @@
-"""Kinds of error: which are widespread, which are new, and which are variants of one another.
+"""Kinds of error: which are widespread, new or variants of one another, and what warns of them.
 
 A *signature* is an error message in lower case, less a leading time and with its digits masked.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runledger.functions.json_text import array_strings
 from runledger.functions.text import MILLI_CLOCK, UNICODE, wording
 from runledger.operators.graph import connected_components
+from runledger.operators.ordered import with_running_values
 from runledger.schemas import AUDIT, FAILED_CODE, NOT_AVAILABLE
 from runledger.sources.settings import MOMENT_FORMAT
 from runledger.sources.storage import work_folder
@@ -79,6 +80,41 @@ def new_error_signatures(
     return signature_history(audit).where(F.col("first_seen") >= since)
 
 
+def warnings_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of warning in a successful run, how often the task's next run then failed.
+
+    A ``failure_rate`` well above the ``usual_rate``, which is that after any successful run, marks
+    a warning that is worth acting on. Warnings are lower-cased and have their digits masked.
+    """
+    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    order = ["session_start_ts", "logscan_id"]
+
+    runs = audit.dropna(subset=["task_name", "session_start_ts"]).select(
+        "task_name", *order, "warnings", (F.col("run_status_code") == FAILED_CODE).alias("failed")
+    )
+    linked = with_running_values(
+        runs,
+        ["task_name"],
+        order,
+        latest={"previous": F.struct("failed", "warnings")},
+        inclusive=False,
+    )
+    after_success = linked.where(~F.col("previous.failed"))
+    usual_rate = after_success.agg(F.avg(F.col("failed").cast("int"))).scalar()
+
+    masked = F.transform(
+        array_strings(F.col("previous.warnings")),
+        lambda warning: F.regexp_replace(F.lower(warning), "[0-9]+", "#"),
+    )
+    return (
+        after_success.withColumn("warning", F.explode(F.array_except(masked, F.lit([""]))))
+        .groupBy("warning")
+        .agg(F.count("*").alias("runs"), F.count_if("failed").alias("next_failed"))
+        .withColumn("failure_rate", F.col("next_failed") / F.col("runs"))
+        .withColumn("usual_rate", usual_rate)
+    )
+
+
 def match_known_errors(
     spark: SparkSession, data_dir: str, moment: str = "2024-10-07 00:00:00", percent: int = 70
 ) -> DataFrame:

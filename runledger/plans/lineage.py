@@ -96,6 +96,35 @@ def user_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unread_tables(spark: SparkSession, data_dir: str, idle_days: int = 7) -> DataFrame:
+    """Tables that are loaded but that no run has read, or none in the days up to their last load.
+
+    Each is either an end product that people query, or a load that could be switched off.
+    """
+    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    is_load, day = F.col("is_load"), F.col("last_day")
+
+    routes = audit.groupBy("source_name", "target_name").agg(
+        F.count("*").alias("runs"),
+        F.to_date(F.max(F.coalesce("session_start_ts", "lastupdated"))).alias("last_day"),
+    )
+    sides = F.stack(F.lit(2), F.lit(False), "sources", F.lit(True), "targets")
+    idle = F.datediff("last_load_day", "last_read_day")
+    return (
+        with_tables(routes)
+        .select("runs", "last_day", sides.alias("is_load", "tables"))
+        .withColumn("table_name", F.explode("tables"))
+        .groupBy("table_name")
+        .agg(
+            F.sum(F.when(is_load, F.col("runs"))).alias("loads"),
+            F.max(F.when(is_load, day)).alias("last_load_day"),
+            F.max(F.when(~is_load, day)).alias("last_read_day"),
+        )
+        .where(F.col("loads").isNotNull())
+        .where(F.col("last_read_day").isNull() | (idle > idle_days))
+    )
+
+
 # The graph of tables
 
 

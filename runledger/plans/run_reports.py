@@ -388,6 +388,39 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shrunken_loads(
+    spark: SparkSession, data_dir: str, percent: int = 25, min_history: int = 5
+) -> DataFrame:
+    """Successful runs that wrote under ``percent`` of the rows that their task usually writes.
+
+    An empty extract or a wrong filter raises no error, and its counts reconcile. ``usual_rows`` is
+    the mean over the task's earlier successful runs, so later runs never change a verdict.
+    """
+    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    order = ["session_start_ts", "logscan_id"]
+    written = F.col("rows_written").cast(WIDE_COUNT)
+
+    successes = (
+        audit.dropna(subset=["task_name", "session_start_ts"])
+        .where(F.col("run_status_code") != FAILED_CODE)
+        .select("task_name", *order, F.col("target_success_rowcnt").alias("rows_written"))
+    )
+    history = with_running_values(
+        successes,
+        ["task_name"],
+        order,
+        sums={"earlier_runs": F.lit(1), "earlier_rows": written},
+        inclusive=False,
+    )
+    earlier_runs, earlier_rows = F.col("earlier_runs"), F.col("earlier_rows")
+    return (
+        history.where(earlier_runs >= min_history)
+        .where(written * earlier_runs * 100 < earlier_rows * percent)
+        .withColumn("usual_rows", earlier_rows.cast("double") / earlier_runs)
+        .select("logscan_id", "task_name", "session_start_ts", "rows_written", "usual_rows")
+    )
+
+
 def table_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read from and written to each table per day, with the change from the day before."""
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")

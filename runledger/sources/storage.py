@@ -27,7 +27,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared checkpoint folder that has not been used before."""
+    """A new path under the shared checkpoint folder; ``checkpoint`` works from here on too."""
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
