@@ -92,7 +92,10 @@ def stream_scan_files(
         .start()
         .awaitTermination()
     )
-    results = spark.read.schema(schemas.SCANNED_RESULTS).parquet(results_path)
+    if path_exists(spark, results_path):
+        results = spark.read.schema(schemas.SCANNED_RESULTS).parquet(results_path)
+    else:
+        results = spark.createDataFrame([], schemas.SCANNED_RESULTS)
     return results.select(*KEPT_COLUMNS, "modified_at")
 
 
@@ -152,7 +155,10 @@ def stream_dedup_lines(
 def unique_lines(spark: SparkSession, table_path: str) -> DataFrame:
     """The lines that :func:`stream_dedup_lines` has stored so far, free of repeats at any time."""
     key = ["id", "line_number"]
-    stored = spark.read.schema(UNIQUE_LINES).parquet(table_path)
+    if path_exists(spark, table_path):
+        stored = spark.read.schema(UNIQUE_LINES).parquet(table_path)
+    else:
+        stored = spark.createDataFrame([], UNIQUE_LINES)
     withdrawn = stored.select(*key, F.col("replaces").alias("scan_timestamp"))
     return stored.join(withdrawn, [*key, "scan_timestamp"], "left_anti").select(
         *key, "file_name", "line_timestamp", "matching_line", "system_type", "scan_timestamp"

@@ -227,6 +227,14 @@ def test_replay_of_sessions(spark, sample):
     assert_same_rows(result, expected, ignore=["lastupdated"])
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.stream_scan_files, ingest.stream_dedup_lines, monitors.stream_error_rates]
+)
+def test_stream_may_start_before_any_file_has_arrived(spark, tmp_path, deliver, job):
+    deliver("scan_config", [])
+    assert job(spark, f"{tmp_path}/data").isEmpty()
+
+
 @pytest.fixture
 def upsert(spark, tmp_path):
     """Upsert pairs of a name and a value, and return the table's sorted content."""
