@@ -366,10 +366,11 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("copies"),
         F.count_if(F.col("matching_line").rlike(UNICODE + r"\S")).alias("filled"),
     )
+    # The join leaves each part in one task, where its distinct line numbers can be counted.
     is_later = F.col("scan_timestamp") > F.col("lastupdated")
     sessions = (
         distinct_rows.join(audited_parts, ["id", "part"], "left")
-        .groupBy("id")
+        .groupBy("id", "part")
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum("filled").alias("filled_rows"),
@@ -377,6 +378,14 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("scan_timestamp").alias("newest_scan"),
             F.sum(F.col("copies") * is_later.cast("int")).alias("rows_after_audit"),
         )
+        .groupBy("id")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("filled_rows").alias("filled_rows"),
+            F.sum("line_count").alias("line_count"),
+            F.max("newest_scan").alias("newest_scan"),
+            F.sum("rows_after_audit").alias("rows_after_audit"),
+        )
     )
 
     verdict = (
