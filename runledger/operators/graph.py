@@ -11,6 +11,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its
     neighbour of least hash, so the graph shrinks by a constant factor per pass whatever its depth.
+    The first pass goes by the nodes' own order, which folds a star around its least node at once.
     Each pass ends in written tables. That cuts the lineage, and it lets Spark broadcast the moves
     while they are small and split the partition of a hub once they are not.
     """
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         step = len(moves)
         tickets = [
-            F.struct(F.xxhash64(F.lit(step), end).alias("hash"), end.alias("node"))
+            F.struct(F.xxhash64(F.lit(step), end if step else F.lit(0)), end.alias("node"))
             for end in (source, target)
         ]
         move = (

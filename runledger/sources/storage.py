@@ -1,8 +1,9 @@
 """Shared storage: where jobs keep intermediate tables, so that a lost executor loses no work."""
 
-import tempfile
+import os
+import re
 import uuid
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` use the folder that the cluster names, and return that folder.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    A session without the setting gets a folder in its warehouse. On a cluster that must not be a
+    local path, which the other machines could not see.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -20,9 +22,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured and urlparse(configured).path.rstrip("/") + "/" not in current:
         context.setCheckpointDir(configured)
     elif not current:
-        if not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if urlparse(warehouse).scheme in ("", "file") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="runledger-"))
+        context.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -35,3 +38,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at the path, on any file system that Spark can read."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def arrow_uri(path: str) -> str:
+    """A path as Spark takes it, in the form that ``pyarrow.fs.FileSystem.from_uri`` wants."""
+    if not re.match(r"[a-z][a-z0-9]*:/", path):
+        return os.path.abspath(path)
+    return quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@")
