@@ -125,7 +125,8 @@ def predict_language(
         for texts in batches:
             yield pa.array([verdict(value.as_py()) for value in texts], pa.struct(fields))
 
-    return classify(text)
+    # Unless told so, Spark would classify once for a filter and again for the columns after it.
+    return classify.asNondeterministic()(text)
 
 
 def identify_languages(

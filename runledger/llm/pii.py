@@ -319,7 +319,9 @@ def replace_personal_data(documents: DataFrame, secret: bytes | None = None) ->
         results = ["".join(parts(text.as_py(), own.as_py())) for text, own in zip(texts, edits)]
         return pa.array(results, pa.string())
 
-    examined = documents.select(F.struct("*").alias("row"), mentions_in("text").alias("mentions"))
+    # Unless told so, Spark would search once for the filter and again for the column.
+    found = mentions_in.asNondeterministic()("text")
+    examined = documents.select(F.struct("*").alias("row"), found.alias("mentions"))
     untouched = examined.where(F.size("mentions") == 0).select("row.*")
     (
         examined.where(F.size("mentions") > 0)
