@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
 from runledger.llm.corpus import KEY_TYPE, document_key, shuffles_released, text_chunks
@@ -32,6 +31,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The text that a task splits at once. The more it is, the fewer words are met for the first time.
 CHUNK_BYTES = 1 << 23
 
+# The documents whose tokens a task spells out at once.
+_SLICE_ROWS = 256
+
 # At most this many words, of at most this many bytes, are looked up in every task.
 FREQUENT_WORDS = 1 << 19
 FREQUENT_WORD_BYTES = 48
@@ -258,14 +260,42 @@ class WordEncoder:
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
 
+def piece_table(definition: str) -> pa.Table:
+    """Each ``id`` of a byte-level tokenizer with the bytes of its ``piece``."""
+    settings = json.loads(definition)
+    piece_of = {
+        number: bytes(map(_BYTE_OF_SYMBOL.get, symbols))
+        for symbols, number in settings["model"]["vocab"].items()
+    }
+    piece_of |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+    return pa.table({"id": pa.array(piece_of, pa.int32()), "piece": list(piece_of.values())})
+
+
+def spell(ids: pa.ListArray, pieces: pa.Table) -> pa.Array:
+    """Hash-join lists of ids to the table of pieces, and glue each list's pieces into a text.
+
+    The vocabulary is of fixed size, so this is a broadcast join. It runs on Arrow columns in the
+    task, because a Spark row for each token costs several times as much as all the rest.
+    """
+    matches = pc.index_in(ids.flatten(), value_set=pieces["id"])
+    spelled = pieces["piece"].take(matches).combine_chunks().fill_null(b"")
+    offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS
+    documents: DataFrame,
+    tokenizer_path: str,
+    frequent_words: int = FREQUENT_WORDS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id``, the token ``ids`` of its text, and the same as little-endian ``packed_ids``.
 
     Every distinct word of the corpus is encoded once, into a table, and the ids are joined back by
     position. The ``frequent_words`` at its top, which would be the join's hot keys, are looked up
     where the text is read. Only the other words are shuffled; the result is the same either way.
+    With ``round_trip`` the ids are also ``decoded`` again on the spot, as a check.
 
     A null or empty text has no ids. Each row gives one row, also where ids are null or repeated.
     Other columns are ignored, and an empty table gives an empty one.
@@ -324,6 +354,8 @@ def encode_documents(
             .write.parquet(f"{work}/rare-ids", compression="zstd")
         )
 
+    pieces = spark.sparkContext.broadcast(piece_table(definition.value))
+
     def fill_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put the ids of the frequent and the rare words in their places."""
         id_lists = pa.list_(pa.int32())
@@ -334,22 +366,25 @@ def encode_documents(
             ranks[ranks < 0] = len(frequent_ids) + np.arange(len(rare_ids))
             ids_by_rank = pa.concat_arrays([frequent_ids, rare_ids])
             first_words = np.append(0, np.cumsum(batch["ranks"].value_lengths().to_numpy()))
-            for row in range(0, batch.num_rows, 256):
-                bounds = first_words[row : row + 257]
+            for row in range(0, batch.num_rows, _SLICE_ROWS):
+                bounds = first_words[row : row + _SLICE_ROWS + 1]
                 of_words = ids_by_rank.take(ranks[bounds[0] : bounds[-1]])
                 offsets = of_words.offsets.to_numpy()[bounds - bounds[0]]
                 packed = of_words.values.to_numpy().astype("<u4")
                 columns = {
-                    "doc_id": batch["doc_id"].slice(row, 256),
+                    "doc_id": batch["doc_id"].slice(row, _SLICE_ROWS),
                     "ids": pa.ListArray.from_arrays(offsets, of_words.values),
                     "packed_ids": [packed[a:b].tobytes() for a, b in pairwise(offsets)],
                 }
+                if round_trip:
+                    columns["decoded"] = spell(columns["ids"], pieces.value)
                 yield pa.record_batch(columns)
 
+    schema = "doc_id long, ids array<int>, packed_ids binary"
     return (
         ranked.join(spark.read.parquet(f"{work}/rare-ids"), "key", "left")
         .select("key.doc_id", "ranks", "rare_ids")
-        .mapInArrow(fill_in, "doc_id long, ids array<int>, packed_ids binary")
+        .mapInArrow(fill_in, f"{schema}, decoded string" if round_trip else schema)
     )
 
 
@@ -379,60 +414,23 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     empty array gives an empty text. Each row gives one row and keeps its other columns, except an
     earlier ``text``. An empty table gives an empty one.
     """
-    settings = json.loads(read_byte_level_tokenizer(tokenizer_path))
-    piece_of = {
-        number: bytes(map(_BYTE_OF_SYMBOL.get, symbols))
-        for symbols, number in settings["model"]["vocab"].items()
-    }
-    piece_of |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(piece_of, pa.int32()), "piece": list(piece_of.values())})
-    )
-
-    # The vocabulary is of fixed size. Broadcasting it leaves a row's tokens together and in order,
-    # so they can be glued as they stream by, and only the first needs to carry the other columns.
-    others = [encoded[f"`{name}`"] for name in encoded.columns if name not in ("ids", "text")]
-    tokens = (
-        encoded.select(F.struct(*others, F.lit(True).alias("text")).alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"), "piece")
-    )
+    context = encoded.sparkSession.sparkContext
+    pieces = context.broadcast(piece_table(read_byte_level_tokenizer(tokenizer_path)))
 
-    def glue(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finished(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-            decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-            return pa.record_batch({"row": rows, "text": decoded})
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        slices = (ids.slice(row, _SLICE_ROWS) for row in range(0, len(ids), _SLICE_ROWS))
+        return pa.concat_arrays([spell(some, pieces.value) for some in slices])
 
-        open_row, open_parts = None, []
-        for batch in batches:
-            firsts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-            spelled = batch["piece"].fill_null(b"").cast(pa.binary())
-            by_row = pa.ListArray.from_arrays([0, *firsts, batch.num_rows], spelled)
-            continuation, *texts = pc.binary_join(by_row, b"").to_pylist()
-            open_parts.append(continuation)
-            if texts:
-                rows = batch["row"].take(firsts)
-                if open_row is not None:
-                    rows, texts = pa.concat_arrays([open_row, rows]), [b"".join(open_parts), *texts]
-                yield finished(rows[:-1], texts[:-1])
-                open_row, open_parts = rows[-1:], texts[-1:]
-        if open_row is not None:
-            yield finished(open_row, [b"".join(open_parts)])
-
-    glued = tokens.mapInArrow(glue, StructType([tokens.schema["row"]]).add("text", StringType()))
-    return glued.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return encoded.withColumn("text", decoded("ids")).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of its ids and text."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = encode_documents(documents, default_tokenizer_path()).select(
+    return encode_documents(documents, default_tokenizer_path(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
-        "ids",
-    )
-    return decode_documents(encoded, default_tokenizer_path()).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
