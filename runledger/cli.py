@@ -16,7 +16,9 @@ from runledger.plans.audit_loader import (
     load_batch,
     scan_and_audit,
 )
-from runledger.plans.scan import run_scan
+from runledger.plans.scan import run_scan, scan_files
+from runledger.sources.storage import Table
+from runledger.streaming.ingest import watch_folders
 
 # The command line's session settings. Every job also runs on a session without them.
 SPARK_SETTINGS = {
@@ -34,6 +36,8 @@ SPARK_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROCKS_DB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand, on a new Spark session unless one is given."""
@@ -47,6 +51,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         case "scan" | "run":
             scan_options = {
                 "log_root": options.log_root,
+                "file_times_path": options.file_times,
+                "retry_unreadable": options.retry_unreadable,
                 "registry_path": options.registry,
                 "start": options.start,
                 "end": options.end,
@@ -56,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             if options.command == "scan":
                 journal = run_scan(spark, *paths, **scan_options)
             else:
-                journal = scan_and_audit(spark, *paths, options.audit, **scan_options)
+                journal = scan_and_audit(spark, *paths, options.audit, options.rules, **scan_options)
             _print_counts(journal, "outcome")
             _print_counts(journal, "notice")
             print(f"stored lines: {journal.agg(F.sum('stored_lines')).first()[0] or 0}")
@@ -64,10 +70,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         case "audit":
             paths = [options.results, options.audit, options.state]
             if options.one_batch:
-                outcomes = load_batch(spark, *paths, options.batch_size or BATCH_SIZE)
+                outcomes = load_batch(spark, *paths, options.batch_size or BATCH_SIZE, options.rules)
                 _print_counts(outcomes, "outcome")
             else:
-                print(f"audited up to {catch_up(spark, *paths, options.batch_size)}")
+                print(f"audited up to {catch_up(spark, *paths, options.batch_size, options.rules)}")
+
+        case "files":
+            keywords = [keyword.strip() for keyword in options.keywords.split(",")]
+            choice = {"use_patterns": options.patterns, "start": options.start, "end": options.end}
+            what = [options.paths, keywords, options.system]
+            scan_files(spark, *what, options.results, **choice).show(truncate=False)
+
+        case "watch":
+            places = [options.config, options.output]
+            watch_folders(spark, *places, options.every, log_root=options.log_root)
 
         case "adopt":
             document = spark.read.text(options.source, wholetext=True)
@@ -96,6 +112,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         parameters[name] = convert(value)
     if options.interval:
         parameters["trigger"] = {"processingTime": options.interval}
+        # No row is ever too late, so the state of a stream that keeps running outgrows the heap.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB_STATE)
     if unknown := parameters.keys() - accepted.keys():
         raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}")
 
@@ -115,21 +133,29 @@ def _print_counts(rows: DataFrame, label: str) -> None:
         print(f"{value}: {count}")
 
 
+def _location(text: str) -> str:
+    """A table's folder or, written as ``table:NAME``, its name in the catalog."""
+    return Table(text.removeprefix("table:")) if text.startswith("table:") else text
+
+
 def _parser() -> argparse.ArgumentParser:
     ledger = argparse.ArgumentParser(add_help=False)
     ledger.add_argument("--state", required=True, help="folder of the watermarks and the journal")
-    ledger.add_argument("--results", required=True, help="folder of the results table")
+    ledger.add_argument("--results", required=True, type=_location, help="folder or table:NAME")
 
     scanning = argparse.ArgumentParser(add_help=False)
     scanning.add_argument("--config", required=True, help="JSON file that lists the systems")
     scanning.add_argument("--log-root", default=".", help="base of relative log folders")
+    scanning.add_argument("--file-times", help="table of the true times of copied log files")
+    scanning.add_argument("--retry-unreadable", action="store_true", help="try such files again")
     scanning.add_argument("--registry", help="skip the base names in this table, add the rest")
     scanning.add_argument("--start", help="keep lines from this time on (YYYY-MM-DD HH:MM:SS)")
     scanning.add_argument("--end", help="keep lines up to this time")
     scanning.add_argument("--substrings-only", action="store_true", help="keywords are no patterns")
 
     auditing = argparse.ArgumentParser(add_help=False)
-    auditing.add_argument("--audit", required=True, help="folder of the audit table")
+    auditing.add_argument("--audit", required=True, type=_location, help="folder or table:NAME")
+    auditing.add_argument("--rules", help="JSON file of field rules, to store mapped fields too")
 
     parser = argparse.ArgumentParser(prog="runledger", description="Scan ETL logs and audit runs.")
     parser.add_argument("--master", help="Spark master, when not started through spark-submit")
@@ -141,6 +167,21 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--batch-size", type=int, help="sessions per batch")
     audit.add_argument("--one-batch", action="store_true", help=f"only the oldest ({BATCH_SIZE})")
 
+    files = commands.add_parser("files", help="scan named files, without configuration or state")
+    files.add_argument("paths", nargs="+")
+    files.add_argument("--keywords", required=True, help="comma-separated")
+    files.add_argument("--system", default="ADHOC", help="system type of the stored lines")
+    files.add_argument("--results", required=True, type=_location, help="folder or table:NAME")
+    files.add_argument("--patterns", action="store_true", help="keywords are patterns too")
+    files.add_argument("--start", help="keep lines from this time on (YYYY-MM-DD HH:MM:SS)")
+    files.add_argument("--end", help="keep lines up to this time")
+
+    watch = commands.add_parser("watch", help="scan, audit and alert as files arrive or change")
+    watch.add_argument("--config", required=True, help="JSON file that lists the systems")
+    watch.add_argument("--log-root", default=".", help="base of relative log folders")
+    watch.add_argument("--output", required=True, help="folder of the tables and the state")
+    watch.add_argument("--every", type=float, default=60, help="seconds between two looks")
+
     adopt = commands.add_parser("adopt", help="take over a watermark file that you already have")
     adopt.add_argument("kind", choices=["scan-watermarks", "audit-watermark"])
     adopt.add_argument("source", help="JSON object from system to time, or text file with one time")

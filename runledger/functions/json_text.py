@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SHORT_ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNPRINTABLE = "[^ -~]"
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_ARRAY = rf"\A\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
@@ -45,18 +46,24 @@ def parse_whole(text: Column, data_type: str) -> Column:
     """Parse text that must be exactly one JSON value of ``data_type``; null otherwise.
 
     ``from_json`` stops after the first value and ignores what follows. So the text goes inside a
-    document whose last member can only be reached when nothing trails the value.
+    document whose last member can only be reached when nothing trails the value. A text could
+    close that document's array itself and open another, so one with a bracket must also be valid as
+    the value of an object, where no bracket is open.
+
+    A value that is read as a string but is none comes as compact JSON, with numbers by their value.
     """
     document = F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}'))
     parsed = F.from_json(
         document,
         f"values array<{data_type}>, reached_end boolean, corrupt string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"},
+        {**_STRICT, "columnNameOfCorruptRecord": "corrupt"},
     )
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    stays_inside = ~text.contains("]") | F.json_object_keys(as_member).isNotNull()
 
     def value_if_whole(read: Column) -> Column:
         whole = read["reached_end"] & read["corrupt"].isNull() & (F.size(read["values"]) == 1)
-        return F.when(whole, read["values"][0])
+        return F.when(whole & stays_inside, read["values"][0])
 
     return F.transform(F.array(parsed), value_if_whole)[0]
 

@@ -36,7 +36,11 @@ FIRST_YEAR = "0001"
 SLOT = "<*>"
 
 # A value is a word with a digit or underscore in it, or words joined as in a host, path or address.
-_VALUE = r"(?U)(?<!\w)\p{L}*+(?:[\d_]|(?=(?:[.@/\\]|:[/\\]++)\w))\w*+(?:[-+.:@/\\]++\w++)*+"
+# The name in a closing tag is no path.
+_VALUE = (
+    r"(?U)(?<!\w)(?!(?<=<)/\p{L}++>)"
+    r"\p{L}*+(?:[\d_]|(?=(?:[.@/\\]|:[/\\]++)\w))\w*+(?:[-+.:@/\\]++\w++)*+"
+)
 _VALUE_LIST = r"<\*>(?:[ ,]++<\*>)++"
 _LEADING_TIME = r"\A\s*+\[?(?:[\w-]++ |[\d-]++T)?\d\d:\d\d:\d\d[^\s\]]*+\]?"
 
@@ -81,7 +85,11 @@ def wording(line: Column) -> Column:
 
 
 def java_pattern(spark: SparkSession, pattern: str) -> str | None:
-    """A user's Perl-style pattern as Spark must be given it, or ``None`` if it is not valid."""
+    r"""A user's Perl-style pattern as Spark must be given it, or ``None`` if it is not valid.
+
+    The dialect is that of Python's ``re``: it has ``\Z`` and ``(?P<name>...)``, and it has no
+    ``\z``, ``\h``, ``\p{...}`` or ``(?<name>...)``.
+    """
 
     def translate(token: re.Match) -> str:
         match token.lastgroup:

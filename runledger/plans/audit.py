@@ -39,16 +39,18 @@ START_MARKERS = ("task name", "starting ingestion job")
 SUCCESS_MARKERS = ("session run completed successfully", "session completed")
 FAILURE_MARKERS = ("session run completed with failure", "session failed", "aborted", "terminated")
 
-# Wordings that make a line suspect, and harmless wordings that clear it again.
+# Wordings that make a line suspect, and harmless wordings that clear it again. Where any text may
+# stand between two words, only the first use of the leading word is tried: it sees all that a later
+# one would, and trying each would take quadratic time on a line that repeats the word.
 SUSPECT_PATTERNS = (
     r"\b(error|fatal|fail(ed|ure)?|exception|traceback|rollback|abort|terminated"
     r"|nullpointerexception|unhandled|segmentation fault)\b",
-    r"\bexit code\s*[:=]?\s*\d+\b",
-    r"\btask .* failed\b",
-    r"\bconnection.*(refused|timed out)\b",
+    r"\bexit code\s*+[:=]?\s*+\d+\b",
+    r"(?m:^)(?>.*?\btask ).* failed\b",
+    r"(?m:^)(?>.*?\bconnection).*(refused|timed out)\b",
 )
 BENIGN_PATTERNS = (
-    r"\bdone\..*?(pass|warn|error|skip|no-op|total)\s*=",
+    r"(?m:^)(?>.*?\bdone\.).*?(pass|warn|error|skip|no-op|total)\s*=",
     r"\b(pass|success|ok)\s*\d*\b",
     r"\berror\s*=\s*0\b",
     r"\bcompleted successfully\b",
@@ -416,6 +418,7 @@ def with_row_counts(sessions: DataFrame, condensed: DataFrame) -> DataFrame:
             F.format_string(layout, quoted(F.col("table_name")), *last_numbers).alias("member"),
             *(F.sum(amount).alias(total) for total, amount in amounts.items()),
         )
+        .withColumn("member", ascii_only(F.col("member")))
         .groupBy(F.col("id").alias("logscan_id"))
         .agg(
             *(F.sum(total).alias(total) for total in ROW_TOTALS),
@@ -431,7 +434,7 @@ def with_row_counts(sessions: DataFrame, condensed: DataFrame) -> DataFrame:
         finished[total] = F.zeroifnull(F.when(is_flat, F.col(total))).try_cast("long")
     for detail in members:
         body = F.concat_ws(", ", F.when(is_flat, F.col(detail)))
-        finished[detail] = ascii_only(F.concat(F.lit("{"), body, F.lit("}")))
+        finished[detail] = F.concat(F.lit("{"), body, F.lit("}"))
     return sessions.join(counts, "logscan_id", "left").withColumns(finished)
 
 
@@ -447,13 +450,15 @@ def audit_records(condensed: DataFrame) -> DataFrame:
     collected, as_json = [], {}
     for name, (kind, if_none) in arrays.items():
         # Mentions are distinct by now, so an array is no larger than the record that it goes into.
-        values = F.collect_list(F.when(F.col("kind") == kind, F.col("value")))
-        collected.append(F.sort_array(values).alias(name))
-        text = F.concat(F.lit("["), F.array_join(F.transform(name, quoted), ", "), F.lit("]"))
-        as_json[name] = F.when(F.size(name) > 0, ascii_only(text)).otherwise(if_none)
+        values = F.collect_list(F.when(F.col("kind") == kind, F.struct("value", "json")))
+        collected.append(F.sort_array(values)["json"].alias(name))
+        text = F.concat(F.lit("["), F.array_join(name, ", "), F.lit("]"))
+        as_json[name] = F.when(F.size(name) > 0, text).otherwise(if_none)
 
     kinds = [kind for kind, _ in arrays.values()]
-    lists = mentions(condensed, kinds).groupBy("logscan_id").agg(*collected)
+    # Values are escaped while they are still spread over all tasks.
+    escaped = mentions(condensed, kinds).withColumn("json", ascii_only(quoted(F.col("value"))))
+    lists = escaped.groupBy("logscan_id").agg(*collected)
     return (
         with_row_counts(summarize(condensed).where(F.col("has_content")), condensed)
         .join(lists, "logscan_id", "left")
@@ -540,17 +545,19 @@ def session_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapped_session_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's fields by rules held as data, so that a new field needs no new code.
+    """Each session's fields by rules held as data, so that a new field needs no new code."""
+    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    rules = spark.read.schema(schemas.FIELD_MAPPINGS).parquet(f"{data_dir}/field_mappings.parquet")
+    return mapped_fields(lines, rules)
+
+
+def mapped_fields(lines: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """One row per ``logscan_id``, ``field_name`` and ``field_value`` that the rules find.
 
     A field takes every candidate of its ``keep_all`` rules, and the first of its other rules.
     """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
-    rules = (
-        spark.read.schema(schemas.FIELD_MAPPINGS)
-        .parquet(f"{data_dir}/field_mappings.parquet")
-        .withColumn("system_type", F.upper("system_type"))
-        .take(MAX_SETTINGS + 1)
-    )
+    spark = lines.sparkSession
+    rules = rule_table.withColumn("system_type", F.upper("system_type")).take(MAX_SETTINGS + 1)
     if len(rules) > MAX_SETTINGS:
         raise ValueError(f"More than {MAX_SETTINGS} field rules; split them over several jobs.")
 

@@ -3,20 +3,39 @@
 A session is pending if it has a row that was stored after the audit watermark. Its record is only
 inserted if its id is absent, and the watermark is stored after the records that it covers. So a
 load that stopped at any point can simply be started again.
+
+A pending session may have begun long before the watermark. The loader keeps an index of the days on
+which each session has rows, so it opens only those days and never searches the table's history twice.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from runledger import schemas
+from runledger.functions.json_text import ascii_only, quoted
 from runledger.functions.text import UNICODE
 from runledger.operators.ordered import with_running_values
-from runledger.plans.audit import PART_LINES, ROW_TOTALS, audit_records, condense, line_readings
-from runledger.plans.scan import run_scan
-from runledger.sources.settings import EPOCH, MOMENT_FORMAT, current_watermarks
-from runledger.sources.storage import path_exists, work_folder
+from runledger.plans.audit import (
+    PART_LINES,
+    ROW_TOTALS,
+    audit_records,
+    condense,
+    line_readings,
+    mapped_fields,
+)
+from runledger.plans.scan import (
+    append_missing_lines,
+    kept_lines,
+    logs_by_system,
+    run_scan,
+    session_id,
+)
+from runledger.sources.folders import list_folders
+from runledger.sources.settings import EPOCH, MOMENT_FORMAT, current_watermarks, load_systems
+from runledger.sources.storage import Table, rows_so_far, work_folder
 
 # The loader's name among the watermarks, and the number of sessions in one of its batches.
 AUDIT_ENTRY = "__audit__"
@@ -34,7 +53,8 @@ class MalformedWatermark(ValueError):
 
 def audit_watermark(spark: SparkSession, watermarks_path: str) -> datetime:
     """How far the audit has got; the epoch if its watermark is missing or empty."""
-    text = (current_watermarks(spark, watermarks_path).get(AUDIT_ENTRY) or "").strip()
+    stored = current_watermarks(spark, watermarks_path, [AUDIT_ENTRY])
+    text = (stored.get(AUDIT_ENTRY) or "").strip()
     try:
         return datetime.strptime(text, MOMENT_FORMAT) if text else EPOCH
     except ValueError as error:
@@ -50,6 +70,7 @@ def load_batch(
     audit_path: str,
     state_path: str,
     batch_size: int = BATCH_SIZE,
+    rules_path: str | None = None,
 ) -> DataFrame:
     """Audit the oldest pending sessions; return each one's ``outcome`` and the ``new_watermark``.
 
@@ -59,12 +80,10 @@ def load_batch(
     if batch_size < 1:
         raise ValueError(f"The batch size must be at least 1, not {batch_size}.")
     watermark = audit_watermark(spark, f"{state_path}/watermarks")
-    if not path_exists(spark, results_path):
-        return spark.createDataFrame([], "logscan_id string, outcome string, new_watermark string")
-    results = spark.read.schema(schemas.RESULTS).parquet(results_path)
+    results = rows_so_far(spark, results_path, schemas.RESULTS)
 
-    batch = _pending(results, watermark).orderBy("newest_scan", "id").limit(batch_size)
-    outcomes, newest = _insert_records(results, batch, audit_path)
+    batch = find_backlog(results, audit_path, state_path, watermark, batch_size)
+    outcomes, newest = insert_records(results, batch, audit_path, rules_path)
     watermark = _advance_watermark(spark, state_path, watermark, newest or watermark)
     return outcomes.select("logscan_id", "outcome", F.lit(str(watermark)).alias("new_watermark"))
 
@@ -75,29 +94,34 @@ def catch_up(
     audit_path: str,
     state_path: str,
     batch_size: int | None = None,
+    rules_path: str | None = None,
 ) -> datetime:
-    """Audit all pending sessions, at once or in batches, and return the new watermark."""
+    """Audit all pending sessions, at once or in batches, and return the new watermark.
+
+    Either table may be a ``Table``. With a JSON file of field rules at ``rules_path``, each new
+    record also gets its ``mapped_fields``: a JSON object from field names to arrays of values.
+    """
     if batch_size is not None and batch_size < 1:
         raise ValueError(f"The batch size must be at least 1, not {batch_size}.")
     watermark = audit_watermark(spark, f"{state_path}/watermarks")
-    if not path_exists(spark, results_path):
-        return watermark
-    results = spark.read.schema(schemas.RESULTS).parquet(results_path)
-    pending = _pending(results, watermark)
+    results = rows_so_far(spark, results_path, schemas.RESULTS)
+    backlog = find_backlog(results, audit_path, state_path, watermark)
 
     if batch_size is None:
-        _, newest = _insert_records(results, pending, audit_path)
+        _, newest = insert_records(results, backlog, audit_path, rules_path)
         return _advance_watermark(spark, state_path, watermark, newest or watermark)
 
-    queue = with_running_values(pending, [], ["newest_scan", "id"], sums={"place": F.lit(1)})
+    order = ["newest_scan", "id"]
+    places = with_running_values(backlog.select(order).distinct(), [], order, sums={"place": F.lit(1)})
+    queue = backlog.join(places, order)
     queue_path = work_folder(spark, "audit-queue")
-    queue.write.parquet(queue_path)
+    queue.sort("place").write.parquet(queue_path)
     queue = spark.read.schema(queue.schema).parquet(queue_path)
 
     newest_done = watermark
-    for done in range(0, queue.count(), batch_size):
+    for done in range(0, queue.agg(F.max("place")).first()[0] or 0, batch_size):
         batch = queue.where(F.col("place").between(done + 1, done + batch_size))
-        _, newest = _insert_records(results, batch, audit_path)
+        _, newest = insert_records(results, batch, audit_path, rules_path)
         newest_done = max(newest_done, newest or watermark)
         # Stay below the next session in the queue, so that a restart still finds it pending.
         following = queue.where(F.col("place") == done + batch_size + 1).first()
@@ -112,85 +136,141 @@ def scan_and_audit(
     state_path: str,
     results_path: str,
     audit_path: str,
+    rules_path: str | None = None,
     **scan_options,
 ) -> DataFrame:
     """Scan the new log files, then audit all pending sessions from the stored lines.
 
-    ``scan_options`` are those of ``run_scan``, and the scan's journal is returned.
+    Either table may be a ``Table``. ``scan_options`` are those of ``run_scan``, and the scan's
+    journal is returned.
     """
     journal = run_scan(spark, config_path, state_path, results_path, **scan_options)
-    catch_up(spark, results_path, audit_path, state_path)
+    catch_up(spark, results_path, audit_path, state_path, rules_path=rules_path)
     return journal
 
 
-def _pending(results: DataFrame, watermark: datetime) -> DataFrame:
-    """``id`` and ``newest_scan`` of the pending sessions. Earlier days' folders are not opened."""
-    since = F.to_timestamp_ntz(F.lit(str(watermark)))
-    if "scan_day" in results.columns:
-        results = results.where(F.col("scan_day") >= since.cast("date"))
-    return (
-        results.where(F.col("scan_timestamp") > since)
+def find_backlog(
+    results: DataFrame,
+    audit_path: str,
+    state_path: str,
+    watermark: datetime,
+    oldest: int | None = None,
+) -> DataFrame:
+    """Where the rows of the pending sessions lie, or those of the ``oldest`` so many.
+
+    One row per ``id``, ``part`` and ``day``, with the session's ``newest_scan`` and whether it is
+    ``audited`` already. What had to be read from before the watermark is added to the index.
+    """
+    spark = results.sparkSession
+    work = work_folder(spark, "backlog")
+    index_path, reach_path = f"{state_path}/session-days", f"{state_path}/session-days-reach"
+    index = rows_so_far(spark, index_path, "id string, part long, day date")
+    indexed = rows_so_far(spark, reach_path, "reach timestamp_ntz").agg(F.max("reach")).first()[0]
+    mark = F.to_timestamp_ntz(F.lit(str(watermark)))
+
+    if indexed:
+        since = F.to_timestamp_ntz(F.lit(str(min(indexed, watermark))))
+        results = results.where(F.col("scan_timestamp") > since)
+        if "scan_day" in results.columns:
+            results = results.where(F.col("scan_day") >= since.cast("date"))
+    recent = results.groupBy(
+        "id",
+        F.floor(F.col("line_number") / PART_LINES).alias("part"),
+        F.to_date("scan_timestamp").alias("day"),
+    ).agg(F.min("scan_timestamp").alias("first_scan"), F.max("scan_timestamp").alias("newest_scan"))
+    recent.write.parquet(f"{work}/recent")
+    recent = spark.read.schema(recent.schema).parquet(f"{work}/recent")
+
+    sessions = (
+        recent.where(F.col("newest_scan") > mark)
         .groupBy("id")
-        .agg(F.max("scan_timestamp").alias("newest_scan"))
+        .agg(F.max("newest_scan").alias("newest_scan"))
     )
+    if oldest:
+        sessions = sessions.orderBy("newest_scan", "id").limit(oldest)
+    audited = (
+        rows_so_far(spark, audit_path, schemas.AUDIT)
+        .select(F.col("logscan_id").alias("id"), F.lit(True).alias("audited"))
+        .join(sessions, "id", "left_semi")
+    )
+    days = recent.select(index.columns).unionByName(index)
+    backlog = days.join(sessions.join(audited, "id", "left"), "id")
+    backlog.write.parquet(f"{work}/backlog")
+    backlog = spark.read.schema(backlog.schema).parquet(f"{work}/backlog")
 
+    if watermark > (indexed or EPOCH) and not backlog.isEmpty():
+        settled = recent.where(F.col("first_scan") <= mark).select(index.columns)
+        settled.write.parquet(index_path, mode="append")
+        reach = spark.range(1, numPartitions=1).select(mark.alias("reach"))
+        reach.write.parquet(reach_path, mode="append")
+    return backlog
 
-def _insert_records(
-    results: DataFrame, sessions: DataFrame, audit_path: str
+
+def insert_records(
+    results: DataFrame, backlog: DataFrame, audit_path: str, rules_path: str | None = None
 ) -> tuple[DataFrame, datetime | None]:
-    """Append the records that the audit table lacks, each made from all rows of its session.
+    """Append the backlog's records that the audit table lacks, each from all rows of its session.
 
     Returns each session's outcome, and the newest scan time of those with content.
     """
     spark = results.sparkSession
-    work = work_folder(spark, "audit-batch")
-    results = results.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
-
-    # A session may have begun before the watermark. Three narrow columns tell how long before,
-    # which spares reading the text of all earlier days.
-    parts = (
-        results.groupBy("id", "part")
-        .agg(F.min("scan_timestamp").alias("first_scan"))
-        .join(sessions, "id", "left_semi")
-    )
-    parts.write.parquet(f"{work}/parts")
-    parts = spark.read.schema(parts.schema).parquet(f"{work}/parts")
-    first_scan = parts.agg(F.min("first_scan")).first()[0] or datetime.max
-    since = F.to_timestamp_ntz(F.lit(str(first_scan)))
+    days = [day for (day,) in backlog.select("day").distinct().collect()]
     if "scan_day" in results.columns:
-        results = results.where(F.col("scan_day") >= since.cast("date"))
-    lines = results.where(F.col("scan_timestamp") >= since).join(parts, ["id", "part"], "left_semi")
-
+        results = results.where(F.col("scan_day").isin(days))
+    first_day = F.to_timestamp_ntz(F.lit(str(min(days, default=datetime.max))))
+    lines = (
+        results.where(F.col("scan_timestamp") >= first_day)
+        .withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+        .join(backlog, ["id", "part"], "left_semi")
+    )
     readings = condense(line_readings(lines))
-    readings.write.parquet(f"{work}/readings")
-    readings = spark.read.schema(readings.schema).parquet(f"{work}/readings")
-
-    # Settle the outcomes before the table changes.
-    ids = parts.select(F.col("id").alias("logscan_id"))
-    audited = ids.limit(0)
-    if path_exists(spark, audit_path):
-        audit = spark.read.schema(schemas.AUDIT).parquet(audit_path)
-        audited = audit.select("logscan_id").join(ids, "logscan_id", "left_semi")
+    readings_path = work_folder(spark, "readings")
+    readings.write.parquet(readings_path)
+    readings = spark.read.schema(readings.schema).parquet(readings_path)
+
     outcome = (
-        F.when(~F.col("has_content"), "blank")
-        .when(F.col("audited"), "already_audited")
+        F.when(~F.bool_or("has_content"), "blank")
+        .when(F.bool_or("audited"), "already_audited")
         .otherwise("inserted")
     )
     outcomes = (
-        readings.groupBy(F.col("id").alias("logscan_id"))
-        .agg(F.bool_or("has_content").alias("has_content"), F.max("newest_scan").alias("newest"))
-        .join(audited.withColumn("audited", F.lit(True)), "logscan_id", "left")
-        .select("logscan_id", outcome.alias("outcome"), "newest")
+        readings.select("id", "has_content", "newest_scan")
+        .unionByName(backlog.select("id", "audited"), allowMissingColumns=True)
+        .groupBy(F.col("id").alias("logscan_id"))
+        .agg(outcome.alias("outcome"), F.max("newest_scan").alias("newest"))
         .checkpoint()
     )
     is_absent = F.col("outcome") == "inserted"
     absent, newest = outcomes.agg(
         F.count_if(is_absent), F.max(F.when(F.col("outcome") != "blank", F.col("newest")))
     ).first()
+    if not absent:
+        return outcomes, newest
+
+    records = audit_records(readings).join(outcomes.where(is_absent), "logscan_id", "left_semi")
+    if rules_path:
+        rules = spark.read.json(rules_path, schemas.FIELD_MAPPINGS, multiLine=True, mode="FAILFAST")
+        values = F.sort_array(F.collect_list(F.struct("field_value", "json")))["json"]
+        members = F.sort_array(F.collect_list(F.struct("field_name", "json")))["json"]
+        name = ascii_only(quoted(F.col("field_name")))
+        fields = (
+            mapped_fields(lines, rules)
+            .withColumn("json", ascii_only(quoted(F.col("field_value"))))
+            .groupBy("logscan_id", "field_name")
+            .agg(F.array_join(values, ", ").alias("values"))
+            .withColumn("json", F.format_string("%s: [%s]", name, "values"))
+            .groupBy("logscan_id")
+            .agg(F.format_string("{%s}", F.array_join(members, ", ")).alias("mapped_fields"))
+        )
+        records = records.join(fields, "logscan_id", "left").fillna({"mapped_fields": "{}"})
 
-    if absent:
-        records = audit_records(readings).join(outcomes.where(is_absent), "logscan_id", "left_semi")
+    if not isinstance(audit_path, Table):
         records.write.parquet(audit_path, mode="append")
+    elif spark.catalog.tableExists(audit_path):
+        columns = spark.table(audit_path).limit(0)
+        columns.unionByName(records, allowMissingColumns=True).write.insertInto(audit_path)
+    else:
+        records.write.saveAsTable(audit_path)
     return outcomes, newest
 
 
@@ -274,17 +354,11 @@ def audit_merge_keep_filled(
         F.col("lastupdated").alias("stored_at"),
     )
 
-    is_new, values = F.col("stored").isNull(), []
-    for name, data_type in fresh.select(VALUE_COLUMNS).dtypes:
-        value = F.col(name)
-        if name in ROW_TOTALS:
-            is_filled = value != 0
-        elif data_type == "string":
-            is_filled = ~value.isin(*BLANK_TEXTS)
-        else:
-            is_filled = value.isNotNull()
-        chosen = F.when(is_new | is_filled, value).otherwise(F.col("stored")[name])
-        values.append(chosen.alias(name))
+    is_new = F.col("stored").isNull()
+    values = [
+        F.when(is_new | _is_filled(name), F.col(name)).otherwise(F.col("stored")[name]).alias(name)
+        for name in VALUE_COLUMNS
+    ]
     action = (
         F.when(is_new, "inserted")
         .when(F.col("merged").eqNullSafe(F.col("stored")), "unchanged")
@@ -304,28 +378,100 @@ def audit_merge_keep_filled(
     return spark.read.schema(merged.schema).parquet(output_path)
 
 
+def _is_filled(name: str) -> Column:
+    """Whether a column of an audit record says anything, and so may replace a stored value."""
+    value = F.col(name)
+    if name in ROW_TOTALS:
+        return value.isNotNull() & (value != 0)
+    if schemas.AUDIT[name].dataType == StringType():
+        return value.isNotNull() & ~value.isin(*BLANK_TEXTS)
+    return value.isNotNull()
+
+
 def stale_audit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per audited session and ``field`` that no longer matches what its lines say."""
+    """One row per audited session and ``field`` that no longer matches what its lines say.
+
+    ``would_merge`` is false where the fresh value is blank, so that a merge keeps the stored one.
+    """
     lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
     audit = spark.read.schema(schemas.AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-
-    readings = condense(line_readings(lines)).join(
-        audit.select(F.col("logscan_id").alias("id")), "id", "left_semi"
-    )
-    readings_path = work_folder(spark, "readings")
-    readings.write.parquet(readings_path)
-    fresh = audit_records(spark.read.schema(readings.schema).parquet(readings_path))
+    fresh = _fresh_records(lines, audit.select(F.col("logscan_id").alias("id")))
 
     as_texts = F.array(*(F.col(name).cast("string") for name in VALUE_COLUMNS))
-    fields = F.arrays_zip(F.lit(VALUE_COLUMNS).alias("field"), "stored_value", "fresh_value")
+    filled = F.array(*map(_is_filled, VALUE_COLUMNS)).alias("would_merge")
+    names = F.lit(VALUE_COLUMNS).alias("field")
+    fields = F.arrays_zip(names, "stored_value", "fresh_value", "would_merge")
     return (
         audit.select("logscan_id", as_texts.alias("stored_value"))
-        .join(fresh.select("logscan_id", as_texts.alias("fresh_value")), "logscan_id")
+        .join(fresh.select("logscan_id", as_texts.alias("fresh_value"), filled), "logscan_id")
         .select("logscan_id", F.inline(fields))
         .where(~F.col("stored_value").eqNullSafe(F.col("fresh_value")))
     )
 
 
+def _fresh_records(lines: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The audit records of some sessions. Their lines are picked before any rule runs."""
+    spark = lines.sparkSession
+    work = work_folder(spark, "fresh-records")
+    lines = lines.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+    parts = lines.select("id", "part").distinct().join(sessions, "id")
+    parts.write.parquet(f"{work}/parts")
+    parts = spark.read.schema(parts.schema).parquet(f"{work}/parts")
+
+    readings = condense(line_readings(lines.join(parts, ["id", "part"], "left_semi")))
+    readings.write.parquet(f"{work}/readings")
+    return audit_records(spark.read.schema(readings.schema).parquet(f"{work}/readings"))
+
+
+def backfill_keywords(
+    spark: SparkSession,
+    config_path: str,
+    results_path: str,
+    audit_path: str,
+    next_audit_path: str,
+    *,
+    log_root: str = ".",
+    file_times_path: str | None = None,
+    errors: str = "replace",
+) -> DataFrame:
+    """After keywords were added, store the flat lines that were dropped, and audit their sessions anew.
+
+    All flat files are read again, and no watermark is read or moved. The audit table's next version,
+    with those sessions' records replaced, goes to ``next_audit_path``. Returns the new records with
+    their ``added_lines`` and ``old_status``. A record that is older than its session's newest line
+    is renewed too, which completes a backfill that stopped between its two writes.
+    """
+    config = spark.read.json(config_path, schemas.SCAN_CONFIG_FILE, multiLine=True, mode="FAILFAST")
+    systems = load_systems(config)
+    folders = sorted({system.folder for system in systems})
+    listing, _ = list_folders(spark, log_root, folders, file_times_path)
+    logs = logs_by_system(listing, systems).where(~F.col("is_csv")).withColumn("id", session_id())
+
+    scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
+    lines, _ = kept_lines(logs, systems, errors)
+    lines = lines.withColumn("scan_timestamp", scanned_at)
+    oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
+    results = append_missing_lines(lines, logs, oldest, results_path)
+
+    audit = rows_so_far(spark, audit_path, schemas.MAPPED_AUDIT)
+    added_lines = F.count_if(F.col("scan_timestamp") == scanned_at).alias("added_lines")
+    own_columns = [name for name in audit.columns if name not in schemas.AUDIT.names]
+    grown = (
+        results.groupBy(F.col("id").alias("logscan_id"))
+        .agg(added_lines, F.max("scan_timestamp").alias("newest_scan"))
+        .join(audit, "logscan_id", "left")
+        .where(F.col("lastupdated").isNull() | (F.col("newest_scan") > F.col("lastupdated")))
+        .select("logscan_id", "added_lines", F.col("run_status").alias("old_status"), *own_columns)
+        .checkpoint()
+    )
+    fresh = _fresh_records(results, grown.select(F.col("logscan_id").alias("id")))
+    renewed = fresh.join(grown.select("logscan_id", *own_columns), "logscan_id")
+    audit.join(grown, "logscan_id", "left_anti").unionByName(renewed).write.parquet(next_audit_path)
+
+    stored = spark.read.schema(schemas.AUDIT).parquet(next_audit_path)
+    return stored.join(grown.select("logscan_id", "added_lines", "old_status"), "logscan_id")
+
+
 # Is the audit complete?
 
 

@@ -3,9 +3,10 @@
 A *signature* is an error message in lower case, less a leading time and with its digits masked.
 """
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.json_text import array_strings
@@ -22,10 +23,8 @@ SALTS = 256
 # Level labels and joining words, which say nothing about a cause.
 FILLER_WORDS = "error fatal a an the is was be and at by for from in of on to with".split()
 
-# Two wordings are related if leaving out up to MAX_SKIPPED neighbouring words of each makes them
-# the same set of words. At least MIN_KEPT words must stay.
-MAX_SKIPPED = 2
-MIN_KEPT = 3
+# The chance that the MinHash bands miss a pair of signatures that is only just similar enough.
+MAX_MISS_RATE = 1e-5
 
 
 def run_signatures(audit: DataFrame) -> DataFrame:
@@ -84,13 +83,18 @@ def warnings_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of warning in a successful run, how often the task's next run then failed.
 
     A ``failure_rate`` well above the ``usual_rate``, which is that after any successful run, marks
-    a warning that is worth acting on. Warnings are lower-cased and have their digits masked.
+    a warning that is worth acting on. Warnings are lower-cased and have their digits masked. Records
+    of one task with the same start are audits of one run, and only the latest of them counts.
     """
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-    order = ["session_start_ts", "logscan_id"]
-
-    runs = audit.dropna(subset=["task_name", "session_start_ts"]).select(
-        "task_name", *order, "warnings", (F.col("run_status_code") == FAILED_CODE).alias("failed")
+    order = ["session_start_ts"]
+
+    verdict = F.struct("warnings", (F.col("run_status_code") == FAILED_CODE).alias("failed"))
+    runs = (
+        audit.dropna(subset=["task_name", *order])
+        .groupBy("task_name", *order)
+        .agg(F.max_by(verdict, F.struct("lastupdated", "logscan_id")).alias("latest"))
+        .select("task_name", *order, "latest.*")
     )
     linked = with_running_values(
         runs,
@@ -120,10 +124,11 @@ def match_known_errors(
 ) -> DataFrame:
     """For each signature new since the moment, an older one that shares ``percent`` of the words.
 
-    A known fix may then apply. The similarity is Jaccard's, and no possible match is missed. This
-    is the prefix filter of Chaudhuri, Ganti and Kaushik (2006) with the position filter of Xiao et
-    al. (2008): when all signatures list their words rarest first, two that are similar enough must
-    share a word near the front of both.
+    A known fix may then apply. The similarity is Jaccard's, and is computed exactly for the pairs
+    that pass two filters. When all signatures list their words rarest first, two that are similar
+    enough share a word near the front of both (Chaudhuri et al., 2006; Xiao et al., 2008). That alone
+    pairs up too many where no word is rare, so they must also agree on a band of MinHash values,
+    which spreads a common word over many join keys as well.
     """
     since = F.to_timestamp_ntz(F.lit(str(datetime.strptime(moment, MOMENT_FORMAT))))
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
@@ -149,37 +154,50 @@ def match_known_errors(
         .withColumn("count", F.sum("count").over(Window.partitionBy("word")))
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    rows = 3 if percent >= 50 else 1
+    disagree = max(1 - (percent / 100) ** rows, MAX_MISS_RATE)
+    bands = F.transform(
+        F.lit([*range(math.ceil(math.log(MAX_MISS_RATE, disagree)))]),
+        lambda band: F.xxhash64(*(_min_hash("words", band * rows + row) for row in range(rows))),
+    )
     fronts = (
         occurrences.join(frequencies, ["word", "salt"])
         .groupBy("id", "is_new")
         .agg(rarest_first.alias("words"), F.count("*").alias("size"))
-        .select("id", "is_new", "size", F.posexplode("words").alias("place", "word"))
+        .withColumn("bands", bands)
+        .select("id", "is_new", "size", "bands", F.posexplode("words").alias("place", "word"))
         .withColumn("words_left", F.col("size") - F.col("place"))
         .where(F.col("words_left") * 100 >= F.col("size") * percent)
+        .withColumn("band", F.explode("bands"))
+        .select("id", "is_new", "size", "words_left", F.xxhash64("word", "band").alias("key"))
     )
     fronts.write.parquet(f"{work}/fronts")
     fronts = spark.read.schema(fronts.schema).parquet(f"{work}/fronts")
 
     asking = fronts.where(F.col("is_new"))
     offers = fronts.where(~F.col("is_new")).select(
-        "word", F.struct("id", "size", "words_left").alias("offer")
+        "key", F.struct("id", "size", "words_left").alias("offer")
     )
-    # Trying a single known signature per front word settles crowds of near-copies at once. Only
+    # Trying a single known signature per key settles crowds of near-copies at once. Only
     # the new signatures still without a match go on to all others that pass the filters.
-    one_per_word = offers.groupBy("word").agg(F.min("offer").alias("offer"))
-    settled = _best_matches(signatures, asking, one_per_word, percent).checkpoint()
+    one_per_key = offers.groupBy("key").agg(F.min("offer").alias("offer"))
+    settled = _best_matches(signatures, asking, one_per_key, percent).checkpoint()
     remaining = _best_matches(signatures, asking.join(settled, "id", "left_anti"), offers, percent)
     return settled.unionByName(remaining).drop("id")
 
 
+def _min_hash(words: str, seed: Column) -> Column:
+    return F.array_min(F.transform(words, lambda word: F.xxhash64(seed, word)))
+
+
 def _best_matches(
     signatures: DataFrame, asking: DataFrame, offers: DataFrame, percent: int
 ) -> DataFrame:
-    """For each asking signature, the most similar of the offers that share a front word with it."""
+    """For each asking signature, the most similar of the offers that share a key with it."""
     # At the first word that two signatures share, no more can be shared than either has left.
     at_most = F.least("words_left", "offer.words_left")
     candidates = (
-        asking.join(offers, "word")
+        asking.join(offers, "key")
         .where(at_most * 100 >= (F.col("size") + F.col("offer.size") - at_most) * percent)
         .select("id", F.col("offer.id").alias("known_id"))
         .distinct()
@@ -199,12 +217,17 @@ def _best_matches(
     )
 
 
-def cluster_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_error_messages(
+    spark: SparkSession, data_dir: str, max_skipped: int = 2, min_kept: int = 3
+) -> DataFrame:
     """Group the signatures into families with one cause, whichever tool, table or host they name.
 
     One row per signature gives its ``family``, named by the family's commonest wording. No two
     signatures are ever compared: a set of words is filed under the hash of each set that it can be
     shortened to, sets filed together are linked, and the connected ones form a family.
+
+    A wording is shortened by up to ``max_skipped`` neighbouring words, if ``min_kept`` words stay.
+    Skipping more, or keeping fewer, gives fewer and broader families.
     """
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
     work = work_folder(spark, "error-families")
@@ -232,12 +255,12 @@ def cluster_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     keys = F.when(F.col("skipped") == 0, F.array("word_set")).when(
-        F.size("hashes") - F.col("skipped") >= MIN_KEPT, shortened
+        F.size("hashes") - F.col("skipped") >= min_kept, shortened
     )
     filed = (
         signatures.select("word_set", "hashes")
         .distinct()
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.lit(MAX_SKIPPED))))
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.lit(max_skipped))))
         .select(F.col("word_set").alias("source"), F.explode(keys).alias("key"))
         .withColumn("salt", F.pmod(F.col("source"), F.lit(SALTS)))
     )

@@ -24,6 +24,9 @@ from runledger.sources.storage import work_folder
 MEMORY = 32
 SHORTCUTS = 6
 
+# The paths through a hub are dealt over this many tasks.
+SALTS = 64
+
 
 def with_tables(runs: DataFrame) -> DataFrame:
     """Add the arrays ``sources`` and ``targets``: each run's distinct, non-empty table names.
@@ -145,8 +148,7 @@ def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     reach = 1
     while not frontier.isEmpty():
         longer = (
-            frontier.select("source", F.col("target").alias("via"))
-            .join(known.withColumnRenamed("source", "via"), "via")
+            continued_paths(frontier, known)
             .where(is_different)
             .groupBy("source", "target")
             .agg((F.min("hops") + reach).alias("hops"))
@@ -160,6 +162,19 @@ def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.toDF("table_name", "downstream_table", "hops")
 
 
+def continued_paths(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
+    """Each first leg's ``source`` with the ``target`` and ``hops`` of each leg that continues it.
+
+    A hub's rows are few and only their product is large, which Spark's own handling of skew cannot
+    see. So the legs into a table are salted, and those out of it are copied to the salts in use.
+    """
+    salt = F.pmod(F.xxhash64("source"), F.lit(SALTS)).alias("salt")
+    arriving = first_legs.select("source", F.col("target").alias("via"), salt)
+    salts_in_use = arriving.select("via", "salt").distinct()
+    leaving = second_legs.withColumnRenamed("source", "via").join(salts_in_use, "via")
+    return arriving.join(leaving, ["via", "salt"]).select("source", "target", "hops")
+
+
 def lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's group, named after its first table.
 

@@ -232,10 +232,14 @@ def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .checkpoint()
     )
+    part = F.floor(F.col("line_number") / PART_LINES)
+    parts = kinds.select("id", part.alias("part")).distinct()
     steps = (
         followed.groupBy("id", F.coalesce("previous", F.lit(START_KIND)).alias("previous"), "kind")
         .agg(F.min("line_number").alias("line_number"))
-        .join(endings.select("id", "system"), "id")
+        .withColumn("part", part)
+        .join(parts.join(endings.select("id", "system"), "id"), ["id", "part"])
+        .drop("part")
         .unionByName(endings)
     )
     steps.write.parquet(f"{work}/steps")

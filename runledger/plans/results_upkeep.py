@@ -1,12 +1,15 @@
-"""Looking after the results table: compacting it, and showing what fills it and how promptly."""
+"""Looking after the results table: compacting and archiving it, and showing what fills it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions.text import WHITE_SPACE
 from runledger.operators.ordered import with_running_values
-from runledger.sources.storage import work_folder
+from runledger.sources.settings import MOMENT_FORMAT
+from runledger.sources.storage import rows_so_far, work_folder
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB per sketch.
 SKETCH_PRECISION = 14
@@ -50,6 +53,72 @@ def compact_results(
     )
 
 
+def archive_lines(
+    spark: SparkSession,
+    results_path: str,
+    audit_path: str,
+    archive_path: str,
+    next_results_path: str,
+    cutoff: str,
+) -> DataFrame:
+    """Move the sessions that ended before the cutoff, and are audited in full, to an archive.
+
+    The archive gets the rows that it lacks first. Then the results table's next version, without
+    them, goes to ``next_results_path``. So a stop at any point loses no row, and a second attempt
+    repeats none. Returns each session's ``outcome`` and its rows in the two stored tables.
+    """
+    before = F.to_timestamp_ntz(F.lit(str(datetime.strptime(cutoff, MOMENT_FORMAT))))
+    audit = rows_so_far(spark, audit_path, schemas.AUDIT)
+    part = F.floor(F.col("line_number") / PART_LINES)
+    lines = rows_so_far(spark, results_path, schemas.SCANNED_RESULTS).withColumn("part", part)
+    archived = rows_so_far(spark, archive_path, schemas.RESULTS).withColumn("part", part)
+
+    newest = F.col("newest_scan")
+    outcome = (
+        F.when(newest >= before, "recent")
+        .when(F.col("lastupdated").isNull(), "unaudited")
+        .when(newest > F.col("lastupdated"), "audit_behind")
+        .otherwise("archived")
+    )
+    parts = (
+        lines.groupBy("id", "part")
+        .agg(F.max("scan_timestamp").alias("newest_scan"))
+        .withColumn("newest_scan", F.max(newest).over(Window.partitionBy("id")))
+        .join(audit.select(F.col("logscan_id").alias("id"), "lastupdated"), "id", "left")
+        .select("id", "part", newest, outcome.alias("outcome"))
+    )
+    parts_path = work_folder(spark, "archive-plan")
+    parts.write.parquet(parts_path)
+    parts = spark.read.schema(parts.schema).parquet(parts_path)
+    moving, key = parts.where(F.col("outcome") == "archived"), ["id", "part"]
+
+    folders = {"scan_day": F.to_date("scan_timestamp"), "system": F.upper("system_type")}
+    moved = lines.join(moving, key, "left_semi").select(schemas.RESULTS.names)
+    missing = moved.exceptAll(archived.join(moving, key, "left_semi").select(moved.columns))
+    missing.write.parquet(archive_path, mode="append")
+    staying = lines.join(moving, key, "left_anti").drop("part").withColumns(folders)
+    staying.hint("rebalance", *folders).write.partitionBy(*folders).parquet(next_results_path)
+
+    report = parts.drop("part").distinct()
+    for name, path in {"live_rows": next_results_path, "archived_rows": archive_path}.items():
+        stored = spark.read.schema(schemas.RESULTS).parquet(path)
+        counts = stored.groupBy("id").agg(F.count("*").alias(name))
+        report = report.join(counts, "id", "left").fillna({name: 0})
+    return report.withColumnRenamed("id", "logscan_id")
+
+
+def archive_audited_lines(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2024-10-21 00:00:00",
+    output_path: str | None = None,
+) -> DataFrame:
+    """Split a dataset's results table into an ``archive`` and the ``results`` that stay live."""
+    output_path = output_path or work_folder(spark, "retention")
+    tables = f"{data_dir}/logscan_results.parquet", f"{data_dir}/audit_records.parquet"
+    return archive_lines(spark, *tables, f"{output_path}/archive", f"{output_path}/results", cutoff)
+
+
 def scan_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system and day, how long after a session's last logged time it was completely stored."""
     lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")

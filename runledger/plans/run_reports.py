@@ -292,34 +292,43 @@ def slow_runs(
     min_history: int = 5,
     page_size: int = 1_024,
 ) -> DataFrame:
-    """Successful runs that took over ``factor`` times the median of their task's last runs.
-
-    A task's runs are numbered and dealt into pages, so that a busy task takes many Spark tasks. The
-    last runs of each page are lent to the next one, as the history of its first runs.
-    """
+    """Successful runs that took over ``factor`` times the median of their task's last runs."""
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-    order = ["session_start_ts", "logscan_id"]
     start, end = F.col("session_start_ts"), F.col("session_end_ts")
 
     timed = (
         audit.where(F.col("task_name").isNotNull() & (end >= start))
         .where(F.col("run_status_code") != FAILED_CODE)
-        .select("task_name", *order, (end - start).cast("long").alias("run_seconds"))
+        .select("logscan_id", "task_name", start, (end - start).cast("long").alias("run_seconds"))
     )
-    numbered = with_running_values(timed, ["task_name"], order, sums={"number": F.lit(1)})
+    return (
+        _with_trailing_median(timed, "run_seconds", history, min_history, page_size)
+        .where(F.col("run_seconds") > factor * F.col("median"))
+        .withColumnRenamed("median", "baseline_seconds")
+    )
+
+
+def _with_trailing_median(
+    runs: DataFrame, measure: str, history: int, min_history: int, page_size: int = 1_024
+) -> DataFrame:
+    """Add the ``median`` of a measure over the task's last ``history`` runs, if there are enough.
+
+    A task's runs are numbered and dealt into pages, so that a busy task takes many Spark tasks. The
+    last runs of each page are lent to the next one, as the history of its first runs.
+    """
+    order = ["session_start_ts", "logscan_id"]
+    numbered = with_running_values(runs, ["task_name"], order, sums={"number": F.lit(1)})
 
     own_page = F.floor(F.col("number") / page_size)
     last_page = F.floor((F.col("number") + history) / page_size)
     before = Window.partitionBy("task_name", "page").orderBy("number").rowsBetween(-history, -1)
-    recent, count = F.col("recent"), F.size("recent")
+    recent, count = F.col("recent").cast("array<double>"), F.size("recent")
     median = (recent[((count - 1) / 2).cast("int")] + recent[(count / 2).cast("int")]) / 2
     return (
         numbered.withColumn("page", F.explode(F.sequence(own_page, last_page)))
-        .withColumn("recent", F.sort_array(F.collect_list("run_seconds").over(before)))
+        .withColumn("recent", F.sort_array(F.collect_list(measure).over(before)))
         .where(F.col("page") == own_page)
-        .withColumn("baseline_seconds", F.when(count >= min_history, median))
-        .where(F.col("run_seconds") > factor * F.col("baseline_seconds"))
-        .select("logscan_id", "task_name", "session_start_ts", "run_seconds", "baseline_seconds")
+        .select(*runs.columns, F.when(count >= min_history, median).alias("median"))
     )
 
 
@@ -389,35 +398,25 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shrunken_loads(
-    spark: SparkSession, data_dir: str, percent: int = 25, min_history: int = 5
+    spark: SparkSession, data_dir: str, percent: int = 25, history: int = 10, min_history: int = 5
 ) -> DataFrame:
     """Successful runs that wrote under ``percent`` of the rows that their task usually writes.
 
     An empty extract or a wrong filter raises no error, and its counts reconcile. ``usual_rows`` is
-    the mean over the task's earlier successful runs, so later runs never change a verdict.
+    the median of the task's last successful runs, so one huge backfill does not make the rest suspect.
     """
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-    order = ["session_start_ts", "logscan_id"]
-    written = F.col("rows_written").cast(WIDE_COUNT)
 
     successes = (
         audit.dropna(subset=["task_name", "session_start_ts"])
         .where(F.col("run_status_code") != FAILED_CODE)
-        .select("task_name", *order, F.col("target_success_rowcnt").alias("rows_written"))
-    )
-    history = with_running_values(
-        successes,
-        ["task_name"],
-        order,
-        sums={"earlier_runs": F.lit(1), "earlier_rows": written},
-        inclusive=False,
+        .withColumnRenamed("target_success_rowcnt", "rows_written")
+        .select("logscan_id", "task_name", "session_start_ts", "rows_written")
     )
-    earlier_runs, earlier_rows = F.col("earlier_runs"), F.col("earlier_rows")
     return (
-        history.where(earlier_runs >= min_history)
-        .where(written * earlier_runs * 100 < earlier_rows * percent)
-        .withColumn("usual_rows", earlier_rows.cast("double") / earlier_runs)
-        .select("logscan_id", "task_name", "session_start_ts", "rows_written", "usual_rows")
+        _with_trailing_median(successes, "rows_written", history, min_history)
+        .where(F.col("rows_written") * 100.0 < F.col("median") * percent)
+        .withColumnRenamed("median", "usual_rows")
     )
 
 

@@ -4,13 +4,14 @@ A system reads the files directly in its folder. Of a flat log it keeps the lowe
 one of its keywords hits, and of a CSV log every well-formed record, as a JSON object. Each kept
 line has its true number in the file and the time that it shows.
 
-The module has four parts: choosing files, reading flat and CSV text (whole, or in blocks for files
-too large for one value), the full scans, and the incremental scanner with its watermarks.
+The module has five parts: choosing files, reading flat and CSV text (whole, or in blocks for files
+too large for one value), the full scans, the incremental scanner, and ad hoc scans of named files.
 """
 
 import logging
 from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,9 +30,9 @@ from runledger.functions.text import (
     any_of,
 )
 from runledger.operators.ordered import with_running_values
-from runledger.sources.folders import BLOCK_BYTES, list_folders, read_files
-from runledger.sources.settings import MOMENT_FORMAT, System, current_watermarks, load_systems
-from runledger.sources.storage import path_exists, work_folder
+from runledger.sources.folders import BLOCK_BYTES, describe_files, list_folders, read_blocks
+from runledger.sources.settings import MOMENT_FORMAT, System, load_systems, parse_keyword
+from runledger.sources.storage import Table, path_exists, rows_so_far, scratch_folder, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ CSV_SYSTEMS = ("CDGC", "EXCEL")
 SEPARATOR = "===="
 
 KEPT_COLUMNS = ["system_type", "file_name", "line_number", "line_timestamp", "matching_line"]
+SESSION_COLUMNS = ["id", "modified_at", *KEPT_COLUMNS]
 FILE_KEY = ["system_type", "file_path"]
 BLOCK_KEY = ["system_type", "file_path", "block_no"]
 
@@ -58,7 +60,7 @@ CSV_CELL = rf'(?:"{IN_QUOTES}"?+)?+[^,\n]*+'
 CSV_RECORD = rf"(?!\z)({CSV_CELL}(?:,{CSV_CELL})*+)\n?"
 
 # A cell that is an ISO date or date-time; a zone after it is allowed but not matched.
-CELL_CLOCK = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+CELL_CLOCK = r"[0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?)?"
 CELL_ZONE = " ?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 CELL_TIME = rf"\A{DATE}(?:\z|[T ]{CELL_CLOCK}(?=(?:{CELL_ZONE})?\z))"
 
@@ -112,9 +114,9 @@ def flat_lines(logs: DataFrame) -> DataFrame:
     )
 
 
-def keyword_hit(systems: Sequence[System]) -> Column:
+def keyword_hit(systems: Sequence[System], line: Column) -> Column:
     """Whether a keyword of the row's ``system_type`` hits its lower-cased ``line``."""
-    line, system_type = F.col("line"), F.col("system_type")
+    system_type = F.col("system_type")
     per_system = [
         F.when(system_type == system.name, any_of(word.hits(line) for word in system.keywords))
         for system in systems
@@ -124,20 +126,19 @@ def keyword_hit(systems: Sequence[System]) -> Column:
 
 def scan_flat(logs: DataFrame, systems: Sequence[System]) -> DataFrame:
     """The lines of flat logs that one of their system's keywords hits. Nothing is shuffled."""
+    return _as_stored(flat_lines(logs).where(keyword_hit(systems, F.col("line"))))
+
+
+def _as_stored(kept: DataFrame) -> DataFrame:
+    """Add what the results table holds of each kept flat ``line``: its file, time and bare text."""
     shown_time = F.col("shown_time")
-    return (
-        flat_lines(logs)
-        .where(keyword_hit(systems))
-        .withColumn("shown_time", F.regexp_extract("line", f"{DATE} {MILLI_CLOCK}", 0))
-        .withColumns(
-            {
-                "file_name": F.col("file_path"),
-                "line_timestamp": F.when(
-                    shown_time >= FIRST_YEAR, shown_time.try_cast("timestamp_ntz")
-                ),
-                "matching_line": F.btrim("line", F.lit(WHITE_SPACE)),
-            }
-        )
+    timed = kept.withColumn("shown_time", F.regexp_extract("line", f"{DATE} {MILLI_CLOCK}", 0))
+    return timed.withColumns(
+        {
+            "file_name": F.col("file_path"),
+            "line_timestamp": F.when(shown_time >= FIRST_YEAR, shown_time.try_cast("timestamp_ntz")),
+            "matching_line": F.btrim("line", F.lit(WHITE_SPACE)),
+        }
     )
 
 
@@ -264,10 +265,12 @@ def _block_starts(blocks: DataFrame, blocks_per_slice: int) -> DataFrame:
         "readings", lambda records: F.element_at(records, -1).endswith("\n").cast("int")
     )
     counts = F.zip_with("readings", "end_states", lambda records, state: F.size(records) - state)
+    # A block without quotes need not be split: it keeps the state, and outside each line is a record.
+    plain_counts = F.array(F.regexp_count("block_text", F.lit(LINE)), F.lit(0))
     effects = (
-        blocks.withColumn("readings", readings)
-        .withColumn("end_states", end_states)
-        .select(*BLOCK_KEY, "end_states", counts.alias("counts"))
+        blocks.withColumn("readings", F.when(F.col("block_text").contains('"'), readings))
+        .withColumn("end_states", F.coalesce(end_states, F.lit(QUOTE_STATES)))
+        .select(*BLOCK_KEY, "end_states", F.coalesce(counts, plain_counts).alias("counts"))
     )
     effects_path = work_folder(spark, "block-effects")
     effects.write.parquet(effects_path)
@@ -352,13 +355,14 @@ def scan_records(records: DataFrame) -> DataFrame:
     as_json = F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))
 
     dated_cell = F.get(F.filter(cells, lambda cell: cell.rlike(rf"{UNICODE}\A\s*{DATE}")), 0)
+    # Spark's cast knows neither a comma before the fraction nor an hour without minutes.
+    written_time = F.regexp_extract(F.btrim(dated_cell, F.lit(WHITE_SPACE)), CELL_TIME, 0)
+    castable = F.regexp_replace(F.translate(written_time, ",", "."), r"\A.{13}\z", "$0:00")
     shown_time = F.col("shown_time")
     return (
         records.where(F.col("line_number") > 0)
         .where((F.size(cells) > 0) & (F.size(cells) == F.size(header)))
-        .withColumn(
-            "shown_time", F.regexp_extract(F.btrim(dated_cell, F.lit(WHITE_SPACE)), CELL_TIME, 0)
-        )
+        .withColumn("shown_time", castable)
         .withColumns(
             {
                 "file_name": F.col("file_path"),
@@ -467,34 +471,29 @@ def run_scan(
     results_path: str,
     *,
     log_root: str = ".",
-    registry_path: str | None = None,
+    file_times_path: str | None = None,
     start: str | None = None,
     end: str | None = None,
     use_patterns: bool = True,
-    errors: str = "replace",
-    block_bytes: int = BLOCK_BYTES,
+    **options,
 ) -> DataFrame:
     """Scan the new files in the folders that a JSON configuration names; return the run's journal.
 
-    Relative folders lie under ``log_root``. With a ``registry_path``, files whose base name was
-    scanned before are skipped. ``start`` and ``end`` keep only the lines of a period.
+    Relative folders lie under ``log_root``, and the results may be a ``Table``. ``start`` and
+    ``end`` store only the lines of a period and leave the files to be read in full by the next scan.
+    The other ``options`` are those of :func:`scan_new_files`.
     """
-    in_period = period_filter(start, end)
+    in_period = period_filter(start, end) if start or end else None
     config = spark.read.json(config_path, schemas.SCAN_CONFIG_FILE, multiLine=True, mode="FAILFAST")
-    watermarks = current_watermarks(spark, f"{state_path}/watermarks")
-    systems = load_systems(config, watermarks, use_patterns)
-    listing, missing = list_folders(spark, log_root, sorted({system.folder for system in systems}))
-    return scan_new_files(
-        listing,
-        systems,
-        state_path,
-        results_path,
-        registry_path=registry_path,
-        in_period=in_period,
-        missing_folders=missing,
-        errors=errors,
-        block_bytes=block_bytes,
-    )
+    systems = load_systems(config, f"{state_path}/watermarks", use_patterns)
+    folders = sorted({system.folder for system in systems})
+    listing, missing = list_folders(spark, log_root, folders, file_times_path)
+
+    options |= {"in_period": in_period, "missing_folders": missing}
+    journal = scan_new_files(listing, systems, state_path, results_path, **options)
+    if in_period is None:
+        store_watermarks(journal, systems, state_path)
+    return journal
 
 
 def scan_new_files(
@@ -505,15 +504,21 @@ def scan_new_files(
     *,
     registry_path: str | None = None,
     in_period: Column | None = None,
+    by_version: bool = False,
+    retry_unreadable: bool = False,
     missing_folders: Collection[str] = (),
     errors: str = "replace",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One scanner run over a folder listing, or over a table of logs that has their ``file_text``.
+    """Store the lines of the new files in a listing, or in a table that has their ``file_text``.
+
+    A file is new if it changed after its system's watermark or, ``by_version``, if the journal does
+    not know its path and time. ``retry_unreadable`` adds the files that no run could read so far.
+    With a ``registry_path``, files whose base name was scanned before are skipped.
 
-    The lines are stored first, then the registry and the journal, and the watermarks last. A file
-    version that the journal shows as stored is not read again, and of any other only the missing
-    lines are added. So a run that stopped at any point can simply be started again.
+    The lines are stored first, then the registry and the journal; :func:`store_watermarks` comes
+    last. A file version that the journal shows as stored is not read again, and of any other only
+    the missing lines are added. So a run that stopped at any point can simply be started again.
 
     Returns the run's journal entries: the ``outcome`` and ``stored_lines`` of each system and new
     file, and a ``notice`` for whatever was amiss.
@@ -524,8 +529,16 @@ def scan_new_files(
     is_scanned = F.col("outcome") == "scanned"
 
     # Decide from paths and times alone which files to read.
-    logs = logs_by_system(files, systems).where(F.col("modified_at") > F.col("since_ts"))
-    logs = logs.withColumn("id", session_id())
+    earlier_scans = rows_so_far(spark, journal_path, schemas.SCAN_JOURNAL).where(is_scanned)
+    logs = logs_by_system(files, systems).withColumn("id", session_id())
+    is_new, is_retried = F.col("modified_at") > F.col("since_ts"), F.lit(False)
+    if by_version or retry_unreadable:
+        never_read = F.bool_and(F.col("notice").eqNullSafe("unreadable_file")).alias("never_read")
+        logs = logs.join(earlier_scans.groupBy("id").agg(never_read), "id", "left")
+        is_new = F.col("never_read").isNull() if by_version else is_new
+        is_retried = F.col("never_read") & F.lit(retry_unreadable)
+    logs = logs.where(is_new | is_retried)
+
     oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
     is_recent = F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest)))
     plan = logs.select(
@@ -533,64 +546,41 @@ def scan_new_files(
         *FILE_KEY,
         "modified_at",
         F.substring_index("file_path", "/", -1).alias("base_name"),
+        is_retried.alias("is_retried"),
         F.lit("scanned").alias("outcome"),
     )
     if registry_path:
         plan = _registry_outcomes(plan, registry_path)
-    if has_run_before := path_exists(spark, journal_path):
-        finished = (
-            spark.read.schema(schemas.SCAN_JOURNAL)
-            .parquet(journal_path)
-            .where(is_recent & is_scanned & F.col("notice").isNull())
-            .select("id", F.lit(True).alias("finished"))
-        )
-        outcome = F.when(is_scanned & F.col("finished"), "already_stored")
-        plan = plan.join(finished, "id", "left").withColumn(
-            "outcome", outcome.otherwise(F.col("outcome"))
-        )
+    finished = earlier_scans.where(is_recent & F.col("notice").isNull())
+    outcome = F.when(F.col("is_retried"), "scanned").when(is_scanned & F.col("done"), "already_stored")
+    plan = plan.join(finished.select("id", F.lit(True).alias("done")), "id", "left")
+    plan = plan.withColumn("outcome", outcome.otherwise(F.col("outcome")))
     plan.write.parquet(f"{work}/plan")
     plan = spark.read.schema(plan.schema).parquet(f"{work}/plan")
-    if registry_path or has_run_before:
+    if registry_path or path_exists(spark, journal_path):
         # As a table of known size, a few skipped files are taken out without shuffling any text.
         plan.where(~is_scanned).select("id").write.parquet(f"{work}/skipped")
         skipped = spark.read.schema("id string").parquet(f"{work}/skipped")
         logs = logs.join(skipped, "id", "left_anti")
 
     # Read and scan them.
-    whole, blocks = logs, None
-    if "file_text" not in files.columns:
-        whole, blocks = read_files(logs, errors, block_bytes)
-    columns = ["id", "modified_at", *KEPT_COLUMNS]
-    flat = scan_flat(whole, systems).select(columns)
-    structured = scan_records(csv_records(whole.where(F.col("is_csv")))).select(columns)
-    lines = flat.unionByName(structured)
-    if blocks is not None:
-        flat = scan_flat_blocks(blocks, systems).select(columns)
-        structured = scan_records(csv_block_records(blocks.where(F.col("is_csv")))).select(columns)
-        lines = lines.unionByName(flat).unionByName(structured)
+    lines, unreadable = kept_lines(logs, systems, errors, block_bytes)
     if in_period is not None:
         lines = lines.where(in_period)
     lines = lines.withColumn("scan_timestamp", scanned_at)
-    append_missing_lines(lines, plan.where(is_scanned), oldest, results_path)
+    results = append_missing_lines(lines, plan.where(is_scanned), oldest, results_path)
 
-    if registry_path:
+    if registry_path and in_period is None:
         names = plan.where(is_scanned).select(F.col("base_name").alias("file_name"))
         names.write.parquet(registry_path, mode="append")
 
     # Note what became of each file, by what the results table now holds.
-    stored = (
-        spark.read.schema(schemas.SCANNED_RESULTS)
-        .parquet(results_path)
-        .where(is_recent)
-        .groupBy("id")
-        .agg(F.count_if(F.col("scan_timestamp") == scanned_at).alias("stored_lines"))
-    )
-    unreadable = whole.where(F.col("file_text").isNull()).select("id", F.lit(True).alias("broken"))
-    notice = F.when(F.col("broken"), "unreadable_file").when(
+    stored_now = F.count_if(F.col("scan_timestamp") == scanned_at).alias("stored_lines")
+    notice = F.when(F.col("unreadable"), "unreadable_file").when(
         is_scanned & F.col("stored_lines").isNull(), "no_match"
     )
     entries = (
-        plan.join(stored, "id", "left")
+        plan.join(results.groupBy("id").agg(stored_now), "id", "left")
         .join(unreadable, "id", "left")
         .withColumn("notice", notice)
         .withColumn("subject", F.when(F.col("notice").isNotNull(), F.col("file_path")))
@@ -598,17 +588,95 @@ def scan_new_files(
         .unionByName(_setup_notices(spark, systems, missing_folders), allowMissingColumns=True)
         .withColumn("scanned_at", scanned_at)
     )
+    if in_period is not None:
+        entries = entries.replace("scanned", "scanned_in_part", "outcome")
     entries.select(schemas.SCAN_JOURNAL.names).write.parquet(journal_path, mode="append")
 
-    # Skipped and unreadable files move the watermark too. It is cut to whole seconds.
-    advanced = plan.groupBy("system_type").agg(
-        F.substring_index(F.max("modified_at").cast("string"), ".", 1).alias("last_run"),
-        F.current_timestamp().alias("stored_at"),
+    journal = spark.read.schema(schemas.SCAN_JOURNAL).parquet(journal_path)
+    return journal.where(F.col("scanned_at") == scanned_at)
+
+
+def store_watermarks(journal: DataFrame, systems: Sequence[System], state_path: str) -> None:
+    """Advance each system to the newest file of a run, skipped and unreadable ones included.
+
+    The time is cut to whole seconds. A late or retried file never moves a watermark back.
+    """
+    is_newer = any_of(
+        (F.col("system_type") == system.name)
+        & (F.col("modified_at") > F.to_timestamp_ntz(F.lit(str(system.since))))
+        for system in systems
+    )
+    newest = F.substring_index(F.max("modified_at").cast("string"), ".", 1)
+    advanced = (
+        journal.where(is_newer)
+        .groupBy("system_type")
+        .agg(newest.alias("last_run"), F.current_timestamp().alias("stored_at"))
     )
     advanced.write.parquet(f"{state_path}/watermarks", mode="append")
 
-    journal = spark.read.schema(schemas.SCAN_JOURNAL).parquet(journal_path)
-    return journal.where(F.col("scanned_at") == scanned_at)
+
+def kept_lines(
+    logs: DataFrame,
+    systems: Sequence[System],
+    errors: str = "replace",
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """The lines to store of logs with a session ``id``, and the ids of the ``unreadable`` ones.
+
+    Logs without ``file_text`` are read from their files, and only once, since live logs grow and
+    rotate. A flat block is sifted by the task that reads it: only its kept lines and its number of
+    lines are written. CSV text is written as it is, as all its records are kept anyway.
+    """
+    spark = logs.sparkSession
+    is_csv, is_large = F.col("is_csv"), F.col("is_large")
+    if "file_text" in logs.columns:
+        flat = scan_flat(logs, systems).select(SESSION_COLUMNS)
+        structured = scan_records(csv_records(logs.where(is_csv))).select(SESSION_COLUMNS)
+        states = logs.select("id", F.col("file_text").isNull().alias("unreadable"))
+        return flat.unionByName(structured), states.where(F.col("unreadable"))
+
+    def numbered(line: Column, place: Column) -> Column:
+        is_kept = ~line.startswith(SEPARATOR) & keyword_hit(systems, line)
+        number = place.cast("long") + 1
+        return F.when(is_kept, F.struct(number.alias("line_number"), line.alias("line")))
+
+    blocks, any_large = read_blocks(logs, errors, block_bytes)
+    all_lines = F.when(~is_csv, F.regexp_extract_all(F.lower("block_text"), F.lit(LINE), 1))
+    session = ["id", "modified_at", *FILE_KEY]
+    sifted = blocks.withColumn("all_lines", all_lines).select(
+        *session,
+        "block_no",
+        "is_csv",
+        (F.col("size") > block_bytes).alias("is_large"),
+        F.col("block_text").isNull().alias("unreadable"),
+        F.size("all_lines").alias("lines"),
+        F.array_compact(F.transform("all_lines", numbered)).alias("kept"),
+        F.when(is_csv, F.col("block_text")).alias("block_text"),
+    )
+    sifted_path = work_folder(spark, "sifted-blocks")
+    sifted.write.parquet(sifted_path)
+    sifted = spark.read.schema(sifted.schema).parquet(sifted_path)
+    unreadable = sifted.where(F.col("unreadable")).select("id", "unreadable").distinct()
+
+    small = sifted.where(~is_large)
+    whole_csv = small.where(is_csv).select(*session, F.col("block_text").alias("file_text"))
+    parts = [_as_stored(small.select(*session, F.inline("kept"))), scan_records(csv_records(whole_csv))]
+    if any_large:
+        large = sifted.where(is_large).join(unreadable.checkpoint(), "id", "left_anti")
+        offsets = with_running_values(
+            large.where(~is_csv),
+            FILE_KEY,
+            ["block_no"],
+            sums={"lines_before": F.col("lines")},
+            inclusive=False,
+            slices=F.floor(F.col("block_no") / BLOCKS_PER_SLICE),
+        )
+        flat = offsets.select(*session, "lines_before", F.inline("kept")).withColumn(
+            "line_number", F.col("lines_before") + F.col("line_number")
+        )
+        csv_blocks = large.where(is_csv).select(*session, "block_no", "block_text")
+        parts += [_as_stored(flat), scan_records(csv_block_records(csv_blocks))]
+    return reduce(DataFrame.unionByName, [part.select(SESSION_COLUMNS) for part in parts]), unreadable
 
 
 def session_id() -> Column:
@@ -619,30 +687,38 @@ def session_id() -> Column:
 
 def append_missing_lines(
     lines: DataFrame, sessions: DataFrame, oldest: datetime, results_path: str
-) -> None:
-    """Add those freshly scanned lines that an interrupted attempt has not stored already.
+) -> DataFrame:
+    """Add those freshly scanned lines that are not stored already; return the table's recent rows.
 
     ``sessions`` has their ids, and ``oldest`` is the time of their oldest file, by which Parquet's
     statistics rule out nearly all of the table. What is left is usually nothing; as a written table
-    of known size it is then compared with the new lines without shuffling them.
+    of known size it is then compared with the new lines without shuffling them. A ``Table`` keeps
+    its own columns and layout, and can only be pruned if ``modified_at`` is among them.
     """
     spark = lines.sparkSession
-    if path_exists(spark, results_path):
-        stored = (
-            spark.read.schema(schemas.SCANNED_RESULTS)
-            .parquet(results_path)
-            .where(F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest))))
-            .join(sessions, "id", "left_semi")
-            .select("id", "line_number")
-        )
-        stored_path = work_folder(spark, "stored-lines")
-        stored.write.parquet(stored_path)
-        stored = spark.read.schema(stored.schema).parquet(stored_path)
-        lines = lines.join(stored, ["id", "line_number"], "left_anti")
 
-    folders = {"scan_day": F.to_date("scan_timestamp"), "system": F.upper("system_type")}
-    laid_out = lines.withColumns(folders).select(schemas.SCANNED_RESULTS.names)
-    laid_out.write.partitionBy("scan_day", "system").parquet(results_path, mode="append")
+    def recent_rows() -> DataFrame:
+        rows = rows_so_far(spark, results_path, schemas.SCANNED_RESULTS)
+        is_recent = F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest)))
+        return rows.where(is_recent) if "modified_at" in rows.columns else rows
+
+    before = recent_rows()
+    with scratch_folder(spark, "stored-lines") as stored_path:
+        if isinstance(results_path, Table) or path_exists(spark, results_path):
+            stored = before.join(sessions, "id", "left_semi").select("id", "line_number")
+            stored.write.parquet(stored_path)
+            stored = spark.read.schema(stored.schema).parquet(stored_path)
+            lines = lines.join(stored, ["id", "line_number"], "left_anti")
+
+        folders = {"scan_day": F.to_date("scan_timestamp"), "system": F.upper("system_type")}
+        writer = lines.withColumns(folders).select(before.columns).write.mode("append")
+        if not isinstance(results_path, Table):
+            writer.partitionBy(*folders).parquet(results_path)
+        elif spark.catalog.tableExists(results_path):
+            writer.insertInto(results_path)
+        else:
+            writer.partitionBy(*folders).saveAsTable(results_path)
+    return recent_rows()
 
 
 def _registry_outcomes(plan: DataFrame, registry_path: str) -> DataFrame:
@@ -700,10 +776,65 @@ def scan_skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     state.write.parquet(f"{work}/state/watermarks")
     registry.write.parquet(f"{work}/registry")
 
-    systems = load_systems(config, current_watermarks(spark, f"{work}/state/watermarks"))
+    systems = load_systems(config, f"{work}/state/watermarks")
     journal = scan_new_files(
         files, systems, f"{work}/state", f"{work}/results", registry_path=f"{work}/registry"
     )
+    store_watermarks(journal, systems, f"{work}/state")
     return journal.where(F.col("id").isNotNull()).select(
         *FILE_KEY, "base_name", "outcome", "stored_lines"
     )
+
+
+# Ad hoc scans
+
+
+def scan_files(
+    spark: SparkSession,
+    paths: str | Sequence[str] | DataFrame,
+    keywords: Sequence[str],
+    system_type: str,
+    results_path: str,
+    *,
+    log_root: str = ".",
+    use_patterns: bool = False,
+    start: str | None = None,
+    end: str | None = None,
+    errors: str = "replace",
+) -> DataFrame:
+    """Append the kept lines of the named files, whatever their endings, without any stored state.
+
+    Many paths can be given as a DataFrame of ``file_path``. Returns each path with its
+    ``stored_lines`` and a ``notice`` if it is missing, unreadable or without a match.
+    """
+    in_period = period_filter(start, end)
+    wanted = tuple(parse_keyword(spark, keyword.lower(), use_patterns) for keyword in keywords)
+    if not isinstance(paths, DataFrame):
+        names = pa.array([paths] if isinstance(paths, str) else paths, "string")
+        paths = spark.createDataFrame(pa.table({"file_path": names}))
+
+    is_csv = F.lower("file_path").endswith(".csv") | F.lit(system_type.upper() in CSV_SYSTEMS)
+    files = (
+        describe_files(paths, log_root)
+        .withColumns({"system_type": F.lit(system_type), "is_csv": is_csv})
+        .withColumn("id", session_id())
+    )
+    logs = files.where(F.col("size").isNotNull())
+    lines, unreadable = kept_lines(logs, [System(system_type, log_root, wanted)], errors)
+
+    scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
+    lines = lines.where(in_period).withColumn("scan_timestamp", scanned_at)
+    oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
+    results = append_missing_lines(lines, logs, oldest, results_path)
+
+    stored_now = F.count_if(F.col("scan_timestamp") == scanned_at).alias("stored_lines")
+    notice = (
+        F.when(F.col("size").isNull(), "missing_file")
+        .when(F.col("unreadable"), "unreadable_file")
+        .when(F.col("stored_lines").isNull(), "no_match")
+    )
+    return (
+        files.join(results.groupBy("id").agg(stored_now), "id", "left")
+        .join(unreadable, "id", "left")
+        .select("file_path", F.zeroifnull("stored_lines").alias("stored_lines"), notice.alias("notice"))
+    )

@@ -26,7 +26,7 @@ from runledger.plans.scan import (
     keyword_hit,
     logs_by_system,
 )
-from runledger.sources.settings import current_watermarks, load_systems
+from runledger.sources.settings import load_systems
 from runledger.sources.storage import work_folder
 
 # The ways tools write a line's time, in the order in which they are tried. Each pattern captures
@@ -51,7 +51,7 @@ def select_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a scan: which systems would read each file and how, or why it is passed over."""
     config = spark.read.schema(schemas.SCAN_CONFIG).parquet(f"{data_dir}/scan_config.parquet")
     files = spark.read.schema(schemas.LOG_FILES).parquet(f"{data_dir}/log_files.parquet")
-    systems = load_systems(config, current_watermarks(spark, f"{data_dir}/run_watermarks.parquet"))
+    systems = load_systems(config, f"{data_dir}/run_watermarks.parquet")
 
     verdict = (
         F.when(F.col("system_type").isNull(), "unconfigured")
@@ -74,7 +74,7 @@ def advance_scan_watermarks(
     files = spark.read.schema(schemas.LOG_FILES).parquet(f"{data_dir}/log_files.parquet")
     state_path = f"{data_dir}/run_watermarks.parquet"
     history = spark.read.schema(schemas.WATERMARK_HISTORY).parquet(state_path)
-    systems = load_systems(config, current_watermarks(spark, state_path))
+    systems = load_systems(config, state_path)
 
     before = history.groupBy("system_type").agg(
         F.max(F.struct("stored_at", "last_run"))["last_run"].alias("last_run")
@@ -101,7 +101,7 @@ def missed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     config = spark.read.schema(schemas.SCAN_CONFIG).parquet(f"{data_dir}/scan_config.parquet")
     files = spark.read.schema(schemas.LOG_FILES).parquet(f"{data_dir}/log_files.parquet")
     updates = spark.read.schema(schemas.LOG_FILES).parquet(f"{data_dir}/log_file_updates.parquet")
-    systems = load_systems(config, current_watermarks(spark, f"{data_dir}/run_watermarks.parquet"))
+    systems = load_systems(config, f"{data_dir}/run_watermarks.parquet")
 
     # The watermarks as a scan of the present files leaves them: at most one row per system.
     whole_seconds = F.substring_index(F.max("modified_at").cast("string"), ".", 1)
@@ -197,7 +197,7 @@ def files_without_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     systems = load_systems(config)
     logs = logs_by_system(files, systems)
 
-    with_keyword = flat_lines(logs).where(keyword_hit(systems)).select(FILE_KEY)
+    with_keyword = flat_lines(logs).where(keyword_hit(systems, F.col("line"))).select(FILE_KEY)
     with_record = (
         csv_records(logs.where(F.col("is_csv")))
         .where(F.col("line_number") > 0)
@@ -309,7 +309,7 @@ def keyword_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         flat_lines(logs_by_system(files, systems))
         .withColumn("evidence", F.explode(kinds))
-        .withColumn("lost", ~keyword_hit(systems))
+        .withColumn("lost", ~keyword_hit(systems, F.col("line")))
         .groupBy("system_type", "evidence")
         .agg(
             F.count("*").alias("lines"),

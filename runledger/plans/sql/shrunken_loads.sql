@@ -1,15 +1,9 @@
-WITH history AS (
-    SELECT logscan_id, task_name, session_start_ts, target_success_rowcnt AS rows_written,
-           count(*) OVER earlier AS earlier_runs,
-           sum(target_success_rowcnt) OVER earlier AS earlier_rows
-    FROM audit_records
-    WHERE task_name IS NOT NULL AND session_start_ts IS NOT NULL AND run_status_code <> 3
-    WINDOW earlier AS (
-        PARTITION BY task_name ORDER BY session_start_ts, logscan_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )
+SELECT logscan_id, task_name, session_start_ts, target_success_rowcnt AS rows_written,
+       quantile_cont(target_success_rowcnt::DOUBLE, 0.5) OVER recent AS usual_rows
+FROM audit_records
+WHERE task_name IS NOT NULL AND session_start_ts IS NOT NULL AND run_status_code <> 3
+WINDOW recent AS (
+    PARTITION BY task_name ORDER BY session_start_ts, logscan_id
+    ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING
 )
-SELECT logscan_id, task_name, session_start_ts, rows_written,
-       earlier_rows::DOUBLE / earlier_runs AS usual_rows
-FROM history
-WHERE earlier_runs >= 5 AND rows_written::HUGEINT * earlier_runs * 4 < earlier_rows
+QUALIFY count(*) OVER recent >= 5 AND rows_written::DOUBLE * 4 < usual_rows

@@ -1,10 +1,15 @@
-WITH followed AS (
+WITH runs AS (
+    SELECT * FROM audit_records
+    WHERE task_name IS NOT NULL AND session_start_ts IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY task_name, session_start_ts ORDER BY lastupdated DESC, logscan_id DESC
+    ) = 1
+), followed AS (
     SELECT logscan_id, warnings,
            lead(run_status_code = 3) OVER (
                PARTITION BY task_name ORDER BY session_start_ts, logscan_id
            ) AS fails_next
-    FROM audit_records
-    WHERE task_name IS NOT NULL AND session_start_ts IS NOT NULL
+    FROM runs
     QUALIFY run_status_code <> 3 AND fails_next IS NOT NULL
 ), warned AS (
     SELECT DISTINCT logscan_id, fails_next,

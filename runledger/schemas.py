@@ -136,3 +136,6 @@ AUDIT = StructType(
         StructField("lastupdated", TimestampNTZType()),
     ]
 )
+
+# The audit table of a loader with field rules. Records from before the rules read as null there.
+MAPPED_AUDIT = StructType([*AUDIT, StructField("mapped_fields", StringType())])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from runledger.sources.storage import work_folder
+from runledger.sources.storage import arrow_uri, work_folder
 
 BLOCK_BYTES = 1 << 20
 
@@ -32,17 +32,19 @@ _LISTING = "file_path string, modified_at timestamp_ntz, folder_uri string, size
 
 
 def list_folders(
-    spark: SparkSession, root: str, folders: Sequence[str]
+    spark: SparkSession, root: str, folders: Sequence[str], file_times_path: str | None = None
 ) -> tuple[DataFrame, list[str]]:
     """The files directly in the folders as of now, and the folders that do not exist.
 
     Relative folders lie under ``root``. File systems list a folder in one piece, so each folder's
     names pass through one task. The listing is stored, and stays the same if the folders change.
+
+    Logs that were copied to an object store have lost their times. A table of ``file_path`` and
+    ``modified_at`` at ``file_times_path`` overrides what the store says about the files in it.
     """
     uris = {}
     for folder in folders:
-        location = folder if "://" in folder else os.path.join(root, folder)
-        uri = quote(location, safe=":/@") if "://" in location else os.path.abspath(location)
+        uri = arrow_uri(folder if "://" in folder else os.path.join(root, folder))
         file_system, path = fs.FileSystem.from_uri(uri)
         if file_system.get_file_info(path).type == fs.FileType.Directory:
             uris[folder] = uri
@@ -62,23 +64,63 @@ def list_folders(
 
     present = {"folder": pa.array(uris.keys(), "string"), "uri": pa.array(uris.values(), "string")}
     listing = spark.createDataFrame(pa.table(present)).mapInArrow(list_files, _LISTING)
+    if file_times_path:
+        times = spark.read.parquet(file_times_path).select("file_path", "modified_at")
+        listing = (
+            listing.join(times.toDF("file_path", "true_time"), "file_path", "left")
+            .withColumn("modified_at", F.coalesce("true_time", "modified_at"))
+            .drop("true_time")
+        )
     listing_path = work_folder(spark, "listing")
     listing.write.parquet(listing_path)
     missing = [folder for folder in folders if folder not in uris]
     return spark.read.schema(_LISTING).parquet(listing_path), missing
 
 
-def read_files(
-    files: DataFrame, errors: str = "replace", block_bytes: int = BLOCK_BYTES
-) -> tuple[DataFrame, DataFrame | None]:
-    """Read listed files as UTF-8, and return the small ones whole and the large ones in blocks.
+def describe_files(paths: DataFrame, root: str) -> DataFrame:
+    """A stored listing of each distinct ``file_path``; a missing file has no time and no size."""
+    spark = paths.sparkSession
+    root_uri = arrow_uri(root)
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @cache
+        def open_folder(folder: str) -> tuple[str, fs.FileSystem, str]:
+            uri = os.path.join(root_uri, folder)
+            if "://" in folder:
+                uri = quote(folder, safe=":/@")
+            elif not uri.startswith("/"):
+                uri = f"{root_uri}/{quote(folder)}"
+            return uri, *fs.FileSystem.from_uri(uri)
 
-    The first result adds ``file_text``, which is null for a file that cannot be read. The second
-    adds ``block_no`` and ``block_text``, and is ``None`` if no file is larger than one block. With
-    ``errors="replace"`` a bad byte becomes U+FFFD; with ``"strict"`` it makes its file unreadable.
+        for batch in batches:
+            uris, files = [], []
+            for folder, name in map(os.path.split, batch["file_path"].to_pylist()):
+                uri, file_system, path = open_folder(folder)
+                found = file_system.get_file_info(f"{path}/{name}")
+                uris.append(uri)
+                files.append(found if found.is_file else None)
+            columns = {
+                "file_path": batch["file_path"],
+                "modified_at": pa.array([f and f.mtime_ns // 1000 for f in files], "timestamp[us]"),
+                "folder_uri": pa.array(uris, "string"),
+                "size": pa.array([f and f.size for f in files], "int64"),
+            }
+            yield pa.record_batch(columns)
+
+    listing_path = work_folder(spark, "listing")
+    named = paths.select("file_path").dropna().distinct()
+    named.mapInArrow(describe, _LISTING).write.parquet(listing_path)
+    return spark.read.schema(_LISTING).parquet(listing_path)
+
+
+def read_blocks(
+    files: DataFrame, errors: str = "replace", block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, bool]:
+    """Listed files as rows with ``block_no`` and ``block_text``, and whether any has several blocks.
 
-    Live logs grow and rotate, so the text is copied to a work table, up to the size that was
-    listed. Every later pass and every retried task then sees the same text.
+    Files are read as UTF-8, up to the size that was listed. With ``errors="replace"`` a bad byte
+    becomes U+FFFD. The text is null if the file is gone, forbidden or, with ``"strict"``, no UTF-8.
+    Any other error, such as a timeout, may pass: it fails the task, and Spark tries again.
     """
     spark = files.sparkSession
 
@@ -105,10 +147,10 @@ def read_files(
                     return ""
                 end = line_start(file, stop, row["size"])
                 return file.read_at(end - begin, begin).decode("utf-8", errors)
-        except (OSError, UnicodeDecodeError):
+        except (FileNotFoundError, PermissionError, UnicodeDecodeError):
             return None
 
-    def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_folder = cache(fs.FileSystem.from_uri)
         step = max(1, _BATCH_BYTES // block_bytes)
         for batch in batches:
@@ -124,18 +166,5 @@ def read_files(
     last_block = F.greatest(F.ceil(F.col("size") / block_bytes) - 1, F.lit(0))
     ranges = files.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
     schema = StructType([*ranges.schema, StructField("block_text", StringType())])
-    texts = ranges.repartition(tasks, "file_path", "block_no").mapInArrow(read_blocks, schema)
-    copy_path = work_folder(spark, "log-copy")
-    texts.write.parquet(copy_path)
-    copy = spark.read.schema(schema).parquet(copy_path)
-
-    is_large = F.col("size") > block_bytes
-    as_whole = [*files.columns, F.col("block_text").alias("file_text")]
-    whole = copy.where(~is_large).select(as_whole)
-    if (largest or 0) <= block_bytes:
-        return whole, None
-    broken = copy.where(is_large & F.col("block_text").isNull()).select(as_whole).distinct()
-    broken_path = work_folder(spark, "broken-files")
-    broken.write.parquet(broken_path)
-    broken = spark.read.schema(broken.schema).parquet(broken_path)
-    return whole.unionByName(broken), copy.where(is_large).join(broken, files.columns, "left_anti")
+    blocks = ranges.repartition(tasks, "file_path", "block_no").mapInArrow(read_ranges, schema)
+    return blocks, (largest or 0) > block_bytes

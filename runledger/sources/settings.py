@@ -1,10 +1,10 @@
 """The settings that steer the scanner and the loader: configured systems and their watermarks.
 
 Both are small and become constants of a job's plan, so that each keyword's pattern is compiled once
-and time filters reach the Parquet scan. A table beyond ``MAX_SETTINGS`` rows is refused, never cut.
+and time filters reach the Parquet scan. More than ``MAX_SETTINGS`` systems are refused, never cut.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -49,8 +49,16 @@ class System:
     malformed_watermark: str | None = None
 
 
+def parse_keyword(spark: SparkSession, text: str, use_patterns: bool) -> Keyword:
+    """A lower-case keyword, as a pattern too if those are wanted and it has special characters."""
+    if not use_patterns or _METACHARACTERS.isdisjoint(text):
+        return Keyword(text)
+    pattern = java_pattern(spark, text)
+    return Keyword(text, pattern, valid=pattern is not None)
+
+
 def load_systems(
-    config: DataFrame, watermarks: Mapping[str, str | None] | None = None, use_patterns: bool = True
+    config: DataFrame, watermarks_path: str | None = None, use_patterns: bool = True
 ) -> list[System]:
     """Validate the configuration and return its systems in order of their names.
 
@@ -65,23 +73,19 @@ def load_systems(
     if len(entries) > MAX_SETTINGS:
         raise ValueError(f"More than {MAX_SETTINGS} systems; split them over several jobs.")
 
-    systems = {}
+    systems, watermarks = {}, {}
+    if watermarks_path:
+        names = [name for name, _, _ in entries]
+        watermarks = current_watermarks(config.sparkSession, watermarks_path, names)
     for name, folder, texts in entries:
         if None in (name, folder, texts):
             raise ValueError(f"System {name!r} needs a name, a folder and a keyword list.")
         if name in systems:
             raise ValueError(f"System {name!r} is configured twice.")
 
-        keywords = []
-        for text in texts:
-            if use_patterns and not _METACHARACTERS.isdisjoint(text):
-                pattern = java_pattern(config.sparkSession, text)
-                keywords.append(Keyword(text, pattern, valid=pattern is not None))
-            else:
-                keywords.append(Keyword(text))
-
+        keywords = [parse_keyword(config.sparkSession, text, use_patterns) for text in texts]
         since, malformed = EPOCH, None
-        if last_run := (watermarks or {}).get(name):
+        if last_run := watermarks.get(name):
             try:
                 since = datetime.strptime(last_run, MOMENT_FORMAT)
             except ValueError:
@@ -90,20 +94,17 @@ def load_systems(
     return [systems[name] for name in sorted(systems)]
 
 
-def current_watermarks(spark: SparkSession, path: str) -> dict[str, str | None]:
-    """The text stored last for each entry of a watermark table; nothing before the first run.
+def current_watermarks(
+    spark: SparkSession, path: str, names: Sequence[str] | None = None
+) -> dict[str, str | None]:
+    """The text stored last for the named entries of a watermark table, or for all of them.
 
     Jobs only ever append the entries that they advance, so a failed write cannot harm the others.
     """
     if not path_exists(spark, path):
         return {}
-    entries = (
-        spark.read.schema(WATERMARK_HISTORY)
-        .parquet(path)
-        .groupBy("system_type")
-        .agg(F.max(F.struct("stored_at", "last_run"))["last_run"])
-        .take(MAX_SETTINGS + 1)
-    )
-    if len(entries) > MAX_SETTINGS:
-        raise ValueError(f"More than {MAX_SETTINGS} watermarks; split them over several jobs.")
-    return dict(entries)
+    history = spark.read.schema(WATERMARK_HISTORY).parquet(path)
+    if names is not None:
+        history = history.where(F.col("system_type").isin(*names))
+    latest = F.max(F.struct("stored_at", "last_run"))["last_run"]
+    return dict(history.groupBy("system_type").agg(latest).collect())

@@ -3,13 +3,20 @@
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class Table(str):
+    """The name of a catalog table, with or without a database, given in place of a table's path."""
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` use the folder that the cluster names, and return that folder.
 
@@ -34,6 +41,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed again after the block, so that a stream leaves no pile."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def rows_so_far(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """What earlier runs have stored at a path or in a ``Table``; no rows before the first run."""
+    if isinstance(location, Table):
+        if spark.catalog.tableExists(location):
+            # Another program may have appended since Spark cached the table's list of files.
+            spark.catalog.refreshTable(location)
+            return spark.table(location)
+    elif path_exists(spark, location):
+        return spark.read.schema(schema).parquet(location)
+    # The limit tells the optimizer that there is nothing, and joins with it vanish from the plan.
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at the path, on any file system that Spark can read."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,32 +1,33 @@
 """Keeping the results and audit tables current while their input is still arriving.
 
-Each job reads the Parquet files of a dataset's table as a stream, keeps its tables and checkpoint
+``watch_folders`` polls real log folders, as Spark's file sources never notice a changed file. Each
+other job reads the Parquet files of a dataset's table as a stream, keeps its tables and checkpoint
 under ``output_path``, and returns what it has stored. Called again with the same path, it resumes
 with the files that have come since. Input may come in any order, and no row is too late.
 
 Table names stand in braces, as globs, so that a table may be a single file as well as a folder.
 """
 
-from collections.abc import Mapping
+import time
+import uuid
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from runledger import schemas
 from runledger.plans.audit import PART_LINES, audit_records, condense, line_readings
+from runledger.plans.audit_loader import scan_and_audit
 from runledger.plans.scan import (
     KEPT_COLUMNS,
     append_missing_lines,
-    csv_records,
+    kept_lines,
     logs_by_system,
-    scan_flat,
-    scan_records,
     session_id,
 )
 from runledger.sources.settings import load_systems
-from runledger.sources.storage import path_exists, work_folder
+from runledger.sources.storage import rows_so_far, scratch_folder, work_folder
 from runledger.streaming.changelog import (
     ALL_FILES,
     READ_OPTIONS,
@@ -35,8 +36,38 @@ from runledger.streaming.changelog import (
     upsert_batch,
 )
 
-# A stored line, with the scan time of the copy that it replaces, if any.
-UNIQUE_LINES = StructType([*schemas.RESULTS, StructField("replaces", TimestampNTZType())])
+# The number of buckets of a table of unique lines. It must stay the same for the table's life.
+BUCKETS = 64
+
+ALERT_COLUMNS = ["logscan_id", "system_type", "file_name", "task_name", "error_message", "lastupdated"]
+
+
+def watch_folders(
+    spark: SparkSession,
+    config_path: str,
+    output_path: str,
+    interval_seconds: float | None = None,
+    **scan_options,
+) -> None:
+    """Scan and audit each new or changed file of the configured folders, and alert on failed runs.
+
+    Any version of a file that the journal does not know is new, however old its time. The tables
+    ``results``, ``audit`` and ``alerts`` lie under ``output_path``. Each step adds only what its
+    table lacks, so a stopped watch resumes without loss or repeat. Without an interval it looks once.
+    """
+    state, results, audit, alerts = (
+        f"{output_path}/{name}" for name in ("state", "results", "audit", "alerts")
+    )
+    while True:
+        scan_and_audit(spark, config_path, state, results, audit, by_version=True, **scan_options)
+
+        records = rows_so_far(spark, audit, schemas.AUDIT)
+        failed = records.where(F.col("run_status_code") == schemas.FAILED_CODE).select(ALERT_COLUMNS)
+        news = failed.join(rows_so_far(spark, alerts, failed.schema), "logscan_id", "left_anti")
+        news.write.parquet(alerts, mode="append")
+        if interval_seconds is None:
+            return
+        time.sleep(interval_seconds)
 
 
 def stream_scan_files(
@@ -65,24 +96,23 @@ def stream_scan_files(
 
     def scan_batch(batch: DataFrame, _batch_id: int) -> None:
         """Append the lines of unseen versions, and only then remember those versions."""
-        unseen = batch.groupBy(version).agg(F.min_by("file_text", "arrival").alias("file_text"))
-        if path_exists(spark, versions_path):
-            seen = spark.read.schema(schemas.LOG_FILES).parquet(versions_path)
-            unseen = unseen.join(seen, version, "left_anti")
-        unseen_path = work_folder(spark, "unseen-files")
-        unseen.write.parquet(unseen_path)
-        unseen = spark.read.schema(schemas.LOG_FILES).parquet(unseen_path)
-
-        logs = logs_by_system(unseen, systems).withColumn("id", session_id())
-        columns = ["id", "modified_at", *KEPT_COLUMNS]
-        flat = scan_flat(logs, systems).select(columns)
-        structured = scan_records(csv_records(logs.where(F.col("is_csv")))).select(columns)
-        lines = flat.unionByName(structured).withColumn(
-            "scan_timestamp", F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
+        unseen = (
+            logs_by_system(batch, systems)
+            .groupBy("system_type", "is_csv", *version)
+            .agg(F.min_by("file_text", "arrival").alias("file_text"))
+            .join(rows_so_far(spark, versions_path, schemas.LOG_FILES), version, "left_anti")
+            .withColumn("id", session_id())
         )
-        oldest = unseen.agg(F.min("modified_at")).first()[0] or datetime.max
-        append_missing_lines(lines, logs.select("id"), oldest, results_path)
-        unseen.select(version).write.parquet(versions_path, mode="append")
+        with scratch_folder(spark, "unseen-files") as unseen_path:
+            unseen.write.parquet(unseen_path)
+            logs = spark.read.schema(unseen.schema).parquet(unseen_path)
+
+            lines, _ = kept_lines(logs, systems)
+            scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
+            lines = lines.withColumn("scan_timestamp", scanned_at)
+            oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
+            append_missing_lines(lines, logs.select("id"), oldest, results_path)
+            logs.select(version).write.parquet(versions_path, mode="append")
 
     (
         files.unionByName(updates)
@@ -92,10 +122,7 @@ def stream_scan_files(
         .start()
         .awaitTermination()
     )
-    if path_exists(spark, results_path):
-        results = spark.read.schema(schemas.SCANNED_RESULTS).parquet(results_path)
-    else:
-        results = spark.createDataFrame([], schemas.SCANNED_RESULTS)
+    results = rows_so_far(spark, results_path, schemas.SCANNED_RESULTS)
     return results.select(*KEPT_COLUMNS, "modified_at")
 
 
@@ -104,43 +131,59 @@ def stream_dedup_lines(
     data_dir: str,
     output_path: str | None = None,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep one row per session and line number: the copy with the earliest scan time.
 
     Copies may come days apart, so the stored table serves as the state; a state store would have to
-    hold every line for ever. An earlier copy that comes late names the stored one that it
-    ``replaces``, so a single write both adds the one and withdraws the other.
+    hold every line for ever. It is bucketed by session and part, and a batch opens only its own
+    buckets. New lines are appended to their bucket's folder. If an earlier copy comes late, its
+    bucket is written anew to another folder, which takes over once it is complete.
     """
     reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
     lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
     output_path = output_path or work_folder(spark, "unique-lines")
     table_path = f"{output_path}/lines"
     key = ["id", "line_number"]
+    bucket = F.pmod(F.hash("id", F.floor(F.col("line_number") / PART_LINES)), F.lit(buckets))
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        row = F.struct(*schemas.RESULTS.names)
-        news = batch.groupBy(key).agg(F.min_by(row, "scan_timestamp").alias("first"))
-        if path_exists(spark, table_path):
-            # Only the stored lines in the parts of sessions that the batch touches are shuffled.
-            part = F.floor(F.col("line_number") / PART_LINES)
-            parts = batch.select("id", part.alias("part")).distinct()
-            parts_path = work_folder(spark, "touched-parts")
-            parts.write.parquet(parts_path)
-            parts = spark.read.schema(parts.schema).parquet(parts_path)
-            stored = (
-                spark.read.schema(UNIQUE_LINES)
-                .parquet(table_path)
-                .withColumn("part", part)
-                .join(parts, ["id", "part"], "left_semi")
-                .groupBy(key)
-                .agg(F.min("scan_timestamp").alias("replaces"))
-            )
-            news = news.join(stored, key, "left").where(
-                F.col("replaces").isNull() | (F.col("first.scan_timestamp") < F.col("replaces"))
+        touched = [number for (number,) in batch.select(bucket).distinct().collect()]
+        versions = _bucket_versions(spark, table_path)
+        stored = unique_lines(spark, table_path, touched)
+        replaces = F.col("replaces")
+        changes = (
+            batch.groupBy(key)
+            .agg(F.min_by(F.struct(*schemas.RESULTS.names), "scan_timestamp").alias("first"))
+            .join(stored.select(*key, F.col("scan_timestamp").alias("replaces")), key, "left")
+            .where(replaces.isNull() | (F.col("first.scan_timestamp") < replaces))
+            .select("first.*", replaces)
+        )
+        with scratch_folder(spark, "changed-lines") as changes_path:
+            changes.write.parquet(changes_path)
+            changes = spark.read.schema(changes.schema).parquet(changes_path)
+            replaced = dict(changes.groupBy(bucket).agg(F.count(replaces)).collect())
+            if not replaced:
+                return
+
+            rewritten = [number for number in replaced if replaced[number] or number not in versions]
+            version = uuid.uuid4().hex
+            versions |= dict.fromkeys(rewritten, version)
+            survivors = unique_lines(spark, table_path, rewritten).join(changes, key, "left_anti")
+            version_of = F.lit([versions.get(number, "") for number in range(buckets)])
+            (
+                survivors.unionByName(changes.drop("replaces"))
+                .withColumns({"bucket": bucket, "version": version_of[bucket]})
+                .hint("rebalance", "bucket")
+                .write.partitionBy("bucket", "version")
+                .parquet(f"{table_path}/buckets", mode="append")
             )
-        else:
-            news = news.withColumn("replaces", F.lit(None).cast("timestamp_ntz"))
-        news.select("first.*", "replaces").write.parquet(table_path, mode="append")
+        if rewritten:
+            spark.range(1, numPartitions=1).select(
+                F.explode(F.lit(rewritten)).alias("bucket"),
+                F.lit(version).alias("version"),
+                F.current_timestamp().alias("stored_at"),
+            ).write.parquet(f"{table_path}/versions", mode="append")
 
     (
         lines.writeStream.foreachBatch(store_batch)
@@ -149,22 +192,29 @@ def stream_dedup_lines(
         .start()
         .awaitTermination()
     )
-    return unique_lines(spark, table_path)
-
-
-def unique_lines(spark: SparkSession, table_path: str) -> DataFrame:
-    """The lines that :func:`stream_dedup_lines` has stored so far, free of repeats at any time."""
-    key = ["id", "line_number"]
-    if path_exists(spark, table_path):
-        stored = spark.read.schema(UNIQUE_LINES).parquet(table_path)
-    else:
-        stored = spark.createDataFrame([], UNIQUE_LINES)
-    withdrawn = stored.select(*key, F.col("replaces").alias("scan_timestamp"))
-    return stored.join(withdrawn, [*key, "scan_timestamp"], "left_anti").select(
+    return unique_lines(spark, table_path).select(
         *key, "file_name", "line_timestamp", "matching_line", "system_type", "scan_timestamp"
     )
 
 
+def unique_lines(
+    spark: SparkSession, table_path: str, buckets: Collection[int] | None = None
+) -> DataFrame:
+    """The table of :func:`stream_dedup_lines`, or some buckets: a plain read of their current folders."""
+    folders = [
+        f"{table_path}/buckets/bucket={number}/version={version}"
+        for number, version in _bucket_versions(spark, table_path).items()
+        if buckets is None or number in buckets
+    ]
+    return spark.read.schema(schemas.RESULTS).parquet(*folders)
+
+
+def _bucket_versions(spark: SparkSession, table_path: str) -> dict[int, str]:
+    columns = "bucket int, version string, stored_at timestamp"
+    history = rows_so_far(spark, f"{table_path}/versions", columns)
+    return dict(history.groupBy("bucket").agg(F.max_by("version", "stored_at")).collect())
+
+
 def stream_session_audit(
     spark: SparkSession,
     data_dir: str,
@@ -183,16 +233,19 @@ def stream_session_audit(
 
     def audit_batch(batch: DataFrame, batch_id: int) -> None:
         readings = upsert_batch(spark, condense(batch), batch_id, readings_path, ["id", "position"])
-        if batch_id > 0:
-            # Add the earlier readings of these sessions. Their ids are joined as a table of known
-            # size: broadcast while they are few, and otherwise Spark splits a huge session.
-            work = work_folder(spark, "touched-sessions")
-            readings.select("id").distinct().write.parquet(f"{work}/ids")
-            ids = spark.read.schema("id string").parquet(f"{work}/ids")
-            stored = spark.read.schema(readings.schema).parquet(readings_path)
-            stored.join(ids, "id", "left_semi").write.parquet(f"{work}/readings")
-            readings = spark.read.schema(readings.schema).parquet(f"{work}/readings")
-        upsert_batch(spark, audit_records(readings), batch_id, audit_path, ["logscan_id"])
+        with scratch_folder(spark, "touched-sessions") as work:
+            if batch_id > 0:
+                # Add the earlier readings of these sessions, joined by part and merged again.
+                stored = spark.read.schema(readings.schema).parquet(readings_path)
+                stored = stored.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+                sessions = readings.select("id").distinct()
+                parts = stored.select("id", "part").distinct().join(sessions, "id")
+                parts.write.parquet(f"{work}/parts")
+                parts = spark.read.schema(parts.schema).parquet(f"{work}/parts")
+                touched = stored.join(parts, ["id", "part"], "left_semi").select(readings.columns)
+                condense(touched).write.parquet(f"{work}/readings")
+                readings = spark.read.schema(readings.schema).parquet(f"{work}/readings")
+            upsert_batch(spark, audit_records(readings), batch_id, audit_path, ["logscan_id"])
 
     (
         line_readings(lines)

@@ -26,7 +26,7 @@ from runledger.plans.audit import (
     SUCCESS_MARKERS,
     is_error_line,
 )
-from runledger.sources.storage import path_exists, work_folder
+from runledger.sources.storage import path_exists, scratch_folder, work_folder
 from runledger.streaming.changelog import READ_OPTIONS, UNTIL_CAUGHT_UP, current_rows, upsert_batch
 
 # The longest pause within a burst of errors, and the silence after which a session is flagged.
@@ -297,32 +297,18 @@ def stream_task_board(
                 F.max("last_success").alias("last_success"),
             )
         )
-        tasks_path = work_folder(spark, "changed-tasks")
-        tasks.write.parquet(tasks_path)
-        tasks = spark.read.schema(tasks.schema).parquet(tasks_path)
-
-        successes = tasks.select("task_name", "last_success")
-        still_counts = F.col("last_success").isNull() | (F.col("run") > F.col("last_success"))
-        new_failures = (
-            batch.where(F.col("last_success").isNull())
-            .select("task_name", F.col("last_run").alias("run"))
-            .join(successes, "task_name")
-            .where(still_counts)
-            .drop("last_success")
-        )
-        upsert_batch(spark, new_failures, batch_id, failures_path, ["task_name", "run"])
-
-        failures = spark.read.schema(new_failures.schema).parquet(failures_path)
-        failures = failures.withColumn("salt", F.pmod(F.hash("run"), F.lit(SALTS)))
-        salted_successes = failures.select("task_name", "salt").distinct().join(successes, key)
-        counts = (
-            failures.join(salted_successes, ["task_name", "salt"])
-            .where(still_counts)
-            .groupBy("task_name")
-            .agg(F.count("*").alias("failures_since"))
-        )
-        changed = tasks.join(counts, "task_name", "left").fillna({"failures_since": 0})
-        upsert_batch(spark, changed, batch_id, board_path, key)
+        with scratch_folder(spark, "changed-tasks") as tasks_path:
+            tasks.write.parquet(tasks_path)
+            tasks = spark.read.schema(tasks.schema).parquet(tasks_path)
+
+            failed = batch.where(F.col("last_success").isNull())
+            news = _since_success(failed.select("task_name", F.col("last_run").alias("run")), tasks)
+            upsert_batch(spark, news, batch_id, failures_path, ["task_name", "run"])
+
+            failures = _since_success(spark.read.schema(news.schema).parquet(failures_path), tasks)
+            counts = failures.groupBy("task_name").agg(F.count("*").alias("failures_since"))
+            changed = tasks.join(counts, "task_name", "left").fillna({"failures_since": 0})
+            upsert_batch(spark, changed, batch_id, board_path, key)
 
     (
         runs.writeStream.foreachBatch(update_board)
@@ -340,3 +326,15 @@ def stream_task_board(
         F.col("last_success.start").alias("last_success_start"),
         "failures_since",
     )
+
+
+def _since_success(failures: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Those failures of the given tasks whose ``run`` comes after the task's ``last_success``."""
+    salted = failures.withColumn("salt", F.pmod(F.hash("run"), F.lit(SALTS)))
+    salts_in_use = salted.select("task_name", "salt").distinct()
+    successes = salts_in_use.join(tasks.select("task_name", "last_success"), "task_name")
+    return (
+        salted.join(successes, ["task_name", "salt"])
+        .where(F.col("last_success").isNull() | (F.col("run") > F.col("last_success")))
+        .select("task_name", "run")
+    )

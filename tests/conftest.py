@@ -54,16 +54,22 @@ def as_if_large(settings):
     )
 
 
+def provided_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The provided tables."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return provided_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """The provided tables at a size where a model's accuracy can be measured."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return provided_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

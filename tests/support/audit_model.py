@@ -202,7 +202,7 @@ def _first_lines(messages):
 
 def _typed(row):
     fields = {
-        name: value if isinstance(value, str) else json.dumps(value)
+        name: value if isinstance(value, str) else json.dumps(value, separators=",:")
         for name, value in json_object(row).items()
         if value is not None
     }

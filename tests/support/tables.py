@@ -22,6 +22,11 @@ TABLES = {
     "audit_records": schemas.AUDIT,
 }
 
+# The names and types of the columns that each job returns.
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
 
 class Dataset:
     """A dataset folder. Each table is an attribute that holds its rows."""
@@ -57,13 +62,21 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def columns_of(result) -> str:
+    """A DataFrame's column names and types, written as in ``RESULT_COLUMNS``."""
+    return ", ".join(" ".join(column) for column in result.dtypes)
+
+
 def rows_of(result) -> list[dict]:
     """The rows of a DataFrame; a list of rows is passed through."""
     return result if isinstance(result, list) else result.toArrow().to_pylist()
 
 
 def assert_same_rows(actual, expected, ignore=()):
-    """Compare as multisets on the columns of ``actual``; floats to twelve significant digits."""
+    """Compare as multisets on the columns of ``actual``; floats to twelve significant digits.
+
+    A job's column names and types are checked against ``result_columns.txt``.
+    """
     actual, expected = rows_of(actual), rows_of(expected)
     names = [name for row in (actual + expected)[:1] for name in row if name not in ignore]
 

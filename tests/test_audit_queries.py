@@ -165,6 +165,7 @@ def test_stale_fields(spark, dataset):
     stored = by_id(dataset.audit_records)
     expected = [
         {**fresh, "field": name, "stored_value": value, "fresh_value": fresh[name]}
+        | {"would_merge": fresh[name] not in (None, 0, "", "NA", "[]", "{}")}
         for fresh in model.audit_records(dataset.logscan_results)
         for name, value in stored.get(fresh["logscan_id"], {}).items()
         if fresh.get(name, value) != value

@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -16,8 +17,9 @@ from runledger.plans.audit_loader import (
     catch_up,
     load_batch,
 )
+from runledger.plans.results_upkeep import archive_lines
 from runledger.sources.settings import EPOCH, current_watermarks
-from tests.support.builders import START, stop_at_write, stored_line
+from tests.support.builders import START, run, stop_at_write, stored_line
 from tests.support.tables import Dataset, assert_same_rows, frame, rows_of
 
 NEXT_DAY = START + timedelta(days=1)
@@ -91,6 +93,34 @@ def test_record_covers_rows_from_before_the_watermark_and_never_changes(spark, p
     assert_same_rows(audit_merge_keep_filled(spark, switched.path), unchanged)
 
 
+def test_history_is_searched_only_once(spark, paths):
+    days = [START + timedelta(days=number) for number in range(12)]
+    add_lines(spark, paths, stored_line("long", 1, "fatal"))
+    add_lines(spark, paths, *(stored_line(f"old {day}", 1, "x", day) for day in days[1:10]))
+    set_watermarks(spark, paths, {AUDIT_ENTRY: days[9]})
+    add_lines(spark, paths, stored_line("a", 1, "x", days[10]))
+    catch_up(spark, *paths)
+
+    # Corrupted on purpose: a load that opened the days in between would fail.
+    for day in days[1:9]:
+        for file in Path(paths.results).glob(f"scan_day={day.date()}/*.parquet"):
+            file.write_bytes(b"not Parquet")
+    add_lines(spark, paths, stored_line("long", 2, "x", days[11]))
+    assert catch_up(spark, *paths, batch_size=1) == days[11]
+    assert statuses(spark, paths) == [("a", "Success"), ("long", "Failed")]
+
+
+def test_archiving_again_after_a_stop_repeats_no_row(spark, paths, tmp_path):
+    lines = [stored_line("a", 1, "x")] * 3 + [stored_line("b", 1, "x")]
+    add_lines(spark, paths, *lines)
+    frame(spark, [run("a")], schemas.AUDIT).write.parquet(paths.audit)
+    frame(spark, lines[:1], schemas.RESULTS).write.parquet(f"{tmp_path}/archive")
+
+    places = paths.results, paths.audit, f"{tmp_path}/archive", f"{tmp_path}/next"
+    report = archive_lines(spark, *places, str(NEXT_DAY))
+    assert sorted(report.collect()) == [("a", START, "archived", 0, 3), ("b", START, "unaudited", 1, 0)]
+
+
 def test_blank_batch_leaves_the_watermark(spark, paths):
     add_lines(spark, paths, stored_line("a", 1, None))
     assert load_batch(spark, *paths).collect() == [("a", "blank", str(EPOCH))]

@@ -137,9 +137,55 @@ def test_registered_names_are_never_read_again(spark, scanner, tmp_path):
 def test_period_keeps_its_own_and_untimed_lines(spark, scanner, tmp_path):
     times = ["2024-10-01 09:59:59.999", "2024-10-01 10:00:00.000", "some time"]
     write_log(tmp_path, "a/x.log", "".join(f"{time} error\n" for time in times))
-    scanner(start="2024-10-01 10:00:00")
+    scanner(start="2024-10-01 10:00:00", registry_path=f"{tmp_path}/registry")
     assert stored_places(spark, tmp_path) == [("a/x.log", 2), ("a/x.log", 3)]
 
+    scanner(registry_path=f"{tmp_path}/registry")
+    assert stored_places(spark, tmp_path) == [("a/x.log", number) for number in (1, 2, 3)]
+
+
+def test_passing_read_error_loses_no_line(spark, scanner, tmp_path):
+    write_log(tmp_path, "a/x.log", "error\n")
+    (tmp_path / "outage" / "x.log").mkdir(parents=True)
+    read = scan.read_blocks
+
+    def read_during_outage(files, *arguments):
+        return read(files.withColumn("folder_uri", F.lit(f"{tmp_path}/outage")), *arguments)
+
+    with mock.patch.object(scan, "read_blocks", read_during_outage):
+        with pytest.raises(Exception, match="OSError"):
+            scanner()
+    scanner()
+    assert stored_places(spark, tmp_path) == [("a/x.log", 1)]
+
+
+def test_unreadable_file_can_be_retried(spark, scanner, tmp_path):
+    # The stray byte is made up for the test.
+    write_log(tmp_path, "a/old.log", b"error \xff")
+    write_log(tmp_path, "a/new.log", "error", START + timedelta(hours=1))
+    assert ("A", "unreadable_file", "a/old.log") in notices(scanner(errors="strict"))
+
+    scanner(retry_unreadable=True)
+    assert stored_places(spark, tmp_path) == [("a/new.log", 1), ("a/old.log", 1)]
+    assert current_watermarks(spark, f"{tmp_path}/state/watermarks") == {"A": "2024-10-01 01:00:00"}
+
+
+def test_named_files_need_no_state(spark, tmp_path):
+    # The stray byte is made up for the test.
+    files = {"x.out": "fine\n[Warning] a", "b/y.CSV": "h\n1", "quiet": "warning", "bad": b"\xff"}
+    for path, content in files.items():
+        write_log(tmp_path, path, content)
+    what = [*files, "gone/z.log"], ["[WARNING]"], "ADHOC", f"{tmp_path}/results"
+    report = scan.scan_files(spark, *what, log_root=str(tmp_path), errors="strict")
+    assert sorted(report.collect()) == [
+        ("b/y.CSV", 1, None),
+        ("bad", 0, "unreadable_file"),
+        ("gone/z.log", 0, "missing_file"),
+        ("quiet", 0, "no_match"),
+        ("x.out", 1, None),
+    ]
+    assert stored_places(spark, tmp_path) == [("b/y.CSV", 1), ("x.out", 2)]
+
 
 def test_bad_bytes_and_substring_mode(spark, tmp_path):
     # The stray byte is made up for the test.

@@ -21,11 +21,11 @@ def test_work_needs_shared_storage_on_a_cluster():
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir = lambda: folders[-1]
     cluster.sparkContext.setCheckpointDir = lambda folder: folders.append(f"{folder}application")
-    cluster.conf.get.return_value = None
+    cluster.conf = {"spark.sql.warehouse.dir": "file:/local/warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster, "x")
 
-    cluster.conf.get.return_value = "hdfs:///shared/"
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     first, second = work_folder(cluster, "x"), work_folder(cluster, "x")
     assert first != second and first.startswith("hdfs:///shared/application/x-")
     assert folders == [None, "hdfs:///shared/application"]

@@ -3,7 +3,7 @@
 import pytest
 
 from runledger.catalog import QUERIES, statement_of
-from tests.support.tables import assert_same_rows
+from tests.support.tables import RESULT_COLUMNS, assert_same_rows, columns_of
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
@@ -13,4 +13,5 @@ def test_query_agrees_with_its_statement(spark, dataset, name):
     result = QUERIES[name](spark, dataset.path)
     expected = dataset.sql(statement_of(QUERIES[name]))
     assert result.columns == list(expected[0])
+    assert columns_of(result) == RESULT_COLUMNS[name]
     assert_same_rows(result, expected)

@@ -3,7 +3,9 @@
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from runledger.sources.storage import ensure_checkpoint_dir
 from runledger.streaming import ingest, monitors
 from runledger.streaming.changelog import current_rows, upsert_batch
 from tests.support import audit_model, scan_model
@@ -82,10 +85,30 @@ def test_file_versions_are_scanned_once(deliver, replay, awkward_data):
 
 
 @pytest.mark.parametrize("crash", [None, stop_at_write("output/lines")])
-def test_earliest_copy_of_each_line_stays(replay, awkward_data, crash):
+def test_earliest_copy_of_each_line_stays(spark, replay, awkward_data, crash):
     lines = awkward_data.logscan_results
     expected = [copies[0] for copies in grouped(in_order(lines), "id", "line_number").values()]
-    assert_same_rows(replay(ingest.stream_dedup_lines, halves(lines), crash), expected)
+    result = replay(ingest.stream_dedup_lines, halves(lines), crash)
+    assert_same_rows(result, expected)
+    assert_same_rows(spark.read.parquet(*result.inputFiles()), expected)
+
+
+def test_stored_files_hold_no_repeat_and_batches_leave_no_work(spark, tmp_path, deliver):
+    def stored_after(*lines):
+        deliver("logscan_results", list(lines))
+        result = ingest.stream_dedup_lines(spark, f"{tmp_path}/data", f"{tmp_path}/output")
+        return result.inputFiles()
+
+    work = Path(urlparse(ensure_checkpoint_dir(spark)).path)
+    work_before = set(work.iterdir())
+    (unrelated,) = stored_after(stored_line("b", 1, "x"))
+    # Corrupted on purpose: a batch that opened this other bucket would fail.
+    Path(urlparse(unrelated).path).write_bytes(b"not Parquet")
+
+    stored_after(stored_line("a", 1, "x", START + timedelta(days=2)), stored_line("a", 2, "y"))
+    files = set(stored_after(stored_line("a", 1, "x"))) - {unrelated}
+    assert_same_rows(spark.read.parquet(*files), [stored_line("a", 1, "x"), stored_line("a", 2, "y")])
+    assert set(work.iterdir()) == work_before
 
 
 def test_streamed_audit_equals_the_batch_audit(replay, awkward_data):
