@@ -21,7 +21,7 @@ MIN_MARGIN = 0.02
 
 # Texts are compressed in pieces, or a long one would soon learn more from itself than from the model.
 PIECE_BYTES = 2048
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 5
 
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _ONLY_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
