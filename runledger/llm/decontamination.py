@@ -1,9 +1,9 @@
 """Benchmark decontamination: find the documents that contain passages of test items.
 
 This is a prefix-filtered set join (Chaudhuri et al., 2006; Xiao et al., 2008) between the windows
-of the items and all stretches of as many words in the documents. A window is a set of shingles, each
-at its offset. A stretch that holds enough of them must hold one of the window's rarest few, its
-prefix, so only those are joined. Stretches are then verified on the words themselves.
+of the items and all stretches of as many words in the documents. A window is a set of shingles,
+each at its offset. A stretch that holds enough of them must hold one of the window's rarest few,
+its prefix, so only those are joined. Stretches are then verified on the words themselves.
 
 The corpus is read twice and never shuffled: only the places where a prefix shingle occurs are.
 """
@@ -43,9 +43,9 @@ def find_contamination(
 
     Gives ``doc_id``, its join ``key``, ``n_words``, ``n_hit`` (words inside any occurrence), the
     sorted ``item_ids`` that occur and ``contaminated``. Null and empty texts have no words, in both
-    tables. Each document row gives one row, also where ids are null or repeated. Repeated items count
-    once, and an item without an id contaminates but is not listed. Other columns are ignored. No
-    documents give no rows, and no items leave every document clean.
+    tables. Each document row gives one row, also where ids are null or repeated. Repeated items
+    count once, and an item without an id contaminates but is not listed. Other columns are ignored.
+    No documents give no rows, and no items leave every document clean.
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("A window needs a word, and containment must lie above 0 and up to 1.")
@@ -208,7 +208,8 @@ def _screened(words: Words, size: int, screen: np.ndarray) -> tuple[np.ndarray,
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how many words repeat benchmark items, and a digest of those items' ids."""
+    """For every document, how many words repeat benchmark items, and a digest of those
+    items' ids."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     listed_ids = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")

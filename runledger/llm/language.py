@@ -19,7 +19,8 @@ EXCERPT_CHARS = 400
 MAX_LANGUAGES = 256
 MIN_MARGIN = 0.02
 
-# Texts are compressed in pieces, or a long one would soon learn more from itself than from the model.
+# Texts are compressed in pieces, or a long one would soon learn more from itself than from
+# the model.
 PIECE_BYTES = 2048
 COMPRESSION_LEVEL = 5
 
@@ -88,7 +89,8 @@ def predict_language(
     The language is the one that compresses the text smallest; a tie goes to the dictionary listed
     first. The score is its margin: the share of bytes saved against the runner-up, or against no
     dictionary if there is only one. A margin under ``min_margin`` is rejected. A text that is null
-    or has no letter, and any text if there are no dictionaries, is ``und``, scores 0 and is rejected.
+    or has no letter, and any text if there are no dictionaries, is ``und``, scores 0 and is
+    rejected.
     """
     languages = list(dictionaries)
 

@@ -293,8 +293,8 @@ def replace_personal_data(documents: DataFrame, secret: bytes | None = None) ->
     without having them. The work tables hold the real values: protect them like the input.
 
     Each row gives one row and keeps its other columns, whatever their names, except an earlier
-    ``replaced``. Texts without a mention, null and empty ones too, are neither changed nor shuffled.
-    Ids are not used, so they may be null or repeated. An empty table gives an empty one.
+    ``replaced``. Texts without a mention, null and empty ones too, are neither changed nor
+    shuffled. Ids are not used, so they may be null or repeated. An empty table gives an empty one.
     """
     spark = documents.sparkSession
     work = work_folder(spark, "personal-data")

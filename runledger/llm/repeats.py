@@ -1,7 +1,8 @@
 """Substring deduplication by seed and extend: keep only the first of each repeated passage.
 
-1. Anchors. Winnowing (Schleimer et al., 2003) picks the shingle of least hash in every window. Equal
-   windows pick the same one, and neighbours mostly agree, so about one word in seven is an anchor.
+1. Anchors. Winnowing (Schleimer et al., 2003) picks the shingle of least hash in every window.
+   Equal windows pick the same one, and neighbours mostly agree, so about one word in seven is an
+   anchor.
 2. Seeds. Each anchor is joined to its earliest occurrence only, so m occurrences cost m - 1 seeds.
    A document's consecutive seeds that line up with one source are chained.
 3. Extension. Each chain is compared with its source word by word, in both directions as far as its
@@ -41,7 +42,8 @@ _SPANS = "array<struct<start: int, stop: int>>"
 def find_repeats(
     documents: DataFrame, min_words: int = MIN_REPEAT_WORDS, anchor_words: int = ANCHOR_WORDS
 ) -> DataFrame:
-    """The maximal stretches of a document (``key``) that repeat earlier text, as ``start``, ``stop``.
+    """The maximal stretches of a document (``key``) that repeat earlier text, as ``start``,
+    ``stop``.
 
     A word belongs to one if it lies in a window of ``min_words`` words that also starts earlier: in
     a document of smaller ``doc_id``, or further up in the same one. Words end at ASCII white space,
@@ -215,7 +217,8 @@ def _extend(
 def remove_repeats(
     documents: DataFrame, min_words: int = MIN_REPEAT_WORDS, anchor_words: int = ANCHOR_WORDS
 ) -> DataFrame:
-    """Cut the stretches of ``find_repeats`` out of the documents, leaving the rest as it is laid out.
+    """Cut the stretches of ``find_repeats`` out of the documents, leaving the rest as it is laid
+    out.
 
     Gives ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` and the remaining ``text``.
     A null text has no words and stays null. Each row gives one row. Rows with the same id and text

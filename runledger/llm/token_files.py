@@ -1,7 +1,7 @@
 """Token ids as binary files of patched frame-of-reference blocks (Zukowski et al., 2006).
 
-A dataset is a folder of token files and a Parquet ``manifest`` that lists them in order. All numbers
-are little-endian. A file holds, one after the other:
+A dataset is a folder of token files and a Parquet ``manifest`` that lists them in order. All
+numbers are little-endian. A file holds, one after the other:
 
     blocks     256 ids each. A block has its minimum (u32), a bit width (u8) and its number of
                exceptions (u8). Then come the exceptions, each a position (u8) and the bits of its
@@ -225,7 +225,8 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` among all ids, and ``packed_ids`` (32 bits each)."""
+    """Each stored document's ``doc_id``, ``start`` among all ids, and ``packed_ids`` (32
+    bits each)."""
     folder_uri = arrow_uri(path)
     manifest = spark.read.parquet(f"{path}/manifest")
 

@@ -102,7 +102,8 @@ class Vocabulary:
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """Read a WordPiece list (``.txt``, with ``##`` before later pieces) or a byte-level ``.json``."""
+    """Read a WordPiece list (``.txt``, with ``##`` before later pieces) or a byte-level
+    ``.json``."""
     if path.endswith(".txt"):
         pieces = Path(path).read_bytes().split()
         later = {piece for piece in pieces if piece.startswith(b"##") and len(piece) > 2}
@@ -391,7 +392,8 @@ def encode_documents(
 def _most_used(word_table: DataFrame, limit: int) -> pa.Table:
     """Up to ``limit`` short, repeated words with their ids, the most used first.
 
-    The cut is found on a histogram of eight classes per doubling of use, which spares a global sort.
+    The cut is found on a histogram of eight classes per doubling of use, which spares a global
+    sort.
     """
     short = F.octet_length("word") <= FREQUENT_WORD_BYTES
     candidates = word_table.where(short & (F.col("uses") > 1))

@@ -27,7 +27,9 @@ def test_held_out_accuracy(spark):
 
 
 def test_narrow_margins_and_texts_without_letters_are_rejected(spark):
-    examples = [("en", ENGLISH), ("de", GERMAN), (None, "sans étiquette"), ("fr", None), ("es", "1")]
+    examples = [
+        ("en", ENGLISH), ("de", GERMAN), (None, "sans étiquette"), ("fr", None), ("es", "1")
+    ]
     dictionaries = language.train_dictionaries(labelled(spark, examples))
     assert list(dictionaries) == ["de", "en"]
 
@@ -44,7 +46,9 @@ def test_the_sample_is_bounded_and_copies_count_once(spark):
     rows = [("en", f"text {'x' * n}") for n in range(300)]
     model = language.train_dictionaries(labelled(spark, rows), 10, 20)
     assert len(model["en"]) <= 10 * 21 + 1
-    assert model == language.train_dictionaries(labelled(spark, rows[::-1] + rows[:1] * 900), 10, 20)
+    assert model == language.train_dictionaries(
+        labelled(spark, rows[::-1] + rows[:1] * 900), 10, 20
+    )
     with pytest.raises(ValueError, match="more than 1 languages"):
         language.train_dictionaries(labelled(spark, [*rows, ("de", "ja")]), max_languages=1)
 

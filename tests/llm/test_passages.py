@@ -57,7 +57,9 @@ def test_contamination_equals_a_scan(spark, as_if_large, containment):
 
 
 def test_no_items_or_no_documents(spark):
-    found = decontamination.find_contamination(documents_of(spark, [(1, "a b")]), items_of(spark, []))
+    found = decontamination.find_contamination(
+        documents_of(spark, [(1, "a b")]), items_of(spark, [])
+    )
     assert bag(found.drop("key")) == Counter([(1, 2, 0, (), False)])
     found = decontamination.find_contamination(documents_of(spark, []), items_of(spark, [(1, "a")]))
     assert found.collect() == []
@@ -105,7 +107,9 @@ def test_the_layout_of_the_rest_stays(spark):
 
 def test_repeats_of_the_sample(spark):
     scanned = words_kept_by_scanning(sample_rows("documents", "doc_id", "text"), 20)
-    expected = [(n, words, words - len(kept), sha256(b" ".join(kept))) for n, words, kept in scanned]
+    expected = [
+        (n, words, words - len(kept), sha256(b" ".join(kept))) for n, words, kept in scanned
+    ]
     assert bag(repeats.repeated_passages(spark, sample_folder())) == Counter(expected)
 
 

@@ -1,4 +1,5 @@
-"""The corpus pipeline, stage by stage, on the sample plus made-up rows that each stage must catch."""
+"""The corpus pipeline, stage by stage, on the sample plus made-up rows that each stage must
+catch."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,13 +16,17 @@ from tests.llm.support import (
     table_of,
 )
 
-COLUMNS = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+COLUMNS = {
+    "doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"
+}
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
     sample = sample_rows("documents", *COLUMNS, size="sf0.001")
     items = sample_rows("benchmark", "item_id", "text", size="sf0.001")
-    english = [word for row in sample if row[2] == "en" for word in row[1].split() if word.isalpha()]
+    english = [
+        word for row in sample if row[2] == "en" for word in row[1].split() if word.isalpha()
+    ]
     fresh = [" ".join(english[start::97]) for start in range(4)]
     planted = [
         (1000, fresh[0]),
@@ -66,6 +71,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pq.write_table(pa.schema(COLUMNS).empty_table(), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": ["a question"]}), tmp_path / "benchmark.parquet")
+    pq.write_table(
+        pa.table({"item_id": [1], "text": ["a question"]}), tmp_path / "benchmark.parquet"
+    )
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.collect()) == (["doc_id", "n_tokens", "ids"], [])

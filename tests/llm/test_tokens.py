@@ -170,11 +170,15 @@ def test_token_files_hold_odd_rows_in_order(spark, as_if_large, tmp_path):
     token_files.write_token_files(documents_of(spark, rows), f"file://{folder}", PATH)
     (folder / "tokens-000000-left-by-a-lost-task.bin").write_bytes(b"half a file")
 
-    stored = sorted(token_files.read_token_files(spark, str(folder)).collect(), key=lambda r: r.start)
+    stored = sorted(
+        token_files.read_token_files(spark, str(folder)).collect(), key=lambda r: r.start
+    )
     expected = [(doc_id, packed([*ids_of(text), 2])) for doc_id, text in rows]
     assert Counter((row.doc_id, row.packed_ids) for row in stored) == Counter(expected)
     assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n), None, None]
-    assert [row.start for row in stored] == [0, *accumulate(len(r.packed_ids) // 4 for r in stored)][:-1]
+    assert [row.start for row in stored] == [
+        0, *accumulate(len(r.packed_ids) // 4 for r in stored)
+    ][:-1]
 
     first_file = spark.read.parquet(f"{folder}/manifest").sort("number").first().file_name
     with pa.OSFile(str(folder / first_file)) as file:
