@@ -1,4 +1,4 @@
-"""From raw documents to token ids: filter by language, deduplicate, decontaminate, pseudonymise, encode.
+"""From documents to token ids: filter by language, deduplicate, decontaminate, mask, encode.
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the shared
 checkpoint folder, so a lost executor never sends the job back to an earlier stage. All stages but
@@ -44,7 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item, or all of a short one.
+    """Drop the documents that share ten words in a row with a benchmark item, or all of a short
+    one.
 
     Null and empty texts stay, and rows with null or repeated ids are judged by their own text.
     """
@@ -80,7 +81,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet``, with ``benchmark.parquet`` from the same folder."""
+    """Apply all stages to ``documents.parquet``, with ``benchmark.parquet`` from the same
+    folder."""
     work = work_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
