@@ -62,7 +62,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             if options.command == "scan":
                 journal = run_scan(spark, *paths, **scan_options)
             else:
-                journal = scan_and_audit(spark, *paths, options.audit, options.rules, **scan_options)
+                journal = scan_and_audit(
+                    spark, *paths, options.audit, options.rules, **scan_options
+                )
             _print_counts(journal, "outcome")
             _print_counts(journal, "notice")
             print(f"stored lines: {journal.agg(F.sum('stored_lines')).first()[0] or 0}")
@@ -70,7 +72,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         case "audit":
             paths = [options.results, options.audit, options.state]
             if options.one_batch:
-                outcomes = load_batch(spark, *paths, options.batch_size or BATCH_SIZE, options.rules)
+                outcomes = load_batch(
+                    spark, *paths, options.batch_size or BATCH_SIZE, options.rules
+                )
                 _print_counts(outcomes, "outcome")
             else:
                 print(f"audited up to {catch_up(spark, *paths, options.batch_size, options.rules)}")

@@ -5,7 +5,8 @@ inserted if its id is absent, and the watermark is stored after the records that
 load that stopped at any point can simply be started again.
 
 A pending session may have begun long before the watermark. The loader keeps an index of the days on
-which each session has rows, so it opens only those days and never searches the table's history twice.
+which each session has rows, so it opens only those days and never searches the table's history
+twice.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -112,7 +113,9 @@ def catch_up(
         return _advance_watermark(spark, state_path, watermark, newest or watermark)
 
     order = ["newest_scan", "id"]
-    places = with_running_values(backlog.select(order).distinct(), [], order, sums={"place": F.lit(1)})
+    places = with_running_values(
+        backlog.select(order).distinct(), [], order, sums={"place": F.lit(1)}
+    )
     queue = backlog.join(places, order)
     queue_path = work_folder(spark, "audit-queue")
     queue.sort("place").write.parquet(queue_path)
@@ -434,12 +437,13 @@ def backfill_keywords(
     file_times_path: str | None = None,
     errors: str = "replace",
 ) -> DataFrame:
-    """After keywords were added, store the flat lines that were dropped, and audit their sessions anew.
+    """After keywords were added, store the flat lines that were dropped, and audit their sessions
+    anew.
 
-    All flat files are read again, and no watermark is read or moved. The audit table's next version,
-    with those sessions' records replaced, goes to ``next_audit_path``. Returns the new records with
-    their ``added_lines`` and ``old_status``. A record that is older than its session's newest line
-    is renewed too, which completes a backfill that stopped between its two writes.
+    All flat files are read again, and no watermark is read or moved. The audit table's next
+    version, with those sessions' records replaced, goes to ``next_audit_path``. Returns the new
+    records with their ``added_lines`` and ``old_status``. A record that is older than its session's
+    newest line is renewed too, which completes a backfill that stopped between its two writes.
     """
     config = spark.read.json(config_path, schemas.SCAN_CONFIG_FILE, multiLine=True, mode="FAILFAST")
     systems = load_systems(config)

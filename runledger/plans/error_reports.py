@@ -83,8 +83,9 @@ def warnings_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of warning in a successful run, how often the task's next run then failed.
 
     A ``failure_rate`` well above the ``usual_rate``, which is that after any successful run, marks
-    a warning that is worth acting on. Warnings are lower-cased and have their digits masked. Records
-    of one task with the same start are audits of one run, and only the latest of them counts.
+    a warning that is worth acting on. Warnings are lower-cased and have their digits masked.
+    Records of one task with the same start are audits of one run, and only the latest of them
+    counts.
     """
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
     order = ["session_start_ts"]
@@ -126,9 +127,9 @@ def match_known_errors(
 
     A known fix may then apply. The similarity is Jaccard's, and is computed exactly for the pairs
     that pass two filters. When all signatures list their words rarest first, two that are similar
-    enough share a word near the front of both (Chaudhuri et al., 2006; Xiao et al., 2008). That alone
-    pairs up too many where no word is rare, so they must also agree on a band of MinHash values,
-    which spreads a common word over many join keys as well.
+    enough share a word near the front of both (Chaudhuri et al., 2006; Xiao et al., 2008). That
+    alone pairs up too many where no word is rare, so they must also agree on a band of MinHash
+    values, which spreads a common word over many join keys as well.
     """
     since = F.to_timestamp_ntz(F.lit(str(datetime.strptime(moment, MOMENT_FORMAT))))
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")

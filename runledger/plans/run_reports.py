@@ -403,7 +403,8 @@ def shrunken_loads(
     """Successful runs that wrote under ``percent`` of the rows that their task usually writes.
 
     An empty extract or a wrong filter raises no error, and its counts reconcile. ``usual_rows`` is
-    the median of the task's last successful runs, so one huge backfill does not make the rest suspect.
+    the median of the task's last successful runs, so one huge backfill does not make the rest
+    suspect.
     """
     audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
 

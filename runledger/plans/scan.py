@@ -136,7 +136,9 @@ def _as_stored(kept: DataFrame) -> DataFrame:
     return timed.withColumns(
         {
             "file_name": F.col("file_path"),
-            "line_timestamp": F.when(shown_time >= FIRST_YEAR, shown_time.try_cast("timestamp_ntz")),
+            "line_timestamp": F.when(
+                shown_time >= FIRST_YEAR, shown_time.try_cast("timestamp_ntz")
+            ),
             "matching_line": F.btrim("line", F.lit(WHITE_SPACE)),
         }
     )
@@ -265,7 +267,8 @@ def _block_starts(blocks: DataFrame, blocks_per_slice: int) -> DataFrame:
         "readings", lambda records: F.element_at(records, -1).endswith("\n").cast("int")
     )
     counts = F.zip_with("readings", "end_states", lambda records, state: F.size(records) - state)
-    # A block without quotes need not be split: it keeps the state, and outside each line is a record.
+    # A block without quotes need not be split: it keeps the state, and outside each line is
+    # a record.
     plain_counts = F.array(F.regexp_count("block_text", F.lit(LINE)), F.lit(0))
     effects = (
         blocks.withColumn("readings", F.when(F.col("block_text").contains('"'), readings))
@@ -480,8 +483,8 @@ def run_scan(
     """Scan the new files in the folders that a JSON configuration names; return the run's journal.
 
     Relative folders lie under ``log_root``, and the results may be a ``Table``. ``start`` and
-    ``end`` store only the lines of a period and leave the files to be read in full by the next scan.
-    The other ``options`` are those of :func:`scan_new_files`.
+    ``end`` store only the lines of a period and leave the files to be read in full by the next
+    scan. The other ``options`` are those of :func:`scan_new_files`.
     """
     in_period = period_filter(start, end) if start or end else None
     config = spark.read.json(config_path, schemas.SCAN_CONFIG_FILE, multiLine=True, mode="FAILFAST")
@@ -552,7 +555,9 @@ def scan_new_files(
     if registry_path:
         plan = _registry_outcomes(plan, registry_path)
     finished = earlier_scans.where(is_recent & F.col("notice").isNull())
-    outcome = F.when(F.col("is_retried"), "scanned").when(is_scanned & F.col("done"), "already_stored")
+    outcome = F.when(F.col("is_retried"), "scanned").when(
+        is_scanned & F.col("done"), "already_stored"
+    )
     plan = plan.join(finished.select("id", F.lit(True).alias("done")), "id", "left")
     plan = plan.withColumn("outcome", outcome.otherwise(F.col("outcome")))
     plan.write.parquet(f"{work}/plan")
@@ -660,7 +665,8 @@ def kept_lines(
 
     small = sifted.where(~is_large)
     whole_csv = small.where(is_csv).select(*session, F.col("block_text").alias("file_text"))
-    parts = [_as_stored(small.select(*session, F.inline("kept"))), scan_records(csv_records(whole_csv))]
+    whole_flat = small.select(*session, F.inline("kept"))
+    parts = [_as_stored(whole_flat), scan_records(csv_records(whole_csv))]
     if any_large:
         large = sifted.where(is_large).join(unreadable.checkpoint(), "id", "left_anti")
         offsets = with_running_values(
@@ -676,7 +682,8 @@ def kept_lines(
         )
         csv_blocks = large.where(is_csv).select(*session, "block_no", "block_text")
         parts += [_as_stored(flat), scan_records(csv_block_records(csv_blocks))]
-    return reduce(DataFrame.unionByName, [part.select(SESSION_COLUMNS) for part in parts]), unreadable
+    lines = reduce(DataFrame.unionByName, [part.select(SESSION_COLUMNS) for part in parts])
+    return lines, unreadable
 
 
 def session_id() -> Column:
@@ -836,5 +843,7 @@ def scan_files(
     return (
         files.join(results.groupBy("id").agg(stored_now), "id", "left")
         .join(unreadable, "id", "left")
-        .select("file_path", F.zeroifnull("stored_lines").alias("stored_lines"), notice.alias("notice"))
+        .select(
+            "file_path", F.zeroifnull("stored_lines").alias("stored_lines"), notice.alias("notice")
+        )
     )

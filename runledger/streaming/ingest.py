@@ -39,7 +39,9 @@ from runledger.streaming.changelog import (
 # The number of buckets of a table of unique lines. It must stay the same for the table's life.
 BUCKETS = 64
 
-ALERT_COLUMNS = ["logscan_id", "system_type", "file_name", "task_name", "error_message", "lastupdated"]
+ALERT_COLUMNS = [
+    "logscan_id", "system_type", "file_name", "task_name", "error_message", "lastupdated"
+]
 
 
 def watch_folders(
@@ -53,7 +55,8 @@ def watch_folders(
 
     Any version of a file that the journal does not know is new, however old its time. The tables
     ``results``, ``audit`` and ``alerts`` lie under ``output_path``. Each step adds only what its
-    table lacks, so a stopped watch resumes without loss or repeat. Without an interval it looks once.
+    table lacks, so a stopped watch resumes without loss or repeat. Without an interval it looks
+    once.
     """
     state, results, audit, alerts = (
         f"{output_path}/{name}" for name in ("state", "results", "audit", "alerts")
@@ -62,7 +65,9 @@ def watch_folders(
         scan_and_audit(spark, config_path, state, results, audit, by_version=True, **scan_options)
 
         records = rows_so_far(spark, audit, schemas.AUDIT)
-        failed = records.where(F.col("run_status_code") == schemas.FAILED_CODE).select(ALERT_COLUMNS)
+        failed = records.where(
+            F.col("run_status_code") == schemas.FAILED_CODE
+        ).select(ALERT_COLUMNS)
         news = failed.join(rows_so_far(spark, alerts, failed.schema), "logscan_id", "left_anti")
         news.write.parquet(alerts, mode="append")
         if interval_seconds is None:
@@ -166,7 +171,9 @@ def stream_dedup_lines(
             if not replaced:
                 return
 
-            rewritten = [number for number in replaced if replaced[number] or number not in versions]
+            rewritten = [
+                number for number in replaced if replaced[number] or number not in versions
+            ]
             version = uuid.uuid4().hex
             versions |= dict.fromkeys(rewritten, version)
             survivors = unique_lines(spark, table_path, rewritten).join(changes, key, "left_anti")
@@ -200,7 +207,8 @@ def stream_dedup_lines(
 def unique_lines(
     spark: SparkSession, table_path: str, buckets: Collection[int] | None = None
 ) -> DataFrame:
-    """The table of :func:`stream_dedup_lines`, or some buckets: a plain read of their current folders."""
+    """The table of :func:`stream_dedup_lines`, or some buckets: a plain read of their
+    current folders."""
     folders = [
         f"{table_path}/buckets/bucket={number}/version={version}"
         for number, version in _bucket_versions(spark, table_path).items()

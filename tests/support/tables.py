@@ -24,7 +24,8 @@ TABLES = {
 
 # The names and types of the columns that each job returns.
 RESULT_COLUMNS = dict(
-    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
 )
 
 

@@ -118,7 +118,9 @@ def test_archiving_again_after_a_stop_repeats_no_row(spark, paths, tmp_path):
 
     places = paths.results, paths.audit, f"{tmp_path}/archive", f"{tmp_path}/next"
     report = archive_lines(spark, *places, str(NEXT_DAY))
-    assert sorted(report.collect()) == [("a", START, "archived", 0, 3), ("b", START, "unaudited", 1, 0)]
+    assert sorted(report.collect()) == [
+        ("a", START, "archived", 0, 3), ("b", START, "unaudited", 1, 0)
+    ]
 
 
 def test_blank_batch_leaves_the_watermark(spark, paths):

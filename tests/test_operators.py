@@ -123,7 +123,9 @@ def test_csv_records_equal_the_standard_reader_however_cut(spark):
 
 def test_paths_through_a_hub_take_several_tasks(spark):
     name, hub = F.col("id").cast("string"), F.lit("hub")
-    inward = spark.range(60).select(name.alias("source"), hub.alias("target"), F.lit(1).alias("hops"))
+    inward = spark.range(60).select(
+        name.alias("source"), hub.alias("target"), F.lit(1).alias("hops")
+    )
     outward = inward.toDF("target", "source", "hops")
     paths = lineage.continued_paths(inward.checkpoint(), outward.checkpoint())
     per_task = [count for _, count in paths.groupBy(F.spark_partition_id()).count().collect()]

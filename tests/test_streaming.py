@@ -107,7 +107,9 @@ def test_stored_files_hold_no_repeat_and_batches_leave_no_work(spark, tmp_path,
 
     stored_after(stored_line("a", 1, "x", START + timedelta(days=2)), stored_line("a", 2, "y"))
     files = set(stored_after(stored_line("a", 1, "x"))) - {unrelated}
-    assert_same_rows(spark.read.parquet(*files), [stored_line("a", 1, "x"), stored_line("a", 2, "y")])
+    assert_same_rows(
+        spark.read.parquet(*files), [stored_line("a", 1, "x"), stored_line("a", 2, "y")]
+    )
     assert set(work.iterdir()) == work_before
 
 

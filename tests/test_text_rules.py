@@ -33,7 +33,9 @@ def test_only_a_whole_json_object_is_a_record(spark):
         '{"level":"ERROR","x":+INF}': None,
         '{"level":"ERROR"} {}': None,
     }
-    assert applied(spark, lambda text: audit.parse_record(text)["level"], levels) == [*levels.values()]
+    assert applied(
+        spark, lambda text: audit.parse_record(text)["level"], levels
+    ) == [*levels.values()]
 
 
 def test_other_values_come_as_compact_json(spark):

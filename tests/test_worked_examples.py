@@ -1,4 +1,5 @@
-"""Reports on a few made-up rows each, with results worked out by hand: ties, nulls and boundaries."""
+"""Reports on a few made-up rows each, with results worked out by hand: ties, nulls and
+boundaries."""
 
 import json
 from collections import Counter
@@ -113,7 +114,9 @@ def test_slow_runs(report):
 
 
 def test_missed_runs(report):
-    hours = {"t": [0, 0, 2, 4, 6, 9, 13], "young": [0, 1, 2, 3, 50], "fast": [0, 0.25, 0.5, 0.75, 1.5, 2.5]}
+    hours = {
+        "t": [0, 0, 2, 4, 6, 9, 13], "young": [0, 1, 2, 3, 50], "fast": [0, 0.25, 0.5, 0.75, 1.5, 2.5]
+    }
     runs = [run(f"{t}{n}", at(h), task_name=t) for t in hours for n, h in enumerate(hours[t])]
     assert report("missed_runs", runs) == Counter(
         [("t", at(9), at(13), 14_400, 7_200), ("fast", at(1.5), at(2.5), 3_600, 900)]
@@ -134,14 +137,18 @@ def test_row_count_reconciliation(report):
 
 def test_a_backfill_does_not_make_normal_loads_look_shrunken(report):
     sizes = [100, 1, 100, 100_000, 100, 100, 25, 24, 100]
-    runs = [run(f"r{n}", at(n), task_name="t", target_success_rowcnt=s) for n, s in enumerate(sizes)]
+    runs = [
+        run(f"r{n}", at(n), task_name="t", target_success_rowcnt=s) for n, s in enumerate(sizes)
+    ]
     assert report("shrunken_loads", runs) == Counter([("r7", "t", at(7), 24, 100)])
 
 
 def test_table_load_volumes(report):
     detail = json.dumps({"t": {"output": 9, "affected": 8, "applied": 7, "rejected": 1}})
     runs = [run(f"r{hour}", at(hour), target_row_detail=detail) for hour in (0, 24, 25, 72)]
-    assert report("table_load_volumes", [*runs, run("s", None, source_row_detail=detail)]) == Counter(
+    assert report(
+        "table_load_volumes", [*runs, run("s", None, source_row_detail=detail)]
+    ) == Counter(
         [
             ("target", "t", DAY_1, 1, 7, 1, None),
             ("target", "t", DAY_2, 2, 14, 2, 7),
@@ -161,7 +168,9 @@ def test_table_freshness(report):
 
 
 def test_peak_concurrency(report):
-    runs = [run("a", at(0), 1800), run("b", at(0.5), 1800), run("c", at(0.75), 8100), run("z", seconds=0)]
+    runs = [
+        run("a", at(0), 1800), run("b", at(0.5), 1800), run("c", at(0.75), 8100), run("z", seconds=0)
+    ]
     assert report("peak_concurrency", runs) == Counter(
         [(None, at(0), 3, 2), (None, at(1), 1, 1), (None, at(2), 1, 1)]
     )
@@ -180,7 +189,9 @@ def test_overlapping_target_writes(report):
 
 def test_top_error_signatures(report):
     runs = [
-        run("a", errors=["10:00:00.123] Row 1", "row 22", "b", "a"], task_name="t", system_type="x"),
+        run(
+            "a", errors=["10:00:00.123] Row 1", "row 22", "b", "a"], task_name="t", system_type="x"
+        ),
         run("b", errors=["ROW 3"], system_type="X"),
         run("c", errors=["b", ""]),
     ]
@@ -227,7 +238,11 @@ def test_rescanned_sessions(report):
         for number, text in enumerate(texts)
     ]
     assert report("rescanned_sessions", lines=lines + lines[:1]) == Counter(
-        [("f", "b", "a", 0, 0, "identical"), ("f", "c", "b", 1, 0, "grown"), ("f", "d", "c", 1, 1, "changed")]
+        [
+            ("f", "b", "a", 0, 0, "identical"),
+            ("f", "c", "b", 1, 0, "grown"),
+            ("f", "d", "c", 1, 1, "changed"),
+        ]
     )
 
 
@@ -304,13 +319,17 @@ def test_upstream_failure_exposure(report):
 
 def test_stale_fields_tell_what_a_merge_would_take(report):
     record = run("a", None, system_type="ETL", task_name="old", username="kim")
-    assert report("stale_audit_fields", [record], [stored_line("a", 1, "task name: new")]) == Counter(
+    assert report(
+        "stale_audit_fields", [record], [stored_line("a", 1, "task name: new")]
+    ) == Counter(
         [("a", "task_name", "old", "new", True), ("a", "username", "kim", None, False)]
     )
 
 
 def test_labels_of_scored_sessions_affect_no_prediction(report):
-    taught = [stored_line(f"f{n}", 1, text, system_type=text) for n, text in enumerate(["aa", "bb"])]
+    taught = [
+        stored_line(f"f{n}", 1, text, system_type=text) for n, text in enumerate(["aa", "bb"])
+    ]
 
     def predictions(label):
         scored = [stored_line(f"0{n}", 1, "aa", system_type=label) for n in range(5)]
