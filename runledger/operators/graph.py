@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from runledger.sources.storage import work_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stars: bool = False) -> DataFrame:
     """Give each ``node`` of the ``source`` and ``target`` columns its component's ``label``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its
     neighbour of least hash, so the graph shrinks by a constant factor per pass whatever its depth.
-    The first pass goes by the nodes' own order, which folds a star around its least node at once.
     Each pass ends in written tables. That cuts the lineage, and it lets Spark broadcast the moves
     while they are small and split the partition of a hub once they are not.
+
+    If the edges are mostly ``stars`` around their least node, the first pass goes by the nodes' own
+    order, which folds each star at once.
     """
     spark = edges.sparkSession
     work = work_folder(spark, "components")
@@ -22,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, moves = edges.select(source, target).where(source != target), []
     while not links.isEmpty():
         step = len(moves)
+        by_order = stars and step == 0
         tickets = [
-            F.struct(F.xxhash64(F.lit(step), end if step else F.lit(0)), end.alias("node"))
+            F.struct(F.lit(0) if by_order else F.xxhash64(F.lit(step), end), end.alias("node"))
             for end in (source, target)
         ]
         move = (
