@@ -36,6 +36,9 @@ BINS = 256
 # Bands are as long as they can be while a pair right at the threshold is missed no more than this.
 MAX_MISS_RATE = 1e-5
 
+# The 64-bit words of the bitmap that bounds how far apart two sets are.
+BITMAP_WORDS = 16
+
 
 def rows_per_band(min_similarity: float) -> int:
     """How many bins of the signature make a band: six, in 42 bands, at a similarity of 0.8."""
@@ -159,7 +162,7 @@ def group_near_duplicates(
 
         spokes = members.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
         star_links = _confirmed(spokes.toDF("source", "target"), sets, threshold)
-        star_labels = connected_components(star_links.checkpoint())
+        star_labels = connected_components(star_links.checkpoint(), stars=True)
         star_label = F.coalesce("label", "node")
 
         labelled = members.join(star_labels, "node", "left").withColumn("label", star_label)
@@ -220,6 +223,10 @@ def _prefix_candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     The rarest shingle that two sets share leaves their whole overlap among the shingles from it on,
     so it must come early in both (Xiao et al., 2008). Documents that only share boilerplate have
     too many shingles of their own before it, and meet nobody.
+
+    Two more exact tests keep a crowd of near misses from being listed. Sets that also share the
+    shingle before have met there already. And each shingle flips one bit of its set's bitmap, so
+    two sets differ in at least as many shingles as their bitmaps do in bits (Sandes et al., 2020).
     """
     size, remaining = F.col("size"), F.col("remaining")
     postings = nodes.select(
@@ -231,31 +238,58 @@ def _prefix_candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         .where(F.col("crosses"))
         .checkpoint()
     )
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS))
+    place = F.col("shingle").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    flips = [F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(BITMAP_WORDS)]
+    bitmaps = postings.groupBy("node").agg(F.array(*flips).alias("bitmap"))
+
     most_used_first = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
     prefixes = (
         postings.join(across_labels, "shingle")
         .withColumn("remaining", F.row_number().over(most_used_first))
+        .withColumn("before", F.lead("shingle").over(most_used_first))
         .where(_is_enough(remaining, size, remaining, threshold))
-        .select("shingle", "node", "label", "size", "remaining")
+        .join(bitmaps, "node")
+        .select("shingle", "node", "label", "size", "remaining", "before", "bitmap")
         .checkpoint()
     )
 
     # The smaller set of a pair needs a larger share of itself, and so has a shorter prefix.
     targets = prefixes.where(_is_enough(remaining, size, size, threshold)).toDF(
-        "shingle", "target", "target_label", "target_size", "target_remaining"
+        "shingle", "target", *(f"target_{name}" for name in prefixes.columns[2:])
     )
     target_size, smallest = F.col("target_size"), F.col("smallest")
 
+    def is_near(set_in_all: str, set_in_any: str, largest: Column) -> Column:
+        """Whether few enough bits of ``bitmap`` differ from those on which some targets agree."""
+        differing = F.lit(0).cast("long")
+        for number in range(BITMAP_WORDS):
+            own = F.col("bitmap")[number]
+            closest = own.bitwiseOR(F.col(set_in_all)[number]).bitwiseAND(F.col(set_in_any)[number])
+            differing += F.bit_count(own.bitwiseXOR(closest))
+        top, bottom = threshold.as_integer_ratio()
+        return differing * (bottom + top) <= (size.cast("long") + largest) * (bottom - top)
+
     # Meeting whole groups first means that no pair within a group is ever looked at.
-    groups = targets.groupBy("shingle", "target_label").agg(F.min(target_size).alias("smallest"))
+    words = [F.col("target_bitmap")[number] for number in range(BITMAP_WORDS)]
+    groups = targets.groupBy("shingle", "target_label").agg(
+        F.min(target_size).alias("smallest"),
+        F.max(target_size).alias("largest"),
+        F.array(*map(F.bit_and, words)).alias("set_in_all"),
+        F.array(*map(F.bit_or, words)).alias("set_in_any"),
+    )
     return (
-        prefixes.toDF("shingle", "source", "source_label", "size", "remaining")
+        prefixes.withColumnsRenamed({"node": "source", "label": "source_label"})
         .join(groups, "shingle")
         .where(F.col("source_label") != F.col("target_label"))
         .where((size >= smallest) & _is_enough(remaining, size, smallest, threshold))
+        .where(is_near("set_in_all", "set_in_any", F.least(size, "largest")))
         .join(targets, ["shingle", "target_label"])
+        .where(F.coalesce(F.col("before") != F.col("target_before"), F.lit(True)))
         .where((target_size < size) | (target_size == size) & (F.col("target") < F.col("source")))
         .where(_is_enough(F.least(remaining, "target_remaining"), size, target_size, threshold))
+        .where(is_near("target_bitmap", "target_bitmap", target_size))
         .select("source", "target", "source_label", "target_label")
         .distinct()
     )

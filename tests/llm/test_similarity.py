@@ -122,6 +122,17 @@ def test_shared_boilerplate_and_settled_groups_make_no_pairs(spark):
     assert bag(pairs, "source", "target") == Counter([(1, 5000)])
 
 
+def test_a_crowd_of_near_misses_is_not_listed(spark):
+    chance = random.Random(6)
+    hashes = [chance.getrandbits(63) for _ in range(120)]
+    sets = [set(chance.sample(hashes, 100)) for _ in range(120)]
+    rows = [(number, number, list(own)) for number, own in enumerate(sets)]
+    nodes = spark.createDataFrame(rows, "node long, label long, shingles array<long>")
+    pairs = set(bag(near_duplicates._prefix_candidates(nodes, Fraction(4, 5)), "source", "target"))
+    links = {(a, b) for a in range(120) for b in range(a) if len(sets[a] & sets[b]) >= 89}
+    assert links and links <= pairs and len(pairs) < 700
+
+
 def test_groups_of_the_sample(spark):
     expected = groups_by_all_pairs(sample_rows("documents", "doc_id", "text"), 2)
     found = near_duplicates.near_duplicate_groups(spark, sample_folder())
