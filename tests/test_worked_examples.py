@@ -115,7 +115,9 @@ def test_slow_runs(report):
 
 def test_missed_runs(report):
     hours = {
-        "t": [0, 0, 2, 4, 6, 9, 13], "young": [0, 1, 2, 3, 50], "fast": [0, 0.25, 0.5, 0.75, 1.5, 2.5]
+        "t": [0, 0, 2, 4, 6, 9, 13],
+        "young": [0, 1, 2, 3, 50],
+        "fast": [0, 0.25, 0.5, 0.75, 1.5, 2.5],
     }
     runs = [run(f"{t}{n}", at(h), task_name=t) for t in hours for n, h in enumerate(hours[t])]
     assert report("missed_runs", runs) == Counter(
@@ -169,7 +171,10 @@ def test_table_freshness(report):
 
 def test_peak_concurrency(report):
     runs = [
-        run("a", at(0), 1800), run("b", at(0.5), 1800), run("c", at(0.75), 8100), run("z", seconds=0)
+        run("a", at(0), 1800),
+        run("b", at(0.5), 1800),
+        run("c", at(0.75), 8100),
+        run("z", seconds=0),
     ]
     assert report("peak_concurrency", runs) == Counter(
         [(None, at(0), 3, 2), (None, at(1), 1, 1), (None, at(2), 1, 1)]
