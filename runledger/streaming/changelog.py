@@ -3,13 +3,15 @@
 Each batch adds the rows that it changed under ``batch_id=<n>``, so a write costs as much as its own
 rows, and a reader lets the newest batch of each key win. After a stop, Spark hands an unfinished
 batch to the job again with the same id and rows; only what is still missing of it is then added.
+
+A table that its job looks things up in is bucketed, so that a batch opens only its keys' buckets.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from runledger.sources.storage import path_exists
 
@@ -21,17 +23,45 @@ UNTIL_CAUGHT_UP = {"availableNow": True}
 ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 READ_OPTIONS = {**ALL_FILES, "maxFilesPerTrigger": "5000"}
 
+# The default number of buckets. It must stay the same for a table's life.
+HISTORY_BUCKETS = 32
+
 
 def upsert_batch(
-    spark: SparkSession, rows: DataFrame, batch_id: int, path: str, key: Sequence[str]
+    spark: SparkSession,
+    rows: DataFrame,
+    batch_id: int,
+    path: str,
+    key: Sequence[str],
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Store a batch's rows in place of all earlier rows with their keys; return them as stored."""
+    """Store a batch's rows in place of all earlier rows with their keys; return them as stored.
+
+    With ``buckets``, they are dealt into that many folders by the first column of the key.
+    """
     folder = f"{path}/batch_id={batch_id}"
     if path_exists(spark, folder):
         stored = spark.read.schema(rows.schema).parquet(folder)
         rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    if buckets:
+        (
+            rows.withColumn("bucket", F.pmod(F.hash(key[0]), F.lit(buckets)))
+            .hint("rebalance", "bucket")
+            .write.partitionBy("bucket")
+            .parquet(folder, mode="append")
+        )
+    else:
+        rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
+def bucket_history(path: str, schema: StructType, among: DataFrame, buckets: int) -> DataFrame:
+    """The rows of all batches, with ``batch_id``, in the buckets of the one column of ``among``."""
+    bucket = F.pmod(F.hash(*among.columns), F.lit(buckets))
+    touched = [number for (number,) in among.select(bucket).distinct().collect()]
+    stored_schema = StructType([*schema]).add("batch_id", "long").add("bucket", "integer")
+    history = among.sparkSession.read.schema(stored_schema).parquet(path)
+    return history.where(F.col("bucket").isin(touched)).drop("bucket")
 
 
 def current_rows(
@@ -41,20 +71,22 @@ def current_rows(
     key: Sequence[str],
     among: DataFrame | None = None,
     before_batch: int | None = None,
+    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """The rows of each key's newest batch. Null is a key like any other.
 
-    ``among`` has some of the key columns and narrows the keys, before any history is shuffled.
+    ``among`` holds the wanted values of the first key column, in a table of that many ``buckets``.
     ``before_batch`` gives the table as it was before that batch.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    with_batch_id = StructType([*schema, StructField("batch_id", LongType())])
-    history = spark.read.schema(with_batch_id).parquet(path)
+    if among is None:
+        history = spark.read.schema(StructType([*schema]).add("batch_id", "long")).parquet(path)
+    else:
+        history = bucket_history(path, schema, among, buckets)
+        history = history.join(among.distinct(), among.columns, "left_semi")
     if before_batch is not None:
         history = history.where(F.col("batch_id") < before_batch)
-    if among is not None:
-        history = history.join(among.distinct(), among.columns, "left_semi")
     newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
     ranked = history.withColumn("age", F.rank().over(newest_first))
     return ranked.where(F.col("age") == 1).select(schema.names)

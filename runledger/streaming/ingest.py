@@ -30,8 +30,10 @@ from runledger.sources.settings import load_systems
 from runledger.sources.storage import rows_so_far, scratch_folder, work_folder
 from runledger.streaming.changelog import (
     ALL_FILES,
+    HISTORY_BUCKETS,
     READ_OPTIONS,
     UNTIL_CAUGHT_UP,
+    bucket_history,
     current_rows,
     upsert_batch,
 )
@@ -65,9 +67,8 @@ def watch_folders(
         scan_and_audit(spark, config_path, state, results, audit, by_version=True, **scan_options)
 
         records = rows_so_far(spark, audit, schemas.AUDIT)
-        failed = records.where(
-            F.col("run_status_code") == schemas.FAILED_CODE
-        ).select(ALERT_COLUMNS)
+        has_failed = F.col("run_status_code") == schemas.FAILED_CODE
+        failed = records.where(has_failed).select(ALERT_COLUMNS)
         news = failed.join(rows_so_far(spark, alerts, failed.schema), "logscan_id", "left_anti")
         news.write.parquet(alerts, mode="append")
         if interval_seconds is None:
@@ -207,8 +208,7 @@ def stream_dedup_lines(
 def unique_lines(
     spark: SparkSession, table_path: str, buckets: Collection[int] | None = None
 ) -> DataFrame:
-    """The table of :func:`stream_dedup_lines`, or some buckets: a plain read of their
-    current folders."""
+    """The table of :func:`stream_dedup_lines`: the current folders of all or some buckets."""
     folders = [
         f"{table_path}/buckets/bucket={number}/version={version}"
         for number, version in _bucket_versions(spark, table_path).items()
@@ -228,11 +228,13 @@ def stream_session_audit(
     data_dir: str,
     output_path: str | None = None,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """Upsert the audit record of every session that a batch adds lines to.
 
     Each line is read once. Its condensed reading is kept, and records are made anew from those, so
-    a late line can still change a status, a first value or the table of a statistics line.
+    a late line can still change a status, a first value or the table of a statistics line. The
+    readings are bucketed by session, and a batch opens only the buckets of its own sessions.
     """
     reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
     lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
@@ -240,13 +242,14 @@ def stream_session_audit(
     readings_path, audit_path = f"{output_path}/readings", f"{output_path}/audit"
 
     def audit_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = upsert_batch(spark, condense(batch), batch_id, readings_path, ["id", "position"])
+        key = ["id", "position"]
+        readings = upsert_batch(spark, condense(batch), batch_id, readings_path, key, buckets)
         with scratch_folder(spark, "touched-sessions") as work:
             if batch_id > 0:
                 # Add the earlier readings of these sessions, joined by part and merged again.
-                stored = spark.read.schema(readings.schema).parquet(readings_path)
-                stored = stored.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
                 sessions = readings.select("id").distinct()
+                stored = bucket_history(readings_path, readings.schema, sessions, buckets)
+                stored = stored.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
                 parts = stored.select("id", "part").distinct().join(sessions, "id")
                 parts.write.parquet(f"{work}/parts")
                 parts = spark.read.schema(parts.schema).parquet(f"{work}/parts")

@@ -27,7 +27,14 @@ from runledger.plans.audit import (
     is_error_line,
 )
 from runledger.sources.storage import path_exists, scratch_folder, work_folder
-from runledger.streaming.changelog import READ_OPTIONS, UNTIL_CAUGHT_UP, current_rows, upsert_batch
+from runledger.streaming.changelog import (
+    HISTORY_BUCKETS,
+    READ_OPTIONS,
+    UNTIL_CAUGHT_UP,
+    bucket_history,
+    current_rows,
+    upsert_batch,
+)
 
 # The longest pause within a burst of errors, and the silence after which a session is flagged.
 BURST_GAP_SECONDS = 300
@@ -151,12 +158,14 @@ def stream_error_bursts(
     data_dir: str,
     output_path: str | None = None,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """Group each session's error lines into bursts, so that one incident gives one notice.
 
     Spark's session windows need a watermark, which would drop late lines. Instead lines are counted
     in fixed cells as long as the longest pause. A cell never spans two bursts, so bursts are chains
-    of cells, and a session has at most 288 cells a day however many lines it logs.
+    of cells, and a session has at most 288 cells a day however many lines it logs. The cells are
+    bucketed by session, and a batch opens only the buckets of its own sessions.
     """
     reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
     lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
@@ -182,11 +191,12 @@ def stream_error_bursts(
 
     def chain_batch(batch: DataFrame, batch_id: int) -> None:
         """Keep the changed cells, and replace all bursts of their sessions: two may have joined."""
-        sessions = upsert_batch(spark, batch, batch_id, cells_path, cell_key).select("logscan_id")
+        changed = upsert_batch(spark, batch, batch_id, cells_path, cell_key, buckets)
+        sessions = changed.select("logscan_id")
         in_order = Window.partitionBy("logscan_id").orderBy("cell")
         pause = F.col("burst_start") - F.lag("burst_end").over(in_order)
         bursts = (
-            current_rows(spark, cells_path, cells.schema, cell_key, among=sessions)
+            current_rows(spark, cells_path, cells.schema, cell_key, among=sessions, buckets=buckets)
             .withColumn("after_pause", pause > F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS)))
             .withColumn("burst", F.count_if("after_pause").over(in_order))
             .groupBy("logscan_id", "burst")
@@ -261,11 +271,13 @@ def stream_task_board(
     data_dir: str,
     output_path: str | None = None,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """Each task's latest status and its failures since the last success, by start time.
 
     A late success may fall between failures that are already counted. So the failures after a
     task's last success are kept as rows of a table, where there is room for any number of them.
+    That table and the board are bucketed by task, and a batch opens only its own tasks' buckets.
     """
     reader = spark.readStream.schema(schemas.AUDIT).options(**READ_OPTIONS)
     audit = reader.parquet(f"{data_dir}/{{audit_records.parquet}}")
@@ -285,7 +297,7 @@ def stream_task_board(
 
     def update_board(batch: DataFrame, batch_id: int) -> None:
         """Fold the batch into its tasks' rows as they were before it, so that a redo is safe."""
-        before = current_rows(spark, board_path, BOARD, key, batch.select(key), batch_id)
+        before = current_rows(spark, board_path, BOARD, key, batch.select(key), batch_id, buckets)
         tasks = (
             before.drop("failures_since")
             .unionByName(batch)
@@ -303,12 +315,13 @@ def stream_task_board(
 
             failed = batch.where(F.col("last_success").isNull())
             news = _since_success(failed.select("task_name", F.col("last_run").alias("run")), tasks)
-            upsert_batch(spark, news, batch_id, failures_path, ["task_name", "run"])
+            upsert_batch(spark, news, batch_id, failures_path, ["task_name", "run"], buckets)
 
-            failures = _since_success(spark.read.schema(news.schema).parquet(failures_path), tasks)
+            stored = bucket_history(failures_path, news.schema, tasks.select(key), buckets)
+            failures = _since_success(stored, tasks)
             counts = failures.groupBy("task_name").agg(F.count("*").alias("failures_since"))
             changed = tasks.join(counts, "task_name", "left").fillna({"failures_since": 0})
-            upsert_batch(spark, changed, batch_id, board_path, key)
+            upsert_batch(spark, changed, batch_id, board_path, key, buckets)
 
     (
         runs.writeStream.foreachBatch(update_board)

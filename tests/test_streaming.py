@@ -113,6 +113,44 @@ def test_stored_files_hold_no_repeat_and_batches_leave_no_work(spark, tmp_path,
     assert set(work.iterdir()) == work_before
 
 
+def timed_error(session, minute):
+    return stored_line(session, minute, "error", line_timestamp=START + timedelta(minutes=minute))
+
+
+def failed_run(task, minute):
+    return run(f"{task}-{minute}", START + timedelta(minutes=minute), failed=True, task_name=task)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "make_row", "column", "expected"),
+    [
+        (ingest.stream_session_audit, "logscan_results", timed_error, "total_duration", "0:01:00"),
+        (monitors.stream_error_bursts, "logscan_results", timed_error, "error_count", 2),
+        (monitors.stream_task_board, "audit_records", failed_run, "failures_since", 2),
+    ],
+)
+def test_batch_opens_only_its_own_buckets(
+    spark, tmp_path, deliver, job, table, make_row, column, expected
+):
+    deliver(table, [make_row("b", 1)])
+    job(spark, f"{tmp_path}/data", f"{tmp_path}/output")
+    files = tmp_path.glob("output/*/batch_id=0/bucket=*/*.parquet")
+    unrelated = {file: file.read_bytes() for file in files}
+    assert unrelated
+
+    # Corrupted on purpose: a batch that opened the other bucket would fail.
+    for file in unrelated:
+        file.write_bytes(b"not Parquet")
+    for minute in (1, 2):
+        deliver(table, [make_row("a", minute)])
+        job(spark, f"{tmp_path}/data", f"{tmp_path}/output")
+
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    first, second = sorted(job(spark, f"{tmp_path}/data", f"{tmp_path}/output").collect())
+    assert (first[0], first[column], second[0]) == ("a", expected, "b")
+
+
 def test_streamed_audit_equals_the_batch_audit(replay, awkward_data):
     lines = awkward_data.logscan_results
     result = replay(ingest.stream_session_audit, halves(lines))
