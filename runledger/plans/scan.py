@@ -209,11 +209,17 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
 
 
-def csv_block_records(blocks: DataFrame, blocks_per_slice: int = BLOCKS_PER_SLICE) -> DataFrame:
+def csv_block_records(
+    blocks: DataFrame, blocks_per_slice: int = BLOCKS_PER_SLICE, check_widths: bool = False
+) -> DataFrame:
     """:func:`csv_records` for files cut at line ends, some of which lie inside a quoted cell.
 
     Once each block knows how it starts it is split on its own, and only the pieces of records that
     cross a cut are brought together. Headers are joined to blocks, not to a file's many records.
+
+    An unclosed quote makes one record of all the rest of its file. With ``check_widths``, the cells
+    of each piece are counted first, and a cut record that does not fit its header is left out
+    without ever being put together.
     """
     spark = blocks.sparkSession
     work = work_folder(spark, "csv-blocks")
@@ -229,12 +235,27 @@ def csv_block_records(blocks: DataFrame, blocks_per_slice: int = BLOCKS_PER_SLIC
     at_edges = starts.where(
         (F.col("state") == INSIDE) | (F.col("end_state") == INSIDE) | (F.col("records_before") == 0)
     )
-    in_order = F.sort_array(F.collect_list(F.struct("block_no", "record")))["record"]
-    assembled = (
+    pieces = (
         _block_pieces(blocks.join(at_edges, BLOCK_KEY))
         .where(F.col("is_part") | (F.col("line_number") == 0))
-        .groupBy(*file_columns, "line_number")
-        .agg(F.array_join(in_order, "").alias("record"))
+        .select(*file_columns, "block_no", "line_number", "record", "commas")
+    )
+    if check_widths:
+        pieces.write.parquet(f"{work}/pieces")
+        pieces = spark.read.schema(pieces.schema).parquet(f"{work}/pieces")
+        record_key, piece_key = [*FILE_KEY, "line_number"], [*BLOCK_KEY, "line_number"]
+        widths = pieces.groupBy(record_key).agg(F.sum("commas").alias("commas"))
+        header_widths = widths.where(F.col("line_number") == 0).drop("line_number")
+        fitting = widths.join(header_widths, [*FILE_KEY, "commas"])
+        # Stored, so that the join below spreads the text by block and not by record.
+        wanted = pieces.select(piece_key).join(fitting, record_key, "left_semi")
+        wanted.write.parquet(f"{work}/wanted")
+        wanted = spark.read.schema(wanted.schema).parquet(f"{work}/wanted")
+        pieces = pieces.join(wanted, piece_key, "left_semi")
+
+    in_order = F.sort_array(F.collect_list(F.struct("block_no", "record")))["record"]
+    assembled = pieces.groupBy(*file_columns, "line_number").agg(
+        F.array_join(in_order, "").alias("record")
     )
     assembled.write.parquet(f"{work}/assembled")
     assembled = spark.read.schema(assembled.schema).parquet(f"{work}/assembled")
@@ -325,13 +346,18 @@ def _chain_states(effects: DataFrame, keys: list[str], order: str, first: Column
 
 
 def _block_pieces(placed: DataFrame) -> DataFrame:
-    """One numbered row per record in a block; ``is_part`` if it reaches into another block."""
+    """One numbered row per record in a block; ``is_part`` if it reaches into another block.
+
+    ``commas`` counts those between cells, so it adds up over the pieces of a record.
+    """
     text = F.concat(F.when(F.col("state") == INSIDE, '"').otherwise(""), "block_text")
     records = F.regexp_extract_all(text, F.lit(CSV_RECORD), 1)
     continued = (F.col("state") == INSIDE) & (F.col("place") == 0)
+    n_cells = F.regexp_count(F.concat(F.lit(","), "record"), F.lit(f",{CSV_CELL}"))
     return placed.select("*", F.posexplode(records).alias("place", "record")).withColumns(
         {
             "line_number": F.col("records_before") + F.col("place"),
+            "commas": n_cells - 1,
             "is_part": continued | F.col("record").endswith("\n"),
             "record": F.when(continued, F.substr("record", F.lit(2))).otherwise(F.col("record")),
         }
@@ -681,7 +707,7 @@ def kept_lines(
             "line_number", F.col("lines_before") + F.col("line_number")
         )
         csv_blocks = large.where(is_csv).select(*session, "block_no", "block_text")
-        parts += [_as_stored(flat), scan_records(csv_block_records(csv_blocks))]
+        parts += [_as_stored(flat), scan_records(csv_block_records(csv_blocks, check_widths=True))]
     lines = reduce(DataFrame.unionByName, [part.select(SESSION_COLUMNS) for part in parts])
     return lines, unreadable
 

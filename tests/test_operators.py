@@ -120,6 +120,22 @@ def test_csv_records_equal_the_standard_reader_however_cut(spark):
         found = records.select("file_path", "line_number", "cells", "header").collect()
         assert sorted(map(tuple, found)) == expected
 
+    checked = csv_block_records(blocks, blocks_per_slice=3, check_widths=True)
+    fitting = checked.where((F.col("line_number") > 0) & (F.size("cells") == F.size("header")))
+    found = fitting.select("file_path", "line_number", "cells", "header").collect()
+    assert sorted(map(tuple, found)) == [row for row in expected if len(row[2]) == len(row[3])]
+
+
+def test_rest_of_a_file_after_an_unclosed_quote_is_not_assembled(spark):
+    texts = ['a,b,c\n1,"two,\n', 'lines",3\n4,"never closed,6\n', *["7,8,9\n" * 50] * 200]
+    blocks = [
+        {"file_path": "f", "block_no": number, "block_text": text}
+        for number, text in enumerate(texts)
+    ]
+    blocks = frame(spark, blocks, schemas.LOG_BLOCKS).withColumn("system_type", F.lit("A"))
+    found = csv_block_records(blocks, check_widths=True).select("line_number", "cells").collect()
+    assert dict(found) == {0: ["a", "b", "c"], 1: ["1", "two,\nlines", "3"]}
+
 
 def test_paths_through_a_hub_take_several_tasks(spark):
     name, hub = F.col("id").cast("string"), F.lit("hub")
