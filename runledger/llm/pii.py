@@ -50,6 +50,10 @@ TITLES = {
     "male_name": "Mr Monsieur Herr Señor Господин Κύριος",
     "given_name": "Dr Prof",
 }
+# Phrases after which two capitalised words are a person's name, whatever the given name is.
+INTRODUCTIONS = (
+    "my name is", "full name:", "je m'appelle", "ich heiße", "mein name ist", "me llamo", "зовут"
+)
 _KIND_OF_NAME = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names.split()}
 _KIND_OF_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles.split()}
 
@@ -63,8 +67,21 @@ _SCRIPTS = {
 # Endings of surnames that show a gender. They stay, and relatives share the stem before them.
 _GENDERED_ENDING = regex.compile(r"(?<=..)(?:[ое]ва?|ина?|ск(?:ая|ий)|sk[ai]|ov[aá]?|ος|ου|ης)$")
 
+# The words that make a name a street. They stay, so that a surrogate still reads as an address.
+_ENGLISH_STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd|Drive|Terrace"
+_FRENCH_STREET = "rue|avenue|boulevard|impasse|allée|quai"
+_SPANISH_STREET = "Calle|Avenida|Paseo|Plaza"
+_GERMAN_STREET = "straße|strasse|gasse|allee"
+_ARTICLE = "de la|de|del|des|du"
+_STREET_WORD = regex.compile(
+    rf"(?i)(\b(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_ARTICLE})\b"
+    rf"|(?:{_GERMAN_STREET})\b)"
+)
+
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
 _COUNTRY_CODE = r"\+(?<!\w.)(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
+_PLACE = rf"{_NAME}(?: {_NAME}){{0,2}}"
+_HOUSE = r"(?<![0-9][.,:/-])[1-9][0-9]{0,4}\b(?![.,:/-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
 # What a mention looks like. Only the group "value" is replaced; earlier patterns win an overlap.
@@ -86,17 +103,25 @@ _PATTERNS = [
         ("ipv6", r"(?<![\w:])(?P<value>(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4})(?![\w:])"),
         ("phone", r"(?P<value>(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})\b"),
         ("phone", rf"{_COUNTRY_CODE}(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})\b"),
+        ("street", rf"\b(?P<value>{_HOUSE} {_PLACE} (?:{_ENGLISH_STREET}))\b"),
+        ("street", rf"\b(?P<value>{_HOUSE},? (?i:{_FRENCH_STREET}) (?:(?:{_ARTICLE}) )?{_PLACE})"),
+        ("street", rf"\b(?P<value>(?i:{_SPANISH_STREET}) (?:(?:{_ARTICLE}) )?{_PLACE},? {_HOUSE})"),
+        ("street", rf"\b(?P<value>\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET}) {_HOUSE})"),
     ]
 ]
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?|(?P<given>\L<names>) )"
+    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?|(?P<given>\L<names>) "
+    rf"|(?i:{'|'.join(INTRODUCTIONS)}) (?!\L<titles>\b)(?P<given>{_NAME}) )"
     rf"(?:\p{{Lu}}\. )?(?!\L<titles>\b)(?P<surname>{_NAME})",
     titles=list(_KIND_OF_TITLE),
     names=list(_KIND_OF_NAME),
 )
 
 # Every mention contains one of these. Arrow finds them far faster than the patterns can run.
-_HINT = rf"[0-9@:=_-]|AKIA|(?:{'|'.join([*_KIND_OF_TITLE, *_KIND_OF_NAME])})\.? \p{{Lu}}"
+_HINT = (
+    rf"[0-9@:=_-]|AKIA|(?i:{'|'.join(INTRODUCTIONS)})"
+    rf"|(?:{'|'.join([*_KIND_OF_TITLE, *_KIND_OF_NAME])})\.? \p{{Lu}}"
+)
 
 _GROUPED_KINDS = ("card", "ssn", "phone", "iban")
 _MENTION = pa.struct(
@@ -121,7 +146,7 @@ def find_mentions(text: str) -> list[tuple[int, int, str, str]]:
         if given != surname:
             names.setdefault(_GENDERED_ENDING.sub("", surname.lower()), "surname")
             if given:
-                kind = _KIND_OF_NAME.get(given) or _KIND_OF_TITLE[match["title"]]
+                kind = _KIND_OF_NAME.get(given) or _KIND_OF_TITLE.get(match["title"], "given_name")
                 names.setdefault(given.lower(), kind)
     for word in regex.finditer(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}\b)", text) if names else ():
         stem = _GENDERED_ENDING.sub("", word[0].lower())
@@ -195,6 +220,10 @@ def draw_surrogate(secret: bytes, kind: str, value: str, draw: int) -> str:
         return value[:2] + _iban_digits(value[:2], account) + account
     if kind in ("phone", "ssn"):
         return chance.choice("234578") + alike(value[1:])
+    if kind == "street":
+        parts = _STREET_WORD.split(value)
+        parts[::2] = map(alike, parts[::2])
+        return regex.sub(r"\b0", chance.choice("123456789"), "".join(parts))
     if kind == "ipv4":
         octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
         choices = [range(256) if growth else octets[len(octet)] for octet in value.split(".")]
@@ -285,8 +314,10 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
 
 
 def replace_personal_data(documents: DataFrame, secret: bytes | None = None) -> DataFrame:
-    """Replace names, e-mail and network addresses, phone, card, bank and social security numbers,
-    and credentials in ``text``. A new column ``replaced`` lists the kind of each mention.
+    """Replace the personal data in ``text``; a new column ``replaced`` lists each mention's kind.
+
+    That is names, street, e-mail and network addresses, credentials, and phone, card, bank and
+    social security numbers.
 
     Pass a ``secret``, or set ``spark.runledger.pii.secret``, to keep surrogates stable from one
     corpus to the next. Otherwise it is a digest of the affected texts, which nobody can work out
