@@ -208,8 +208,7 @@ def _screened(words: Words, size: int, screen: np.ndarray) -> tuple[np.ndarray,
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how many words repeat benchmark items, and a digest of those
-    items' ids."""
+    """For every document, how many words repeat benchmark items, and a digest of their ids."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     listed_ids = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")

@@ -93,8 +93,7 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has too.
 
     Only hashes up to the last one of a full ``whole`` can be looked up in it. If ``part`` has none
-    so low, the sketches say nothing and the result is null. An empty part is contained, and gives
-    1.
+    so low, the sketches say nothing and the result is null. An empty part gives 1.
     """
     horizon = F.coalesce(F.get(whole, k - 1), F.lit(_LARGEST_HASH))
     known = F.size(F.filter(part, lambda value: value <= horizon))

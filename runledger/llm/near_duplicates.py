@@ -54,8 +54,7 @@ def signatures_of(sets: list[np.ndarray]) -> np.ndarray:
     """A row of ``BINS`` minima for each ascending set of hashes; zeros for an empty set.
 
     The top byte of a hash names its bin, so one pass over the set fills them all. An empty bin then
-    tries the others in an order of its own, the same for every set, and copies the first filled
-    one.
+    tries the others in an order of its own, the same for every set, until it finds one to copy.
     """
     sizes = np.array([len(hashes) for hashes in sets])
     hashes = np.concatenate(sets)

@@ -42,8 +42,7 @@ _SPANS = "array<struct<start: int, stop: int>>"
 def find_repeats(
     documents: DataFrame, min_words: int = MIN_REPEAT_WORDS, anchor_words: int = ANCHOR_WORDS
 ) -> DataFrame:
-    """The maximal stretches of a document (``key``) that repeat earlier text, as ``start``,
-    ``stop``.
+    """The ``key``, ``start`` and ``stop`` of each maximal stretch that repeats earlier text.
 
     A word belongs to one if it lies in a window of ``min_words`` words that also starts earlier: in
     a document of smaller ``doc_id``, or further up in the same one. Words end at ASCII white space,
@@ -217,8 +216,7 @@ def _extend(
 def remove_repeats(
     documents: DataFrame, min_words: int = MIN_REPEAT_WORDS, anchor_words: int = ANCHOR_WORDS
 ) -> DataFrame:
-    """Cut the stretches of ``find_repeats`` out of the documents, leaving the rest as it is laid
-    out.
+    """Cut the stretches of ``find_repeats`` out of the documents, keeping the layout of the rest.
 
     Gives ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` and the remaining ``text``.
     A null text has no words and stays null. Each row gives one row. Rows with the same id and text

@@ -225,8 +225,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` among all ids, and ``packed_ids`` (32
-    bits each)."""
+    """Each stored document's ``doc_id``, ``start`` among all ids, and 32-bit ``packed_ids``."""
     folder_uri = arrow_uri(path)
     manifest = spark.read.parquet(f"{path}/manifest")
 

@@ -102,8 +102,7 @@ class Vocabulary:
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """Read a WordPiece list (``.txt``, with ``##`` before later pieces) or a byte-level
-    ``.json``."""
+    """Read a WordPiece ``.txt``, with ``##`` before later pieces, or a byte-level ``.json``."""
     if path.endswith(".txt"):
         pieces = Path(path).read_bytes().split()
         later = {piece for piece in pieces if piece.startswith(b"##") and len(piece) > 2}

@@ -1,5 +1,4 @@
-"""The corpus pipeline, stage by stage, on the sample plus made-up rows that each stage must
-catch."""
+"""The corpus pipeline, stage by stage, on the sample plus made-up rows for each to catch."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
