@@ -44,8 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item, or all of a short
-    one.
+    """Drop the documents that hold ten words in a row of a benchmark item, or a shorter item.
 
     Null and empty texts stay, and rows with null or repeated ids are judged by their own text.
     """
@@ -81,8 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet``, with ``benchmark.parquet`` from the same
-    folder."""
+    """Apply all stages to a folder's ``documents.parquet``, against its ``benchmark.parquet``."""
     work = work_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
