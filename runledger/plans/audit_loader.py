@@ -437,8 +437,7 @@ def backfill_keywords(
     file_times_path: str | None = None,
     errors: str = "replace",
 ) -> DataFrame:
-    """After keywords were added, store the flat lines that were dropped, and audit their sessions
-    anew.
+    """Store the flat lines that newly added keywords hit, and audit their sessions anew.
 
     All flat files are read again, and no watermark is read or moved. The audit table's next
     version, with those sessions' records replaced, goes to ``next_audit_path``. Returns the new

@@ -116,8 +116,7 @@ def describe_files(paths: DataFrame, root: str) -> DataFrame:
 def read_blocks(
     files: DataFrame, errors: str = "replace", block_bytes: int = BLOCK_BYTES
 ) -> tuple[DataFrame, bool]:
-    """Listed files as rows with ``block_no`` and ``block_text``, and whether any has several
-    blocks.
+    """Listed files as rows of ``block_no`` and ``block_text``, and whether any has several.
 
     Files are read as UTF-8, up to the size that was listed. With ``errors="replace"`` a bad byte
     becomes U+FFFD. The text is null if the file is gone, forbidden or, with ``"strict"``, no UTF-8.

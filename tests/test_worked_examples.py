@@ -1,5 +1,4 @@
-"""Reports on a few made-up rows each, with results worked out by hand: ties, nulls and
-boundaries."""
+"""Reports on a few made-up rows, with results worked out by hand: ties, nulls and boundaries."""
 
 import json
 from collections import Counter
