@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.corpus import shuffles_released
@@ -30,6 +30,9 @@ SECRET_SETTING = "spark.runledger.pii.secret"
 DRAWS_PER_PASS = 4
 MAX_PASSES = 12
 
+# An entity that much of the corpus mentions, as in a footer, is joined under this many keys.
+SALTS = 1024
+
 # Common given names by gender and script. One of them, or a title, makes the next word a surname.
 GIVEN_NAMES = {
     ("female_name", "LATIN"): """Alice Amanda Anna Barbara Camille Carmen Catherine Charlotte Claire
@@ -153,7 +156,8 @@ def find_mentions(text: str) -> list[tuple[int, int, str, str]]:
         if word[0].lower() in names:
             found.append((*word.span(), names[word[0].lower()]))
         elif names.get(stem) == "surname":
-            found.append((word.start(), word.start() + len(stem), "surname"))
+            ending = word[0].lower().removeprefix(stem)
+            found.append((word.start(), word.end() - len(ending), "surname"))
 
     mentions, taken = [], bytearray(len(text))
     for start, stop, kind in found:
@@ -171,8 +175,13 @@ def _value_of(kind: str, written: str) -> str:
 
 
 def _is_genuine(kind: str, written: str) -> bool:
-    """Check sums and syntax. Sixteen digits count as a card even if mistyped."""
+    """Check sums and syntax. Sixteen digits count as a card even if mistyped.
+
+    Signs alone, as in ``_@_.png``, name nobody, and there would be nothing in them to replace.
+    """
     value = _value_of(kind, written)
+    if kind == "email":
+        return any(map(str.isalnum, value.rpartition(".")[0]))
     if kind == "card":
         return len(value) == 16 or _luhn_digit(value[:-1]) == value[-1] and value[0] in "3456"
     if kind == "iban":
@@ -228,9 +237,11 @@ def draw_surrogate(secret: bytes, kind: str, value: str, draw: int) -> str:
         octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
         choices = [range(256) if growth else octets[len(octet)] for octet in value.split(".")]
         return ".".join(str(chance.choice(numbers)) for numbers in choices)
-    if kind == "ipv6" or kind == "secret" and _is_hex(value):
-        grown = value if kind == "ipv6" else value + "0" * growth
+    if kind == "ipv6":
+        grown = regex.sub("[^:]+", "0000", value) if growth else value
         return "".join(":" if old == ":" else f"{chance.randrange(16):x}" for old in grown)
+    if kind == "secret" and _is_hex(value):
+        return "".join(f"{chance.randrange(16):x}" for _ in range(len(value) + growth))
     if (kind, script := _script_of(value[0])) in GIVEN_NAMES:
         if draw < DRAWS_PER_PASS - 1:
             return chance.choice(GIVEN_NAMES[kind, script].split()).lower()
@@ -317,7 +328,8 @@ def replace_personal_data(documents: DataFrame, secret: bytes | None = None) ->
     """Replace the personal data in ``text``; a new column ``replaced`` lists each mention's kind.
 
     That is names, street, e-mail and network addresses, credentials, and phone, card, bank and
-    social security numbers.
+    social security numbers. A given name whose gender one text shows, as by "Mrs", has that gender
+    and the same surrogate in the texts that do not show it.
 
     Pass a ``secret``, or set ``spark.runledger.pii.secret``, to keep surrogates stable from one
     corpus to the next. Otherwise it is a digest of the affected texts, which nobody can work out
@@ -368,12 +380,29 @@ def replace_personal_data(documents: DataFrame, secret: bytes | None = None) ->
         combined = digests.agg(*[F.bit_xor(quarter.cast("long")) for quarter in quarters]).first()
         secret = hashlib.sha256(repr(tuple(combined)).encode()).digest()
 
-    mentions = affected.select("number", F.inline("mentions"))
+    salt = F.pmod(F.hash("number"), F.lit(SALTS))
+    mentions = affected.select("number", salt.alias("salt"), F.inline("mentions"))
+
+    # However often a value is mentioned, it has at most one row per kind and salt here.
+    kind = F.col("kind")
+    gender = F.when(kind.isin("female_name", "male_name"), kind)
+    known_gender = F.min(gender).over(Window.partitionBy("value"))
     with shuffles_released(spark):
-        surrogates = assign_surrogates(mentions, secret)
+        entities = (
+            mentions.select("kind", "value", "salt")
+            .distinct()
+            .withColumn("found_as", kind)
+            .withColumn("kind", F.coalesce(F.when(kind == "given_name", known_gender), kind))
+            .checkpoint()
+        )
+        (
+            entities.join(assign_surrogates(entities, secret), ["kind", "value"])
+            .select(F.col("found_as").alias("kind"), "value", "salt", "surrogate")
+            .write.parquet(f"{work}/surrogates")
+        )
     edit = F.struct("start", "stop", "kind", "surrogate")
     edits = (
-        mentions.join(surrogates, ["kind", "value"])
+        mentions.join(spark.read.parquet(f"{work}/surrogates"), ["kind", "value", "salt"])
         .groupBy("number")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
