@@ -2,7 +2,8 @@
 
 A sketch is the ascending array of a text's k smallest distinct shingle hashes. That is a uniform
 sample of its shingles, drawn the same way for every text, so sketches can be merged and compared.
-A sketch shorter than k holds all shingles, and estimates from such sketches are exact.
+A sketch shorter than k holds all shingles, and estimates from such sketches are exact. A null
+sketch, as an outer join leaves it, is unknown: ``merge`` and every estimate from it are null.
 """
 
 from collections.abc import Sequence
@@ -76,7 +77,7 @@ def merge_sketches(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE)
 def distinct_shingles(hashes: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated size of the sketched set, from how low its k-th smallest hash lies."""
     share_of_range = F.get(hashes, k - 1).cast("double") / 2.0**64 + 0.5
-    return F.coalesce(F.try_divide(F.lit(k - 1), share_of_range), F.size(hashes))
+    return F.coalesce(F.try_divide(F.lit(k - 1), share_of_range), F.array_size(hashes))
 
 
 def resemblance(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
@@ -86,7 +87,7 @@ def resemblance(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
     """
     union = merge(first, second, k)
     shared = F.array_intersect(union, F.array_intersect(first, second))
-    return F.coalesce(F.try_divide(F.size(shared), F.size(union)), F.lit(1.0))
+    return F.when(first == second, 1.0).otherwise(F.array_size(shared) / F.size(union))
 
 
 def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
@@ -97,5 +98,5 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     """
     horizon = F.coalesce(F.get(whole, k - 1), F.lit(_LARGEST_HASH))
     known = F.size(F.filter(part, lambda value: value <= horizon))
-    found = F.size(F.array_intersect(part, whole))
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(found, known))
+    found = F.array_size(F.array_intersect(part, whole))
+    return F.when(found == F.size(part), 1.0).otherwise(F.try_divide(found, known))

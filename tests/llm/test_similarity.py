@@ -57,6 +57,15 @@ def test_small_sets_are_measured_exactly(spark):
     assert estimates(spark, pairs) == [(0.5, 1, 2), (1, 1, 1), (0, 0, 1), (1, 1, 0), (0, 0, 1)]
 
 
+def test_a_missing_sketch_resembles_nothing(spark):
+    pairs = [(None, [1]), ([1], None), ([], None), (None, None)]
+    a, b = F.col("a"), F.col("b")
+    found = spark.createDataFrame(pairs, "a array<long>, b array<long>").select(
+        fingerprints.merge(a, b), fingerprints.resemblance(a, b), fingerprints.containment(a, b)
+    )
+    assert found.collect() == [(None, None, None)] * len(pairs)
+
+
 def test_large_sets_are_estimated_without_bias(spark):
     texts = [prose(seed, 6000) for seed in range(40)]
     found = estimates(spark, [(" ".join(w[:4000]), " ".join(w[1000:])) for w in texts])
