@@ -5,15 +5,17 @@ rows, and a reader lets the newest batch of each key win. After a stop, Spark ha
 batch to the job again with the same id and rows; only what is still missing of it is then added.
 
 A table that its job looks things up in is bucketed, so that a batch opens only its keys' buckets.
+Their history is compacted as it goes, so the files to open do not grow with the stream's age.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runledger.sources.storage import path_exists
+from runledger.sources.storage import path_exists, rows_so_far
 
 # Process everything that has arrived, then stop. Pass {"processingTime": "1 minute"} to keep going.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -26,6 +28,9 @@ READ_OPTIONS = {**ALL_FILES, "maxFilesPerTrigger": "5000"}
 # The default number of buckets. It must stay the same for a table's life.
 HISTORY_BUCKETS = 32
 
+# A bucket is compacted when it is opened this many batches after its last compaction.
+COMPACT_AFTER_BATCHES = 10
+
 
 def upsert_batch(
     spark: SparkSession,
@@ -55,38 +60,84 @@ def upsert_batch(
     return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
-def bucket_history(path: str, schema: StructType, among: DataFrame, buckets: int) -> DataFrame:
-    """The rows of all batches, with ``batch_id``, in the buckets of the one column of ``among``."""
-    bucket = F.pmod(F.hash(*among.columns), F.lit(buckets))
-    touched = [number for (number,) in among.select(bucket).distinct().collect()]
-    stored_schema = StructType([*schema]).add("batch_id", "long").add("bucket", "integer")
-    history = among.sparkSession.read.schema(stored_schema).parquet(path)
-    return history.where(F.col("bucket").isin(touched)).drop("bucket")
-
-
-def current_rows(
-    spark: SparkSession,
+def earlier_rows(
     path: str,
     schema: StructType,
-    key: Sequence[str],
-    among: DataFrame | None = None,
-    before_batch: int | None = None,
-    buckets: int = HISTORY_BUCKETS,
+    among: DataFrame,
+    buckets: int,
+    batch_id: int,
+    compact: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The rows of each key's newest batch. Null is a key like any other.
+    """What the batches before ``batch_id`` stored in the buckets of the one column of ``among``.
 
-    ``among`` holds the wanted values of the first key column, in a table of that many ``buckets``.
-    ``before_batch`` gives the table as it was before that batch.
+    Each row comes with its ``batch_id``. A bucket is read from its newest snapshot and the batches
+    since. When those have become too many, ``compact`` reduces the bucket's rows to the ones that
+    still matter, and they are stored as its next snapshot, which counts once it is listed.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    if among is None:
-        history = spark.read.schema(StructType([*schema]).add("batch_id", "long")).parquet(path)
-    else:
-        history = bucket_history(path, schema, among, buckets)
-        history = history.join(among.distinct(), among.columns, "left_semi")
-    if before_batch is not None:
-        history = history.where(F.col("batch_id") < before_batch)
+    spark = among.sparkSession
+    snapshots_path, listing_path = f"{path}-snapshots/rows", f"{path}-snapshots/listing"
+    stored_schema = StructType([*schema]).add("batch_id", "long").add("bucket", "integer")
+    bucket = F.pmod(F.hash(*among.columns), F.lit(buckets)).alias("bucket")
+    if batch_id == 0 or not path_exists(spark, path):
+        return spark.createDataFrame([], stored_schema).drop("bucket").limit(0)
+
+    # One row per bucket at most: its snapshot's folder, and the first batch that is not in it.
+    listing = rows_so_far(spark, listing_path, "bucket int, folder string, since long")
+    touched = (
+        among.select(bucket)
+        .distinct()
+        .join(listing, "bucket", "left")
+        .groupBy("bucket")
+        .agg(F.max_by("folder", "since").alias("folder"), F.max("since").alias("since"))
+        .fillna({"since": 0})
+        .collect()
+    )
+    since = {row.bucket: row.since for row in touched}
+    snapshots = [f"{snapshots_path}/{r.folder}/bucket={r.bucket}" for r in touched if r.folder]
+    batches = [f"{path}/batch_id={n}" for n in range(min([*since.values(), batch_id]), batch_id)]
+
+    first_batch = F.lit([since.get(number, batch_id) for number in range(buckets)])[F.col("bucket")]
+    recent = (
+        spark.read.schema(stored_schema)
+        .option("basePath", path)
+        .parquet(*(folder for folder in batches if path_exists(spark, folder)))
+        .where(F.col("batch_id") >= first_batch)
+    )
+    history = (
+        spark.read.schema(stored_schema)
+        .parquet(*(folder for folder in snapshots if path_exists(spark, folder)))
+        .unionByName(recent)
+        .drop("bucket")
+    )
+
+    due = [number for number in since if batch_id - since[number] >= COMPACT_AFTER_BATCHES]
+    if due:
+        folder = uuid.uuid4().hex
+        (
+            compact(history.where(bucket.isin(due)))
+            .select(*schema.names, F.lit(batch_id - 1).cast("long").alias("batch_id"), bucket)
+            .hint("rebalance", "bucket")
+            .write.partitionBy("bucket")
+            .parquet(f"{snapshots_path}/{folder}")
+        )
+        spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(due)).alias("bucket"),
+            F.lit(folder).alias("folder"),
+            F.lit(batch_id).cast("long").alias("since"),
+        ).write.parquet(listing_path, mode="append")
+    return history
+
+
+def newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows of the highest ``batch_id``. Null is a key like any other."""
     newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
     ranked = history.withColumn("age", F.rank().over(newest_first))
-    return ranked.where(F.col("age") == 1).select(schema.names)
+    return ranked.where(F.col("age") == 1).drop("age", "batch_id")
+
+
+def current_rows(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
+) -> DataFrame:
+    """The whole table as it stands; no rows before its first batch."""
+    history = rows_so_far(spark, path, StructType([*schema]).add("batch_id", "long"))
+    return newest_rows(history, key).select(schema.names)

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger import schemas
@@ -33,8 +33,8 @@ from runledger.streaming.changelog import (
     HISTORY_BUCKETS,
     READ_OPTIONS,
     UNTIL_CAUGHT_UP,
-    bucket_history,
     current_rows,
+    earlier_rows,
     upsert_batch,
 )
 
@@ -102,21 +102,32 @@ def stream_scan_files(
 
     def scan_batch(batch: DataFrame, _batch_id: int) -> None:
         """Append the lines of unseen versions, and only then remember those versions."""
-        unseen = (
-            logs_by_system(batch, systems)
-            .groupBy("system_type", "is_csv", *version)
-            .agg(F.min_by("file_text", "arrival").alias("file_text"))
-            .join(rows_so_far(spark, versions_path, schemas.LOG_FILES), version, "left_anti")
-            .withColumn("id", session_id())
+        arrived = logs_by_system(batch, systems).withColumn("id", session_id())
+        oldest = arrived.agg(F.min("modified_at")).first()[0] or datetime.max
+        seen = (
+            rows_so_far(spark, versions_path, schemas.LOG_FILES)
+            .where(F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest))))
+            .select(*version, F.lit(True).alias("seen"))
+            .distinct()
         )
-        with scratch_folder(spark, "unseen-files") as unseen_path:
-            unseen.write.parquet(unseen_path)
-            logs = spark.read.schema(unseen.schema).parquet(unseen_path)
+        # Copies are found from paths and times alone. As a table of known size, the few that there
+        # usually are get taken out without shuffling any text.
+        in_order = Window.partitionBy("id").orderBy("arrival")
+        copies = (
+            arrived.select("id", "arrival", *version)
+            .withColumn("place", F.row_number().over(in_order))
+            .join(seen, version, "left")
+            .where(F.col("seen") | (F.col("place") > 1))
+            .select("id", "arrival")
+        )
+        with scratch_folder(spark, "copied-files") as copies_path:
+            copies.write.parquet(copies_path)
+            copies = spark.read.schema(copies.schema).parquet(copies_path)
+            logs = arrived.join(copies, ["id", "arrival"], "left_anti")
 
             lines, _ = kept_lines(logs, systems)
             scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
             lines = lines.withColumn("scan_timestamp", scanned_at)
-            oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
             append_missing_lines(lines, logs.select("id"), oldest, results_path)
             logs.select(version).write.parquet(versions_path, mode="append")
 
@@ -235,12 +246,16 @@ def stream_session_audit(
     Each line is read once. Its condensed reading is kept, and records are made anew from those, so
     a late line can still change a status, a first value or the table of a statistics line. The
     readings are bucketed by session, and a batch opens only the buckets of its own sessions.
+    Compaction merges them across batches, so a long session's ordinary lines stay one reading.
     """
     reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
     lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
     output_path = output_path or work_folder(spark, "audit-stream")
     readings_path, audit_path = f"{output_path}/readings", f"{output_path}/audit"
 
+    def compact(history: DataFrame) -> DataFrame:
+        return condense(history.drop("batch_id"))
+
     def audit_batch(batch: DataFrame, batch_id: int) -> None:
         key = ["id", "position"]
         readings = upsert_batch(spark, condense(batch), batch_id, readings_path, key, buckets)
@@ -248,8 +263,14 @@ def stream_session_audit(
             if batch_id > 0:
                 # Add the earlier readings of these sessions, joined by part and merged again.
                 sessions = readings.select("id").distinct()
-                stored = bucket_history(readings_path, readings.schema, sessions, buckets)
-                stored = stored.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+                stored = (
+                    earlier_rows(
+                        readings_path, readings.schema, sessions, buckets, batch_id, compact
+                    )
+                    .drop("batch_id")
+                    .unionByName(readings)
+                    .withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+                )
                 parts = stored.select("id", "part").distinct().join(sessions, "id")
                 parts.write.parquet(f"{work}/parts")
                 parts = spark.read.schema(parts.schema).parquet(f"{work}/parts")

@@ -31,8 +31,9 @@ from runledger.streaming.changelog import (
     HISTORY_BUCKETS,
     READ_OPTIONS,
     UNTIL_CAUGHT_UP,
-    bucket_history,
     current_rows,
+    earlier_rows,
+    newest_rows,
     upsert_batch,
 )
 
@@ -189,14 +190,22 @@ def stream_error_bursts(
         )
     )
 
+    def newest_cells(history: DataFrame) -> DataFrame:
+        return newest_rows(history, cell_key)
+
     def chain_batch(batch: DataFrame, batch_id: int) -> None:
         """Keep the changed cells, and replace all bursts of their sessions: two may have joined."""
         changed = upsert_batch(spark, batch, batch_id, cells_path, cell_key, buckets)
-        sessions = changed.select("logscan_id")
+        sessions = changed.select("logscan_id").distinct()
+        history = (
+            earlier_rows(cells_path, cells.schema, sessions, buckets, batch_id, newest_cells)
+            .join(sessions, "logscan_id", "left_semi")
+            .unionByName(changed.withColumn("batch_id", F.lit(batch_id)))
+        )
         in_order = Window.partitionBy("logscan_id").orderBy("cell")
         pause = F.col("burst_start") - F.lag("burst_end").over(in_order)
         bursts = (
-            current_rows(spark, cells_path, cells.schema, cell_key, among=sessions, buckets=buckets)
+            newest_cells(history)
             .withColumn("after_pause", pause > F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS)))
             .withColumn("burst", F.count_if("after_pause").over(in_order))
             .groupBy("logscan_id", "burst")
@@ -295,11 +304,22 @@ def stream_task_board(
         F.when(F.col("run_status_code") != schemas.FAILED_CODE, run).alias("last_success"),
     )
 
+    def newest_tasks(history: DataFrame) -> DataFrame:
+        return newest_rows(history, key)
+
     def update_board(batch: DataFrame, batch_id: int) -> None:
         """Fold the batch into its tasks' rows as they were before it, so that a redo is safe."""
-        before = current_rows(spark, board_path, BOARD, key, batch.select(key), batch_id, buckets)
+        names = batch.select(key).distinct()
+        before = newest_tasks(
+            earlier_rows(board_path, BOARD, names, buckets, batch_id, newest_tasks)
+        )
+
+        def still_open(failures: DataFrame) -> DataFrame:
+            return _since_success(failures, before)
+
         tasks = (
-            before.drop("failures_since")
+            before.join(names, key, "left_semi")
+            .drop("failures_since")
             .unionByName(batch)
             .groupBy("task_name")
             .agg(
@@ -315,10 +335,10 @@ def stream_task_board(
 
             failed = batch.where(F.col("last_success").isNull())
             news = _since_success(failed.select("task_name", F.col("last_run").alias("run")), tasks)
-            upsert_batch(spark, news, batch_id, failures_path, ["task_name", "run"], buckets)
+            news = upsert_batch(spark, news, batch_id, failures_path, ["task_name", "run"], buckets)
 
-            stored = bucket_history(failures_path, news.schema, tasks.select(key), buckets)
-            failures = _since_success(stored, tasks)
+            stored = earlier_rows(failures_path, news.schema, names, buckets, batch_id, still_open)
+            failures = _since_success(stored.drop("batch_id").unionByName(news), tasks)
             counts = failures.groupBy("task_name").agg(F.count("*").alias("failures_since"))
             changed = tasks.join(counts, "task_name", "left").fillna({"failures_since": 0})
             upsert_batch(spark, changed, batch_id, board_path, key, buckets)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from unittest import mock
@@ -14,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from runledger.sources.storage import ensure_checkpoint_dir
-from runledger.streaming import ingest, monitors
-from runledger.streaming.changelog import current_rows, upsert_batch
+from runledger.streaming import changelog, ingest, monitors
+from runledger.streaming.changelog import current_rows, earlier_rows, newest_rows, upsert_batch
 from tests.support import audit_model, scan_model
 from tests.support.builders import START, run, stop_at_write, stored_line
 from tests.support.tables import TABLES, assert_same_rows, frame, grouped, rows_of
@@ -151,6 +152,60 @@ def test_batch_opens_only_its_own_buckets(
     assert (first[0], first[column], second[0]) == ("a", expected, "b")
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "make_row", "column", "expected"),
+    [
+        (ingest.stream_session_audit, "logscan_results", timed_error, "total_duration", "0:04:00"),
+        (monitors.stream_error_bursts, "logscan_results", timed_error, "error_count", 5),
+        (monitors.stream_task_board, "audit_records", failed_run, "failures_since", 5),
+    ],
+)
+def test_compacted_batches_are_not_opened_again(
+    spark, tmp_path, monkeypatch, replay, job, table, make_row, column, expected
+):
+    monkeypatch.setattr(changelog, "COMPACT_AFTER_BATCHES", 2)
+    deliveries = [[make_row("a", minute)] for minute in range(1, 6)]
+    replay(job, deliveries[:3], stop_at_write("snapshots/listing"), table)
+
+    # Corrupted on purpose: a batch that went back beyond the snapshot would fail.
+    files = tmp_path.glob("output/*/batch_id=[01]/bucket=*/*.parquet")
+    compacted = {file: file.read_bytes() for file in files}
+    assert compacted
+    for file in compacted:
+        file.write_bytes(b"not Parquet")
+    replay(job, deliveries[3:], table=table)
+
+    for file, content in compacted.items():
+        file.write_bytes(content)
+    (row,) = job(spark, f"{tmp_path}/data", f"{tmp_path}/output").collect()
+    assert row[column] == expected
+
+
+def test_compaction_keeps_the_failures_of_a_task_that_is_not_in_the_batch(monkeypatch, replay):
+    monkeypatch.setattr(changelog, "COMPACT_AFTER_BATCHES", 1)
+    deliveries = [[failed_run("a", 1)], [failed_run("b", 2)], [failed_run("a", 3)]]
+    job = partial(monitors.stream_task_board, buckets=1)
+    board = replay(job, deliveries, table="audit_records")
+    assert dict(board.select("task_name", "failures_since").collect()) == {"a": 2, "b": 1}
+
+
+def test_files_to_open_do_not_grow_with_the_number_of_batches(spark, tmp_path):
+    path, files_opened = f"{tmp_path}/table", []
+
+    def newest(history):
+        return newest_rows(history, ["name"])
+
+    for batch_id in range(24):
+        pairs = [{"name": name, "value": batch_id} for name in ("a", "b")]
+        rows = upsert_batch(spark, frame(spark, pairs, PAIRS), batch_id, path, ["name"], 32)
+        wanted = rows.select("name").where(F.col("name") == "a")
+        history = earlier_rows(path, PAIRS, wanted, 32, batch_id, newest)
+        found = sorted(history.select("batch_id", "name", "value", F.input_file_name()).collect())
+        assert [row[1:3] for row in found[-1:]] == [("a", batch_id - 1)] * bool(batch_id)
+        files_opened.append(len({row[3] for row in found}))
+    assert files_opened == [*range(11), *range(2, 12), 2, 3, 4]
+
+
 def test_streamed_audit_equals_the_batch_audit(replay, awkward_data):
     lines = awkward_data.logscan_results
     result = replay(ingest.stream_session_audit, halves(lines))
