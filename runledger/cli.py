@@ -30,8 +30,9 @@ SPARK_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One audit run alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Logs compress so well that even a small file is worth several tasks.
+    # Logs compress so well that even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The rule sets are hundreds of expressions; recording a call site for each slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

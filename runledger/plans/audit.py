@@ -11,7 +11,7 @@ One always-on session may hold a large share of all lines. So wherever lines mee
 session, the join key is the session and a ``part`` of its line numbers, never the session alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,33 +42,23 @@ FAILURE_MARKERS = ("session run completed with failure", "session failed", "abor
 # Wordings that make a line suspect, and harmless wordings that clear it again. Where any text may
 # stand between two words, only the first use of the leading word is tried: it sees all that a later
 # one would, and trying each would take quadratic time on a line that repeats the word.
-SUSPECT_PATTERNS = (
-    r"\b(error|fatal|fail(ed|ure)?|exception|traceback|rollback|abort|terminated"
-    r"|nullpointerexception|unhandled|segmentation fault)\b",
-    r"\bexit code\s*+[:=]?\s*+\d+\b",
-    r"(?m:^)(?>.*?\btask ).* failed\b",
-    r"(?m:^)(?>.*?\bconnection).*(refused|timed out)\b",
-)
-BENIGN_PATTERNS = (
-    r"(?m:^)(?>.*?\bdone\.).*?(pass|warn|error|skip|no-op|total)\s*=",
-    r"\b(pass|success|ok)\s*\d*\b",
-    r"\berror\s*=\s*0\b",
-    r"\bcompleted successfully\b",
-)
-# Every match of a suspect pattern holds one of these, and they are much quicker to rule out.
-SUSPECT_CUES = (
-    "error",
-    "fatal",
-    "fail",
-    "exception",
-    "back",
-    "abort",
-    "terminated",
-    "unhandled",
-    "segmentation fault",
-    "exit code",
-    "connection",
-)
+# Each pattern stands with its cues: every match holds one, and they are much quicker to rule out.
+SUSPECT_PATTERNS = {
+    r"\b(error|fatal|fail(ed|ure)?)\b": ("error", "fatal", "fail"),
+    r"\b(exception|traceback|rollback|abort|terminated|nullpointerexception|unhandled"
+    r"|segmentation fault)\b": (
+        "exception", "back", "abort", "terminated", "unhandled", "segmentation fault"
+    ),
+    r"\bexit code\s*+[:=]?\s*+\d+\b": ("exit code",),
+    r"(?m:^)(?>.*?\btask ).* failed\b": (" failed",),
+    r"(?m:^)(?>.*?\bconnection).*(refused|timed out)\b": ("refused", "timed out"),
+}
+BENIGN_PATTERNS = {
+    r"(?m:^)(?>.*?\bdone\.).*?(pass|warn|error|skip|no-op|total)\s*=": ("done.",),
+    r"\b(pass|success|ok)\s*\d*\b": ("pass", "success", "ok"),
+    r"\berror\s*=\s*0\b": ("=",),
+    r"\bcompleted successfully\b": ("completed successfully",),
+}
 
 # What is cut from the front of an error line: a date, then "level [thread] logger -".
 LEADING_DATE = r"^\[?\d{4}-\d{2}-\d{2}\]?\s*"
@@ -116,15 +106,22 @@ COPIES_PER_TASK = 4_096
 # Reading one line
 
 
+def _matches_any(lower: Column, patterns: Mapping[str, Sequence[str]]) -> Column:
+    """Whether one of the patterns matches. Each is tried only on lines with one of its cues."""
+    return any_of(
+        any_of(lower.contains(cue) for cue in cues) & lower.rlike(UNICODE + pattern)
+        for pattern, cues in patterns.items()
+    )
+
+
 def is_suspect(lower: Column) -> Column:
     """Whether a lower-cased line uses the wording of an error."""
-    has_cue = any_of(lower.contains(cue) for cue in SUSPECT_CUES)
-    return has_cue & lower.rlike(UNICODE + "|".join(SUSPECT_PATTERNS))
+    return _matches_any(lower, SUSPECT_PATTERNS)
 
 
 def is_error_line(lower: Column) -> Column:
     """Whether a lower-cased line is suspect and has no harmless phrase that overrides this."""
-    return is_suspect(lower) & ~lower.rlike(UNICODE + "|".join(BENIGN_PATTERNS))
+    return is_suspect(lower) & ~_matches_any(lower, BENIGN_PATTERNS)
 
 
 def flat_findings(text: Column, lower: Column) -> dict[str, Column]:
@@ -134,6 +131,7 @@ def flat_findings(text: Column, lower: Column) -> dict[str, Column]:
     colourless = F.regexp_replace(text, COLOUR_CODE, "")
     warning = F.coalesce(*(capture(colourless, "(?i)" + pattern) for pattern in WARNING_PATTERNS))
     tasks = [F.nullif(capture(lower, pattern), F.lit("")) for pattern in TASK_PATTERNS]
+    names_task = any_of(lower.contains(marker) for marker in START_MARKERS)
     names_user = lower.contains("user:") | lower.contains("started by:")
     # The counts are the first bracketed numbers, whatever their labels say.
     numbers = F.regexp_extract_all(lower, F.lit(STATISTICS_NUMBER), 1)
@@ -147,8 +145,8 @@ def flat_findings(text: Column, lower: Column) -> dict[str, Column]:
         "failure_marker": any_of(lower.contains(marker) for marker in FAILURE_MARKERS),
         "flat_error": F.when(is_error_line(lower), error),
         "flat_warning": F.when(lower.contains("warning"), warning),
-        "flat_run_id": capture(lower, RUN_ID_PATTERN),
-        "flat_task": F.coalesce(*tasks),
+        "flat_run_id": F.when(lower.contains("run id"), capture(lower, RUN_ID_PATTERN)),
+        "flat_task": F.when(names_task, F.coalesce(*tasks)),
         "flat_user": F.when(names_user, F.nullif(capture(lower, USER_PATTERN), F.lit(""))),
         "side": F.coalesce(*summaries),
         "table_name": F.when(lower.contains("table:"), summary_table),
@@ -613,7 +611,7 @@ def error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             "line_number",
             "scan_timestamp",
             "matching_line",
-            (~lower.rlike(UNICODE + "|".join(BENIGN_PATTERNS))).alias("is_error"),
+            (~_matches_any(lower, BENIGN_PATTERNS)).alias("is_error"),
         )
         .distinct()
     )

@@ -263,8 +263,13 @@ def csv_block_records(
     headers = assembled.where(F.col("line_number") == 0).select(
         *FILE_KEY, csv_cells(F.col("record")).alias("header")
     )
+    # Stored unpacked, so that Spark knows its true size: while it is small no text is shuffled.
+    placed = starts.join(headers, FILE_KEY)
+    writer = placed.write.option("parquet.enable.dictionary", "false")
+    writer.parquet(f"{work}/placed", compression="none")
+    placed = spark.read.schema(placed.schema).parquet(f"{work}/placed")
     return (
-        _block_pieces(blocks.join(starts.join(headers, FILE_KEY), BLOCK_KEY, "left"))
+        _block_pieces(blocks.join(placed, BLOCK_KEY, "left"))
         .where(~F.col("is_part") & (F.col("line_number") > 0))
         .select(*assembled.columns, "header")
         .unionByName(assembled.join(headers, FILE_KEY))
