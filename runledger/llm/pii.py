@@ -84,7 +84,7 @@ _STREET_WORD = regex.compile(
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
 _COUNTRY_CODE = r"\+(?<!\w.)(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
 _PLACE = rf"{_NAME}(?: {_NAME}){{0,2}}"
-_HOUSE = r"(?<![0-9][.,:/-])[1-9][0-9]{0,4}\b(?![.,:/-][0-9])"
+_HOUSE = r"[1-9](?<![0-9][.,:/-].)[0-9]{0,4}\b(?![.,:/-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
 # What a mention looks like. Only the group "value" is replaced; earlier patterns win an overlap.
@@ -99,12 +99,12 @@ _PATTERNS = [
             r"(?:[\"'](?P<value>[^\s\"']{6,}+)[\"']|(?=[a-z]*+[0-9])(?P<value>[\w/+-]{8,}))",
         ),
         ("iban", r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
-        ("card", r"\b(?<![0-9]\.)(?P<value>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b"),
+        ("card", r"\b(?P<value>[0-9](?<![0-9]\..)[0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}))\b"),
         ("card", r"\b(?P<value>3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5})\b"),
         ("ssn", r"\b(?<!-)(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})\b(?!-)"),
         ("ipv4", rf"\b(?<![0-9]\.)(?P<value>{_OCTET}(?:\.{_OCTET}){{3}})\b(?!\.[0-9])"),
         ("ipv6", r"(?<![\w:])(?P<value>(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4})(?![\w:])"),
-        ("phone", r"(?P<value>(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})\b"),
+        ("phone", r"(?=[(0-9])(?P<value>(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})\b"),
         ("phone", rf"{_COUNTRY_CODE}(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})\b"),
         ("street", rf"\b(?P<value>{_HOUSE} {_PLACE} (?:{_ENGLISH_STREET}))\b"),
         ("street", rf"\b(?P<value>{_HOUSE},? (?i:{_FRENCH_STREET}) (?:(?:{_ARTICLE}) )?{_PLACE})"),
@@ -112,13 +112,19 @@ _PATTERNS = [
         ("street", rf"\b(?P<value>\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET}) {_HOUSE})"),
     ]
 ]
-_PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?|(?P<given>\L<names>) "
-    rf"|(?i:{'|'.join(INTRODUCTIONS)}) (?!\L<titles>\b)(?P<given>{_NAME}) )"
-    rf"(?:\p{{Lu}}\. )?(?!\L<titles>\b)(?P<surname>{_NAME})",
+_SURNAME = rf"(?:\p{{Lu}}\. )?(?!\L<titles>\b)(?P<surname>{_NAME})"
+_KNOWN_PERSON = regex.compile(
+    rf"(?=\p{{Lu}})\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?|(?P<given>\L<names>) )"
+    + _SURNAME,
     titles=list(_KIND_OF_TITLE),
     names=list(_KIND_OF_NAME),
 )
+# Looking back for the phrase from each capital is far quicker than trying it at every word.
+_INTRODUCED_PERSON = regex.compile(
+    rf"(?=\p{{Lu}})(?<=\b(?i:{'|'.join(INTRODUCTIONS)}) )(?!\L<titles>\b)(?P<given>{_NAME}) "
+    + _SURNAME,
+    titles=list(_KIND_OF_TITLE),
+)
 
 # Every mention contains one of these. Arrow finds them far faster than the patterns can run.
 _HINT = (
@@ -144,12 +150,12 @@ def find_mentions(text: str) -> list[tuple[int, int, str, str]]:
         if _is_genuine(kind, match["value"])
     ]
     names = {}
-    for match in _PERSON.finditer(text):
-        given, surname = match["given"], match["surname"]
+    for match in [*_KNOWN_PERSON.finditer(text), *_INTRODUCED_PERSON.finditer(text)]:
+        title, given, surname = map(match.groupdict().get, ("title", "given", "surname"))
         if given != surname:
             names.setdefault(_GENDERED_ENDING.sub("", surname.lower()), "surname")
             if given:
-                kind = _KIND_OF_NAME.get(given) or _KIND_OF_TITLE.get(match["title"], "given_name")
+                kind = _KIND_OF_NAME.get(given) or _KIND_OF_TITLE.get(title, "given_name")
                 names.setdefault(given.lower(), kind)
     for word in regex.finditer(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}\b)", text) if names else ():
         stem = _GENDERED_ENDING.sub("", word[0].lower())
