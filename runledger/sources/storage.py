@@ -5,13 +5,17 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote, urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scratch_folder: ContextVar[str | None] = ContextVar("open_scratch_folder", default=None)
+
 
 class Table(str):
     """The name of a catalog table, with or without a database, given in place of a table's path."""
@@ -38,18 +42,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared checkpoint folder; ``checkpoint`` works from here on too."""
-    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = ensure_checkpoint_dir(spark)
+    return f"{_open_scratch_folder.get() or shared}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new work folder that is removed again after the block, so that a stream leaves no pile."""
+    """A new work folder that takes in all work folders of the block, and is removed after it.
+
+    A job that runs again and again thus leaves no pile. Its result must be stored elsewhere.
+    """
     folder = work_folder(spark, purpose)
+    token = _open_scratch_folder.set(folder)
     try:
         yield folder
     finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        _open_scratch_folder.reset(token)
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """The rows as a work table: computed once, without lineage, and of a size that Spark knows."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def rows_so_far(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -65,10 +82,16 @@ def rows_so_far(spark: SparkSession, location: str, schema: StructType | str) ->
     return spark.createDataFrame([], schema).limit(0)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path behind a path that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at the path, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
 
 
 def arrow_uri(path: str) -> str:
