@@ -12,15 +12,19 @@ from runledger.llm import (
     chat,
     decontamination,
     fingerprints,
+    infilling,
     language,
+    manifests,
     near_duplicates,
     pii,
     repeats,
+    shards,
     token_files,
     tokens,
 )
 
 TEMPLATES = {"instruct": chat.INSTRUCT, "chatml": chat.CHATML}
+SENTINELS = {"short": infilling.SHORT_SENTINELS, "fim": infilling.FIM_SENTINELS}
 
 
 def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -54,6 +58,21 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 
     jobs.add_parser("pii", parents=[tables], help="replace personal data by surrogates")
 
+    job = jobs.add_parser("shards", parents=[tables], help="shuffle into shards of equal size")
+    job.add_argument("--shards", type=int, default=shards.SHARDS)
+    job.add_argument("--seed", type=int, default=0)
+
+    job = jobs.add_parser("infill", parents=[tables], help="make fill-in-the-middle examples")
+    job.add_argument("--seed", type=int, default=1)
+    job.add_argument("--unit", choices=infilling.UNITS, default="tokens")
+    job.add_argument("--sentinels", choices=SENTINELS, default="short")
+
+    job = jobs.add_parser("manifest", parents=[tables], help="store a Merkle manifest")
+    job.add_argument("--columns", nargs="+", default=manifests.LEAF_COLUMNS)
+
+    job = jobs.add_parser("verify", parents=[tables], help="check rows against a manifest")
+    job.add_argument("--manifest", required=True, help="folder of the manifest")
+
     for name, purpose in [
         ("count-tokens", "count greedy word pieces"),
         ("encode", "turn texts into BPE ids"),
@@ -90,6 +109,19 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
             result = decontamination.find_contamination(rows, benchmark, options.window_words)
         case "pii":
             result = pii.replace_personal_data(rows)
+        case "shards":
+            shards.write_shards(rows, options.output, options.shards, options.seed)
+            return
+        case "infill":
+            result = infilling.make_infilling_examples(
+                rows, options.seed, options.unit, sentinels=SENTINELS[options.sentinels]
+            )
+        case "manifest":
+            print(manifests.build_manifest(rows, options.output, options.columns).root)
+            return
+        case "verify":
+            manifest = manifests.read_manifest(spark, options.manifest)
+            result = manifests.verify_documents(rows, manifest).drop("proof")
         case "count-tokens":
             result = tokens.count_tokens(rows, tokens.read_vocabulary(options.tokenizer))
         case "encode":

@@ -5,7 +5,7 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -25,6 +25,10 @@ ODD_DOCUMENTS = [
     (2**62, "x" * 70_000),
 ]
 
+DOCUMENT_COLUMNS = {
+    "doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"
+}
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("key", "row", "node", "ids", "position", "spans", "slice", "mentions", "found")
 
@@ -52,6 +56,10 @@ def documents_of(spark, rows):
     return table_of(spark, rows, doc_id="int64", text="string")
 
 
+def full_documents_of(spark, rows):
+    return table_of(spark, rows, **DOCUMENT_COLUMNS)
+
+
 def bag(result, *columns):
     """The rows of a DataFrame as a multiset of tuples, with arrays as tuples."""
     rows = result.select(*columns or "*").collect()
@@ -135,3 +143,42 @@ def words_kept_by_scanning(rows, window):
         kept = tuple(word for at, word in enumerate(words) if at not in removed)
         results[doc_id, text] = (doc_id, len(words), kept)
     return [results[row] for row in rows]
+
+
+def leaf_of(row):
+    doc_id, text, lang, source, n_chars = row
+    values = (doc_id, source, lang, n_chars, text)
+    return sha256("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def fold(leaf, proof):
+    for left, right in proof:
+        leaf = sha256("".join([*left, leaf, *right]))
+    return leaf
+
+
+def proofs_by_lists(rows, fan_out=16):
+    """The root, and (row, subroot, proof) for every row, from trees held as lists of levels."""
+
+    def tree(level):
+        proofs, span = [[] for _ in level], 1
+        while len(level) > 1:
+            runs = [level[at : at + fan_out] for at in range(0, len(level), fan_out)]
+            for rank, proof in enumerate(proofs):
+                run, own = divmod(rank // span, fan_out)
+                proof.append((runs[run][:own], runs[run][own + 1 :]))
+            level, span = [sha256("".join(run)) for run in runs], span * fan_out
+        return level[0], proofs
+
+    def order(row):
+        source = row[3] is not None, (row[3] or "").encode()
+        return source, row[0] is not None, row[0] or 0, leaf_of(row)
+
+    sources = [list(own) for _, own in groupby(sorted(rows, key=order), lambda row: row[3])]
+    trees = [tree([leaf_of(row) for row in own]) for own in sources]
+    root, top_proofs = tree([subroot for subroot, _ in trees])
+    return root, [
+        (row, subroot, proof + top_proof)
+        for own, (subroot, proofs), top_proof in zip(sources, trees, top_proofs)
+        for row, proof in zip(own, proofs)
+    ]

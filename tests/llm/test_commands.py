@@ -16,6 +16,7 @@ ROWS = {
     "turn": [0, 1, 0],
     "role": ["user", "assistant", "assistant"],
     "lang": ["en", None, None],
+    "source": ["a", "a", "b"],
     "text": TEXTS,
 }
 
@@ -36,6 +37,8 @@ def table(tmp_path):
         ("repeats", ["--min-words", "4"], "n_removed", [0, 6, 0]),
         ("contamination", ["--benchmark", "{table}"], "n_hit", [6, 6, 0]),
         ("pii", [], "text", TEXTS),
+        ("shards", ["--shards", "1"], "shard", [0, 0, 0]),
+        ("infill", ["--unit", "characters"], "n_units", [22, 22, 0]),
         ("count-tokens", ["--tokenizer", "{tokenizer}"], "n_tokens", [6, 6, 0]),
     ],
 )
@@ -54,3 +57,11 @@ def test_stored_ids_give_the_texts_back(spark, tmp_path, table):
 
     assert dict(spark.read.parquet(texts).collect()) == {1: TEXTS[0], 2: TEXTS[1], 3: ""}
     assert sorted(row.start for row in read_token_files(spark, files).collect()) == [0, 7, 14]
+
+
+def test_a_stored_manifest_verifies_its_rows(spark, tmp_path, table, capsys):
+    manifest, verdicts = f"{tmp_path}/manifest", f"{tmp_path}/verdicts"
+    run_job(spark, parse_options(["manifest", table, manifest, "--columns", "doc_id", "text"]))
+    run_job(spark, parse_options(["verify", table, verdicts, "--manifest", manifest]))
+    found = spark.read.parquet(verdicts).select("folded_root", "verified").collect()
+    assert found == [(capsys.readouterr().out.strip(), True)] * 3
