@@ -1,6 +1,8 @@
 """Schemas of the tables that the jobs read and write. Logged times carry no zone."""
 
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -103,6 +105,7 @@ SCAN_JOURNAL = StructType(
         StructField("file_path", StringType()),
         StructField("base_name", StringType()),
         StructField("modified_at", TimestampNTZType()),
+        StructField("size", LongType()),
         StructField("outcome", StringType()),
         StructField("stored_lines", LongType()),
         StructField("notice", StringType()),
@@ -110,6 +113,30 @@ SCAN_JOURNAL = StructType(
     ]
 )
 
+# What a block of a large flat log gave under one ``reading``, a digest of the scan's keywords.
+KEPT_LINE = StructType([StructField("line_number", LongType()), StructField("line", StringType())])
+SIFTED_BLOCKS = StructType(
+    [
+        StructField("system_type", StringType()),
+        StructField("file_path", StringType()),
+        StructField("block_no", LongType()),
+        StructField("modified_at", TimestampNTZType()),
+        StructField("reading", StringType()),
+        StructField("digest", BinaryType()),
+        StructField("lines", IntegerType()),
+        StructField("kept", ArrayType(KEPT_LINE)),
+    ]
+)
+
+# The loader's index: the days on which each part of a session has rows.
+SESSION_DAYS = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("part", LongType()),
+        StructField("day", DateType()),
+    ]
+)
+
 AUDIT = StructType(
     [
         StructField("logscan_id", StringType()),

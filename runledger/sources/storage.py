@@ -6,14 +6,19 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime, timedelta
 from urllib.parse import quote, urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How far the clock of the storage may be behind that of a job.
+STORAGE_CLOCK_SLACK = timedelta(hours=1)
+
 _open_scratch_folder: ContextVar[str | None] = ContextVar("open_scratch_folder", default=None)
 
 
@@ -69,17 +74,47 @@ def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def rows_so_far(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """What earlier runs have stored at a path or in a ``Table``; no rows before the first run."""
-    if isinstance(location, Table):
-        if spark.catalog.tableExists(location):
-            # Another program may have appended since Spark cached the table's list of files.
-            spark.catalog.refreshTable(location)
-            return spark.table(location)
-    elif path_exists(spark, location):
-        return spark.read.schema(schema).parquet(location)
-    # The limit tells the optimizer that there is nothing, and joins with it vanish from the plan.
-    return spark.createDataFrame([], schema).limit(0)
+def materialize_in_buckets(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+    """A work table that is bucketed by a key: a join on that key shuffles only the other side.
+
+    Writing it needs no shuffle either, but each task writes one file per key that it holds.
+    """
+    spark, name = rows.sparkSession, f"work_{uuid.uuid4().hex}"
+    settings = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(setting)) for setting in settings)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=work_folder(spark, purpose))
+    # Only the catalog can tell Spark of buckets. Once the plan knows them, the entry can go.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def rows_so_far(
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str,
+    written_since: datetime | None = None,
+) -> DataFrame:
+    """What earlier runs have stored at a path or in a ``Table``; no rows before the first run.
+
+    With a UTC time that has passed as ``written_since``, files that are clearly older are left out
+    unopened. A filter on a time column would not do that: Spark hands none on a time without zone
+    down to Parquet.
+    """
+    if isinstance(location, Table) and spark.catalog.tableExists(location):
+        # Another program may have appended since Spark cached the table's list of files.
+        spark.catalog.refreshTable(location)
+        rows = spark.table(location)
+    elif not isinstance(location, Table) and path_exists(spark, location):
+        rows = spark.read.schema(schema).parquet(location)
+    else:
+        # The limit tells the optimizer that there is nothing, and joins with it leave the plan.
+        return spark.createDataFrame([], schema).limit(0)
+
+    if written_since is None or written_since.replace(tzinfo=UTC) > datetime.now(UTC):
+        return rows
+    earliest = written_since.replace(tzinfo=UTC) - STORAGE_CLOCK_SLACK
+    return rows.where(F.col("_metadata.file_modification_time") >= earliest)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -61,6 +61,24 @@ def audit_records(stored_lines):
     return [session.record for session in sessions(stored_lines) if session.has_content]
 
 
+def earliest_copies(stored_lines):
+    newest_first = sorted(stored_lines, key=lambda row: row["scan_timestamp"], reverse=True)
+    return list({(row["id"], row["line_number"]): row for row in newest_first}.values())
+
+
+def merged_records(history, stored_lines):
+    table = {record["logscan_id"]: {**record, "merge_action": "unchanged"} for record in history}
+    for fresh in audit_records(stored_lines):
+        stored = table.get(fresh["logscan_id"])
+        if stored is None:
+            table[fresh["logscan_id"]] = {**fresh, "merge_action": "inserted"}
+            continue
+        for name in fresh.keys() & stored.keys():
+            if fresh[name] not in (None, "", "NA", "[]", "{}", 0, stored[name]):
+                stored.update({name: fresh[name], "merge_action": "updated"})
+    return list(table.values())
+
+
 class Session:
     """The stored rows of one id."""
 

@@ -2,12 +2,19 @@
 
 import json
 import os
+import uuid
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
+from runledger.sources import tables
+from runledger.sources.storage import Table, ensure_checkpoint_dir
+
 START = datetime(2024, 10, 1)
 
 
@@ -62,3 +69,43 @@ def stop_at_write(path_part: str, after_writing: bool = False):
             raise InterruptedError
 
     return mock.patch.object(DataFrameWriter, "parquet", write_or_stop)
+
+
+def stop_at_switch(number: int):
+    """Within this context, a job is killed instead of altering a table for the n-th time."""
+    alter, calls = tables._alter, count(1)
+
+    def alter_or_stop(*arguments, **values):
+        if next(calls) == number:
+            raise InterruptedError
+        alter(*arguments, **values)
+
+    return mock.patch.object(tables, "_alter", alter_or_stop)
+
+
+def new_name(purpose: str) -> Table:
+    """A table name that no other test uses."""
+    return Table(f"{purpose}_{uuid.uuid4().hex}")
+
+
+def spoil_rows(file: Path) -> None:
+    """Corrupt a Parquet file's rows on purpose. Its statistics, filters and time stay."""
+    content, status, layout = bytearray(file.read_bytes()), file.stat(), pq.read_metadata(file)
+    for group in map(layout.row_group, range(layout.num_row_groups)):
+        for column in map(group.column, range(group.num_columns)):
+            first = column.data_page_offset
+            stop = (column.dictionary_page_offset or first) + column.total_compressed_size
+            content[first:stop] = b"\xff" * (stop - first)
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def everything_stored(spark, *folders: Path) -> dict[Path, int | None]:
+    """Each file with its time, and each folder, under these, the warehouse and the work area."""
+    shared = ensure_checkpoint_dir(spark), spark.conf.get("spark.sql.warehouse.dir")
+    return {
+        path: path.stat().st_mtime_ns if path.is_file() else None
+        for folder in [*folders, *(Path(urlparse(uri).path) for uri in shared)]
+        for path in folder.rglob("*")
+    }
