@@ -3,6 +3,9 @@
 import re
 import warnings
 from collections.abc import Iterable
+from itertools import groupby, islice
+from math import isqrt
+from os.path import commonprefix
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
@@ -44,18 +47,33 @@ _VALUE = (
 _VALUE_LIST = r"<\*>(?:[ ,]++<\*>)++"
 _LEADING_TIME = r"\A\s*+\[?(?:[\w-]++ |[\d-]++T)?\d\d:\d\d:\d\d[^\s\]]*+\]?"
 
-# The places where Perl-style patterns and the JVM's dialect differ.
+# The places where Perl-style patterns, Python's dialect and the JVM's differ.
+_PERL_ESCAPE = r"""
+      \\(?P<sign>[pP])(?:\{(?P<property>\w+)\}|(?P<category>[A-Za-z]))
+    | (?P<perl_only>\\[zhHRe]|\\x\{[0-9A-Fa-f]+\})
+"""
 _DIALECT_TOKEN = re.compile(
-    r"""
-      (?P<end_of_text>\\Z)
+    _PERL_ESCAPE
+    + r"""
+    | (?P<end_of_text>\\Z)
+    | \\k<(?P<reference>\w+)> | \(\?P=(?P<python_reference>\w+)\)
     | (?P<unchanged>\\.|\{\d+(?:,\d*)?\})
     | (?P<at_most>\{,\d+\})
-    | (?P<brace>\{)
-    | (?P<named_group>\(\?P<\w+>)
+    | (?P<literal>\{)
+    | \(\?P?<(?P<named_group>\w+)>
     | \[(?P<class_body>\^?\]?(?:\\.|[^\]\\])*)\]
     """,
     re.VERBOSE | re.DOTALL,
 )
+# Java reads "[" and "&&" inside a class as set operations.
+_CLASS_TOKEN = re.compile(_PERL_ESCAPE + r"| \\. | (?P<literal>[\[&])", re.VERBOSE | re.DOTALL)
+
+# A fork of a trie with more ways than this first tests which range the next character lies in.
+_PLAIN_FORK = 8
+# A place is only tried if so many characters from it on each occur at their offset in some text.
+_SCREENED_CHARACTERS = 8
+# The JVM compiles nested groups by recursion, so a trie is flat below this many forks.
+_MAX_FORKS = 50
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -84,34 +102,89 @@ def wording(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(lower, _VALUE, SLOT), _VALUE_LIST, SLOT)
 
 
+def trie_pattern(texts: Iterable[str]) -> str:
+    """A JVM pattern that is found wherever one of the texts is; there must be at least one.
+
+    Texts that begin alike share that beginning, so trying a place in a line takes one step per
+    matched character rather than one per text.
+    """
+
+    def spelt(text: str) -> str:
+        return re.sub("[^a-z0-9 ]", lambda sign: rf"\x{{{ord(sign[0]):x}}}", text)
+
+    def trie(endings: list[str], forks: int) -> str:
+        shared = commonprefix([endings[0], endings[-1]])
+        if shared == endings[0]:
+            # Wherever a longer text occurs, this one does too.
+            return spelt(shared)
+        endings = [ending[len(shared) :] for ending in endings]
+        if forks == _MAX_FORKS:
+            return f"{spelt(shared)}(?:{'|'.join(map(spelt, endings))})"
+        by_first = groupby(endings, lambda ending: ending[0])
+        return spelt(shared) + fork([(first, trie([*own], forks + 1)) for first, own in by_first])
+
+    def fork(ways: list[tuple[str, str]]) -> str:
+        choices = [pattern for _, pattern in ways]
+        if len(ways) > _PLAIN_FORK:
+            step = isqrt(len(ways)) + 1
+            ranges = [ways[at : at + step] for at in range(0, len(ways), step)]
+            choices = [f"(?=[{spelt(r[0][0])}-{spelt(r[-1][0])}]){fork(r)}" for r in ranges]
+        return f"(?:{'|'.join(choices)})"
+
+    texts = sorted(set(texts))
+    columns = islice(zip(*texts), _SCREENED_CHARACTERS)
+    screen = "".join(f"[{spelt(''.join(sorted(set(column))))}]" for column in columns)
+    return f"(?={screen}){trie(texts, 0)}"
+
+
 def java_pattern(spark: SparkSession, pattern: str) -> str | None:
     r"""A user's Perl-style pattern as Spark must be given it, or ``None`` if it is not valid.
 
-    The dialect is that of Python's ``re``: it has ``\Z`` and ``(?P<name>...)``, and it has no
-    ``\z``, ``\h``, ``\p{...}`` or ``(?<name>...)``.
+    The dialect is that of Python's ``re``, with these forms of Perl added: ``\z``, ``\h``, ``\H``,
+    ``\R``, ``\e``, ``\x{...}``, ``(?<name>...)``, ``\k<name>``, and Unicode categories and scripts
+    in any case, as in ``\p{L}`` or ``\p{greek}``.
     """
 
-    def translate(token: re.Match) -> str:
+    def for_java(token: re.Match) -> str:
+        value = token[token.lastgroup or 0]
         match token.lastgroup:
+            case "property" | "category":
+                name = value.capitalize() if len(value) <= 2 else f"Is{value}"
+                return "\\" + token["sign"] + "{" + name + "}"
             case "end_of_text":
                 return r"\z"
             case "at_most":
-                return "{0" + token[0][1:]
-            case "brace":
-                return r"\{"
+                return "{0" + value[1:]
+            case "literal":
+                return "\\" + value
+            # Java's group names have only ASCII letters and digits.
+            case "named_group":
+                return f"(?<g{value.encode().hex()}>"
+            case "reference" | "python_reference":
+                return rf"\k<g{value.encode().hex()}>"
+            case "class_body":
+                return f"[{_CLASS_TOKEN.sub(for_java, value)}]"
+            case _:
+                return token[0]
+
+    def for_python(token: re.Match) -> str:
+        """Stand-ins for Perl's forms. Python judges the syntax, as Java lets some faults pass."""
+        match token.lastgroup:
+            case "property" | "category" | "perl_only":
+                return r"\x00"
             case "named_group":
-                return "("
+                return f"(?P<{token['named_group']}>"
+            case "reference":
+                return f"(?P={token['reference']})"
             case "class_body":
-                # Java reads "[" and "&&" inside a class as set operations.
-                body = token["class_body"]
-                return "[" + re.sub(r"(\\.)|[\[&]", lambda hit: hit[1] or "\\" + hit[0], body) + "]"
+                return f"[{_CLASS_TOKEN.sub(for_python, token['class_body'])}]"
             case _:
                 return token[0]
 
-    translated = _DIALECT_TOKEN.sub(translate, pattern)
+    translated = _DIALECT_TOKEN.sub(for_java, pattern)
     try:
         with warnings.catch_warnings(action="ignore", category=FutureWarning):
-            re.compile(pattern)
+            re.compile(_DIALECT_TOKEN.sub(for_python, pattern))
         spark._jvm.java.util.regex.Pattern.compile(translated)
     except (re.error, OverflowError, IllegalArgumentException):
         return None

@@ -1,7 +1,7 @@
 """The settings that steer the scanner and the loader: configured systems and their watermarks.
 
 Both are small and become constants of a job's plan, so that each keyword's pattern is compiled once
-and time filters reach the Parquet scan. More than ``MAX_SETTINGS`` systems are refused, never cut.
+and time filters prune partitions. More than ``MAX_SETTINGS`` systems are refused, never cut.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.text import UNICODE, WHITE_SPACE, java_pattern
-from runledger.schemas import WATERMARK_HISTORY
+from runledger.functions.text import UNICODE, WHITE_SPACE, any_of, java_pattern, trie_pattern
+from runledger.schemas import SCAN_CONFIG_FILE, WATERMARK_HISTORY
 from runledger.sources.storage import path_exists
 
 MAX_SETTINGS = 10_000
@@ -21,6 +21,9 @@ MAX_SETTINGS = 10_000
 MOMENT_FORMAT = "%Y-%m-%d %H:%M:%S"
 EPOCH = datetime(1970, 1, 1)
 
+# Up to this many keywords, searching for each in turn is quicker than one pattern for all.
+FEW_KEYWORDS = 64
+
 _METACHARACTERS = frozenset(r".^$*+?{}[]\|()")
 
 
@@ -48,6 +51,14 @@ class System:
     since: datetime = EPOCH
     malformed_watermark: str | None = None
 
+    def hits(self, line: Column) -> Column:
+        """Whether any keyword is in a lower-case line. A long list is searched for as a trie."""
+        if len(self.keywords) <= FEW_KEYWORDS:
+            return any_of(keyword.hits(line) for keyword in self.keywords)
+        as_text = line.rlike(trie_pattern(keyword.text for keyword in self.keywords))
+        patterns = [keyword.pattern for keyword in self.keywords if keyword.pattern is not None]
+        return any_of([as_text, *(line.rlike(UNICODE + pattern) for pattern in patterns)])
+
 
 def parse_keyword(spark: SparkSession, text: str, use_patterns: bool) -> Keyword:
     """A lower-case keyword, as a pattern too if those are wanted and it has special characters."""
@@ -57,6 +68,17 @@ def parse_keyword(spark: SparkSession, text: str, use_patterns: bool) -> Keyword
     return Keyword(text, pattern, valid=pattern is not None)
 
 
+def read_systems(
+    spark: SparkSession,
+    config_path: str,
+    watermarks_path: str | None = None,
+    use_patterns: bool = True,
+) -> list[System]:
+    """:func:`load_systems` for a JSON file that holds an array of them."""
+    config = spark.read.json(config_path, SCAN_CONFIG_FILE, multiLine=True, mode="FAILFAST")
+    return load_systems(config, watermarks_path, use_patterns)
+
+
 def load_systems(
     config: DataFrame, watermarks_path: str | None = None, use_patterns: bool = True
 ) -> list[System]:
