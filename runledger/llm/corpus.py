@@ -26,6 +26,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHORT_WORD_BYTES = 32
 
+# Tasks screen hashes against a bitmap of at most 16 MiB, however many it was built from.
+_MAX_SCREEN_BITS = 1 << 27
+
 
 def document_key(documents: DataFrame) -> Column:
     """What identifies a document in joins: its ``doc_id`` and a hash of its ``text``.
@@ -70,6 +73,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def build_screen(hashes: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for each hash of a column. What passes by chance is lost in a join."""
+    n_bits = min(1 << (hashes.count().bit_length() + 10), _MAX_SCREEN_BITS)
+    bit = hashes[0].bitwiseAND(n_bits - 1).cast("int")
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    cells = hashes.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(one_bit)).toArrow()
+    screen = np.zeros(n_bits // 64, np.int64)
+    screen[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
+    return screen
+
+
+def passes_screen(hashes: np.ndarray, screen: np.ndarray) -> np.ndarray:
+    """Whether each signed 64-bit hash has its bit set in a screen."""
+    return screen[(hashes >> 6) & (len(screen) - 1)] >> (hashes & 63) & 1 != 0
+
+
 class Words:
     """The words of some texts, numbered straight through. A null text has none.
 

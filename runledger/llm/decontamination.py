@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.llm.corpus import KEY_TYPE, LETTERS_AND_DIGITS, Words, document_key, text_chunks
+from runledger.llm.corpus import (
+    KEY_TYPE,
+    LETTERS_AND_DIGITS,
+    Words,
+    build_screen,
+    document_key,
+    passes_screen,
+    text_chunks,
+)
 from runledger.sources.storage import work_folder
 
 WINDOW_WORDS = 10
@@ -24,9 +32,6 @@ SHINGLE_WORDS = 3
 # A passage that much of the corpus repeats is joined under this many keys.
 SALTS = 16
 
-# Tasks screen shingles against a bitmap of at most 16 MiB, whatever the size of the benchmark.
-_MAX_SCREEN_BITS = 1 << 27
-
 
 def find_contamination(
     documents: DataFrame,
@@ -45,7 +50,8 @@ def find_contamination(
     sorted ``item_ids`` that occur and ``contaminated``. Null and empty texts have no words, in both
     tables. Each document row gives one row, also where ids are null or repeated. Repeated items
     count once, and an item without an id contaminates but is not listed. Other columns are ignored.
-    No documents give no rows, and no items leave every document clean.
+    No documents give no rows, and no items leave every document clean. A very long text is searched
+    in full, in linear time and about 25 times its size in memory.
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("A window needs a word, and containment must lie above 0 and up to 1.")
@@ -80,7 +86,7 @@ def find_contamination(
 
     # Rarity: how often the whole corpus uses each shingle of the benchmark.
     any_shingle = spark.sparkContext.broadcast(
-        _build_screen(item_windows.select(F.explode("shingles").alias("shingle")))
+        build_screen(item_windows.select(F.explode("shingles").alias("shingle")))
     )
 
     def count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +118,7 @@ def find_contamination(
     prefixes = spark.read.parquet(f"{work}/prefixes")
 
     # Probes: each use of a prefix shingle, with the words around it that a window can reach.
-    prefix_shingle = spark.sparkContext.broadcast(_build_screen(prefixes))
+    prefix_shingle = spark.sparkContext.broadcast(build_screen(prefixes))
 
     def find_probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -188,22 +194,10 @@ def _spell(words: Words, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return pa.array([b" ".join(words.data[a:b].split()) for a, b in spans], pa.string())
 
 
-def _build_screen(shingles: DataFrame) -> np.ndarray:
-    """A bitmap with a bit set for each ``shingle``. What passes by chance is lost in the join."""
-    n_bits = min(1 << (shingles.count().bit_length() + 10), _MAX_SCREEN_BITS)
-    bit = F.col("shingle").bitwiseAND(n_bits - 1).cast("int")
-    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    cells = shingles.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(one_bit)).toArrow()
-    screen = np.zeros(n_bits // 64, np.int64)
-    screen[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
-    return screen
-
-
 def _screened(words: Words, size: int, screen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first words and the hashes of the shingles of ``size`` words that pass the screen."""
     hashes = words.shingles(size).view(np.int64)
-    passes = screen[(hashes >> 6) & (len(screen) - 1)] >> (hashes & 63) & 1 != 0
-    places = np.flatnonzero(passes & (words.remaining >= size))
+    places = np.flatnonzero(passes_screen(hashes, screen) & (words.remaining >= size))
     return places, hashes[places]
 
 
