@@ -1,22 +1,25 @@
 """Language identification by compression.
 
-A language's model is a zstandard raw-content dictionary: a plain sample of its text. A document
-compresses best with the sample of its own language, whose words it can refer back to.
+A language's model is a zstandard raw-content dictionary: the words and word pairs that most of its
+texts use. A document compresses best with those of its own language, which it can refer back to.
 """
 
 import string
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runledger.sources.storage import materialize, scratch_folder
+
 UNDETERMINED = "und"
 
-SAMPLE_DOCUMENTS = 400
-EXCERPT_CHARS = 400
-MAX_LANGUAGES = 256
+# The labelled rows that the model is fitted on, all languages together.
+SAMPLE_DOCUMENTS = 4_000
+DICTIONARY_BYTES = 1 << 16
 MIN_MARGIN = 0.02
 
 # Texts are compressed in pieces, or a long one would soon learn more from itself than from
@@ -24,6 +27,9 @@ MIN_MARGIN = 0.02
 PIECE_BYTES = 2048
 COMPRESSION_LEVEL = 5
 
+# A language's phrases are dealt into this many lanes, each filling its part of the dictionary.
+_LANES = 64
+
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _ONLY_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -36,15 +42,16 @@ def _plain_words(text: str) -> bytes:
 def train_dictionaries(
     labelled: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
-    excerpt_chars: int = EXCERPT_CHARS,
-    max_languages: int = MAX_LANGUAGES,
+    dictionary_bytes: int = DICTIONARY_BYTES,
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of the rows, the most common language first.
 
-    The model is fitted on a bounded sample: per language, the middle ``excerpt_chars`` characters
-    of the ``sample_documents`` distinct texts of lowest hash. So copies count once, and the order
-    of rows is of no account. Rows without a label or without a letter teach nothing. More than
-    ``max_languages`` labels raise a ``ValueError``.
+    The model is fitted on a sample of at most ``sample_documents`` rows, shared equally among the
+    languages; were there more languages than that, the rarest would get none. A language's share is
+    its distinct texts of lowest hash. So copies count once, and the order of rows is of no account.
+
+    Sampled texts count in full. A dictionary is filled with the phrases that most of them hold, so
+    a very long text weighs no more than another. Rows without a label or a letter teach nothing.
     """
     text = F.col("text")
     examples = labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
@@ -54,31 +61,48 @@ def train_dictionaries(
         examples.groupBy("lang")
         .agg(F.approx_count_distinct("draw").alias("texts"))
         .orderBy(F.desc("texts"), "lang")
-        .take(max_languages + 1)
+        .take(sample_documents)
     )
-    if len(languages) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
     if not languages:
         return {}
 
-    # Thin each language to about twice its sample first, so that no task gets a whole language.
+    @F.arrow_udf("array<binary>")
+    def phrases_in(texts: pa.Array) -> pa.Array:
+        def phrases(words: list[bytes]) -> list[bytes]:
+            return [*{*words, *map(b" ".join, pairwise(words))}]
+
+        found = [phrases(_plain_words(one.as_py()).split()) for one in texts]
+        return pa.array(found, pa.list_(pa.binary()))
+
+    # Thin each language to about twice its share first, so that no task gets a whole language.
+    share = sample_documents // len(languages)
     rates = F.map_from_arrays(
         F.lit([lang for lang, _ in languages]),
-        F.lit([(2 * sample_documents + 20) / max(texts, 1) for _, texts in languages]),
-    )
-    middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    sample = (
-        examples.where(F.col("draw") <= rates[F.col("lang")])
-        .select("lang", "draw", F.substring(text, middle, excerpt_chars).alias("excerpt"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= sample_documents)
-        .collect()
+        F.lit([(2 * share + 20) / max(texts, 1) for _, texts in languages]),
     )
-    excerpts = {lang: [] for lang, _ in languages}
-    for row in sorted(sample):
-        excerpts[row.lang].append(row.excerpt)
-    return {lang: _plain_words(" ".join(texts)) for lang, texts in excerpts.items()}
+    with scratch_folder(labelled.sparkSession, "language-model"):
+        thinned = examples.where(F.col("draw") <= rates[F.col("lang")]).distinct()
+        thinned = materialize(thinned, "sample")
+        chosen = (
+            thinned.select("lang", "draw")
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+            .where(F.col("rank") <= share)
+        )
+        in_lane = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(_LANES)))
+        commonest = in_lane.orderBy(F.desc("count"), F.length("phrase"), "phrase")
+        entries = (
+            thinned.join(chosen, ["lang", "draw"], "left_semi")
+            .select("lang", F.explode_outer(phrases_in("text")).alias("phrase"))
+            .groupBy("lang", "phrase")
+            .count()
+            .withColumn("filled", F.sum(F.length("phrase") + 1).over(commonest))
+            .where(F.col("filled") < dictionary_bytes // _LANES)
+            .groupBy("lang")
+            .agg(F.sort_array(F.collect_list(F.struct("count", "phrase")))["phrase"])
+        )
+        # The commonest come last, where they are cheapest to refer to.
+        phrases_of = dict(entries.collect())
+    return {lang: b" ".join([b"", *phrases_of.get(lang, []), b""]) for lang, _ in languages}
 
 
 def predict_language(
@@ -136,7 +160,8 @@ def identify_languages(
 ) -> DataFrame:
     """``doc_id`` and the fields of ``predict_language`` for every row, with no shuffle.
 
-    Each row is judged by its text alone, also where ids are null or repeated. Other columns are
+    Each row is judged by its text alone, also where ids are null or repeated. A very long text is
+    compressed in full, in linear time and a few times its size in memory. Other columns are
     ignored, and an empty table gives an empty one.
     """
     prediction = predict_language(F.col("text"), dictionaries, min_margin)

@@ -1,8 +1,11 @@
 """Language identification: held-out accuracy, and made-up texts for the edge cases."""
 
+import re
 import zlib
 
-import pytest
+import pyarrow as pa
+import pyarrow.parquet as pq
+import zstandard
 
 from runledger.llm import language
 from tests.llm.support import ODD_DOCUMENTS, documents_of, sample_folder, sample_rows, table_of
@@ -43,14 +46,56 @@ def test_narrow_margins_and_texts_without_letters_are_rejected(spark):
 
 
 def test_the_sample_is_bounded_and_copies_count_once(spark):
-    rows = [("en", f"text {'x' * n}") for n in range(300)]
-    model = language.train_dictionaries(labelled(spark, rows), 10, 20)
-    assert len(model["en"]) <= 10 * 21 + 1
-    assert model == language.train_dictionaries(
-        labelled(spark, rows[::-1] + rows[:1] * 900), 10, 20
+    rows = [("en", f"text {'x' * n}") for n in range(1, 300)]
+    model = language.train_dictionaries(labelled(spark, rows), 10)
+    assert len(set(model["en"].split()) - {b"text"}) == 10
+    assert model == language.train_dictionaries(labelled(spark, rows[::-1] + rows[:1] * 900), 10)
+
+
+def test_whole_texts_teach_and_any_number_of_languages(spark):
+    rows = [("long", f"opening {'filler ' * 50_000} closing")]
+    rows += [(f"language {number}", "word") for number in range(300)]
+    model = language.train_dictionaries(labelled(spark, rows))
+    assert len(model) == 301 and set(model["long"].split()) == {b"opening", b"filler", b"closing"}
+
+
+def test_predictions_equal_plain_compression_and_held_out_rows_teach_nothing(spark, tmp_path):
+    rows = sample_rows("documents", "doc_id", "lang", "text", size="sf0.001")
+    is_held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id, _, _ in rows}
+    teaching = [(lang, text) for doc_id, lang, text in rows if not is_held_out[doc_id]]
+    model = language.train_dictionaries(labelled(spark, teaching))
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5,
+        source_size=2048,
+        dict_size=max(map(len, model.values())),
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
     )
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        language.train_dictionaries(labelled(spark, [*rows, ("de", "ja")]), max_languages=1)
+    compressors = {
+        lang: zstandard.ZstdCompressor(
+            dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
+            compression_params=settings,
+        )
+        for lang, content in model.items()
+    }
+
+    def verdict(text):
+        data = re.sub(rb"[\t-\r -@\[-`{-~]+", b" ", f" {text.lower()} ".encode())
+        pieces = [data[at : at + 2048] for at in range(0, len(data), 2048)]
+        sizes = {lang: sum(len(c.compress(p)) for p in pieces) for lang, c in compressors.items()}
+        best, second = sorted(sizes, key=sizes.get)[:2]
+        has_letter = any(map(str.isalpha, text))
+        return (best, 1 - sizes[best] / sizes[second]) if has_letter else ("und", 0)
+
+    mislabelled = [
+        {"doc_id": doc_id, "lang": "held out" if is_held_out[doc_id] else lang, "text": text}
+        for doc_id, lang, text in rows
+    ]
+    pq.write_table(pa.Table.from_pylist(mislabelled), tmp_path / "documents.parquet")
+    found = language.document_languages(spark, str(tmp_path)).collect()
+    assert {row.doc_id: (row.lang_pred, row.score) for row in found} == {
+        doc_id: verdict(text) for doc_id, _, text in rows
+    }
 
 
 def test_one_language_none_and_no_documents(spark):
