@@ -1,75 +1,62 @@
 """Personal data, replaced by surrogates that read like the real thing.
 
-Mentions are found by pattern and reduced to an entity: a kind and a value without its formatting.
-Each entity of the corpus draws a surrogate of the same kind, script, gender and shape from a keyed
-hash. A draw is refused if it is a real value of the corpus or another entity's surrogate. So two
-mentions get the same surrogate exactly when they are the same entity, across all documents.
+Names are learnt from the corpus, and other mentions are found by pattern. A mention is reduced to
+an entity: a kind and a value without its formatting. Each entity of the corpus draws a surrogate of
+the same kind, script, gender and shape from a keyed hash. A draw is refused if it is a real value
+of the corpus or another entity's surrogate. So two mentions get the same surrogate exactly when
+they are the same entity, across all documents.
 """
 
 import hashlib
 import hmac
 import ipaddress
+import logging
 import random
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
+from itertools import chain, count, pairwise
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.corpus import shuffles_released
-from runledger.sources.storage import work_folder
+from runledger.llm.names import (
+    GIVEN_NAMES,
+    HAN_SURNAMES,
+    NAME,
+    NAME_KINDS,
+    POSSIBLE_NAME,
+    learn_names,
+    name_mentions,
+    passing_words,
+    word_screen,
+)
+from runledger.sources.storage import materialize, scratch_folder, work_folder
+
+logger = logging.getLogger(__name__)
 
 SECRET_SETTING = "spark.runledger.pii.secret"
 
-# An entity draws this many surrogates per pass. From the third pass on they grow longer, because
-# short values, such as addresses of single digits, can use up all surrogates of their shape.
+# An entity draws once, and after a collision up to this many times per pass. From the third set of
+# draws on surrogates grow longer, because short values, such as addresses of single digits, can use
+# up all surrogates of their shape. Network addresses stay well-formed for the first such steps.
 DRAWS_PER_PASS = 4
-MAX_PASSES = 12
+_WELL_FORMED_STEPS = 8
 
 # An entity that much of the corpus mentions, as in a footer, is joined under this many keys.
 SALTS = 1024
 
-# Common given names by gender and script. One of them, or a title, makes the next word a surname.
-GIVEN_NAMES = {
-    ("female_name", "LATIN"): """Alice Amanda Anna Barbara Camille Carmen Catherine Charlotte Claire
-        Claudia Elena Elizabeth Emily Emma Fatima Isabel Jane Jennifer Jessica Julia Karen Laura
-        Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nancy Olivia Patricia Petra Priya
-        Rachel Sabine Sarah Sofia Sophie Susan Ursula""",
-    ("male_name", "LATIN"): """Ahmed Alejandro Andrew Antonio Bob Brian Carlos Charles Christopher
-        Daniel David Diego François Hans Jacques James Javier John José Joseph Juan Jürgen Kevin
-        Klaus Luis Matthew Michael Miguel Mohammed Nicolas Pablo Paul Peter Pierre Richard Robert
-        Stefan Steven Thomas William Wolfgang""",
-    ("female_name", "CYRILLIC"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("male_name", "CYRILLIC"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей",
-    ("female_name", "GREEK"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("male_name", "GREEK"): "Γιώργος Δημήτρης Ιωάννης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-TITLES = {
-    "female_name": "Mrs Ms Miss Mme Madame Mlle Frau Sra Señora Госпожа Κυρία",
-    "male_name": "Mr Monsieur Herr Señor Господин Κύριος",
-    "given_name": "Dr Prof",
-}
-# Phrases after which two capitalised words are a person's name, whatever the given name is.
-INTRODUCTIONS = (
-    "my name is", "full name:", "je m'appelle", "ich heiße", "mein name ist", "me llamo", "зовут"
-)
-_KIND_OF_NAME = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names.split()}
-_KIND_OF_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles.split()}
-
 # Per script: its vowels, its consonants, and how an invented female and male name end.
 _SCRIPTS = {
     "LATIN": ("aeiou", "bcdfghjklmnprstvz", "na", "no"),
     "CYRILLIC": ("аеиоуыэюя", "бвгдзклмнпрстх", "на", "н"),
     "GREEK": ("αεηιουω", "βγδθκλμνπρτφχ", "να", "νος"),
+    "ARABIC": ("اوي", "بتجحدرسفكلمن", "ة", "ن"),
 }
 
-# Endings of surnames that show a gender. They stay, and relatives share the stem before them.
-_GENDERED_ENDING = regex.compile(r"(?<=..)(?:[ое]ва?|ина?|ск(?:ая|ий)|sk[ai]|ov[aá]?|ος|ου|ης)$")
-
 # The words that make a name a street. They stay, so that a surrogate still reads as an address.
 _ENGLISH_STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd|Drive|Terrace"
 _FRENCH_STREET = "rue|avenue|boulevard|impasse|allée|quai"
@@ -81,9 +68,8 @@ _STREET_WORD = regex.compile(
     rf"|(?:{_GERMAN_STREET})\b)"
 )
 
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
 _COUNTRY_CODE = r"\+(?<!\w.)(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
-_PLACE = rf"{_NAME}(?: {_NAME}){{0,2}}"
+_PLACE = rf"{NAME}(?: {NAME}){{0,2}}"
 _HOUSE = r"[1-9](?<![0-9][.,:/-].)[0-9]{0,4}\b(?![.,:/-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
@@ -106,31 +92,16 @@ _PATTERNS = [
         ("ipv6", r"(?<![\w:])(?P<value>(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4})(?![\w:])"),
         ("phone", r"(?=[(0-9])(?P<value>(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})\b"),
         ("phone", rf"{_COUNTRY_CODE}(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})\b"),
+        ("phone", r"\b0(?<![0-9][ ./-]0)(?P<value>[1-9][0-9]{1,3}[ /][0-9]{3,4} ?[0-9]{3,4})\b"),
+        ("phone", r"\b0(?<![0-9][ ./-]0)(?P<value>[1-9](?:[ .][0-9]{2}){4})\b(?![ .][0-9])"),
         ("street", rf"\b(?P<value>{_HOUSE} {_PLACE} (?:{_ENGLISH_STREET}))\b"),
         ("street", rf"\b(?P<value>{_HOUSE},? (?i:{_FRENCH_STREET}) (?:(?:{_ARTICLE}) )?{_PLACE})"),
         ("street", rf"\b(?P<value>(?i:{_SPANISH_STREET}) (?:(?:{_ARTICLE}) )?{_PLACE},? {_HOUSE})"),
         ("street", rf"\b(?P<value>\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET}) {_HOUSE})"),
     ]
 ]
-_SURNAME = rf"(?:\p{{Lu}}\. )?(?!\L<titles>\b)(?P<surname>{_NAME})"
-_KNOWN_PERSON = regex.compile(
-    rf"(?=\p{{Lu}})\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?|(?P<given>\L<names>) )"
-    + _SURNAME,
-    titles=list(_KIND_OF_TITLE),
-    names=list(_KIND_OF_NAME),
-)
-# Looking back for the phrase from each capital is far quicker than trying it at every word.
-_INTRODUCED_PERSON = regex.compile(
-    rf"(?=\p{{Lu}})(?<=\b(?i:{'|'.join(INTRODUCTIONS)}) )(?!\L<titles>\b)(?P<given>{_NAME}) "
-    + _SURNAME,
-    titles=list(_KIND_OF_TITLE),
-)
-
-# Every mention contains one of these. Arrow finds them far faster than the patterns can run.
-_HINT = (
-    rf"[0-9@:=_-]|AKIA|(?i:{'|'.join(INTRODUCTIONS)})"
-    rf"|(?:{'|'.join([*_KIND_OF_TITLE, *_KIND_OF_NAME])})\.? \p{{Lu}}"
-)
+# Every match of the patterns contains one of these, which are far quicker to rule out.
+_HINT = regex.compile("[0-9@:=_-]")
 
 _GROUPED_KINDS = ("card", "ssn", "phone", "iban")
 _MENTION = pa.struct(
@@ -138,38 +109,25 @@ _MENTION = pa.struct(
 )
 
 
-def find_mentions(text: str) -> list[tuple[int, int, str, str]]:
-    """The start, stop, kind and value of each mention, in order and without overlaps.
+def find_mentions(
+    text: str, screened: Callable[[Iterable[str]], set[str]] | None = None
+) -> list[tuple[int, int, str, str]]:
+    """The start, stop, kind and value of each mention, in order.
 
-    Once a text has introduced a person, each part of the name counts wherever it stands alone.
+    Names that the text itself cues are found in any case. With a function that gives the words
+    which are ``screened`` as names of the corpus, their other uses come as ``possible_name``. Only
+    those may overlap each other.
     """
-    found = [
-        (*match.span("value"), kind)
-        for kind, pattern in _PATTERNS
-        for match in pattern.finditer(text)
-        if _is_genuine(kind, match["value"])
-    ]
-    names = {}
-    for match in [*_KNOWN_PERSON.finditer(text), *_INTRODUCED_PERSON.finditer(text)]:
-        title, given, surname = map(match.groupdict().get, ("title", "given", "surname"))
-        if given != surname:
-            names.setdefault(_GENDERED_ENDING.sub("", surname.lower()), "surname")
-            if given:
-                kind = _KIND_OF_NAME.get(given) or _KIND_OF_TITLE.get(title, "given_name")
-                names.setdefault(given.lower(), kind)
-    for word in regex.finditer(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}\b)", text) if names else ():
-        stem = _GENDERED_ENDING.sub("", word[0].lower())
-        if word[0].lower() in names:
-            found.append((*word.span(), names[word[0].lower()]))
-        elif names.get(stem) == "surname":
-            ending = word[0].lower().removeprefix(stem)
-            found.append((word.start(), word.end() - len(ending), "surname"))
-
     mentions, taken = [], bytearray(len(text))
-    for start, stop, kind in found:
-        if not any(taken[start:stop]):
-            taken[start:stop] = b"\1" * (stop - start)
-            mentions.append((start, stop, kind, _value_of(kind, text[start:stop])))
+    for kind, pattern in _PATTERNS if _HINT.search(text) or "AKIA" in text else ():
+        for match in pattern.finditer(text):
+            start, stop = match.span("value")
+            if _is_genuine(kind, match["value"]) and not any(taken[start:stop]):
+                taken[start:stop] = b"\1" * (stop - start)
+                mentions.append((start, stop, kind, _value_of(kind, match["value"])))
+    for start, stop, kind in name_mentions(text, screened or set):
+        if (screened or kind != POSSIBLE_NAME) and not any(taken[start:stop]):
+            mentions.append((start, stop, kind, text[start:stop].lower()))
     return sorted(mentions)
 
 
@@ -218,6 +176,7 @@ def draw_surrogate(secret: bytes, kind: str, value: str, draw: int) -> str:
     """An entity's surrogate number ``draw``. Without the secret it tells only the value's shape."""
     chance = random.Random(hmac.digest(secret, f"{kind}:{draw}:{value}".encode(), "sha256"))
     growth = max(draw // DRAWS_PER_PASS - 1, 0)
+    excess = max(growth - _WELL_FORMED_STEPS, 0)
 
     def alike(part: str) -> str:
         grown = part + "".join(filter(str.isalnum, part))[-1:] * growth
@@ -241,13 +200,16 @@ def draw_surrogate(secret: bytes, kind: str, value: str, draw: int) -> str:
         return regex.sub(r"\b0", chance.choice("123456789"), "".join(parts))
     if kind == "ipv4":
         octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-        choices = [range(256) if growth else octets[len(octet)] for octet in value.split(".")]
+        any_octet = range(256 << excess)
+        choices = [any_octet if growth else octets[len(octet)] for octet in value.split(".")]
         return ".".join(str(chance.choice(numbers)) for numbers in choices)
     if kind == "ipv6":
-        grown = regex.sub("[^:]+", "0000", value) if growth else value
+        grown = regex.sub("[^:]+", "0" * (4 + excess), value) if growth else value
         return "".join(":" if old == ":" else f"{chance.randrange(16):x}" for old in grown)
     if kind == "secret" and _is_hex(value):
         return "".join(f"{chance.randrange(16):x}" for _ in range(len(value) + growth))
+    if kind in NAME_KINDS and value[0] in HAN_SURNAMES:
+        return chance.choice(HAN_SURNAMES) + alike(value[1:])
     if (kind, script := _script_of(value[0])) in GIVEN_NAMES:
         if draw < DRAWS_PER_PASS - 1:
             return chance.choice(GIVEN_NAMES[kind, script].split()).lower()
@@ -295,23 +257,21 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` that is no value and is not shared.
 
     Real values and settled surrogates claim their text first. A draw gets it only if there is no
-    such claim and no earlier draw, and each entity takes the first draw that it gets. The outcome
-    depends only on the secret and the set of entities.
+    such claim and no earlier draw, and each entity takes the first draw that it gets. Passes go on
+    until all are settled. An entity is ``widened`` if its shape was so crowded that it had to take
+    a longer one. The outcome depends only on the secret and the set of entities.
     """
-    spark = entities.sparkSession
-    work = work_folder(spark, "surrogates")
-
-    @F.udf("string", useArrow=True)
-    def drawn(kind: str, value: str, draw: int) -> str:
-        return draw_surrogate(secret, kind, value, draw)
-
-    waiting = entities.select("kind", "value").distinct().checkpoint()
-    real_values = waiting.select(F.col("value").alias("surrogate"))
-    reserved = real_values
-    for first_draw in range(0, MAX_PASSES * DRAWS_PER_PASS, DRAWS_PER_PASS):
-        numbers = F.lit([*range(first_draw, first_draw + DRAWS_PER_PASS)])
-        (
-            waiting.withColumn("draw", F.explode(numbers))
+
+    @F.arrow_udf("string")
+    def drawn(kinds: pa.Array, values: pa.Array, draws: pa.Array) -> pa.Array:
+        wanted = zip(kinds.to_pylist(), values.to_pylist(), draws.to_pylist())
+        return pa.array([draw_surrogate(secret, *one) for one in wanted], "string")
+
+    waiting = materialize(entities.select("kind", "value").distinct(), "entities")
+    reserved, settled = waiting.select(F.col("value").alias("surrogate")), None
+    for first_draw, stop in pairwise(chain([0, 1], count(DRAWS_PER_PASS, DRAWS_PER_PASS))):
+        winners = materialize(
+            waiting.withColumn("draw", F.explode(F.lit([*range(first_draw, stop)])))
             .withColumn("surrogate", drawn("kind", "value", "draw"))
             .unionByName(reserved.withColumn("draw", F.lit(-1)), allowMissingColumns=True)
             .groupBy("surrogate")
@@ -319,106 +279,126 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
             .where(F.col("claim.draw") >= 0)
             .groupBy("claim.kind", "claim.value")
             .agg(F.min_by("surrogate", "claim.draw").alias("surrogate"))
-            .write.parquet(f"{work}/draws-{first_draw}")
+            .withColumn("widened", F.lit(first_draw >= 2 * DRAWS_PER_PASS)),
+            "surrogates",
         )
-        passes = [f"{work}/draws-{draw}" for draw in range(0, first_draw + 1, DRAWS_PER_PASS)]
-        settled = spark.read.parquet(*passes)
-        waiting = waiting.join(settled, ["kind", "value"], "left_anti").checkpoint()
-        if waiting.count() == 0:
+        settled = winners if settled is None else settled.union(winners)
+        waiting = materialize(waiting.join(winners, ["kind", "value"], "left_anti"), "entities")
+        if waiting.isEmpty():
             return settled
-        reserved = real_values.unionByName(settled.select("surrogate"))
-    raise RuntimeError(f"{waiting.count()} entities found no free surrogate of their kind.")
+        reserved = reserved.union(winners.select("surrogate"))
 
 
 def replace_personal_data(documents: DataFrame, secret: bytes | None = None) -> DataFrame:
     """Replace the personal data in ``text``; a new column ``replaced`` lists each mention's kind.
 
     That is names, street, e-mail and network addresses, credentials, and phone, card, bank and
-    social security numbers. A given name whose gender one text shows, as by "Mrs", has that gender
-    and the same surrogate in the texts that do not show it.
+    social security numbers. What one text shows of a name, such as its gender by "Mrs", holds for
+    all texts.
 
-    Pass a ``secret``, or set ``spark.runledger.pii.secret``, to keep surrogates stable from one
-    corpus to the next. Otherwise it is a digest of the affected texts, which nobody can work out
-    without having them. The work tables hold the real values: protect them like the input.
+    Pass a ``secret``, or set ``spark.runledger.pii.secret``, and an entity has the same draws in
+    every corpus. Its surrogate may still differ, where a draw collides with that corpus's values.
+    Otherwise the secret is a digest of the affected texts, which nobody can work out without having
+    them. The work tables that hold real values are removed before this returns.
 
     Each row gives one row and keeps its other columns, whatever their names, except an earlier
-    ``replaced``. Texts without a mention, null and empty ones too, are neither changed nor
-    shuffled. Ids are not used, so they may be null or repeated. An empty table gives an empty one.
+    ``replaced``. Texts without a mention, null and empty ones too, stay as they are. A very long
+    text is searched in full, in linear time. Ids are not used, so they may be null or repeated. An
+    empty table gives an empty one.
     """
     spark = documents.sparkSession
-    work = work_folder(spark, "personal-data")
-
-    @F.arrow_udf("array<struct<start: int, stop: int, kind: string, value: string>>")
-    def mentions_in(texts: pa.Array) -> pa.Array:
-        hinted = pc.match_substring_regex(texts, _HINT).to_pylist()
-        found = [find_mentions(text.as_py()) if hint else [] for text, hint in zip(texts, hinted)]
-        return pa.array(found, pa.list_(_MENTION))
+    changed_path = work_folder(spark, "pseudonymised")
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("text string, replaced array<string>")
     def rewritten(texts: pa.Array, edits: pa.Array) -> pa.Array:
-        def parts(text: str, changes: list[dict]) -> Iterator[str]:
-            done = 0
-            for change in changes:
-                start, stop = change["start"], change["stop"]
-                yield text[done:start]
-                yield _formatted_like(text[start:stop], change["kind"], change["surrogate"])
-                done = stop
-            yield text[done:]
-
-        results = ["".join(parts(text.as_py(), own.as_py())) for text, own in zip(texts, edits)]
-        return pa.array(results, pa.string())
-
-    # Unless told so, Spark would search once for the filter and again for the column.
-    found = mentions_in.asNondeterministic()("text")
-    examined = documents.select(F.struct("*").alias("row"), found.alias("mentions"))
+        results = [_edited(text.as_py(), own.as_py() or []) for text, own in zip(texts, edits)]
+        fields = {"text": pa.string(), "replaced": pa.list_(pa.string())}
+        return pa.array(results, pa.struct(fields))
+
+    with scratch_folder(spark, "personal-data"), shuffles_released(spark):
+        names = materialize(learn_names(documents), "names")
+        screen = word_screen(names)
+
+        @F.arrow_udf("array<struct<start: int, stop: int, kind: string, value: string>>")
+        def mentions_in(texts: pa.Array) -> pa.Array:
+            def screened(words: Iterable[str]) -> set[str]:
+                words = list(words)
+                return {words[place] for place in passing_words(words, screen)}
+
+            found = [find_mentions(text.as_py() or "", screened) for text in texts]
+            return pa.array(found, pa.list_(_MENTION))
+
+        # Unless told so, Spark would search once for the filter and again for the column.
+        found = mentions_in.asNondeterministic()("text")
+        examined = documents.select(F.struct("*").alias("row"), found.alias("mentions"))
+        affected = examined.where(F.size("mentions") > 0)
+        affected = affected.withColumn("number", F.monotonically_increasing_id())
+        affected = materialize(affected, "affected", compression="zstd")
+
+        secret = secret or spark.conf.get(SECRET_SETTING, "").encode() or _digest_of(affected)
+        new_row = F.col("row").withField("text", F.col("new.text"))
+        (
+            affected.join(_edits_of(affected, names, secret), "number", "left")
+            .withColumn("new", rewritten("row.text", "edits"))
+            .select(new_row.withField("replaced", F.col("new.replaced")).alias("row"))
+            .write.parquet(changed_path, compression="zstd")
+        )
+
     untouched = examined.where(F.size("mentions") == 0).select("row.*")
-    (
-        examined.where(F.size("mentions") > 0)
-        .withColumn("number", F.monotonically_increasing_id())
-        .write.parquet(f"{work}/affected", compression="zstd")
-    )
-    affected = spark.read.parquet(f"{work}/affected")
+    untouched = untouched.withColumn("replaced", F.array().cast("array<string>"))
+    return spark.read.parquet(changed_path).select("row.*").unionByName(untouched)
 
-    secret = secret or spark.conf.get(SECRET_SETTING, "").encode()
-    if not secret:
-        digests = affected.select(F.sha2("row.text", 256).alias("digest")).distinct()
-        quarters = [F.conv(F.substring("digest", at, 15), 16, 10) for at in (1, 17, 33, 49)]
-        combined = digests.agg(*[F.bit_xor(quarter.cast("long")) for quarter in quarters]).first()
-        secret = hashlib.sha256(repr(tuple(combined)).encode()).digest()
 
+def _digest_of(affected: DataFrame) -> bytes:
+    """A digest of the distinct texts, whatever their order."""
+    digests = affected.select(F.sha2("row.text", 256).alias("digest")).distinct()
+    quarters = [F.conv(F.substring("digest", at, 15), 16, 10) for at in (1, 17, 33, 49)]
+    combined = digests.agg(*[F.bit_xor(quarter.cast("long")) for quarter in quarters]).first()
+    return hashlib.sha256(repr(tuple(combined)).encode()).digest()
+
+
+def _edits_of(affected: DataFrame, names: DataFrame, secret: bytes) -> DataFrame:
+    """The ``edits`` of each text's ``number``: its true mentions, and their surrogates."""
     salt = F.pmod(F.hash("number"), F.lit(SALTS))
     mentions = affected.select("number", salt.alias("salt"), F.inline("mentions"))
+    mentions = mentions.withColumnsRenamed({"kind": "found_as", "value": "word"})
 
     # However often a value is mentioned, it has at most one row per kind and salt here.
-    kind = F.col("kind")
-    gender = F.when(kind.isin("female_name", "male_name"), kind)
-    known_gender = F.min(gender).over(Window.partitionBy("value"))
-    with shuffles_released(spark):
-        entities = (
-            mentions.select("kind", "value", "salt")
-            .distinct()
-            .withColumn("found_as", kind)
-            .withColumn("kind", F.coalesce(F.when(kind == "given_name", known_gender), kind))
-            .checkpoint()
-        )
-        (
-            entities.join(assign_surrogates(entities, secret), ["kind", "value"])
-            .select(F.col("found_as").alias("kind"), "value", "salt", "surrogate")
-            .write.parquet(f"{work}/surrogates")
-        )
-    edit = F.struct("start", "stop", "kind", "surrogate")
-    edits = (
-        mentions.join(spark.read.parquet(f"{work}/surrogates"), ["kind", "value", "salt"])
-        .groupBy("number")
-        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-    )
-    new_row = (
-        F.col("row")
-        .withField("text", rewritten("row.text", "edits"))
-        .withField("replaced", F.col("edits.kind"))
+    key, found_as = ["found_as", "word", "salt"], F.col("found_as")
+    is_name = found_as.isin(*NAME_KINDS, POSSIBLE_NAME)
+    entities = materialize(
+        mentions.select(key)
+        .distinct()
+        .join(names, "word", "left")
+        .where((found_as != POSSIBLE_NAME) | F.col("everywhere"))
+        .select(
+            *key,
+            F.when(is_name, F.col("kind")).otherwise(found_as).alias("kind"),
+            F.when(is_name, F.col("stem")).otherwise(F.col("word")).alias("value"),
+        ),
+        "mentioned-entities",
     )
-    changed = affected.join(edits, "number").select(new_row.alias("row")).select("row.*")
-    return changed.unionByName(untouched.withColumn("replaced", F.array().cast("array<string>")))
+    assigned = assign_surrogates(entities, secret)
+    if widened := assigned.where(F.col("widened")).count():
+        logger.warning("%d entities got a longer surrogate, as their own shape ran out.", widened)
+    surrogates = materialize(entities.join(assigned, ["kind", "value"]), "surrogates")
+
+    # The gendered ending of a surname stays in the text.
+    stop = F.col("stop") - F.length("word") + F.length("value")
+    edit = F.struct("start", stop.alias("stop"), "kind", "surrogate")
+    return mentions.join(surrogates, key).groupBy("number").agg(F.collect_list(edit).alias("edits"))
+
+
+def _edited(text: str, edits: list[dict]) -> tuple[str, list[str]]:
+    """The text with its edits made, the longer of two that overlap, and the kinds of those made."""
+    parts, kinds, done = [], [], 0
+    for edit in sorted(edits, key=lambda edit: (edit["start"], -edit["stop"])):
+        start, stop, kind, surrogate = edit.values()
+        if start >= done:
+            parts += [text[done:start], _formatted_like(text[start:stop], kind, surrogate)]
+            kinds.append(kind)
+            done = stop
+    return "".join([*parts, text[done:]]), kinds
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
