@@ -4,7 +4,8 @@
    Equal windows pick the same one, and neighbours mostly agree, so about one word in seven is an
    anchor.
 2. Seeds. Each anchor is joined to its earliest occurrence only, so m occurrences cost m - 1 seeds.
-   A document's consecutive seeds that line up with one source are chained.
+   A document's consecutive seeds that line up with one source are chained. Within one document an
+   anchor is first tried against its previous occurrence, so a periodic text is a single repeat.
 3. Extension. Each chain is compared with its source word by word, in both directions as far as its
    windows reach. The maximal matches that are a window long or longer are repeats.
 4. The rest. A window that does not match where its anchor first occurs may still match a later
@@ -28,11 +29,14 @@ from runledger.llm.corpus import (
     shuffles_released,
     text_chunks,
 )
-from runledger.sources.storage import work_folder
+from runledger.sources.storage import materialize, work_folder
 
 MIN_REPEAT_WORDS = 20
 ANCHOR_WORDS = 8
 
+# A source that many passages are compared with is copied, so that a task cuts about so many words.
+_LANE_WORDS = 1 << 20
+
 _ANCHORS = (
     "anchor long, doc_id long, text_hash long, position int, first_window int, last_window int"
 )
@@ -56,7 +60,7 @@ def find_repeats(
     position, first_window, last_window = map(F.col, ("position", "first_window", "last_window"))
 
     def winnow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each anchor, with the starts of the first and last window that pick it."""
+        """Each anchor with the first and last window that pick it; runs of echoes have none."""
         for chunk in text_chunks(batches):
             words = Words(chunk["text"], AS_WRITTEN)
             hashes = words.shingles(anchor_words)
@@ -70,27 +74,30 @@ def find_repeats(
 
             windows = np.flatnonzero(words.remaining >= min_words)
             picked = (least[windows] & 0xFFFFFFFF).astype(np.int64)
-            firsts = np.flatnonzero(np.diff(picked, prepend=-1))
-            lasts = np.flatnonzero(np.diff(picked, append=-1))
-            doc_ids, text_hashes = chunk["key"].take(words.owner[picked[firsts]]).flatten()
-            columns = {
-                "anchor": hashes[picked[firsts]].view(np.int64),
-                "doc_id": doc_ids,
-                "text_hash": text_hashes,
-                "position": words.position[picked[firsts]].astype(np.int32),
-                "first_window": words.position[windows[firsts]].astype(np.int32),
-                "last_window": words.position[windows[lasts]].astype(np.int32),
-            }
-            yield pa.record_batch(columns)
+            is_echo = _echoes(words, hashes, windows, picked, min_words)
+
+            yield _window_ranges(chunk["key"], words, windows[~is_echo], picked[~is_echo], hashes)
+
+            # An echo goes by the first window of its run.
+            echoes = windows[is_echo]
+            opens_run = (np.diff(echoes, prepend=-2) > 1) | (words.position[echoes] == 0)
+            runs = np.maximum.accumulate(echoes * opens_run)
+            yield _window_ranges(chunk["key"], words, echoes, runs)
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each chain's repeats, without a digest, and its unmatched windows, each with one."""
+        """Each chain's repeats, without a digest, and its unmatched windows, each with one.
+
+        A text comes first and its chains follow as rows, so there may be any number of them.
+        """
+        text, words = None, None
         for chunk in text_chunks(batches):
-            found = []
-            for row, text in enumerate(chunk["text"].cast(pa.large_binary()).to_pylist()):
-                words = text.split()
-                for chain in chunk["chains"][row].as_py():
-                    found += [(row, *stretch) for stretch in _extend(words, min_words, **chain)]
+            found, texts = [], chunk["text"].cast(pa.large_binary())
+            for row, chain in enumerate(chunk["chain"].to_pylist()):
+                if chain is None:
+                    text, words = texts[row], None
+                    continue
+                words = words or text.as_py().split()
+                found += [(row, *stretch) for stretch in _extend(words, min_words, **chain)]
             if found:
                 rows, starts, stops, digests = zip(*found)
                 columns = {
@@ -103,7 +110,8 @@ def find_repeats(
 
     with shuffles_released(spark):
         texts.mapInArrow(winnow, _ANCHORS).write.parquet(f"{work}/anchors")
-        anchors = spark.read.parquet(f"{work}/anchors")
+        winnowed = spark.read.parquet(f"{work}/anchors")
+        anchors = winnowed.where(F.col("anchor").isNotNull())
 
         # Storing the earliest places lets Spark split the anchors of a hot passage among tasks.
         key = F.struct("doc_id", "text_hash")
@@ -138,10 +146,17 @@ def find_repeats(
         chains = spark.read.parquet(f"{work}/chains")
 
         # Only the words opposite a chain travel from its source, however long that text is.
-        source_keys = chains.select(F.col("source_key").alias("key")).distinct()
-        texts.join(source_keys, "key").dropDuplicates(["key"]).write.parquet(f"{work}/sources")
-        sources = spark.read.parquet(f"{work}/sources").select(
-            F.col("key").alias("source_key"),
+        lanes = F.ceil(F.sum(F.col("stop") - F.col("start")) / _LANE_WORDS).cast("int")
+        demand = chains.groupBy(F.col("source_key").alias("key")).agg(lanes.alias("lanes"))
+        sources = materialize(texts.join(demand, "key").dropDuplicates(["key"]), "sources")
+        sources = sources.withColumnRenamed("key", "source_key")
+        popular = materialize(sources.where(F.col("lanes") > 1).drop("text"), "popular-sources")
+        chains = chains.join(popular, "source_key", "left").withColumn(
+            "lane", F.pmod(F.hash("key", "start"), F.coalesce("lanes", F.lit(1)))
+        )
+        sources = sources.select(
+            "source_key",
+            F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
             F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"),
         )
         opposite_from = F.greatest("start", -F.col("shift"))
@@ -154,11 +169,11 @@ def find_repeats(
             F.array_join(opposite, " ").cast("binary").alias("opposite"),
         )
         (
-            chains.join(sources, "source_key")
+            chains.join(sources, ["source_key", "lane"])
             .select("key", chain.alias("chain"))
-            .groupBy("key")
-            .agg(F.collect_list("chain").alias("chains"))
-            .join(texts, "key")
+            .unionByName(texts.dropna(subset=["text"]), allowMissingColumns=True)
+            .repartition("key")
+            .sortWithinPartitions("key.text_hash", "key.doc_id", F.col("chain").isNotNull())
             .mapInArrow(extend, f"key {KEY_TYPE}, start int, stop int, digest binary")
             .write.parquet(f"{work}/extended")
         )
@@ -171,10 +186,16 @@ def find_repeats(
             .where(F.col("uses") > 1)
             .checkpoint()
         )
-        repeats = extended.where(F.col("digest").isNull()).unionByName(
+        repeats = (
             unmatched.join(first_places, "digest")
             .where(place != F.col("first_place"))
-            .select(extended.columns)
+            .select("key", "start", "stop")
+            .union(extended.where(F.col("digest").isNull()).drop("digest"))
+            .union(
+                winnowed.where(F.col("anchor").isNull()).select(
+                    key, first_window, last_window + min_words
+                )
+            )
         )
 
         # Repeats that overlap or touch make one stretch, whichever sources they have.
@@ -190,6 +211,49 @@ def find_repeats(
         )
 
 
+def _window_ranges(
+    keys: pa.Array,
+    words: Words,
+    windows: np.ndarray,
+    places: np.ndarray,
+    hashes: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """One row for the windows of each place, with the hash there as its anchor if there are any."""
+    firsts = np.flatnonzero(np.diff(places, prepend=-1))
+    lasts = np.flatnonzero(np.diff(places, append=-1))
+    places = places[firsts]
+    doc_ids, text_hashes = keys.take(words.owner[places]).flatten()
+    anchors = pa.nulls(len(places), "int64") if hashes is None else hashes[places].view(np.int64)
+    columns = {
+        "anchor": anchors,
+        "doc_id": doc_ids,
+        "text_hash": text_hashes,
+        "position": words.position[places].astype(np.int32),
+        "first_window": words.position[windows[firsts]].astype(np.int32),
+        "last_window": words.position[windows[lasts]].astype(np.int32),
+    }
+    return pa.record_batch(columns)
+
+
+def _echoes(
+    words: Words, anchors: np.ndarray, windows: np.ndarray, picked: np.ndarray, min_words: int
+) -> np.ndarray:
+    """Which windows equal the one where their anchor was last picked before, in the same text."""
+    places = picked[np.flatnonzero(np.diff(picked, prepend=-1))]
+    places = places[np.argsort(anchors[places], kind="stable")]
+    distance_back = np.zeros(len(anchors), np.int64)
+    distance_back[places[1:]] = np.diff(places) * (anchors[places[1:]] == anchors[places[:-1]])
+
+    shifts = distance_back[picked]
+    matching = np.flatnonzero((shifts > 0) & (shifts <= words.position[windows]))
+    for step in range(min_words):
+        at = windows[matching] + step
+        matching = matching[words.hashes[at] == words.hashes[at - shifts[matching]]]
+    is_echo = np.zeros(len(windows), bool)
+    is_echo[matching] = True
+    return is_echo
+
+
 def _extend(
     words: list[bytes], min_words: int, start: int, stop: int, opposite_from: int, opposite: bytes
 ) -> Iterator[tuple[int, int, bytes | None]]:
@@ -221,7 +285,8 @@ def remove_repeats(
     Gives ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` and the remaining ``text``.
     A null text has no words and stays null. Each row gives one row. Rows with the same id and text
     are one document; other texts of one id are ordered by their hash, and rows without an id come
-    first. Other columns are ignored, and an empty table gives an empty one.
+    first. A very long text, however repetitive, takes about 40 times its size in a task's memory.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     spans = (
         find_repeats(documents, min_words, anchor_words)

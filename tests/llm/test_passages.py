@@ -95,6 +95,24 @@ def test_removed_words_equal_a_scan(spark, as_if_large, min_words, anchor_words)
     assert [row.n_removed for row in found] == [n_words - len(own) for _, n_words, own in kept]
 
 
+def test_huge_periodic_texts_are_one_repeat_each(spark):
+    rows = [(1, "spam " * 2_000_000), (2, "one two three " * 666_667), (3, "spam " * 30 + "end")]
+    found = repeats.remove_repeats(documents_of(spark, rows))
+    assert sorted(found.select("doc_id", "spans", "text").collect()) == [
+        (1, [(1, 2_000_000)], "spam "),
+        (2, [(3, 2_000_001)], "one two three "),
+        (3, [(0, 30)], "end"),
+    ]
+
+
+def test_of_two_texts_with_one_id_only_one_keeps_their_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_LANE_WORDS", 16)
+    passage = " ".join(prose(1, 40))
+    rows = [(1, f"left {passage}"), (1, f"{passage} right"), *((n, passage) for n in range(2, 9))]
+    found = repeats.remove_repeats(documents_of(spark, rows))
+    assert sorted(bag(found, "doc_id", "n_removed")) == [(1, 0), *((n, 40) for n in range(1, 9))]
+
+
 def test_the_layout_of_the_rest_stays(spark):
     rows = [(1, "a b c d"), (2, "Title\n\na  b\tc d\nEnd,  A b c\n"), (3, None)]
     found = sorted(repeats.remove_repeats(documents_of(spark, rows), 3, 2).collect())
