@@ -5,9 +5,11 @@
 2. Each band of the signature names a bucket. A bucket proposes a star: its first node paired with
    each other one, so m nodes cost m - 1 pairs. Pairs are confirmed on their full sets.
 3. A star misses two members that are like each other but not like its centre. So the members of
-   buckets that are still divided go through an exact prefix filter, across groups only.
+   buckets that are still divided go through an exact prefix filter, across groups only. Short
+   summaries of the sets turn away its near misses, so few pairs are left to compare in full.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
@@ -36,8 +38,14 @@ BINS = 256
 # Bands are as long as they can be while a pair right at the threshold is missed no more than this.
 MAX_MISS_RATE = 1e-5
 
-# The 64-bit words of the bitmap that bounds how far apart two sets are.
-BITMAP_WORDS = 16
+# A set's summary, in 64-bit words. In the first part each shingle flips a bit, which tells small
+# sets apart. The second has one bit of each minimum of a finer signature, for sets of any size.
+FLIP_WORDS = [f"flips_{number}" for number in range(16)]
+MINIMA_WORDS = [f"minima_{number}" for number in range(32)]
+
+# A shingle that many sets hold is joined in a lane for every so many of them, up to a limit.
+_SETS_PER_LANE = 512
+_MAX_LANES = 64
 
 
 def rows_per_band(min_similarity: float) -> int:
@@ -86,7 +94,8 @@ def group_near_duplicates(
 
     A null or blank text has no shingles and is a group of its own. Each row gives one row and is
     judged by its own text, also where ids are null or repeated; a row without an id is kept only if
-    its group has no other. Other columns are ignored, and an empty table gives an empty one.
+    its group has no other. A very long text counts in full, and takes about 25 times its size in a
+    task's memory. Other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must lie above 0 and up to 1.")
@@ -216,6 +225,41 @@ def _is_enough(overlap: Column, size: Column, other_size: Column, threshold: Fra
     return overlap.cast("long") * (top + bottom) >= (size.cast("long") + other_size) * top
 
 
+def summary_of(hashes: np.ndarray) -> np.ndarray:
+    """The ``FLIP_WORDS`` and ``MINIMA_WORDS`` of a set of signed 64-bit hashes."""
+    n_flips, n_bins = 64 * len(FLIP_WORDS), 64 * len(MINIMA_WORDS)
+    flips = np.bincount(hashes % n_flips, minlength=n_flips) % 2
+    ascending = np.sort(hashes.view(np.uint64))
+    bins, firsts = np.unique(ascending // np.uint64(2**64 // n_bins), return_index=True)
+    minima = np.zeros(n_bins, np.int64)
+    minima[bins] = ascending[firsts] // n_flips % 2
+    return np.packbits(np.concatenate([flips, minima])).view(np.int64)
+
+
+def _may_be_near(
+    own: Column, set_in_all: Column, set_in_any: Column, sizes: Column, threshold: Fraction
+) -> Column:
+    """Whether a summary differs little enough from the bits on which some others agree.
+
+    ``sizes`` is at least the sum of the two sets' sizes. Sets differ in no fewer shingles than
+    their flips do in bits (Sandes et al., 2020). And a bin that either set fills has different bits
+    half as often as it has different minima (Li and König, 2010). Bernstein's inequality gives the
+    limit that a pair at the threshold exceeds at a tenth of ``MAX_MISS_RATE``.
+    """
+
+    def differing(words: list[str]) -> Column:
+        closest = [own[w].bitwiseOR(set_in_all[w]).bitwiseAND(set_in_any[w]) for w in words]
+        return sum(F.bit_count(own[word].bitwiseXOR(bits)) for word, bits in zip(words, closest))
+
+    top, bottom = threshold.as_integer_ratio()
+    n_bins, surprise = 64 * len(MINIMA_WORDS), math.log(10 / MAX_MISS_RATE)
+    filled_bins = n_bins * (1 - F.exp(-sizes / float(1 + threshold) / n_bins))
+    expected = filled_bins * float(1 - threshold) / 2
+    limit = expected + surprise / 3 + F.sqrt(surprise**2 / 9 + 2 * surprise * expected)
+    few_flips = differing(FLIP_WORDS) * (bottom + top) <= sizes.cast("long") * (bottom - top)
+    return few_flips & (differing(MINIMA_WORDS) <= limit)
+
+
 def _prefix_candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of nodes with different labels, among them every such pair that is similar enough.
 
@@ -223,34 +267,43 @@ def _prefix_candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     so it must come early in both (Xiao et al., 2008). Documents that only share boilerplate have
     too many shingles of their own before it, and meet nobody.
 
-    Two more exact tests keep a crowd of near misses from being listed. Sets that also share the
-    shingle before have met there already. And each shingle flips one bit of its set's bitmap, so
-    two sets differ in at least as many shingles as their bitmaps do in bits (Sandes et al., 2020).
+    Texts that are put together from the same stock of passages do meet. Of all shingles that the
+    same sets hold, as those of one passage, only the first is joined, and sets that also share the
+    shingle before have met there already. Their summaries are compared inside the join, so a crowd
+    of near misses is never listed.
     """
-    size, remaining = F.col("size"), F.col("remaining")
+    size, remaining, lanes = F.col("size"), F.col("remaining"), F.col("lanes")
+    words = FLIP_WORDS + MINIMA_WORDS
+
+    @F.arrow_udf(", ".join(f"{word} long" for word in words))
+    def summaries(sets: pa.Array) -> pa.Array:
+        rows = np.array([summary_of(own.values.to_numpy()) for own in sets], np.int64)
+        return pa.StructArray.from_arrays([*rows.reshape(-1, len(words)).T], words)
+
     postings = nodes.select(
         "node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     across_labels = (
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("uses"), (F.min("label") != F.max("label")).alias("crosses"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.bit_xor(F.xxhash64("node")).alias("holders"),
+            (F.min("label") != F.max("label")).alias("crosses"),
+        )
         .where(F.col("crosses"))
         .checkpoint()
     )
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS))
-    place = F.col("shingle").bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    flips = [F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(BITMAP_WORDS)]
-    bitmaps = postings.groupBy("node").agg(F.array(*flips).alias("bitmap"))
-
-    most_used_first = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
+    most_used_first = Window.partitionBy("node").orderBy(F.desc("uses"), "holders", "shingle")
     prefixes = (
         postings.join(across_labels, "shingle")
         .withColumn("remaining", F.row_number().over(most_used_first))
-        .withColumn("before", F.lead("shingle").over(most_used_first))
+        .withColumn("before", F.lead("holders").over(most_used_first))
         .where(_is_enough(remaining, size, remaining, threshold))
-        .join(bitmaps, "node")
-        .select("shingle", "node", "label", "size", "remaining", "before", "bitmap")
+        .where(~F.col("holders").eqNullSafe(F.col("before")))
+        .join(nodes.select("node", summaries("shingles").alias("summary")), "node")
+        .withColumn("lanes", F.least(F.ceil(F.col("uses") / _SETS_PER_LANE), F.lit(_MAX_LANES)))
+        .withColumn("lane", F.pmod(F.xxhash64("node"), lanes))
+        .select("shingle", "node", "label", "size", "remaining", "before", "summary", "lane", lanes)
         .checkpoint()
     )
 
@@ -259,36 +312,32 @@ def _prefix_candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         "shingle", "target", *(f"target_{name}" for name in prefixes.columns[2:])
     )
     target_size, smallest = F.col("target_size"), F.col("smallest")
-
-    def is_near(set_in_all: str, set_in_any: str, largest: Column) -> Column:
-        """Whether few enough bits of ``bitmap`` differ from those on which some targets agree."""
-        differing = F.lit(0).cast("long")
-        for number in range(BITMAP_WORDS):
-            own = F.col("bitmap")[number]
-            closest = own.bitwiseOR(F.col(set_in_all)[number]).bitwiseAND(F.col(set_in_any)[number])
-            differing += F.bit_count(own.bitwiseXOR(closest))
-        top, bottom = threshold.as_integer_ratio()
-        return differing * (bottom + top) <= (size.cast("long") + largest) * (bottom - top)
+    summary, theirs, their_before = map(F.col, ("summary", "target_summary", "target_before"))
 
     # Meeting whole groups first means that no pair within a group is ever looked at.
-    words = [F.col("target_bitmap")[number] for number in range(BITMAP_WORDS)]
-    groups = targets.groupBy("shingle", "target_label").agg(
+    group_key = ["shingle", "target_label", "target_lane"]
+    all_alike = F.bool_and(their_before.isNotNull()) & (F.min(their_before) == F.max(their_before))
+    groups = targets.groupBy(*group_key, "target_lanes").agg(
         F.min(target_size).alias("smallest"),
         F.max(target_size).alias("largest"),
-        F.array(*map(F.bit_and, words)).alias("set_in_all"),
-        F.array(*map(F.bit_or, words)).alias("set_in_any"),
+        F.when(all_alike, F.min(their_before)).alias("shared_before"),
+        F.struct(*(F.bit_and(theirs[word]).alias(word) for word in words)).alias("set_in_all"),
+        F.struct(*(F.bit_or(theirs[word]).alias(word) for word in words)).alias("set_in_any"),
     )
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("target_lanes") - 1))
+    agreed = F.col("set_in_all"), F.col("set_in_any")
     return (
         prefixes.withColumnsRenamed({"node": "source", "label": "source_label"})
-        .join(groups, "shingle")
+        .join(groups.withColumn("lane", every_lane).drop("target_lanes"), ["shingle", "lane"])
         .where(F.col("source_label") != F.col("target_label"))
+        .where(F.coalesce(F.col("before") != F.col("shared_before"), F.lit(True)))
         .where((size >= smallest) & _is_enough(remaining, size, smallest, threshold))
-        .where(is_near("set_in_all", "set_in_any", F.least(size, "largest")))
-        .join(targets, ["shingle", "target_label"])
-        .where(F.coalesce(F.col("before") != F.col("target_before"), F.lit(True)))
+        .where(_may_be_near(summary, *agreed, size + F.least(size, "largest"), threshold))
+        .join(targets, group_key)
+        .where(F.coalesce(F.col("before") != their_before, F.lit(True)))
         .where((target_size < size) | (target_size == size) & (F.col("target") < F.col("source")))
         .where(_is_enough(F.least(remaining, "target_remaining"), size, target_size, threshold))
-        .where(is_near("target_bitmap", "target_bitmap", target_size))
+        .where(_may_be_near(summary, theirs, theirs, size + target_size, threshold))
         .select("source", "target", "source_label", "target_label")
         .distinct()
     )

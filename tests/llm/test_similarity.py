@@ -142,6 +142,39 @@ def test_a_crowd_of_near_misses_is_not_listed(spark):
     assert links and links <= pairs and len(pairs) < 700
 
 
+def test_texts_from_one_stock_of_paragraphs_need_few_comparisons(spark, monkeypatch):
+    chance, stock = random.Random(7), [" ".join(prose(seed, 25, 10**6)) for seed in range(100)]
+    picks = [sorted(chance.sample(range(100), 76)) for _ in range(240)]
+    picks += [own[length:] for length, own in enumerate(picks[-20:], 1)]
+    rows = [(number, " ".join(stock[at] for at in own)) for number, own in enumerate(picks)]
+    find, counts = near_duplicates._prefix_candidates, []
+
+    def find_and_count(*arguments):
+        pairs = find(*arguments).checkpoint()
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_prefix_candidates", find_and_count)
+    monkeypatch.setattr(near_duplicates, "_SETS_PER_LANE", 50)
+    found = near_duplicates.group_near_duplicates(documents_of(spark, rows), 2)
+    expected = groups_by_all_pairs(rows, 2)
+    assert bag(found, "doc_id", "n_shingles", "component_id") == Counter(expected)
+    assert sum(doc_id != first for doc_id, _, first in expected) > 10 and counts[0] < len(rows)
+
+
+@pytest.mark.parametrize("size", [9, 90, 900, 9000])
+def test_summaries_turn_no_pair_at_the_threshold_away(spark, size):
+    words = near_duplicates.FLIP_WORDS + near_duplicates.MINIMA_WORDS
+    draws = np.random.default_rng(size).integers(-(2**63), 2**63, (500, size * 10 // 9))
+    columns = {
+        name: [dict(zip(words, near_duplicates.summary_of(own).tolist())) for own in sets]
+        for name, sets in {"a": draws[:, :size], "b": draws[:, -size:]}.items()
+    }
+    a, b = F.col("a"), F.col("b")
+    is_near = near_duplicates._may_be_near(a, b, b, F.lit(2 * size), Fraction(4, 5))
+    assert spark.createDataFrame(pa.table(columns)).where(is_near).count() == 500
+
+
 def test_groups_of_the_sample(spark):
     expected = groups_by_all_pairs(sample_rows("documents", "doc_id", "text"), 2)
     found = near_duplicates.near_duplicate_groups(spark, sample_folder())
