@@ -89,8 +89,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = spark.read.parquet(options.input)
     match options.job:
         case "chat":
-            template = TEMPLATES[options.template]
-            result = chat.assemble_conversations(chat.format_turns(rows, template), template)
+            result = chat.format_conversations(rows, TEMPLATES[options.template])
         case "language":
             labelled = spark.read.parquet(options.labelled) if options.labelled else rows
             dictionaries = language.train_dictionaries(labelled)

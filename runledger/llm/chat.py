@@ -139,11 +139,23 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
         "text",
     )
 
-    role, state = F.col("role"), F.col("state")
+    allowed = _is_allowed(F.col("state"), F.col("role"), template)
+    segments = _segments(F.col("role"), F.col("text"), template)
+    return stepped.select(
+        "conv_id", "position", "role", "state", allowed.alias("allowed"), segments.alias("segments")
+    )
+
+
+def _is_allowed(state: Column, role: Column, template: ChatTemplate) -> Column:
+    """Whether the machine lets a role speak in a state."""
     allowed = F.lit(False)
     for name, next_roles in template.transitions.items():
         allowed |= (state == name) & role.isin(*next_roles)
+    return allowed
+
 
+def _segments(role: Column, text: Column, template: ChatTemplate) -> Column:
+    """A turn's opening marker, escaped text and closing marker, each with its ``loss`` flag."""
     before_name, after_name = template.other_role.opening.split("{role}")
     opening = F.concat(F.lit(before_name), escape(role, template), F.lit(after_name))
     closing, loss = F.lit(template.other_role.closing), F.lit(template.other_role.loss)
@@ -152,29 +164,41 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
         closing = F.when(role == name, style.closing).otherwise(closing)
         loss = F.when(role == name, style.loss).otherwise(loss)
 
-    segments = F.array(
+    return F.array(
         F.struct(opening.alias("text"), F.lit(False).alias("loss")),
-        F.struct(escape(F.col("text"), template).alias("text"), loss.alias("loss")),
+        F.struct(escape(text, template).alias("text"), loss.alias("loss")),
         F.struct(closing.alias("text"), (loss & F.lit(template.loss_on_closing)).alias("loss")),
     )
-    return stepped.select(
-        "conv_id", "position", "role", "state", allowed.alias("allowed"), segments.alias("segments")
-    )
 
 
-def assemble_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Join the rows of ``format_turns`` into one training example per conversation.
+def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """One training example per conversation, from turns that are treated as in ``format_turns``.
 
-    Gives ``conv_id``, ``segments``, the formatted ``text``, whether all turns were ``valid``, the
-    position of the ``first_fault``, and whether the conversation is ``complete``. An example is one
-    row, so keep working with the turns themselves where a conversation may not fit in memory.
+    Gives ``conv_id``, ``segments``, whether all turns were ``valid``, the position of the
+    ``first_fault``, whether the conversation is ``complete``, and the formatted ``text``. The text
+    is shuffled once, and the machine then steps through each conversation's roles. An example is
+    one row, so use ``format_turns`` where a conversation may not fit in memory.
     """
-    turns = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    examples = formatted.groupBy("conv_id").agg(
-        F.flatten(turns["segments"]).alias("segments"),
-        F.bool_and("allowed").alias("valid"),
-        F.min(F.when(~F.col("allowed"), F.col("position"))).alias("first_fault"),
-        F.max_by("role", "position").isin(*template.final_states).alias("complete"),
+    turn = F.struct(
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)),
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    roles = F.col("turns.role")
+    states = F.slice(F.array_prepend(roles, START), 1, F.size(roles))
+    verdicts = F.zip_with(states, roles, lambda state, role: _is_allowed(state, role, template))
+    segments = F.transform("turns", lambda one: _segments(one["role"], one["text"], template))
+    examples = (
+        turns.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .withColumn("fault", F.array_position(verdicts, False))
+        .select(
+            "conv_id",
+            F.flatten(segments).alias("segments"),
+            (F.col("fault") == 0).alias("valid"),
+            (F.nullifzero("fault") - 1).alias("first_fault"),
+            F.element_at(roles, -1).isin(*template.final_states).alias("complete"),
+        )
     )
     return examples.withColumn("text", F.array_join("segments.text", ""))
 

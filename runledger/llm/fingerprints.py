@@ -43,8 +43,9 @@ def fingerprint_documents(
 ) -> DataFrame:
     """``doc_id``, ``sketch`` and the estimated ``distinct_shingles`` of every row, with no shuffle.
 
-    Each row is sketched on its own, also where ids are null or repeated. Other columns are ignored,
-    and an empty table gives an empty one.
+    Each row is sketched on its own, also where ids are null or repeated. A very long text counts in
+    full, and takes about 25 times its size in memory. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     sketches = documents.select("doc_id", sketch(F.col("text"), k, shingle_words).alias("sketch"))
     return sketches.withColumn("distinct_shingles", distinct_shingles(F.col("sketch"), k))

@@ -155,8 +155,9 @@ def write_token_files(
     so a lost executor leaves at worst a file that nothing reads. An existing dataset is an error.
 
     A null or empty text is the end id alone. Repeated rows are all written. Rows of one id are
-    ordered by a hash of their text, and rows without an id come last. Other columns are ignored,
-    and an empty table gives a dataset without files.
+    ordered by a hash of their text, and rows without an id come last. A very long text is encoded
+    in full, and only its own words must fit in memory. Other columns are ignored, and an empty
+    table gives a dataset without files.
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(read_byte_level_tokenizer(tokenizer_path))

@@ -15,10 +15,16 @@ def turns_of(spark, rows):
 
 
 def examples_of(spark, rows, template=chat.INSTRUCT):
-    formatted = chat.format_turns(turns_of(spark, rows), template)
-    examples = chat.assemble_conversations(formatted, template)
-    parsed = examples.withColumn("turns", chat.parse_turns(F.col("text"), template))
-    return {row.conv_id: row for row in parsed.collect()}
+    """Each conversation's example, which must agree with its turns formatted one by one."""
+    examples = chat.format_conversations(turns_of(spark, rows), template)
+    parsed = examples.withColumn("turns", chat.parse_turns(F.col("text"), template)).collect()
+    turns = chat.format_turns(turns_of(spark, rows), template).sort("position").collect()
+    for example in parsed:
+        own = [turn for turn in turns if turn.conv_id == example.conv_id]
+        assert [turn.position for turn in own] == [*range(len(own))]
+        assert [segment for turn in own for segment in turn.segments] == example.segments
+        assert next((t.position for t in own if not t.allowed), None) == example.first_fault
+    return {example.conv_id: example for example in parsed}
 
 
 def test_markers_and_loss_mask(spark):
@@ -88,8 +94,9 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 
 def test_no_turns_and_no_python(spark):
     assert examples_of(spark, []) == {}
-    examples = chat.assemble_conversations(chat.format_turns(turns_of(spark, [(1, 0, "user", "")])))
-    assert "Python" not in examples._jdf.queryExecution().executedPlan().toString()
+    for operator in (chat.format_turns, chat.format_conversations):
+        result = operator(turns_of(spark, [(1, 0, "user", "")]))
+        assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_marker_that_texts_could_forge_is_refused():

@@ -1,13 +1,18 @@
 """The corpus pipeline, stage by stage, on the sample plus made-up rows for each to catch."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from runledger.llm.tokens import default_tokenizer_path
 from tests.llm.support import (
+    DOCUMENT_COLUMNS,
     ODD_DOCUMENTS,
+    bag,
     contamination_by_scanning,
     groups_by_all_pairs,
     sample_folder,
@@ -15,13 +20,9 @@ from tests.llm.support import (
     table_of,
 )
 
-COLUMNS = {
-    "doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"
-}
-
 
 def test_each_stage_takes_effect(spark, tmp_path):
-    sample = sample_rows("documents", *COLUMNS, size="sf0.001")
+    sample = sample_rows("documents", *DOCUMENT_COLUMNS, size="sf0.001")
     items = sample_rows("benchmark", "item_id", "text", size="sf0.001")
     english = [
         word for row in sample if row[2] == "en" for word in row[1].split() if word.isalpha()
@@ -38,7 +39,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     ]
     rows = sample + [(*row, None, None, None) for row in planted + ODD_DOCUMENTS]
 
-    docs, kept = table_of(spark, rows, **COLUMNS), {}
+    docs, kept = table_of(spark, rows, **DOCUMENT_COLUMNS), {}
     types = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == types
@@ -68,8 +69,23 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(row.ids for row in kept["bpe_encoding"]) == expected
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "pii", "bpe_encoding"])
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, name):
+    rows = [(*row, None, None, None) for row in ODD_DOCUMENTS]
+    docs = table_of(spark, rows, **DOCUMENT_COLUMNS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_folder("sf0.001"))
+
+    if name == "bpe_encoding":
+        tokenizer = Tokenizer.from_file(default_tokenizer_path())
+        expected = [(doc_id, tuple(tokenizer.encode(text or "").ids)) for doc_id, text, *_ in rows]
+        assert bag(result, "doc_id", "ids") == Counter(expected)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert bag(result) == Counter(set(bag(docs)) if name == "near_dedup" else bag(docs))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    pq.write_table(pa.schema(COLUMNS).empty_table(), tmp_path / "documents.parquet")
+    pq.write_table(pa.schema(DOCUMENT_COLUMNS).empty_table(), tmp_path / "documents.parquet")
     pq.write_table(
         pa.table({"item_id": [1], "text": ["a question"]}), tmp_path / "benchmark.parquet"
     )
