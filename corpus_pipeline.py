@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the shared
 checkpoint folder, so a lost executor never sends the job back to an earlier stage. All stages but
-the last return the columns they were given, whatever their names, and no rows give no rows.
+the last return the columns they were given, whatever their names, and no rows give no rows. No
+stage cuts a very long text; a task needs about 25 times the size of its longest one in memory.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
