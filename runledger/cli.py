@@ -1,14 +1,15 @@
-"""The command line: the scanner, the audit loader, and any job on a dataset folder."""
+"""The command line: the scanner, the audit loader, the upkeep of tables, and any other job."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.catalog import QUERIES
+from runledger.plans.alerts import announce_failures
 from runledger.plans.audit_loader import (
     AUDIT_ENTRY,
     BATCH_SIZE,
@@ -16,9 +17,15 @@ from runledger.plans.audit_loader import (
     load_batch,
     scan_and_audit,
 )
+from runledger.plans.audit_upkeep import backfill_keywords, roll_out_rules
+from runledger.plans.publishing import refresh_reports
+from runledger.plans.results_upkeep import archive_lines, maintain_tables
 from runledger.plans.scan import run_scan, scan_files
-from runledger.sources.storage import Table
-from runledger.streaming.ingest import watch_folders
+from runledger.sources import tables
+from runledger.sources.storage import Table, scratch_folder
+from runledger.streaming.changelog import UNTIL_CAUGHT_UP
+from runledger.streaming.ingest import keep_unique_lines
+from runledger.streaming.watch import watch_folders
 
 # The command line's session settings. Every job also runs on a session without them.
 SPARK_SETTINGS = {
@@ -53,6 +60,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             scan_options = {
                 "log_root": options.log_root,
                 "file_times_path": options.file_times,
+                "inventory_path": options.inventory,
+                "listing_tasks": options.listing_tasks,
                 "retry_unreadable": options.retry_unreadable,
                 "registry_path": options.registry,
                 "start": options.start,
@@ -87,8 +96,26 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             scan_files(spark, *what, options.results, **choice).show(truncate=False)
 
         case "watch":
-            places = [options.config, options.output]
-            watch_folders(spark, *places, options.every, log_root=options.log_root)
+            if not options.once:
+                spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB_STATE)
+            watch_folders(
+                spark,
+                options.config,
+                options.output,
+                None if options.once else options.every,
+                results_path=options.results,
+                audit_path=options.audit,
+                alerts_path=options.alerts,
+                rules_path=options.rules,
+                log_root=options.log_root,
+                file_times_path=options.file_times,
+                inventory_path=options.inventory,
+                listing_tasks=options.listing_tasks,
+            )
+
+        case "ingest":
+            trigger = {"processingTime": options.interval} if options.interval else UNTIL_CAUGHT_UP
+            keep_unique_lines(spark, options.deliveries, options.results, trigger)
 
         case "adopt":
             document = spark.read.text(options.source, wholetext=True)
@@ -105,6 +132,51 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         case "query":
             _run_query(spark, options)
 
+        case _:
+            with scratch_folder(spark, options.command):
+                _look_after_tables(spark, options)
+
+
+def _look_after_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the commands that change tables under their names."""
+    match options.command:
+        case "maintain":
+            places = [options.results, options.audit, options.archive]
+            _print_counts(maintain_tables(spark, *places, options.cutoff), "merge_action")
+            if options.alerts:
+                announce_failures(spark, options.audit, options.alerts)
+
+        case "archive":
+            places = [options.results, options.audit, options.archive]
+            _print_counts(archive_lines(spark, *places, options.cutoff), "outcome")
+
+        case "backfill":
+            renewed = backfill_keywords(
+                spark,
+                options.config,
+                options.results,
+                options.audit,
+                alerts_path=options.alerts,
+                rules_path=options.rules,
+                log_root=options.log_root,
+                file_times_path=options.file_times,
+            )
+            _print_counts(renewed, "run_status")
+
+        case "roll-out":
+            roll_out_rules(spark, options.results, options.audit, options.state, options.rules)
+
+        case "reports":
+            for table in refresh_reports(spark, options.audit, dict(options.reports)):
+                print(f"published {table}")
+
+        case "name":
+            tables.name_folder(spark, options.folder, options.table)
+
+        case "unused":
+            for path in tables.unused_paths(spark, options.table):
+                print(path)
+
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Call a job with the given parameters. One that stores no table has its result written."""
@@ -125,13 +197,24 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     stores_itself = "output_path" in accepted
     if stores_itself:
         parameters.setdefault("output_path", options.output)
-    result = query(spark, options.data, **parameters)
+    result = query(spark, _dataset(options, accepted["data_dir"].annotation), **parameters)
     if options.output and not stores_itself:
         result.write.parquet(options.output)
     else:
         result.show(truncate=60)
 
 
+def _dataset(options: argparse.Namespace, kind: type) -> tables.Dataset:
+    """The folder that a job reads or, if it can take them one by one, its tables."""
+    given = {"logscan_results": options.results, "audit_records": options.audit}
+    if options.data and not any(given.values()):
+        return options.data
+    if options.data or not any(given.values()) or kind != tables.Dataset:
+        alternative = ", or else --results and --audit as far as it reads them"
+        raise SystemExit(f"{options.name} takes --data{alternative * (kind == tables.Dataset)}")
+    return {name: location for name, location in given.items() if location}
+
+
 def _print_counts(rows: DataFrame, label: str) -> None:
     counts = rows.where(F.col(label).isNotNull()).groupBy(label).count()
     for value, count in sorted(counts.collect()):
@@ -143,15 +226,34 @@ def _location(text: str) -> str:
     return Table(text.removeprefix("table:")) if text.startswith("table:") else text
 
 
+def _name(text: str) -> Table:
+    """A table's name in the catalog, where no folder will do."""
+    return Table(text.removeprefix("table:"))
+
+
+def _report(text: str) -> tuple[Table, Callable]:
+    """A table and the job that fills it, written as ``JOB=TABLE``."""
+    job, _, table = text.partition("=")
+    if job not in QUERIES or not table:
+        raise argparse.ArgumentTypeError(f"{text!r} is not JOB=TABLE with a known job")
+    return _name(table), QUERIES[job]
+
+
 def _parser() -> argparse.ArgumentParser:
     ledger = argparse.ArgumentParser(add_help=False)
     ledger.add_argument("--state", required=True, help="folder of the watermarks and the journal")
     ledger.add_argument("--results", required=True, type=_location, help="folder or table:NAME")
 
-    scanning = argparse.ArgumentParser(add_help=False)
-    scanning.add_argument("--config", required=True, help="JSON file that lists the systems")
-    scanning.add_argument("--log-root", default=".", help="base of relative log folders")
-    scanning.add_argument("--file-times", help="table of the true times of copied log files")
+    logs = argparse.ArgumentParser(add_help=False)
+    logs.add_argument("--config", required=True, help="JSON file that lists the systems")
+    logs.add_argument("--log-root", default=".", help="base of relative log folders")
+    logs.add_argument("--file-times", help="table of the true times of copied log files")
+
+    listing = argparse.ArgumentParser(add_help=False, parents=[logs])
+    listing.add_argument("--inventory", help="table of the files, to read instead of listing them")
+    listing.add_argument("--listing-tasks", type=int, default=1, help="tasks that list one folder")
+
+    scanning = argparse.ArgumentParser(add_help=False, parents=[listing])
     scanning.add_argument("--retry-unreadable", action="store_true", help="try such files again")
     scanning.add_argument("--registry", help="skip the base names in this table, add the rest")
     scanning.add_argument("--start", help="keep lines from this time on (YYYY-MM-DD HH:MM:SS)")
@@ -181,11 +283,20 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--start", help="keep lines from this time on (YYYY-MM-DD HH:MM:SS)")
     files.add_argument("--end", help="keep lines up to this time")
 
-    watch = commands.add_parser("watch", help="scan, audit and alert as files arrive or change")
-    watch.add_argument("--config", required=True, help="JSON file that lists the systems")
-    watch.add_argument("--log-root", default=".", help="base of relative log folders")
-    watch.add_argument("--output", required=True, help="folder of the tables and the state")
+    watch = commands.add_parser("watch", parents=[listing], help="scan, audit and alert, live")
+    watch.add_argument("--output", required=True, help="folder of the state, and of the tables")
+    for table in ("--results", "--audit", "--alerts"):
+        watch.add_argument(table, type=_location, help="another folder, or table:NAME")
+    watch.add_argument("--rules", help="JSON file of field rules, to store mapped fields too")
     watch.add_argument("--every", type=float, default=60, help="seconds between two looks")
+    watch.add_argument("--once", action="store_true", help="stop when it has caught up")
+
+    ingest = commands.add_parser("ingest", help="feed delivered lines into a table, each once")
+    ingest.add_argument("deliveries", help="folder in which Parquet files of lines arrive")
+    ingest.add_argument("--results", required=True, type=_name, help="name of the table")
+    ingest.add_argument("--interval", help="keep running, with a batch every '1 minute'")
+
+    _add_upkeep_commands(commands, ledger, logs)
 
     adopt = commands.add_parser("adopt", help="take over a watermark file that you already have")
     adopt.add_argument("kind", choices=["scan-watermarks", "audit-watermark"])
@@ -194,8 +305,47 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a report, model or stream on a dataset folder")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    query.add_argument("--data", required=True, help="dataset folder")
+    query.add_argument("--data", help="dataset folder")
+    for table in ("--results", "--audit"):
+        query.add_argument(table, type=_location, help="folder or table:NAME, in place of --data")
     query.add_argument("--output", help="folder to write to; a stream resumes from it")
     query.add_argument("--interval", help="keep a stream running, with a batch every '1 minute'")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     return parser
+
+
+def _add_upkeep_commands(
+    commands, ledger: argparse.ArgumentParser, logs: argparse.ArgumentParser
+) -> None:
+    named_audit = argparse.ArgumentParser(add_help=False)
+    named_audit.add_argument("--audit", required=True, type=_name, help="name of the audit table")
+
+    alerting = argparse.ArgumentParser(add_help=False, parents=[named_audit])
+    alerting.add_argument("--alerts", type=_location, help="where to announce new failures")
+
+    moving = argparse.ArgumentParser(add_help=False)
+    moving.add_argument("--results", required=True, type=_name, help="name of the results table")
+    moving.add_argument("--archive", required=True, type=_location, help="folder or table:NAME")
+    moving.add_argument("--cutoff", required=True, help="YYYY-MM-DD HH:MM:SS")
+
+    commands.add_parser("maintain", parents=[moving, alerting], help="drop repeats, merge, archive")
+    archive = commands.add_parser("archive", parents=[moving], help="move old sessions' lines")
+    archive.add_argument("--audit", required=True, type=_location, help="folder or table:NAME")
+
+    backfill = commands.add_parser("backfill", parents=[logs, alerting], help="apply new keywords")
+    backfill.add_argument("--results", required=True, type=_location, help="folder or table:NAME")
+    backfill.add_argument("--rules", help="JSON file of field rules, to renew mapped fields too")
+
+    rules = commands.add_parser("roll-out", parents=[ledger, named_audit], help="apply field rules")
+    rules.add_argument("--rules", required=True, help="JSON file of field rules")
+
+    reports = commands.add_parser("reports", help="publish reports of the audit table as tables")
+    reports.add_argument("reports", nargs="+", type=_report, metavar="JOB=TABLE")
+    reports.add_argument("--audit", required=True, type=_location, help="folder or table:NAME")
+
+    name = commands.add_parser("name", help="put a Parquet folder into the catalog")
+    name.add_argument("folder")
+    name.add_argument("table", type=_name)
+
+    unused = commands.add_parser("unused", help="list the paths that a table has left behind")
+    unused.add_argument("table", type=_name)

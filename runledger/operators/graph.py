@@ -1,9 +1,14 @@
-"""Connected components, which group both the tables of the lineage and the wordings of errors."""
+"""Graphs of any depth: their connected components, and the paths of a forest up to its roots."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.sources.storage import work_folder
+from runledger.sources.storage import materialize, work_folder
+
+# The nodes that have reached one ancestor are dealt over this many tasks.
+SALTS = 256
 
 
 def connected_components(edges: DataFrame, stars: bool = False) -> DataFrame:
@@ -57,3 +62,33 @@ def connected_components(edges: DataFrame, stars: bool = False) -> DataFrame:
         )
     labels.write.parquet(f"{work}/labels")
     return spark.read.schema(labels.schema).parquet(f"{work}/labels")
+
+
+def trace_to_roots(
+    nodes: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+) -> DataFrame:
+    """Give each ``node`` the ``root`` that it reaches through ``parent``, which is null in a root.
+
+    The columns named in ``sums`` and ``maxima`` become totals over that path, both ends included,
+    and others stay as they are. Every parent must be a node, and there must be no cycle.
+
+    This is pointer jumping: a node takes over the totals and the parent of its parent, so each pass
+    doubles the distance covered. Most nodes soon point at a few ancestors, so that join is salted.
+    """
+    parent, ahead = F.col("parent"), F.col("ahead")
+    totals = {name: F.col(name) + ahead[name] for name in sums}
+    totals |= {name: F.greatest(name, ahead[name]) for name in maxima}
+    totals |= {"parent": ahead["parent"], "root": ahead["root"]}
+
+    traced = materialize(nodes.withColumn("root", F.col("node")), "paths")
+    arrived = traced.where(parent.isNull())
+    while not (under_way := traced.where(parent.isNotNull())).isEmpty():
+        ancestors = arrived.unionByName(under_way).select(
+            F.col("node").alias("parent"), F.struct(*totals).alias("ahead")
+        )
+        salted = under_way.withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS)))
+        asked = salted.select(parent, "salt").distinct().join(ancestors, "parent")
+        jumped = salted.join(asked, ["parent", "salt"]).withColumns(totals)
+        traced = materialize(jumped.select(traced.columns), "paths")
+        arrived = arrived.unionByName(traced.where(parent.isNull()))
+    return arrived.drop("parent")

@@ -33,6 +33,7 @@ from runledger.functions.text import (
 from runledger.operators.ordered import with_running_values
 from runledger.sources.settings import MAX_SETTINGS
 from runledger.sources.storage import work_folder
+from runledger.sources.tables import Dataset, read_table
 
 # Phrases with which tools announce the start and the end of a run.
 START_MARKERS = ("task name", "starting ingestion job")
@@ -77,8 +78,12 @@ SIDES = ("source", "target")
 TABLE_NAME_PATTERNS = (r"importing {side} definition:\s*([^\s.]+)", r"{side}:\s*(.*)")
 GENERATED_SUFFIX = "_OPT_"
 
-# In a load summary: the heading of a table, and the bracketed counts on a statistics line.
-SUMMARY_TABLE_PATTERN = r"table:\s*\[(.*?)\]"
+# In a load summary: the heading "table: [name]", and the bracketed counts on a statistics line.
+# If a line's first heading is never closed then no later one is, so only the first is tried, and
+# one whose bracket stands on a later line.
+SUMMARY_TABLE_PATTERN = (
+    r"(?:(?m:^)(?>.*?table:[^\S\n]*+\[)|table:[^\S\n]*+\n\s*+\[)([^\]\n]*+)\]"
+)
 STATISTICS_NUMBER = r"\[([0-9]+)\]"
 STATISTICS = ("output", "affected", "applied", "rejected")
 
@@ -469,9 +474,11 @@ def audit_records(condensed: DataFrame) -> DataFrame:
 # Jobs: the audit record and its parts
 
 
-def audit_sessions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def audit_sessions(
+    spark: SparkSession, data_dir: Dataset, output_path: str | None = None
+) -> DataFrame:
     """Fold every session with content into its audit record, and store the records as a table."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
 
     # The text is read once; the record is put together in several passes over the readings.
     readings = condense(line_readings(lines))
@@ -484,52 +491,52 @@ def audit_sessions(spark: SparkSession, data_dir: str, output_path: str | None =
     return spark.read.schema(schemas.AUDIT).parquet(output_path)
 
 
-def session_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_identity(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The first run number, task and user that each session names."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     sessions = summarize(line_readings(lines))
     return sessions.select("logscan_id", "task_run_id", "task_name", "username")
 
 
-def session_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_times(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each session's start, end and duration, from all the times in its lines."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     sessions = summarize(line_readings(lines))
     return sessions.select("logscan_id", "session_start_ts", "session_end_ts", "total_duration")
 
 
-def session_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_status(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Whether each session succeeded or failed, and on what evidence."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     sessions = summarize(line_readings(lines))
     return sessions.select("logscan_id", "run_status_code", "run_status", "decided_by")
 
 
-def session_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_errors(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each session's distinct error messages, without their leading date and logger prefix."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     errors = mentions(line_readings(lines), ["error"])
     return errors.select("logscan_id", F.col("value").alias("message"), "first_line")
 
 
-def session_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_warnings(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each session's distinct warning texts, free of colour codes."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     warnings = mentions(line_readings(lines), ["warning"])
     return warnings.select("logscan_id", F.col("value").alias("message"), "first_line")
 
 
-def session_sources_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_sources_targets(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The distinct base names of the tables that each flat session reads and writes."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     return mentions(line_readings(lines), SIDES).select(
         "logscan_id", F.col("kind").alias("side"), F.col("value").alias("table_name")
     )
 
 
-def session_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_row_counts(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each session's source and target row totals, with the detail per table as JSON."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     needed = ["id", "writes_records", "line_number", "position", "copies", "load"]
     readings = condense(line_readings(lines).select(needed))
     readings_path = work_folder(spark, "readings")
@@ -595,12 +602,34 @@ def mapped_fields(lines: DataFrame, rule_table: DataFrame) -> DataFrame:
     )
 
 
+def read_field_rules(spark: SparkSession, rules_path: str) -> DataFrame:
+    """The field rules in a JSON file, which holds an array of them."""
+    return spark.read.json(rules_path, schemas.FIELD_MAPPINGS, multiLine=True, mode="FAILFAST")
+
+
+def with_mapped_fields(records: DataFrame, lines: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """Add ``mapped_fields``: a JSON object from each field of the session to its sorted values."""
+    values = F.sort_array(F.collect_list(F.struct("field_value", "json")))["json"]
+    members = F.sort_array(F.collect_list(F.struct("field_name", "json")))["json"]
+    name = ascii_only(quoted(F.col("field_name")))
+    fields = (
+        mapped_fields(lines, rule_table)
+        .withColumn("json", ascii_only(quoted(F.col("field_value"))))
+        .groupBy("logscan_id", "field_name")
+        .agg(F.array_join(values, ", ").alias("values"))
+        .withColumn("json", F.format_string("%s: [%s]", name, "values"))
+        .groupBy("logscan_id")
+        .agg(F.format_string("{%s}", F.array_join(members, ", ")).alias("mapped_fields"))
+    )
+    return records.join(fields, "logscan_id", "left").fillna({"mapped_fields": "{}"})
+
+
 # Jobs: the lines behind a record
 
 
-def error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_lines(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The distinct rows with error wording; ``is_error`` unless a benign phrase overrides it."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     lower = F.col("lower")
     return (
         # As a generator, the lower-casing is not repeated for each test of the filter.
@@ -617,9 +646,9 @@ def error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def structured_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def structured_records(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The distinct JSON records of structured sessions as typed fields, with their level flags."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     structured = session_parts(with_positions(lines)).where(F.col("structured"))
 
     fields = record_findings(F.col("record"))
@@ -637,9 +666,9 @@ def structured_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_stat_lines(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The statistics lines of flat sessions, repeats included, each with its side and table."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     needed = ["id", "writes_records", "line_number", "position", "copies", "load"]
     readings = condense(line_readings(lines).select(needed))
     readings_path = work_folder(spark, "readings")
@@ -669,9 +698,9 @@ def load_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_error_context(spark: SparkSession, data_dir: str, reach: int = 3) -> DataFrame:
+def first_error_context(spark: SparkSession, data_dir: Dataset, reach: int = 3) -> DataFrame:
     """The first error line of each failed flat session, and ``reach`` lines on either side."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     lines = lines.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
     work = work_folder(spark, "error-context")
 

@@ -1,51 +1,46 @@
-"""Keeping the audit table: loading pending sessions, refreshing stale records, checking coverage.
+"""Loading pending sessions into the audit table, and checking that none is passed over.
 
 A session is pending if it has a row that was stored after the audit watermark. Its record is only
 inserted if its id is absent, and the watermark is stored after the records that it covers. So a
-load that stopped at any point can simply be started again.
+load that stopped at any point can simply be started again. Loads that overlap take turns.
 
-A pending session may have begun long before the watermark. The loader keeps an index of the days on
-which each session has rows, so it opens only those days and never searches the table's history
-twice.
+A load costs as much as its own sessions, not as the history. Their ids are looked up in the audit
+table and in an index of the days on which each session has rows, and only those days are opened.
+The rules run on no session that is audited already, and an idle load leaves nothing behind.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from runledger import schemas
-from runledger.functions.json_text import ascii_only, quoted
 from runledger.functions.text import UNICODE
 from runledger.operators.ordered import with_running_values
 from runledger.plans.audit import (
     PART_LINES,
-    ROW_TOTALS,
     audit_records,
     condense,
     line_readings,
-    mapped_fields,
+    read_field_rules,
+    with_mapped_fields,
 )
-from runledger.plans.scan import (
-    append_missing_lines,
-    kept_lines,
-    logs_by_system,
-    run_scan,
-    session_id,
-)
-from runledger.sources.folders import list_folders
-from runledger.sources.settings import EPOCH, MOMENT_FORMAT, current_watermarks, load_systems
-from runledger.sources.storage import Table, rows_so_far, work_folder
+from runledger.plans.scan import run_scan, scanned_after
+from runledger.sources import tables
+from runledger.sources.leases import ensure_held, exclusive
+from runledger.sources.lookups import MAX_LISTED_KEYS, Lookup
+from runledger.sources.settings import EPOCH, MOMENT_FORMAT, current_watermarks
+from runledger.sources.storage import Table, materialize, rows_so_far, scratch_folder, work_folder
 
 # The loader's name among the watermarks, and the number of sessions in one of its batches.
 AUDIT_ENTRY = "__audit__"
 BATCH_SIZE = 100
 
-# Texts that stand for "nothing known" in an audit record.
-BLANK_TEXTS = ("", schemas.NOT_AVAILABLE, "[]", "{}")
-
-VALUE_COLUMNS = [name for name in schemas.AUDIT.names if name not in ("logscan_id", "lastupdated")]
+# The index in the state folder, and how far it reaches in scan time and in the time of files.
+_INDEX, _INDEX_REACH = "session-days", "session-days-reach"
+_INDEX_LAYOUT = tables.Layout(schemas.SESSION_DAYS, "id")
 
 
 class MalformedWatermark(ValueError):
@@ -80,13 +75,21 @@ def load_batch(
     """
     if batch_size < 1:
         raise ValueError(f"The batch size must be at least 1, not {batch_size}.")
-    watermark = audit_watermark(spark, f"{state_path}/watermarks")
-    results = rows_so_far(spark, results_path, schemas.RESULTS)
-
-    batch = find_backlog(results, audit_path, state_path, watermark, batch_size)
-    outcomes, newest = insert_records(results, batch, audit_path, rules_path)
-    watermark = _advance_watermark(spark, state_path, watermark, newest or watermark)
-    return outcomes.select("logscan_id", "outcome", F.lit(str(watermark)).alias("new_watermark"))
+    with loader_turn(spark, results_path, audit_path, state_path):
+        watermark = audit_watermark(spark, f"{state_path}/watermarks")
+        recent = unindexed_places(spark, results_path, state_path, watermark)
+        if recent is None:
+            columns = "logscan_id string, outcome string, new_watermark string"
+            return spark.createDataFrame([], columns)
+
+        results = rows_so_far(spark, results_path, schemas.RESULTS)
+        batch = find_backlog(recent, audit_path, state_path, watermark, batch_size)
+        outcomes, newest = insert_records(results, batch, audit_path, rules_path)
+        watermark = _advance_watermark(spark, state_path, watermark, newest or watermark)
+        _extend_index(recent, state_path, watermark)
+        # The work tables go now, so the report of at most ``batch_size`` rows is kept in memory.
+        report = outcomes.select("logscan_id", "outcome").toArrow()
+        return spark.createDataFrame(report).withColumn("new_watermark", F.lit(str(watermark)))
 
 
 def catch_up(
@@ -104,33 +107,24 @@ def catch_up(
     """
     if batch_size is not None and batch_size < 1:
         raise ValueError(f"The batch size must be at least 1, not {batch_size}.")
-    watermark = audit_watermark(spark, f"{state_path}/watermarks")
-    results = rows_so_far(spark, results_path, schemas.RESULTS)
-    backlog = find_backlog(results, audit_path, state_path, watermark)
-
-    if batch_size is None:
-        _, newest = insert_records(results, backlog, audit_path, rules_path)
-        return _advance_watermark(spark, state_path, watermark, newest or watermark)
-
-    order = ["newest_scan", "id"]
-    places = with_running_values(
-        backlog.select(order).distinct(), [], order, sums={"place": F.lit(1)}
-    )
-    queue = backlog.join(places, order)
-    queue_path = work_folder(spark, "audit-queue")
-    queue.sort("place").write.parquet(queue_path)
-    queue = spark.read.schema(queue.schema).parquet(queue_path)
-
-    newest_done = watermark
-    for done in range(0, queue.agg(F.max("place")).first()[0] or 0, batch_size):
-        batch = queue.where(F.col("place").between(done + 1, done + batch_size))
-        _, newest = insert_records(results, batch, audit_path, rules_path)
-        newest_done = max(newest_done, newest or watermark)
-        # Stay below the next session in the queue, so that a restart still finds it pending.
-        following = queue.where(F.col("place") == done + batch_size + 1).first()
-        limit = following.newest_scan - timedelta.resolution if following else datetime.max
-        watermark = _advance_watermark(spark, state_path, watermark, min(newest_done, limit))
-    return watermark
+    with loader_turn(spark, results_path, audit_path, state_path):
+        watermark = audit_watermark(spark, f"{state_path}/watermarks")
+        recent = unindexed_places(spark, results_path, state_path, watermark)
+        if recent is None:
+            return watermark
+
+        # Sessions of the watermark's own second stay pending. Once audited, they change nothing.
+        next_second = F.to_timestamp_ntz(F.lit(str(watermark + timedelta(seconds=1))))
+        backlog = find_backlog(recent, audit_path, state_path, watermark).where(
+            ~F.col("audited") | (F.col("newest_scan") >= next_second)
+        )
+        results, newest_done = rows_so_far(spark, results_path, schemas.RESULTS), watermark
+        for batch, limit in _batches(backlog, batch_size):
+            _, newest = insert_records(results, batch, audit_path, rules_path)
+            newest_done = max(newest_done, newest or watermark)
+            watermark = _advance_watermark(spark, state_path, watermark, min(newest_done, limit))
+        _extend_index(recent, state_path, watermark)
+        return watermark
 
 
 def scan_and_audit(
@@ -152,8 +146,56 @@ def scan_and_audit(
     return journal
 
 
+@contextmanager
+def loader_turn(
+    spark: SparkSession, results_path: str, audit_path: str, state_path: str
+) -> Iterator[None]:
+    """Wait until no other run uses what a load does, and clear the load's work tables after it.
+
+    Named results count too, since a job that changes them leaves them half done for a moment.
+    """
+    named_results = [results_path] if isinstance(results_path, Table) else []
+    with exclusive(spark, state_path, audit_path, *named_results), scratch_folder(spark, "load"):
+        yield
+
+
+def unindexed_places(
+    spark: SparkSession, results_path: str, state_path: str, watermark: datetime
+) -> DataFrame | None:
+    """Each ``id``, ``part`` and ``day`` that the index may lack; ``None`` if nothing is pending.
+
+    A row can be delivered long after its scan time. It then lies in a file that is newer than the
+    index, and Spark picks such files from its listing without opening the others.
+    """
+    reach = rows_so_far(spark, f"{state_path}/{_INDEX_REACH}", "reach timestamp_ntz, written long")
+    indexed, indexed_files = reach.agg(F.max("reach"), F.zeroifnull(F.max("written"))).first()
+    since = indexed and min(indexed, watermark)
+    files_since = since and min(since, EPOCH + timedelta(microseconds=indexed_files))
+    results = rows_so_far(spark, results_path, schemas.RESULTS, files_since)
+    if scanned_after(results, watermark).isEmpty():
+        return None
+
+    written = F.unix_micros("_metadata.file_modification_time")
+    narrow = ["id", "line_number", "scan_timestamp", written.alias("written")]
+    rows = results.select(narrow)
+    if since:
+        is_older = F.col("scan_timestamp") <= F.to_timestamp_ntz(F.lit(str(since)))
+        late = results.where(is_older & (written > indexed_files))
+        rows = scanned_after(results, since).select(narrow).union(late.select(narrow))
+    places = rows.groupBy(
+        "id",
+        F.floor(F.col("line_number") / PART_LINES).alias("part"),
+        F.to_date("scan_timestamp").alias("day"),
+    ).agg(
+        F.min("scan_timestamp").alias("first_scan"),
+        F.max("scan_timestamp").alias("newest_scan"),
+        F.max("written").alias("written"),
+    )
+    return materialize(places, "recent-places")
+
+
 def find_backlog(
-    results: DataFrame,
+    recent: DataFrame,
     audit_path: str,
     state_path: str,
     watermark: datetime,
@@ -162,51 +204,47 @@ def find_backlog(
     """Where the rows of the pending sessions lie, or those of the ``oldest`` so many.
 
     One row per ``id``, ``part`` and ``day``, with the session's ``newest_scan`` and whether it is
-    ``audited`` already. What had to be read from before the watermark is added to the index.
+    ``audited`` already. ``recent`` is the result of :func:`unindexed_places`.
     """
-    spark = results.sparkSession
-    work = work_folder(spark, "backlog")
-    index_path, reach_path = f"{state_path}/session-days", f"{state_path}/session-days-reach"
-    index = rows_so_far(spark, index_path, "id string, part long, day date")
-    indexed = rows_so_far(spark, reach_path, "reach timestamp_ntz").agg(F.max("reach")).first()[0]
-    mark = F.to_timestamp_ntz(F.lit(str(watermark)))
-
-    if indexed:
-        since = F.to_timestamp_ntz(F.lit(str(min(indexed, watermark))))
-        results = results.where(F.col("scan_timestamp") > since)
-        if "scan_day" in results.columns:
-            results = results.where(F.col("scan_day") >= since.cast("date"))
-    recent = results.groupBy(
-        "id",
-        F.floor(F.col("line_number") / PART_LINES).alias("part"),
-        F.to_date("scan_timestamp").alias("day"),
-    ).agg(F.min("scan_timestamp").alias("first_scan"), F.max("scan_timestamp").alias("newest_scan"))
-    recent.write.parquet(f"{work}/recent")
-    recent = spark.read.schema(recent.schema).parquet(f"{work}/recent")
-
+    spark = recent.sparkSession
     sessions = (
-        recent.where(F.col("newest_scan") > mark)
+        recent.where(F.col("newest_scan") > F.to_timestamp_ntz(F.lit(str(watermark))))
         .groupBy("id")
         .agg(F.max("newest_scan").alias("newest_scan"))
     )
     if oldest:
         sessions = sessions.orderBy("newest_scan", "id").limit(oldest)
-    audited = (
-        rows_so_far(spark, audit_path, schemas.AUDIT)
-        .select(F.col("logscan_id").alias("id"), F.lit(True).alias("audited"))
-        .join(sessions, "id", "left_semi")
-    )
+    pending = Lookup(sessions.select("id"))
+
+    audit = pending.find(rows_so_far(spark, audit_path, schemas.AUDIT), "logscan_id")
+    audited = audit.select(F.col("logscan_id").alias("id"), F.lit(True).alias("audited"))
+    index = pending.find(rows_so_far(spark, f"{state_path}/{_INDEX}", schemas.SESSION_DAYS))
     days = recent.select(index.columns).unionByName(index)
-    backlog = days.join(sessions.join(audited, "id", "left"), "id")
-    backlog.write.parquet(f"{work}/backlog")
-    backlog = spark.read.schema(backlog.schema).parquet(f"{work}/backlog")
+    backlog = days.join(sessions.join(audited, "id", "left"), "id").fillna({"audited": False})
+    return materialize(backlog, "backlog")
 
-    if watermark > (indexed or EPOCH) and not backlog.isEmpty():
-        settled = recent.where(F.col("first_scan") <= mark).select(index.columns)
-        settled.write.parquet(index_path, mode="append")
-        reach = spark.range(1, numPartitions=1).select(mark.alias("reach"))
-        reach.write.parquet(reach_path, mode="append")
-    return backlog
+
+def _batches(backlog: DataFrame, size: int | None) -> Iterator[tuple[DataFrame, datetime]]:
+    """The backlog, oldest sessions first, and how far the watermark may move after each batch."""
+    if size is None:
+        yield backlog, datetime.max
+        return
+    order = ["newest_scan", "id"]
+    sessions = backlog.select(order).distinct()
+    if sessions.isEmpty():
+        return
+    places = with_running_values(sessions, [], order, sums={"place": F.lit(1)})
+    queue = materialize(backlog.join(places, order).sort("place"), "audit-queue")
+    for done in range(0, queue.agg(F.max("place")).first()[0], size):
+        # Stay below the next session in the queue, so that a restart still finds it pending.
+        following = queue.where(F.col("place") == done + size + 1).first()
+        limit = following.newest_scan - timedelta.resolution if following else datetime.max
+        yield queue.where(F.col("place").between(done + 1, done + size)), limit
+
+
+def has_content() -> Column:
+    """Whether a stored line is more than white space."""
+    return F.col("matching_line").rlike(UNICODE + r"\S")
 
 
 def insert_records(
@@ -216,65 +254,68 @@ def insert_records(
 
     Returns each session's outcome, and the newest scan time of those with content.
     """
-    spark = results.sparkSession
-    days = [day for (day,) in backlog.select("day").distinct().collect()]
-    if "scan_day" in results.columns:
-        results = results.where(F.col("scan_day").isin(days))
-    first_day = F.to_timestamp_ntz(F.lit(str(min(days, default=datetime.max))))
-    lines = (
-        results.where(F.col("scan_timestamp") >= first_day)
-        .withColumn("part", F.floor(F.col("line_number") / PART_LINES))
-        .join(backlog, ["id", "part"], "left_semi")
-    )
-    readings = condense(line_readings(lines))
-    readings_path = work_folder(spark, "readings")
-    readings.write.parquet(readings_path)
-    readings = spark.read.schema(readings.schema).parquet(readings_path)
+    spark, audited = results.sparkSession, F.col("audited")
+    extents = backlog.groupBy(audited).agg(F.collect_set("day"), F.count("*")).collect()
+    days = {is_audited: own_days for is_audited, own_days, _ in extents}
+    is_large = any(places > MAX_LISTED_KEYS for is_audited, _, places in extents if not is_audited)
+
+    def lines_of(is_audited: bool) -> DataFrame:
+        lines = results.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+        if is_audited not in days:
+            return lines.limit(0)
+        if "scan_day" in lines.columns:
+            lines = lines.where(F.col("scan_day").isin(days[is_audited]))
+        first_day = F.to_timestamp_ntz(F.lit(str(min(days[is_audited]))))
+        places = Lookup(backlog.where(audited == is_audited).select("id", "part"))
+        return places.find(lines.where(F.col("scan_timestamp") >= first_day))
+
+    # Of an audited session it only matters whether it is blank, as that holds the watermark back.
+    filled, lines = lines_of(True).where(has_content()).select("id"), lines_of(False)
+    # Blank sessions stay pending. A look at a few spares the rules; at many, it is a second read.
+    if is_large or not lines.where(has_content()).isEmpty():
+        readings = materialize(condense(line_readings(lines)), "readings")
+        with_content = readings.where(F.col("has_content")).select("id")
+        filled = filled.union(with_content)
+        if not (is_large and with_content.isEmpty()):
+            _store_records(audit_records(readings), lines, audit_path, rules_path)
 
     outcome = (
-        F.when(~F.bool_or("has_content"), "blank")
-        .when(F.bool_or("audited"), "already_audited")
+        F.when(F.count("filled") == 0, "blank")
+        .when(F.bool_or(audited), "already_audited")
         .otherwise("inserted")
     )
     outcomes = (
-        readings.select("id", "has_content", "newest_scan")
-        .unionByName(backlog.select("id", "audited"), allowMissingColumns=True)
+        backlog.select("id", audited, "newest_scan")
+        .unionByName(filled.withColumn("filled", F.lit(True)), allowMissingColumns=True)
         .groupBy(F.col("id").alias("logscan_id"))
         .agg(outcome.alias("outcome"), F.max("newest_scan").alias("newest"))
-        .checkpoint()
     )
-    is_absent = F.col("outcome") == "inserted"
-    absent, newest = outcomes.agg(
-        F.count_if(is_absent), F.max(F.when(F.col("outcome") != "blank", F.col("newest")))
-    ).first()
-    if not absent:
-        return outcomes, newest
-
-    records = audit_records(readings).join(outcomes.where(is_absent), "logscan_id", "left_semi")
-    if rules_path:
-        rules = spark.read.json(rules_path, schemas.FIELD_MAPPINGS, multiLine=True, mode="FAILFAST")
-        values = F.sort_array(F.collect_list(F.struct("field_value", "json")))["json"]
-        members = F.sort_array(F.collect_list(F.struct("field_name", "json")))["json"]
-        name = ascii_only(quoted(F.col("field_name")))
-        fields = (
-            mapped_fields(lines, rules)
-            .withColumn("json", ascii_only(quoted(F.col("field_value"))))
-            .groupBy("logscan_id", "field_name")
-            .agg(F.array_join(values, ", ").alias("values"))
-            .withColumn("json", F.format_string("%s: [%s]", name, "values"))
-            .groupBy("logscan_id")
-            .agg(F.format_string("{%s}", F.array_join(members, ", ")).alias("mapped_fields"))
-        )
-        records = records.join(fields, "logscan_id", "left").fillna({"mapped_fields": "{}"})
+    return outcomes, outcomes.where(F.col("outcome") != "blank").agg(F.max("newest")).first()[0]
+
 
+def _store_records(
+    records: DataFrame, lines: DataFrame, audit_path: str, rules_path: str | None
+) -> None:
+    """Append records, with the fields that the rules find in their lines if there are rules."""
+    spark = records.sparkSession
+    if rules_path:
+        records = with_mapped_fields(records, lines, read_field_rules(spark, rules_path))
     if not isinstance(audit_path, Table):
-        records.write.parquet(audit_path, mode="append")
-    elif spark.catalog.tableExists(audit_path):
-        columns = spark.table(audit_path).limit(0)
-        columns.unionByName(records, allowMissingColumns=True).write.insertInto(audit_path)
-    else:
-        records.write.saveAsTable(audit_path)
-    return outcomes, newest
+        tables.append(records, audit_path, tables.AUDIT)
+        return
+    if spark.catalog.tableExists(audit_path):
+        tables.add_columns(spark, audit_path, records.schema)
+    tables.append(records, audit_path, tables.NAMED_AUDIT)
+
+
+def _extend_index(recent: DataFrame, state_path: str, watermark: datetime) -> None:
+    """Index the places that the watermark has passed, so that no later load reads them again."""
+    mark = F.to_timestamp_ntz(F.lit(str(watermark)))
+    settled = recent.where(F.col("first_scan") <= mark).select(schemas.SESSION_DAYS.names)
+    if not settled.isEmpty():
+        tables.append(settled, f"{state_path}/{_INDEX}", _INDEX_LAYOUT)
+        reach = recent.agg(mark.alias("reach"), F.max("written").alias("written"))
+        reach.write.parquet(f"{state_path}/{_INDEX_REACH}", mode="append")
 
 
 def _advance_watermark(
@@ -284,6 +325,7 @@ def _advance_watermark(
     moment = moment.replace(microsecond=0)
     if moment <= watermark:
         return watermark
+    ensure_held()
     entry = spark.range(1, numPartitions=1).select(
         F.lit(AUDIT_ENTRY).alias("system_type"),
         F.lit(str(moment)).alias("last_run"),
@@ -333,148 +375,6 @@ def audit_catch_up(spark: SparkSession, data_dir: str, batch_size: int | None =
     return spark.read.schema(schemas.AUDIT).parquet(f"{work}/audit")
 
 
-# Refreshing stale records
-
-
-def audit_merge_keep_filled(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
-) -> DataFrame:
-    """Upsert a fresh record of every session into the audit table, never blanking a known value.
-
-    Parquet rows cannot be changed in place, so the upsert is copy-on-write: the table's next
-    version goes to ``output_path``, and a stop part-way leaves the present version whole.
-    """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
-    audit = spark.read.schema(schemas.AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-
-    readings = condense(line_readings(lines))
-    readings_path = work_folder(spark, "readings")
-    readings.write.parquet(readings_path)
-    fresh = audit_records(spark.read.schema(readings.schema).parquet(readings_path))
-    stored = audit.select(
-        "logscan_id",
-        F.struct(*VALUE_COLUMNS).alias("stored"),
-        F.col("lastupdated").alias("stored_at"),
-    )
-
-    is_new = F.col("stored").isNull()
-    values = [
-        F.when(is_new | _is_filled(name), F.col(name)).otherwise(F.col("stored")[name]).alias(name)
-        for name in VALUE_COLUMNS
-    ]
-    action = (
-        F.when(is_new, "inserted")
-        .when(F.col("merged").eqNullSafe(F.col("stored")), "unchanged")
-        .otherwise("updated")
-    )
-    written_at = F.when(F.col("merge_action") == "unchanged", F.col("stored_at"))
-    merged = (
-        fresh.join(stored, "logscan_id", "full")
-        .withColumn("merged", F.struct(*values))
-        .withColumn("merge_action", action)
-        .withColumn("lastupdated", written_at.otherwise(F.col("lastupdated")))
-        .select("logscan_id", "merged.*", "lastupdated", "merge_action")
-    )
-
-    output_path = output_path or work_folder(spark, "audit")
-    merged.write.parquet(output_path)
-    return spark.read.schema(merged.schema).parquet(output_path)
-
-
-def _is_filled(name: str) -> Column:
-    """Whether a column of an audit record says anything, and so may replace a stored value."""
-    value = F.col(name)
-    if name in ROW_TOTALS:
-        return value.isNotNull() & (value != 0)
-    if schemas.AUDIT[name].dataType == StringType():
-        return value.isNotNull() & ~value.isin(*BLANK_TEXTS)
-    return value.isNotNull()
-
-
-def stale_audit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per audited session and ``field`` that no longer matches what its lines say.
-
-    ``would_merge`` is false where the fresh value is blank, so that a merge keeps the stored one.
-    """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
-    audit = spark.read.schema(schemas.AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-    fresh = _fresh_records(lines, audit.select(F.col("logscan_id").alias("id")))
-
-    as_texts = F.array(*(F.col(name).cast("string") for name in VALUE_COLUMNS))
-    filled = F.array(*map(_is_filled, VALUE_COLUMNS)).alias("would_merge")
-    names = F.lit(VALUE_COLUMNS).alias("field")
-    fields = F.arrays_zip(names, "stored_value", "fresh_value", "would_merge")
-    return (
-        audit.select("logscan_id", as_texts.alias("stored_value"))
-        .join(fresh.select("logscan_id", as_texts.alias("fresh_value"), filled), "logscan_id")
-        .select("logscan_id", F.inline(fields))
-        .where(~F.col("stored_value").eqNullSafe(F.col("fresh_value")))
-    )
-
-
-def _fresh_records(lines: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The audit records of some sessions. Their lines are picked before any rule runs."""
-    spark = lines.sparkSession
-    work = work_folder(spark, "fresh-records")
-    lines = lines.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
-    parts = lines.select("id", "part").distinct().join(sessions, "id")
-    parts.write.parquet(f"{work}/parts")
-    parts = spark.read.schema(parts.schema).parquet(f"{work}/parts")
-
-    readings = condense(line_readings(lines.join(parts, ["id", "part"], "left_semi")))
-    readings.write.parquet(f"{work}/readings")
-    return audit_records(spark.read.schema(readings.schema).parquet(f"{work}/readings"))
-
-
-def backfill_keywords(
-    spark: SparkSession,
-    config_path: str,
-    results_path: str,
-    audit_path: str,
-    next_audit_path: str,
-    *,
-    log_root: str = ".",
-    file_times_path: str | None = None,
-    errors: str = "replace",
-) -> DataFrame:
-    """Store the flat lines that newly added keywords hit, and audit their sessions anew.
-
-    All flat files are read again, and no watermark is read or moved. The audit table's next
-    version, with those sessions' records replaced, goes to ``next_audit_path``. Returns the new
-    records with their ``added_lines`` and ``old_status``. A record that is older than its session's
-    newest line is renewed too, which completes a backfill that stopped between its two writes.
-    """
-    config = spark.read.json(config_path, schemas.SCAN_CONFIG_FILE, multiLine=True, mode="FAILFAST")
-    systems = load_systems(config)
-    folders = sorted({system.folder for system in systems})
-    listing, _ = list_folders(spark, log_root, folders, file_times_path)
-    logs = logs_by_system(listing, systems).where(~F.col("is_csv")).withColumn("id", session_id())
-
-    scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
-    lines, _ = kept_lines(logs, systems, errors)
-    lines = lines.withColumn("scan_timestamp", scanned_at)
-    oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
-    results = append_missing_lines(lines, logs, oldest, results_path)
-
-    audit = rows_so_far(spark, audit_path, schemas.MAPPED_AUDIT)
-    added_lines = F.count_if(F.col("scan_timestamp") == scanned_at).alias("added_lines")
-    own_columns = [name for name in audit.columns if name not in schemas.AUDIT.names]
-    grown = (
-        results.groupBy(F.col("id").alias("logscan_id"))
-        .agg(added_lines, F.max("scan_timestamp").alias("newest_scan"))
-        .join(audit, "logscan_id", "left")
-        .where(F.col("lastupdated").isNull() | (F.col("newest_scan") > F.col("lastupdated")))
-        .select("logscan_id", "added_lines", F.col("run_status").alias("old_status"), *own_columns)
-        .checkpoint()
-    )
-    fresh = _fresh_records(results, grown.select(F.col("logscan_id").alias("id")))
-    renewed = fresh.join(grown.select("logscan_id", *own_columns), "logscan_id")
-    audit.join(grown, "logscan_id", "left_anti").unionByName(renewed).write.parquet(next_audit_path)
-
-    stored = spark.read.schema(schemas.AUDIT).parquet(next_audit_path)
-    return stored.join(grown.select("logscan_id", "added_lines", "old_status"), "logscan_id")
-
-
 # Is the audit complete?
 
 
@@ -513,7 +413,7 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     distinct_rows = lines.groupBy("id", "part", "line_number", "scan_timestamp").agg(
         F.count("*").alias("copies"),
-        F.count_if(F.col("matching_line").rlike(UNICODE + r"\S")).alias("filled"),
+        F.count_if(has_content()).alias("filled"),
     )
     # The join leaves each part in one task, where its distinct line numbers can be counted.
     is_later = F.col("scan_timestamp") > F.col("lastupdated")

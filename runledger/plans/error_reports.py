@@ -13,9 +13,10 @@ from runledger.functions.json_text import array_strings
 from runledger.functions.text import MILLI_CLOCK, UNICODE, wording
 from runledger.operators.graph import connected_components
 from runledger.operators.ordered import with_running_values
-from runledger.schemas import AUDIT, FAILED_CODE, NOT_AVAILABLE
+from runledger.schemas import FAILED_CODE, NOT_AVAILABLE
 from runledger.sources.settings import MOMENT_FORMAT
 from runledger.sources.storage import work_folder
+from runledger.sources.tables import Dataset, read_table
 
 # The rows of a word that most signatures have are dealt over this many tasks.
 SALTS = 256
@@ -54,9 +55,9 @@ def signature_history(audit: DataFrame) -> DataFrame:
     )
 
 
-def top_error_signatures(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
+def top_error_signatures(spark: SparkSession, data_dir: Dataset, places: int = 20) -> DataFrame:
     """Each system's most widespread signatures, by the number of runs that have them."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
 
     # Spark applies a limit on the rank before the shuffle, so each task sends only its own best.
     ranking = Window.partitionBy("system_type").orderBy(F.desc("runs"), "signature")
@@ -71,15 +72,15 @@ def top_error_signatures(spark: SparkSession, data_dir: str, places: int = 20) -
 
 
 def new_error_signatures(
-    spark: SparkSession, data_dir: str, moment: str = "2024-10-07 00:00:00"
+    spark: SparkSession, data_dir: Dataset, moment: str = "2024-10-07 00:00:00"
 ) -> DataFrame:
     """The history of the signatures that no run before the moment has."""
     since = F.to_timestamp_ntz(F.lit(str(datetime.strptime(moment, MOMENT_FORMAT))))
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     return signature_history(audit).where(F.col("first_seen") >= since)
 
 
-def warnings_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def warnings_before_failures(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """For each kind of warning in a successful run, how often the task's next run then failed.
 
     A ``failure_rate`` well above the ``usual_rate``, which is that after any successful run, marks
@@ -87,7 +88,7 @@ def warnings_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     Records of one task with the same start are audits of one run, and only the latest of them
     counts.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     order = ["session_start_ts"]
 
     verdict = F.struct("warnings", (F.col("run_status_code") == FAILED_CODE).alias("failed"))
@@ -121,7 +122,7 @@ def warnings_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_known_errors(
-    spark: SparkSession, data_dir: str, moment: str = "2024-10-07 00:00:00", percent: int = 70
+    spark: SparkSession, data_dir: Dataset, moment: str = "2024-10-07 00:00:00", percent: int = 70
 ) -> DataFrame:
     """For each signature new since the moment, an older one that shares ``percent`` of the words.
 
@@ -132,7 +133,7 @@ def match_known_errors(
     values, which spreads a common word over many join keys as well.
     """
     since = F.to_timestamp_ntz(F.lit(str(datetime.strptime(moment, MOMENT_FORMAT))))
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     work = work_folder(spark, "error-matches")
 
     # Rows per word carry a digest, since a long signature's text for each word is quadratic.
@@ -219,7 +220,7 @@ def _best_matches(
 
 
 def cluster_error_messages(
-    spark: SparkSession, data_dir: str, max_skipped: int = 2, min_kept: int = 3
+    spark: SparkSession, data_dir: Dataset, max_skipped: int = 2, min_kept: int = 3
 ) -> DataFrame:
     """Group the signatures into families with one cause, whichever tool, table or host they name.
 
@@ -230,7 +231,7 @@ def cluster_error_messages(
     A wording is shortened by up to ``max_skipped`` neighbouring words, if ``min_kept`` words stay.
     Skipping more, or keeping fewer, gives fewer and broader families.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     work = work_folder(spark, "error-families")
 
     # A set's hash is the XOR of its words' hashes, so XOR also takes a word out again.

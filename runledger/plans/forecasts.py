@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from runledger.functions.json_text import array_strings
 from runledger.operators.ordered import with_running_values
-from runledger.schemas import AUDIT, FAILED_CODE
+from runledger.schemas import FAILED_CODE
 from runledger.sources.settings import MOMENT_FORMAT
 from runledger.sources.storage import work_folder
+from runledger.sources.tables import Dataset, read_table
 
 # A short history is blended with the wider one around it, as if that were worth this many runs.
 FAILURE_PRIOR_RUNS = 8
@@ -31,13 +32,13 @@ EXAMPLE_COLUMNS = ["logscan_id", "session_start_ts", "session_end_ts", "label"]
 
 def predict_run_failure(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dataset,
     cutoff: str = "2024-10-04 00:00:00",
     model_path: str | None = None,
 ) -> DataFrame:
     """The chance, at its start, that each run from the cutoff on will fail."""
     cutoff_ts = F.to_timestamp_ntz(F.lit(str(datetime.strptime(cutoff, MOMENT_FORMAT))))
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     work = work_folder(spark, "failure-forecast")
     model_path = model_path or f"{work}/model"
 
@@ -61,13 +62,13 @@ def predict_run_failure(
 
 def predict_run_duration(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dataset,
     cutoff: str = "2024-10-04 00:00:00",
     model_path: str | None = None,
 ) -> DataFrame:
     """The duration expected, at its start, of each successful run from the cutoff on."""
     cutoff_ts = F.to_timestamp_ntz(F.lit(str(datetime.strptime(cutoff, MOMENT_FORMAT))))
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     work = work_folder(spark, "duration-forecast")
     model_path = model_path or f"{work}/model"
     start, end = F.col("session_start_ts"), F.col("session_end_ts")

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.json_text import array_strings
-from runledger.operators.graph import connected_components
+from runledger.operators.graph import connected_components, trace_to_roots
 from runledger.operators.ordered import with_running_values
-from runledger.schemas import AUDIT, FAILED_CODE
+from runledger.schemas import FAILED_CODE
 from runledger.sources.storage import work_folder
+from runledger.sources.tables import Dataset, read_table
 
 # How many upstream nodes a node remembers, and how many of those it asks for theirs in each pass.
 # They bound the work per node and set the speed; results are the same for any values from 1 up.
@@ -67,16 +68,16 @@ def table_flows(audit: DataFrame) -> DataFrame:
     )
 
 
-def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def lineage_edges(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Which table feeds which, with how often, how reliably and when last with success."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     names = {"source": "source_table", "target": "target_table"}
     return table_flows(audit).withColumnsRenamed(names)
 
 
-def user_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_table_access(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Who read and wrote each table, how often and when. Users are lower-case, as in flat logs."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
 
     routes = audit.groupBy(F.lower("username").alias("username"), "source_name", "target_name").agg(
         F.count("*").alias("runs"),
@@ -99,12 +100,12 @@ def user_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unread_tables(spark: SparkSession, data_dir: str, idle_days: int = 7) -> DataFrame:
+def unread_tables(spark: SparkSession, data_dir: Dataset, idle_days: int = 7) -> DataFrame:
     """Tables that are loaded but that no run has read, or none in the days up to their last load.
 
     Each is either an end product that people query, or a load that could be switched off.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     is_load, day = F.col("is_load"), F.col("last_day")
 
     routes = audit.groupBy("source_name", "target_name").agg(
@@ -131,12 +132,12 @@ def unread_tables(spark: SparkSession, data_dir: str, idle_days: int = 7) -> Dat
 # The graph of tables
 
 
-def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
+def lineage_downstream(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Impact analysis: every table that a table feeds, with the ``hops`` of the shortest path.
 
     With all distances up to d known, those up to 2d are a path of exactly d and then a known one.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     work = work_folder(spark, "downstream")
     is_different = F.col("source") != F.col("target")
 
@@ -175,12 +176,12 @@ def continued_paths(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
     return arriving.join(leaving, ["via", "salt"]).select("source", "target", "hops")
 
 
-def lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def lineage_groups(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each table's group, named after its first table.
 
     No data flows between groups, so each can be moved or reloaded on its own.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     work = work_folder(spark, "groups")
 
     flows = table_flows(audit).select("source", "target")
@@ -195,12 +196,12 @@ def lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lineage_reload_order(spark: SparkSession, data_dir: str, memory: int = MEMORY) -> DataFrame:
+def lineage_reload_order(spark: SparkSession, data_dir: Dataset, memory: int = MEMORY) -> DataFrame:
     """The wave in which a full reload can load each table; tables on a cycle form one unit.
 
     A unit's wave is the length of the longest path into it, once every cycle is one node.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     work = work_folder(spark, "reload-order")
     source, target = F.col("source"), F.col("target")
 
@@ -352,11 +353,11 @@ def _best_origins(edges: DataFrame, memory: int) -> DataFrame:
         paths = known.drop("rank").withColumn("is_news", F.lit(False)).unionByName(offers)
 
 
-# How failure spreads
+# How runs feed each other, and how failure spreads
 
 
-def failed_upstream_loads(audit: DataFrame, readers: DataFrame) -> DataFrame:
-    """Each of the ``readers`` and source table whose last load before the run's start had failed.
+def last_writers(audit: DataFrame, readers: DataFrame) -> DataFrame:
+    """For each of the ``readers`` and its source tables, the last load before the run's start.
 
     This is an as-of join. Reads and writes are merged into one timeline per table, so no read is
     ever paired with single writes. At one instant reads come first, as a load must end before.
@@ -383,65 +384,90 @@ def failed_upstream_loads(audit: DataFrame, readers: DataFrame) -> DataFrame:
         ["time", "is_write", "logscan_id"],
         latest={"writer": F.when(F.col("is_write"), F.struct("time", "logscan_id", "failed"))},
     )
-    return timeline.where(~F.col("is_write") & F.col("writer.failed")).select(
+    return timeline.where(~F.col("is_write") & F.col("writer").isNotNull()).select(
         "logscan_id",
         "table_name",
         "run_status",
         F.col("writer.logscan_id").alias("writer_id"),
         F.col("writer.time").alias("writer_end_ts"),
+        F.col("writer.failed").alias("writer_failed"),
     )
 
 
-def upstream_failure_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_parents(runs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Runs as a forest of ``node`` and ``parent``: of its upstream loads, the last to end."""
+    latest = F.max_by("writer_id", F.struct("writer_end_ts", "writer_id")).alias("parent")
+    parents = loads.groupBy("logscan_id").agg(latest)
+    return runs.join(parents, "logscan_id", "left").withColumnRenamed("logscan_id", "node")
+
+
+def upstream_failure_exposure(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The runs that read a table whose most recent load had failed, whatever their own status."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-    return failed_upstream_loads(audit, readers=audit)
+    audit = read_table(spark, data_dir, "audit_records")
+    return last_writers(audit, readers=audit).where(F.col("writer_failed")).drop("writer_failed")
 
 
-def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_root_causes(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each failed run traced back, by its latest failed upstream load, to the first failure."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
-    work = work_folder(spark, "root-causes")
-    arrived = F.col("arrived")
-
+    audit = read_table(spark, data_dir, "audit_records")
     failures = audit.where(F.col("run_status_code") == FAILED_CODE)
-    parents = (
-        failed_upstream_loads(audit, readers=failures)
-        .groupBy("logscan_id")
-        .agg(F.max_by("writer_id", F.struct("writer_end_ts", "writer_id")).alias("parent_id"))
+    failed_loads = last_writers(audit, readers=failures).where(F.col("writer_failed"))
+
+    parent = F.col("parent")
+    links = _with_parents(failures, failed_loads).select(
+        "node", parent, parent.alias("parent_id"), parent.isNotNull().cast("int").alias("depth")
     )
-    traced = failures.join(parents, "logscan_id", "left").select(
-        "logscan_id",
+    traced = trace_to_roots(links, sums=["depth"])
+    cascades = traced.groupBy("root").agg(F.count("*").alias("cascade_size")).checkpoint()
+    return traced.join(cascades, "root").select(
+        F.col("node").alias("logscan_id"),
         "parent_id",
-        F.coalesce("parent_id", "logscan_id").alias("root_id"),
-        F.col("parent_id").isNotNull().cast("int").alias("depth"),
-        F.col("parent_id").isNull().alias("arrived"),
+        F.col("root").alias("root_id"),
+        "depth",
+        "cascade_size",
     )
 
-    # Pointer jumping: a run that has not arrived at a root skips to where its ancestor has got.
-    for step in count():
-        traced.write.parquet(f"{work}/pass-{step}")
-        traced = spark.read.schema(traced.schema).parquet(f"{work}/pass-{step}")
-        if traced.where(~arrived).isEmpty():
-            break
-        ancestors = traced.select(
-            F.col("logscan_id").alias("root_id"),
-            F.struct("root_id", "depth", "arrived").alias("ahead"),
-        )
-        jumped = (
-            traced.where(~arrived)
-            .join(ancestors, "root_id")
-            .select(
-                "logscan_id",
-                "parent_id",
-                "ahead.root_id",
-                (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-                "ahead.arrived",
-            )
-        )
-        traced = traced.where(arrived).unionByName(jumped)
 
-    cascades = traced.groupBy("root_id").agg(F.count("*").alias("cascade_size")).checkpoint()
-    return traced.join(cascades, "root_id").select(
-        "logscan_id", "parent_id", "root_id", "depth", "cascade_size"
+def track_flows_across_tools(spark: SparkSession, data_dir: Dataset) -> DataFrame:
+    """Runs that fed each other, joined into flows with their failures, time and critical path.
+
+    A run's feeder is the last load of any of its sources before it began, and a flow is a run
+    without one together with all that follow from it. The critical path leads from that origin to
+    the run that ended last: ``elapsed_seconds`` less ``working_seconds`` is time spent waiting
+    between tools, and ``slowest_id`` is the run to speed up first. Only timed runs take part.
+    """
+    audit = read_table(spark, data_dir, "audit_records")
+    start, end = F.col("session_start_ts"), F.col("session_end_ts")
+    seconds, timed = (end - start).cast("long"), audit.where(end >= start)
+
+    runs = _with_parents(timed, last_writers(timed, readers=timed)).select(
+        "node",
+        "parent",
+        start,
+        end,
+        F.upper("system_type").alias("system"),
+        (F.col("run_status_code") == FAILED_CODE).alias("failed"),
+        F.lit(1).cast("long").alias("path_runs"),
+        seconds.alias("working_seconds"),
+        F.struct(seconds.alias("seconds"), "node").alias("slowest"),
+    )
+    paths = trace_to_roots(runs, sums=["path_runs", "working_seconds"], maxima=["slowest"])
+    # A run starts after its feeder has ended, so the origin is the first of its flow to start.
+    flows = paths.groupBy(F.col("root").alias("origin_id")).agg(
+        F.count("*").alias("runs"),
+        F.count_if("failed").alias("failed_runs"),
+        F.count_distinct("system").alias("systems"),
+        F.min(start).alias("began"),
+        F.max(F.struct(end, "node", "path_runs", "working_seconds", "slowest")).alias("last"),
+    )
+    return flows.select(
+        "origin_id",
+        "runs",
+        "failed_runs",
+        "systems",
+        F.col("last.node").alias("last_id"),
+        (F.col("last.session_end_ts") - F.col("began")).cast("long").alias("elapsed_seconds"),
+        "last.path_runs",
+        "last.working_seconds",
+        F.col("last.slowest.node").alias("slowest_id"),
     )

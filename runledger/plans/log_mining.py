@@ -13,6 +13,7 @@ from runledger.operators.ordered import with_running_values
 from runledger.plans.audit import PART_LINES, parse_record
 from runledger.plans.scan import csv_records
 from runledger.sources.storage import work_folder
+from runledger.sources.tables import Dataset, read_table
 
 # A session's words and punctuation are hashed into this many terms, which bounds its row.
 TERMS = 1 << 15
@@ -28,13 +29,13 @@ START_KIND, END_KIND = 0, 1
 
 
 def learn_system_type(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
+    spark: SparkSession, data_dir: Dataset, model_path: str | None = None
 ) -> DataFrame:
     """Label the sessions that lack a system by their text alone, with naive Bayes.
 
     The sessions whose id starts with 0 to 3 are held out and labelled too, to show the accuracy.
     """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     work = work_folder(spark, "system-classifier")
     model_path = model_path or f"{work}/model"
 
@@ -179,7 +180,7 @@ def _fill_word_slots(wordings: DataFrame, min_slot_values: int) -> DataFrame:
     return tokenised.join(slots, "whole").select("wording", template.alias("template"))
 
 
-def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_sessions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Every session with content, ranked within its system from the most unusual.
 
     This catches failures that no marker shows. A session is reduced to its distinct steps: which
@@ -191,7 +192,7 @@ def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``order_surprise`` is the mean over its steps, and ``ending_surprise`` that of its last line
     being the last. Each is minus the log of a share of sessions, and ``score`` is their sum.
     """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     work = work_folder(spark, "unusual-sessions")
     text, record, at_end = F.col("text"), F.col("record"), F.col("kind") == END_KIND
 

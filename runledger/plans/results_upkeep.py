@@ -1,42 +1,47 @@
-"""Looking after the results table: compacting and archiving it, and showing what fills it."""
+"""Looking after the results table: clearing it of repeats, archiving it, showing what fills it.
+
+The jobs that take a ``Table`` change it under its name, and rewrite only the partitions that lose a
+row. A row is always stored in its new place before it leaves the old one. So a job that stopped at
+any point has lost nothing, and a second call ends with the same tables as one that went through.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions.text import WHITE_SPACE
 from runledger.operators.ordered import with_running_values
+from runledger.plans.audit import PART_LINES
+from runledger.plans.audit_upkeep import lines_of_sessions, merge_records, with_merge_actions
+from runledger.sources import tables
+from runledger.sources.leases import exclusive
+from runledger.sources.lookups import Lookup
 from runledger.sources.settings import MOMENT_FORMAT
-from runledger.sources.storage import rows_so_far, work_folder
+from runledger.sources.storage import Table, materialize, rows_so_far, scratch_folder, work_folder
+from runledger.sources.tables import Dataset, read_table
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB per sketch.
 SKETCH_PRECISION = 14
 
-# A scan's lines are joined in parts of this many line numbers, so a huge scan takes many tasks.
-PART_LINES = 16_384
+LINE_KEY = ["id", "line_number"]
 
 
 def compact_results(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: Dataset, output_path: str | None = None
 ) -> DataFrame:
     """Write the first copy of each line as a new table; count rows before and after.
 
     The new table lies in folders by scan day and system. The old one is left as it is, so readers
     can switch over once the counts look right.
     """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     folders = {"scan_day": F.to_date("scan_timestamp"), "system": F.upper("system_type")}
 
-    first_copies = (
-        lines.groupBy("id", "line_number")
-        .agg(F.min_by(F.struct(*schemas.RESULTS.names), "scan_timestamp").alias("first"))
-        .select("first.*")
-    )
     # Rebalancing gives evenly sized files, and shares a large folder among many tasks.
     output_path = output_path or work_folder(spark, "compacted")
-    laid_out = first_copies.withColumns(folders).hint("rebalance", *folders)
+    laid_out = earliest_copies(lines).withColumns(folders).hint("rebalance", *folders)
     laid_out.write.partitionBy(*folders).parquet(output_path)
     written = spark.read.schema(schemas.RESULTS).parquet(output_path)
 
@@ -53,75 +58,164 @@ def compact_results(
     )
 
 
+def drop_repeated_lines(
+    spark: SparkSession, results: Table, archived: DataFrame | None = None
+) -> None:
+    """Keep only the earliest copy of each line, and none of the lines that are ``archived``.
+
+    Repeats are found from three narrow columns. Text is read only where a copy has to go.
+    """
+    tables.require_changeable(spark, results)
+    with exclusive(spark, results), scratch_folder(spark, "repeated-lines"):
+        if not spark.catalog.tableExists(results):
+            return
+        time = F.col("scan_timestamp")
+        lines = rows_so_far(spark, results, schemas.RESULTS).select(
+            *LINE_KEY, time, tables.partition_of(spark, results)
+        )
+        # An archived copy has no time here, and leaves none of the live ones to be kept.
+        copies = lines.select(*LINE_KEY, time)
+        if archived is not None:
+            copies = copies.unionByName(archived.select(LINE_KEY), allowMissingColumns=True)
+        kept_scan = F.when(F.bool_and(time.isNotNull()), F.min(time)).alias("kept_scan")
+        repeats = materialize(
+            copies.groupBy(LINE_KEY)
+            .agg(F.count("*").alias("copies"), kept_scan)
+            .where(F.col("copies") > 1)
+            .drop("copies"),
+            "repeats",
+        )
+        is_kept = time.eqNullSafe(F.col("kept_scan"))
+        touched = (
+            lines.join(repeats, LINE_KEY)
+            .groupBy(*LINE_KEY, is_kept.alias("is_kept"))
+            .agg(F.count("*").alias("copies"), F.collect_set("partition").alias("partitions"))
+            .where(~F.col("is_kept") | (F.col("copies") > 1))
+            .select(F.explode("partitions").alias("partition"))
+        )
+
+        def without_repeats(rows: DataFrame) -> DataFrame:
+            firsts = rows.join(repeats, LINE_KEY).where(is_kept).dropDuplicates(LINE_KEY)
+            return rows.join(repeats, LINE_KEY, "left_anti").unionByName(firsts.drop("kept_scan"))
+
+        tables.rewrite(results, touched, without_repeats, tables.RESULTS)
+
+
 def archive_lines(
-    spark: SparkSession,
-    results_path: str,
-    audit_path: str,
-    archive_path: str,
-    next_results_path: str,
-    cutoff: str,
+    spark: SparkSession, results: Table, audit_path: str, archive_path: str, cutoff: str
 ) -> DataFrame:
     """Move the sessions that ended before the cutoff, and are audited in full, to an archive.
 
-    The archive gets the rows that it lacks first. Then the results table's next version, without
-    them, goes to ``next_results_path``. So a stop at any point loses no row, and a second attempt
-    repeats none. Returns each session's ``outcome`` and its rows in the two stored tables.
+    The audit table and the archive may be folders or ``Table``s. Returns each session that was
+    live, with its ``outcome`` and the numbers of its rows in the two tables afterwards.
     """
-    before = F.to_timestamp_ntz(F.lit(str(datetime.strptime(cutoff, MOMENT_FORMAT))))
-    audit = rows_so_far(spark, audit_path, schemas.AUDIT)
-    part = F.floor(F.col("line_number") / PART_LINES)
-    lines = rows_so_far(spark, results_path, schemas.SCANNED_RESULTS).withColumn("part", part)
-    archived = rows_so_far(spark, archive_path, schemas.RESULTS).withColumn("part", part)
-
-    newest = F.col("newest_scan")
+    tables.require_changeable(spark, results)
+    newest, key = F.col("newest_scan"), ["id", "part"]
     outcome = (
-        F.when(newest >= before, "recent")
+        F.when(newest >= _moment(cutoff), "recent")
         .when(F.col("lastupdated").isNull(), "unaudited")
         .when(newest > F.col("lastupdated"), "audit_behind")
         .otherwise("archived")
     )
-    parts = (
-        lines.groupBy("id", "part")
-        .agg(F.max("scan_timestamp").alias("newest_scan"))
-        .withColumn("newest_scan", F.max(newest).over(Window.partitionBy("id")))
-        .join(audit.select(F.col("logscan_id").alias("id"), "lastupdated"), "id", "left")
-        .select("id", "part", newest, outcome.alias("outcome"))
-    )
-    parts_path = work_folder(spark, "archive-plan")
-    parts.write.parquet(parts_path)
-    parts = spark.read.schema(parts.schema).parquet(parts_path)
-    moving, key = parts.where(F.col("outcome") == "archived"), ["id", "part"]
+    part = F.floor(F.col("line_number") / PART_LINES)
+    plan_path = work_folder(spark, "archive-plan")
+
+    with exclusive(spark, results, archive_path), scratch_folder(spark, "archiving"):
+        lines = rows_so_far(spark, results, schemas.RESULTS).withColumn("part", part)
+        audit = rows_so_far(spark, audit_path, schemas.AUDIT)
+        (
+            lines.groupBy(key)
+            .agg(F.max("scan_timestamp").alias("newest_scan"))
+            .withColumn("newest_scan", F.max(newest).over(Window.partitionBy("id")))
+            .join(audit.select(F.col("logscan_id").alias("id"), "lastupdated"), "id", "left")
+            .select(*key, newest, outcome.alias("outcome"))
+            .write.parquet(plan_path)
+        )
+        plan = spark.read.parquet(plan_path)
+        leaving = plan.where(F.col("outcome") == "archived").select(key)
 
-    folders = {"scan_day": F.to_date("scan_timestamp"), "system": F.upper("system_type")}
-    moved = lines.join(moving, key, "left_semi").select(schemas.RESULTS.names)
-    missing = moved.exceptAll(archived.join(moving, key, "left_semi").select(moved.columns))
-    missing.write.parquet(archive_path, mode="append")
-    staying = lines.join(moving, key, "left_anti").drop("part").withColumns(folders)
-    staying.hint("rebalance", *folders).write.partitionBy(*folders).parquet(next_results_path)
+        if moving := Lookup(leaving):
+            moved = moving.find(lines.where(F.col("scan_timestamp") < _moment(cutoff)))
+            missing = moved.select(schemas.RESULTS.names)
+            archive = rows_so_far(spark, archive_path, schemas.RESULTS).withColumn("part", part)
+            there = moving.find(archive).select(missing.columns)
+            # Only a second attempt has to compare texts, to move each repeat exactly once.
+            if not there.isEmpty():
+                missing = materialize(missing.exceptAll(there), "missing-lines")
+            if not missing.isEmpty():
+                laid_out = tables.RESULTS.with_partitions(missing)
+                evenly = laid_out.hint("rebalance", *tables.RESULTS.partitions)
+                tables.append(evenly, archive_path, tables.RESULTS)
+
+            def staying(rows: DataFrame) -> DataFrame:
+                return rows.withColumn("part", part).join(leaving, key, "left_anti")
 
-    report = parts.drop("part").distinct()
-    for name, path in {"live_rows": next_results_path, "archived_rows": archive_path}.items():
-        stored = spark.read.schema(schemas.RESULTS).parquet(path)
-        counts = stored.groupBy("id").agg(F.count("*").alias(name))
-        report = report.join(counts, "id", "left").fillna({name: 0})
-    return report.withColumnRenamed("id", "logscan_id")
+            touched = moved.select(tables.partition_of(spark, results))
+            tables.rewrite(results, touched, staying, tables.RESULTS)
+
+    sessions = plan.drop("part").distinct().withColumnRenamed("id", "logscan_id")
+    return _with_row_counts(sessions, live_rows=results, archived_rows=archive_path)
 
 
 def archive_audited_lines(
-    spark: SparkSession,
-    data_dir: str,
-    cutoff: str = "2024-10-21 00:00:00",
-    output_path: str | None = None,
+    spark: SparkSession, data_dir: Dataset, cutoff: str = "2024-10-21 00:00:00"
+) -> DataFrame:
+    """Try archiving out on a copy of a dataset's results table, and show what became of each id."""
+    lines = read_table(spark, data_dir, "logscan_results").select(schemas.RESULTS.names)
+    results = tables.named_copy(lines, "results", tables.RESULTS_BY_DAY)
+    archive = tables.named_copy(lines.limit(0), "archive", tables.RESULTS_BY_DAY)
+    audit = tables.location_of(data_dir, "audit_records")
+    return archive_lines(spark, results, audit, archive, cutoff)
+
+
+def maintain_tables(
+    spark: SparkSession, results: Table, audit: Table, archive_path: str, cutoff: str
 ) -> DataFrame:
-    """Split a dataset's results table into an ``archive`` and the ``results`` that stay live."""
-    output_path = output_path or work_folder(spark, "retention")
-    tables = f"{data_dir}/logscan_results.parquet", f"{data_dir}/audit_records.parquet"
-    return archive_lines(spark, *tables, f"{output_path}/archive", f"{output_path}/results", cutoff)
+    """The nightly upkeep: drop repeated lines, bring records up to date, archive old sessions.
+
+    A live session may have lines in the archive, because it woke up again or because a move was cut
+    short. They count for its record, and copies of them count as repeats. Returns the audit table
+    afterwards, with each record's ``merge_action``, ``live_rows`` and ``archived_rows``.
+    """
+    tables.require_changeable(spark, results, audit)
+    # A malformed cutoff stops the job here, before anything changes.
+    _moment(cutoff)
+    with exclusive(spark, results, audit, archive_path):
+        live = rows_so_far(spark, results, schemas.RESULTS).select(F.col("id").alias("logscan_id"))
+        archive = rows_so_far(spark, archive_path, schemas.RESULTS)
+        archived = lines_of_sessions(archive, live.distinct()).select(schemas.RESULTS.names)
+
+        drop_repeated_lines(spark, results, archived)
+        lines = rows_so_far(spark, results, schemas.RESULTS).select(schemas.RESULTS.names)
+        actions = merge_records(lines.union(earliest_copies(archived)), audit)
+        archive_lines(spark, results, audit, archive_path, cutoff)
+
+    records = with_merge_actions(spark, audit, actions)
+    return _with_row_counts(records, live_rows=results, archived_rows=archive_path)
+
+
+def earliest_copies(lines: DataFrame) -> DataFrame:
+    """One row per session and line number: the copy with the least scan time."""
+    first = F.min_by(F.struct(*schemas.RESULTS.names), "scan_timestamp").alias("first")
+    return lines.groupBy(LINE_KEY).agg(first).select("first.*")
+
+
+def _moment(text: str) -> Column:
+    return F.to_timestamp_ntz(F.lit(str(datetime.strptime(text, MOMENT_FORMAT))))
+
+
+def _with_row_counts(sessions: DataFrame, **locations: str) -> DataFrame:
+    """Add a column for each table of lines, with the rows that it holds of each ``logscan_id``."""
+    for name, location in locations.items():
+        stored = rows_so_far(sessions.sparkSession, location, schemas.RESULTS)
+        counts = stored.groupBy(F.col("id").alias("logscan_id")).agg(F.count("*").alias(name))
+        sessions = sessions.join(counts, "logscan_id", "left").fillna({name: 0})
+    return sessions
 
 
-def scan_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_lag(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Per system and day, how long after a session's last logged time it was completely stored."""
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
 
     first_system = F.min_by("system_type", F.struct("line_number", "scan_timestamp"))
     sessions = lines.groupBy("id").agg(
@@ -137,13 +231,13 @@ def scan_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rescanned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescanned_sessions(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each repeat scan of a file, compared with the one before: identical, grown or changed.
 
     A line takes part in at most two comparisons, as the newer and as the older side. Grouping by
     comparison and line finds the differences without joining lines to lines.
     """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
     lines = lines.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
     work = work_folder(spark, "rescans")
 
@@ -186,14 +280,14 @@ def rescanned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_distincts(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: Dataset, output_path: str | None = None
 ) -> DataFrame:
     """Distinct sessions, files and lines per system and day, and over all days (null day).
 
     Daily HyperLogLog sketches are stored at ``output_path``. They combine over any period, and a
     value seen on several days then counts once.
     """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
 
     # The sketch passes over empty strings, so it is given hashes.
     counted = {"sessions": "id", "files": "file_name", "distinct_lines": "matching_line"}
@@ -226,13 +320,13 @@ def approx_daily_distincts(
     )
 
 
-def frequent_line_shapes(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def frequent_line_shapes(spark: SparkSession, data_dir: Dataset, one_in: int = 1000) -> DataFrame:
     """The line shapes, digits masked, that make up at least one in ``one_in`` non-blank rows.
 
     They are the candidates for tighter keywords. The counts are exact: a frequent shape collapses
     to one row per task before the shuffle.
     """
-    lines = spark.read.schema(schemas.RESULTS).parquet(f"{data_dir}/logscan_results.parquet")
+    lines = read_table(spark, data_dir, "logscan_results")
 
     shape = F.regexp_replace(F.lower(F.btrim("matching_line", F.lit(WHITE_SPACE))), "[0-9]+", "#")
     counts = lines.groupBy(shape.alias("shape")).agg(F.count("*").alias("estimated_rows"))

@@ -15,6 +15,7 @@ from runledger.operators.ordered import with_running_values
 from runledger.schemas import AUDIT, FAILED_CODE, NOT_AVAILABLE, WIDE_COUNT
 from runledger.sources.settings import MOMENT_FORMAT
 from runledger.sources.storage import work_folder
+from runledger.sources.tables import Dataset, read_table
 
 # An estimated rank is off by at most one in this many runs.
 QUANTILE_ACCURACY = 10_000
@@ -38,9 +39,9 @@ EXPORT_OPTIONS = {
 # Dashboards
 
 
-def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_summary(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Runs, failures, warnings, rows and run time per day and system, with all subtotals."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     start, end = F.col("session_start_ts"), F.col("session_end_ts")
     failed = F.col("run_status_code") == FAILED_CODE
     has_errors = F.col("error_message") != NOT_AVAILABLE
@@ -54,7 +55,7 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(failed).alias("failed_runs"),
         F.count("warnings").alias("warned_runs"),
         F.count_if(~failed & has_errors).alias("succeeded_with_errors"),
-        F.sum(F.col("target_success_rowcnt").cast(WIDE_COUNT)).alias("rows_written"),
+        F.sum(F.zeroifnull("target_success_rowcnt").cast(WIDE_COUNT)).alias("rows_written"),
         F.sum(F.when(end >= start, (end - start).cast("long"))).alias("run_seconds"),
     )
     totals = daily.cube("run_day", "system_type").agg(
@@ -70,9 +71,9 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("grain", *totals.drop("grain").columns)
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Estimated median, 90th and 99th percentile of run time per system and week from Monday."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     start, end = F.col("session_start_ts"), F.col("session_end_ts")
 
     day = F.to_date(start)
@@ -92,13 +93,13 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrency(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Per system and hour, the runs active in it and the most that were active at one instant.
 
     Starts count up and ends count down along a timeline, so no two runs are ever compared. The
     level is followed within each minute first, and then across one row per minute.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     start, end, time = F.col("session_start_ts"), F.col("session_end_ts"), F.col("time")
     # Minutes and hours are counted from an origin, as date_trunc would bring in a time zone.
     origin = F.to_timestamp_ntz(F.lit("0001-01-01"))
@@ -162,10 +163,10 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_latest_per_file(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: Dataset, output_path: str | None = None
 ) -> DataFrame:
     """Store the latest record of each file and system, so that repeat scans inflate no report."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
 
     latest = F.max_by(F.struct(*AUDIT.names), F.struct("lastupdated", "logscan_id"))
     survivors = (
@@ -180,10 +181,10 @@ def audit_latest_per_file(
 
 
 def export_audit_report(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession, data_dir: Dataset, output_path: str | None = None
 ) -> DataFrame:
     """Export the runs as flat CSV files in folders by day, and return what reads back from them."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     start, end = F.col("session_start_ts"), F.col("session_end_ts")
 
     report = audit.select(
@@ -213,15 +214,16 @@ def export_audit_report(
 # Tasks
 
 
-def task_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_scorecard(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each task's runs, failures, rejected rows and exact run-time percentiles.
 
     Runs are counted per duration before the shuffle. The window sees one row per distinct number
     of seconds, which the calendar bounds however many runs a task has.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     start, end, seconds = F.col("session_start_ts"), F.col("session_end_ts"), F.col("seconds")
-    rejected = F.col("source_error_rowcnt").cast(WIDE_COUNT) + F.col("target_error_rowcnt")
+    rejected = F.zeroifnull("source_error_rowcnt").cast(WIDE_COUNT)
+    rejected += F.zeroifnull("target_error_rowcnt")
 
     histogram = (
         audit.where(F.col("task_name").isNotNull())
@@ -252,12 +254,12 @@ def task_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def task_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_outages(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Each stretch of consecutive failures of a task, and when a success ended it.
 
     The failures of an outage and the success after them have equally many successes before them.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     order = ["session_start_ts", "logscan_id"]
     start, failed = F.col("session_start_ts"), F.col("run_status_code") == FAILED_CODE
 
@@ -286,14 +288,14 @@ def task_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slow_runs(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dataset,
     factor: float = 2,
     history: int = 10,
     min_history: int = 5,
     page_size: int = 1_024,
 ) -> DataFrame:
     """Successful runs that took over ``factor`` times the median of their task's last runs."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     start, end = F.col("session_start_ts"), F.col("session_end_ts")
 
     timed = (
@@ -333,10 +335,10 @@ def _with_trailing_median(
 
 
 def missed_runs(
-    spark: SparkSession, data_dir: str, factor: float = 1.5, min_gaps: int = 5
+    spark: SparkSession, data_dir: Dataset, factor: float = 1.5, min_gaps: int = 5
 ) -> DataFrame:
     """Gaps between a task's starts of at least an hour and over ``factor`` times its median gap."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     seconds = F.col("gap_seconds")
 
     starts = audit.select("task_name", F.col("session_start_ts").alias("gap_end")).dropna()
@@ -372,9 +374,9 @@ def missed_runs(
 # Tables and their rows
 
 
-def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_count_reconciliation(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """The runs whose rows read, written and rejected do not add up, or that rejected rows."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     read, written = F.col("source_success_rowcnt"), F.col("target_success_rowcnt")
     rejected = F.col("target_error_rowcnt")
 
@@ -398,7 +400,11 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shrunken_loads(
-    spark: SparkSession, data_dir: str, percent: int = 25, history: int = 10, min_history: int = 5
+    spark: SparkSession,
+    data_dir: Dataset,
+    percent: int = 25,
+    history: int = 10,
+    min_history: int = 5,
 ) -> DataFrame:
     """Successful runs that wrote under ``percent`` of the rows that their task usually writes.
 
@@ -406,7 +412,7 @@ def shrunken_loads(
     the median of the task's last successful runs, so one huge backfill does not make the rest
     suspect.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
 
     successes = (
         audit.dropna(subset=["task_name", "session_start_ts"])
@@ -421,9 +427,9 @@ def shrunken_loads(
     )
 
 
-def table_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_load_volumes(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """Rows read from and written to each table per day, with the change from the day before."""
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
 
     members = F.map_entries(parse_whole(F.col("detail"), "map<string, variant>"))
     loads = (
@@ -455,11 +461,11 @@ def table_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_freshness(
-    spark: SparkSession, data_dir: str, moment: str = "2024-10-14 00:00:00"
+    spark: SparkSession, data_dir: Dataset, moment: str = "2024-10-14 00:00:00"
 ) -> DataFrame:
     """Each target table's last good load as of a moment, and how many loads have failed since."""
     as_of = F.to_timestamp_ntz(F.lit(str(datetime.strptime(moment, MOMENT_FORMAT))))
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     end, failed = F.col("session_end_ts"), F.col("run_status_code") == FAILED_CODE
 
     targets = F.array_except(array_strings(F.col("target_name")), F.lit([""]))
@@ -493,14 +499,14 @@ def table_freshness(
     )
 
 
-def overlapping_target_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_target_writes(spark: SparkSession, data_dir: Dataset) -> DataFrame:
     """For each run and target table, how many runs from other files wrote it at the same time.
 
     A run overlaps those that started before its end, less those that had ended by its start, so
     running counts along a timeline replace all pairs. Each run is on two timelines: its table's,
     and with a weight of -1 its own file's, which takes itself and its repeat audits off again.
     """
-    audit = spark.read.schema(AUDIT).parquet(f"{data_dir}/audit_records.parquet")
+    audit = read_table(spark, data_dir, "audit_records")
     start, end, is_start = F.col("session_start_ts"), F.col("session_end_ts"), F.col("is_start")
 
     targets = F.array_except(array_strings(F.col("target_name")), F.lit([""]))

@@ -8,14 +8,16 @@ The module has five parts: choosing files, reading flat and CSV text (whole, or
 too large for one value), the full scans, the incremental scanner, and ad hoc scans of named files.
 """
 
+import hashlib
 import logging
 from collections.abc import Collection, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from runledger import schemas
 from runledger.functions.json_text import ascii_only, quoted
@@ -30,9 +32,27 @@ from runledger.functions.text import (
     any_of,
 )
 from runledger.operators.ordered import with_running_values
+from runledger.sources import tables
 from runledger.sources.folders import BLOCK_BYTES, describe_files, list_folders, read_blocks
-from runledger.sources.settings import MOMENT_FORMAT, System, load_systems, parse_keyword
-from runledger.sources.storage import Table, path_exists, rows_so_far, scratch_folder, work_folder
+from runledger.sources.leases import ensure_held, exclusive
+from runledger.sources.lookups import Lookup
+from runledger.sources.settings import (
+    EPOCH,
+    MOMENT_FORMAT,
+    System,
+    load_systems,
+    parse_keyword,
+    read_systems,
+)
+from runledger.sources.storage import (
+    Table,
+    materialize,
+    materialize_in_buckets,
+    path_exists,
+    rows_so_far,
+    scratch_folder,
+    work_folder,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +70,15 @@ BLOCK_KEY = ["system_type", "file_path", "block_no"]
 # Running counts over a file's blocks are made within slices of this many block numbers first.
 BLOCKS_PER_SLICE = 1_024
 
+# CSV blocks are stored in lots of 2**7 that one task has read in a row, a file for each.
+LOT_BITS = 7
+
+# How far the clock that dates a log file may be ahead of the scanner's.
+CLOCK_SLACK = timedelta(days=2)
+
+JOURNAL = tables.Layout(schemas.SCAN_JOURNAL, "id")
+SIFTED_BLOCKS = tables.Layout(schemas.SIFTED_BLOCKS, "file_path")
+
 # Every CSV log has its own header and every record has a number, blank ones included. Spark's CSV
 # source wants one schema for all files and drops blank lines, so the text is cut up with patterns.
 # A cell that starts with a quote may hold commas, doubled quotes and line ends until its closing
@@ -117,10 +146,7 @@ def flat_lines(logs: DataFrame) -> DataFrame:
 def keyword_hit(systems: Sequence[System], line: Column) -> Column:
     """Whether a keyword of the row's ``system_type`` hits its lower-cased ``line``."""
     system_type = F.col("system_type")
-    per_system = [
-        F.when(system_type == system.name, any_of(word.hits(line) for word in system.keywords))
-        for system in systems
-    ]
+    per_system = [F.when(system_type == system.name, system.hits(line)) for system in systems]
     return F.coalesce(*per_system, F.lit(False))
 
 
@@ -214,63 +240,52 @@ def csv_block_records(
 ) -> DataFrame:
     """:func:`csv_records` for files cut at line ends, some of which lie inside a quoted cell.
 
-    Once each block knows how it starts it is split on its own, and only the pieces of records that
-    cross a cut are brought together. Headers are joined to blocks, not to a file's many records.
+    The text is read twice and never shuffled. The first pass stores it in buckets, along with what
+    each block does to the quote state and with the pieces of records at its two ends. From those
+    follow each block's start, the headers and the records that cross a cut. Starts and headers then
+    go to the buckets, where the second pass splits each block on its own.
 
     An unclosed quote makes one record of all the rest of its file. With ``check_widths``, the cells
     of each piece are counted first, and a cut record that does not fit its header is left out
     without ever being put together.
     """
-    spark = blocks.sparkSession
-    work = work_folder(spark, "csv-blocks")
     file_columns = [name for name in blocks.columns if name not in ("block_no", "block_text")]
-    blocks = blocks.where(F.col("block_text") != "").withColumn(
-        "block_text", F.regexp_replace("block_text", r"\r\n?", "\n")
-    )
-    starts = _block_starts(blocks, blocks_per_slice)
-    starts.write.parquet(f"{work}/starts")
-    starts = spark.read.schema(starts.schema).parquet(f"{work}/starts")
-
-    # The blocks that hold a header, or a piece of a record that crosses a cut.
-    at_edges = starts.where(
-        (F.col("state") == INSIDE) | (F.col("end_state") == INSIDE) | (F.col("records_before") == 0)
-    )
-    pieces = (
-        _block_pieces(blocks.join(at_edges, BLOCK_KEY))
-        .where(F.col("is_part") | (F.col("line_number") == 0))
-        .select(*file_columns, "block_no", "line_number", "record", "commas")
-    )
+    stored = materialize_in_buckets(
+        blocks.where(F.col("block_text") != "")
+        .withColumn("block_text", F.regexp_replace("block_text", r"\r\n?", "\n"))
+        .withColumn("effects", _block_effects(F.col("block_text")))
+        .withColumn("serial", F.monotonically_increasing_id())
+        .withColumn("lot", F.shiftright("serial", LOT_BITS)),
+        "lot",
+        "csv-blocks",
+    )
+    starts = materialize(_block_starts(stored, blocks_per_slice), "block-starts")
+
+    pieces = _cut_pieces(stored, starts, file_columns)
     if check_widths:
-        pieces.write.parquet(f"{work}/pieces")
-        pieces = spark.read.schema(pieces.schema).parquet(f"{work}/pieces")
+        pieces = materialize(pieces, "record-pieces")
         record_key, piece_key = [*FILE_KEY, "line_number"], [*BLOCK_KEY, "line_number"]
         widths = pieces.groupBy(record_key).agg(F.sum("commas").alias("commas"))
         header_widths = widths.where(F.col("line_number") == 0).drop("line_number")
         fitting = widths.join(header_widths, [*FILE_KEY, "commas"])
-        # Stored, so that the join below spreads the text by block and not by record.
+        # Stored, so that the join below spreads the pieces by block and not by record.
         wanted = pieces.select(piece_key).join(fitting, record_key, "left_semi")
-        wanted.write.parquet(f"{work}/wanted")
-        wanted = spark.read.schema(wanted.schema).parquet(f"{work}/wanted")
-        pieces = pieces.join(wanted, piece_key, "left_semi")
+        pieces = pieces.join(materialize(wanted, "fitting-pieces"), piece_key, "left_semi")
 
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "record")))["record"]
-    assembled = pieces.groupBy(*file_columns, "line_number").agg(
-        F.array_join(in_order, "").alias("record")
-    )
-    assembled.write.parquet(f"{work}/assembled")
-    assembled = spark.read.schema(assembled.schema).parquet(f"{work}/assembled")
-
+    whole = F.array_join(in_order, "").alias("record")
+    assembled = materialize(pieces.groupBy(*file_columns, "line_number").agg(whole), "cut-records")
     headers = assembled.where(F.col("line_number") == 0).select(
         *FILE_KEY, csv_cells(F.col("record")).alias("header")
     )
-    # Stored unpacked, so that Spark knows its true size: while it is small no text is shuffled.
-    placed = starts.join(headers, FILE_KEY)
-    writer = placed.write.option("parquet.enable.dictionary", "false")
-    writer.parquet(f"{work}/placed", compression="none")
-    placed = spark.read.schema(placed.schema).parquet(f"{work}/placed")
+
+    records = F.regexp_extract_all(_as_started(F.col("block_text")), F.lit(CSV_RECORD), 1)
+    is_cut = (F.col("state") == INSIDE) & (F.col("place") == 0) | F.col("record").endswith("\n")
     return (
-        _block_pieces(blocks.join(placed, BLOCK_KEY, "left"))
-        .where(~F.col("is_part") & (F.col("line_number") > 0))
+        _beside_blocks(stored, starts.join(headers, FILE_KEY))
+        .select("*", F.posexplode(records).alias("place", "record"))
+        .withColumn("line_number", F.col("records_before") + F.col("place"))
+        .where(~is_cut & (F.col("line_number") > 0))
         .select(*assembled.columns, "header")
         .unionByName(assembled.join(headers, FILE_KEY))
         .withColumn("cells", F.explode(F.array(csv_cells(F.col("record")))))
@@ -278,37 +293,53 @@ def csv_block_records(
     )
 
 
-def _block_starts(blocks: DataFrame, blocks_per_slice: int) -> DataFrame:
-    """Each block's quote ``state`` at its start, its ``end_state`` and the ``records_before`` it.
+def _block_effects(text: Column) -> Column:
+    """What a block amounts to under each state that it may start in.
 
-    Stray quotes are text, so counting quotes does not tell the state. Instead every block is read
-    under both states; starting inside a cell is the same as following an opening quote. These
-    effects are chained within slices of blocks, again under both states, and then across slices.
+    That is its ``end_state``, the number of records ``finished`` in it, the first of them as its
+    ``head``, and the open ``tail`` after the last. Stray quotes are text, so counting quotes would
+    not tell the state; but starting inside a cell is the same as following an opening quote.
     """
-    spark = blocks.sparkSession
-    texts = F.array("block_text", F.concat(F.lit('"'), "block_text"))
-    readings = F.transform(texts, lambda text: F.regexp_extract_all(text, F.lit(CSV_RECORD), 1))
-    # Only a record that is still open at the block's end keeps its line end.
-    end_states = F.transform(
-        "readings", lambda records: F.element_at(records, -1).endswith("\n").cast("int")
-    )
-    counts = F.zip_with("readings", "end_states", lambda records, state: F.size(records) - state)
+
+    def effect(end_state: Column, finished: Column, head: Column, tail: Column) -> Column:
+        return F.struct(
+            end_state.alias("end_state"),
+            finished.alias("finished"),
+            F.when(finished > 0, head).alias("head"),
+            F.when((finished > 0) & (end_state == INSIDE), tail).alias("tail"),
+        )
+
+    def of_records(records: Column) -> Column:
+        # Only a record that is still open at the block's end keeps its line end.
+        last = F.element_at(records, -1)
+        end_state = last.endswith("\n").cast("int")
+        return effect(end_state, F.size(records) - end_state, records[0], last)
+
+    texts = F.array(text, F.concat(F.lit('"'), text))
+    readings = F.transform(texts, lambda one: F.regexp_extract_all(one, F.lit(CSV_RECORD), 1))
     # A block without quotes need not be split: it keeps the state, and outside each line is
     # a record.
-    plain_counts = F.array(F.regexp_count("block_text", F.lit(LINE)), F.lit(0))
-    effects = (
-        blocks.withColumn("readings", F.when(F.col("block_text").contains('"'), readings))
-        .withColumn("end_states", F.coalesce(end_states, F.lit(QUOTE_STATES)))
-        .select(*BLOCK_KEY, "end_states", F.coalesce(counts, plain_counts).alias("counts"))
+    first_line, nothing = F.substring_index(text, "\n", 1), F.lit("")
+    plain = F.array(
+        effect(F.lit(OUTSIDE), F.regexp_count(text, F.lit(LINE)), first_line, nothing),
+        effect(F.lit(INSIDE), F.lit(0), nothing, nothing),
     )
-    effects_path = work_folder(spark, "block-effects")
-    effects.write.parquet(effects_path)
+    return F.when(text.contains('"'), F.transform(readings, of_records)).otherwise(plain)
 
-    assumed = (
-        spark.read.schema(effects.schema)
-        .parquet(effects_path)
-        .withColumn("slice", F.floor(F.col("block_no") / blocks_per_slice))
-        .withColumn("assumed", F.explode(F.lit(QUOTE_STATES)))
+
+def _block_starts(stored: DataFrame, blocks_per_slice: int) -> DataFrame:
+    """Each block's quote ``state``, the ``records_before`` it and the number ``finished`` in it.
+
+    The blocks' effects are chained within slices of blocks, under both states that a slice may
+    start in, and then across slices.
+    """
+    assumed = stored.select(
+        *BLOCK_KEY,
+        "serial",
+        F.col("effects.end_state").alias("end_states"),
+        F.col("effects.finished").alias("counts"),
+        F.floor(F.col("block_no") / blocks_per_slice).alias("slice"),
+        F.explode(F.lit(QUOTE_STATES)).alias("assumed"),
     )
     in_slice = _chain_states(assumed, [*FILE_KEY, "slice", "assumed"], "block_no", F.col("assumed"))
     assumptions = [F.col("assumed") == state for state in QUOTE_STATES]
@@ -324,9 +355,10 @@ def _block_starts(blocks: DataFrame, blocks_per_slice: int) -> DataFrame:
         F.col("records_before").alias("carried"),
     )
     return in_slice.join(slice_starts, [*FILE_KEY, "slice", "assumed"]).select(
-        *BLOCK_KEY,
+        *FILE_KEY,
+        "serial",
         "state",
-        "end_state",
+        "finished",
         (F.col("carried") + F.col("records_before")).alias("records_before"),
     )
 
@@ -350,23 +382,43 @@ def _chain_states(effects: DataFrame, keys: list[str], order: str, first: Column
     )
 
 
-def _block_pieces(placed: DataFrame) -> DataFrame:
-    """One numbered row per record in a block; ``is_part`` if it reaches into another block.
+def _beside_blocks(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    """The stored blocks of some ``starts``, with their columns. Only the starts are moved.
 
-    ``commas`` counts those between cells, so it adds up over the pieces of a record.
+    The lot must be the join's only key for the buckets to count, so serials are compared within it.
     """
-    text = F.concat(F.when(F.col("state") == INSIDE, '"').otherwise(""), "block_text")
-    records = F.regexp_extract_all(text, F.lit(CSV_RECORD), 1)
-    continued = (F.col("state") == INSIDE) & (F.col("place") == 0)
-    n_cells = F.regexp_count(F.concat(F.lit(","), "record"), F.lit(f",{CSV_CELL}"))
-    return placed.select("*", F.posexplode(records).alias("place", "record")).withColumns(
-        {
-            "line_number": F.col("records_before") + F.col("place"),
-            "commas": n_cells - 1,
-            "is_part": continued | F.col("record").endswith("\n"),
-            "record": F.when(continued, F.substr("record", F.lit(2))).otherwise(F.col("record")),
-        }
+    lots = starts.drop(*FILE_KEY).withColumn("lot", F.shiftright("serial", LOT_BITS))
+    lots = lots.withColumnRenamed("serial", "own_serial").hint("shuffle_hash")
+    return stored.join(lots, "lot").where(F.col("serial") - F.col("own_serial") == 0)
+
+
+def _as_started(text: Column) -> Column:
+    """A block's text, after an opening quote if its ``state`` is inside a cell."""
+    return F.concat(F.when(F.col("state") == INSIDE, '"').otherwise(""), text)
+
+
+def _cut_pieces(stored: DataFrame, starts: DataFrame, file_columns: list[str]) -> DataFrame:
+    """Each block's numbered pieces of headers and of the records that cross a cut.
+
+    ``commas`` counts those between cells, so it adds up over the pieces of a record. The text of a
+    block is only needed if no record ends in it; while there is no such block, Spark skips that.
+    """
+    before, finished, record = F.col("records_before"), F.col("finished"), F.col("record")
+    inside, effect = F.col("state") == INSIDE, F.get("effects", "state")
+    head = before, F.when(inside | (before == 0), effect["head"]), inside
+    tail = before + finished, effect["tail"], F.lit(False)
+    ends = _beside_blocks(stored, starts.where(finished > 0)).select(
+        *file_columns,
+        "block_no",
+        F.stack(F.lit(2), *head, *tail).alias("line_number", "record", "continued"),
     )
+    middles = _beside_blocks(stored, starts.where(finished == 0)).select(
+        *file_columns, "block_no", before, _as_started(F.col("block_text")), inside
+    )
+    n_cells = F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{CSV_CELL}"))
+    as_written = F.when(F.col("continued"), F.substr(record, F.lit(2))).otherwise(record)
+    pieces = ends.where(record.isNotNull()).union(middles)
+    return pieces.withColumns({"commas": n_cells - 1, "record": as_written}).drop("continued")
 
 
 def scan_records(records: DataFrame) -> DataFrame:
@@ -506,6 +558,8 @@ def run_scan(
     *,
     log_root: str = ".",
     file_times_path: str | None = None,
+    inventory_path: str | None = None,
+    listing_tasks: int = 1,
     start: str | None = None,
     end: str | None = None,
     use_patterns: bool = True,
@@ -515,18 +569,21 @@ def run_scan(
 
     Relative folders lie under ``log_root``, and the results may be a ``Table``. ``start`` and
     ``end`` store only the lines of a period and leave the files to be read in full by the next
-    scan. The other ``options`` are those of :func:`scan_new_files`.
+    scan. See ``list_folders`` for very large folders, and :func:`scan_new_files` for the other
+    ``options``. Scans that overlap take turns.
     """
     in_period = period_filter(start, end) if start or end else None
-    config = spark.read.json(config_path, schemas.SCAN_CONFIG_FILE, multiLine=True, mode="FAILFAST")
-    systems = load_systems(config, f"{state_path}/watermarks", use_patterns)
-    folders = sorted({system.folder for system in systems})
-    listing, missing = list_folders(spark, log_root, folders, file_times_path)
-
-    options |= {"in_period": in_period, "missing_folders": missing}
-    journal = scan_new_files(listing, systems, state_path, results_path, **options)
-    if in_period is None:
-        store_watermarks(journal, systems, state_path)
+    with exclusive(spark, state_path, results_path), scratch_folder(spark, "scan"):
+        systems = read_systems(spark, config_path, f"{state_path}/watermarks", use_patterns)
+        folders = sorted({system.folder for system in systems})
+        listing, missing = list_folders(
+            spark, log_root, folders, file_times_path, inventory_path, listing_tasks
+        )
+
+        options |= {"in_period": in_period, "missing_folders": missing}
+        journal = scan_new_files(listing, systems, state_path, results_path, **options)
+        if in_period is None:
+            store_watermarks(journal, systems, state_path)
     return journal
 
 
@@ -555,83 +612,112 @@ def scan_new_files(
     the missing lines are added. So a run that stopped at any point can simply be started again.
 
     Returns the run's journal entries: the ``outcome`` and ``stored_lines`` of each system and new
-    file, and a ``notice`` for whatever was amiss.
+    file, and a ``notice`` for whatever was amiss. A run with nothing to do writes nothing, and
+    returns only the notices about its configuration.
     """
     spark = files.sparkSession
-    work, journal_path = work_folder(spark, "scan"), f"{state_path}/journal"
-    scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
-    is_scanned = F.col("outcome") == "scanned"
-
-    # Decide from paths and times alone which files to read.
-    earlier_scans = rows_so_far(spark, journal_path, schemas.SCAN_JOURNAL).where(is_scanned)
+    journal_path, is_scanned = f"{state_path}/journal", F.col("outcome") == "scanned"
     logs = logs_by_system(files, systems).withColumn("id", session_id())
-    is_new, is_retried = F.col("modified_at") > F.col("since_ts"), F.lit(False)
-    if by_version or retry_unreadable:
-        never_read = F.bool_and(F.col("notice").eqNullSafe("unreadable_file")).alias("never_read")
-        logs = logs.join(earlier_scans.groupBy("id").agg(never_read), "id", "left")
-        is_new = F.col("never_read").isNull() if by_version else is_new
-        is_retried = F.col("never_read") & F.lit(retry_unreadable)
-    logs = logs.where(is_new | is_retried)
-
-    oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
-    is_recent = F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest)))
-    plan = logs.select(
-        "id",
-        *FILE_KEY,
-        "modified_at",
-        F.substring_index("file_path", "/", -1).alias("base_name"),
-        is_retried.alias("is_retried"),
-        F.lit("scanned").alias("outcome"),
-    )
-    if registry_path:
-        plan = _registry_outcomes(plan, registry_path)
-    finished = earlier_scans.where(is_recent & F.col("notice").isNull())
-    outcome = F.when(F.col("is_retried"), "scanned").when(
-        is_scanned & F.col("done"), "already_stored"
-    )
-    plan = plan.join(finished.select("id", F.lit(True).alias("done")), "id", "left")
-    plan = plan.withColumn("outcome", outcome.otherwise(F.col("outcome")))
-    plan.write.parquet(f"{work}/plan")
-    plan = spark.read.schema(plan.schema).parquet(f"{work}/plan")
-    if registry_path or path_exists(spark, journal_path):
-        # As a table of known size, a few skipped files are taken out without shuffling any text.
-        plan.where(~is_scanned).select("id").write.parquet(f"{work}/skipped")
-        skipped = spark.read.schema("id string").parquet(f"{work}/skipped")
-        logs = logs.join(skipped, "id", "left_anti")
-
-    # Read and scan them.
-    lines, unreadable = kept_lines(logs, systems, errors, block_bytes)
-    if in_period is not None:
-        lines = lines.where(in_period)
-    lines = lines.withColumn("scan_timestamp", scanned_at)
-    results = append_missing_lines(lines, plan.where(is_scanned), oldest, results_path)
+    if not (by_version or retry_unreadable):
+        logs = logs.where(F.col("modified_at") > F.col("since_ts"))
+
+    with exclusive(spark, state_path, results_path), scratch_folder(spark, "scan"):
+        now = datetime.now(UTC)
+        scanned_at = F.to_timestamp_ntz(F.lit(now.isoformat()))
+        setup = _setup_notices(spark, systems, missing_folders).withColumn("scanned_at", scanned_at)
+
+        # The files of a watermark's own second come up in every run, and alone they are no work.
+        plan = _plan_scan(logs, journal_path, registry_path, by_version, retry_unreadable)
+        moves_watermark = F.col("modified_at") >= F.col("since_ts") + F.expr("INTERVAL 1 SECOND")
+        has_work, oldest = plan.agg(
+            F.bool_or(is_scanned | ~F.col("is_known") | moves_watermark),
+            F.min(F.when(is_scanned, F.col("modified_at"))),
+        ).first()
+        if not has_work:
+            return setup
+
+        if "file_text" not in logs.columns:
+            logs = plan.where(is_scanned).select(logs.columns)
+        elif registry_path or retry_unreadable or path_exists(spark, journal_path):
+            # As a table of known size, a few skipped files are taken out without shuffling text.
+            skipped = logs.select("id").join(plan.where(is_scanned), "id", "left_anti")
+            logs = logs.join(materialize(skipped, "skipped-files"), "id", "left_anti")
+        lines, unreadable = kept_lines(logs, systems, errors, block_bytes, f"{state_path}/blocks")
+        if in_period is not None:
+            lines = lines.where(in_period)
+        counts = append_missing_lines(
+            lines, plan.where(is_scanned), oldest or datetime.max, results_path, now
+        )
 
-    if registry_path and in_period is None:
-        names = plan.where(is_scanned).select(F.col("base_name").alias("file_name"))
-        names.write.parquet(registry_path, mode="append")
+        if registry_path and in_period is None:
+            names = plan.where(is_scanned).select(F.col("base_name").alias("file_name"))
+            names.write.parquet(registry_path, mode="append")
 
-    # Note what became of each file, by what the results table now holds.
-    stored_now = F.count_if(F.col("scan_timestamp") == scanned_at).alias("stored_lines")
-    notice = F.when(F.col("unreadable"), "unreadable_file").when(
-        is_scanned & F.col("stored_lines").isNull(), "no_match"
-    )
-    entries = (
-        plan.join(results.groupBy("id").agg(stored_now), "id", "left")
-        .join(unreadable, "id", "left")
-        .withColumn("notice", notice)
-        .withColumn("subject", F.when(F.col("notice").isNotNull(), F.col("file_path")))
-        .fillna({"stored_lines": 0})
-        .unionByName(_setup_notices(spark, systems, missing_folders), allowMissingColumns=True)
-        .withColumn("scanned_at", scanned_at)
-    )
-    if in_period is not None:
-        entries = entries.replace("scanned", "scanned_in_part", "outcome")
-    entries.select(schemas.SCAN_JOURNAL.names).write.parquet(journal_path, mode="append")
+        # Note what became of each file, by what the results table now holds.
+        notice = F.when(F.col("unreadable"), "unreadable_file").when(
+            is_scanned & F.col("stored_lines").isNull(), "no_match"
+        )
+        entries = (
+            plan.join(counts, "id", "left")
+            .join(unreadable, "id", "left")
+            .withColumns({"notice": notice, "scanned_at": scanned_at})
+            .withColumn("subject", F.when(F.col("notice").isNotNull(), F.col("file_path")))
+            .fillna({"stored_lines": 0})
+            .select(schemas.SCAN_JOURNAL.names)
+            .unionByName(setup)
+        )
+        if in_period is not None:
+            entries = entries.replace("scanned", "scanned_in_part", "outcome")
+        tables.append(entries, journal_path, JOURNAL)
 
     journal = spark.read.schema(schemas.SCAN_JOURNAL).parquet(journal_path)
     return journal.where(F.col("scanned_at") == scanned_at)
 
 
+def _plan_scan(
+    logs: DataFrame,
+    journal_path: str,
+    registry_path: str | None,
+    by_version: bool,
+    retry_unreadable: bool,
+) -> DataFrame:
+    """The ``outcome`` of each new file and whether it ``is_known``, from paths and times alone."""
+    spark = logs.sparkSession
+    is_scanned, notice = F.col("outcome") == "scanned", F.col("notice")
+    plan = logs.drop("file_text")
+    if "size" not in plan.columns:
+        plan = plan.withColumn("size", F.lit(None).cast("long"))
+
+    entries = rows_so_far(spark, journal_path, schemas.SCAN_JOURNAL)
+    if path_exists(spark, journal_path):
+        oldest = plan.agg(F.min("modified_at")).first()[0] or datetime.max
+        entries = entries.where(F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest))))
+        entries = Lookup(plan.select("id")).narrow(entries)
+    history = entries.where(F.col("outcome") != "scanned_in_part").groupBy("id").agg(
+        F.bool_or(is_scanned & notice.isNull()).alias("has_lines"),
+        F.max(F.when(is_scanned, F.col("size"))).alias("scanned_size"),
+        F.bool_and(F.when(is_scanned, notice.eqNullSafe("unreadable_file"))).alias("never_read"),
+    )
+
+    never_read = F.col("never_read")
+    is_new = never_read.isNull() if by_version else F.col("modified_at") > F.col("since_ts")
+    is_retried = never_read & F.lit(retry_unreadable)
+    plan = (
+        plan.join(history, "id", "left")
+        .where(is_new | is_retried)
+        .withColumn("base_name", F.substring_index("file_path", "/", -1))
+        .withColumn("outcome", F.lit("scanned"))
+    )
+    if registry_path:
+        plan = _registry_outcomes(plan, registry_path)
+    is_done = F.col("has_lines") | (F.col("scanned_size") == F.col("size"))
+    outcome = F.when(is_retried, "scanned").when(is_scanned & is_done, "already_stored")
+    plan = plan.withColumns(
+        {"outcome": outcome.otherwise(F.col("outcome")), "is_known": F.col("has_lines").isNotNull()}
+    )
+    return materialize(plan, "plan")
+
+
 def store_watermarks(journal: DataFrame, systems: Sequence[System], state_path: str) -> None:
     """Advance each system to the newest file of a run, skipped and unreadable ones included.
 
@@ -642,6 +728,9 @@ def store_watermarks(journal: DataFrame, systems: Sequence[System], state_path:
         & (F.col("modified_at") > F.to_timestamp_ntz(F.lit(str(system.since))))
         for system in systems
     )
+    if journal.where(is_newer).isEmpty():
+        return
+    ensure_held()
     newest = F.substring_index(F.max("modified_at").cast("string"), ".", 1)
     advanced = (
         journal.where(is_newer)
@@ -656,12 +745,17 @@ def kept_lines(
     systems: Sequence[System],
     errors: str = "replace",
     block_bytes: int = BLOCK_BYTES,
+    blocks_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The lines to store of logs with a session ``id``, and the ids of the ``unreadable`` ones.
 
     Logs without ``file_text`` are read from their files, and only once, since live logs grow and
     rotate. A flat block is sifted by the task that reads it: only its kept lines and its number of
     lines are written. CSV text is written as it is, as all its records are kept anyway.
+
+    A growing log is a new session each time, but mostly the same blocks. A table at ``blocks_path``
+    remembers what each full block of a large flat log gave, with its digest. While the digest and
+    the keywords stay the same, the block is neither decoded nor searched again.
     """
     spark = logs.sparkSession
     is_csv, is_large = F.col("is_csv"), F.col("is_large")
@@ -676,22 +770,32 @@ def kept_lines(
         number = place.cast("long") + 1
         return F.when(is_kept, F.struct(number.alias("line_number"), line.alias("line")))
 
-    blocks, any_large = read_blocks(logs, errors, block_bytes)
+    reading = repr([errors, *((system.name, system.keywords) for system in systems)])
+    reading, known = hashlib.sha256(reading.encode()).hexdigest(), None
+    if blocks_path and path_exists(spark, blocks_path):
+        large_files = Lookup(logs.where(F.col("size") > block_bytes).select("file_path"))
+        remembered = rows_so_far(spark, blocks_path, schemas.SIFTED_BLOCKS)
+        remembered = large_files.narrow(remembered.where(F.col("reading") == reading))
+        newest_digest = F.max_by("digest", "modified_at").alias("known_digest")
+        known = remembered.groupBy(BLOCK_KEY).agg(newest_digest)
+
+    blocks, any_large = read_blocks(logs, errors, block_bytes, known)
     all_lines = F.when(~is_csv, F.regexp_extract_all(F.lower("block_text"), F.lit(LINE), 1))
     session = ["id", "modified_at", *FILE_KEY]
     sifted = blocks.withColumn("all_lines", all_lines).select(
         *session,
         "block_no",
         "is_csv",
+        "digest",
+        (F.col("digest") == F.col("known_digest")).eqNullSafe(True).alias("is_unchanged"),
         (F.col("size") > block_bytes).alias("is_large"),
+        (F.col("size") > (F.col("block_no") + 1) * block_bytes).alias("is_full"),
         F.col("block_text").isNull().alias("unreadable"),
         F.size("all_lines").alias("lines"),
         F.array_compact(F.transform("all_lines", numbered)).alias("kept"),
         F.when(is_csv, F.col("block_text")).alias("block_text"),
     )
-    sifted_path = work_folder(spark, "sifted-blocks")
-    sifted.write.parquet(sifted_path)
-    sifted = spark.read.schema(sifted.schema).parquet(sifted_path)
+    sifted = materialize(sifted, "sifted-blocks")
     unreadable = sifted.where(F.col("unreadable")).select("id", "unreadable").distinct()
 
     small = sifted.where(~is_large)
@@ -699,9 +803,21 @@ def kept_lines(
     whole_flat = small.select(*session, F.inline("kept"))
     parts = [_as_stored(whole_flat), scan_records(csv_records(whole_csv))]
     if any_large:
-        large = sifted.where(is_large).join(unreadable.checkpoint(), "id", "left_anti")
+        large = sifted.where(is_large)
+        if not large.where(F.col("unreadable")).isEmpty():
+            large = large.join(materialize(unreadable, "unreadable-files"), "id", "left_anti")
+        flat_blocks = large.where(~is_csv & ~F.col("is_unchanged"))
+        news = flat_blocks.where(F.col("is_full")).withColumn("reading", F.lit(reading))
+        if blocks_path and not news.isEmpty():
+            tables.append(news.select(schemas.SIFTED_BLOCKS.names), blocks_path, SIFTED_BLOCKS)
+        if known is not None:
+            version = [*BLOCK_KEY, "digest"]
+            findings = remembered.select(*version, "lines", "kept")
+            unchanged = large.where(F.col("is_unchanged")).drop("lines", "kept")
+            reused = unchanged.join(findings, version).dropDuplicates(version)
+            flat_blocks = flat_blocks.unionByName(reused)
         offsets = with_running_values(
-            large.where(~is_csv),
+            flat_blocks,
             FILE_KEY,
             ["block_no"],
             sums={"lines_before": F.col("lines")},
@@ -723,40 +839,58 @@ def session_id() -> Column:
     return F.substring(F.sha2(version, 256), 1, 32)
 
 
+def scanned_after(results: DataFrame, moment: datetime) -> DataFrame:
+    """The rows stored strictly after a moment. The folders of earlier days are not opened."""
+    mark = F.to_timestamp_ntz(F.lit(str(moment)))
+    if "scan_day" in results.columns:
+        results = results.where(F.col("scan_day") >= mark.cast("date"))
+    return results.where(F.col("scan_timestamp") > mark)
+
+
+def rows_of_files_since(spark: SparkSession, results_path: str, oldest: datetime) -> DataFrame:
+    """A small part of the results table that has all rows of the file versions from ``oldest`` on.
+
+    No line is stored before its file was written, unless that file is dated in the future.
+    """
+    is_past = oldest <= datetime.now(UTC).replace(tzinfo=None)
+    since = (max(oldest, EPOCH) if is_past else EPOCH) - CLOCK_SLACK
+    rows = scanned_after(rows_so_far(spark, results_path, schemas.SCANNED_RESULTS, since), since)
+    is_recent = F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest)))
+    return rows.where(is_recent) if "modified_at" in rows.columns else rows
+
+
 def append_missing_lines(
-    lines: DataFrame, sessions: DataFrame, oldest: datetime, results_path: str
+    lines: DataFrame, sessions: DataFrame, oldest: datetime, results_path: str, now: datetime
 ) -> DataFrame:
-    """Add those freshly scanned lines that are not stored already; return the table's recent rows.
+    """Add those freshly scanned lines that are not stored already, with the scan time ``now``.
 
-    ``sessions`` has their ids, and ``oldest`` is the time of their oldest file, by which Parquet's
-    statistics rule out nearly all of the table. What is left is usually nothing; as a written table
-    of known size it is then compared with the new lines without shuffling them. A ``Table`` keeps
-    its own columns and layout, and can only be pruned if ``modified_at`` is among them.
+    ``sessions`` has their ids, and ``oldest`` is the time of their oldest file. The two rule out
+    nearly all of the table. What is left is usually nothing; as a written table of known size it is
+    then compared with the new lines without shuffling them. A ``Table`` keeps its own columns and
+    layout. Returns each ``id`` that has lines, its ``newest_scan`` and the new ``stored_lines``.
     """
-    spark = lines.sparkSession
-
-    def recent_rows() -> DataFrame:
-        rows = rows_so_far(spark, results_path, schemas.SCANNED_RESULTS)
-        is_recent = F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest)))
-        return rows.where(is_recent) if "modified_at" in rows.columns else rows
-
-    before = recent_rows()
-    with scratch_folder(spark, "stored-lines") as stored_path:
-        if isinstance(results_path, Table) or path_exists(spark, results_path):
-            stored = before.join(sessions, "id", "left_semi").select("id", "line_number")
-            stored.write.parquet(stored_path)
-            stored = spark.read.schema(stored.schema).parquet(stored_path)
-            lines = lines.join(stored, ["id", "line_number"], "left_anti")
-
-        folders = {"scan_day": F.to_date("scan_timestamp"), "system": F.upper("system_type")}
-        writer = lines.withColumns(folders).select(before.columns).write.mode("append")
-        if not isinstance(results_path, Table):
-            writer.partitionBy(*folders).parquet(results_path)
-        elif spark.catalog.tableExists(results_path):
-            writer.insertInto(results_path)
-        else:
-            writer.partitionBy(*folders).saveAsTable(results_path)
-    return recent_rows()
+    spark, now = lines.sparkSession, now.replace(tzinfo=None)
+    scanned_at = F.to_timestamp_ntz(F.lit(str(now)))
+
+    stored = rows_of_files_since(spark, results_path, oldest)
+    stored = stored.select("id", "line_number", "scan_timestamp")
+    if isinstance(results_path, Table) or path_exists(spark, results_path):
+        stored = materialize(Lookup(sessions.select("id")).find(stored), "stored-lines")
+        lines = lines.join(stored, ["id", "line_number"], "left_anti")
+    lines = lines.withColumn("scan_timestamp", scanned_at)
+    tables.append(lines.select(*schemas.RESULTS.names, "modified_at"), results_path, tables.RESULTS)
+
+    is_added = F.col("scan_timestamp") == scanned_at
+    results = rows_so_far(spark, results_path, schemas.SCANNED_RESULTS, written_since=now)
+    added = scanned_after(results, now - timedelta.resolution).where(is_added)
+    return (
+        added.select(stored.columns)
+        .union(stored)
+        .groupBy("id")
+        .agg(
+            F.max("scan_timestamp").alias("newest_scan"), F.count_if(is_added).alias("stored_lines")
+        )
+    )
 
 
 def _registry_outcomes(plan: DataFrame, registry_path: str) -> DataFrame:
@@ -797,11 +931,9 @@ def _setup_notices(
         notices += [(system.name, "invalid_pattern", text) for text in invalid]
     for notice in notices:
         logger.warning("%s: %s %r", *notice)
-    columns = {
-        name: pa.array([notice[place] for notice in notices], "string")
-        for place, name in enumerate(["system_type", "notice", "subject"])
-    }
-    return spark.createDataFrame(pa.table(columns))
+    entries = [dict(zip(["system_type", "notice", "subject"], notice)) for notice in notices]
+    columns = to_arrow_schema(schemas.SCAN_JOURNAL)
+    return spark.createDataFrame(pa.Table.from_pylist(entries, columns), schemas.SCAN_JOURNAL)
 
 
 def scan_skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -860,19 +992,18 @@ def scan_files(
     logs = files.where(F.col("size").isNotNull())
     lines, unreadable = kept_lines(logs, [System(system_type, log_root, wanted)], errors)
 
-    scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
-    lines = lines.where(in_period).withColumn("scan_timestamp", scanned_at)
     oldest = logs.agg(F.min("modified_at")).first()[0] or datetime.max
-    results = append_missing_lines(lines, logs, oldest, results_path)
+    with exclusive(spark, results_path):
+        now = datetime.now(UTC)
+        counts = append_missing_lines(lines.where(in_period), logs, oldest, results_path, now)
 
-    stored_now = F.count_if(F.col("scan_timestamp") == scanned_at).alias("stored_lines")
     notice = (
         F.when(F.col("size").isNull(), "missing_file")
         .when(F.col("unreadable"), "unreadable_file")
         .when(F.col("stored_lines").isNull(), "no_match")
     )
     return (
-        files.join(results.groupBy("id").agg(stored_now), "id", "left")
+        files.join(counts, "id", "left")
         .join(unreadable, "id", "left")
         .select(
             "file_path", F.zeroifnull("stored_lines").alias("stored_lines"), notice.alias("notice")

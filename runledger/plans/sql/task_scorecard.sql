@@ -4,7 +4,8 @@ WITH tasks AS (
            count(*) FILTER (run_status_code = 3) AS failed_runs,
            list_sort(list((epoch_us(session_end_ts) - epoch_us(session_start_ts)) // 1000000)
                FILTER (session_end_ts >= session_start_ts)) AS seconds,
-           TRY_CAST(sum(source_error_rowcnt) + sum(target_error_rowcnt) AS BIGINT) AS rejected_rows
+           TRY_CAST(sum(coalesce(source_error_rowcnt, 0)) + sum(coalesce(target_error_rowcnt, 0))
+               AS BIGINT) AS rejected_rows
     FROM audit_records
     WHERE task_name IS NOT NULL
     GROUP BY task_name

@@ -6,9 +6,11 @@ All of that matters to an audit, so executors list and read the folders through
 task functions are nested, so they travel with the job and executors need not have this package.
 """
 
+import hashlib
+import json
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from urllib.parse import quote
 
@@ -16,9 +18,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from runledger.sources.storage import arrow_uri, work_folder
+from runledger.functions.text import FOLDER
+from runledger.sources.listing import LISTING, LogFolders, listing_batches
+from runledger.sources.storage import arrow_uri, materialize
 
 BLOCK_BYTES = 1 << 20
 
@@ -28,58 +32,93 @@ _BATCH_BYTES = 1 << 24
 _PROBE_BYTES = 1 << 14
 _LINE_END = re.compile(rb"\r\n?|\n")
 
-_LISTING = "file_path string, modified_at timestamp_ntz, folder_uri string, size long"
+# A table of the files in the folders, such as an object store's inventory report gives.
+INVENTORY = "file_path string, modified_at timestamp_ntz, size long"
 
 
 def list_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], file_times_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    file_times_path: str | None = None,
+    inventory_path: str | None = None,
+    tasks_per_folder: int = 1,
 ) -> tuple[DataFrame, list[str]]:
     """The files directly in the folders as of now, and the folders that do not exist.
 
-    Relative folders lie under ``root``. File systems list a folder in one piece, so each folder's
-    names pass through one task. The listing is stored, and stays the same if the folders change.
-
-    Logs that were copied to an object store have lost their times. A table of ``file_path`` and
-    ``modified_at`` at ``file_times_path`` overrides what the store says about the files in it.
+    Relative folders lie under ``root``. The listing is stored, and stays the same if the folders
+    change. For millions of files in one folder, raise ``tasks_per_folder`` on a mounted disk, and
+    elsewhere name a Parquet table of ``INVENTORY``, which is read instead of any listing. See
+    :func:`with_true_times` for ``file_times_path``.
     """
     uris = {}
-    for folder in folders:
-        uri = arrow_uri(folder if "://" in folder else os.path.join(root, folder))
+    for folder, uri in _folder_uris(root, folders).items():
         file_system, path = fs.FileSystem.from_uri(uri)
         if file_system.get_file_info(path).type == fs.FileType.Directory:
             uris[folder] = uri
+    shards = [(*folder, shard) for shard in range(tasks_per_folder) for folder in uris.items()]
 
-    def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            file_system, path = fs.FileSystem.from_uri(row["uri"])
-            entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            files = [entry for entry in entries if entry.is_file]
-            columns = {
-                "file_path": pa.array([f"{row['folder']}/{f.base_name}" for f in files], "string"),
-                "modified_at": pa.array([f.mtime_ns // 1000 for f in files], "timestamp[us]"),
-                "folder_uri": pa.array([row["uri"]] * len(files), "string"),
-                "size": pa.array([f.size for f in files], "int64"),
-            }
-            yield from pa.table(columns).to_batches(max_chunksize=10_000)
-
-    present = {"folder": pa.array(uris.keys(), "string"), "uri": pa.array(uris.values(), "string")}
-    listing = spark.createDataFrame(pa.table(present)).mapInArrow(list_files, _LISTING)
-    if file_times_path:
-        times = spark.read.parquet(file_times_path).select("file_path", "modified_at")
-        listing = (
-            listing.join(times.toDF("file_path", "true_time"), "file_path", "left")
-            .withColumn("modified_at", F.coalesce("true_time", "modified_at"))
-            .drop("true_time")
-        )
-    listing_path = work_folder(spark, "listing")
-    listing.write.parquet(listing_path)
+    def list_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield from listing_batches(*shards[number], tasks_per_folder)
+
+    if inventory_path:
+        listing = _in_folders(spark.read.schema(INVENTORY).parquet(inventory_path), uris)
+    else:
+        tasks = max(min(len(shards), spark.sparkContext.defaultParallelism), tasks_per_folder)
+        listing = spark.range(len(shards), numPartitions=tasks).mapInArrow(list_shards, LISTING)
     missing = [folder for folder in folders if folder not in uris]
-    return spark.read.schema(_LISTING).parquet(listing_path), missing
+    return materialize(with_true_times(listing, file_times_path), "listing"), missing
+
+
+def stream_folders(
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    inventory_path: str | None = None,
+    tasks_per_folder: int = 1,
+) -> DataFrame:
+    """A stream in which every version of the folders' files comes at least once.
+
+    With an inventory, the folders are not listed: the stream follows the files added to that table.
+    """
+    uris = _folder_uris(root, folders)
+    if inventory_path:
+        return _in_folders(spark.readStream.schema(INVENTORY).parquet(inventory_path), uris)
+    spark.dataSource.register(LogFolders)
+    reader = spark.readStream.format(LogFolders.name())
+    return reader.load(folders=json.dumps(uris), shards=tasks_per_folder)
+
+
+def with_true_times(listing: DataFrame, file_times_path: str | None) -> DataFrame:
+    """Let a table of ``file_path`` and ``modified_at``, if any, override what the store says.
+
+    Logs that were copied to an object store have lost their times.
+    """
+    if not file_times_path:
+        return listing
+    times = listing.sparkSession.read.parquet(file_times_path).select("file_path", "modified_at")
+    return (
+        listing.join(times.toDF("file_path", "true_time"), "file_path", "left")
+        .withColumn("modified_at", F.coalesce("true_time", "modified_at"))
+        .drop("true_time")
+    )
+
+
+def _folder_uris(root: str, folders: Sequence[str]) -> dict[str, str]:
+    return {one: arrow_uri(one if "://" in one else os.path.join(root, one)) for one in folders}
+
+
+def _in_folders(inventory: DataFrame, uris: Mapping[str, str]) -> DataFrame:
+    """The rows of an inventory that lie directly in one of the folders, as rows of a listing."""
+    pairs = F.create_map(*(F.lit(text) for pair in uris.items() for text in pair))
+    folder_uri = pairs.cast("map<string, string>")[F.regexp_extract("file_path", FOLDER, 1)]
+    listing = inventory.select("file_path", "modified_at", folder_uri.alias("folder_uri"), "size")
+    return listing.dropna()
 
 
 def describe_files(paths: DataFrame, root: str) -> DataFrame:
     """A stored listing of each distinct ``file_path``; a missing file has no time and no size."""
-    spark = paths.sparkSession
     root_uri = arrow_uri(root)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,20 +146,24 @@ def describe_files(paths: DataFrame, root: str) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    listing_path = work_folder(spark, "listing")
     named = paths.select("file_path").dropna().distinct()
-    named.mapInArrow(describe, _LISTING).write.parquet(listing_path)
-    return spark.read.schema(_LISTING).parquet(listing_path)
+    return materialize(named.mapInArrow(describe, LISTING), "listing")
 
 
 def read_blocks(
-    files: DataFrame, errors: str = "replace", block_bytes: int = BLOCK_BYTES
+    files: DataFrame,
+    errors: str = "replace",
+    block_bytes: int = BLOCK_BYTES,
+    known: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Listed files as rows of ``block_no`` and ``block_text``, and whether any has several.
 
     Files are read as UTF-8, up to the size that was listed. With ``errors="replace"`` a bad byte
     becomes U+FFFD. The text is null if the file is gone, forbidden or, with ``"strict"``, no UTF-8.
     Any other error, such as a timeout, may pass: it fails the task, and Spark tries again.
+
+    Each block of a file with several has a ``digest``. ``known`` may give the ``known_digest`` of
+    some blocks, by its other columns; such a block is left empty if it has not changed.
     """
     spark = files.sparkSession
 
@@ -135,8 +178,8 @@ def read_blocks(
                 return min(offset + line_end.end(), limit)
         return limit
 
-    def block_text(row: dict, file_system: fs.FileSystem, folder: str) -> str | None:
-        """The lines that begin in the block's bytes, the last of them read to its end."""
+    def read_block(row: dict, file_system: fs.FileSystem, folder: str) -> tuple:
+        """The lines that begin in the block's bytes, the last read to its end, and their digest."""
         first = row["block_no"] * block_bytes
         stop = min(first + block_bytes, row["size"])
         name = row["file_path"].rpartition("/")[2]
@@ -144,11 +187,14 @@ def read_blocks(
             with file_system.open_input_file(f"{folder}/{name}") as file:
                 begin = line_start(file, first, stop)
                 if begin >= stop:
-                    return ""
+                    return "", None
                 end = line_start(file, stop, row["size"])
-                return file.read_at(end - begin, begin).decode("utf-8", errors)
+                data = file.read_at(end - begin, begin)
+            digest = hashlib.sha256(data).digest() if row["size"] > block_bytes else None
+            is_known = digest and digest == row["known_digest"]
+            return "" if is_known else data.decode("utf-8", errors), digest
         except (FileNotFoundError, PermissionError, UnicodeDecodeError):
-            return None
+            return None, None
 
     def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_folder = cache(fs.FileSystem.from_uri)
@@ -157,14 +203,19 @@ def read_blocks(
             for offset in range(0, batch.num_rows, step):
                 part = batch.slice(offset, step)
                 rows = part.to_pylist()
-                texts = [block_text(row, *open_folder(row["folder_uri"])) for row in rows]
-                yield part.append_column("block_text", pa.array(texts, "string"))
+                texts, digests = zip(*(read_block(r, *open_folder(r["folder_uri"])) for r in rows))
+                part = part.append_column("block_text", pa.array(texts, "string"))
+                yield part.append_column("digest", pa.array(digests, "binary"))
 
     # Listing rows are tiny, so Spark cannot tell from them how many tasks the reading deserves.
     total_bytes, largest = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.max("size")).first()
     tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // _TASK_BYTES)
     last_block = F.greatest(F.ceil(F.col("size") / block_bytes) - 1, F.lit(0))
     ranges = files.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
-    schema = StructType([*ranges.schema, StructField("block_text", StringType())])
+    if known is None:
+        ranges = ranges.withColumn("known_digest", F.lit(None).cast("binary"))
+    else:
+        ranges = ranges.join(known, known.drop("known_digest").columns, "left")
+    schema = StructType([*ranges.schema]).add("block_text", "string").add("digest", "binary")
     blocks = ranges.repartition(tasks, "file_path", "block_no").mapInArrow(read_ranges, schema)
     return blocks, (largest or 0) > block_bytes

@@ -4,10 +4,12 @@ Each batch adds the rows that it changed under ``batch_id=<n>``, so a write cost
 rows, and a reader lets the newest batch of each key win. After a stop, Spark hands an unfinished
 batch to the job again with the same id and rows; only what is still missing of it is then added.
 
-A table that its job looks things up in is bucketed, so that a batch opens only its keys' buckets.
-Their history is compacted as it goes, so the files to open do not grow with the stream's age.
+A job finds its batch's keys through Bloom filters. So that the files to open do not grow with the
+stream's age, the batches so far are compacted now and then into a table of Spark's catalog. That
+table is only a short cut: where the catalog has forgotten it, the batches are read instead.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -15,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runledger.sources.storage import path_exists, rows_so_far
+from runledger.sources import tables
+from runledger.sources.lookups import bloom_filter_on
+from runledger.sources.storage import Table, path_exists, rows_so_far
 
 # Process everything that has arrived, then stop. Pass {"processingTime": "1 minute"} to keep going.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -25,106 +29,65 @@ UNTIL_CAUGHT_UP = {"availableNow": True}
 ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 READ_OPTIONS = {**ALL_FILES, "maxFilesPerTrigger": "5000"}
 
-# The default number of buckets. It must stay the same for a table's life.
-HISTORY_BUCKETS = 32
-
-# A bucket is compacted when it is opened this many batches after its last compaction.
+# Compaction waits for this many batches, and until they weigh as much as what is compacted already,
+# so that each row is rewritten only a few times. Opening a batch weighs as much as so many rows.
 COMPACT_AFTER_BATCHES = 10
+ROWS_PER_OPENING = 100_000
+
+
+def table_for(purpose: str, path: str) -> Table:
+    """The name under which a stream keeps the table that belongs to one of its folders."""
+    return Table(f"{purpose}_{hashlib.sha256(path.encode()).hexdigest()[:24]}")
 
 
 def upsert_batch(
-    spark: SparkSession,
-    rows: DataFrame,
-    batch_id: int,
-    path: str,
-    key: Sequence[str],
-    buckets: int | None = None,
+    spark: SparkSession, rows: DataFrame, batch_id: int, path: str, key: Sequence[str]
 ) -> DataFrame:
-    """Store a batch's rows in place of all earlier rows with their keys; return them as stored.
-
-    With ``buckets``, they are dealt into that many folders by the first column of the key.
-    """
+    """Store a batch's rows in place of all earlier rows with their keys; return them as stored."""
     folder = f"{path}/batch_id={batch_id}"
     if path_exists(spark, folder):
         stored = spark.read.schema(rows.schema).parquet(folder)
         rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
-    if buckets:
-        (
-            rows.withColumn("bucket", F.pmod(F.hash(key[0]), F.lit(buckets)))
-            .hint("rebalance", "bucket")
-            .write.partitionBy("bucket")
-            .parquet(folder, mode="append")
-        )
-    else:
-        rows.write.parquet(folder, mode="append")
+    rows.write.options(**bloom_filter_on(key[0])).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
 def earlier_rows(
+    spark: SparkSession,
     path: str,
     schema: StructType,
-    among: DataFrame,
-    buckets: int,
     batch_id: int,
     compact: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """What the batches before ``batch_id`` stored in the buckets of the one column of ``among``.
+    """What the batches before ``batch_id`` stored, to be searched by the schema's first column.
 
-    Each row comes with its ``batch_id``. A bucket is read from its newest snapshot and the batches
-    since. When those have become too many, ``compact`` reduces the bucket's rows to the ones that
-    still matter, and they are stored as its next snapshot, which counts once it is listed.
+    Each row comes with its ``batch_id``. When it is time, ``compact`` reduces the rows to the ones
+    that still matter, and later calls get those in place of the batches so far.
     """
-    spark = among.sparkSession
-    snapshots_path, listing_path = f"{path}-snapshots/rows", f"{path}-snapshots/listing"
-    stored_schema = StructType([*schema]).add("batch_id", "long").add("bucket", "integer")
-    bucket = F.pmod(F.hash(*among.columns), F.lit(buckets)).alias("bucket")
-    if batch_id == 0 or not path_exists(spark, path):
-        return spark.createDataFrame([], stored_schema).drop("bucket").limit(0)
-
-    # One row per bucket at most: its snapshot's folder, and the first batch that is not in it.
-    listing = rows_so_far(spark, listing_path, "bucket int, folder string, since long")
-    touched = (
-        among.select(bucket)
-        .distinct()
-        .join(listing, "bucket", "left")
-        .groupBy("bucket")
-        .agg(F.max_by("folder", "since").alias("folder"), F.max("since").alias("since"))
-        .fillna({"since": 0})
-        .collect()
-    )
-    since = {row.bucket: row.since for row in touched}
-    snapshots = [f"{snapshots_path}/{r.folder}/bucket={r.bucket}" for r in touched if r.folder]
-    batches = [f"{path}/batch_id={n}" for n in range(min([*since.values(), batch_id]), batch_id)]
-
-    first_batch = F.lit([since.get(number, batch_id) for number in range(buckets)])[F.col("bucket")]
-    recent = (
-        spark.read.schema(stored_schema)
-        .option("basePath", path)
-        .parquet(*(folder for folder in batches if path_exists(spark, folder)))
-        .where(F.col("batch_id") >= first_batch)
-    )
-    history = (
-        spark.read.schema(stored_schema)
-        .parquet(*(folder for folder in snapshots if path_exists(spark, folder)))
-        .unionByName(recent)
-        .drop("bucket")
-    )
-
-    due = [number for number in since if batch_id - since[number] >= COMPACT_AFTER_BATCHES]
-    if due:
-        folder = uuid.uuid4().hex
-        (
-            compact(history.where(bucket.isin(due)))
-            .select(*schema.names, F.lit(batch_id - 1).cast("long").alias("batch_id"), bucket)
-            .hint("rebalance", "bucket")
-            .write.partitionBy("bucket")
-            .parquet(f"{snapshots_path}/{folder}")
+    stored_schema = StructType([*schema]).add("batch_id", "long")
+    table = table_for("compacted", path)
+    compacted = rows_so_far(spark, table, StructType([*stored_schema]).add("next_batch", "long"))
+    since = (compacted.select("next_batch").first() or [0])[0]
+
+    batches = [f"{path}/batch_id={number}" for number in range(since, batch_id)]
+    recent = compacted.select(stored_schema.names).limit(0)
+    if batches := [folder for folder in batches if path_exists(spark, folder)]:
+        recent = spark.read.schema(stored_schema).option("basePath", path).parquet(*batches)
+    history = recent.unionByName(compacted.dropna(subset=["batch_id"]).drop("next_batch"))
+
+    is_due = len(batches) >= COMPACT_AFTER_BATCHES
+    if is_due and len(batches) * ROWS_PER_OPENING + recent.count() >= compacted.count():
+        kept = compact(history).select(*schema.names, F.lit(batch_id - 1).alias("batch_id"))
+        # A row without a batch tells how far the table reaches even if no other is left.
+        no_batch = F.lit(None).cast("long").alias("batch_id")
+        bookmark = spark.range(1, numPartitions=1).select(no_batch)
+        rows = kept.unionByName(bookmark, allowMissingColumns=True)
+        tables.replace(
+            rows.withColumn("next_batch", F.lit(batch_id).cast("long")),
+            table,
+            tables.Layout(stored_schema, schema.names[0]),
+            f"{path}-compacted/{uuid.uuid4().hex}",
         )
-        spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(due)).alias("bucket"),
-            F.lit(folder).alias("folder"),
-            F.lit(batch_id).cast("long").alias("since"),
-        ).write.parquet(listing_path, mode="append")
     return history
 
 

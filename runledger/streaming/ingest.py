@@ -1,16 +1,15 @@
 """Keeping the results and audit tables current while their input is still arriving.
 
-``watch_folders`` polls real log folders, as Spark's file sources never notice a changed file. Each
-other job reads the Parquet files of a dataset's table as a stream, keeps its tables and checkpoint
-under ``output_path``, and returns what it has stored. Called again with the same path, it resumes
-with the files that have come since. Input may come in any order, and no row is too late.
+Each job reads the Parquet files of a table as a stream, keeps its own tables and checkpoint under
+``output_path``, and returns what it has stored. Called again with the same path, it resumes with
+the files that have come since. Input may come in any order, and no row is too late.
 
 Table names stand in braces, as globs, so that a table may be a single file as well as a folder.
 """
 
-import time
+import hashlib
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.plans.audit import PART_LINES, audit_records, condense, line_readings
-from runledger.plans.audit_loader import scan_and_audit
+from runledger.plans.audit_upkeep import lines_of_sessions
+from runledger.plans.results_upkeep import LINE_KEY, earliest_copies
 from runledger.plans.scan import (
     KEPT_COLUMNS,
     append_missing_lines,
@@ -26,55 +26,21 @@ from runledger.plans.scan import (
     logs_by_system,
     session_id,
 )
+from runledger.sources import tables
+from runledger.sources.leases import exclusive
+from runledger.sources.lookups import Lookup
 from runledger.sources.settings import load_systems
-from runledger.sources.storage import rows_so_far, scratch_folder, work_folder
+from runledger.sources.storage import Table, materialize, rows_so_far, scratch_folder, work_folder
 from runledger.streaming.changelog import (
     ALL_FILES,
-    HISTORY_BUCKETS,
     READ_OPTIONS,
     UNTIL_CAUGHT_UP,
     current_rows,
     earlier_rows,
+    table_for,
     upsert_batch,
 )
 
-# The number of buckets of a table of unique lines. It must stay the same for the table's life.
-BUCKETS = 64
-
-ALERT_COLUMNS = [
-    "logscan_id", "system_type", "file_name", "task_name", "error_message", "lastupdated"
-]
-
-
-def watch_folders(
-    spark: SparkSession,
-    config_path: str,
-    output_path: str,
-    interval_seconds: float | None = None,
-    **scan_options,
-) -> None:
-    """Scan and audit each new or changed file of the configured folders, and alert on failed runs.
-
-    Any version of a file that the journal does not know is new, however old its time. The tables
-    ``results``, ``audit`` and ``alerts`` lie under ``output_path``. Each step adds only what its
-    table lacks, so a stopped watch resumes without loss or repeat. Without an interval it looks
-    once.
-    """
-    state, results, audit, alerts = (
-        f"{output_path}/{name}" for name in ("state", "results", "audit", "alerts")
-    )
-    while True:
-        scan_and_audit(spark, config_path, state, results, audit, by_version=True, **scan_options)
-
-        records = rows_so_far(spark, audit, schemas.AUDIT)
-        has_failed = F.col("run_status_code") == schemas.FAILED_CODE
-        failed = records.where(has_failed).select(ALERT_COLUMNS)
-        news = failed.join(rows_so_far(spark, alerts, failed.schema), "logscan_id", "left_anti")
-        news.write.parquet(alerts, mode="append")
-        if interval_seconds is None:
-            return
-        time.sleep(interval_seconds)
-
 
 def stream_scan_files(
     spark: SparkSession,
@@ -120,15 +86,10 @@ def stream_scan_files(
             .where(F.col("seen") | (F.col("place") > 1))
             .select("id", "arrival")
         )
-        with scratch_folder(spark, "copied-files") as copies_path:
-            copies.write.parquet(copies_path)
-            copies = spark.read.schema(copies.schema).parquet(copies_path)
-            logs = arrived.join(copies, ["id", "arrival"], "left_anti")
-
+        with exclusive(spark, results_path), scratch_folder(spark, "scan-batch"):
+            logs = arrived.join(materialize(copies, "copied-files"), ["id", "arrival"], "left_anti")
             lines, _ = kept_lines(logs, systems)
-            scanned_at = F.to_timestamp_ntz(F.lit(datetime.now(UTC).isoformat()))
-            lines = lines.withColumn("scan_timestamp", scanned_at)
-            append_missing_lines(lines, logs.select("id"), oldest, results_path)
+            append_missing_lines(lines, logs.select("id"), oldest, results_path, datetime.now(UTC))
             logs.select(version).write.parquet(versions_path, mode="append")
 
     (
@@ -143,95 +104,83 @@ def stream_scan_files(
     return results.select(*KEPT_COLUMNS, "modified_at")
 
 
-def stream_dedup_lines(
-    spark: SparkSession,
-    data_dir: str,
-    output_path: str | None = None,
-    trigger: Mapping = UNTIL_CAUGHT_UP,
-    buckets: int = BUCKETS,
-) -> DataFrame:
-    """Keep one row per session and line number: the copy with the earliest scan time.
+def keep_unique_lines(
+    spark: SparkSession, deliveries_path: str, results: Table, trigger: Mapping = UNTIL_CAUGHT_UP
+) -> None:
+    """Feed delivered lines into a named results table that holds only the earliest copy of each.
+
+    After every batch, whoever reads the table by its name finds no repeat; other applications need
+    a ``REFRESH TABLE``, as for any change. Copies may come days apart, so the table itself serves
+    as the state, where a state store would have to hold every line for ever. A batch looks up its
+    own sessions and appends the lines that are new or earlier. Then it rewrites just the partitions
+    that hold a later copy, which cost a day's rows however long the history is.
 
-    Copies may come days apart, so the stored table serves as the state; a state store would have to
-    hold every line for ever. It is bucketed by session and part, and a batch opens only its own
-    buckets. New lines are appended to their bucket's folder. If an earlier copy comes late, its
-    bucket is written anew to another folder, which takes over once it is complete.
+    The table is made if need be. The checkpoint lies in its folder, so the two cannot part.
     """
-    reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
-    lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
-    output_path = output_path or work_folder(spark, "unique-lines")
-    table_path = f"{output_path}/lines"
-    key = ["id", "line_number"]
-    bucket = F.pmod(F.hash("id", F.floor(F.col("line_number") / PART_LINES)), F.lit(buckets))
+    tables.require_changeable(spark, results)
+    if not spark.catalog.tableExists(results):
+        tables.create(rows_so_far(spark, results, schemas.RESULTS), results, tables.RESULTS)
+    part, time = F.floor(F.col("line_number") / PART_LINES).alias("part"), F.col("scan_timestamp")
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        touched = [number for (number,) in batch.select(bucket).distinct().collect()]
-        versions = _bucket_versions(spark, table_path)
-        stored = unique_lines(spark, table_path, touched)
-        replaces = F.col("replaces")
-        changes = (
-            batch.groupBy(key)
-            .agg(F.min_by(F.struct(*schemas.RESULTS.names), "scan_timestamp").alias("first"))
-            .join(stored.select(*key, F.col("scan_timestamp").alias("replaces")), key, "left")
-            .where(replaces.isNull() | (F.col("first.scan_timestamp") < replaces))
-            .select("first.*", replaces)
-        )
-        with scratch_folder(spark, "changed-lines") as changes_path:
-            changes.write.parquet(changes_path)
-            changes = spark.read.schema(changes.schema).parquet(changes_path)
-            replaced = dict(changes.groupBy(bucket).agg(F.count(replaces)).collect())
-            if not replaced:
-                return
+        with exclusive(spark, results), scratch_folder(spark, "unique-lines") as work:
+            earliest_copies(batch).write.parquet(f"{work}/offered")
+            offered = spark.read.schema(schemas.RESULTS).parquet(f"{work}/offered")
 
-            rewritten = [
-                number for number in replaced if replaced[number] or number not in versions
-            ]
-            version = uuid.uuid4().hex
-            versions |= dict.fromkeys(rewritten, version)
-            survivors = unique_lines(spark, table_path, rewritten).join(changes, key, "left_anti")
-            version_of = F.lit([versions.get(number, "") for number in range(buckets)])
-            (
-                survivors.unionByName(changes.drop("replaces"))
-                .withColumns({"bucket": bucket, "version": version_of[bucket]})
-                .hint("rebalance", "bucket")
-                .write.partitionBy("bucket", "version")
-                .parquet(f"{table_path}/buckets", mode="append")
+            stored = rows_so_far(spark, results, schemas.RESULTS).select(
+                *LINE_KEY, time, part, tables.partition_of(spark, results)
             )
-        if rewritten:
-            spark.range(1, numPartitions=1).select(
-                F.explode(F.lit(rewritten)).alias("bucket"),
-                F.lit(version).alias("version"),
-                F.current_timestamp().alias("stored_at"),
-            ).write.parquet(f"{table_path}/versions", mode="append")
+            parts = materialize(offered.select("id", part).distinct(), "offered-parts")
+            stored = Lookup(parts).find(stored)
+            offers = offered.select(*LINE_KEY, time.alias("offered_at"))
+            copies = materialize(stored.join(offers, LINE_KEY), "stored-copies")
+
+            news = offered.join(copies.where(time <= F.col("offered_at")), LINE_KEY, "left_anti")
+            if not news.isEmpty():
+                laid_out = tables.RESULTS.with_partitions(news)
+                evenly = laid_out.hint("rebalance", *tables.RESULTS.partitions)
+                tables.append(evenly, results, tables.RESULTS)
+            later = copies.where(time > F.col("offered_at"))
 
+            def without_later(rows: DataFrame) -> DataFrame:
+                return rows.join(later, [*LINE_KEY, "scan_timestamp"], "left_anti")
+
+            tables.rewrite(results, later, without_later, tables.RESULTS)
+
+    source = hashlib.sha256(deliveries_path.encode()).hexdigest()[:24]
     (
-        lines.writeStream.foreachBatch(store_batch)
-        .option("checkpointLocation", f"{output_path}/checkpoint")
+        spark.readStream.schema(schemas.RESULTS)
+        .options(**READ_OPTIONS)
+        .parquet(deliveries_path)
+        .writeStream.foreachBatch(store_batch)
+        .option("checkpointLocation", f"{tables.home_of(spark, results)}/_checkpoints/{source}")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    return unique_lines(spark, table_path).select(
-        *key, "file_name", "line_timestamp", "matching_line", "system_type", "scan_timestamp"
-    )
 
 
-def unique_lines(
-    spark: SparkSession, table_path: str, buckets: Collection[int] | None = None
+def stream_dedup_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+    table: str | None = None,
 ) -> DataFrame:
-    """The table of :func:`stream_dedup_lines`: the current folders of all or some buckets."""
-    folders = [
-        f"{table_path}/buckets/bucket={number}/version={version}"
-        for number, version in _bucket_versions(spark, table_path).items()
-        if buckets is None or number in buckets
-    ]
-    return spark.read.schema(schemas.RESULTS).parquet(*folders)
+    """:func:`keep_unique_lines` for a dataset's lines, read back by the name of the ``table``.
 
-
-def _bucket_versions(spark: SparkSession, table_path: str) -> dict[int, str]:
-    columns = "bucket int, version string, stored_at timestamp"
-    history = rows_so_far(spark, f"{table_path}/versions", columns)
-    return dict(history.groupBy("bucket").agg(F.max_by("version", "stored_at")).collect())
+    A table that the catalog lacks is made in a new folder under ``output_path``, and filled from
+    the first delivery on. Without a name it is named after that path.
+    """
+    output_path = output_path or work_folder(spark, "unique-lines")
+    results = Table(table or table_for("unique_lines", output_path))
+    if not spark.catalog.tableExists(results):
+        nothing, folder = rows_so_far(spark, results, schemas.RESULTS), uuid.uuid4().hex
+        tables.create(nothing, results, tables.RESULTS_BY_DAY, f"{output_path}/lines/{folder}")
+    keep_unique_lines(spark, f"{data_dir}/{{logscan_results.parquet}}", results, trigger)
+    return spark.table(results).select(
+        *LINE_KEY, "file_name", "line_timestamp", "matching_line", "system_type", "scan_timestamp"
+    )
 
 
 def stream_session_audit(
@@ -239,14 +188,13 @@ def stream_session_audit(
     data_dir: str,
     output_path: str | None = None,
     trigger: Mapping = UNTIL_CAUGHT_UP,
-    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """Upsert the audit record of every session that a batch adds lines to.
 
     Each line is read once. Its condensed reading is kept, and records are made anew from those, so
-    a late line can still change a status, a first value or the table of a statistics line. The
-    readings are bucketed by session, and a batch opens only the buckets of its own sessions.
-    Compaction merges them across batches, so a long session's ordinary lines stay one reading.
+    a late line can still change a status, a first value or the table of a statistics line. A batch
+    looks up only the readings of its own sessions. Compaction merges them across batches, so a long
+    session's ordinary lines stay one reading.
     """
     reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
     lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
@@ -257,26 +205,13 @@ def stream_session_audit(
         return condense(history.drop("batch_id"))
 
     def audit_batch(batch: DataFrame, batch_id: int) -> None:
-        key = ["id", "position"]
-        readings = upsert_batch(spark, condense(batch), batch_id, readings_path, key, buckets)
-        with scratch_folder(spark, "touched-sessions") as work:
+        readings = upsert_batch(spark, condense(batch), batch_id, readings_path, ["id", "position"])
+        with scratch_folder(spark, "touched-sessions"):
             if batch_id > 0:
-                # Add the earlier readings of these sessions, joined by part and merged again.
-                sessions = readings.select("id").distinct()
-                stored = (
-                    earlier_rows(
-                        readings_path, readings.schema, sessions, buckets, batch_id, compact
-                    )
-                    .drop("batch_id")
-                    .unionByName(readings)
-                    .withColumn("part", F.floor(F.col("line_number") / PART_LINES))
-                )
-                parts = stored.select("id", "part").distinct().join(sessions, "id")
-                parts.write.parquet(f"{work}/parts")
-                parts = spark.read.schema(parts.schema).parquet(f"{work}/parts")
-                touched = stored.join(parts, ["id", "part"], "left_semi").select(readings.columns)
-                condense(touched).write.parquet(f"{work}/readings")
-                readings = spark.read.schema(readings.schema).parquet(f"{work}/readings")
+                earlier = earlier_rows(spark, readings_path, readings.schema, batch_id, compact)
+                sessions = readings.select(F.col("id").alias("logscan_id")).distinct()
+                own = lines_of_sessions(earlier.drop("batch_id"), sessions)
+                readings = materialize(condense(readings.unionByName(own)), "readings")
             upsert_batch(spark, audit_records(readings), batch_id, audit_path, ["logscan_id"])
 
     (

@@ -26,9 +26,9 @@ from runledger.plans.audit import (
     SUCCESS_MARKERS,
     is_error_line,
 )
+from runledger.sources.lookups import Lookup
 from runledger.sources.storage import path_exists, scratch_folder, work_folder
 from runledger.streaming.changelog import (
-    HISTORY_BUCKETS,
     READ_OPTIONS,
     UNTIL_CAUGHT_UP,
     current_rows,
@@ -159,14 +159,13 @@ def stream_error_bursts(
     data_dir: str,
     output_path: str | None = None,
     trigger: Mapping = UNTIL_CAUGHT_UP,
-    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """Group each session's error lines into bursts, so that one incident gives one notice.
 
     Spark's session windows need a watermark, which would drop late lines. Instead lines are counted
     in fixed cells as long as the longest pause. A cell never spans two bursts, so bursts are chains
-    of cells, and a session has at most 288 cells a day however many lines it logs. The cells are
-    bucketed by session, and a batch opens only the buckets of its own sessions.
+    of cells, and a session has at most 288 cells a day however many lines it logs. A batch looks up
+    only the cells of its own sessions.
     """
     reader = spark.readStream.schema(schemas.RESULTS).options(**READ_OPTIONS)
     lines = reader.parquet(f"{data_dir}/{{logscan_results.parquet}}")
@@ -195,13 +194,10 @@ def stream_error_bursts(
 
     def chain_batch(batch: DataFrame, batch_id: int) -> None:
         """Keep the changed cells, and replace all bursts of their sessions: two may have joined."""
-        changed = upsert_batch(spark, batch, batch_id, cells_path, cell_key, buckets)
-        sessions = changed.select("logscan_id").distinct()
-        history = (
-            earlier_rows(cells_path, cells.schema, sessions, buckets, batch_id, newest_cells)
-            .join(sessions, "logscan_id", "left_semi")
-            .unionByName(changed.withColumn("batch_id", F.lit(batch_id)))
-        )
+        changed = upsert_batch(spark, batch, batch_id, cells_path, cell_key)
+        earlier = earlier_rows(spark, cells_path, cells.schema, batch_id, newest_cells)
+        history = Lookup(changed.select("logscan_id").distinct()).find(earlier)
+        history = history.unionByName(changed.withColumn("batch_id", F.lit(batch_id)))
         in_order = Window.partitionBy("logscan_id").orderBy("cell")
         pause = F.col("burst_start") - F.lag("burst_end").over(in_order)
         bursts = (
@@ -280,13 +276,12 @@ def stream_task_board(
     data_dir: str,
     output_path: str | None = None,
     trigger: Mapping = UNTIL_CAUGHT_UP,
-    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """Each task's latest status and its failures since the last success, by start time.
 
     A late success may fall between failures that are already counted. So the failures after a
     task's last success are kept as rows of a table, where there is room for any number of them.
-    That table and the board are bucketed by task, and a batch opens only its own tasks' buckets.
+    A batch looks up only its own tasks, in that table and on the board.
     """
     reader = spark.readStream.schema(schemas.AUDIT).options(**READ_OPTIONS)
     audit = reader.parquet(f"{data_dir}/{{audit_records.parquet}}")
@@ -309,16 +304,14 @@ def stream_task_board(
 
     def update_board(batch: DataFrame, batch_id: int) -> None:
         """Fold the batch into its tasks' rows as they were before it, so that a redo is safe."""
-        names = batch.select(key).distinct()
-        before = newest_tasks(
-            earlier_rows(board_path, BOARD, names, buckets, batch_id, newest_tasks)
-        )
+        names = Lookup(batch.select(key).distinct())
+        before = earlier_rows(spark, board_path, BOARD, batch_id, newest_tasks)
 
         def still_open(failures: DataFrame) -> DataFrame:
-            return _since_success(failures, before)
+            return _since_success(failures, newest_tasks(before))
 
         tasks = (
-            before.join(names, key, "left_semi")
+            newest_tasks(names.find(before))
             .drop("failures_since")
             .unionByName(batch)
             .groupBy("task_name")
@@ -335,13 +328,14 @@ def stream_task_board(
 
             failed = batch.where(F.col("last_success").isNull())
             news = _since_success(failed.select("task_name", F.col("last_run").alias("run")), tasks)
-            news = upsert_batch(spark, news, batch_id, failures_path, ["task_name", "run"], buckets)
+            news = upsert_batch(spark, news, batch_id, failures_path, ["task_name", "run"])
 
-            stored = earlier_rows(failures_path, news.schema, names, buckets, batch_id, still_open)
-            failures = _since_success(stored.drop("batch_id").unionByName(news), tasks)
+            stored = earlier_rows(spark, failures_path, news.schema, batch_id, still_open)
+            stored = names.narrow(stored).drop("batch_id")
+            failures = _since_success(stored.unionByName(news), tasks)
             counts = failures.groupBy("task_name").agg(F.count("*").alias("failures_since"))
             changed = tasks.join(counts, "task_name", "left").fillna({"failures_since": 0})
-            upsert_batch(spark, changed, batch_id, board_path, key, buckets)
+            upsert_batch(spark, changed, batch_id, board_path, key)
 
     (
         runs.writeStream.foreachBatch(update_board)

@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from runledger.plans import audit, audit_loader
+from runledger.catalog import statement_of
+from runledger.plans import audit, audit_loader, audit_upkeep
 from tests.support import audit_model as model
 from tests.support.scan_model import state_of
 from tests.support.tables import assert_same_rows, grouped, rows_of
@@ -146,18 +147,12 @@ def test_catch_up(spark, dataset):
 
 
 def test_merge_keeps_filled_values(spark, dataset):
-    table = by_id({**record, "merge_action": "unchanged"} for record in dataset.audit_records)
-    for fresh in model.audit_records(dataset.logscan_results):
-        stored = table.get(fresh["logscan_id"])
-        if stored is None:
-            table[fresh["logscan_id"]] = {**fresh, "merge_action": "inserted"}
-            continue
-        for name in fresh.keys() & stored.keys():
-            if fresh[name] not in (None, "", "NA", "[]", "{}", 0, stored[name]):
-                stored.update({name: fresh[name], "merge_action": "updated"})
-    merged = audit_loader.audit_merge_keep_filled(spark, dataset.path)
-    assert_same_rows(merged, list(table.values()), ignore=["lastupdated"])
-    unchanged = [record for record in table.values() if record["merge_action"] == "unchanged"]
+    table = model.merged_records(dataset.audit_records, dataset.logscan_results)
+    merged = audit_upkeep.audit_merge_keep_filled(spark, dataset.path)
+    assert_same_rows(merged, table, ignore=["lastupdated"])
+    stated = dataset.sql(statement_of(audit_upkeep.merge_records, "merged_records"))
+    assert_same_rows(merged, stated, ignore=["lastupdated"])
+    unchanged = [record for record in table if record["merge_action"] == "unchanged"]
     assert_same_rows(merged.where(F.col("merge_action") == "unchanged"), unchanged)
 
 
@@ -170,6 +165,6 @@ def test_stale_fields(spark, dataset):
         for name, value in stored.get(fresh["logscan_id"], {}).items()
         if fresh.get(name, value) != value
     ]
-    stale = rows_of(audit_loader.stale_audit_fields(spark, dataset.path))
+    stale = rows_of(audit_upkeep.stale_audit_fields(spark, dataset.path))
     assert_same_rows(stale, expected, ignore=["stored_value", "fresh_value"])
     assert_same_rows(*(grouped(rows, "field")["source_name"] for rows in (stale, expected)))

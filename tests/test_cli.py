@@ -6,7 +6,7 @@ from random import Random
 from runledger.cli import main
 from runledger.plans.run_reports import export_audit_report
 from runledger.sources.settings import current_watermarks
-from tests.support.builders import run, write_config, write_log
+from tests.support.builders import new_name, run, write_config, write_log
 from tests.support.tables import Dataset, rows_of
 
 # A made-up log of one load.
@@ -73,6 +73,36 @@ def test_from_logs_to_reports(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/live/rates").count() == 12
 
 
+def test_from_a_watch_to_published_reports(spark, tmp_path, capsys):
+    def runledger(*words, **options):
+        main([*words, *(f"--{name}={value}" for name, value in options.items())], spark)
+        return capsys.readouterr().out
+
+    def config(keywords):
+        system = {"system_type": "ETL", "key_words": keywords, "log_file_path": f"{tmp_path}/logs"}
+        return write_config(tmp_path / "config.json", [system])
+
+    write_log(tmp_path, "logs/load.log", f"{LOAD_LOG}Job aborted\n")
+    live = f"{tmp_path}/live"
+    results, audit, archive, board = map(new_name, ("results", "audit", "archive", "board"))
+    runledger("watch", "--once", config=config("task name"), output=live, audit=f"table:{audit}")
+    runledger("name", f"{live}/results", results)
+
+    named = {"results": f"table:{results}", "audit": f"table:{audit}"}
+    longer = config("task name,aborted")
+    assert "Failed: 1" in runledger("backfill", config=longer, alerts=f"{live}/alerts", **named)
+    assert spark.read.parquet(f"{live}/alerts").select("task_name").collect() == [("m_load",)]
+
+    assert "m_load" in runledger("query", "task_scorecard", audit=named["audit"])
+    assert board in runledger("reports", f"task_scorecard={board}", audit=named["audit"])
+    assert spark.table(board).select("task_name", "failed_runs").collect() == [("m_load", 1)]
+
+    upkeep = {"archive": f"table:{archive}", "cutoff": "2999-01-01 00:00:00"}
+    assert "unchanged: 1" in runledger("maintain", **named, **upkeep)
+    assert (spark.table(results).count(), spark.table(archive).count()) == (0, 2)
+    assert f"{live}/results/scan_day=" in runledger("unused", results)
+
+
 def test_export_survives_any_mix_of_special_characters(spark, tmp_path):
     random = Random(2)
     # The names are made up for the test, from what a CSV writer or reader might mishandle.

@@ -4,22 +4,24 @@ import os
 from datetime import timedelta
 from pathlib import Path
 from typing import NamedTuple
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from runledger import schemas
+from runledger.plans import audit_loader
 from runledger.plans.audit_loader import (
     AUDIT_ENTRY,
     MalformedWatermark,
-    audit_merge_keep_filled,
     audit_watermark,
     catch_up,
     load_batch,
 )
-from runledger.plans.results_upkeep import archive_lines
+from runledger.plans.audit_upkeep import audit_merge_keep_filled
+from runledger.sources import lookups
 from runledger.sources.settings import EPOCH, current_watermarks
-from tests.support.builders import START, run, stop_at_write, stored_line
+from tests.support.builders import START, everything_stored, spoil_rows, stop_at_write, stored_line
 from tests.support.tables import Dataset, assert_same_rows, frame, rows_of
 
 NEXT_DAY = START + timedelta(days=1)
@@ -104,23 +106,58 @@ def test_history_is_searched_only_once(spark, paths):
     # Corrupted on purpose: a load that opened the days in between would fail.
     for day in days[1:9]:
         for file in Path(paths.results).glob(f"scan_day={day.date()}/*.parquet"):
+            written = file.stat().st_mtime_ns
             file.write_bytes(b"not Parquet")
+            os.utime(file, ns=(written, written))
     add_lines(spark, paths, stored_line("long", 2, "x", days[11]))
     assert catch_up(spark, *paths, batch_size=1) == days[11]
     assert statuses(spark, paths) == [("a", "Success"), ("long", "Failed")]
 
 
-def test_archiving_again_after_a_stop_repeats_no_row(spark, paths, tmp_path):
-    lines = [stored_line("a", 1, "x")] * 3 + [stored_line("b", 1, "x")]
-    add_lines(spark, paths, *lines)
-    frame(spark, [run("a")], schemas.AUDIT).write.parquet(paths.audit)
-    frame(spark, lines[:1], schemas.RESULTS).write.parquet(f"{tmp_path}/archive")
+def test_a_row_delivered_long_after_its_scan_time_counts(spark, paths):
+    add_lines(spark, paths, stored_line("a", 1, "x", NEXT_DAY))
+    catch_up(spark, *paths)
+    add_lines(spark, paths, stored_line("b", 1, "fatal"))
+    add_lines(spark, paths, stored_line("b", 2, "x", NEXT_DAY + timedelta(days=1)))
+    catch_up(spark, *paths)
+    assert statuses(spark, paths) == [("a", "Success"), ("b", "Failed")]
 
-    places = paths.results, paths.audit, f"{tmp_path}/archive", f"{tmp_path}/next"
-    report = archive_lines(spark, *places, str(NEXT_DAY))
-    assert sorted(report.collect()) == [
-        ("a", START, "archived", 0, 3), ("b", START, "unaudited", 1, 0)
-    ]
+
+def test_a_batch_reads_neither_all_audit_ids_nor_the_whole_index(spark, paths, tmp_path):
+    add_lines(spark, paths, *(stored_line(f"{number:04}", 1, "x") for number in range(1500)))
+    catch_up(spark, *paths)
+    # The new ids sort in between the old ones, so only the Bloom filters can rule these files out.
+    for file in [*tmp_path.glob("audit*/part*"), *tmp_path.glob("state/session-days/part*")]:
+        spoil_rows(file)
+
+    news = [stored_line(f"{15 * number:04} new", 1, "x", NEXT_DAY) for number in range(100)]
+    add_lines(spark, paths, *news)
+    assert [row.outcome for row in load_batch(spark, *paths).collect()] == ["inserted"] * 100
+
+
+def test_many_sessions_are_joined_instead_of_listed(spark, paths, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 1)
+    add_lines(spark, paths, *(stored_line(name, 1, "x") for name in "ab"))
+    add_lines(spark, paths, stored_line("c", 1, " "), stored_line("d", 1, "fatal", EPOCH))
+    catch_up(spark, *paths)
+    add_lines(spark, paths, *(stored_line(name, 20_000, "x", NEXT_DAY) for name in "abcd"))
+    assert catch_up(spark, *paths) == NEXT_DAY
+    assert statuses(spark, paths) == [*((name, "Success") for name in "abc"), ("d", "Failed")]
+
+
+def test_idle_loads_run_no_rule_and_leave_nothing(spark, paths, tmp_path):
+    # Both stay pending for ever: one within the watermark's own second, the other as it is blank.
+    just_after = START + timedelta(milliseconds=1)
+    add_lines(spark, paths, stored_line("a", 1, "x", just_after))
+    add_lines(spark, paths, stored_line("b", 1, " ", NEXT_DAY))
+    catch_up(spark, *paths)
+
+    before = everything_stored(spark, tmp_path)
+    with mock.patch.object(audit_loader, "line_readings", side_effect=AssertionError):
+        assert catch_up(spark, *paths) == catch_up(spark, *paths) == START
+        outcomes = sorted(load_batch(spark, *paths).collect())
+    assert outcomes == [("a", "already_audited", str(START)), ("b", "blank", str(START))]
+    assert everything_stored(spark, tmp_path) == before
 
 
 def test_blank_batch_leaves_the_watermark(spark, paths):

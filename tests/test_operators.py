@@ -1,5 +1,6 @@
 """Work that is spread over many tasks, against the plain windows and loops that it replaces."""
 
+import re
 from datetime import timedelta
 from itertools import pairwise
 from random import Random
@@ -14,7 +15,7 @@ from runledger.catalog import QUERIES, statement_of
 from runledger.operators import ordered
 from runledger.plans import audit, audit_loader, lineage, results_upkeep
 from runledger.plans.run_reports import slow_runs
-from runledger.plans.scan import csv_block_records, csv_records
+from runledger.plans.scan import csv_block_records, csv_records, scan_large_csv_logs
 from tests.support import audit_model, awkward
 from tests.support.builders import START, run, stored_line
 from tests.support.scan_model import records_of
@@ -137,6 +138,20 @@ def test_rest_of_a_file_after_an_unclosed_quote_is_not_assembled(spark):
     assert dict(found) == {0: ["a", "b", "c"], 1: ["1", "two,\nlines", "3"]}
 
 
+def test_no_exchange_carries_the_text_of_blocks(spark, awkward_data, as_if_large, capsys):
+    def explained(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain("formatted")
+            write(writer, *arguments, **options)
+
+        return mock.patch.object(DataFrameWriter, write.__name__, explain_and_write)
+
+    with explained(DataFrameWriter.parquet), explained(DataFrameWriter.saveAsTable):
+        scan_large_csv_logs(spark, awkward_data.path)
+    carried = re.findall(r"Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len(carried) > 5 and not any("block_text" in columns for columns in carried)
+
+
 def test_paths_through_a_hub_take_several_tasks(spark):
     name, hub = F.col("id").cast("string"), F.lit("hub")
     inward = spark.range(60).select(

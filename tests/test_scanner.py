@@ -1,5 +1,6 @@
 """The scanner on real folders: what it stores, what it reports, and how it recovers."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from unittest import mock
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.plans import scan
+from runledger.plans.audit_loader import scan_and_audit
 from runledger.plans.scan import run_scan
+from runledger.sources import listing, tables
+from runledger.sources.folders import list_folders
 from runledger.sources.settings import current_watermarks
 from tests.support import scan_model as model
-from tests.support.builders import START, write_config, write_log
+from tests.support.builders import START, everything_stored, spoil_rows, write_config, write_log
 from tests.support.tables import assert_same_rows, frame, grouped, rows_of
 
 SYSTEMS = [
@@ -201,3 +205,80 @@ def test_unusable_configuration_is_refused(spark, tmp_path, names):
     systems = [{"system_type": name, "key_words": "x", "log_file_path": "a"} for name in names]
     with pytest.raises(ValueError, match="System"):
         run_scan(spark, write_config(tmp_path / "config.json", systems), "unused", "unused")
+
+
+def test_idle_runs_leave_nothing(spark, tmp_path):
+    # Both stay newer than the watermark, which is cut to seconds.
+    write_log(tmp_path, "a/x.log", "error", START + timedelta(milliseconds=5))
+    write_log(tmp_path, "a/quiet.log", "fine", START + timedelta(milliseconds=6))
+    config = write_config(tmp_path / "config.json", SYSTEMS)
+    places = [config, *(f"{tmp_path}/{name}" for name in ("state", "results", "audit"))]
+    scan_and_audit(spark, *places, log_root=str(tmp_path))
+
+    before = everything_stored(spark, tmp_path)
+    for _ in range(2):
+        journal = scan_and_audit(spark, *places, log_root=str(tmp_path))
+        assert notices(journal) == {("B", "missing_folder", "b")}
+    assert everything_stored(spark, tmp_path) == before
+
+
+def test_history_of_a_named_table_is_not_read(spark, tmp_path):
+    long_ago = F.to_timestamp_ntz(F.lit("2020-01-01"))
+    history = frame(spark, [{"id": digit * 32} for digit in "0f"], schemas.RESULTS).coalesce(1)
+    history = history.withColumn("scan_timestamp", long_ago)
+    results = tables.named_copy(history, "results", tables.Layout(history.schema), f"{tmp_path}/t")
+    (old_file,) = tmp_path.glob("t/*.parquet")
+    spoil_rows(old_file)
+    os.utime(old_file, (datetime(2020, 1, 1).timestamp(),) * 2)
+
+    write_log(tmp_path, "a/x.log", "error\nerror")
+    config = write_config(tmp_path / "config.json", SYSTEMS[:1])
+    journal = run_scan(spark, config, f"{tmp_path}/state", results, log_root=str(tmp_path))
+    assert [entry.stored_lines for entry in journal.collect()] == [2]
+
+
+def test_only_the_changed_blocks_of_a_growing_file_are_searched(spark, scanner, tmp_path):
+    read, searched = scan.read_blocks, []
+
+    def read_and_note(*arguments):
+        blocks, any_large = read(*arguments)
+        searched.append({block.block_no for block in blocks.collect() if block.block_text})
+        return blocks, any_large
+
+    def scan_version(hour, lines, keywords="error"):
+        modified_at, system = START + timedelta(hours=hour), {**SYSTEMS[0], "key_words": keywords}
+        file = {"file_path": "a/x.log", "file_text": "".join(lines), "modified_at": modified_at}
+        write_log(tmp_path, *file.values())
+        write_config(tmp_path / "config.json", [system])
+        with mock.patch.object(scan, "read_blocks", read_and_note):
+            scanner(block_bytes=100)
+        own = [row for row in stored_lines(spark, tmp_path) if row["modified_at"] == modified_at]
+        expected = model.kept_lines(model.logs([system], [file]))
+        assert_same_rows(own, expected, ignore=["id", "scan_timestamp"])
+        return searched.pop()
+
+    # Ten lines make a block. The edit keeps its length, but moves all later lines down by one.
+    lines = [f"{'other' if number % 3 else 'error'} {number:03}\n" for number in range(75)]
+    assert scan_version(0, lines[:45]) == {0, 1, 2, 3, 4}
+    lines[13] = "error\nnew\n"
+    assert scan_version(1, lines) == {1, 4, 5, 6, 7}
+    assert scan_version(2, lines, "error,other 00") == set(range(8))
+
+
+def test_shards_and_an_inventory_give_the_same_listing(spark, tmp_path, monkeypatch):
+    for number in range(30):
+        write_log(tmp_path, f"a/{number}.log", "x" * number, START + timedelta(microseconds=number))
+    write_log(tmp_path, "a/below/other.log", "")
+    monkeypatch.setattr(listing, "_BATCH_FILES", 4)
+    batches = listing.listing_batches("a", f"{tmp_path}/a", 0, 3)
+    assert max(batch.num_rows for batch in batches) == 4
+
+    whole, missing = list_folders(spark, str(tmp_path), ["a", "gone"])
+    sharded, _ = list_folders(spark, str(tmp_path), ["a", "gone"], tasks_per_folder=3)
+    assert (whole.count(), missing, len(sharded.inputFiles())) == (30, ["gone"], 3)
+    assert_same_rows(sharded, whole)
+
+    elsewhere = whole.withColumn("file_path", F.replace("file_path", F.lit("/"), F.lit("/below/")))
+    whole.union(elsewhere).drop("folder_uri").write.parquet(f"{tmp_path}/inventory")
+    listed, _ = list_folders(spark, str(tmp_path), ["a"], inventory_path=f"{tmp_path}/inventory")
+    assert_same_rows(listed, whole)

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from datetime import timedelta
-from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from unittest import mock
@@ -16,9 +15,22 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from runledger.sources.storage import ensure_checkpoint_dir
 from runledger.streaming import changelog, ingest, monitors
-from runledger.streaming.changelog import current_rows, earlier_rows, newest_rows, upsert_batch
+from runledger.streaming.changelog import (
+    current_rows,
+    earlier_rows,
+    newest_rows,
+    table_for,
+    upsert_batch,
+)
 from tests.support import audit_model, scan_model
-from tests.support.builders import START, run, stop_at_write, stored_line
+from tests.support.builders import (
+    START,
+    run,
+    spoil_rows,
+    stop_at_switch,
+    stop_at_write,
+    stored_line,
+)
 from tests.support.tables import TABLES, assert_same_rows, frame, grouped, rows_of
 
 PAIRS = StructType([StructField("name", StringType()), StructField("value", LongType())])
@@ -85,34 +97,41 @@ def test_file_versions_are_scanned_once(deliver, replay, awkward_data):
     assert_same_rows(result, scan_model.kept_lines(logs))
 
 
-@pytest.mark.parametrize("crash", [None, stop_at_write("output/lines")])
-def test_earliest_copy_of_each_line_stays(spark, replay, awkward_data, crash):
+@pytest.mark.parametrize("switch", [None, 1])
+def test_earliest_copy_of_each_line_stays(spark, tmp_path, replay, awkward_data, switch):
     lines = awkward_data.logscan_results
     expected = [copies[0] for copies in grouped(in_order(lines), "id", "line_number").values()]
-    result = replay(ingest.stream_dedup_lines, halves(lines), crash)
+    result = replay(ingest.stream_dedup_lines, halves(lines), switch and stop_at_switch(switch))
     assert_same_rows(result, expected)
-    assert_same_rows(spark.read.parquet(*result.inputFiles()), expected)
+    by_name = spark.table(table_for("unique_lines", f"{tmp_path}/output"))
+    assert_same_rows(by_name, expected, ignore=["scan_day"])
+
 
+def test_named_table_holds_no_repeat_and_batches_leave_no_work(spark, tmp_path, deliver):
+    table = table_for("unique_lines", f"{tmp_path}/output")
 
-def test_stored_files_hold_no_repeat_and_batches_leave_no_work(spark, tmp_path, deliver):
     def stored_after(*lines):
         deliver("logscan_results", list(lines))
-        result = ingest.stream_dedup_lines(spark, f"{tmp_path}/data", f"{tmp_path}/output")
-        return result.inputFiles()
+        ingest.stream_dedup_lines(spark, f"{tmp_path}/data", f"{tmp_path}/output")
+        return spark.table(table).where(F.col("id") == "b").drop("scan_day")
 
     work = Path(urlparse(ensure_checkpoint_dir(spark)).path)
     work_before = set(work.iterdir())
-    (unrelated,) = stored_after(stored_line("b", 1, "x"))
-    # Corrupted on purpose: a batch that opened this other bucket would fail.
-    Path(urlparse(unrelated).path).write_bytes(b"not Parquet")
-
-    stored_after(stored_line("a", 1, "x", START + timedelta(days=2)), stored_line("a", 2, "y"))
-    files = set(stored_after(stored_line("a", 1, "x"))) - {unrelated}
-    assert_same_rows(
-        spark.read.parquet(*files), [stored_line("a", 1, "x"), stored_line("a", 2, "y")]
-    )
+    stored_after(stored_line("a", 1, "x"), stored_line("c", 1, "x"))
+    # A batch that read these other sessions' rows, or rewrote their day, would fail.
+    (unrelated,) = tmp_path.glob("output/**/*.parquet")
+    spoil_rows(unrelated)
+
+    late = [stored_line("b", 1, "x", START + timedelta(days=2)), stored_line("b", 2, "y")]
+    assert_same_rows(stored_after(*late), late)
+    earliest = [stored_line("b", 1, "x"), late[1]]
+    assert_same_rows(stored_after(earliest[0]), earliest)
     assert set(work.iterdir()) == work_before
 
+    # A catalog that lives only as long as its session forgets the table, which is then made anew.
+    spark.sql(f"DROP TABLE {table}")
+    assert_same_rows(stored_after(), earliest)
+
 
 def timed_error(session, minute):
     return stored_line(session, minute, "error", line_timestamp=START + timedelta(minutes=minute))
@@ -130,18 +149,18 @@ def failed_run(task, minute):
         (monitors.stream_task_board, "audit_records", failed_run, "failures_since", 2),
     ],
 )
-def test_batch_opens_only_its_own_buckets(
+def test_batch_reads_only_the_rows_of_its_own_keys(
     spark, tmp_path, deliver, job, table, make_row, column, expected
 ):
     deliver(table, [make_row("b", 1)])
     job(spark, f"{tmp_path}/data", f"{tmp_path}/output")
-    files = tmp_path.glob("output/*/batch_id=0/bucket=*/*.parquet")
+    files = tmp_path.glob("output/*/batch_id=0/*.parquet")
     unrelated = {file: file.read_bytes() for file in files}
     assert unrelated
 
-    # Corrupted on purpose: a batch that opened the other bucket would fail.
+    # A batch that read the other key's rows would fail.
     for file in unrelated:
-        file.write_bytes(b"not Parquet")
+        spoil_rows(file)
     for minute in (1, 2):
         deliver(table, [make_row("a", minute)])
         job(spark, f"{tmp_path}/data", f"{tmp_path}/output")
@@ -165,15 +184,15 @@ def test_compacted_batches_are_not_opened_again(
 ):
     monkeypatch.setattr(changelog, "COMPACT_AFTER_BATCHES", 2)
     deliveries = [[make_row("a", minute)] for minute in range(1, 6)]
-    replay(job, deliveries[:3], stop_at_write("snapshots/listing"), table)
+    replay(job, deliveries[:3], table=table)
 
     # Corrupted on purpose: a batch that went back beyond the snapshot would fail.
-    files = tmp_path.glob("output/*/batch_id=[01]/bucket=*/*.parquet")
+    files = tmp_path.glob("output/*/batch_id=[01]/*.parquet")
     compacted = {file: file.read_bytes() for file in files}
     assert compacted
     for file in compacted:
         file.write_bytes(b"not Parquet")
-    replay(job, deliveries[3:], table=table)
+    replay(job, deliveries[3:], stop_at_switch(1), table)
 
     for file, content in compacted.items():
         file.write_bytes(content)
@@ -184,8 +203,7 @@ def test_compacted_batches_are_not_opened_again(
 def test_compaction_keeps_the_failures_of_a_task_that_is_not_in_the_batch(monkeypatch, replay):
     monkeypatch.setattr(changelog, "COMPACT_AFTER_BATCHES", 1)
     deliveries = [[failed_run("a", 1)], [failed_run("b", 2)], [failed_run("a", 3)]]
-    job = partial(monitors.stream_task_board, buckets=1)
-    board = replay(job, deliveries, table="audit_records")
+    board = replay(monitors.stream_task_board, deliveries, table="audit_records")
     assert dict(board.select("task_name", "failures_since").collect()) == {"a": 2, "b": 1}
 
 
@@ -197,9 +215,8 @@ def test_files_to_open_do_not_grow_with_the_number_of_batches(spark, tmp_path):
 
     for batch_id in range(24):
         pairs = [{"name": name, "value": batch_id} for name in ("a", "b")]
-        rows = upsert_batch(spark, frame(spark, pairs, PAIRS), batch_id, path, ["name"], 32)
-        wanted = rows.select("name").where(F.col("name") == "a")
-        history = earlier_rows(path, PAIRS, wanted, 32, batch_id, newest)
+        upsert_batch(spark, frame(spark, pairs, PAIRS), batch_id, path, ["name"])
+        history = earlier_rows(spark, path, PAIRS, batch_id, newest).where(F.col("name") == "a")
         found = sorted(history.select("batch_id", "name", "value", F.input_file_name()).collect())
         assert [row[1:3] for row in found[-1:]] == [("a", batch_id - 1)] * bool(batch_id)
         files_opened.append(len({row[3] for row in found}))

@@ -1,14 +1,17 @@
 """Times, JSON and patterns at their edges. All lines are made up for the tests."""
 
+import re
 import time
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.functions.text import java_pattern, wording
+from runledger.functions.text import UNICODE, java_pattern, wording
 from runledger.plans import audit, scan
+from runledger.sources.settings import Keyword, System
 from tests.support.tables import frame
 
 
@@ -59,21 +62,61 @@ def test_error_rules_take_linear_time(spark):
     assert time.monotonic() - began < 30
 
 
+def table_heading(text):
+    return audit.flat_findings(text, F.lower(text))["table_name"]
+
+
+def test_table_headings_equal_those_of_the_plain_pattern(spark):
+    random, bits = Random(1), ["table:", "Table: [", "[", "]", " ", "\n", "\xa0", "\r", "t"]
+    texts = ["".join(random.choices(bits, k=random.randrange(12))) for _ in range(20_000)]
+    matches = [re.search(r"(?i)table:\s*\[(.*?)\]", text) for text in texts]
+    assert applied(spark, table_heading, texts) == [match and match[1].strip() for match in matches]
+
+
+def test_unclosed_table_headings_take_linear_time(spark):
+    unclosed = "table: [" * 130_000
+    began = time.monotonic()
+    assert applied(spark, table_heading, [unclosed, f"{unclosed}table:\n[t]"]) == [None, "t"]
+    assert time.monotonic() - began < 10
+
+
+def test_thousands_of_keywords_hit_the_same_lines(spark):
+    random = Random(2)
+
+    def text(length):
+        return "".join(random.choices("abcdefghijklmnop.-]^\\ é🙂", k=length))
+
+    listed = {text(random.randint(4, 9)) for _ in range(5000)} | {"z" * n + "y" for n in range(300)}
+    keywords = (*map(Keyword, listed - {"y", "zy"}), Keyword(r"q\d", r"q\d"))
+    lines = [text(30) for _ in range(2000)] + ["z" * 299 + "y", "zy", "q7", r"q\d", ""]
+    expected = [any(one.text in line for one in keywords) or line == "q7" for line in lines]
+    assert 100 < sum(expected) < 1900
+    assert applied(spark, System("A", "a", keywords).hits, lines) == expected
+    assert all(applied(spark, System("A", "a", (*keywords, Keyword(""))).hits, lines))
+
+
 @pytest.mark.parametrize(
-    ("pattern", "for_spark"),
+    ("pattern", "hit", "missed"),
     [
-        (r"error\Z", r"error\z"),
-        (r"(?P<code>\d{,3}) {", r"(\d{0,3}) \{"),
-        (r"[a[&]", r"[a\[\&]"),
-        (r"error\z", None),
-        (r"(?<code>\d+)", None),
-        (r"\herror", None),
-        (r"owner: (\p{L}+)", None),
-        ("*stop", None),
+        (r"error\Z", "an error", "error\n"),
+        (r"error\z", "an error", "error\n"),
+        (r"^(?P<exit_code>\d{,3}) {", "12 {", "1234 {"),
+        (r"(?<code>\d)-\k<code>(?P=code)", "7-77", "7-78"),
+        (r"[a[&&b]", "&", "c"),
+        (r"\herror", "\terror", "\nerror"),
+        (r"owner: (\p{l}+)", "owner: é", "owner: 1"),
+        (r"^[\p{greek}\pn]+\x{21}", "αβ1!", "ab1!"),
+        (r"(?<!no )\\h", "\\h", "no \\h"),
     ],
 )
-def test_the_dialect_of_patterns(spark, pattern, for_spark):
-    assert java_pattern(spark, pattern) == for_spark
+def test_the_dialect_of_patterns(spark, pattern, hit, missed):
+    for_spark = UNICODE + java_pattern(spark, pattern)
+    assert applied(spark, lambda text: text.rlike(for_spark), [hit, missed]) == [True, False]
+
+
+@pytest.mark.parametrize("pattern", ["*stop", "step [3", r"\p{nonsense}", r"\k<none>", r"[\z]"])
+def test_invalid_patterns(spark, pattern):
+    assert java_pattern(spark, pattern) is None
 
 
 def test_a_closing_tag_is_no_value(spark):

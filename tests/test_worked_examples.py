@@ -340,3 +340,22 @@ def test_labels_of_scored_sessions_affect_no_prediction(report):
         return report("learn_system_type", lines=taught + scored, columns="predicted_system")
 
     assert predictions("bb") == predictions("cc") == Counter({("AA",): 5})
+
+
+def test_track_flows_across_tools(report):
+    runs = [
+        run("extract", at(0), 600, writes=["raw"], system_type="infa"),
+        run("lookup", at(0), 300, writes=["codes"]),
+        run("model", at(1), 600, True, ["raw", "codes"], ["mart"], system_type="DBT"),
+        run("side", at(1), 60, reads=["raw"], system_type="INFA"),
+        run("export", at(2), 30, reads=["mart"]),
+        run("too early", at(1) + timedelta(seconds=600), 5, reads=["mart"]),
+        run("untimed", None, writes=["mart"]),
+    ]
+    assert report("track_flows_across_tools", runs) == Counter(
+        [
+            ("extract", 4, 1, 2, "export", 7230, 3, 1230, "model"),
+            ("lookup", 1, 0, 0, "lookup", 300, 1, 300, "lookup"),
+            ("too early", 1, 0, 0, "too early", 5, 1, 5, "too early"),
+        ]
+    )
