@@ -92,6 +92,7 @@ NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?\b"
 _KIND_OF_NAME = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names.split()}
 _KIND_OF_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles.split()}
 _NEVER_NAMES, _THINGS = {*ARTICLES, *NEIGHBOURS}, set(THINGS)
+_MAX_HELD_WORDS = 1 << 18
 _SIGNS = string.punctuation + "«»„“”‘’—–…¿¡،؛؟"
 
 _TITLE_BEFORE = rf"(?<=\b(?:{'|'.join(_KIND_OF_TITLE)}))"
@@ -289,33 +290,44 @@ def learn_names(documents: DataFrame) -> DataFrame:
     )
 
 
+def _uses_in(texts: pa.Array, screen: Broadcast) -> pa.Table:
+    """How often each screened ``word`` is ``plain``, ``capitalised`` and ``after_article``."""
+    chinese = texts.filter(pc.match_substring_regex(texts, _HAN)).to_pylist()
+    han = [word for text in chinese for run in _HAN_WORD.findall(text) for word in {run, run[:2]}]
+    spaced = pc.ascii_split_whitespace(texts).flatten()
+    tokens = pa.concat_arrays([spaced, pa.array(han, spaced.type)]).dictionary_encode()
+
+    written = pc.utf8_trim(tokens.dictionary, _SIGNS)
+    words = [word.lower() for word in written.to_numpy(zero_copy_only=False)]
+    places, codes = passing_words(words, screen), tokens.indices.to_numpy()
+    is_article = pc.is_in(pc.utf8_lower(tokens.dictionary), pa.array(ARTICLES))
+    after_article = codes[1:][is_article.to_numpy(zero_copy_only=False)[codes[:-1]]]
+    is_capitalised = pc.match_substring_regex(written.take(places), r"^\p{Lu}")
+    is_capitalised = is_capitalised.to_numpy(zero_copy_only=False)
+    totals = np.bincount(codes, minlength=len(words))[places]
+    columns = {
+        "word": pa.array([words[place] for place in places], "string"),
+        "plain": totals * ~is_capitalised,
+        "capitalised": totals * is_capitalised,
+        "after_article": np.bincount(after_article, minlength=len(words))[places],
+    }
+    return pa.table(columns)
+
+
 def _count_uses(documents: DataFrame, screen: Broadcast) -> DataFrame:
-    """Partial counts of how the screened words are used: ``plain``, ``capitalised``, and how."""
+    """The counts of ``_uses_in``, added up within each task as far as its memory allows."""
+    counts = ["plain", "capitalised", "after_article"]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for chunk in text_chunks(batches, 1 << 21):
-            texts = chunk["text"].drop_null()
-            chinese = texts.filter(pc.match_substring_regex(texts, _HAN)).to_pylist()
-            han = [w for text in chinese for m in _HAN_WORD.findall(text) for w in {m, m[:2]}]
-            spaced = pc.ascii_split_whitespace(texts).flatten()
-            tokens = pa.concat_arrays([spaced, pa.array(han, spaced.type)]).dictionary_encode()
-
-            written = pc.utf8_trim(tokens.dictionary, _SIGNS)
-            words = [word.lower() for word in written.to_pylist()]
-            places = passing_words(words, screen)
-            codes = tokens.indices.to_numpy()
-            is_article = pc.is_in(pc.utf8_lower(tokens.dictionary), pa.array(ARTICLES))
-            after_article = codes[1:][is_article.to_numpy(zero_copy_only=False)[codes[:-1]]]
-            is_capitalised = pc.match_substring_regex(written.take(places), r"^\p{Lu}")
-            is_capitalised = is_capitalised.to_numpy(zero_copy_only=False)
-            totals = np.bincount(codes, minlength=len(words))[places]
-            columns = {
-                "word": pa.array([words[place] for place in places], "string"),
-                "plain": totals * ~is_capitalised,
-                "capitalised": totals * is_capitalised,
-                "after_article": np.bincount(after_article, minlength=len(words))[places],
-            }
-            yield pa.record_batch(columns)
-
-    columns = "word string, plain long, capitalised long, after_article long"
+            uses = pa.concat_tables([*held, _uses_in(chunk["text"].drop_null(), screen)])
+            sums = uses.group_by("word", use_threads=False).aggregate([(n, "sum") for n in counts])
+            held = [pa.table({"word": sums["word"]} | {n: sums[f"{n}_sum"] for n in counts})]
+            if sums.num_rows > _MAX_HELD_WORDS:
+                yield from held.pop().to_batches()
+        for totals in held:
+            yield from totals.to_batches()
+
+    columns = ", ".join(["word string", *(f"{name} long" for name in counts)])
     return documents.select("text").mapInArrow(count, columns)
