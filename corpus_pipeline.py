@@ -96,5 +96,6 @@ if __name__ == "__main__":
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token ids")
     options = parser.parse_args()
-    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    settings = {"spark.ui.enabled": "false", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    builder = SparkSession.builder.appName("corpus-pipeline").config(map=settings)
     run(builder.getOrCreate(), options.data).write.parquet(options.output)
