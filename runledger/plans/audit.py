@@ -13,6 +13,7 @@ session, the join key is the session and a ``part`` of its line numbers, never t
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -207,11 +208,17 @@ def with_positions(lines: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _line_rules() -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """The parsed record, the flat findings and the record's findings, which are slow to build."""
+    text = F.col("text")
+    return parse_record(text), flat_findings(text, F.col("lower")), record_findings(F.col("record"))
+
+
 def line_readings(lines: DataFrame) -> DataFrame:
     """One reading per stored line: all that the audit learns from it, and none of its text."""
     text = F.col("text")
-    flat = flat_findings(text, F.col("lower"))
-    record = record_findings(F.col("record"))
+    parsed, flat, record = _line_rules()
     load = ["side", "table_name", "numbers"]
     in_load_summary = any_of(F.col(name).isNotNull() for name in load)
     return (
@@ -220,7 +227,7 @@ def line_readings(lines: DataFrame) -> DataFrame:
         .withColumn("lower", F.lower(text))
         # The JSON parse takes this projection out of whole-stage code generation, which would put
         # all rules into one method too large for the JVM to compile.
-        .withColumns({"record": parse_record(text), **flat})
+        .withColumns({"record": parsed, **flat})
         .withColumns(record)
         .select(
             "id",

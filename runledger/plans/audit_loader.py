@@ -38,6 +38,9 @@ from runledger.sources.storage import Table, materialize, rows_so_far, scratch_f
 AUDIT_ENTRY = "__audit__"
 BATCH_SIZE = 100
 
+# Up to this many readings are folded in one task, which saves a small batch a dozen shuffles.
+_FEW_READINGS = 10_000
+
 # The index in the state folder, and how far it reaches in scan time and in the time of files.
 _INDEX, _INDEX_REACH = "session-days", "session-days-reach"
 _INDEX_LAYOUT = tables.Layout(schemas.SESSION_DAYS, "id")
@@ -84,12 +87,13 @@ def load_batch(
 
         results = rows_so_far(spark, results_path, schemas.RESULTS)
         batch = find_backlog(recent, audit_path, state_path, watermark, batch_size)
-        outcomes, newest = insert_records(results, batch, audit_path, rules_path)
-        watermark = _advance_watermark(spark, state_path, watermark, newest or watermark)
+        # The work tables will go, so the report of at most ``batch_size`` rows is kept in memory.
+        report = insert_records(results, batch, audit_path, rules_path).toArrow()
+        newest = max(report["newest"].drop_null().to_pylist(), default=watermark)
+        watermark = _advance_watermark(spark, state_path, watermark, newest)
         _extend_index(recent, state_path, watermark)
-        # The work tables go now, so the report of at most ``batch_size`` rows is kept in memory.
-        report = outcomes.select("logscan_id", "outcome").toArrow()
-        return spark.createDataFrame(report).withColumn("new_watermark", F.lit(str(watermark)))
+    outcomes = spark.createDataFrame(report.drop_columns("newest"))
+    return outcomes.withColumn("new_watermark", F.lit(str(watermark)))
 
 
 def catch_up(
@@ -120,8 +124,8 @@ def catch_up(
         )
         results, newest_done = rows_so_far(spark, results_path, schemas.RESULTS), watermark
         for batch, limit in _batches(backlog, batch_size):
-            _, newest = insert_records(results, batch, audit_path, rules_path)
-            newest_done = max(newest_done, newest or watermark)
+            outcomes = insert_records(results, batch, audit_path, rules_path)
+            newest_done = max(newest_done, outcomes.agg(F.max("newest")).first()[0] or watermark)
             watermark = _advance_watermark(spark, state_path, watermark, min(newest_done, limit))
         _extend_index(recent, state_path, watermark)
         return watermark
@@ -249,10 +253,10 @@ def has_content() -> Column:
 
 def insert_records(
     results: DataFrame, backlog: DataFrame, audit_path: str, rules_path: str | None = None
-) -> tuple[DataFrame, datetime | None]:
+) -> DataFrame:
     """Append the backlog's records that the audit table lacks, each from all rows of its session.
 
-    Returns each session's outcome, and the newest scan time of those with content.
+    Returns each session's ``outcome`` and, unless it is blank, its ``newest`` scan time.
     """
     spark, audited = results.sparkSession, F.col("audited")
     extents = backlog.groupBy(audited).agg(F.collect_set("day"), F.count("*")).collect()
@@ -276,6 +280,8 @@ def insert_records(
         readings = materialize(condense(line_readings(lines)), "readings")
         with_content = readings.where(F.col("has_content")).select("id")
         filled = filled.union(with_content)
+        if not is_large and readings.count() <= _FEW_READINGS:
+            readings = readings.coalesce(1)
         if not (is_large and with_content.isEmpty()):
             _store_records(audit_records(readings), lines, audit_path, rules_path)
 
@@ -284,13 +290,13 @@ def insert_records(
         .when(F.bool_or(audited), "already_audited")
         .otherwise("inserted")
     )
-    outcomes = (
+    newest = F.when(F.count("filled") > 0, F.max("newest_scan"))
+    return (
         backlog.select("id", audited, "newest_scan")
         .unionByName(filled.withColumn("filled", F.lit(True)), allowMissingColumns=True)
         .groupBy(F.col("id").alias("logscan_id"))
-        .agg(outcome.alias("outcome"), F.max("newest_scan").alias("newest"))
+        .agg(outcome.alias("outcome"), newest.alias("newest"))
     )
-    return outcomes, outcomes.where(F.col("outcome") != "blank").agg(F.max("newest")).first()[0]
 
 
 def _store_records(

@@ -12,7 +12,7 @@ import hashlib
 import logging
 from collections.abc import Collection, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import reduce
+from functools import cache, lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -217,6 +217,12 @@ def csv_cells(record: Column) -> Column:
     )
 
 
+@cache
+def _record_cells() -> Column:
+    """A generator of the ``record``'s cells. Expressions are slow to build, so they are kept."""
+    return F.explode(F.array(csv_cells(F.col("record"))))
+
+
 def csv_records(files: DataFrame) -> DataFrame:
     """One row per record of each ``file_text``, with ``line_number``, ``cells`` and ``header``.
 
@@ -229,7 +235,7 @@ def csv_records(files: DataFrame) -> DataFrame:
         .withColumn("records", F.explode(F.array(F.regexp_extract_all(text, F.lit(CSV_RECORD), 1))))
         .withColumn("header", F.explode(F.array(csv_cells(F.col("records")[0]))))
         .select("*", F.posexplode("records").alias("place", "record"))
-        .withColumn("cells", F.explode(F.array(csv_cells(F.col("record")))))
+        .withColumn("cells", _record_cells())
         .withColumn("line_number", F.col("place").cast("long"))
         .drop("file_text", "records", "place", "record")
     )
@@ -288,7 +294,7 @@ def csv_block_records(
         .where(~is_cut & (F.col("line_number") > 0))
         .select(*assembled.columns, "header")
         .unionByName(assembled.join(headers, FILE_KEY))
-        .withColumn("cells", F.explode(F.array(csv_cells(F.col("record")))))
+        .withColumn("cells", _record_cells())
         .drop("record")
     )
 
@@ -423,6 +429,19 @@ def _cut_pieces(stored: DataFrame, starts: DataFrame, file_columns: list[str]) -
 
 def scan_records(records: DataFrame) -> DataFrame:
     """Each CSV record that fits its own file's header, as a JSON object. Keywords do not apply."""
+    as_json, castable_time = _record_forms()
+    n_cells, shown_time = F.size("cells"), F.col("shown_time")
+    line_timestamp = F.when(shown_time >= FIRST_YEAR, shown_time.try_cast("timestamp_ntz"))
+    return (
+        records.where((F.col("line_number") > 0) & (n_cells > 0) & (n_cells == F.size("header")))
+        .withColumns({"shown_time": castable_time, "file_name": F.col("file_path")})
+        .withColumns({"line_timestamp": line_timestamp, "matching_line": as_json})
+    )
+
+
+@cache
+def _record_forms() -> tuple[Column, Column]:
+    """A record's ``cells`` as JSON under its ``header``, and its time as Spark can cast it."""
     header, cells = F.col("header"), F.col("cells")
 
     def plain_member(name: Column, value: Column) -> Column:
@@ -444,21 +463,7 @@ def scan_records(records: DataFrame) -> DataFrame:
     # Spark's cast knows neither a comma before the fraction nor an hour without minutes.
     written_time = F.regexp_extract(F.btrim(dated_cell, F.lit(WHITE_SPACE)), CELL_TIME, 0)
     castable = F.regexp_replace(F.translate(written_time, ",", "."), r"\A.{13}\z", "$0:00")
-    shown_time = F.col("shown_time")
-    return (
-        records.where(F.col("line_number") > 0)
-        .where((F.size(cells) > 0) & (F.size(cells) == F.size(header)))
-        .withColumn("shown_time", castable)
-        .withColumns(
-            {
-                "file_name": F.col("file_path"),
-                "line_timestamp": F.when(
-                    shown_time >= FIRST_YEAR, shown_time.try_cast("timestamp_ntz")
-                ),
-                "matching_line": ascii_only(as_json),
-            }
-        )
-    )
+    return ascii_only(as_json), castable
 
 
 # Full scans, whatever the watermarks say
@@ -765,13 +770,8 @@ def kept_lines(
         states = logs.select("id", F.col("file_text").isNull().alias("unreadable"))
         return flat.unionByName(structured), states.where(F.col("unreadable"))
 
-    def numbered(line: Column, place: Column) -> Column:
-        is_kept = ~line.startswith(SEPARATOR) & keyword_hit(systems, line)
-        number = place.cast("long") + 1
-        return F.when(is_kept, F.struct(number.alias("line_number"), line.alias("line")))
-
-    reading = repr([errors, *((system.name, system.keywords) for system in systems)])
-    reading, known = hashlib.sha256(reading.encode()).hexdigest(), None
+    searches = tuple(System(system.name, system.folder, system.keywords) for system in systems)
+    reading, known = hashlib.sha256(repr([errors, searches]).encode()).hexdigest(), None
     if blocks_path and path_exists(spark, blocks_path):
         large_files = Lookup(logs.where(F.col("size") > block_bytes).select("file_path"))
         remembered = rows_so_far(spark, blocks_path, schemas.SIFTED_BLOCKS)
@@ -792,7 +792,7 @@ def kept_lines(
         (F.col("size") > (F.col("block_no") + 1) * block_bytes).alias("is_full"),
         F.col("block_text").isNull().alias("unreadable"),
         F.size("all_lines").alias("lines"),
-        F.array_compact(F.transform("all_lines", numbered)).alias("kept"),
+        _numbered_hits(searches).alias("kept"),
         F.when(is_csv, F.col("block_text")).alias("block_text"),
     )
     sifted = materialize(sifted, "sifted-blocks")
@@ -833,6 +833,18 @@ def kept_lines(
     return lines, unreadable
 
 
+@lru_cache(maxsize=1)
+def _numbered_hits(systems: tuple[System, ...]) -> Column:
+    """Those of ``all_lines`` that are kept, with their numbers. A watch asks again every batch."""
+
+    def numbered(line: Column, place: Column) -> Column:
+        is_kept = ~line.startswith(SEPARATOR) & keyword_hit(systems, line)
+        number = place.cast("long") + 1
+        return F.when(is_kept, F.struct(number.alias("line_number"), line.alias("line")))
+
+    return F.array_compact(F.transform("all_lines", numbered))
+
+
 def session_id() -> Column:
     """The id of one system's scan of one file version. A repeated scan gets the same id."""
     version = F.concat_ws("\0", "system_type", "file_path", F.col("modified_at").cast("string"))
