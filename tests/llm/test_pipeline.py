@@ -45,7 +45,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert docs.dtypes == types
         stage(spark, docs, sample_folder("sf0.001")).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        kept[name] = sorted(docs.collect(), key=lambda row: row.doc_id or 0.5)
+        kept[name] = sorted(docs.collect(), key=lambda row: str(row.doc_id))
     ids = {name: [row.doc_id for row in stage_rows] for name, stage_rows in kept.items()}
 
     assert not {900, 901, 902, 2**62} & set(ids["language_id"])
