@@ -24,7 +24,7 @@ from runledger.llm.corpus import (
     passes_screen,
     text_chunks,
 )
-from runledger.sources.storage import work_folder
+from runledger.sources.storage import materialize, work_folder
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -32,6 +32,9 @@ SHINGLE_WORDS = 3
 # A passage that much of the corpus repeats is joined under this many keys.
 SALTS = 16
 
+# The documents that hit one list of items are dealt over this many keys, as far as they fill them.
+LIST_SALTS = 1_024
+
 
 def find_contamination(
     documents: DataFrame,
@@ -84,6 +87,14 @@ def find_contamination(
     shingle_size = F.least("length", F.lit(SHINGLE_WORDS))
     sizes = [size for (size,) in item_windows.select(shingle_size).distinct().collect()]
 
+    # The windows of a passage belong to the same items, and share a digest of that list.
+    windows = materialize(
+        item_windows.groupBy("window", "length", "shingles")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256))),
+        "distinct-windows",
+    )
+
     # Rarity: how often the whole corpus uses each shingle of the benchmark.
     any_shingle = spark.sparkContext.broadcast(
         build_screen(item_windows.select(F.explode("shingles").alias("shingle")))
@@ -105,14 +116,13 @@ def find_contamination(
     needed = F.greatest(F.ceil(F.round(F.size("shingles") * min_containment, 9)), F.lit(1))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("uses"), "offset")
     (
-        item_windows.select("window", "length", "shingles")
-        .distinct()
+        windows.drop("item_ids")
         .select("*", needed.alias("needed"), F.posexplode("shingles").alias("offset", "shingle"))
         .join(uses, "shingle", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where(F.col("rank") <= F.size("shingles") - F.col("needed") + 1)
         .where(F.col("uses").isNotNull())
-        .select("shingle", "offset", "window", "length", "needed")
+        .select("shingle", "offset", "window", "length", "needed", "owners")
         .write.parquet(f"{work}/prefixes")
     )
     prefixes = spark.read.parquet(f"{work}/prefixes")
@@ -160,7 +170,7 @@ def find_contamination(
     shingle_agrees = F.format_string("(?=y{%d})", shingle_size)
     (
         candidates.where(F.regexp_count(F.array_join(marks, ""), shingle_agrees) >= F.col("needed"))
-        .select("key", "window", start.alias("start"), (start + length).alias("stop"))
+        .select("key", "owners", start.alias("start"), (start + length).alias("stop"))
         .distinct()
         .write.parquet(f"{work}/occurrences")
     )
@@ -173,11 +183,7 @@ def find_contamination(
         .groupBy("key")
         .agg(F.sum("added").alias("n_hit"))
     )
-    hit_items = (
-        occurrences.join(item_windows.select("window", "item_id"), "window")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+    hit_items = _items_by_document(occurrences, windows)
     return probed.join(hit_words.join(hit_items, "key"), "key", "left").select(
         "key.doc_id",
         "key",
@@ -188,6 +194,24 @@ def find_contamination(
     )
 
 
+def _items_by_document(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of the windows that occur in each document.
+
+    An instruction may stand in thousands of items and in much of the corpus. So a document fetches
+    each list once, however many of its windows occur, and a list goes only to the salts that ask.
+    """
+    salt = F.pmod(F.hash("key"), F.lit(LIST_SALTS))
+    hits = occurrences.select("key", "owners").distinct().withColumn("salt", salt)
+    lists = windows.select("owners", "item_ids").distinct()
+    asked = occurrences.select("owners", salt.alias("salt")).distinct().join(lists, "owners")
+    return (
+        hits.join(asked, ["owners", "salt"])
+        .select("key", F.explode_outer("item_ids").alias("item_id"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+
+
 def _spell(words: Words, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """Ranges of words as text, with one space between the words."""
     spans = zip(words.starts[firsts].tolist(), words.ends[stops - 1].tolist())

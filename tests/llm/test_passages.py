@@ -56,6 +56,15 @@ def test_contamination_equals_a_scan(spark, as_if_large, containment):
     assert bag(found.drop("key")) == Counter((*row, row[2] > 0) for row in expected)
 
 
+def test_an_instruction_shared_by_all_items_and_many_documents(spark, as_if_large):
+    # Joined window by window, these would be 1,000 items x 300 documents x 573 occurrences.
+    instruction = " ".join(f"step{number}" for number in range(200))
+    items = [(number, f"{instruction} question{number}") for number in range(1_000)]
+    rows = [(n, f"{instruction} and " * 3 if n % 3 == 0 else "clean text") for n in range(900)]
+    found = decontamination.find_contamination(documents_of(spark, rows), items_of(spark, items))
+    assert bag(found, "n_hit", "item_ids") == {(600, tuple(range(1_000))): 300, (0, ()): 600}
+
+
 def test_no_items_or_no_documents(spark):
     found = decontamination.find_contamination(
         documents_of(spark, [(1, "a b")]), items_of(spark, [])
