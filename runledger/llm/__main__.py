@@ -73,6 +73,9 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     job = jobs.add_parser("verify", parents=[tables], help="check rows against a manifest")
     job.add_argument("--manifest", required=True, help="folder of the manifest")
 
+    job = jobs.add_parser("changes", parents=[tables], help="list what differs from a manifest")
+    job.add_argument("--manifest", required=True, help="folder of the earlier version's manifest")
+
     for name, purpose in [
         ("count-tokens", "count greedy word pieces"),
         ("encode", "turn texts into BPE ids"),
@@ -121,6 +124,10 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         case "verify":
             manifest = manifests.read_manifest(spark, options.manifest)
             result = manifests.verify_documents(rows, manifest).drop("proof")
+        case "changes":
+            before = manifests.read_manifest(spark, options.manifest)
+            after = manifests.build_manifest(rows, None, before.columns, before.fan_out)
+            result = manifests.compare_manifests(spark, before, after)
         case "count-tokens":
             result = tokens.count_tokens(rows, tokens.read_vocabulary(options.tokenizer))
         case "encode":

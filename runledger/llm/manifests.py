@@ -170,6 +170,54 @@ def verify_documents(documents: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def compare_manifests(spark: SparkSession, before: Manifest, after: Manifest) -> DataFrame:
+    """What has happened between two versions of a dataset, from their manifests alone.
+
+    A proof vouches for a row that is there; this also finds the rows that are gone. Gives each
+    ``source`` and ``doc_id`` that differs, with its ``removed_rows``, its ``added_rows`` and the
+    ``change``: ``removed``, ``added`` or, if both, ``changed``. Only the leaves under nodes that
+    the manifests do not share are compared.
+
+    Null is a source and an id like any other, and a repeated row counts each time. A row that went
+    to another source is removed from one and added to the other. Either manifest may be empty.
+    """
+    if (before.columns, before.fan_out) != (after.columns, after.fan_out):
+        raise ValueError("Only manifests of the same columns and fan-out can be compared.")
+    bucket, surplus = _bucket(1, before.fan_out).alias("bucket"), F.col("surplus")
+    nodes = _lowest_nodes(spark, before).unionByName(_lowest_nodes(spark, after))
+    unshared = nodes.groupBy("tree", bucket, "hash").count().where(F.col("count") == 1)
+    runs = materialize(unshared.select("tree", "bucket"), "differing-runs")
+
+    old, new = (
+        spark.read.parquet(f"{manifest.path}/sources/level-0")
+        .select("tree", bucket, "doc_id", "hash", F.lit(sign).alias("surplus"))
+        .join(runs, ["tree", "bucket"], "left_semi")
+        for manifest, sign in ((before, -1), (after, 1))
+    )
+    removed, added = (F.sum(F.greatest(rows, F.lit(0))) for rows in (-surplus, surplus))
+    change = F.when(added == 0, "removed").when(removed == 0, "added").otherwise("changed")
+    return (
+        old.unionByName(new)
+        .groupBy(F.col("tree.source").alias("source"), "doc_id", "hash")
+        .agg(F.sum(surplus).alias("surplus"))
+        .where(surplus != 0)
+        .groupBy("source", "doc_id")
+        .agg(removed.alias("removed_rows"), added.alias("added_rows"), change.alias("change"))
+    )
+
+
+def _lowest_nodes(spark: SparkSession, manifest: Manifest) -> DataFrame:
+    """The parents of leaves, and the leaves that have none because they are a whole source."""
+    subroots = spark.read.parquet(f"{manifest.path}/top/level-0")
+    nodes = subroots.where(F.col("source_level") == 0).select(
+        F.col("source").alias("tree"), F.lit(0).cast("long").alias("first"), "hash"
+    )
+    if manifest.source_levels:
+        parents = spark.read.parquet(f"{manifest.path}/sources/level-1")
+        nodes = nodes.unionByName(parents.select(nodes.columns))
+    return nodes
+
+
 def _ranked(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """Label each leaf with the interval that holds just its own rank in its ``tree``."""
     ranked = with_running_values(leaves, ["tree"], order, sums={"stop": F.lit(1)})

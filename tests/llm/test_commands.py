@@ -65,3 +65,8 @@ def test_a_stored_manifest_verifies_its_rows(spark, tmp_path, table, capsys):
     run_job(spark, parse_options(["verify", table, verdicts, "--manifest", manifest]))
     found = spark.read.parquet(verdicts).select("folded_root", "verified").collect()
     assert found == [(capsys.readouterr().out.strip(), True)] * 3
+
+    shorter, changes = f"{tmp_path}/shorter.parquet", f"{tmp_path}/changes"
+    pq.write_table(pa.table(ROWS).slice(1), shorter)
+    run_job(spark, parse_options(["changes", shorter, changes, "--manifest", manifest]))
+    assert spark.read.parquet(changes).collect() == [("a", 1, 1, 0, "removed")]

@@ -1,6 +1,7 @@
 """Merkle manifests, against trees of Python lists. The rows are made up."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,32 @@ def test_only_unchanged_rows_are_verified(spark, as_if_large):
     }
 
 
+def test_changes_equal_the_difference_of_the_rows(spark, as_if_large):
+    def row(doc_id, source, text="text"):
+        return doc_id, text, "en", source, None
+
+    same = [*(row(n, "large") for n in range(10)), row(1, "lone"), row(None, None), row(7, "twice")]
+    old = [*same, row(20, "large"), row(21, "large"), row(7, "twice"), row(3, "gone")]
+    new = [*same, row(20, "large", None), row(21, "moved"), row(None, None, ""), row(5, "large")]
+    before, after = (
+        manifests.build_manifest(full_documents_of(spark, rows), fan_out=4) for rows in (old, new)
+    )
+    assert Counter(manifests.compare_manifests(spark, before, after).collect()) == Counter(
+        [
+            ("large", 5, 0, 1, "added"),
+            ("large", 20, 1, 1, "changed"),
+            ("large", 21, 1, 0, "removed"),
+            ("moved", 21, 0, 1, "added"),
+            ("twice", 7, 1, 0, "removed"),
+            ("gone", 3, 1, 0, "removed"),
+            (None, None, 0, 1, "added"),
+        ]
+    )
+    assert manifests.compare_manifests(spark, after, after).isEmpty()
+    with pytest.raises(ValueError, match="fan-out"):
+        manifests.compare_manifests(spark, before, replace(after, fan_out=16))
+
+
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     row = (1, None, None, None, None)
     one, none = full_documents_of(spark, [row]), full_documents_of(spark, [])
@@ -68,3 +95,4 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     assert (found.proof, found.verified) == ([], True)
     assert [found.verified for found in manifests.verify_documents(one, empty).collect()] == [False]
     assert manifests.inclusion_proofs(spark, empty).collect() == []
+    assert manifests.compare_manifests(spark, lone, empty).collect() == [(None, 1, 1, 0, "removed")]
