@@ -18,6 +18,7 @@ from runledger.plans.audit_loader import (
     scan_and_audit,
 )
 from runledger.plans.audit_upkeep import backfill_keywords, roll_out_rules
+from runledger.plans.compaction import MIN_FILES, compact_state, compact_tables
 from runledger.plans.publishing import refresh_reports
 from runledger.plans.results_upkeep import archive_lines, maintain_tables
 from runledger.plans.scan import run_scan, scan_files
@@ -170,6 +171,9 @@ def _look_after_tables(spark: SparkSession, options: argparse.Namespace) -> None
             for table in refresh_reports(spark, options.audit, dict(options.reports)):
                 print(f"published {table}")
 
+        case "compact":
+            _compact(spark, options)
+
         case "name":
             tables.name_folder(spark, options.folder, options.table)
 
@@ -178,6 +182,19 @@ def _look_after_tables(spark: SparkSession, options: argparse.Namespace) -> None
                 print(path)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of the given tables and of the state folder, and say how many."""
+    if not (options.tables or options.state):
+        raise SystemExit("compact takes the names of tables, or --state, or both")
+    if options.tables:
+        merged = compact_tables(spark, options.tables, options.min_files).groupBy("table_name")
+        for table, before, after in sorted(merged.sum("files_before", "files_after").collect()):
+            print(f"{table}: {before} files merged into {after}")
+    if options.state:
+        for folder, n_files in compact_state(spark, options.state, options.min_files).items():
+            print(f"{folder}: {n_files} files merged")
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Call a job with the given parameters. One that stores no table has its result written."""
     query = QUERIES[options.name]
@@ -343,6 +360,11 @@ def _add_upkeep_commands(
     reports.add_argument("reports", nargs="+", type=_report, metavar="JOB=TABLE")
     reports.add_argument("--audit", required=True, type=_location, help="folder or table:NAME")
 
+    compact = commands.add_parser("compact", help="merge the small files that runs have left")
+    compact.add_argument("tables", nargs="*", type=_name, metavar="table")
+    compact.add_argument("--state", help="state folder whose watermarks and index to merge too")
+    compact.add_argument("--min-files", type=int, default=MIN_FILES, help="leave fewer alone")
+
     name = commands.add_parser("name", help="put a Parquet folder into the catalog")
     name.add_argument("folder")
     name.add_argument("table", type=_name)

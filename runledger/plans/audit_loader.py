@@ -32,6 +32,7 @@ from runledger.sources import tables
 from runledger.sources.leases import ensure_held, exclusive
 from runledger.sources.lookups import MAX_LISTED_KEYS, Lookup
 from runledger.sources.settings import EPOCH, MOMENT_FORMAT, current_watermarks
+from runledger.sources.state import read_state
 from runledger.sources.storage import Table, materialize, rows_so_far, scratch_folder, work_folder
 
 # The loader's name among the watermarks, and the number of sessions in one of its batches.
@@ -42,8 +43,9 @@ BATCH_SIZE = 100
 _FEW_READINGS = 10_000
 
 # The index in the state folder, and how far it reaches in scan time and in the time of files.
-_INDEX, _INDEX_REACH = "session-days", "session-days-reach"
-_INDEX_LAYOUT = tables.Layout(schemas.SESSION_DAYS, "id")
+INDEX, INDEX_REACH = "session-days", "session-days-reach"
+INDEX_LAYOUT = tables.Layout(schemas.SESSION_DAYS, "id")
+REACH_LAYOUT = tables.Layout(schemas.INDEX_REACH)
 
 
 class MalformedWatermark(ValueError):
@@ -163,6 +165,11 @@ def loader_turn(
         yield
 
 
+def furthest_reach(reach: DataFrame) -> DataFrame:
+    """One row that says how far all loads together have taken the index."""
+    return reach.agg(F.max("reach").alias("reach"), F.zeroifnull(F.max("written")).alias("written"))
+
+
 def unindexed_places(
     spark: SparkSession, results_path: str, state_path: str, watermark: datetime
 ) -> DataFrame | None:
@@ -171,8 +178,8 @@ def unindexed_places(
     A row can be delivered long after its scan time. It then lies in a file that is newer than the
     index, and Spark picks such files from its listing without opening the others.
     """
-    reach = rows_so_far(spark, f"{state_path}/{_INDEX_REACH}", "reach timestamp_ntz, written long")
-    indexed, indexed_files = reach.agg(F.max("reach"), F.zeroifnull(F.max("written"))).first()
+    reach = read_state(spark, f"{state_path}/{INDEX_REACH}", schemas.INDEX_REACH)
+    indexed, indexed_files = furthest_reach(reach).first()
     since = indexed and min(indexed, watermark)
     files_since = since and min(since, EPOCH + timedelta(microseconds=indexed_files))
     results = rows_so_far(spark, results_path, schemas.RESULTS, files_since)
@@ -222,7 +229,7 @@ def find_backlog(
 
     audit = pending.find(rows_so_far(spark, audit_path, schemas.AUDIT), "logscan_id")
     audited = audit.select(F.col("logscan_id").alias("id"), F.lit(True).alias("audited"))
-    index = pending.find(rows_so_far(spark, f"{state_path}/{_INDEX}", schemas.SESSION_DAYS))
+    index = pending.find(read_state(spark, f"{state_path}/{INDEX}", schemas.SESSION_DAYS))
     days = recent.select(index.columns).unionByName(index)
     backlog = days.join(sessions.join(audited, "id", "left"), "id").fillna({"audited": False})
     return materialize(backlog, "backlog")
@@ -319,9 +326,9 @@ def _extend_index(recent: DataFrame, state_path: str, watermark: datetime) -> No
     mark = F.to_timestamp_ntz(F.lit(str(watermark)))
     settled = recent.where(F.col("first_scan") <= mark).select(schemas.SESSION_DAYS.names)
     if not settled.isEmpty():
-        tables.append(settled, f"{state_path}/{_INDEX}", _INDEX_LAYOUT)
+        tables.append(settled, f"{state_path}/{INDEX}", INDEX_LAYOUT)
         reach = recent.agg(mark.alias("reach"), F.max("written").alias("written"))
-        reach.write.parquet(f"{state_path}/{_INDEX_REACH}", mode="append")
+        reach.write.parquet(f"{state_path}/{INDEX_REACH}", mode="append")
 
 
 def _advance_watermark(

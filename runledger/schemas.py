@@ -137,6 +137,11 @@ SESSION_DAYS = StructType(
     ]
 )
 
+# The scan time, and the time of files in microseconds, up to which those days are complete.
+INDEX_REACH = StructType(
+    [StructField("reach", TimestampNTZType()), StructField("written", LongType())]
+)
+
 AUDIT = StructType(
     [
         StructField("logscan_id", StringType()),

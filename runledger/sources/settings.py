@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.text import UNICODE, WHITE_SPACE, any_of, java_pattern, trie_pattern
 from runledger.schemas import SCAN_CONFIG_FILE, WATERMARK_HISTORY
+from runledger.sources.state import read_state
 from runledger.sources.storage import path_exists
 
 MAX_SETTINGS = 10_000
@@ -125,8 +126,13 @@ def current_watermarks(
     """
     if not path_exists(spark, path):
         return {}
-    history = spark.read.schema(WATERMARK_HISTORY).parquet(path)
+    history = read_state(spark, path, WATERMARK_HISTORY)
     if names is not None:
         history = history.where(F.col("system_type").isin(*names))
-    latest = F.max(F.struct("stored_at", "last_run"))["last_run"]
-    return dict(history.groupBy("system_type").agg(latest).collect())
+    return dict(latest_entries(history).select("system_type", "last_run").collect())
+
+
+def latest_entries(history: DataFrame) -> DataFrame:
+    """The row of a watermark table that was stored last for each name."""
+    latest = F.max(F.struct("stored_at", "last_run")).alias("latest")
+    return history.groupBy("system_type").agg(latest).select("system_type", "latest.*")

@@ -16,7 +16,7 @@ import hashlib
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from urllib.parse import unquote, urlparse
@@ -26,12 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import schemas
-from runledger.sources.leases import ensure_held
+from runledger.sources.leases import ensure_held, exclusive
 from runledger.sources.lookups import Lookup, bloom_filter_on
 from runledger.sources.storage import Table, hadoop_path, materialize, rows_so_far, work_folder
 
 VERSIONS = "_versions"
 
+# Files below the first size are worth merging, into files of up to about the second.
+SMALL_FILE_BYTES = 1 << 23
+MERGED_FILE_BYTES = 1 << 27
+
 # A dataset folder, or the locations of its tables by name, each a path or a ``Table``.
 Dataset = str | Mapping[str, str]
 
@@ -108,6 +112,11 @@ def named_copy(rows: DataFrame, purpose: str, layout: Layout, path: str | None =
     return table
 
 
+def table_for(purpose: str, path: str) -> Table:
+    """The name under which a job keeps the table that belongs to one of its folders."""
+    return Table(f"{purpose}_{hashlib.sha256(path.encode()).hexdigest()[:24]}")
+
+
 def home_of(spark: SparkSession, table: Table) -> str:
     """The folder in which a table began, and under which all its versions lie."""
     return _describe(spark, table)["location"].partition(f"/{VERSIONS}/")[0]
@@ -257,11 +266,54 @@ def replace(rows: DataFrame, table: Table, layout: Layout, path: str | None = No
     rewrite(table, spark.range(1).select(partition_of(spark, table)), lambda _: rows, layout)
 
 
+def merge_small_files(
+    spark: SparkSession, table: Table, layout: Layout, min_files: int
+) -> DataFrame:
+    """Rewrite each ``partition`` that has ``min_files`` small files, and small ones on average.
+
+    Only small files are opened to find them. Returns their ``rows``, ``files`` and ``bytes``, each
+    ``_before`` and ``_after``. A file without rows is not counted.
+    """
+    columns = _describe(spark, table).get("partition_columns", [])
+    partition, n_files = partition_of(spark, table), F.col("files_before")
+
+    def measured(which: Column, moment: str) -> DataFrame:
+        rows = rows_so_far(spark, table, layout.schema).where(which)
+        files = rows.select(*columns, "_metadata.file_path", "_metadata.file_size")
+        sizes = {"rows": F.sum("count"), "files": F.count("*"), "bytes": F.sum("file_size")}
+        by_partition = files.groupBy(files.columns).count().groupBy(partition)
+        return by_partition.agg(*(size.alias(f"{name}_{moment}") for name, size in sizes.items()))
+
+    small = measured(F.col("_metadata.file_size") < SMALL_FILE_BYTES, "before")
+    names = [name for (name,) in small.where(n_files >= min_files).select("partition").collect()]
+    is_crowded = F.col("bytes_before") < n_files * SMALL_FILE_BYTES
+    crowded = materialize(measured(partition.isin(names), "before").where(is_crowded), "crowded")
+
+    def packed(rows: DataFrame) -> DataFrame:
+        # Partitions are rebalanced as they are written. A table without any needs no shuffle.
+        if columns:
+            return rows
+        return rows.coalesce(crowded.first().bytes_before // MERGED_FILE_BYTES + 1)
+
+    rewrite(table, crowded, packed, layout)
+    after = measured(partition.isin(names), "after")
+    return materialize(crowded.join(after, "partition", "left"), "merged-partitions")
+
+
 def unused_paths(spark: SparkSession, table: Table) -> list[str]:
-    """The folders and files in a table's home that it has left behind, for its owner to expire."""
+    """The folders and files in a table's home that it has left behind, for its owner to expire.
+
+    This waits for a change that is under way, whose new folders look unused until it switches.
+    """
+    with exclusive(spark, table):
+        return _unused_paths(spark, table)
+
+
+def _unused_paths(spark: SparkSession, table: Table) -> list[str]:
     spark.catalog.refreshTable(table)
     in_use = {posixpath.dirname(unquote(urlparse(f).path)) for f in spark.table(table).inputFiles()}
     in_use.add(hadoop_path(spark, _describe(spark, table)["location"])[1].toUri().getPath())
+    in_use.update(_emptied_partitions(spark, table))
     on_the_way = {path[:at] for path in in_use for at, sign in enumerate(path) if sign == "/"}
 
     file_system, home = hadoop_path(spark, home_of(spark, table))
@@ -280,6 +332,15 @@ def unused_paths(spark: SparkSession, table: Table) -> list[str]:
     return sorted(unused)
 
 
+def _emptied_partitions(spark: SparkSession, table: Table) -> Iterator[str]:
+    """The folders of partitions without rows, which no file points to but a late row may need."""
+    file_system, versions = hadoop_path(spark, f"{home_of(spark, table)}/{VERSIONS}")
+    for version in file_system.listStatus(versions) if file_system.exists(versions) else []:
+        for entry in file_system.listStatus(version.getPath()):
+            if entry.isDirectory() and not file_system.listStatus(entry.getPath()):
+                yield entry.getPath().toUri().getPath()
+
+
 def _fitted(rows: DataFrame, table: Table) -> DataFrame:
     """The rows with exactly a table's columns."""
     present = {name.lower() for name in rows.columns}

@@ -9,7 +9,6 @@ stream's age, the batches so far are compacted now and then into a table of Spar
 table is only a short cut: where the catalog has forgotten it, the batches are read instead.
 """
 
-import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from runledger.sources import tables
 from runledger.sources.lookups import bloom_filter_on
-from runledger.sources.storage import Table, path_exists, rows_so_far
+from runledger.sources.storage import path_exists, rows_so_far
 
 # Process everything that has arrived, then stop. Pass {"processingTime": "1 minute"} to keep going.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -35,11 +34,6 @@ COMPACT_AFTER_BATCHES = 10
 ROWS_PER_OPENING = 100_000
 
 
-def table_for(purpose: str, path: str) -> Table:
-    """The name under which a stream keeps the table that belongs to one of its folders."""
-    return Table(f"{purpose}_{hashlib.sha256(path.encode()).hexdigest()[:24]}")
-
-
 def upsert_batch(
     spark: SparkSession, rows: DataFrame, batch_id: int, path: str, key: Sequence[str]
 ) -> DataFrame:
@@ -65,7 +59,7 @@ def earlier_rows(
     that still matter, and later calls get those in place of the batches so far.
     """
     stored_schema = StructType([*schema]).add("batch_id", "long")
-    table = table_for("compacted", path)
+    table = tables.table_for("compacted", path)
     compacted = rows_so_far(spark, table, StructType([*stored_schema]).add("next_batch", "long"))
     since = (compacted.select("next_batch").first() or [0])[0]
 

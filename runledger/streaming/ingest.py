@@ -37,7 +37,6 @@ from runledger.streaming.changelog import (
     UNTIL_CAUGHT_UP,
     current_rows,
     earlier_rows,
-    table_for,
     upsert_batch,
 )
 
@@ -173,7 +172,7 @@ def stream_dedup_lines(
     the first delivery on. Without a name it is named after that path.
     """
     output_path = output_path or work_folder(spark, "unique-lines")
-    results = Table(table or table_for("unique_lines", output_path))
+    results = Table(table or tables.table_for("unique_lines", output_path))
     if not spark.catalog.tableExists(results):
         nothing, folder = rows_so_far(spark, results, schemas.RESULTS), uuid.uuid4().hex
         tables.create(nothing, results, tables.RESULTS_BY_DAY, f"{output_path}/lines/{folder}")

@@ -14,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from runledger.sources.storage import ensure_checkpoint_dir
+from runledger.sources.tables import table_for
 from runledger.streaming import changelog, ingest, monitors
 from runledger.streaming.changelog import (
     current_rows,
     earlier_rows,
     newest_rows,
-    table_for,
     upsert_batch,
 )
 from tests.support import audit_model, scan_model

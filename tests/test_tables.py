@@ -1,5 +1,6 @@
 """Changing tables under their names, and looking keys up in them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger.sources import lookups, tables
+from runledger.sources.leases import WAIT_SETTING, Busy, exclusive
 from runledger.sources.lookups import Lookup
 from runledger.sources.storage import materialize
 from tests.support.builders import new_name, spoil_rows, stop_at_switch
@@ -79,6 +81,18 @@ def test_a_query_in_flight_keeps_its_version_and_columns_can_be_added(spark):
     assert len(tables.unused_paths(spark, table)) == 2
 
 
+def test_nothing_that_a_table_may_still_need_is_called_unused(spark):
+    table = tables.named_copy(work_table(spark, ROWS), "things", layout())
+    emptied = spark.table(table).where("kind = 'x'").select(tables.partition_of(spark, table))
+    tables.rewrite(table, emptied, lambda rows: rows.limit(0), layout())
+    assert [Path(path).name for path in tables.unused_paths(spark, table)] == ["kind=x"]
+
+    impatient = spark.newSession()
+    impatient.conf.set(WAIT_SETTING, "0")
+    with exclusive(spark, table), ThreadPoolExecutor(1) as other_run, pytest.raises(Busy):
+        other_run.submit(tables.unused_paths, impatient, table).result()
+
+
 def test_tables_that_cannot_be_switched_are_refused(spark, tmp_path):
     bucketed, as_json = new_name("bucketed"), new_name("json")
     spark.range(1).write.bucketBy(2, "id").saveAsTable(bucketed)
