@@ -1,4 +1,4 @@
-"""Merging the small files that frequent runs leave, so that a run's cost does not grow with age.
+"""Merging the small files that frequent runs leave, so that later runs have few to open.
 
 A Bloom filter spares a lookup the rows of a file, but not opening it, and each run adds files to
 the tables and to the state folder. These jobs change no row and remove no file. They take turns
@@ -19,6 +19,7 @@ from runledger.plans.audit_loader import (
     REACH_LAYOUT,
     furthest_reach,
 )
+from runledger.plans.scan import JOURNAL
 from runledger.sources import tables
 from runledger.sources.leases import exclusive
 from runledger.sources.settings import latest_entries
@@ -55,12 +56,10 @@ def compact_tables(
 def compact_state(
     spark: SparkSession, state_path: str, min_files: int = MIN_FILES
 ) -> dict[str, int]:
-    """Merge the watermarks and the loader's index; return the files newly taken in, by folder.
-
-    The scanner's journal needs no merging, as it is read by the time of its files.
-    """
+    """Merge the watermarks, the journal and the index; return how many new files each took in."""
     folders = {
         "watermarks": (tables.Layout(schemas.WATERMARK_HISTORY), latest_entries),
+        "journal": (JOURNAL, DataFrame.distinct),
         INDEX: (INDEX_LAYOUT, DataFrame.distinct),
         INDEX_REACH: (REACH_LAYOUT, furthest_reach),
     }

@@ -44,6 +44,7 @@ from runledger.sources.settings import (
     parse_keyword,
     read_systems,
 )
+from runledger.sources.state import read_state
 from runledger.sources.storage import (
     Table,
     materialize,
@@ -675,7 +676,7 @@ def scan_new_files(
             entries = entries.replace("scanned", "scanned_in_part", "outcome")
         tables.append(entries, journal_path, JOURNAL)
 
-    journal = spark.read.schema(schemas.SCAN_JOURNAL).parquet(journal_path)
+    journal = rows_so_far(spark, journal_path, schemas.SCAN_JOURNAL, written_since=now)
     return journal.where(F.col("scanned_at") == scanned_at)
 
 
@@ -693,7 +694,7 @@ def _plan_scan(
     if "size" not in plan.columns:
         plan = plan.withColumn("size", F.lit(None).cast("long"))
 
-    entries = rows_so_far(spark, journal_path, schemas.SCAN_JOURNAL)
+    entries = read_state(spark, journal_path, schemas.SCAN_JOURNAL)
     if path_exists(spark, journal_path):
         oldest = plan.agg(F.min("modified_at")).first()[0] or datetime.max
         entries = entries.where(F.col("modified_at") >= F.to_timestamp_ntz(F.lit(str(oldest))))

@@ -11,9 +11,18 @@ from runledger import schemas
 from runledger.cli import main
 from runledger.plans.audit_loader import AUDIT_ENTRY, catch_up
 from runledger.plans.compaction import compact_state, compact_tables
+from runledger.plans.scan import run_scan
 from runledger.sources import tables
 from runledger.sources.settings import current_watermarks
-from tests.support.builders import START, everything_stored, run, stop_at_switch, stored_line
+from tests.support.builders import (
+    START,
+    everything_stored,
+    run,
+    stop_at_switch,
+    stored_line,
+    write_config,
+    write_log,
+)
 from tests.support.tables import assert_same_rows, frame
 
 DAYS = [START + timedelta(days=number) for number in range(4)]
@@ -28,6 +37,14 @@ def crowded_results(spark):
     return tables.named_copy(rows, "results", tables.RESULTS_BY_DAY), lines
 
 
+def spoil_state_files(tmp_path):
+    """Date the files that runs have added back by a day, and corrupt them on purpose."""
+    yesterday = time.time() - 86_400
+    for file in tmp_path.glob("state/*/part-*"):
+        file.write_bytes(b"not Parquet")
+        os.utime(file, (yesterday, yesterday))
+
+
 def test_only_crowded_partitions_are_merged_and_only_once(spark):
     results, lines = crowded_results(spark)
     records = frame(spark, [run(f"r{n}") for n in range(40)], schemas.AUDIT)
@@ -74,16 +91,14 @@ def test_a_load_opens_no_state_file_from_before_a_merge(spark, tmp_path):
     entry = {"system_type": AUDIT_ENTRY, "last_run": str(DAYS[1])}
     frame(spark, [entry], schemas.WATERMARKS).write.parquet(f"{state}/watermarks")
     load(stored_line("long", 1, "fatal"), stored_line("a", 1, "x", DAYS[2]))
-    assert all(compact_state(spark, state, 1).values())
+    merged = {folder for folder, n_files in compact_state(spark, state, 1).items() if n_files}
+    assert merged == {"watermarks", "session-days", "session-days-reach"}
     before = everything_stored(spark, tmp_path)
     assert not any(compact_state(spark, state, 1).values())
     assert everything_stored(spark, tmp_path) == before
 
-    # Corrupted on purpose, and dated back: only the merged index knows the first day of "long".
-    yesterday = time.time() - 86_400
-    for file in tmp_path.glob("state/*/part-*"):
-        file.write_bytes(b"not Parquet")
-        os.utime(file, (yesterday, yesterday))
+    # From here on, only the merged index knows the first day of "long".
+    spoil_state_files(tmp_path)
     assert load(stored_line("long", 2, "x", DAYS[3])) == DAYS[3]
     found = spark.read.parquet(audit).select("logscan_id", "run_status")
     assert sorted(found.collect()) == [("a", "Success"), ("long", "Failed")]
@@ -91,6 +106,21 @@ def test_a_load_opens_no_state_file_from_before_a_merge(spark, tmp_path):
     assert current_watermarks(spark, f"{state}/watermarks") == {AUDIT_ENTRY: str(DAYS[3])}
 
 
+def test_a_scan_knows_its_files_from_the_merged_journal(spark, tmp_path):
+    system = {"system_type": "ETL", "key_words": "error", "log_file_path": f"{tmp_path}/logs"}
+    config, state = write_config(tmp_path / "config.json", [system]), f"{tmp_path}/state"
+    # This file lies within the watermark's own second, so only the journal shows it to be stored.
+    write_log(tmp_path, "logs/a.log", "error", START + timedelta(milliseconds=1))
+    run_scan(spark, config, state, f"{tmp_path}/results")
+    assert compact_state(spark, state, 1)["journal"]
+
+    spoil_state_files(tmp_path)
+    write_log(tmp_path, "logs/b.log", "error", DAYS[1])
+    journal = run_scan(spark, config, state, f"{tmp_path}/results")
+    assert sorted(row.outcome for row in journal.collect()) == ["already_stored", "scanned"]
+    assert spark.read.parquet(f"{tmp_path}/results").count() == 2
+
+
 def test_merged_state_is_only_a_short_cut(spark, tmp_path):
     def store(**watermarks):
         entries = [{"system_type": name, "last_run": text} for name, text in watermarks.items()]
