@@ -6,7 +6,8 @@ load that stopped at any point can simply be started again. Loads that overlap t
 
 A load costs as much as its own sessions, not as the history. Their ids are looked up in the audit
 table and in an index of the days on which each session has rows, and only those days are opened.
-The rules run on no session that is audited already, and an idle load leaves nothing behind.
+Their lines are picked where they lie, so no text is shuffled. The rules run on hardly any session
+that is audited already, and an idle load leaves nothing behind.
 """
 
 from collections.abc import Iterator
@@ -270,15 +271,17 @@ def insert_records(
     days = {is_audited: own_days for is_audited, own_days, _ in extents}
     is_large = any(places > MAX_LISTED_KEYS for is_audited, _, places in extents if not is_audited)
 
+    sessions = {kind: Lookup(backlog.where(audited == kind).select("id")) for kind in days}
+
     def lines_of(is_audited: bool) -> DataFrame:
-        lines = results.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+        """The lines of these sessions and of a few others, which are dropped once folded."""
         if is_audited not in days:
-            return lines.limit(0)
+            return results.limit(0)
+        lines = results
         if "scan_day" in lines.columns:
             lines = lines.where(F.col("scan_day").isin(days[is_audited]))
         first_day = F.to_timestamp_ntz(F.lit(str(min(days[is_audited]))))
-        places = Lookup(backlog.where(audited == is_audited).select("id", "part"))
-        return places.find(lines.where(F.col("scan_timestamp") >= first_day))
+        return sessions[is_audited].narrow(lines.where(F.col("scan_timestamp") >= first_day))
 
     # Of an audited session it only matters whether it is blank, as that holds the watermark back.
     filled, lines = lines_of(True).where(has_content()).select("id"), lines_of(False)
@@ -290,7 +293,8 @@ def insert_records(
         if not is_large and readings.count() <= _FEW_READINGS:
             readings = readings.coalesce(1)
         if not (is_large and with_content.isEmpty()):
-            _store_records(audit_records(readings), lines, audit_path, rules_path)
+            records = sessions[False].find(audit_records(readings), "logscan_id")
+            _store_records(records, lines, audit_path, rules_path)
 
     outcome = (
         F.when(F.count("filled") == 0, "blank")
@@ -302,7 +306,9 @@ def insert_records(
         backlog.select("id", audited, "newest_scan")
         .unionByName(filled.withColumn("filled", F.lit(True)), allowMissingColumns=True)
         .groupBy(F.col("id").alias("logscan_id"))
-        .agg(outcome.alias("outcome"), newest.alias("newest"))
+        .agg(outcome.alias("outcome"), newest.alias("newest"), F.count(audited).alias("places"))
+        .where(F.col("places") > 0)
+        .drop("places")
     )
 
 

@@ -17,7 +17,7 @@ from runledger.plans.audit import PART_LINES
 from runledger.plans.audit_upkeep import lines_of_sessions, merge_records, with_merge_actions
 from runledger.sources import tables
 from runledger.sources.leases import exclusive
-from runledger.sources.lookups import Lookup
+from runledger.sources.lookups import Lookup, Sieve, single_bit
 from runledger.sources.settings import MOMENT_FORMAT
 from runledger.sources.storage import Table, materialize, rows_so_far, scratch_folder, work_folder
 from runledger.sources.tables import Dataset, read_table
@@ -200,6 +200,22 @@ def earliest_copies(lines: DataFrame) -> DataFrame:
     return lines.groupBy(LINE_KEY).agg(first).select("first.*")
 
 
+def likely_repeats(lines: DataFrame) -> DataFrame:
+    """All copies of the repeated lines, and few others, found without shuffling a row per line.
+
+    Each stretch of 64 line numbers of a session becomes a word with a bit for each number in use.
+    It holds a repeat if it has more rows than bits.
+    """
+    number = F.col("line_number")
+    stretch = F.shiftright(number, 6)
+    crowded = (
+        lines.groupBy("id", stretch.alias("stretch"))
+        .agg(F.count("*").alias("rows"), F.bit_or(single_bit(number)).alias("numbers"))
+        .where(F.col("rows") > F.zeroifnull(F.bit_count("numbers")))
+    )
+    return Sieve(crowded, ["id", "stretch"]).passing(lines, ["id", stretch])
+
+
 def _moment(text: str) -> Column:
     return F.to_timestamp_ntz(F.lit(str(datetime.strptime(text, MOMENT_FORMAT))))
 

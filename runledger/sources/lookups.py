@@ -3,17 +3,28 @@
 Session ids are hashes, so Parquet's minima and maxima say nothing about them. Tables that are
 searched by such a key are written with a Bloom filter on it. A short list of keys then goes down to
 the scan, which opens only the row groups that hold one of them.
+
+A join with many keys would shuffle the whole table, text and all. So those keys make a Bloom filter
+of their own, which sorts the rows out where they lie.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.sources.storage import materialize
+
 # Up to this many keys become a filter. More would hit most row groups anyway, and are joined.
 MAX_LISTED_KEYS = 1_000
 
 # A row group is opened if any listed key passes its filter, so false hits must be very rare.
 FALSE_HIT_RATE = 1e-6
 
+# A sieve has at most so many words of 64 bits. With 2 million keys, about 1% of all others pass it.
+SIEVE_WORDS = 1 << 19
+
 
 def bloom_filter_on(key: str) -> dict[str, str]:
     """Parquet's write options for a Bloom filter on a column, sized by each row group's keys."""
@@ -26,6 +37,45 @@ def bloom_filter_on(key: str) -> dict[str, str]:
     }
 
 
+class Sieve:
+    """A Bloom filter on the ``key`` of some rows, as a work table of bounded size.
+
+    Every row with one of the keys passes, and so do some others: the more keys, the more of those.
+    Rows with equal keys always fare alike, and null is a value like any other.
+    """
+
+    def __init__(self, keys: DataFrame, key: Sequence[str | Column]):
+        self._key = key
+        word, bits = self._place(key)
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._words = materialize(words, "sieve")
+
+    def passing(self, rows: DataFrame, key: Sequence[str | Column] | None = None) -> DataFrame:
+        """The rows that may have one of the keys, by default in the same columns."""
+        return self._sifted(rows, key or self._key, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """All other rows, which surely have none."""
+        return self._sifted(rows, self._key, "left_anti")
+
+    def _sifted(self, rows: DataFrame, key: Sequence[str | Column], how: str) -> DataFrame:
+        word, bits = self._place(key)
+        is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return rows.join(F.broadcast(self._words), is_set, how)
+
+    @staticmethod
+    def _place(key: Sequence[str | Column]) -> tuple[Column, Column]:
+        """A key's word, and its three bits in that word."""
+        hashed = F.xxhash64(*key)
+        bits = [single_bit(F.shiftright(hashed, shift)) for shift in (40, 46, 52)]
+        return F.pmod(hashed, F.lit(SIEVE_WORDS)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+
+
+def single_bit(number: Column) -> Column:
+    """A word in which just the bit of the number modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 class Lookup:
     """Some keys, to be found in any number of tables. It is false if there are none.
 
@@ -41,10 +91,14 @@ class Lookup:
     def __bool__(self) -> bool:
         return self._listed != []
 
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve(self._keys, [self._name])
+
     def narrow(self, rows: DataFrame, column: str | None = None) -> DataFrame:
         """The rows less those that a filter can rule out, for a caller that has its own join."""
         if self._listed is None:
-            return rows
+            return self._sieve.passing(rows, [column or self._name])
         return rows.where(F.col(column or self._name).isin(self._listed))
 
     def find(self, rows: DataFrame, column: str | None = None) -> DataFrame:
@@ -53,3 +107,22 @@ class Lookup:
             return self.narrow(rows, column)
         keys = self._keys.withColumnRenamed(self._name, column or self._name)
         return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with one of the keys and all others, for rows that are too wide to shuffle.
+
+        The keys that pass the sieve by chance make a second sieve, and only the few rows that pass
+        both are joined. That reads the key column now, so the rows must stay as they are till used.
+        """
+        if self._listed is not None:
+            is_listed = F.col(self._name).isin(self._listed)
+            return rows.where(is_listed), rows.where(~is_listed.eqNullSafe(True))
+        likely = self.narrow(rows)
+        strays = likely.select(self._name).distinct().join(self._keys, self._name, "left_anti")
+        strays = Sieve(strays, [self._name])
+        doubtful = strays.passing(likely)
+        others = doubtful.join(self._keys, self._keys.columns, "left_anti")
+        return (
+            strays.stopped(likely).unionByName(self.find(doubtful)),
+            self._sieve.stopped(rows).unionByName(others),
+        )

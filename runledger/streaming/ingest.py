@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.plans.audit import PART_LINES, audit_records, condense, line_readings
+from runledger.plans.audit import audit_records, condense, line_readings
 from runledger.plans.audit_upkeep import lines_of_sessions
-from runledger.plans.results_upkeep import LINE_KEY, earliest_copies
+from runledger.plans.results_upkeep import LINE_KEY, earliest_copies, likely_repeats
 from runledger.plans.scan import (
     KEPT_COLUMNS,
     append_missing_lines,
@@ -28,7 +28,7 @@ from runledger.plans.scan import (
 )
 from runledger.sources import tables
 from runledger.sources.leases import exclusive
-from runledger.sources.lookups import Lookup
+from runledger.sources.lookups import Lookup, Sieve
 from runledger.sources.settings import load_systems
 from runledger.sources.storage import Table, materialize, rows_so_far, scratch_folder, work_folder
 from runledger.streaming.changelog import (
@@ -111,40 +111,52 @@ def keep_unique_lines(
     After every batch, whoever reads the table by its name finds no repeat; other applications need
     a ``REFRESH TABLE``, as for any change. Copies may come days apart, so the table itself serves
     as the state, where a state store would have to hold every line for ever. A batch looks up its
-    own sessions and appends the lines that are new or earlier. Then it rewrites just the partitions
-    that hold a later copy, which cost a day's rows however long the history is.
+    own sessions, and compares only the lines that occur twice in it or are stored already. Earlier
+    copies are appended, and then just the partitions that hold a later one are rewritten, which
+    cost a day's rows however long the history is. All other lines come last, to be written once.
 
     The table is made if need be. The checkpoint lies in its folder, so the two cannot part.
     """
     tables.require_changeable(spark, results)
     if not spark.catalog.tableExists(results):
         tables.create(rows_so_far(spark, results, schemas.RESULTS), results, tables.RESULTS)
-    part, time = F.floor(F.col("line_number") / PART_LINES).alias("part"), F.col("scan_timestamp")
+    time = F.col("scan_timestamp")
+
+    def append(lines: DataFrame) -> None:
+        if not lines.isEmpty():
+            laid_out = tables.RESULTS.with_partitions(lines)
+            evenly = laid_out.hint("rebalance", *tables.RESULTS.partitions)
+            tables.append(evenly, results, tables.RESULTS)
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
         with exclusive(spark, results), scratch_folder(spark, "unique-lines") as work:
-            earliest_copies(batch).write.parquet(f"{work}/offered")
-            offered = spark.read.schema(schemas.RESULTS).parquet(f"{work}/offered")
-
+            batch.select(LINE_KEY).write.parquet(f"{work}/keys")
+            keys = spark.read.schema(batch.select(LINE_KEY).schema).parquet(f"{work}/keys")
             stored = rows_so_far(spark, results, schemas.RESULTS).select(
-                *LINE_KEY, time, part, tables.partition_of(spark, results)
+                *LINE_KEY, time, tables.partition_of(spark, results)
             )
-            parts = materialize(offered.select("id", part).distinct(), "offered-parts")
-            stored = Lookup(parts).find(stored)
-            offers = offered.select(*LINE_KEY, time.alias("offered_at"))
-            copies = materialize(stored.join(offers, LINE_KEY), "stored-copies")
+            stored = Lookup(keys.select("id")).narrow(stored)
+            counts = likely_repeats(keys.union(stored.select(LINE_KEY))).groupBy(LINE_KEY).count()
+            repeated = Sieve(counts.where(F.col("count") > 1), LINE_KEY)
 
+            earliest_copies(repeated.passing(batch)).write.parquet(f"{work}/offered")
+            offered = spark.read.schema(schemas.RESULTS).parquet(f"{work}/offered")
+            offers = offered.select(*LINE_KEY, time.alias("offered_at"))
+            copies = materialize(repeated.passing(stored).join(offers, LINE_KEY), "stored-copies")
             news = offered.join(copies.where(time <= F.col("offered_at")), LINE_KEY, "left_anti")
-            if not news.isEmpty():
-                laid_out = tables.RESULTS.with_partitions(news)
-                evenly = laid_out.hint("rebalance", *tables.RESULTS.partitions)
-                tables.append(evenly, results, tables.RESULTS)
-            later = copies.where(time > F.col("offered_at"))
+            later, singles = copies.where(time > F.col("offered_at")), repeated.stopped(batch)
+            if later.isEmpty():
+                append(singles.unionByName(news))
+                return
 
             def without_later(rows: DataFrame) -> DataFrame:
-                return rows.join(later, [*LINE_KEY, "scan_timestamp"], "left_anti")
+                copy = [*LINE_KEY, "scan_timestamp"]
+                kept = repeated.passing(rows).join(later, copy, "left_anti")
+                return repeated.stopped(rows).unionByName(kept)
 
+            append(news)
             tables.rewrite(results, later, without_later, tables.RESULTS)
+            append(singles)
 
     source = hashlib.sha256(deliveries_path.encode()).hexdigest()[:24]
     (
