@@ -65,7 +65,7 @@ def merge_records(lines: DataFrame, audit: Table, written_at: str | None = None)
         if moment:
             fresh = fresh.withColumn("lastupdated", F.to_timestamp_ntz(F.lit(str(moment))))
         stored = rows_so_far(spark, audit, schemas.AUDIT)
-        stored = Lookup(readings.select("id")).find(stored, "logscan_id")
+        stored = Lookup(readings.select("id")).narrow(stored, "logscan_id")
         own_columns = stored.drop(*schemas.AUDIT.names).columns
         stored = stored.select("logscan_id", F.struct(*VALUE_COLUMNS).alias("stored"), *own_columns)
 
@@ -133,11 +133,11 @@ def stale_audit_fields(spark: SparkSession, data_dir: Dataset) -> DataFrame:
 
 
 def lines_of_sessions(lines: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The lines of each ``logscan_id``, joined by part so that a huge session takes many tasks."""
+    """The lines of each ``logscan_id``. Few are joined, by part so that a huge one spreads."""
     wanted = Lookup(sessions.select(F.col("logscan_id").alias("id")))
     lines = lines.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
     parts = materialize(wanted.find(lines.select("id", "part").distinct()), "session-parts")
-    return Lookup(parts).find(lines).drop("part")
+    return Lookup(parts).split(lines)[0].drop("part")
 
 
 def _fresh_records(lines: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -63,31 +63,32 @@ def drop_repeated_lines(
 ) -> None:
     """Keep only the earliest copy of each line, and none of the lines that are ``archived``.
 
-    Repeats are found from three narrow columns. Text is read only where a copy has to go.
+    Repeats are found from three narrow columns. Text is read only where a copy has to go, and only
+    that of the repeated lines is shuffled.
     """
     tables.require_changeable(spark, results)
     with exclusive(spark, results), scratch_folder(spark, "repeated-lines"):
         if not spark.catalog.tableExists(results):
             return
-        time = F.col("scan_timestamp")
-        lines = rows_so_far(spark, results, schemas.RESULTS).select(
-            *LINE_KEY, time, tables.partition_of(spark, results)
-        )
+        time, partition = F.col("scan_timestamp"), tables.partition_of(spark, results)
+        lines = rows_so_far(spark, results, schemas.RESULTS).select(*LINE_KEY, time, partition)
         # An archived copy has no time here, and leaves none of the live ones to be kept.
         copies = lines.select(*LINE_KEY, time)
         if archived is not None:
             copies = copies.unionByName(archived.select(LINE_KEY), allowMissingColumns=True)
         kept_scan = F.when(F.bool_and(time.isNotNull()), F.min(time)).alias("kept_scan")
         repeats = materialize(
-            copies.groupBy(LINE_KEY)
+            likely_repeats(copies)
+            .groupBy(LINE_KEY)
             .agg(F.count("*").alias("copies"), kept_scan)
             .where(F.col("copies") > 1)
             .drop("copies"),
             "repeats",
         )
-        is_kept = time.eqNullSafe(F.col("kept_scan"))
+        repeated, is_kept = Sieve(repeats, LINE_KEY), time.eqNullSafe(F.col("kept_scan"))
         touched = (
-            lines.join(repeats, LINE_KEY)
+            repeated.passing(lines)
+            .join(repeats, LINE_KEY)
             .groupBy(*LINE_KEY, is_kept.alias("is_kept"))
             .agg(F.count("*").alias("copies"), F.collect_set("partition").alias("partitions"))
             .where(~F.col("is_kept") | (F.col("copies") > 1))
@@ -95,10 +96,13 @@ def drop_repeated_lines(
         )
 
         def without_repeats(rows: DataFrame) -> DataFrame:
-            firsts = rows.join(repeats, LINE_KEY).where(is_kept).dropDuplicates(LINE_KEY)
-            return rows.join(repeats, LINE_KEY, "left_anti").unionByName(firsts.drop("kept_scan"))
+            likely = repeated.passing(rows).withColumn("_place", partition)
+            firsts = likely.join(repeats, LINE_KEY).where(is_kept).dropDuplicates(LINE_KEY)
+            kept = likely.join(repeats, LINE_KEY, "left_anti").unionByName(firsts.drop("kept_scan"))
+            evenly = kept.hint("rebalance", "_place").drop("_place")
+            return repeated.stopped(rows).unionByName(evenly)
 
-        tables.rewrite(results, touched, without_repeats, tables.RESULTS)
+        tables.rewrite(results, touched, without_repeats, tables.RESULTS, rebalance=False)
 
 
 def archive_lines(
@@ -135,23 +139,25 @@ def archive_lines(
         leaving = plan.where(F.col("outcome") == "archived").select(key)
 
         if moving := Lookup(leaving):
-            moved = moving.find(lines.where(F.col("scan_timestamp") < _moment(cutoff)))
+            moved, _ = moving.split(lines.where(F.col("scan_timestamp") < _moment(cutoff)))
             missing = moved.select(schemas.RESULTS.names)
             archive = rows_so_far(spark, archive_path, schemas.RESULTS).withColumn("part", part)
-            there = moving.find(archive).select(missing.columns)
+            there = moving.find(moving.narrow(archive)).select(missing.columns)
             # Only a second attempt has to compare texts, to move each repeat exactly once.
-            if not there.isEmpty():
+            if is_resumed := not there.isEmpty():
                 missing = materialize(missing.exceptAll(there), "missing-lines")
             if not missing.isEmpty():
                 laid_out = tables.RESULTS.with_partitions(missing)
-                evenly = laid_out.hint("rebalance", *tables.RESULTS.partitions)
-                tables.append(evenly, archive_path, tables.RESULTS)
+                # Rows that come straight from folders by day are in order already.
+                if is_resumed or "scan_day" not in lines.columns:
+                    laid_out = laid_out.hint("rebalance", *tables.RESULTS.partitions)
+                tables.append(laid_out, archive_path, tables.RESULTS)
 
             def staying(rows: DataFrame) -> DataFrame:
-                return rows.withColumn("part", part).join(leaving, key, "left_anti")
+                return moving.split(rows.withColumn("part", part))[1]
 
             touched = moved.select(tables.partition_of(spark, results))
-            tables.rewrite(results, touched, staying, tables.RESULTS)
+            tables.rewrite(results, touched, staying, tables.RESULTS, rebalance=False)
 
     sessions = plan.drop("part").distinct().withColumnRenamed("id", "logscan_id")
     return _with_row_counts(sessions, live_rows=results, archived_rows=archive_path)

@@ -185,13 +185,20 @@ def partition_of(spark: SparkSession, table: Table) -> Column:
 
 
 def rewrite(
-    table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame], layout: Layout
+    table: Table,
+    touched: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    layout: Layout,
+    rebalance: bool = True,
 ) -> None:
     """Replace each ``partition`` that ``touched`` names by what ``change`` makes of their rows.
 
     Other partitions are neither read nor written, and rows that would go there are left out. With
     none touched, nothing happens at all. A partition that ends without rows keeps an empty folder:
     if it were dropped, a late row would bring it back in its first folder, old rows and all.
+
+    A change that leaves its rows in the tasks that read them need not ``rebalance``: each file then
+    gives about one new file, and nothing is shuffled.
     """
     spark = touched.sparkSession
     # The driver gets one name per partition, which the catalog gives it anyway.
@@ -209,15 +216,11 @@ def rewrite(
         _alter(spark, table, "SET LOCATION :folder", folder=folder)
         return
 
-    (
-        rows.where(partition.isin(names))
-        .withColumn("partition_digest", F.md5(partition))
-        .drop(*columns)
-        .hint("rebalance", "partition_digest")
-        .write.options(**layout.options)
-        .partitionBy("partition_digest")
-        .parquet(folder)
-    )
+    rows = rows.where(partition.isin(names)).withColumn("partition_digest", F.md5(partition))
+    rows = rows.drop(*columns)
+    if rebalance:
+        rows = rows.hint("rebalance", "partition_digest")
+    rows.write.options(**layout.options).partitionBy("partition_digest").parquet(folder)
     which = ", ".join(f"`{column}` = :value{place}" for place, column in enumerate(columns))
     for name in sorted(names):
         values = {f"value{place}": value for place, value in enumerate(json.loads(name))}
@@ -243,15 +246,15 @@ def upsert(rows: DataFrame, table: Table, layout: Layout) -> None:
         return
     add_columns(spark, table, rows.schema)
     rows, partition = _fitted(layout.with_partitions(rows), table), partition_of(spark, table)
-    stored = keys.find(rows_so_far(spark, table, layout.schema)).select(key, partition)
-    stored = materialize(stored, "replaced-rows")
+    stored = keys.narrow(rows_so_far(spark, table, layout.schema).select(key, partition))
+    stored = materialize(keys.find(stored), "replaced-rows")
 
     # A row that goes to another partition is there before its old one is replaced.
     arriving = rows.select("*", partition).join(stored, [key, "partition"], "left_anti")
     moves_whole = not _describe(spark, table).get("partition_columns") and not stored.isEmpty()
     if not moves_whole and not arriving.isEmpty():
         append(arriving, table, layout)
-    rewrite(table, stored, lambda old: old.join(rows, key, "left_anti").unionByName(rows), layout)
+    rewrite(table, stored, lambda old: keys.split(old)[1].unionByName(rows), layout)
 
 
 def replace(rows: DataFrame, table: Table, layout: Layout, path: str | None = None) -> None:

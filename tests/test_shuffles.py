@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.plans.audit_loader import catch_up
+from runledger.plans.results_upkeep import maintain_tables
 from runledger.sources import lookups, tables
 from runledger.streaming.ingest import keep_unique_lines
 from tests.support.builders import START, new_name, run, stored_line
@@ -91,3 +92,14 @@ def test_a_split_is_exact_however_full_the_sieve_is(spark, monkeypatch, words):
     found, others = lookups.Lookup(spark.range(1, 100)).split(rows)
     assert sorted(row.id for row in found.collect()) == sorted([*range(1, 100)] * 2)
     assert sorted(row.id or 0 for row in others.collect()) == sorted([0, *range(100, 300)] * 2)
+
+
+@pytest.mark.usefixtures("many_keys")
+def test_upkeep_shuffles_only_the_text_of_repeats(spark, lines):
+    old, recent = lines[:-LINES], [row | {"scan_timestamp": NEXT_DAY} for row in lines[-LINES:]]
+    results = named(spark, [*old, *recent, old[0], recent[0]], tables.RESULTS_BY_DAY)
+    audit, archive = named(spark, [run("s0")], tables.AUDIT), new_name("archive")
+    with shuffling_less_than(spark, TEXT_BYTES / 4):
+        maintain_tables(spark, results, audit, archive, str(NEXT_DAY))
+    assert_same_rows(spark.table(results).drop("scan_day"), recent)
+    assert_same_rows(spark.table(archive).select(schemas.RESULTS.names), old)
