@@ -6,6 +6,8 @@ The graph jobs run until nothing changes, whatever the graph's depth. A pass cov
 distance of the one before, so long chains take few passes. Each pass ends in a written table. That
 cuts the lineage, and as hubs are the rule in these graphs it matters for the joins too: Spark knows
 the true size of both sides, broadcasts a small one, and otherwise splits the partition of a hub.
+The reload order asks for merge joins instead. Its tables compress so well that they pass for small
+with millions of rows, and every pass would send one through the driver.
 """
 
 from itertools import count
@@ -211,8 +213,8 @@ def lineage_reload_order(spark: SparkSession, data_dir: Dataset, memory: int = M
     labels = _cycle_labels(flows, memory)
 
     between_units = (
-        flows.join(labels.toDF("source", "source_label"), "source")
-        .join(labels.toDF("target", "target_label"), "target")
+        flows.join(labels.toDF("source", "source_label").hint("merge"), "source")
+        .join(labels.toDF("target", "target_label").hint("merge"), "target")
         .select(F.col("source_label").alias("source"), F.col("target_label").alias("target"))
         .where(source != target)
         .distinct()
@@ -229,13 +231,13 @@ def lineage_reload_order(spark: SparkSession, data_dir: Dataset, memory: int = M
     units = (
         labels.groupBy("label")
         .agg(F.min("node").alias("unit_name"), F.count("*").alias("tables"))
-        .join(waves, "label", "left")
+        .join(waves.hint("merge"), "label", "left")
         .checkpoint()
     )
     self_fed = flows.where(source == target).select(source.alias("node"), target)
     return (
-        labels.join(units, "label")
-        .join(self_fed, "node", "left")
+        labels.join(units.hint("merge"), "label")
+        .join(self_fed.hint("merge"), "node", "left")
         .select(
             F.col("node").alias("table_name"),
             "unit_name",
@@ -283,8 +285,8 @@ def _cycle_labels(flows: DataFrame, memory: int) -> DataFrame:
 
         still_open = verdicts.where(F.col("label").isNull()).select("node", "sets")
         alike = (
-            undecided.join(still_open.toDF("source", "sets"), "source")
-            .join(still_open.toDF("target", "sets"), ["target", "sets"])
+            undecided.join(still_open.toDF("source", "sets").hint("merge"), "source")
+            .join(still_open.toDF("target", "sets").hint("merge"), ["target", "sets"])
             .select(source, target)
         )
         alike.write.parquet(f"{work}/edges-{step}")
@@ -340,7 +342,7 @@ def _best_origins(edges: DataFrame, memory: int) -> DataFrame:
             )
         )
         offers = (
-            routes.join(known.withColumnRenamed("node", "source"), ["lane", "source"])
+            routes.join(known.withColumnRenamed("node", "source").hint("merge"), ["lane", "source"])
             .where(is_news | F.col("new_route"))
             .select(
                 "lane",

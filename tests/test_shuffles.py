@@ -3,13 +3,17 @@
 import hashlib
 from contextlib import contextmanager, suppress
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.plans.audit_loader import catch_up
+from runledger.plans.lineage import lineage_reload_order
 from runledger.plans.results_upkeep import maintain_tables
 from runledger.sources import lookups, tables
 from runledger.streaming.ingest import keep_unique_lines
@@ -103,3 +107,22 @@ def test_upkeep_shuffles_only_the_text_of_repeats(spark, lines):
         maintain_tables(spark, results, audit, archive, str(NEXT_DAY))
     assert_same_rows(spark.table(results).drop("scan_day"), recent)
     assert_same_rows(spark.table(archive).select(schemas.RESULTS.names), old)
+
+
+def test_the_reload_order_sends_no_table_through_the_driver(spark, tmp_path):
+    runs = [run(one, reads=[one], writes=[other]) for one, other in pairwise("abcbd")]
+    write, plans = DataFrameWriter.parquet, []
+
+    def plan_of(rows):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        order = lineage_reload_order(spark, Dataset.write(tmp_path, audit_records=runs).path)
+    assert sorted(order.collect()) == [
+        ("a", "a", False, 0), ("b", "b", True, 1), ("c", "b", True, 1), ("d", "d", False, 2)
+    ]
+    assert not [plan for plan in [*plans, plan_of(order)] if "Broadcast" in plan]
