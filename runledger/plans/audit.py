@@ -622,6 +622,8 @@ def with_mapped_fields(records: DataFrame, lines: DataFrame, rule_table: DataFra
     fields = (
         mapped_fields(lines, rule_table)
         .withColumn("json", ascii_only(quoted(F.col("field_value"))))
+        # A session's values end in one row anyway, so one shuffle serves both groupings.
+        .repartition("logscan_id")
         .groupBy("logscan_id", "field_name")
         .agg(F.array_join(values, ", ").alias("values"))
         .withColumn("json", F.format_string("%s: [%s]", name, "values"))

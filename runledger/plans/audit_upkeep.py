@@ -225,13 +225,16 @@ def roll_out_rules(
         audit_watermark(spark, f"{state_path}/watermarks")
         if spark.catalog.tableExists(audit):
             results = rows_so_far(spark, results_path, schemas.RESULTS)
-            lines = lines_of_sessions(results, rows_so_far(spark, audit, schemas.AUDIT))
-            sessions = lines.select(F.col("id").alias("logscan_id")).distinct()
+            audited = Lookup(rows_so_far(spark, audit, schemas.AUDIT).select("logscan_id"))
+            sessions = audited.find(results.select(F.col("id").alias("logscan_id")).distinct())
+            sessions = materialize(sessions, "audited-sessions")
+            wanted = Lookup(sessions)
+            lines = wanted.narrow(results, "id")
             fields = with_mapped_fields(sessions, lines, read_field_rules(spark, rules_path))
 
             tables.add_columns(spark, audit, schemas.MAPPED_AUDIT)
             changes = (
-                spark.table(audit)
+                wanted.narrow(spark.table(audit))
                 .withColumnRenamed("mapped_fields", "earlier_fields")
                 .join(fields, "logscan_id")
                 .where(~F.col("mapped_fields").eqNullSafe(F.col("earlier_fields")))

@@ -1,6 +1,7 @@
 """What the jobs move between machines: keys and findings, and as little text as they can."""
 
 import hashlib
+import json
 from contextlib import contextmanager, suppress
 from datetime import timedelta
 from itertools import pairwise
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.plans.audit_loader import catch_up
+from runledger.plans.audit_upkeep import roll_out_rules
 from runledger.plans.lineage import lineage_reload_order
 from runledger.plans.results_upkeep import maintain_tables
 from runledger.sources import lookups, tables
@@ -126,3 +128,18 @@ def test_the_reload_order_sends_no_table_through_the_driver(spark, tmp_path):
         ("a", "a", False, 0), ("b", "b", True, 1), ("c", "b", True, 1), ("d", "d", False, 2)
     ]
     assert not [plan for plan in [*plans, plan_of(order)] if "Broadcast" in plan]
+
+
+@pytest.mark.usefixtures("many_keys")
+def test_a_roll_out_shuffles_neither_lines_nor_untouched_records(spark, tmp_path, lines):
+    rule = {"rule_id": 1, "field_name": "start", "field_regex": r"^(\w)", "keep_all": False}
+    (tmp_path / "rules.json").write_text(json.dumps([rule]))
+    history = [run(f"gone{n}", warnings=row["matching_line"]) for n, row in enumerate(lines)]
+    results = named(spark, lines, tables.RESULTS_BY_DAY)
+    audit = named(spark, history + [run(f"s{n}") for n in range(SESSIONS)], tables.AUDIT)
+    with shuffling_less_than(spark, TEXT_BYTES / 4):
+        roll_out_rules(spark, results, audit, f"{tmp_path}/state", f"{tmp_path}/rules.json")
+    fields = {row["id"]: json.dumps({"start": [row["matching_line"][0]]}) for row in lines[::LINES]}
+    fields |= {record["logscan_id"]: None for record in history}
+    stored = spark.table(audit).select("logscan_id", "mapped_fields").collect()
+    assert sorted(stored) == sorted(fields.items())
