@@ -33,7 +33,7 @@ from runledger.functions.text import (
 )
 from runledger.operators.ordered import with_running_values
 from runledger.sources.settings import MAX_SETTINGS
-from runledger.sources.storage import work_folder
+from runledger.sources.storage import materialize, work_folder
 from runledger.sources.tables import Dataset, read_table
 
 # Phrases with which tools announce the start and the end of a run.
@@ -276,6 +276,16 @@ def condense(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*keys).agg(*merged)
 
 
+def stored_readings(lines: DataFrame) -> DataFrame:
+    """The lines' condensed readings as a work table, in which each part of a session lies together.
+
+    ``audit_records`` groups them by session several times, and can then do most of that in the
+    tasks that read them. Scattered by all their columns, they would be shuffled again each time.
+    """
+    readings = line_readings(lines).withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+    return materialize(condense(readings.repartition("id", "part")).drop("part"), "readings")
+
+
 def session_parts(rows: DataFrame) -> DataFrame:
     """One row per session ``id`` and ``part``, saying whether the session is ``structured``."""
     return (

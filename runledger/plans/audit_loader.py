@@ -23,9 +23,8 @@ from runledger.operators.ordered import with_running_values
 from runledger.plans.audit import (
     PART_LINES,
     audit_records,
-    condense,
-    line_readings,
     read_field_rules,
+    stored_readings,
     with_mapped_fields,
 )
 from runledger.plans.scan import run_scan, scanned_after
@@ -287,7 +286,7 @@ def insert_records(
     filled, lines = lines_of(True).where(has_content()).select("id"), lines_of(False)
     # Blank sessions stay pending. A look at a few spares the rules; at many, it is a second read.
     if is_large or not lines.where(has_content()).isEmpty():
-        readings = materialize(condense(line_readings(lines)), "readings")
+        readings = stored_readings(lines)
         with_content = readings.where(F.col("has_content")).select("id")
         filled = filled.union(with_content)
         if not is_large and readings.count() <= _FEW_READINGS:
