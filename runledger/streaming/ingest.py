@@ -127,6 +127,8 @@ def keep_unique_lines(
             laid_out = tables.RESULTS.with_partitions(lines)
             evenly = laid_out.hint("rebalance", *tables.RESULTS.partitions)
             tables.append(evenly, results, tables.RESULTS)
+            # A batch writes in the stream's own session, so the caller's list of files is stale.
+            spark.catalog.refreshTable(results)
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
         with exclusive(spark, results), scratch_folder(spark, "unique-lines") as work:
