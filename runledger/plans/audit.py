@@ -276,13 +276,13 @@ def condense(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*keys).agg(*merged)
 
 
-def stored_readings(lines: DataFrame) -> DataFrame:
-    """The lines' condensed readings as a work table, in which each part of a session lies together.
+def stored_readings(readings: DataFrame) -> DataFrame:
+    """The readings, condensed, as a work table, in which each part of a session lies together.
 
     ``audit_records`` groups them by session several times, and can then do most of that in the
     tasks that read them. Scattered by all their columns, they would be shuffled again each time.
     """
-    readings = line_readings(lines).withColumn("part", F.floor(F.col("line_number") / PART_LINES))
+    readings = readings.withColumn("part", F.floor(F.col("line_number") / PART_LINES))
     return materialize(condense(readings.repartition("id", "part")).drop("part"), "readings")
 
 

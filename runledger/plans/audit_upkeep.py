@@ -18,6 +18,7 @@ from runledger.plans.audit import (
     PART_LINES,
     ROW_TOTALS,
     audit_records,
+    line_readings,
     read_field_rules,
     stored_readings,
     with_mapped_fields,
@@ -59,7 +60,7 @@ def merge_records(lines: DataFrame, audit: Table, written_at: str | None = None)
     actions_path = work_folder(spark, "merge-actions")
 
     with exclusive(spark, audit), scratch_folder(spark, "merge"):
-        readings = stored_readings(lines)
+        readings = stored_readings(line_readings(lines))
         fresh = audit_records(readings)
         if moment:
             fresh = fresh.withColumn("lastupdated", F.to_timestamp_ntz(F.lit(str(moment))))
@@ -141,7 +142,7 @@ def lines_of_sessions(lines: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _fresh_records(lines: DataFrame, sessions: DataFrame) -> DataFrame:
     """The audit records of some sessions. Their lines are picked before any rule runs."""
-    return audit_records(stored_readings(lines_of_sessions(lines, sessions)))
+    return audit_records(stored_readings(line_readings(lines_of_sessions(lines, sessions))))
 
 
 # New keywords and new field rules

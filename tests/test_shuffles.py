@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from runledger import schemas
-from runledger.plans.audit import stored_readings
+from runledger.plans.audit import line_readings, stored_readings
 from runledger.plans.audit_loader import catch_up
 from runledger.plans.audit_upkeep import roll_out_rules
 from runledger.plans.lineage import lineage_reload_order
@@ -148,6 +148,6 @@ def test_a_roll_out_shuffles_neither_lines_nor_untouched_records(spark, tmp_path
 
 def test_the_readings_of_a_session_are_stored_together(spark, as_if_large):
     errors = [stored_line(name, n, f"error {n}") for name in "abcd" for n in range(1, 30)]
-    readings = stored_readings(frame(spark, errors * 2, schemas.RESULTS))
+    readings = stored_readings(line_readings(frame(spark, errors * 2, schemas.RESULTS)))
     assert readings.groupBy("copies").count().collect() == [(2, len(errors))]
     assert readings.select("id", "_metadata.file_path").distinct().count() == 4
