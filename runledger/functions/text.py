@@ -75,6 +75,11 @@ _SCREENED_CHARACTERS = 8
 # The JVM compiles nested groups by recursion, so a trie is flat below this many forks.
 _MAX_FORKS = 50
 
+# The characters that are most usual in lower-cased logs, from the rarest of them to the commonest.
+_USUAL_CHARACTERS = "kvywfbgh.pmu-_dlc9876543:nsirao210te "
+# The end of a phrase that is searched for first has at least so many characters.
+_SHORTEST_TAIL = 3
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """OR the conditions left to right, as a balanced tree so that long lists stay shallow."""
@@ -85,6 +90,24 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
+def has_phrase(text: Column, phrase: str) -> Column:
+    """``text.contains(phrase)``, but quicker where most texts do not.
+
+    A search stops to compare wherever the first character fits. So the phrase's tail from its
+    rarest character on is looked for first, which rules most texts out with few such stops.
+    """
+    starts = range(len(phrase) - _SHORTEST_TAIL + 1)
+    start = min(starts, key=lambda at: _USUAL_CHARACTERS.find(phrase[at]), default=0)
+    return text.contains(phrase[start:]) & text.contains(phrase) if start else text.contains(phrase)
+
+
+def trimmed(text: Column) -> Column:
+    """The text less its outer white space. Only one that may have some is walked through."""
+    first, last = (F.substring(text.cast("binary"), place, 1) for place in (1, -1))
+    is_bare = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
 def capture(text: Column, pattern: str) -> Column:
     """The trimmed first group of the leftmost match: null without a match, '' if it is empty.
 

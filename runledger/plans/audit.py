@@ -4,8 +4,9 @@
 
 A session's first row decides whether its lines are flat text or JSON records, and a single line
 cannot know that. Rather than shuffle the text to find out, every line is read both ways where it
-lies, into ``flat_`` and ``record_`` columns, and the choice is made after aggregating. The jobs at
-the end each select a part of the record; Spark never computes the readings that they leave out.
+lies, into ``flat_`` and ``record_`` columns, and the choice is made after aggregating. A job that
+has looked which sessions mix both kinds of system reads the lines of all others one way only. The
+jobs at the end each select a part of the record; Spark never computes the readings they leave out.
 
 One always-on session may hold a large share of all lines. So wherever lines meet facts about their
 session, the join key is the session and a ``part`` of its line numbers, never the session alone.
@@ -29,9 +30,12 @@ from runledger.functions.text import (
     WHITE_SPACE,
     any_of,
     capture,
+    has_phrase,
     java_pattern,
+    trimmed,
 )
 from runledger.operators.ordered import with_running_values
+from runledger.sources.lookups import MAX_LISTED_KEYS
 from runledger.sources.settings import MAX_SETTINGS
 from runledger.sources.storage import materialize, work_folder
 from runledger.sources.tables import Dataset, read_table
@@ -112,10 +116,14 @@ COPIES_PER_TASK = 4_096
 # Reading one line
 
 
+def _has_any(lower: Column, *phrases: str) -> Column:
+    return any_of(has_phrase(lower, phrase) for phrase in phrases)
+
+
 def _matches_any(lower: Column, patterns: Mapping[str, Sequence[str]]) -> Column:
     """Whether one of the patterns matches. Each is tried only on lines with one of its cues."""
     return any_of(
-        any_of(lower.contains(cue) for cue in cues) & lower.rlike(UNICODE + pattern)
+        _has_any(lower, *cues) & lower.rlike(UNICODE + pattern)
         for pattern, cues in patterns.items()
     )
 
@@ -137,25 +145,25 @@ def flat_findings(text: Column, lower: Column) -> dict[str, Column]:
     colourless = F.regexp_replace(text, COLOUR_CODE, "")
     warning = F.coalesce(*(capture(colourless, "(?i)" + pattern) for pattern in WARNING_PATTERNS))
     tasks = [F.nullif(capture(lower, pattern), F.lit("")) for pattern in TASK_PATTERNS]
-    names_task = any_of(lower.contains(marker) for marker in START_MARKERS)
-    names_user = lower.contains("user:") | lower.contains("started by:")
+    names_task = _has_any(lower, *START_MARKERS)
+    names_user = _has_any(lower, "user:", "started by:")
     # The counts are the first bracketed numbers, whatever their labels say.
     numbers = F.regexp_extract_all(lower, F.lit(STATISTICS_NUMBER), 1)
-    has_statistics = lower.contains("output rows") & (F.size(numbers) >= len(STATISTICS))
+    has_statistics = has_phrase(lower, "output rows") & (F.size(numbers) >= len(STATISTICS))
     counts = F.slice(numbers, 1, len(STATISTICS)).try_cast("array<bigint>")
-    summaries = [F.when(lower.contains(f"{side} load summary"), side) for side in SIDES]
+    summaries = [F.when(has_phrase(lower, f"{side} load summary"), side) for side in SIDES]
     summary_table = capture(text, "(?i)" + SUMMARY_TABLE_PATTERN)
 
     findings = {
-        "success_marker": any_of(lower.contains(marker) for marker in SUCCESS_MARKERS),
-        "failure_marker": any_of(lower.contains(marker) for marker in FAILURE_MARKERS),
+        "success_marker": _has_any(lower, *SUCCESS_MARKERS),
+        "failure_marker": _has_any(lower, *FAILURE_MARKERS),
         "flat_error": F.when(is_error_line(lower), error),
-        "flat_warning": F.when(lower.contains("warning"), warning),
-        "flat_run_id": F.when(lower.contains("run id"), capture(lower, RUN_ID_PATTERN)),
+        "flat_warning": F.when(has_phrase(lower, "warning"), warning),
+        "flat_run_id": F.when(has_phrase(lower, "run id"), capture(lower, RUN_ID_PATTERN)),
         "flat_task": F.when(names_task, F.coalesce(*tasks)),
         "flat_user": F.when(names_user, F.nullif(capture(lower, USER_PATTERN), F.lit(""))),
         "side": F.coalesce(*summaries),
-        "table_name": F.when(lower.contains("table:"), summary_table),
+        "table_name": F.when(has_phrase(lower, "table:"), summary_table),
         "numbers": F.when(has_statistics, counts),
     }
     # Each side has one slot per label. A base name has no outer dots and no generated suffix.
@@ -163,7 +171,7 @@ def flat_findings(text: Column, lower: Column) -> dict[str, Column]:
         patterns = [pattern.format(side=side) for pattern in TABLE_NAME_PATTERNS]
         names = [F.upper(F.btrim(capture(lower, pattern), F.lit(" ."))) for pattern in patterns]
         base_names = [F.lower(F.substring_index(name, GENERATED_SUFFIX, 1)) for name in names]
-        names_table = lower.contains(side) & lower.rlike(UNICODE + "|".join(patterns))
+        names_table = has_phrase(lower, side) & lower.rlike(UNICODE + "|".join(patterns))
         findings[f"flat_{side}"] = F.when(names_table, F.array(*base_names))
     return findings
 
@@ -208,6 +216,19 @@ def with_positions(lines: DataFrame) -> DataFrame:
     )
 
 
+def in_mixed_session(lines: DataFrame) -> Column:
+    """A test that is true of all these lines whose session has rows of both kinds of system.
+
+    Such sessions are rare. Should there be too many to list, the test is true of every line.
+    """
+    is_mixed = F.bool_or("writes_records") & ~F.bool_and("writes_records")
+    sessions = with_positions(lines).groupBy("id").agg(is_mixed.alias("is_mixed"))
+    mixed = sessions.where(F.col("is_mixed")).limit(MAX_LISTED_KEYS + 1).collect()
+    if len(mixed) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    return F.coalesce(F.col("id").isin([session.id for session in mixed]), F.lit(True))
+
+
 @cache
 def _line_rules() -> tuple[Column, dict[str, Column], dict[str, Column]]:
     """The parsed record, the flat findings and the record's findings, which are slow to build."""
@@ -215,16 +236,23 @@ def _line_rules() -> tuple[Column, dict[str, Column], dict[str, Column]]:
     return parse_record(text), flat_findings(text, F.col("lower")), record_findings(F.col("record"))
 
 
-def line_readings(lines: DataFrame) -> DataFrame:
-    """One reading per stored line: all that the audit learns from it, and none of its text."""
+def line_readings(lines: DataFrame, both_ways: Column | None = None) -> DataFrame:
+    """One reading per stored line: all that the audit learns from it, and none of its text.
+
+    With :func:`in_mixed_session` as ``both_ways``, other lines are read just one way.
+    """
     text = F.col("text")
     parsed, flat, record = _line_rules()
+    lower = F.lower(text)
+    if both_ways is not None:
+        lower = F.when(~F.col("writes_records") | both_ways, lower).otherwise("")
+        parsed = F.when(F.col("writes_records") | both_ways, parsed)
     load = ["side", "table_name", "numbers"]
     in_load_summary = any_of(F.col(name).isNotNull() for name in load)
     return (
         with_positions(lines)
-        .withColumn("text", F.btrim(F.coalesce("matching_line", F.lit("")), F.lit(WHITE_SPACE)))
-        .withColumn("lower", F.lower(text))
+        .withColumn("text", trimmed(F.coalesce("matching_line", F.lit(""))))
+        .withColumn("lower", lower)
         # The JSON parse takes this projection out of whole-stage code generation, which would put
         # all rules into one method too large for the JVM to compile.
         .withColumns({"record": parsed, **flat})

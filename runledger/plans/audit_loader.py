@@ -23,6 +23,7 @@ from runledger.operators.ordered import with_running_values
 from runledger.plans.audit import (
     PART_LINES,
     audit_records,
+    in_mixed_session,
     line_readings,
     read_field_rules,
     stored_readings,
@@ -287,7 +288,8 @@ def insert_records(
     filled, lines = lines_of(True).where(has_content()).select("id"), lines_of(False)
     # Blank sessions stay pending. A look at a few spares the rules; at many, it is a second read.
     if is_large or not lines.where(has_content()).isEmpty():
-        readings = stored_readings(line_readings(lines))
+        both_ways = in_mixed_session(lines) if is_large else None
+        readings = stored_readings(line_readings(lines, both_ways))
         with_content = readings.where(F.col("has_content")).select("id")
         filled = filled.union(with_content)
         if not is_large and readings.count() <= _FEW_READINGS:

@@ -30,6 +30,7 @@ from runledger.functions.text import (
     UNICODE,
     WHITE_SPACE,
     any_of,
+    trimmed,
 )
 from runledger.operators.ordered import with_running_values
 from runledger.sources import tables
@@ -166,7 +167,7 @@ def _as_stored(kept: DataFrame) -> DataFrame:
             "line_timestamp": F.when(
                 shown_time >= FIRST_YEAR, shown_time.try_cast("timestamp_ntz")
             ),
-            "matching_line": F.btrim("line", F.lit(WHITE_SPACE)),
+            "matching_line": trimmed(F.col("line")),
         }
     )
 

@@ -28,9 +28,10 @@ BLOCK_BYTES = 1 << 20
 
 _TASK_BYTES = 1 << 28
 _OPEN_COST_BYTES = 1 << 16
-_BATCH_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 20
 _PROBE_BYTES = 1 << 14
 _LINE_END = re.compile(rb"\r\n?|\n")
+_NEEDED_TO_READ = ["folder_uri", "file_path", "size", "block_no", "known_digest"]
 
 # A table of the files in the folders, such as an object store's inventory report gives.
 INVENTORY = "file_path string, modified_at timestamp_ntz, size long"
@@ -198,14 +199,19 @@ def read_blocks(
 
     def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_folder = cache(fs.FileSystem.from_uri)
-        step = max(1, _BATCH_BYTES // block_bytes)
         for batch in batches:
-            for offset in range(0, batch.num_rows, step):
-                part = batch.slice(offset, step)
-                rows = part.to_pylist()
-                texts, digests = zip(*(read_block(r, *open_folder(r["folder_uri"])) for r in rows))
-                part = part.append_column("block_text", pa.array(texts, "string"))
-                yield part.append_column("digest", pa.array(digests, "binary"))
+            rows = batch.select(_NEEDED_TO_READ).to_pylist()
+            # Each batch has a cost of its own, so small files share one until it is full.
+            blocks, held = [], 0
+            for done, row in enumerate(rows, 1):
+                blocks.append(read_block(row, *open_folder(row["folder_uri"])))
+                held += len(blocks[-1][0] or "")
+                if held >= _BATCH_BYTES or done == len(rows):
+                    texts, digests = zip(*blocks)
+                    part = batch.slice(done - len(blocks), len(blocks))
+                    part = part.append_column("block_text", pa.array(texts, "string"))
+                    yield part.append_column("digest", pa.array(digests, "binary"))
+                    blocks, held = [], 0
 
     # Listing rows are tiny, so Spark cannot tell from them how many tasks the reading deserves.
     total_bytes, largest = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.max("size")).first()

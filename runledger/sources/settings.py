@@ -11,7 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.text import UNICODE, WHITE_SPACE, any_of, java_pattern, trie_pattern
+from runledger.functions.text import (
+    UNICODE,
+    WHITE_SPACE,
+    any_of,
+    has_phrase,
+    java_pattern,
+    trie_pattern,
+)
 from runledger.schemas import SCAN_CONFIG_FILE, WATERMARK_HISTORY
 from runledger.sources.state import read_state
 from runledger.sources.storage import path_exists
@@ -38,7 +45,7 @@ class Keyword:
 
     def hits(self, line: Column) -> Column:
         """Whether the keyword is in a lower-case line. The empty keyword hits every line."""
-        found = line.contains(self.text)
+        found = has_phrase(line, self.text)
         return found if self.pattern is None else found | line.rlike(UNICODE + self.pattern)
 
 

@@ -89,6 +89,8 @@ def watch_folders(
         trigger = {"processingTime": f"{round(interval_seconds * 1000)} milliseconds"}
     watch = start_watch(spark, config_path, output_path, trigger, **options)
     watch.awaitTermination()
-    if interval_seconds is None and any(batch.numInputRows for batch in watch.recentProgress):
-        # Spark gives this source a single batch, which may only have redone an unfinished one.
+    steps = {step for batch in watch.recentProgress for step in batch.durationMs}
+    if interval_seconds is None and "addBatch" in steps and "latestOffset" not in steps:
+        # Spark gives this source a single batch. This one only redid an unfinished one, and did not
+        # look for changes. Looking goes through all files, so it is not done twice.
         start_watch(spark, config_path, output_path, trigger, **options).awaitTermination()

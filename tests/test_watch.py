@@ -83,3 +83,10 @@ def test_an_inventory_stands_in_for_the_folders(spark, tmp_path, places):
     write_log(tmp_path, "a/y.log", "task name: not listed yet")
     watch.watch_folders(spark, *places, inventory_path=f"{tmp_path}/inventory")
     assert tasks_in(spark, tmp_path, "audit") == ["listed"]
+
+
+def test_catching_up_goes_through_the_folders_once(spark, tmp_path, places):
+    write_log(tmp_path, "a/x.log", "task name: only")
+    with mock.patch.object(watch, "stream_folders", wraps=watch.stream_folders) as listings:
+        watch.watch_folders(spark, *places)
+    assert (listings.call_count, tasks_in(spark, tmp_path, "audit")) == (1, ["only"])
